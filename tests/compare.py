@@ -36,7 +36,7 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
 
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, (int, float)):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))
     return one == other
 
 
