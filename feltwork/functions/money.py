@@ -16,3 +16,8 @@ def exact(figure: Column) -> Column:
 def cents(figure: Column) -> Column:
     """A figure to the nearest cent, halves away from zero; null if it is none."""
     return figure.try_cast(CENTS)
+
+
+def cents_of_sum(total: Column) -> Column:
+    """``cents`` for a sum of doubles, whose binary noise is dropped first so that half a cent still goes up."""
+    return cents(total.try_cast("decimal(24,7)"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.learning.logistic import LogisticModel, fit_logistic
+from feltwork.operators.joins import skew_join
 from feltwork.operators.plays import PLAYER_HAND, decisions, with_won
 
 FEATURES = ("alone", "log_contenders", "raised", "last_raiser", "pot_raised", "called", "in_blinds", "on_button")
@@ -34,7 +35,7 @@ def contenders(actions: DataFrame) -> DataFrame:
         "last_raiser": F.coalesce(F.col("raised_at") == F.col("last_raise_at"), F.lit(False)),
         "pot_raised": F.col("last_raise_at").isNotNull(),
     }
-    described = remaining.join(hands, "hand_id").withColumns(derived)
+    described = skew_join(remaining, hands, ["hand_id"]).withColumns(derived)
     return described.select("hand_id", "player", *(F.col(name).cast("double") for name in FEATURES))
 
 

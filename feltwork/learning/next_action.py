@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.functions.poker import VERBS
+from feltwork.operators.joins import skew_join
 from feltwork.operators.plays import DECISION, decisions
 
 # The columns that each rung counts by, and how many observations the rung below it is worth.
@@ -42,7 +43,7 @@ def situations(actions: DataFrame) -> DataFrame:
         .when((number > 2) & (F.col("big_blind") == who), "none")
         .otherwise("blind")
     )
-    return moves.join(betting, street, "left").select(*DECISION, pressure.alias("pressure"))
+    return skew_join(moves, betting, street, "left").select(*DECISION, pressure.alias("pressure"))
 
 
 def fit(known: DataFrame) -> DataFrame:
@@ -57,13 +58,13 @@ def _on_rung(columns: tuple[str, ...]) -> Column:
 
 def predict(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Add a probability for each verb to ``situations``. They are positive and add up to 1."""
-    scored = rows.withColumns({f"p_{verb}": F.lit(1 / len(VERBS)) for verb in VERBS})
-    tallies = [f"n_{verb}" for verb in VERBS]
+    tallies, chances = ([f"{kind}_{verb}" for verb in VERBS] for kind in "np")
+    contexts = rows.select(*CONTEXT).distinct().withColumns(dict.fromkeys(chances, F.lit(1 / len(VERBS))))
     for columns, worth in LADDER:
         rung = counts.where(_on_rung(columns)).select(*columns, *tallies, sum(map(F.col, tallies)).alias("n"))
         smoothed = {
-            f"p_{verb}": F.coalesce((F.col(f"n_{verb}") + worth * F.col(f"p_{verb}")) / (F.col("n") + worth), f"p_{verb}")
-            for verb in VERBS
+            chance: F.coalesce((F.col(tally) + worth * F.col(chance)) / (F.col("n") + worth), chance)
+            for tally, chance in zip(tallies, chances)
         }
-        scored = scored.join(rung, list(columns), "left").withColumns(smoothed).drop(*tallies, "n")
-    return scored.select(*DECISION, *(f"p_{verb}" for verb in VERBS))
+        contexts = skew_join(contexts, rung, columns, "left").withColumns(smoothed).drop(*tallies, "n")
+    return skew_join(rows, contexts, CONTEXT).select(*DECISION, *chances)

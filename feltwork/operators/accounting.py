@@ -9,14 +9,7 @@ from feltwork.functions import log_format
 from feltwork.functions.money import cents
 from feltwork.functions.poker import is_on_street
 from feltwork.functions.text import capture
-from feltwork.operators.lines import (
-    HAND_KEY,
-    action_fields,
-    collection_fields,
-    in_showdown,
-    roster_fields,
-    staged_lines,
-)
+from feltwork.operators.lines import HAND_KEY, in_showdown, read_play, read_roster, staged_lines
 from feltwork.operators.ranking import first_per_key
 
 
@@ -30,16 +23,16 @@ def reconcile_pots(lines: DataFrame) -> DataFrame:
     ``gap`` is what is left over, and ``status`` is no_summary, balanced, no_winner or unbalanced.
     """
     is_total = (F.col("stage") == "summary") & F.col("line").rlike(log_format.POT_SUMMARY)
-    marked = lines.withColumn("total_line_no", F.when(is_total, F.col("line_no")))
+    marked = read_play(lines).withColumn("total_line_no", F.when(is_total, F.col("line_no")))
 
     def stated(group: int) -> Column:
         figure = cents(F.regexp_extract("line", log_format.POT_SUMMARY, group))
         return F.min_by(F.when(F.col("total_line_no").isNotNull(), figure), "total_line_no")
 
-    hands = marked.groupBy(*HAND_KEY, "hand_id").agg(
+    hands = marked.groupBy(*HAND_KEY, "path", "hand_no", "hand_id").agg(
         stated(1).alias("total_pot"),
         stated(2).alias("rake"),
-        F.sum(F.when(in_showdown(), cents(collection_fields()["figure"]))).alias("paid_out"),
+        F.sum(F.when(in_showdown(), cents(F.col("figure")))).alias("paid_out"),
     )
     collected = cents(F.coalesce("paid_out", F.lit(0)))
     gap = cents(F.col("total_pot") - F.col("rake") - collected)
@@ -49,34 +42,27 @@ def reconcile_pots(lines: DataFrame) -> DataFrame:
         .when(F.col("paid_out").isNull(), "no_winner")
         .otherwise("unbalanced")
     )
-    return hands.withColumns({"collected": collected, "gap": gap, "status": status}).drop("hand_hash", "paid_out")
+    return hands.withColumns({"collected": collected, "gap": gap, "status": status}).drop(*HAND_KEY, "paid_out")
 
 
 def _ledger(lines: DataFrame) -> DataFrame:
     """One ``(kind, player, figure)`` row for each seat taken and each movement of money in the staged lines."""
 
-    def entry(kind: str, holds: Column, player: Column, figure: Column) -> Column:
-        values = F.struct(F.lit(kind).alias("kind"), player.alias("player"), cents(figure).alias("figure"))
-        return F.when(holds, values)
-
-    line, roster, actor, collection = F.col("line"), F.col("roster"), F.col("actor"), F.col("collection")
-    parsed = lines.withColumns(
-        {
-            "roster": roster_fields(),
-            "actor": F.when(is_on_street() & line.contains("$"), action_fields()),
-            "collection": F.when(F.col("stage") != "summary", collection_fields()),
-        }
-    )
-    action, returned = actor["action"], log_format.RETURNED_BET
+    def entry(kind: str, player: Column, figure: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), player.alias("player"), cents(figure).alias("figure"))
+
+    line, action, actor = F.col("line"), F.col("action"), F.col("actor")
+    stake = F.when(is_on_street() & action.contains("$"), action)
+    refund = F.when(line.startswith("Uncalled"), line)
     entries = F.array(
-        entry("seat", roster.isNotNull(), roster["name"], F.lit(0)),
-        entry("wager", action.rlike(log_format.WAGER), actor["name"], capture(action, log_format.WAGER)),
-        entry("raise", action.rlike(log_format.RAISE_TO), actor["name"], capture(action, log_format.RAISE_TO)),
-        entry("returned", line.rlike(f"(?s){returned}"), capture(line, returned, 2), capture(line, returned, 1)),
-        entry("collected", collection.isNotNull(), collection["name"], collection["figure"]),
+        entry("seat", F.col("occupant"), F.when(F.col("occupant").isNotNull(), 0)),
+        entry("wager", actor, capture(stake, log_format.WAGER)),
+        entry("raise", actor, capture(stake, log_format.RAISE_TO)),
+        entry("returned", capture(refund, log_format.RETURNED_BET, 2), capture(refund, log_format.RETURNED_BET)),
+        entry("collected", F.col("collector"), F.when(F.col("stage") != "summary", F.col("figure"))),
     )
-    exploded = parsed.select(*HAND_KEY, "line_no", "stage", F.explode(entries).alias("entry"))
-    return exploded.where(F.col("entry").isNotNull()).select(*HAND_KEY, "line_no", "stage", "entry.*")
+    ledger = read_play(read_roster(lines)).select(*HAND_KEY, "line_no", "stage", F.inline(entries))
+    return ledger.where(F.col("figure").isNotNull())
 
 
 def true_net_results(hands: DataFrame) -> DataFrame:

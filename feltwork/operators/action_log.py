@@ -8,23 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork import schemas
-from feltwork.functions import log_format
 from feltwork.functions.money import exact
+from feltwork.operators import lines
 from feltwork.operators.hands import accepted_hands
-from feltwork.operators.lines import (
-    HAND_KEY,
-    action_fields,
-    collection_fields,
-    in_showdown,
-    roster_fields,
-    seat_position,
-    so_far,
-    staged_lines,
-)
+from feltwork.operators.lines import HAND_KEY, so_far
 from feltwork.operators.ranking import first_per_key
 from feltwork.sources.tables import empty_table
 
-# What an entry stands for, in the order in which entries of one line take effect.
+# What an entry stands for, in the order in which the entries of one line take effect.
 _ROSTER, _ACTION, _COLLECTION = range(3)
 _ENTRY_ORDER = ("line_no", "kind")
 
@@ -33,36 +24,37 @@ def _is(kind: int) -> Column:
     return F.col("kind") == kind
 
 
-def log_entries(lines: DataFrame) -> DataFrame:
-    """One entry per roster line, action and showdown collection; a line can be both of the last two.
+def log_entries(hands: DataFrame) -> DataFrame:
+    """One entry per roster line, action and showdown collection of accepted hands; a line can be the last two at once.
 
-    ``pot_segment`` and ``count_segment`` change where the pot and the row numbering start again.
+    An entry has a ``name`` and a ``text``, which is the stack, the action or the collected figure. The ``header``
+    travels as one column, because every sort and window copies each column on its own.
     """
-    marker = F.col("marker")
-    parsed = lines.select(
-        *HAND_KEY,
-        *schemas.HEADER.names,
-        "line_no",
-        "stage",
-        F.count_if(marker == "flop").over(so_far()).alias("pot_segment"),
-        F.count_if(marker != "preflop").over(so_far()).alias("count_segment"),
-        "line",
-        "marker",
-    )
+    packed = lines.spread_hands(hands.withColumn("header", F.struct(*schemas.HEADER.names)))
+    staged = lines.assign_stage(lines.explode_lines(packed).where(lines.may_matter()))
 
-    def entry(fields: Column, text: str, seat_number: Column) -> Column:
-        values = F.struct(fields["name"].alias("name"), fields[text].alias("text"), seat_number.alias("seat_number"))
-        return F.when(fields.isNotNull(), values)
+    def entry(name: Column, text: str) -> Column:
+        return F.struct(name.alias("name"), F.col(text).alias("text"))
 
-    roster, no_seat = roster_fields(), F.lit(None).cast("string")
     candidates = F.array(
-        entry(roster, "figure", roster["seat_number"]),
-        entry(action_fields(), "action", no_seat),
-        F.when(in_showdown(), entry(collection_fields(), "figure", no_seat)),
+        entry(F.col("occupant"), "stack"),
+        entry(F.col("actor"), "action"),
+        entry(F.when(lines.in_showdown(), F.col("collector")), "figure"),
+    )
+    entries = lines.read_play(lines.read_roster(staged)).select("*", F.posexplode(candidates).alias("kind", "entry"))
+    return entries.where(F.col("entry.name").isNotNull()).select(
+        *HAND_KEY,
+        *_ENTRY_ORDER,
+        "path",
+        "hand_no",
+        "header",
+        "stage",
+        "n_flops",
+        "n_stages",
+        "entry.*",
+        F.col("seat_number").try_cast("bigint").alias("seat_number"),
+        exact(lines.written_amount(F.col("entry.text"))).alias("amount"),
     )
-    entries = parsed.select("*", F.posexplode(candidates).alias("kind", "entry")).where(F.col("entry").isNotNull())
-    amount = F.when(_is(_ACTION), exact(F.regexp_extract("entry.text", log_format.AMOUNT, 1)))
-    return entries.select("*", "entry.*", amount.alias("amount")).drop("line", "marker", "entry")
 
 
 def number_actions(entries: DataFrame) -> DataFrame:
@@ -70,49 +62,50 @@ def number_actions(entries: DataFrame) -> DataFrame:
     rows = F.count_if(~_is(_ROSTER))
     return entries.withColumns(
         {
-            "sequential_number": rows.over(so_far("pot_segment", "count_segment", order=_ENTRY_ORDER)),
-            "row_no": rows.over(so_far(order=("pot_segment", "count_segment", *_ENTRY_ORDER))).cast("int"),
+            "sequential_number": rows.over(so_far("n_flops", "n_stages", order=_ENTRY_ORDER)),
+            "row_no": rows.over(so_far(order=("n_flops", "n_stages", *_ENTRY_ORDER))).cast("int"),
         }
     )
 
 
 def running_pot(entries: DataFrame) -> DataFrame:
     """Add ``pot``, the sum of all amounts so far, seated or not. It restarts at the flop and nowhere else."""
-    paid = F.sum("amount").over(so_far("pot_segment", order=("count_segment", *_ENTRY_ORDER)))
+    paid = F.sum("amount").over(so_far("n_flops", order=("n_stages", *_ENTRY_ORDER)))
     return entries.withColumn("pot", F.coalesce(paid.cast("double"), F.lit(0.0)))
 
 
 def attach_roster(entries: DataFrame) -> DataFrame:
-    """Add ``seat``, ``stack`` and ``roster_line_no`` from the name's latest roster line so far; null without one."""
+    """Fold the roster entries into the others, as ``seat_number``, ``stack`` and ``roster_line_no``.
+
+    These come from the name's latest roster line so far, and are null without one.
+    """
 
     def latest(name: str) -> Column:
         return F.last(F.when(_is(_ROSTER), F.col(name)), ignorenulls=True).over(so_far("name", order=_ENTRY_ORDER))
 
-    seated = entries.withColumns(
-        {"seat_number": latest("seat_number"), "stack": latest("text"), "roster_line_no": latest("line_no")}
-    )
-    return seat_position(seated.where(~_is(_ROSTER)))
+    roster = {"seat_number": latest("seat_number"), "stack": latest("text"), "roster_line_no": latest("line_no")}
+    return entries.withColumns(roster).where(~_is(_ROSTER))
 
 
 def running_stack(rows: DataFrame) -> DataFrame:
     """Add ``chips``, the starting stack less the name's amounts since. It is never floored or credited."""
-    spent = F.sum("amount").over(so_far("name", "roster_line_no", order=_ENTRY_ORDER))
+    spent = F.sum("amount").over(so_far("roster_line_no", order=_ENTRY_ORDER))
     left = exact(F.col("stack")) - F.coalesce(exact(spent), F.lit(0))
     return rows.withColumns({"chips_inicial": F.col("stack").cast("double"), "chips": left.cast("double")})
 
 
 def sourced_log(hands: DataFrame) -> DataFrame:
     """The action log of accepted hands, each row led by its ``path``, ``hand_no`` and ``row_no``."""
-    rows = running_stack(attach_roster(running_pot(number_actions(log_entries(staged_lines(hands))))))
+    rows = running_pot(number_actions(running_stack(attach_roster(log_entries(hands)))))
     name, text = F.col("name"), F.col("text")
     published = {
-        "player": F.when(_is(_ACTION) | F.col("roster_line_no").isNotNull(), name),
+        "player": F.when(_is(_ACTION) | F.col("chips_inicial").isNotNull(), name),
         "hand": F.lit(None).cast("string"),
         "action": F.when(_is(_ACTION), text),
         "winner": F.when(_is(_COLLECTION), name),
         "chips_won": F.when(_is(_COLLECTION), text).cast("double"),
     }
-    return rows.withColumns(published).select(*schemas.SOURCED_LOG.names)
+    return lines.seat_position(rows.select("*", "header.*")).withColumns(published).select(*schemas.SOURCED_LOG.names)
 
 
 def build_action_log(logs: DataFrame) -> DataFrame:
@@ -131,7 +124,7 @@ def fullest_copies(hands: DataFrame) -> DataFrame:
 
     Ties go to the latest ``modified``, then to the first by file and place.
     """
-    entries = log_entries(staged_lines(hands)).where(~_is(_ROSTER))
-    sizes = entries.groupBy(*HAND_KEY).agg(F.count("*").alias("n_rows")).drop("hand_hash")
+    rows = log_entries(hands).where(~_is(_ROSTER))
+    sizes = rows.groupBy(*HAND_KEY, "path", "hand_no").agg(F.count("*").alias("n_rows")).drop(*HAND_KEY)
     order = [F.desc("n_rows"), F.desc("modified"), "path", "hand_no"]
     return first_per_key(hands.join(sizes, ["path", "hand_no"]), ["hand_id"], order).drop("n_rows")

@@ -13,16 +13,33 @@ from feltwork.operators.plays import PLAYER_HAND, decisions, with_won
 LETTERS = {"folds": "f", "checks": "x", "calls": "c", "bets": "b", "raises": "r"}
 
 
+def _distinct_per_group(moves: DataFrame, counted: str, name: str) -> DataFrame:
+    """The distinct values of ``counted`` in every group of the cube.
+
+    Streets become flags, so a value makes four rows per seat rather than eight per move.
+    """
+    seen = moves.groupBy(counted, "stakes_bb", "seat").agg(*(F.bool_or(F.col("stage") == s).alias(s) for s in STREETS))
+    subsets = [[counted, "stakes_bb", "seat"], [counted, "stakes_bb"], [counted, "seat"], [counted]]
+    rolled = seen.groupingSets(subsets, *subsets[0]).agg(*(F.bool_or(street).alias(street) for street in STREETS))
+    sizes = {**{street: F.count_if(street) for street in STREETS}, None: F.count("*")}
+    groups = (F.struct(F.lit(street).cast("string").alias("stage"), size.alias(name)) for street, size in sizes.items())
+    counts = rolled.groupBy("stakes_bb", "seat").agg(F.array(*groups).alias("groups"))
+    return counts.select("stakes_bb", "seat", F.inline("groups")).where(F.col(name) > 0)
+
+
 def population_baselines(actions: DataFrame) -> DataFrame:
     """Fold, call and raise rates by stakes, position and street, with every subtotal; a null stands for "all"."""
-    moves = actions.where(is_seated() & is_on_street() & F.greatest(*map(mentions, VERBS))).distinct()
+    group = ["stakes_bb", "seat", "stage"]
     rated = {"fold_rate": "folds", "call_rate": "calls", "raise_rate": "raises"}
-    flagged = moves.withColumns({verb: mentions(verb).cast("int") for verb in rated.values()})
-    return flagged.cube("stakes_bb", "seat", "stage").agg(
-        F.count_distinct("player").alias("n_players"),
-        F.count_distinct("hand_id").alias("n_hands"),
-        F.count("*").alias("n_actions"),
-        *(F.avg(verb).alias(rate) for rate, verb in rated.items()),
+    moves = actions.where(is_seated() & is_on_street() & F.greatest(*map(mentions, VERBS)))
+    tallies = {"n_actions": F.count("*"), **{verb: F.count_if(mentions(verb)) for verb in rated.values()}}
+    finest = moves.distinct().groupBy(*group).agg(*(tally.alias(name) for name, tally in tallies.items()))
+    parts = finest.cube(*group).agg(*(F.sum(name).alias(name) for name in tallies))
+    for counted, name in [("player", "n_players"), ("hand_id", "n_hands")]:
+        parts = parts.unionByName(_distinct_per_group(moves, counted, name), allowMissingColumns=True)
+    return parts.groupBy(*group).agg(
+        *(F.sum(name).alias(name) for name in ("n_players", "n_hands", "n_actions")),
+        *((F.sum(verb) / F.sum("n_actions")).alias(rate) for rate, verb in rated.items()),
     )
 
 
@@ -76,5 +93,5 @@ def frequent_betting_sequences(actions: DataFrame, min_share: float = 0.01) -> D
     ordered = F.sort_array(F.collect_list(F.struct("sequential_number", "verb")))["verb"]
     streets = decisions(actions).groupBy("hand_id", "stage").agg(F.array_join(ordered, " ").alias("moves"))
     sequences = streets.groupBy("stage", "moves").agg(F.count("*").alias("est_count"))
-    totals = sequences.groupBy("stage").agg(F.sum("est_count").alias("n_rounds"))
-    return sequences.join(totals, "stage").where(F.col("est_count") / F.col("n_rounds") >= min_share)
+    four_totals = F.broadcast(sequences.groupBy("stage").agg(F.sum("est_count").alias("n_rounds")))
+    return sequences.join(four_totals, "stage").where(F.col("est_count") / F.col("n_rounds") >= min_share)

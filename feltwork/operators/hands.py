@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.functions import log_format
@@ -17,11 +17,21 @@ _REJECTION_REASONS = {
 }
 
 
+def hand_texts(text: Column | str) -> Column:
+    """The stripped, non-blank pieces of a log's text, with its line ends unified."""
+    pieces = F.transform(F.split(unify_line_ends(text), log_format.HAND_SEPARATOR), strip)
+    return F.filter(pieces, lambda piece: piece != "")
+
+
 def split_hands(logs: DataFrame) -> DataFrame:
-    """Replace each file's ``text`` by one row per non-blank piece: ``hand_no``, ``hand_text`` and ``n_lines``."""
-    pieces = F.transform(F.split(unify_line_ends("text"), log_format.HAND_SEPARATOR), strip)
-    hands = F.posexplode(F.filter(pieces, lambda piece: piece != "")).alias("hand_no", "hand_text")
-    return logs.select("*", hands).drop("text").withColumn("n_lines", F.size(F.split("hand_text", "\n")))
+    """Replace each file's ``text`` by one row per hand: ``hand_no``, ``hand_text`` and ``n_lines``.
+
+    Hands are numbered from 0, or from ``first_hand_no`` where a large file comes in several rows.
+    """
+    hands = logs.select("*", F.posexplode(hand_texts("text")).alias("hand_no", "hand_text"))
+    if "first_hand_no" in logs.columns:
+        hands = hands.withColumn("hand_no", F.col("first_hand_no") + F.col("hand_no"))
+    return hands.drop("text", "first_hand_no").withColumn("n_lines", F.size(F.split("hand_text", "\n")))
 
 
 def parse_header(hands: DataFrame) -> DataFrame:
@@ -47,9 +57,9 @@ def accepted_hands(logs: DataFrame) -> DataFrame:
 
 
 def rejected_hands(logs: DataFrame) -> DataFrame:
-    """The other hands, each with its file, its place, the reason and its text."""
+    """The other hands, each with its file, its place, the reason and its text, gathered into few partitions."""
     rejected = parse_header(split_hands(logs)).where(F.col("error").isNotNull())
-    return rejected.select("path", "hand_no", F.col("error").alias("reason"), "hand_text")
+    return rejected.select("path", "hand_no", F.col("error").alias("reason"), "hand_text").hint("rebalance")
 
 
 def duplicate_hands(hands: DataFrame) -> DataFrame:

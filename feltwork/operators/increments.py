@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from feltwork import schemas
 from feltwork.functions.poker import is_seated
 from feltwork.functions.times import add_seconds, header_time, utc_hour
+from feltwork.operators.joins import skew_join
 from feltwork.operators.profiles import SPOT, by_stage, raise_ratios
 from feltwork.operators.sessions import presence_sessions
+from feltwork.sources.scratch import materialize
 
 TABLE_HOUR = ["table_name", "hour_start"]
 
@@ -32,7 +34,7 @@ def by_stage_changes(profile: DataFrame, history: DataFrame, delivery: DataFrame
     put in, so a hand that comes again counts once and a late collection turns its earlier moves into winning ones.
     """
     hands = delivery.select("hand_id").distinct()
-    known = within_range(history, delivery, "hand_id").join(hands, "hand_id", "left_semi")
+    known = materialize(skew_join(within_range(history, delivery, "hand_id"), hands, ["hand_id"], "left_semi"))
     withdrawn = by_stage(known).select(*SPOT, *((-F.col(name)).alias(name) for name in _COUNTS))
     shares = by_stage(known.unionByName(delivery)).select(*SPOT, *_COUNTS).unionByName(withdrawn)
     gains = shares.groupBy(*SPOT).agg(*(F.sum(name).alias(name) for name in _COUNTS))
@@ -74,7 +76,7 @@ def table_activity(visits: DataFrame) -> DataFrame:
 def table_activity_changes(visits: DataFrame, delivery: DataFrame) -> DataFrame:
     """The activity of the table hours that occur in ``delivery``, from all ``visits``, the delivered ones included."""
     touched = delivery.select(*TABLE_HOUR).distinct()
-    return table_activity(within_range(visits, delivery, "hour_start").join(touched, TABLE_HOUR, "left_semi"))
+    return table_activity(skew_join(within_range(visits, delivery, "hour_start"), touched, TABLE_HOUR, "left_semi"))
 
 
 def unsettled_sessions(sessions: DataFrame, delivery: DataFrame, gap_seconds: int) -> DataFrame:
@@ -84,7 +86,7 @@ def unsettled_sessions(sessions: DataFrame, delivery: DataFrame, gap_seconds: in
         add_seconds(F.max("played_at"), gap_seconds).alias("latest"),
     )
     near = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-    return sessions.join(reach, "player").where(near).select("player", "started_at", "ended_at")
+    return skew_join(sessions, reach, ["player"]).where(near).select("player", "started_at", "ended_at")
 
 
 def session_changes(seen: DataFrame, delivery: DataFrame, unsettled: DataFrame, gap_seconds: int) -> DataFrame:
@@ -92,6 +94,6 @@ def session_changes(seen: DataFrame, delivery: DataFrame, unsettled: DataFrame,
     ends = unsettled.select("player", F.explode(F.array("started_at", "ended_at")).alias("played_at"))
     moments = ends.unionByName(delivery.select("player", "played_at"))
     spans = moments.groupBy("player").agg(F.min("played_at").alias("earliest"), F.max("played_at").alias("latest"))
-    affected = within_range(seen, moments, "played_at").join(spans, "player")
+    affected = skew_join(within_range(seen, moments, "played_at"), spans, ["player"])
     inside = affected.where(F.col("played_at").between(F.col("earliest"), F.col("latest")))
     return presence_sessions(inside.select(*seen.columns), gap_seconds)

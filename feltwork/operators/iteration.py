@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.errors import ConvergenceError
+from feltwork.operators.joins import skew_join
 from feltwork.sources.scratch import materialize
 
 
@@ -63,14 +64,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     around = _both_ways(edges)
     lowest = around.groupBy("node").agg(F.min(F.least("node", "other")).alias("low"))
-    larger = around.where(F.col("other") > F.col("node")).join(lowest, "node")
+    larger = skew_join(around.where(F.col("other") > F.col("node")), lowest, ["node"])
     return larger.select(F.col("other").alias("high"), "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return skew_join(edges, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

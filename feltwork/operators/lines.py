@@ -13,8 +13,8 @@ from feltwork.functions import log_format
 from feltwork.functions.poker import position
 from feltwork.functions.text import capture
 
-# The hash leads so that sorts are decided by one number rather than by file names that start alike.
-HAND_KEY = ("hand_hash", "path", "hand_no")
+# One copy of one hand, as two independent 64-bit hashes of its file and place.
+HAND_KEY = ("hand_hash", "hand_check")
 LINE_ID = ("path", "hand_no", "line_no", "hand_id")
 
 
@@ -24,55 +24,70 @@ def so_far(*within: str, order: tuple[str, ...] = ("line_no",)) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def spread_hands(hands: DataFrame) -> DataFrame:
+    """Spread hands evenly over the cluster and add ``HAND_KEY``, which is far cheaper to sort by than a file name."""
+    hashes = F.xxhash64("path", "hand_no"), F.xxhash64("hand_no", "path")
+    return hands.withColumns(dict(zip(HAND_KEY, hashes))).repartition(*HAND_KEY)
+
+
 def explode_lines(hands: DataFrame) -> DataFrame:
     """Replace each hand's text by one row per untrimmed ``line``, with ``line_no`` counted from 0."""
     return hands.select("*", F.posexplode(F.split("hand_text", "\n")).alias("line_no", "line")).drop("hand_text")
 
 
-def staged_lines(hands: DataFrame) -> DataFrame:
-    """Spread accepted hands over the cluster, and return their lines with the stage of each."""
-    spread = hands.withColumn("hand_hash", F.xxhash64("path", "hand_no")).repartition("hand_hash")
-    return assign_stage(explode_lines(spread))
-
-
-def assign_stage(lines: DataFrame) -> DataFrame:
-    """Add ``marker``, the stage that a line opens if any, and ``stage``, the latest one opened or else preflop."""
-    line = F.col("line")
-    opened = F.coalesce(*(F.when(line.startswith(text), stage) for text, stage in log_format.MARKERS.items()))
-    stage = F.coalesce(F.last("marker", ignorenulls=True).over(so_far()), F.lit("preflop"))
-    return lines.withColumn("marker", F.when(_in_body(), opened)).withColumn("stage", stage)
-
-
 def _in_body() -> Column:
     return F.col("line_no") >= log_format.HEADER_LINES
 
 
-def _fields(candidate: Column, pattern: str, *names: str) -> Column:
-    """The groups of ``pattern`` as a struct, for the ``candidate`` lines that match it; else null."""
-    line, pattern = F.col("line"), f"(?s){pattern}"
-    groups = (F.regexp_extract(line, pattern, group).alias(name) for group, name in enumerate(names, start=1))
-    return F.when(candidate & line.rlike(pattern), F.struct(*groups))
+def assign_stage(lines: DataFrame) -> DataFrame:
+    """Add ``marker``, the stage that a line opens if any, and ``stage``, the latest one opened or else preflop.
+
+    ``n_flops`` and ``n_stages`` count the flop markers so far, and all markers but those for the hole cards.
+    """
+    line, marker, above = F.col("line"), F.col("marker"), so_far()
+    opened = F.coalesce(*(F.when(line.startswith(text), stage) for text, stage in log_format.MARKERS.items()))
+    return lines.withColumn("marker", F.when(_in_body(), opened)).withColumns(
+        {
+            "stage": F.coalesce(F.last(marker, ignorenulls=True).over(above), F.lit("preflop")),
+            "n_flops": F.count_if(marker == "flop").over(above),
+            "n_stages": F.count_if(marker != "preflop").over(above),
+        }
+    )
 
 
-def _is_play() -> Column:
-    return _in_body() & F.col("marker").isNull() & ~F.col("line").startswith(log_format.ROSTER_PREFIX)
+def staged_lines(hands: DataFrame) -> DataFrame:
+    """The lines of accepted hands, spread over the cluster, with the stage of each."""
+    return assign_stage(explode_lines(spread_hands(hands)))
 
 
-def roster_fields() -> Column:
-    """``(seat_number, name, figure)`` of a line that seats a player; else null."""
+def may_matter() -> Column:
+    """A cheap test that every marker, roster line, action and collection passes, and most other lines fail."""
     line = F.col("line")
-    candidate = _in_body() & line.startswith(log_format.ROSTER_PREFIX) & line.contains(" in chips)")
-    return _fields(candidate, log_format.ROSTER, "seat_number", "name", "figure")
+    could_be_play = line.contains(": ") | line.startswith("*") | line.contains(" collected $")
+    return F.when(line.startswith(log_format.ROSTER_PREFIX), line.contains(" in chips)")).otherwise(could_be_play)
 
 
-def action_fields() -> Column:
-    """``(name, action)`` of any ``name: text`` line, chat included; else null."""
-    return _fields(_is_play() & F.col("line").contains(": "), log_format.ACTION, "name", "action")
+def read_roster(lines: DataFrame) -> DataFrame:
+    """Add ``seat_number``, ``occupant`` and ``stack`` as written, for the lines that seat a player."""
+    line = F.col("line")
+    candidate = F.when(_in_body() & line.startswith(log_format.ROSTER_PREFIX) & line.contains(" in chips)"), line)
+    fields = enumerate(("seat_number", "occupant", "stack"), start=1)
+    return lines.withColumns({name: capture(candidate, log_format.ROSTER, group) for group, name in fields})
 
 
-def collection_fields() -> Column:
-    """``(name, figure)`` of a line in which somebody collects chips, in any stage; else null."""
-    return _fields(_is_play() & F.col("line").contains(" collected $"), log_format.COLLECTION, "name", "figure")
+def read_play(lines: DataFrame) -> DataFrame:
+    """Add ``actor`` and ``action`` for any ``name: text`` line, and ``collector`` and ``figure`` for any collection."""
+    line = F.col("line")
+    is_play = _in_body() & F.col("marker").isNull() & ~line.startswith(log_format.ROSTER_PREFIX)
+    collection = F.when(is_play & line.contains(" collected $"), line)
+    named = lines.withColumns(
+        {
+            "actor": capture(F.when(is_play, line), log_format.ACTION),
+            "collector": capture(collection, log_format.COLLECTION),
+            "figure": capture(collection, log_format.COLLECTION, 2),
+        }
+    )
+    return named.withColumn("action", F.substr(line, F.char_length("actor") + len(": ") + 1))
 
 
 def in_showdown() -> Column:
@@ -82,17 +97,16 @@ def in_showdown() -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Label each staged line as header, roster, marker, action, collection, both of these, or other."""
-    is_action = action_fields().isNotNull()
-    is_collection = in_showdown() & collection_fields().isNotNull()
+    is_collection = in_showdown() & F.col("collector").isNotNull()
     kind = (
         F.when(~_in_body(), "header")
         .when(F.col("marker").isNotNull(), "marker")
-        .when(roster_fields().isNotNull(), "roster")
-        .when(is_action, F.when(is_collection, "both").otherwise("action"))
+        .when(F.col("occupant").isNotNull(), "roster")
+        .when(F.col("actor").isNotNull(), F.when(is_collection, "both").otherwise("action"))
         .when(is_collection, "collection")
         .otherwise("other")
     )
-    return lines.select(*LINE_ID, "line", "stage", kind.alias("kind"))
+    return read_play(read_roster(lines)).select(*LINE_ID, "line", "stage", kind.alias("kind"))
 
 
 def seat_position(roster: DataFrame) -> DataFrame:
@@ -102,28 +116,29 @@ def seat_position(roster: DataFrame) -> DataFrame:
 
 def parse_roster(lines: DataFrame) -> DataFrame:
     """One row per roster line: who sat where with what stack, whether or not they ever act."""
-    roster = lines.where(roster_fields().isNotNull()).select(*LINE_ID, "button_seat", roster_fields().alias("fields"))
-    return seat_position(roster.select("*", "fields.*")).select(
+    return seat_position(read_roster(lines).where(F.col("occupant").isNotNull())).select(
         *LINE_ID,
-        F.col("name").alias("player"),
+        F.col("occupant").alias("player"),
         F.col("seat_number").try_cast("int").alias("seat_number"),
         "seat",
-        F.col("figure").cast("double").alias("chips_inicial"),
+        F.col("stack").cast("double").alias("chips_inicial"),
     )
 
 
+def written_amount(action: Column) -> Column:
+    """The first dollar figure in ``action`` that has decimals, as written: ``calls $1`` has none."""
+    return capture(F.when(action.contains("$"), action), log_format.AMOUNT)
+
+
 def action_amount(actions: DataFrame) -> DataFrame:
-    """Add ``amount``, the first dollar figure in ``action`` that has decimals: ``calls $1`` has none."""
-    return actions.withColumn("amount", capture("action", log_format.AMOUNT).cast("double"))
+    """Add ``amount``, the ``written_amount`` of ``action`` as a number."""
+    return actions.withColumn("amount", written_amount(F.col("action")).cast("double"))
 
 
 def parse_actions(lines: DataFrame) -> DataFrame:
-    """One row per action among the staged lines, with its actor and its own amount."""
-    fields = action_fields()
-    actions = lines.where(fields.isNotNull()).select(
-        *LINE_ID, "stage", fields["name"].alias("player"), fields["action"].alias("action")
-    )
-    return action_amount(actions)
+    """One row per action among the staged lines, chat included, with its actor and its own amount."""
+    actions = read_play(lines).where(F.col("actor").isNotNull())
+    return action_amount(actions.select(*LINE_ID, "stage", F.col("actor").alias("player"), "action"))
 
 
 def parse_collections(lines: DataFrame) -> DataFrame:
@@ -131,10 +146,9 @@ def parse_collections(lines: DataFrame) -> DataFrame:
 
     ``counted`` says whether the action log takes the line, and ``seated`` whether an earlier roster line has the name.
     """
-    roster, collection = roster_fields(), collection_fields()
-    named = lines.where(roster.isNotNull() | collection.isNotNull()).withColumns(
-        {"winner": F.coalesce(roster["name"], collection["name"]), "chips_won": collection["figure"].cast("double")}
-    )
-    is_roster = F.col("chips_won").isNull()
-    collections = named.withColumn("seated", F.bool_or(is_roster).over(so_far("winner"))).where(~is_roster)
-    return collections.select(*LINE_ID, "stage", "winner", "chips_won", in_showdown().alias("counted"), "seated")
+    named = read_play(read_roster(lines)).withColumn("winner", F.coalesce("occupant", "collector"))
+    is_roster = F.col("figure").isNull()
+    seated = F.bool_or(is_roster).over(so_far("winner"))
+    collections = named.where(F.col("winner").isNotNull()).withColumn("seated", seated).where(~is_roster)
+    won = F.col("figure").cast("double").alias("chips_won")
+    return collections.select(*LINE_ID, "stage", "winner", won, in_showdown().alias("counted"), "seated")

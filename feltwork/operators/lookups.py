@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feltwork.functions.poker import is_seated, is_win, mentions
 from feltwork.functions.times import add_seconds, period_number, seconds_between
+from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import Sequences
-from feltwork.operators.plays import PLAYER_HAND, hand_times
+from feltwork.operators.plays import PLAYER_HAND, with_hand_time
 from feltwork.operators.ranking import first_per_key
 from feltwork.operators.replies import current_replies, decode_replies
 
@@ -22,12 +23,12 @@ RECORD = ("n_plays", "n_raises", "n_wins")
 
 def lookup_stage_stats(by_stage: DataFrame, opponents: DataFrame) -> DataFrame:
     """Each opponent's ``by_stage`` row for their position and street. Those without history there drop out."""
-    return opponents.join(by_stage, [*PLAYER_SEAT, "stage"]).select("snapshot_id", *by_stage.columns)
+    return skew_join(opponents, by_stage, [*PLAYER_SEAT, "stage"]).select("snapshot_id", *by_stage.columns)
 
 
 def lookup_reach_stats(reached: DataFrame, opponents: DataFrame) -> DataFrame:
     """Each opponent's ``stages_reached`` rows for their position, followed by the street that they are now on."""
-    return opponents.join(reached, PLAYER_SEAT).select("snapshot_id", *reached.columns, "stage")
+    return skew_join(opponents, reached, PLAYER_SEAT).select("snapshot_id", *reached.columns, "stage")
 
 
 def seat_records(reached: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def attach_stage_stats(requests: DataFrame, by_stage: DataFrame) -> DataFrame:
     spot = [*PLAYER_SEAT, "stage"]
     figures = ("n_hands", "n_folds", "n_raises", "raises_per_hand", "per_raises_won")
     known = F.col("n_hands").isNotNull().alias("known")
-    return requests.join(by_stage, spot, "left").select("request_id", *spot, known, *figures)
+    return skew_join(requests, by_stage, spot, "left").select("request_id", *spot, known, *figures)
 
 
 def opponent_stats_as_of(requests: DataFrame, actions: DataFrame, settle_seconds: int = 300) -> DataFrame:
@@ -57,10 +58,9 @@ def opponent_stats_as_of(requests: DataFrame, actions: DataFrame, settle_seconds
         .agg(F.count_if(mentions("raises")).alias("n_raises"), F.max(is_win().cast("int")).alias("n_wins"))
     )
     asked = requests.select("request_id", *PLAYER_SEAT, add_seconds("asked_at", -settle_seconds).alias("at")).distinct()
-    history = (
-        hands.join(asked.select(*PLAYER_SEAT).distinct(), PLAYER_SEAT, "left_semi")
-        .join(hand_times(actions), "hand_id")
-        .select(*PLAYER_SEAT, F.col("played_at").alias("at"), F.lit(1).alias("n_plays"), "n_raises", "n_wins")
+    relevant = skew_join(hands, asked.select(*PLAYER_SEAT).distinct(), PLAYER_SEAT, "left_semi")
+    history = with_hand_time(relevant, actions).select(
+        *PLAYER_SEAT, F.col("played_at").alias("at"), F.lit(1).alias("n_plays"), "n_raises", "n_wins"
     )
     # A hand has no request id, so it sorts ahead of a request at the same instant.
     timeline = Sequences(PLAYER_SEAT, ["at", "request_id"])
@@ -71,10 +71,10 @@ def opponent_stats_as_of(requests: DataFrame, actions: DataFrame, settle_seconds
     return dated.where(is_request).select("request_id", *RECORD, "last_played_at")
 
 
-def _hands_behind(screenshots: DataFrame, seats: DataFrame, times: DataFrame, max_lag_seconds: int) -> DataFrame:
+def _hands_behind(screenshots: DataFrame, seats: DataFrame, actions: DataFrame, max_lag_seconds: int) -> DataFrame:
     """Per screenshot, the hero's latest hand that began at most ``max_lag_seconds`` before it."""
     heroes = screenshots.select(F.col("hero").alias("player"), "snapshot_id", "taken_at")
-    played = seats.join(heroes.select("player").distinct(), "player", "left_semi").join(times, "hand_id")
+    played = with_hand_time(skew_join(seats, heroes.select("player").distinct(), ["player"], "left_semi"), actions)
     # One hand per hero and second, matched within two lag-long periods, bounds the candidates of a screenshot.
     starts = first_per_key(played.select(*PLAYER_HAND, "played_at"), ["player", "played_at"], [F.desc("hand_id")])
     own = period_number("taken_at", max_lag_seconds)
@@ -98,12 +98,12 @@ def align_screenshots_to_hands(
     shot = ["snapshot_id", "hand_id", "lag_seconds"]
     listed = (
         screenshots.select("snapshot_id")
-        .join(_hands_behind(screenshots, seats, hand_times(actions), max_lag_seconds), "snapshot_id", "left")
+        .join(_hands_behind(screenshots, seats, actions, max_lag_seconds), "snapshot_id", "left")
         .join(entries, "snapshot_id", "left")
         .select(*shot, F.inline_outer("entries"))
     )
     players = (
-        listed.join(seats, PLAYER_HAND, "left")
+        skew_join(listed, seats, PLAYER_HAND, "left")
         .groupBy(*shot, "player")
         .agg(
             F.bool_or(F.col("true_seat").isNotNull()).alias("present"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.operators.iteration import connected_components
+from feltwork.operators.joins import skew_join
 from feltwork.operators.plays import PLAYER_HAND, seated_hands
 from feltwork.operators.ranking import top_per_key
 from feltwork.sources.scratch import materialize
@@ -31,7 +32,7 @@ def face_each_other(left: DataFrame, right: DataFrame, crowded: DataFrame) -> Da
 
     def cells(seats: DataFrame, suffix: str, own: str, across: str) -> DataFrame:
         blocks = F.coalesce("blocks", F.lit(1))
-        return seats.join(crowded, "hand_id", "left").select(
+        return skew_join(seats, crowded, ["hand_id"], "left").select(
             "hand_id",
             F.pmod(F.xxhash64("player"), blocks).alias(own),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(across),
@@ -93,13 +94,9 @@ def player_pools(actions: DataFrame, min_hands: int = 3) -> DataFrame:
     degrees = links.select(F.explode(F.array(*PAIR)).alias("player")).groupBy("player").agg(F.count("*").alias("degree"))
     followers = roots.groupBy(F.col("root").alias("pool")).agg(F.count("*").alias("followers"))
     members = seats.select("player").distinct().join(roots, "player", "left").join(degrees, "player", "left")
-    return (
-        members.withColumn("pool", F.coalesce("root", "player"))
-        .join(followers, "pool", "left")
-        .select(
-            "player",
-            "pool",
-            (F.coalesce("followers", F.lit(0)) + 1).alias("pool_size"),
-            F.coalesce("degree", F.lit(0)).alias("n_links"),
-        )
+    return skew_join(members.withColumn("pool", F.coalesce("root", "player")), followers, ["pool"], "left").select(
+        "player",
+        "pool",
+        (F.coalesce("followers", F.lit(0)) + 1).alias("pool_size"),
+        F.coalesce("degree", F.lit(0)).alias("n_links"),
     )

@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feltwork.operators.joins import skew_join
 from feltwork.operators.plays import seated_hands
 
 # An index key is a text and a slot: the deleted place, from 1, or one of these.
@@ -57,7 +58,7 @@ def match_misread_names(entries: DataFrame, actions: DataFrame) -> DataFrame:
         .groupBy("key", "slot")
         .agg(F.count("*").alias("n"), F.min(F.struct("rarity", "player")).alias("best"))
     )
-    found = _keys(unknown, "name", [_WHOLE, _ANY_PLACE], _WHOLE).join(index, ["key", "slot"], "left")
+    found = skew_join(_keys(unknown, "name", [_WHOLE, _ANY_PLACE], _WHOLE), index, ["key", "slot"], "left")
     is_equal = (F.col("slot") == _WHOLE) & (_comparable("best.player") == _comparable("name"))
     ranked = F.struct(F.when(is_equal, 0).otherwise(1).alias("distance"), "best.rarity", "best.player")
     names = found.groupBy("name").agg(

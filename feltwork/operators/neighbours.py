@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import SLICE, Sequences
 from feltwork.operators.ranking import top_per_key
 from feltwork.sources.scratch import materialize
@@ -72,5 +73,5 @@ def similar_players(points: DataFrame, axes: Sequence[str], k: int = 5) -> DataF
     closest = top_per_key(_places_within_reach(places, axes).join(residents, "other"), ["point"], order, k + 1, "nth")
     shortlists = closest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("shortlist"))
     others = F.slice(F.filter("shortlist", lambda found: found["neighbour"] != F.col("player")), 1, k)
-    ranked = players.join(shortlists, "point").select("player", F.posexplode(others).alias("place", "found"))
+    ranked = skew_join(players, shortlists, ["point"]).select("player", F.posexplode(others).alias("place", "found"))
     return ranked.select("player", (F.col("place") + 1).alias("neighbour_no"), "found.neighbour", "found.distance")

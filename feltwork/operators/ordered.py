@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feltwork.operators.joins import skew_join
 from feltwork.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -99,7 +100,7 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     values = Sequences(keys, [value])
     sliced = values.cut(histogram)
     sizes = sliced.groupBy(*keys).agg(F.sum("_n").alias("_all"))
-    ranked = values.running_sum(sliced, {"_up_to": F.col("_n")}).join(sizes, list(keys))
+    ranked = skew_join(values.running_sum(sliced, {"_up_to": F.col("_n")}), sizes, keys)
     up_to, size = F.col("_up_to"), F.col("_all")
     middle = ranked.where((2 * up_to >= size) & (2 * (up_to - F.col("_n")) <= size))
     return middle.groupBy(*keys).agg(F.avg(value).alias(result))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feltwork.functions.money import cents, exact
+from feltwork.functions.money import cents_of_sum
 from feltwork.functions.poker import VERBS, is_on_street, is_seated, is_win
 from feltwork.functions.times import header_time
+from feltwork.operators.joins import skew_join
 
 PLAYER_HAND = ["player", "hand_id"]
 DECISION = ["hand_id", "stage", "sequential_number", "player", "seat", "verb"]
@@ -28,16 +29,19 @@ def seated_hands(actions: DataFrame, **measures: Column) -> DataFrame:
 def with_won(rows: DataFrame, actions: DataFrame) -> DataFrame:
     """Add ``won``: whether the row's player collects anything in its hand, seated or not."""
     winners = actions.where(F.col("chips_won") > 0).select(*PLAYER_HAND).distinct().withColumn("won", F.lit(True))
-    return rows.join(winners, PLAYER_HAND, "left").withColumn("won", F.col("won").isNotNull())
+    return skew_join(rows, winners, PLAYER_HAND, "left").withColumn("won", F.col("won").isNotNull())
 
 
-def hand_times(actions: DataFrame) -> DataFrame:
-    """Per hand that has a time: ``played_at``, the earliest under its id, and ``stakes_bb``, the smallest as text."""
+def with_hand_time(rows: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``played_at``, the earliest time under the row's hand id, and ``stakes_bb``, the smallest there as text.
+
+    Rows of a hand without a time drop out.
+    """
     headers = actions.select("hand_id", "date_time", "stakes_bb").distinct()
     hands = headers.groupBy("hand_id").agg(
         F.min(header_time("date_time")).alias("played_at"), F.min("stakes_bb").alias("stakes_bb")
     )
-    return hands.where(F.col("played_at").isNotNull())
+    return skew_join(rows, hands.where(F.col("played_at").isNotNull()), ["hand_id"])
 
 
 def hand_results(actions: DataFrame, **measures: Column) -> DataFrame:
@@ -45,10 +49,8 @@ def hand_results(actions: DataFrame, **measures: Column) -> DataFrame:
 
     The net is the largest collection plus the lowest stack less the starting stack. Rows without stacks drop out.
     """
-    won = exact(F.coalesce(F.max("chips_won"), F.lit(0.0)))
-    net = cents(won + exact(F.min("chips")) - exact(F.max("chips_inicial")))
-    has_stacks = F.min("chips").isNotNull() & F.max("chips_inicial").isNotNull()
+    net = F.coalesce(F.max("chips_won"), F.lit(0.0)) + F.min("chips") - F.max("chips_inicial")
     further = (measure.alias(name) for name, measure in measures.items())
-    named = actions.where(F.col("player").isNotNull())
-    results = named.groupBy(*PLAYER_HAND).agg(net.alias("net"), has_stacks.alias("has_stacks"), *further)
-    return results.where("has_stacks").drop("has_stacks").join(hand_times(actions), "hand_id")
+    results = actions.where(F.col("player").isNotNull()).groupBy(*PLAYER_HAND).agg(net.alias("net"), *further)
+    settled = results.where(F.col("net").isNotNull()).withColumn("net", cents_of_sum(F.col("net")))
+    return with_hand_time(settled, actions)

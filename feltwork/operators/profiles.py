@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feltwork.functions.poker import VERBS, is_win, mentions, street_name, street_number
+from feltwork.functions.poker import POSITIONS, VERBS, is_win, mentions, street_name, street_number
+from feltwork.operators.joins import skew_join
+from feltwork.operators.plays import PLAYER_HAND
 
-PLAYER_HAND = ["player", "hand_id"]
 SPOT = ["player", "seat", "stage"]
 
 FLAGS = dict(zip(VERBS, ("is_fold", "is_check", "is_call", "is_bet", "is_raise")))
@@ -43,7 +44,7 @@ def mark_won_hands(actions: DataFrame) -> DataFrame:
     """
     winners = actions.where(is_win()).select(*PLAYER_HAND).distinct().withColumn("hand_won", F.lit(1))
     won = F.when(F.col("player").isNotNull(), F.coalesce("hand_won", F.lit(0)))
-    return actions.join(winners, PLAYER_HAND, "left").select(*actions.columns, won.alias("hand_won"))
+    return skew_join(actions, winners, PLAYER_HAND, "left").select(*actions.columns, won.alias("hand_won"))
 
 
 def winning_action_flags(actions: DataFrame) -> DataFrame:
@@ -107,7 +108,11 @@ def player_hand_facts(actions: DataFrame) -> DataFrame:
     One aggregation gives what joining the four separate reductions would. A null player would match nothing in such
     a join, and so has no seat, investment or winnings here either.
     """
-    named = F.col("player").isNotNull()
+    named, seat = F.col("player").isNotNull(), F.col("seat")
+    # The usual seats are gathered as bits, which keeps the aggregation in generated code. Any others are joined on.
+    usual = [*POSITIONS, None]
+    bit = F.coalesce(*(F.when(F.when(named, seat).eqNullSafe(label), 1 << n) for n, label in enumerate(usual)))
+    unusual = actions.where(named & ~seat.isin(*POSITIONS)).groupBy(*PLAYER_HAND).agg(F.collect_set(seat).alias("more"))
     reduced = (
         action_flags(stage_rank(actions))
         .groupBy(*PLAYER_HAND)
@@ -115,17 +120,18 @@ def player_hand_facts(actions: DataFrame) -> DataFrame:
             *_activity(),
             F.when(named, _investment()).alias("hand_invest"),
             F.max(F.when(named & _is_showdown_win(), F.col("chips_won"))).alias("chips_won"),
-            F.collect_set(F.struct(F.when(named, F.col("seat")).alias("seat"))).alias("seats"),
+            F.bit_or(bit).alias("seat_bits"),
         )
     )
-    facts = stage_label(reduced).select(
+    seats = F.filter(F.lit(usual), lambda _, n: F.getbit("seat_bits", n) == 1)
+    facts = stage_label(reduced.join(unusual, PLAYER_HAND, "left")).select(
         *PLAYER_HAND,
         "chips_inicial",
         "max_stage_aux",
         *(f"n_{verb}" for verb in VERBS),
         "max_stage",
         "hand_invest",
-        F.inline("seats"),
+        F.explode(F.concat(seats, F.coalesce("more", F.array()))).alias("seat"),
         "chips_won",
     )
     return hand_outcome(facts)

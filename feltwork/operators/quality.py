@@ -14,36 +14,52 @@ from feltwork.functions.times import header_time, utc_day
 _FAULT_COUNTS = ("n_repeats", "n_broken_stages", "n_unseated", "n_negative", "n_double_seated")
 
 
-def audit_action_log(actions: DataFrame) -> DataFrame:
-    """The hand ids whose rows would distort player statistics, with a count for each kind of fault.
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
-    The faults are repeated rows, several headers, stages not numbered 1 to n, unseated names, negative stacks,
-    players in several seats and the lack of a winner.
-    """
-    checked = schemas.conform(actions, schemas.ACTION_LOG, "the action log")
-    # Copies collapse first. What is left of a hand is then brought together once for all the checks.
-    rows = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies")).repartition("hand_id")
-    headers = rows.groupBy(*schemas.HEADER.names).agg(
+
+def _stage_findings(actions: DataFrame) -> DataFrame:
+    stage, number = ["hand_id", "stage"], F.col("sequential_number")
+    rows = actions.groupBy(*actions.columns).agg(F.count("*").alias("copies"))
+    numbers = rows.groupBy(*stage, F.shiftright(number, 6)).agg(
         F.sum("copies").alias("n_rows"),
-        F.sum(F.col("copies") - 1).alias("n_repeats"),
-        F.lit(1).alias("n_headers"),
+        F.count("*").alias("n_distinct"),
         F.count_if(~is_seated()).alias("n_unseated"),
         F.count_if(F.col("chips") < 0).alias("n_negative"),
         F.count_if(is_win()).alias("n_wins"),
+        F.min(number).alias("lowest"),
+        F.max(number).alias("highest"),
+        # One bit for each of 64 consecutive numbers counts the distinct ones without a row for each.
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, CAST(sequential_number & 63 AS INT))"))).alias("n_numbers"),
     )
-    number, size = F.col("sequential_number"), F.count("*")
-    in_order = (F.min(number) == 1) & (F.max(number) == size) & (F.count_distinct(number) == size)
-    stages = rows.groupBy("hand_id", "stage").agg((~in_order).cast("int").alias("n_broken_stages"))
-    seats = (
-        rows.groupBy("hand_id", "player")
-        .agg((F.count_distinct(F.when(is_seated(), F.col("seat"))) > 1).cast("int").alias("n_double_seated"))
+    size = F.sum("n_distinct")
+    in_order = (F.min("lowest") == 1) & (F.max("highest") == size) & (F.sum("n_numbers") == size)
+    return numbers.groupBy(*stage).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_unseated", "n_negative", "n_wins")),
+        (F.sum("n_rows") - size).alias("n_repeats"),
+        (~in_order).cast("int").alias("n_broken_stages"),
     )
-    findings = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [headers, stages, seats])
+
+
+def audit_action_log(actions: DataFrame) -> DataFrame:
+    """The hand ids whose rows would distort player statistics, with a count for each kind of fault.
+
+    The faults are repeated rows, several headers, stages not numbered 1 to n, unseated names, negative stacks,
+    players in several seats and the lack of a winner. Only aggregates are used, so no hand is too large to audit.
+    """
+    actions = schemas.conform(actions, schemas.ACTION_LOG, "the action log")
+    headers = actions.select(*schemas.HEADER.names).distinct().select("hand_id", F.lit(1).alias("n_headers"))
+    seat = F.xxhash64("seat")
+    moved = (F.min(seat) != F.max(seat)).cast("int").alias("n_double_seated")
+    players = actions.where(is_seated()).groupBy("hand_id", "player").agg(moved)
     counts = ("n_rows", "n_repeats", "n_headers", *_FAULT_COUNTS[1:])
-    hands = findings.groupBy("hand_id").agg(
-        *(F.sum(name).alias(name) for name in counts), (F.sum("n_wins") > 0).alias("has_winner")
+    hands = (
+        _stacked(_stage_findings(actions), headers, players.where(F.col("n_double_seated") > 0))
+        .groupBy("hand_id")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts), F.sum("n_wins").alias("n_wins"))
     )
-    return hands.where((F.col("n_headers") > 1) | ~F.col("has_winner") | (F.greatest(*_FAULT_COUNTS) > 0))
+    judged = hands.select("hand_id", *counts, (F.col("n_wins") > 0).alias("has_winner"))
+    return judged.where((F.col("n_headers") > 1) | ~F.col("has_winner") | (F.greatest(*_FAULT_COUNTS) > 0))
 
 
 def with_play_time(actions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.operators.iteration import fixed_point
+from feltwork.operators.joins import skew_join
 from feltwork.operators.meetings import PAIR, crowded_hands, face_each_other
 from feltwork.operators.plays import seated_hands
 from feltwork.sources.scratch import materialize
@@ -25,7 +26,7 @@ def _passed_through(values: DataFrame, own_edge: Column) -> list[Column]:
 def _chip_flows(seats: DataFrame) -> DataFrame:
     """``(payer, payee, share)``: the part of a player's lost money that went to each winner."""
     winners = seats.where("won").select("hand_id", "player")
-    splits = winners.join(winners.groupBy("hand_id").agg(F.count("*").alias("n_winners")), "hand_id")
+    splits = skew_join(winners, winners.groupBy("hand_id").agg(F.count("*").alias("n_winners")), ["hand_id"])
     losers = seats.where(~F.col("won") & (F.col("loss") > 0)).drop("won")
     flows = (
         face_each_other(losers, splits, crowded_hands(seats))
@@ -33,7 +34,7 @@ def _chip_flows(seats: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("loss_a") / F.col("n_winners_b")).alias("flow"))
     )
     paid = flows.groupBy("payer").agg(F.sum("flow").alias("paid"))
-    return flows.join(paid, "payer").select("payer", "payee", (F.col("flow") / F.col("paid")).alias("share"))
+    return skew_join(flows, paid, ["payer"]).select("payer", "payee", (F.col("flow") / F.col("paid")).alias("share"))
 
 
 def chip_flow_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -49,7 +50,7 @@ def chip_flow_rank(actions: DataFrame, damping: float = 0.85, tolerance: float =
     score = F.log(1 - damping + damping * F.sum(F.col("share") * F.exp("value"))).alias("value")
 
     def step(values: DataFrame) -> DataFrame:
-        sent = edges.join(values.withColumnRenamed("player", "payer"), "payer")
+        sent = skew_join(edges, values.withColumnRenamed("player", "payer"), ["payer"])
         return sent.groupBy(F.col("payee").alias("player")).agg(score, *_passed_through(values, own_edge))
 
     start = edges.where(own_edge).select(F.col("payer").alias("player"), F.col("share").alias("value"))
@@ -91,7 +92,7 @@ def player_strength_ratings(actions: DataFrame, tolerance: float = 0.009) -> Dat
 
     def step(values: DataFrame) -> DataFrame:
         earlier = _passed_through(values, own_edge)
-        pairs = ends.join(values, "player").groupBy(*PAIR, "n").agg(lead, *earlier)
+        pairs = skew_join(ends, values, ["player"]).groupBy(*PAIR, "n").agg(lead, *earlier)
         return pairs.select("*", surprises).groupBy("player").agg(moved, *earlier)
 
     start = games.where(own_edge).select(winner.alias("player"), none.alias("value"))

@@ -13,6 +13,7 @@ from feltwork.functions import payloads
 from feltwork.functions.poker import POSITIONS, STREETS
 from feltwork.functions.text import capture
 from feltwork.functions.times import seconds_between, utc_day
+from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import exact_median
 from feltwork.operators.ranking import first_per_key
 from feltwork.sources.scratch import materialize
@@ -154,7 +155,7 @@ def reply_quality_by_day(replies: DataFrame, screenshots: DataFrame) -> DataFram
     )
     current = current_replies(replies).select("snapshot_id", F.col("reply_id").alias("current_id"))
     taken = screenshots.select("snapshot_id", "taken_at")
-    timed = outcomes.join(current, "snapshot_id").join(taken, "snapshot_id", "left")
+    timed = skew_join(outcomes, current.join(taken, "snapshot_id", "left"), ["snapshot_id"])
     counts = materialize(
         timed.withColumns({"day": utc_day("received_at"), "seconds": seconds_between("taken_at", "received_at")})
         .groupBy(*key, "seconds")

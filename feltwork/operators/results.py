@@ -9,7 +9,7 @@ from feltwork.functions.money import cents
 from feltwork.functions.poker import mentions
 from feltwork.functions.times import utc_day
 from feltwork.operators.ordered import Sequences
-from feltwork.operators.plays import PLAYER_HAND, hand_results, hand_times, seated_hands
+from feltwork.operators.plays import PLAYER_HAND, hand_results, seated_hands, with_hand_time
 from feltwork.operators.ranking import top_per_key
 
 
@@ -31,7 +31,7 @@ def bankroll_curve(actions: DataFrame) -> DataFrame:
 
 def recent_form(actions: DataFrame, days: int = 7) -> DataFrame:
     """Per player and day, their raise and win rates over the trailing ``days``, and their raise rate before that."""
-    hands = seated_hands(actions, raised=F.bool_or(mentions("raises"))).join(hand_times(actions), "hand_id")
+    hands = with_hand_time(seated_hands(actions, raised=F.bool_or(mentions("raises"))), actions)
     daily = hands.groupBy("player", utc_day("played_at").alias("day")).agg(
         F.count("*").alias("n_day"), F.count_if("raised").alias("n_raised"), F.count_if("won").alias("n_won")
     )

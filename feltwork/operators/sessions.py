@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feltwork.functions.money import cents
 from feltwork.functions.times import header_time, period_number, seconds_between
-from feltwork.operators.lines import explode_lines, roster_fields
+from feltwork.operators.joins import skew_join
+from feltwork.operators.lines import explode_lines, read_roster
 from feltwork.operators.plays import hand_results
 from feltwork.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def assign_sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at")
     )
     numbered = _number_sessions(spans, gap_seconds).select("player", "period", "session_no")
-    return timed.join(numbered, ["player", "period"]).drop("period")
+    return skew_join(timed, numbered, ["player", "period"]).drop("period")
 
 
 def player_sessions(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -53,8 +54,8 @@ def player_sessions(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 def presences(hands: DataFrame) -> DataFrame:
     """The distinct ``(player, played_at, hand_id, table_name)`` of every name seated in an accepted hand with a time."""
     timed = hands.select("hand_id", "table_name", "hand_text", header_time("date_time").alias("played_at"))
-    seated = explode_lines(timed.where(F.col("played_at").isNotNull())).where(roster_fields().isNotNull())
-    return seated.select(roster_fields()["name"].alias("player"), "played_at", "hand_id", "table_name").distinct()
+    seated = read_roster(explode_lines(timed)).dropna(subset=["occupant", "played_at"])
+    return seated.select(F.col("occupant").alias("player"), "played_at", "hand_id", "table_name").distinct()
 
 
 def presence_sessions(seen: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

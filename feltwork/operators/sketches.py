@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feltwork.functions.money import cents, exact
 from feltwork.functions.poker import is_seated
+from feltwork.operators.joins import skew_join
 from feltwork.operators.plays import PLAYER_HAND
 from feltwork.operators.quality import with_play_time
 
@@ -44,7 +45,7 @@ def approx_opponent_counts(actions: DataFrame) -> DataFrame:
     line_ups = seats.groupBy("hand_id").agg(_player_sketch())
     met = F.hll_sketch_estimate(F.hll_union_agg("players"))
     return (
-        seats.join(line_ups, "hand_id")
+        skew_join(seats, line_ups, ["hand_id"])
         .groupBy("player")
         .agg(F.count("*").alias("n_hands"), (met - 1).alias("n_opponents"))
     )

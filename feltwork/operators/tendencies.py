@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feltwork.functions import log_format
 from feltwork.functions.poker import STREETS, VERBS, is_on_street, is_seated, street_number
 from feltwork.functions.text import capture
+from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import exact_median
 from feltwork.operators.plays import PLAYER_HAND, decisions, seated_hands, with_won
 from feltwork.operators.ranking import first_per_key, top_per_key
@@ -66,7 +67,7 @@ def reraise_stats(actions: DataFrame) -> DataFrame:
     )
     faced = sum(F.when(F.col(f"raise_{nth}") < number, 1).otherwise(0) for nth in (1, 2, 3))
     hands = (
-        preflop.join(raises, "hand_id", "left")
+        skew_join(preflop, raises, ["hand_id"], "left")
         .groupBy(*PLAYER_HAND)
         .agg(
             F.bool_or((faced == 0) & _does("raises")).alias("opened"),
@@ -98,7 +99,8 @@ def continuation_bet_stats(actions: DataFrame) -> DataFrame:
     cbet = chance & (F.min(F.when(own & _does("bets"), number)) == turn)
     uncontested = cbet & (F.coalesce(F.max(F.when(_does("calls", "raises"), number)), turn) <= turn)
     hands = (
-        aggressors.join(moves.where(_on("flop")), "hand_id", "left")
+        skew_join(moves.where(_on("flop")), aggressors, ["hand_id"])
+        .unionByName(aggressors, allowMissingColumns=True)
         .groupBy("hand_id", "aggressor")
         .agg(chance.alias("chance"), cbet.alias("cbet"), uncontested.alias("uncontested"))
     )
@@ -199,7 +201,7 @@ def find_leaks(actions: DataFrame, min_decisions: int = 20) -> DataFrame:
         )
         for verb in VERBS
     )
-    observed = spots.where(n_decisions >= min_decisions).join(everyone, ["seat", "stage"])
+    observed = skew_join(spots.where(n_decisions >= min_decisions), everyone, ["seat", "stage"])
     rates = observed.select("player", "seat", "stage", "n_decisions", F.inline(F.array(*shares)))
     field = F.col("field_rate")
     z_score = F.try_divide(F.col("rate") - field, F.sqrt(field * (1 - field) / n_decisions)).alias("z_score")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feltwork.functions.times import seconds_between
 from feltwork.models.detectors import TABLE_CLASS
 from feltwork.operators.frames import FRAME, has_corners, is_finite
+from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import SLICE, Sequences
 
 # After a hit, the region starts this many pixels before the box, and is this much wider and taller than the box.
@@ -63,10 +64,10 @@ def frame_steps(detections: DataFrame, target_class: int, *keep: str) -> DataFra
 
 
 def resume_steps(regions: DataFrame) -> DataFrame:
-    """For each tracked frame, the single step that puts a new tracker into the state that the frame left."""
+    """For each tracked frame, a step that is neither hit nor miss and puts a tracker into the state it left."""
     return regions.select(
         *FRAME,
-        F.lit(True).alias("hit"),
+        F.lit(None).cast("boolean").alias("hit"),
         F.col("misses").alias("weight"),
         F.col("x1").alias("shift_x"),
         F.col("y1").alias("shift_y"),
@@ -91,12 +92,12 @@ def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS) -> DataF
 def follow_steps(steps: DataFrame, screens: DataFrame, max_misses: int) -> DataFrame:
     """The tracker's state after each step. ``screens`` gives the streams' sizes; an unlisted one has the default."""
     since_hit = {"misses": F.col("weight"), "box_width": F.col("box_width"), "box_height": F.col("box_height")}
-    streaks = STREAMS.running_sum(STREAMS.cut(steps), since_hit, restart=F.col("hit"))
+    streaks = STREAMS.running_sum(STREAMS.cut(steps), since_hit, restart=F.coalesce("hit", F.lit(True)))
     since_lost = {"x1": F.col("shift_x"), "y1": F.col("shift_y")}
     placed = STREAMS.running_sum(streaks, since_lost, restart=F.col("misses") >= max_misses)
     # Without a hit since the table was lost there is no origin, and the region is the whole screen.
     width, height = map(F.lit, DEFAULT_SCREEN)
-    return placed.join(screens, "stream_id", "left").select(
+    return skew_join(placed.where(F.col("hit").isNotNull()), screens, ["stream_id"], "left").select(
         *FRAME,
         "hit",
         "misses",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.operators.inference import OUTCOME, Assistant, complete_requests
+from feltwork.operators.joins import skew_join
 from feltwork.operators.prompts import build_chat_request, render_prompt
 from feltwork.schemas import record
 from feltwork.sources.scratch import materialize
@@ -42,12 +43,11 @@ def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tu
     answers = Table(rows.sparkSession, path, record(requests.select(*identity).schema, OUTCOME), identity)
     calls = requests.where(F.col("request_sha256").isNotNull())
     for instalment in _instalments(calls, assistant.calls_per_write):
-        answered = answers.read_or_empty().where(F.col("reply").isNotNull())
-        due = calls.where(instalment).join(answered, identity, "left_anti")
+        distinct = calls.where(instalment).select(*identity, *assistant.context, "request").dropDuplicates(identity)
+        due = distinct.join(answers.read_or_empty().where(F.col("reply").isNotNull()), identity, "left_anti")
         if not (answers.exists() and due.isEmpty()):
-            distinct = due.select(*identity, *assistant.context, "request").dropDuplicates(identity)
-            answers.upsert(complete_requests(distinct, assistant))
+            answers.upsert(complete_requests(due, assistant))
 
-    answered = calls.join(answers.read(), identity).select(*kept, "reply", "error")
+    answered = skew_join(calls, answers.read(), identity).select(*kept, "reply", "error")
     unasked = requests.where(F.col("request_sha256").isNull()).select(*kept, F.lit("null_slot").alias("error"))
     return answered.unionByName(unasked, allowMissingColumns=True).drop(*assistant.context)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feltwork.errors import RejectedRecordError
 from feltwork.operators.inference import Assistant
+from feltwork.operators.joins import skew_join
 from feltwork.operators.lookups import PLAYER_SEAT, RECORD, seat_records
 from feltwork.operators.prompts import image_data_url, only_png
 from feltwork.operators.replies import ENTRY, current_replies, decode_replies, reply_players, usable_opponents
@@ -122,12 +123,8 @@ def advise_with_stats(
     spark = requests.sparkSession
     records = seat_records(STAGES_REACHED.read(spark, profile_dir))
     readable = decode_replies(current_replies(replies)).where(F.col("fault").isNull())
-    informed = (
-        requests.distinct()
-        .join(records, PLAYER_SEAT, "left")
-        .fillna(0, list(RECORD))
-        .join(readable.select("snapshot_id", "situation"), "snapshot_id", "left")
-    )
+    with_records = skew_join(requests.distinct(), records, PLAYER_SEAT, "left").fillna(0, list(RECORD))
+    informed = skew_join(with_records, readable.select("snapshot_id", "situation"), ["snapshot_id"], "left")
     incomplete = F.greatest(*(F.col(name).isNull() for name in _QUESTION))
     obstacle = F.when(F.col("situation").isNull(), "no_description").when(incomplete, "null_slot")
     spots = informed.withColumns({"obstacle": obstacle, "situation": F.when(obstacle.isNull(), F.col("situation"))})
@@ -166,7 +163,7 @@ def coach_from_screenshots(
     write_table(undescribed, join(table_dir, "undescribed_screenshots"))
 
     opponents = described.select("snapshot_id", "hero", "situation", F.inline("opponents"))
-    spots = opponents.join(records, PLAYER_SEAT).join(rates, list(ENTRY), "left")
+    spots = skew_join(skew_join(opponents, records, PLAYER_SEAT), rates, ENTRY, "left")
     key = ("snapshot_id", *ENTRY)
     with scratch_scope(spark):
         advised = _restate_and_advise(spots, key, adviser, advice_template, table_dir, "opponent_advice_answers")

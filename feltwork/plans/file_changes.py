@@ -10,7 +10,7 @@ from feltwork.operators.hands import accepted_hands, rejected_hands
 from feltwork.operators.manifest import compare_files, describe_files, last_updates, later_updates
 from feltwork.schemas import LONG, STRING, TIMESTAMP, record
 from feltwork.sources.catalog import LOG_MANIFEST, REJECTED_HANDS, SOURCED_LOG, TableSpec
-from feltwork.sources.folders import as_logs, fetch_files, list_log_files
+from feltwork.sources.folders import fetch_logs, list_log_files
 from feltwork.sources.scratch import materialize, scratch_scope
 from feltwork.sources.tables import empty_table
 
@@ -61,5 +61,5 @@ def sync_log_folder(spark: SparkSession, log_dir: str, table_dir: str) -> DataFr
         touched = materialize(files.where(F.col("status") != "unchanged"))
         if not touched.isEmpty():
             present = touched.where(F.col("status") != "removed")
-            _replace_files(touched, materialize(as_logs(fetch_files(present, log_dir))), present, table_dir)
+            _replace_files(touched, materialize(fetch_logs(present, log_dir)), present, table_dir)
     return SOURCED_LOG.at(spark, table_dir).read_or_empty()

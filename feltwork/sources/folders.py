@@ -1,31 +1,40 @@
 """Flat folders of log files or pictures. A file's ``path`` is its name inside the folder.
 
 Spark's file source does the bulk of the reading. It passes over empty files and names that start with ``_`` or ``.``,
-so listings come from Arrow's file systems, and tasks read those leftover files through Arrow as well.
+and cannot divide a file, so listings come from Arrow's file systems, and tasks read those files through Arrow too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feltwork import schemas
 from feltwork.errors import MissingInputError
+from feltwork.operators.hands import hand_texts
 from feltwork.operators.workers import Record, map_records
 from feltwork.sources import paths
+from feltwork.sources.scratch import materialize
 
-FILES = schemas.record(schemas.LOG_MANIFEST, content=schemas.BINARY)
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Hadoop's checksumming local file system cannot open a name with a colon; the raw one can.
 ANY_NAME_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# About this many bytes make one task, counting each file as somewhat larger for the cost of opening it.
+TASK_BYTES = 64 << 20
+OPEN_COST_BYTES = 64 << 10
+
+_HAND_BREAK = re.compile(rb"(?:\r\n|\r(?=[^\n])|\n){3}")
+_SEARCH_BYTES, _LONGEST_BREAK = 1 << 16, 6
+
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system that holds ``folder``, and the folder's path on it."""
@@ -49,8 +58,8 @@ def _listing(spark: SparkSession, entries: list[fs.FileInfo]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns), schemas.LOG_MANIFEST)
 
 
-def _spark_skips(entry: fs.FileInfo) -> bool:
-    return entry.size == 0 or entry.base_name.startswith(("_", ".")) or entry.base_name.endswith("._COPYING_")
+def _is_hidden(entry: fs.FileInfo) -> bool:
+    return entry.base_name.startswith(("_", ".")) or entry.base_name.endswith("._COPYING_")
 
 
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,18 +67,32 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(spark, _entries(spark, folder))
 
 
-def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Add ``content`` to the listed files of ``folder``, reading them in parallel and touching no others."""
-    spark = listing.sparkSession
+def _next_break(stream: pa.NativeFile, offset: int) -> int:
+    """Where the first break between hands at or after ``offset`` begins. Both ends of the file count as breaks."""
+    while 0 < offset < stream.size():
+        if found := _HAND_BREAK.search(stream.read_at(_SEARCH_BYTES + _LONGEST_BREAK, offset)):
+            return offset + found.start()
+        offset += _SEARCH_BYTES
+    return min(offset, stream.size())
+
+
+def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``: the bytes of the file ``path`` from the first break after ``start`` to the first after ``end``."""
+    spark = ranges.sparkSession
     filesystem, root = open_folder(spark, folder)
 
-    def read(files: Iterator[Record]) -> Iterator[Record]:
-        for file in files:
-            with filesystem.open_input_file(f"{root}/{file['path']}") as stream:
-                yield {**file, "content": stream.read()}
+    def read(pieces: Iterator[Record]) -> Iterator[Record]:
+        for piece in pieces:
+            with filesystem.open_input_file(f"{root}/{piece['path']}") as stream:
+                start, end = _next_break(stream, piece["start"]), _next_break(stream, piece["end"])
+                yield {**piece, "content": stream.read_at(end - start, start)}
+
+    spread = ranges.repartition(spark.sparkContext.defaultParallelism, "path", "start")
+    return map_records(spread, read, schemas.record(ranges.schema, content=schemas.BINARY))
 
-    spread = listing.select(*schemas.LOG_MANIFEST.names).repartition(spark.sparkContext.defaultParallelism, "path")
-    return map_records(spread, read, FILES)
+
+def _fetch_whole(listing: DataFrame, folder: str) -> DataFrame:
+    return _fetch(listing.withColumns({"start": F.lit(0), "end": F.col("length")}), folder).drop("start", "end")
 
 
 def named_files(scanned: DataFrame) -> DataFrame:
@@ -78,37 +101,54 @@ def named_files(scanned: DataFrame) -> DataFrame:
     return scanned.select(name, "length", F.col("modificationTime").alias("modified"), "content")
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """``(path, length, modified, content)`` of every file directly in ``folder`` whose name ends in ``suffix``."""
-    skipped = [entry for entry in _entries(spark, folder) if _spark_skips(entry) and entry.base_name.endswith(suffix)]
+def _read_files(spark: SparkSession, folder: str, entries: list[fs.FileInfo], suffix: str = "") -> DataFrame:
+    """Scan the files that end in ``suffix``, and add those of the listed ``entries`` that the scan passes over."""
+    load = sum(entry.size + OPEN_COST_BYTES for entry in entries)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / TASK_BYTES))
     reader = spark.read.format("binaryFile").schema(BINARY_FILE).options(**ANY_NAME_OPTIONS)
-    files = named_files(reader.option("pathGlobFilter", f"[!_.]*{suffix}").load(str(folder)))
-    empty = [entry for entry in skipped if entry.size == 0]
-    hidden = [entry for entry in skipped if entry.size > 0]
-    if empty:
+    files = named_files(reader.option("pathGlobFilter", f"[!_.]*{suffix}").load(str(folder))).coalesce(tasks)
+    if empty := [entry for entry in entries if entry.size == 0]:
         files = files.unionByName(_listing(spark, empty).withColumn("content", F.lit(b"")))
-    if hidden:
-        files = files.unionByName(fetch_files(_listing(spark, hidden), folder))
+    if hidden := [entry for entry in entries if entry.size > 0 and _is_hidden(entry)]:
+        files = files.unionByName(_fetch_whole(_listing(spark, hidden), folder))
     return files
 
 
-def _text() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string"))
+def as_logs(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``text``, read as UTF-8 with the replacement character for damaged bytes."""
+    return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("length", "content")
+
 
+def fetch_logs(listing: DataFrame, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
+    """``(path, modified, text, first_hand_no)`` of the listed log files alone, read in parallel.
 
-def as_logs(files: DataFrame) -> DataFrame:
-    """``(path, modified, text)`` of files read as UTF-8, with the replacement character for damaged bytes."""
-    return files.select("path", "modified", _text().alias("text"))
+    A file over ``piece_bytes`` comes as several rows that are cut between hands and numbered on from each other.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(piece_bytes))
+    ranges = listing.select(*schemas.LOG_MANIFEST.names, F.explode(starts).alias("start"))
+    ranges = ranges.withColumn("end", F.col("start") + piece_bytes)
+    continued = as_logs(_fetch(ranges.where(F.col("end") < F.col("length")), folder))
+    counts = continued.select("path", F.col("end").alias("start"), F.size(hand_texts("text")).alias("n_hands"))
+    before = F.sum("n_hands").over(Window.partitionBy("path").orderBy("start")).cast("int").alias("first_hand_no")
+    numbered = ranges.join(materialize(counts.select("path", "start", before)), ["path", "start"], "left")
+    return as_logs(_fetch(numbered.fillna({"first_hand_no": 0}), folder)).drop("start", "end")
 
 
-def read_hand_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modified, text)`` of every file in a log folder, whatever its name or extension."""
-    return as_logs(read_files(spark, folder))
+def read_hand_logs(spark: SparkSession, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
+    """``(path, modified, text, first_hand_no)`` of every file in a log folder, whatever its name, extension or size."""
+    entries = _entries(spark, folder)
+    files = _read_files(spark, folder, [entry for entry in entries if entry.size <= piece_bytes])
+    files = files.withColumn("first_hand_no", F.lit(0))
+    if large := [entry for entry in entries if entry.size > piece_bytes]:
+        pieces = fetch_logs(_listing(spark, large), folder, piece_bytes)
+        return as_logs(files.where(F.col("length") <= piece_bytes)).unionByName(pieces)
+    return as_logs(files)
 
 
 def read_screenshots(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, content)`` of the files in a picture folder that end in lower-case ``.png``."""
-    return read_files(spark, folder, suffix=".png").select("path", "content")
+    pictures = [entry for entry in _entries(spark, folder) if entry.base_name.endswith(".png")]
+    return _read_files(spark, folder, pictures, suffix=".png").select("path", "content")
 
 
 def with_hero(pictures: DataFrame, hero: str) -> DataFrame:

@@ -17,6 +17,7 @@ from feltwork import schemas
 from feltwork.models.detectors import Detector
 from feltwork.operators.closed_loop import track_table_in_frames
 from feltwork.operators.frames import invalid_frames
+from feltwork.operators.joins import skew_join
 from feltwork.operators.ranking import first_per_key
 from feltwork.operators.tracking import Rules, drop_overtaken, follow_steps, frame_steps, resume_steps
 from feltwork.sources.catalog import TableSpec
@@ -28,21 +29,16 @@ REGIONS = TableSpec("regions", schemas.REGIONS)
 FRAME_REGIONS = TableSpec("frame_regions", schemas.PIXEL_REGIONS)
 
 
-def _advance(
-    frames: DataFrame, label: str, regions: Table, track: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
+def _advance(frames: DataFrame, label: str, regions: Table, track: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Append ``track(new frames, last rows of their streams)`` to ``regions``, then note the new last rows."""
     latest = Table(regions.spark, f"{regions.path}_latest", regions.schema, key=("stream_id",))
     if label not in regions.labels():
-        states = latest.read_or_empty()
+        states = latest.read_or_empty().join(frames.select("stream_id").distinct(), "stream_id", "left_semi")
+        states = materialize(states) if latest.exists() else states
         reached = states.select("stream_id", F.col("frame_no").alias("reached"))
         is_new = F.coalesce(F.col("frame_no") > F.col("reached"), F.lit(True))
-
-        def beyond(rows: DataFrame) -> DataFrame:
-            return rows.join(reached, "stream_id", "left").where(is_new).drop("reached")
-
-        active = states.join(frames.select("stream_id").distinct(), "stream_id", "left_semi")
-        regions.append(beyond(track(beyond(frames), active)), label)
+        new = skew_join(frames, reached, ["stream_id"], "left").where(is_new).drop("reached")
+        regions.append(track(new, states), label)
     latest.upsert(first_per_key(regions.appended(label), ["stream_id"], [F.desc("frame_no")]), label)
 
 

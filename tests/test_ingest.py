@@ -6,11 +6,13 @@ import pytest
 
 from feltwork import schemas
 from feltwork.errors import MissingInputError, RejectedRecordError, SchemaError
+from feltwork.operators.hands import split_hands
 from feltwork.plans import deliveries, file_changes, ingest, profiles
 from feltwork.sources import folders
-from feltwork.sources.catalog import ACTION_LOG, LOG_MANIFEST, REJECTED_HANDS
+from feltwork.sources.catalog import ACTION_LOG, HAND_LOGS, LOG_MANIFEST, REJECTED_HANDS
 from tests.builders import PLAIN_HAND, QUIRKY_HAND, action, at, hand, logs, table
 from tests.compare import assert_rows
+from tests.conftest import setting
 from tests.stops import stopping_before
 
 
@@ -30,6 +32,16 @@ def test_every_file_is_listed_and_read_whatever_its_name(spark, raw):
     assert_rows(folders.list_log_files(spark, raw).select("path", "length"), sizes)
 
 
+@pytest.mark.parametrize("piece_bytes", [3, 700])
+def test_large_files_give_the_same_hands_when_read_in_pieces(spark, scrambled_dir, raw, piece_bytes):
+    files = HAND_LOGS.read(spark, scrambled_dir).unionByName(logs(spark, far="x" * 70_000 + "\r\r\ry\r\n\r\nz"))
+    for file in files.collect():
+        (raw / file.path).write_bytes(file.text.encode())
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", str(piece_bytes)):
+        pieces = folders.read_hand_logs(spark, raw, piece_bytes)
+        assert_rows(split_hands(pieces).drop("modified"), split_hands(files).drop("modified"))
+
+
 def test_only_lower_case_png_files_are_screenshots(spark, raw):
     pictures = {"shot_2024-01-01:12-00-00.png": b"\x89PNG", "_b.png": b"\xff", "empty.png": b""}
     for name, content in {**pictures, "x.PNG": b"1", "x.jpg": b"", "x.png.tmp": b"1"}.items():
