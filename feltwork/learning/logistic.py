@@ -6,14 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork.schemas import DOUBLE, STRING, record
-from feltwork.sources.tables import read_table, write_table
+from feltwork.sources.tables import read_table, small_table, write_table
 
 WEIGHTS = record(feature=STRING, weight=DOUBLE)
 
@@ -32,8 +31,7 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the table at ``path`` by one row per feature, and one without a name for the intercept."""
-        rows = pa.table({"feature": pa.array([None, *self.weights], pa.string()), "weight": [self.intercept, *self.weights.values()]})
-        write_table(spark.createDataFrame(rows, WEIGHTS).coalesce(1), path)
+        write_table(small_table(spark, [(None, self.intercept), *self.weights.items()], WEIGHTS), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feltwork.operators.tendencies import STYLE_AXES
 from feltwork.schemas import DOUBLE, INT, record
-from feltwork.sources.tables import read_table, write_table
+from feltwork.sources.tables import read_table, small_table, write_table
 
 Centres = Sequence[Sequence[float]]
 
@@ -39,9 +38,7 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
 
 def save(spark: SparkSession, centres: Centres, path: str) -> None:
     """Replace the table at ``path`` by one row per centre."""
-    axes = {axis: pa.array([centre[place] for centre in centres], pa.float64()) for place, axis in enumerate(STYLE_AXES)}
-    rows = pa.table({"cluster": pa.array(range(len(centres)), pa.int32()), **axes})
-    write_table(spark.createDataFrame(rows, CENTRES).coalesce(1), path)
+    write_table(small_table(spark, [(number, *centre) for number, centre in enumerate(centres)], CENTRES), path)
 
 
 def load(spark: SparkSession, path: str) -> Centres:

@@ -44,7 +44,7 @@ def population_baselines(actions: DataFrame) -> DataFrame:
 
 
 def shown_card_ranges(actions: DataFrame) -> DataFrame:
-    """Per position and starting hand shown at showdown, how often it was raised before the flop and how often it won."""
+    """Per position and starting hand shown at showdown, how often it was raised preflop and how often it won."""
     shown = actions.where(is_seated() & (F.col("stage") == "showdown") & F.col("action").rlike(log_format.SHOWN_CARDS))
     cards = shown.withColumn("cards", F.regexp_extract("action", log_format.SHOWN_CARDS, 1))
     showings = cards.select(*PLAYER_HAND, "seat", holding(F.col("cards")).alias("holding")).distinct()
@@ -63,7 +63,7 @@ def shown_card_ranges(actions: DataFrame) -> DataFrame:
 
 
 def betting_line_outcomes(actions: DataFrame) -> DataFrame:
-    """Per sequence of one player's moves through a hand, such as ``rc/xc/xf``: how common it is and how often it wins."""
+    """Per sequence of one player's moves through a hand, such as ``rc/xc/xf``: its plays, players and wins."""
     letter = F.coalesce(*(F.when(F.col("verb") == verb, short) for verb, short in LETTERS.items()))
     step = F.struct("sequential_number", letter.alias("letter"), "stage")
     plays = decisions(actions).groupBy(*PLAYER_HAND).agg(F.sort_array(F.collect_list(step)).alias("steps"))

@@ -47,8 +47,8 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
 
 def invalid_frames(frames: DataFrame) -> DataFrame:
     """The distinct frames that are not valid, with their stated size and the bytes that they hold."""
-    sizes = frames.where(~is_valid_frame()).select(*FRAME, "height", "width", "channels", F.octet_length("pixels").alias("n_bytes"))
-    return sizes.distinct()
+    n_bytes = F.octet_length("pixels").alias("n_bytes")
+    return frames.where(~is_valid_frame()).select(*FRAME, "height", "width", "channels", n_bytes).distinct()
 
 
 def _prepare(frames: Iterator[Record]) -> Iterator[Record]:

@@ -90,7 +90,7 @@ def unsettled_sessions(sessions: DataFrame, delivery: DataFrame, gap_seconds: in
 
 
 def session_changes(seen: DataFrame, delivery: DataFrame, unsettled: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that take the place of the ``unsettled`` ones, from all presences ``seen``, the delivered included."""
+    """The sessions that replace the ``unsettled`` ones, from all presences ``seen``, the delivered included."""
     ends = unsettled.select("player", F.explode(F.array("started_at", "ended_at")).alias("played_at"))
     moments = ends.unionByName(delivery.select("player", "played_at"))
     spans = moments.groupBy("player").agg(F.min("played_at").alias("earliest"), F.max("played_at").alias("latest"))

@@ -58,7 +58,8 @@ def fixed_point(
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = ("high", "low"), ("low", "high")
-    return edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends))))
+    directed = (F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ends)
+    return edges.select(F.inline(F.array(*directed)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

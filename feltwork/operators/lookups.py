@@ -39,7 +39,7 @@ def seat_records(reached: DataFrame) -> DataFrame:
 
 
 def attach_stage_stats(requests: DataFrame, by_stage: DataFrame) -> DataFrame:
-    """Each request with its opponent's headline figures for that position and street, and whether they are ``known``."""
+    """Each request with its opponent's main figures for that position and street, and whether they are ``known``."""
     spot = [*PLAYER_SEAT, "stage"]
     figures = ("n_hands", "n_folds", "n_raises", "raises_per_hand", "per_raises_won")
     known = F.col("n_hands").isNotNull().alias("known")

@@ -91,7 +91,8 @@ def player_pools(actions: DataFrame, min_hands: int = 3) -> DataFrame:
     seats = materialize(seated_hands(actions).select(*PLAYER_HAND))
     links = materialize(regular_opponents(seats, min_hands))
     roots = connected_components(links.toDF("low", "high")).withColumnsRenamed({"high": "player", "low": "root"})
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("player")).groupBy("player").agg(F.count("*").alias("degree"))
+    linked = links.select(F.explode(F.array(*PAIR)).alias("player"))
+    degrees = linked.groupBy("player").agg(F.count("*").alias("degree"))
     followers = roots.groupBy(F.col("root").alias("pool")).agg(F.count("*").alias("followers"))
     members = seats.select("player").distinct().join(roots, "player", "left").join(degrees, "player", "left")
     return skew_join(members.withColumn("pool", F.coalesce("root", "player")), followers, ["pool"], "left").select(

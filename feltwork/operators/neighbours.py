@@ -38,7 +38,8 @@ def _with_reach(places: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """Add ``reach``, a radius that holds ``k`` other places if there are that many, and the grid ``level`` for it."""
     point = F.col("point")
     curve = Sequences([], ["z"]).spread(places.withColumn("z", _z_order(axes)))
-    nearby = curve.withColumn("nearby", F.collect_list(point).over(Window.partitionBy(SLICE).orderBy("z").rowsBetween(-2 * k, 2 * k)))
+    around = Window.partitionBy(SLICE).orderBy("z").rowsBetween(-2 * k, 2 * k)
+    nearby = curve.withColumn("nearby", F.collect_list(point).over(around))
     distances = F.array_sort(F.transform("nearby", lambda other: _distance(point, other, axes)))
     reach = F.coalesce(F.get(distances, k), F.lit(len(axes) ** 0.5)) + 1e-12
     level = F.greatest(F.lit(0), F.least(F.lit(_FINEST_LEVEL), F.floor(-F.log2("reach"))))

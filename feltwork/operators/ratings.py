@@ -88,7 +88,8 @@ def player_strength_ratings(actions: DataFrame, tolerance: float = 0.009) -> Dat
         gain=(F.when(own_edge, upset).otherwise(n * upset), none),
         setback=(none, F.when(own_edge, 1 / (1 + F.exp(-F.col("lead")))).otherwise(n * upset)),
     )
-    moved = (F.max(F.when(own_edge, F.col("lead"))) + (F.log(F.sum("gain")) - F.log(F.sum("setback"))) / 2).alias("value")
+    current = F.max(F.when(own_edge, F.col("lead")))
+    moved = (current + (F.log(F.sum("gain")) - F.log(F.sum("setback"))) / 2).alias("value")
 
     def step(values: DataFrame) -> DataFrame:
         earlier = _passed_through(values, own_edge)

@@ -52,7 +52,7 @@ def player_sessions(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
 
 def presences(hands: DataFrame) -> DataFrame:
-    """The distinct ``(player, played_at, hand_id, table_name)`` of every name seated in an accepted hand with a time."""
+    """The distinct ``(player, played_at, hand_id, table_name)`` of every name seated in a hand with a time."""
     timed = hands.select("hand_id", "table_name", "hand_text", header_time("date_time").alias("played_at"))
     seated = read_roster(explode_lines(timed)).dropna(subset=["occupant", "played_at"])
     return seated.select(F.col("occupant").alias("player"), "played_at", "hand_id", "table_name").distinct()

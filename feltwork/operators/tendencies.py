@@ -193,11 +193,12 @@ def find_leaks(actions: DataFrame, min_decisions: int = 20) -> DataFrame:
     )
     everyone = spots.groupBy("seat", "stage").agg(*(F.sum(n).alias(f"all_{n}") for n in ("n_decisions", *VERBS)))
     n_decisions = F.col("n_decisions")
+    n_others = F.col("all_n_decisions") - n_decisions
     shares = (
         F.struct(
             F.lit(verb).alias("verb"),
             (F.col(verb) / n_decisions).alias("rate"),
-            F.try_divide(F.col(f"all_{verb}") - F.col(verb), F.col("all_n_decisions") - n_decisions).alias("field_rate"),
+            F.try_divide(F.col(f"all_{verb}") - F.col(verb), n_others).alias("field_rate"),
         )
         for verb in VERBS
     )

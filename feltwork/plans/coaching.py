@@ -67,7 +67,7 @@ def store_reply_players(replies: DataFrame, table_dir: str, strict: bool = False
 def store_descriptions(
     screenshots: DataFrame, assistant: Assistant, table_dir: str, template: str, list_players: bool = True
 ) -> DataFrame:
-    """Replace ``table_descriptions``: per PNG, its hero and either a ``situation`` and ``opponents`` or an ``error``."""
+    """Replace ``table_descriptions``: per PNG, either a ``situation`` and ``opponents`` or an ``error``."""
     with scratch_scope(screenshots.sparkSession):
         pictures = _pictures(screenshots, assistant)
         answered = ask(pictures, template, assistant, join(table_dir, "description_answers"), ("snapshot_id",))

@@ -54,7 +54,8 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reply or an error for each distinct advice request, from a model that fails one call in sixteen."""
     unreliable, template = Assistant(DigestModel(fail_on="0")), read_template(spark, data_dir, "spot_question")
-    return coaching.answer_requests(ADVICE_REQUESTS.read(spark, data_dir), unreliable, new_folder(spark, "advice"), template)
+    requests = ADVICE_REQUESTS.read(spark, data_dir)
+    return coaching.answer_requests(requests, unreliable, new_folder(spark, "advice"), template)
 
 
 def split_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ def _filled(template_name: str, *slots: str) -> str:
 
 # One row, wording, with each template as a list of slots and single characters.
 WORDING_STEPS = r"""
-template_pieces AS (SELECT template_name, regexp_extract_all(template, '(?s)\{\w+\}|.') AS pieces FROM prompt_templates),
+template_pieces AS (
+    SELECT template_name, regexp_extract_all(template, '(?s)\{\w+\}|.') AS pieces FROM prompt_templates),
 wording AS (
     FROM template_pieces PIVOT (any_value(pieces)
         FOR template_name IN ('quick_advice', 'spot_question', 'stats_advice', 'opponent_advice')))"""
@@ -79,7 +80,8 @@ verdicts AS (
     GROUP BY snapshot_id, player, stage, seat, hero),
 opponents AS (SELECT snapshot_id, player, stage, seat FROM verdicts WHERE verdict = 'opponent'),
 descriptions AS (
-    SELECT snapshot_id, hero, CASE WHEN hero IS NULL THEN 'null_slot' WHEN reply IS NULL THEN 'no_reply' ELSE fault END AS error,
+    SELECT snapshot_id, hero,
+        CASE WHEN hero IS NULL THEN 'null_slot' WHEN reply IS NULL THEN 'no_reply' ELSE fault END AS error,
         CASE WHEN error IS NULL THEN d.situation END AS situation
     FROM screenshots LEFT JOIN (FROM decoded WHERE is_current) d USING (snapshot_id) WHERE path LIKE '%.png')"""
 
@@ -100,7 +102,8 @@ pictures AS (
 
 CHAT_REQUESTS = f"""WITH {PICTURE_STEPS}
 SELECT snapshot_id, data_url, prompt,
-    CASE WHEN prompt IS NOT NULL THEN json_object('model', 'gpt-4o', 'messages', [json_object('role', 'user', 'content', [
+    CASE WHEN prompt IS NOT NULL
+        THEN json_object('model', 'gpt-4o', 'messages', [json_object('role', 'user', 'content', [
         json_object('type', 'text', 'text', prompt),
         json_object('type', 'image_url', 'image_url', json_object('url', data_url))])])::VARCHAR END AS request
 FROM pictures"""
@@ -108,7 +111,8 @@ FROM pictures"""
 RENDERED_PROMPTS = f"""WITH {WORDING_STEPS},
 requests AS (
     SELECT DISTINCT *, nullif(concat_ws(',', if(hero IS NULL, 'hero', NULL), if(play IS NULL, 'play', NULL),
-        if(player IS NULL, 'player', NULL), if(seat IS NULL, 'seat', NULL), if(stage IS NULL, 'stage', NULL)), '') AS missing
+        if(player IS NULL, 'player', NULL), if(seat IS NULL, 'seat', NULL), if(stage IS NULL, 'stage', NULL)), '')
+            AS missing
     FROM advice_requests)
 SELECT request_id, CASE WHEN missing IS NULL THEN {_filled("spot_question", *_QUESTION)} END AS prompt, missing
 FROM requests, wording"""

@@ -135,7 +135,8 @@ SELECT path, hand_no, hand_id, found.pot::DECIMAL(18, 2) AS total_pot, found.rak
 FROM accepted LEFT JOIN stated USING (path, hand_no) LEFT JOIN paid USING (path, hand_no)"""
 
 TRUE_NET_RESULTS = rf"""{WITH_LOGS} {LINE_STEPS},
-chosen AS (SELECT path, hand_no FROM accepted QUALIFY row_number() OVER (PARTITION BY hand_id ORDER BY path, hand_no) = 1),
+chosen AS (
+    SELECT path, hand_no FROM accepted QUALIFY row_number() OVER (PARTITION BY hand_id ORDER BY path, hand_no) = 1),
 own AS (SELECT * FROM lines SEMI JOIN chosen USING (path, hand_no)),
 stakes AS (
     SELECT hand_id, actor AS player, stage, line_no,
@@ -145,8 +146,9 @@ stakes AS (
     FROM own WHERE stage IN ('preflop', 'flop', 'turn', 'river') AND actor IS NOT NULL),
 payments AS (
     SELECT hand_id, player, sum(coalesce(added, raised)) AS staked FROM stakes s
-    WHERE NOT EXISTS (FROM stakes later WHERE (later.hand_id, later.player, later.stage) = (s.hand_id, s.player, s.stage)
-                      AND later.line_no > s.line_no AND later.raised IS NOT NULL)
+    WHERE NOT EXISTS (
+        FROM stakes later WHERE (later.hand_id, later.player, later.stage) = (s.hand_id, s.player, s.stage)
+            AND later.line_no > s.line_no AND later.raised IS NOT NULL)
     GROUP BY ALL),
 refunds AS (
     SELECT hand_id, found.name AS player, sum(found.figure::DECIMAL(18, 2)) AS refunded
@@ -154,7 +156,8 @@ refunds AS (
         line, '^Uncalled bet \(\$(\d+(?:\.\d+)?)\) returned to (.+)$', ['figure', 'name']) AS found FROM own)
     WHERE found.name <> '' GROUP BY ALL),
 winnings AS (
-    SELECT hand_id, collector AS player, sum(figure::DECIMAL(18, 2)) AS taken FROM own WHERE stage <> 'summary' GROUP BY ALL)
+    SELECT hand_id, collector AS player, sum(figure::DECIMAL(18, 2)) AS taken
+    FROM own WHERE stage <> 'summary' GROUP BY ALL)
 SELECT player, count(*) AS n_hands, coalesce(sum(staked), 0)::DECIMAL(18, 2) AS paid,
     coalesce(sum(refunded), 0)::DECIMAL(18, 2) AS returned, coalesce(sum(taken), 0)::DECIMAL(18, 2) AS collected,
     (collected + returned - paid)::DECIMAL(18, 2) AS net

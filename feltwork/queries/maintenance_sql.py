@@ -23,7 +23,9 @@ UNION ALL SELECT * EXCLUDE (path, hand_no, row_no) FROM sourced SEMI JOIN chosen
 UPDATED_BY_STAGE = f"""{WITH_LOGS} {LOG_STEPS},
 earlier AS ({BY_STAGE}),
 actions AS (SELECT * FROM action_log UNION ALL SELECT * FROM parsed), {PROFILE_STEPS}
-SELECT n.*, CASE WHEN o.n_hands IS NULL THEN 'inserted' WHEN n IS DISTINCT FROM o THEN 'updated' ELSE 'unchanged' END AS status
+SELECT n.*,
+    CASE WHEN o.n_hands IS NULL THEN 'inserted' WHEN n IS DISTINCT FROM o THEN 'updated'
+         ELSE 'unchanged' END AS status
 FROM by_stage n LEFT JOIN earlier o
     ON n.player IS NOT DISTINCT FROM o.player AND n.seat IS NOT DISTINCT FROM o.seat AND n.stage = o.stage"""
 
@@ -39,7 +41,8 @@ AUDIT_FINDINGS = """WITH kept AS (SELECT DISTINCT * FROM action_log),
 stages AS (
     SELECT hand_id, list(sequential_number ORDER BY sequential_number) <> range(1, count(*) + 1) AS broken
     FROM kept GROUP BY hand_id, stage),
-players AS (SELECT hand_id, count(DISTINCT seat) AS n_seats FROM kept WHERE player IS NOT NULL GROUP BY hand_id, player),
+players AS (
+    SELECT hand_id, count(DISTINCT seat) AS n_seats FROM kept WHERE player IS NOT NULL GROUP BY hand_id, player),
 audited AS (
     SELECT hand_id, (SELECT count(*) FROM action_log a WHERE a.hand_id = kept.hand_id) AS n_rows, count(*) AS n_kept,
         count(DISTINCT (stakes_sb, stakes_bb, date_time, table_name, button_seat)) AS n_headers,

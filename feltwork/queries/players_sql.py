@@ -52,7 +52,9 @@ flop AS (SELECT * FROM decisions WHERE stage = 'flop'),
 aggressors AS (
     SELECT hand_id, first(player ORDER BY sequential_number DESC, player) AS player
     FROM decisions WHERE stage = 'preflop' AND verb = 'raises' GROUP BY hand_id),
-turns AS (SELECT hand_id, player, min(sequential_number) AS turn FROM aggressors LEFT JOIN flop USING (hand_id, player) GROUP BY ALL),
+turns AS (
+    SELECT hand_id, player, min(sequential_number) AS turn
+    FROM aggressors LEFT JOIN flop USING (hand_id, player) GROUP BY ALL),
 judged AS (
     SELECT t.player, turn IS NOT NULL AND count(*) FILTER (sequential_number < turn AND verb = 'bets') = 0 AS chance,
         count(*) FILTER (sequential_number = turn AND f.player = t.player AND verb = 'bets') > 0 AS bet,
@@ -119,7 +121,9 @@ showings AS (
                      action[8] || action[11], action[11] || action[8]) || if(action[9] = action[12], 's', 'o')
         END AS holding
     FROM seated WHERE stage = 'showdown' AND regexp_matches(action, '^shows \[[2-9TJQKA][cdhs] [2-9TJQKA][cdhs]\]')),
-raisers AS (SELECT DISTINCT player, hand_id, true AS raised FROM action_log WHERE stage = 'preflop' AND action LIKE '%raises%')
+raisers AS (
+    SELECT DISTINCT player, hand_id, true AS raised
+    FROM action_log WHERE stage = 'preflop' AND action LIKE '%raises%')
 SELECT seat, holding, count(*) AS n_shown, count(raised) AS n_raised, count(won) AS n_won, n_won / n_shown AS win_rate
 FROM showings LEFT JOIN raisers USING (player, hand_id) LEFT JOIN wins USING (player, hand_id) GROUP BY seat, holding"""
 
@@ -137,12 +141,15 @@ FROM lines LEFT JOIN wins USING (player, hand_id) GROUP BY betting_line"""
 
 FREQUENT_SEQUENCES = f"""WITH {PLAY_STEPS}
 SELECT stage, moves, count(*) AS est_count, (sum(count(*)) OVER (PARTITION BY stage))::BIGINT AS n_rounds
-FROM (SELECT stage, string_agg(verb, ' ' ORDER BY sequential_number, verb) AS moves FROM decisions GROUP BY hand_id, stage)
+FROM (
+    SELECT stage, string_agg(verb, ' ' ORDER BY sequential_number, verb) AS moves
+    FROM decisions GROUP BY hand_id, stage)
 GROUP BY stage, moves QUALIFY est_count * 100 >= n_rounds"""
 
 PLAYER_SESSIONS = f"""WITH {PLAY_STEPS},
 gaps AS (
-    SELECT *, coalesce(played_at > lag(played_at) OVER (PARTITION BY player ORDER BY played_at) + INTERVAL 30 MINUTE, true)
+    SELECT *,
+        coalesce(played_at > lag(played_at) OVER (PARTITION BY player ORDER BY played_at) + INTERVAL 30 MINUTE, true)
         AS opens
     FROM results),
 numbered AS (SELECT *, (sum(opens::INT) OVER (PARTITION BY player ORDER BY played_at))::INT AS session_no FROM gaps)
@@ -155,7 +162,8 @@ balances AS (
     SELECT player, hand_id, played_at, row_number() OVER career AS hand_index, net,
         (sum(net) OVER career)::DECIMAL(18, 2) AS balance
     FROM results WINDOW career AS (PARTITION BY player ORDER BY played_at, hand_id))
-SELECT *, (greatest(max(balance) OVER (PARTITION BY player ORDER BY hand_index), 0) - balance)::DECIMAL(18, 2) AS drawdown
+SELECT *,
+    (greatest(max(balance) OVER (PARTITION BY player ORDER BY hand_index), 0) - balance)::DECIMAL(18, 2) AS drawdown
 FROM balances"""
 
 RECENT_FORM = f"""WITH {PLAY_STEPS},
@@ -176,7 +184,8 @@ FROM (
 QUALIFY place <= 10"""
 
 SAMPLED_HANDS = f"""WITH {PLAY_STEPS}
-SELECT player, hand_id, won, count(*) OVER (PARTITION BY player, won) AS n_stratum, n_stratum / least(n_stratum, 3) AS weight
+SELECT player, hand_id, won, count(*) OVER (PARTITION BY player, won) AS n_stratum,
+    n_stratum / least(n_stratum, 3) AS weight
 FROM played QUALIFY row_number() OVER (PARTITION BY player, won ORDER BY md5(player || '|' || hand_id), hand_id) <= 3"""
 
 HEAD_TO_HEAD = f"""WITH {PLAY_STEPS}
@@ -190,7 +199,8 @@ links AS MATERIALIZED (
     SELECT a.player, b.player AS other FROM played a JOIN played b ON a.hand_id = b.hand_id AND a.player <> b.player
     GROUP BY ALL HAVING count(*) >= 3),
 reach AS (
-    SELECT DISTINCT player, player AS origin FROM played WHERE player NOT IN (SELECT player FROM links WHERE other < player)
+    SELECT DISTINCT player, player AS origin FROM played
+    WHERE player NOT IN (SELECT player FROM links WHERE other < player)
     UNION SELECT other, origin FROM reach JOIN links USING (player))
 SELECT player, min(origin) AS pool, count(*) OVER (PARTITION BY min(origin)) AS pool_size,
     (SELECT count(*) FROM links WHERE links.player = reach.player) AS n_links

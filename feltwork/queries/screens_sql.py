@@ -15,7 +15,9 @@ streaks AS (
 offsets AS (
     SELECT *, sum(target.x1 - 2) OVER held AS x, sum(target.y1 - 2) OVER held AS y,
         last_value(target IGNORE NULLS) OVER held AS box
-    FROM (SELECT *, count(*) FILTER (misses >= 5) OVER (PARTITION BY stream_id ORDER BY frame_no) AS resets FROM streaks)
+    FROM (
+        SELECT *, count(*) FILTER (misses >= 5) OVER (PARTITION BY stream_id ORDER BY frame_no) AS resets
+        FROM streaks)
     WINDOW held AS (PARTITION BY stream_id, resets ORDER BY frame_no)),
 regions AS (
     SELECT stream_id, frame_no, hit, misses, coalesce(x, 0) AS x1, coalesce(y, 0) AS y1,

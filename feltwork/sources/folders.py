@@ -77,7 +77,7 @@ def _next_break(stream: pa.NativeFile, offset: int) -> int:
 
 
 def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
-    """Add ``content``: the bytes of the file ``path`` from the first break after ``start`` to the first after ``end``."""
+    """Add ``content``: the bytes of ``path`` from the first break after ``start`` to the first after ``end``."""
     spark = ranges.sparkSession
     filesystem, root = open_folder(spark, folder)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +34,20 @@ REQUEST_PAIRS = TableSpec("request_pairs", _PAIRING)
 UNANSWERED_REQUESTS = TableSpec("unanswered_requests", _PAIRING, key=("request_id",))
 
 
+def _first_arrivals(stream: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Each ``key`` of the stream once, however late it is sent again.
+
+    Streaming deduplication shuffles every row, so copies are first collapsed within each task's Arrow batches.
+    """
+    rows, names = stream.select(key, *columns), [key, *columns]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def stream_opponent_lookup(
     requests: DataFrame, profile_dir: str, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -42,7 +59,7 @@ def stream_opponent_lookup(
         enriched = attach_stage_stats(materialize(batch, spark), BY_STAGE.read(spark, profile_dir))
         REQUEST_STATS.at(spark, table_dir).append(enriched, label)
 
-    distinct = requests.select("request_id", *BY_STAGE.key).dropDuplicates(["request_id"])
+    distinct = _first_arrivals(requests, "request_id", *BY_STAGE.key)
     return start(distinct, store, table_dir, REQUEST_STATS.name, every)
 
 
@@ -73,9 +90,9 @@ def stream_request_reply_join(
     A request is in ``unanswered_requests`` from its arrival until its first pair, however late that comes.
     """
     spark = requests.sparkSession
-    asked = requests.select("request_id", "snapshot_id", "asked_at").dropDuplicates(["request_id"])
-    spoken = replies.where(F.col("reply").isNotNull()).select("reply_id", "snapshot_id", "received_at")
-    pairs = _pairs(asked, spoken.dropDuplicates(["reply_id"]), window_seconds, salts)
+    asked = _first_arrivals(requests, "request_id", "snapshot_id", "asked_at")
+    spoken = _first_arrivals(replies.where(F.col("reply").isNotNull()), "reply_id", "snapshot_id", "received_at")
+    pairs = _pairs(asked, spoken, window_seconds, salts)
 
     def store(batch: DataFrame, label: str) -> None:
         events = materialize(batch, spark)

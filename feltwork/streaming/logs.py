@@ -26,9 +26,13 @@ _HOUR = record(table_name=STRING, hour_start=TIMESTAMP)
 
 UNIQUE_HANDS = TableSpec(
     "unique_hands",
-    record(text_md5=STRING, hand_id=STRING, table_name=STRING, date_time=STRING, n_lines=INT, path=STRING, hand_text=STRING),
+    record(
+        text_md5=STRING, hand_id=STRING, table_name=STRING, date_time=STRING, n_lines=INT, path=STRING, hand_text=STRING
+    ),
+)
+TABLE_VISITS = TableSpec(
+    "table_visits", record(_HOUR, hand_id=STRING, player=STRING, saw_flop=BOOLEAN, largest_win=DOUBLE)
 )
-TABLE_VISITS = TableSpec("table_visits", record(_HOUR, hand_id=STRING, player=STRING, saw_flop=BOOLEAN, largest_win=DOUBLE))
 TABLE_ACTIVITY = TableSpec(
     "table_activity",
     record(_HOUR, n_hands=LONG, n_flops=LONG, n_players=LONG, largest_win=DOUBLE),

@@ -10,7 +10,8 @@ BLACK = (0, 0, 0)
 
 def is_valid(frame: dict) -> bool:
     size = frame["height"] * frame["width"] * frame["channels"]
-    return min(frame["height"], frame["width"]) > 0 and frame["channels"] in (3, 4) and len(frame["pixels"] or b"") == size
+    shaped = min(frame["height"], frame["width"]) > 0 and frame["channels"] in (3, 4)
+    return shaped and len(frame["pixels"] or b"") == size
 
 
 def in_order(frames: list[dict]) -> list[dict]:

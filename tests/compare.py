@@ -31,7 +31,7 @@ def _plain(table: pa.Table) -> list[tuple]:
 
 
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _same(one, other) -> bool:

@@ -18,6 +18,7 @@ from feltwork.sources import catalog
 from tests.builders import action, arrow_table, at, box, detection, frame
 
 NAMES = ["ash", "ash", "ash", "Ash", "ashh", "elm", "fir: tree", "o'ak", "{seat}", "yew\N{PLAYING CARD BACK}", "é", ""]
+MISREAD_NAMES = [" ASH ", "asx", "sh", "yew", "elmo", "e", "zzz"]
 MOVES = [
     *("folds", "checks", "calls $0.02", "calls $1", "bets $0.05", "bets $3", "bets $0.125", "bets $"),
     *("raises $0.75 to $1.25", "raises $2 to $3.25", "raises $1 to $4", "folds\t", "he raises, she folds $0.40"),
@@ -94,12 +95,14 @@ def _actions(draw: Random) -> list[dict]:
 
 
 def _reply(draw: Random) -> str | None:
-    players = [draw.choice([*NAMES, None, " ASH ", "asx", "sh", "yew", "elmo", "e", "zzz"]) for _ in range(draw.randrange(5))]
+    players = [draw.choice([*NAMES, None, *MISREAD_NAMES]) for _ in range(draw.randrange(5))]
     stages = [draw.choice([*STREETS, "preflop", "Flop", None]) for _ in players]
     seats = [draw.choice([*POSITIONS[:2], "BTN", "BTN", "CO", None]) for _ in players]
     by_column = {"player": players, "stage": stages, "seat": seats + draw.choice([[]] * 8 + [["BB"], [5]]), "pot": 3}
-    by_name = {str(name): {"game_phase": stage, "table_position": seat} for name, stage, seat in zip(players, stages, seats)}
-    payload = draw.choice([repr, json.dumps, lambda value: json.dumps(value, indent=1)])(draw.choice([by_column, by_name]))
+    entries = zip(players, stages, seats)
+    by_name = {str(name): {"game_phase": stage, "table_position": seat} for name, stage, seat in entries}
+    write = draw.choice([repr, json.dumps, lambda value: json.dumps(value, indent=1)])
+    payload = write(draw.choice([by_column, by_name]))
     good = f"Pot {draw.randrange(3)} {{hero}}\nplayer_info = {payload}{draw.choice(['', ' done'])}"
     return draw.choice([good] * 12 + [None, "No.", f"player_info = {payload}", good[:-9], good + " }"])
 
@@ -117,12 +120,13 @@ def _frames(draw: Random) -> list[dict]:
             picture = np.full((draw.choice([12, 12, 14]), 16, 3), draw.randrange(200), np.uint8)
             for colour in draw.choice([[1], [1], [1, 0], [], [], [0, 2], [1, 1]]):
                 y, x = draw.randrange(10), draw.randrange(14)
-                picture[y : y + draw.randint(1, 6), x : x + draw.randint(1, 8)] = np.eye(3)[colour] * draw.choice([40, 41, 255])
+                paint = np.eye(3)[colour] * draw.choice([40, 41, 255])
+                picture[y : y + draw.randint(1, 6), x : x + draw.randint(1, 8)] = paint
             corners = [draw.choice([-2.5, 0.5, 1.5]), draw.choice([0.0, 3.49]), draw.choice([9.0, 20.5]), 13.0]
             corners[draw.randrange(4)] = draw.choice([1.0, 6.5, 6.5, None, math.nan, 9000.0, -1e300])
             crop = draw.choice([None, dict(zip(["x1", "y1", "x2", "y2"], corners))])
-            with_alpha = np.dstack([picture[:, :, ::-1], picture[:, :, :1]]).tobytes()
-            odd = draw.choice([{}] * 9 + [{"channels": 4, "pixels": with_alpha}] * 3 + [{"pixels": None}, {"height": 0}])
+            with_alpha = {"channels": 4, "pixels": np.dstack([picture[:, :, ::-1], picture[:, :, :1]]).tobytes()}
+            odd = draw.choice([{}] * 9 + [with_alpha] * 3 + [{"pixels": None}, {"height": 0}])
             rows += [frame(stream_id, 3 * frame_no, picture, crop=crop, **odd)] * draw.choice([1, 1, 2])
     return rows
 
@@ -133,10 +137,18 @@ def _resent(draw: Random, rows: list[dict]) -> list[dict]:
 
 def tables(seed: int) -> dict[catalog.TableSpec, list[dict]]:
     draw = Random(seed)
-    files = [{"path": f"{draw.choice(['', '_', 'a '])}{n}.log", "modified": at(n % 3), "text": _file(draw)} for n in range(24)]
+    files = [
+        {"path": f"{draw.choice(['', '_', 'a '])}{n}.log", "modified": at(n % 3), "text": _file(draw)}
+        for n in range(24)
+    ]
     paths = [file["path"] for file in files[:8]] + ["new", "newer"]
     updates = [
-        {"update_id": n, "path": draw.choice(paths), "modified": at(draw.randrange(3)), "text": draw.choice([None, _file(draw)])}
+        {
+            "update_id": n,
+            "path": draw.choice(paths),
+            "modified": at(draw.randrange(3)),
+            "text": draw.choice([None, _file(draw)]),
+        }
         for n in range(16)
     ]
     manifest = [
@@ -154,7 +166,12 @@ def tables(seed: int) -> dict[catalog.TableSpec, list[dict]]:
         for n in range(50)
     ]
     replies = [
-        {"reply_id": n, "snapshot_id": draw.randrange(55), "received_at": at(3540 + 30 * draw.randrange(6)), "reply": _reply(draw)}
+        {
+            "reply_id": n,
+            "snapshot_id": draw.randrange(55),
+            "received_at": at(3540 + 30 * draw.randrange(6)),
+            "reply": _reply(draw),
+        }
         for n in range(110)
     ]
     requests = [

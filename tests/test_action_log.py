@@ -69,7 +69,8 @@ def test_separators_line_ends_and_markers(spark):
     files = {f"gap{n}": ("\n" * n).join([PLAIN_HAND, QUIRKY_HAND]) for n in range(2, 8)}
     files.update(crlf=both.replace("\n", "\r\n"), cr=both.replace("\n", "\r"), marked="\N{BYTE ORDER MARK}" + both)
     files["misspelt"] = PLAIN_HAND.replace("SHOWDOWN", "SHOW DOWN")
-    sizes = dict(sourced_log(accepted_hands(logs(spark, blank=" \n\n\n\xa0", **files))).groupBy("path").count().collect())
+    rows = sourced_log(accepted_hands(logs(spark, blank=" \n\n\n\xa0", **files)))
+    sizes = dict(rows.groupBy("path").count().collect())
     assert sizes == {**dict.fromkeys(files, 32), "gap2": 33, "misspelt": 17}
 
 

@@ -116,10 +116,11 @@ def test_coaching_sets_failures_aside_and_a_rerun_repeats_no_stored_call(spark,
         advice = coaching.coach_from_screenshots(
             screenshots(spark, "ash", "oak"), describer, adviser, out, out, "{hero}", "{player} {n_raises} {situation}"
         )
-    assert_rows(advice.select("player", "optimal_move", "error"), [("elm", "fold", None), ("fir", None, "model_failed")])
+    moves = advice.select("player", "optimal_move", "error")
+    assert_rows(moves, [("elm", "fold", None), ("fir", None, "model_failed")])
     assert meter.prompts() == ["ash", "elm 2 POT", "fir 1 POT", "fir 1 POT", "oak", "pot"]
-    set_aside = read_table(spark, f"{out}/undescribed_screenshots", schemas.record(path=schemas.STRING, error=schemas.STRING))
-    assert_rows(set_aside, [("1.png", "no_payload")])
+    failures = schemas.record(path=schemas.STRING, error=schemas.STRING)
+    assert_rows(read_table(spark, f"{out}/undescribed_screenshots", failures), [("1.png", "no_payload")])
 
 
 def refusal(status: int) -> urllib.error.HTTPError:

@@ -72,7 +72,8 @@ def test_slices_agree_even_where_the_tracker_never_forgets_its_start(spark, many
 def test_empty_box_lists_are_stored_and_invalid_frames_are_set_aside(spark, out):
     grey = np.full((2, 2, 3), 90, np.uint8)
     huge = {"height": 2**31 - 1, "width": 2**31 - 1, "channels": 4}
-    frames = table(spark, [frame(1, 1, grey), frame(1, 2, grey, channels=1), frame(1, 3, grey, **huge)], schemas.SCREEN_FRAMES)
+    rows = [frame(1, 1, grey), frame(1, 2, grey, channels=1), frame(1, 3, grey, **huge)]
+    frames = table(spark, rows, schemas.SCREEN_FRAMES)
     assert_rows(store_frame_boxes(frames, ColourDetector(), out), [(1, 1, [])])
     assert_rows(invalid_frames(frames).select("frame_no", "n_bytes"), [(2, 12), (3, 12)])
 

@@ -1,5 +1,6 @@
 """Pools, ratings and neighbours, against direct calculations in NumPy."""
 
+import math
 from collections import defaultdict
 from itertools import combinations, product
 
@@ -69,7 +70,8 @@ def test_a_long_chain_is_one_pool(spark):
     rows = [action(f"{n}-{copy}", name) for n in range(39) for copy in range(3) for name in names[n : n + 2]]
     rows += [action(f"0-{copy}", "passer-by") for copy in range(2)] * 2
     expected = [(name, "p00", 40, 1 if name in (names[0], names[-1]) else 2) for name in names]
-    assert_rows(meetings.player_pools(table(spark, rows, schemas.ACTION_LOG)), [*expected, ("passer-by", "passer-by", 1, 0)])
+    pools = meetings.player_pools(table(spark, rows, schemas.ACTION_LOG))
+    assert_rows(pools, [*expected, ("passer-by", "passer-by", 1, 0)])
 
 
 def test_overcrowded_hand_ids_lose_no_pair(spark):
@@ -80,14 +82,16 @@ def test_overcrowded_hand_ids_lose_no_pair(spark):
     for pair in (pair for line_up in line_ups for pair in combinations(line_up, 2)):
         common[pair] += 1
     log = table(spark, [action(n, name) for n, line_up in enumerate(line_ups) for name in line_up], schemas.ACTION_LOG)
-    assert_rows(meetings.head_to_head(log).select(*meetings.PAIR, "n_hands"), [(*pair, n) for pair, n in common.items()])
-    assert_rows(meetings.regular_opponents(log.select("player", "hand_id"), 3), [pair for pair, n in common.items() if n >= 3])
+    met = meetings.head_to_head(log).select(*meetings.PAIR, "n_hands")
+    assert_rows(met, [(*pair, n) for pair, n in common.items()])
+    regulars = meetings.regular_opponents(log.select("player", "hand_id"), 3)
+    assert_rows(regulars, [pair for pair, n in common.items() if n >= 3])
 
 
 def assert_nearest(found, points: dict[str, tuple]) -> None:
     listed = defaultdict(list)
     for player, _, neighbour, distance in sorted(found.collect()):
-        assert neighbour != player and distance == pytest.approx(np.linalg.norm(np.subtract(points[player], points[neighbour])))
+        assert neighbour != player and distance == pytest.approx(math.dist(points[player], points[neighbour]))
         listed[player].append((neighbour, distance))
     for player, point in points.items():
         nearest = np.sort(np.linalg.norm(np.array(list(points.values())) - point, axis=1))[1:6]

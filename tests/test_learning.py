@@ -57,7 +57,8 @@ def test_next_actions_beat_the_shares_of_the_street(spark, small_dir):
 def test_a_situation_ignores_its_own_move_and_all_later_rows(spark, scrambled_dir, number):
     actions = ACTION_LOG.read(spark, scrambled_dir)
     now = F.col("sequential_number") == number
-    blinded = actions.where(F.col("sequential_number") <= number).withColumn("action", F.when(now, "folds").otherwise(F.col("action")))
+    so_far = actions.where(F.col("sequential_number") <= number)
+    blinded = so_far.withColumn("action", F.when(now, "folds").otherwise(F.col("action")))
     seen, unseen = (set(next_action.situations(log).where(now).drop("verb").collect()) for log in (actions, blinded))
     assert seen and seen <= unseen
 
@@ -89,7 +90,8 @@ def test_tables_are_recognised_in_held_out_streams(spark, large_dir):
 
 def test_held_out_labels_do_not_move_table_chances(spark, small_dir, out):
     frames = SCREEN_FRAMES.read(spark, small_dir)
-    flipped = frames.withColumn("has_table", F.when(is_held_out_stream(), 1 - F.col("has_table")).otherwise(F.col("has_table")))
+    label = F.col("has_table")
+    flipped = frames.withColumn("has_table", F.when(is_held_out_stream(), 1 - label).otherwise(label))
     assert_rows(*(training.classify_table_frames(labelled, out) for labelled in (frames, flipped)))
 
 
@@ -108,7 +110,8 @@ def test_a_tuned_detector_finds_blue_tables_and_ignores_green_bars(spark, out):
     located = training.finetune_table_detector(table(spark, frames, schemas.SCREEN_FRAMES), ColourDetector(), out)
     assert_rows(located.select("stream_id", "x1", "y1", "x2", "y2"), tables)
     detect = training.load_tuned_detector(spark, ColourDetector(), out)()
-    assert_rows([(n, *box[2:]) for n, picture in enumerate(pictures) for box in detect(picture) if box.cls == TABLE_CLASS], tables)
+    found = [(n, *box[2:]) for n, picture in enumerate(pictures) for box in detect(picture) if box.cls == TABLE_CLASS]
+    assert_rows(found, tables)
 
 
 def test_a_tuned_detector_agrees_with_held_out_labels(spark, large_dir):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from feltwork import schemas
 from feltwork.errors import RejectedRecordError
-from feltwork.operators.replies import decode_replies
+from feltwork.operators.replies import ENTRY, decode_replies
 from feltwork.plans.coaching import store_reply_players
 from tests.builders import table
 
@@ -20,9 +20,14 @@ PAYLOADS = {
     '{\n"player": ["elm",],\n"stage": ["flop" , ],\n"seat": ["UTG"],\n}\n```': ELM,
     "{'elm': {'game_phase': 'flop', 'table_position': 'UTG', 'stack': [1, {'a': None}]}}": ELM,
     "{'player': [1], 'stage': ['flop'], 'seat': ['UTG'], 'player': ['elm'], 'pot': 2.5}": ELM,
-    "{'elm': 5, 'fir': {}, 'elm': {'game_phase': 1, 'game_phase': 'turn'}}": [("elm", "turn", None), ("fir", None, None)],
+    "{'elm': 5, 'fir': {}, 'elm': {'game_phase': 1, 'game_phase': 'turn'}}": [
+        ("elm", "turn", None),
+        ("fir", None, None),
+    ],
     "{'player': {'table_position': None}}": [("player", None, None)],
-    """{"o'ak": {}, 'o\\'k': {}, 'a"b': {}, "\\u00e9\\\\": {}}""": [(n, None, None) for n in ("o'ak", "o'k", 'a"b', "é\\")],
+    """{"o'ak": {}, 'o\\'k': {}, 'a"b': {}, "\\u00e9\\\\": {}}""": [
+        (name, None, None) for name in ("o'ak", "o'k", 'a"b', "é\\")
+    ],
     "{'player': ['None', 'a,]', ''], 'stage': [None, null, '$1'], 'seat': ['[', '{', ',}']}": [
         ("None", None, "["),
         ("a,]", None, "{"),
@@ -74,7 +79,8 @@ def test_a_very_long_reply_is_read_whole(spark):
 
 
 _text = st.text("ab'\"\\,[]{}: $é\N{PLAYING CARD BACK}") | st.sampled_from(["None", "null", "player", "seat"])
-_entries = st.lists(st.tuples(_text, st.none() | _text, st.none() | _text), max_size=4, unique_by=lambda entry: entry[0])
+_entry = st.tuples(_text, st.none() | _text, st.none() | _text)
+_entries = st.lists(_entry, max_size=4, unique_by=lambda entry: entry[0])
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -82,7 +88,7 @@ _entries = st.lists(st.tuples(_text, st.none() | _text, st.none() | _text), max_
 def test_any_listing_survives_a_round_trip_in_both_shapes_and_styles(spark, listings):
     replies = []
     for entries in listings:
-        by_column = {name: [entry[place] for entry in entries] for place, name in enumerate(["player", "stage", "seat"])}
+        by_column = {name: [entry[place] for entry in entries] for place, name in enumerate(ENTRY)}
         by_name = {player: {"game_phase": stage, "table_position": seat} for player, stage, seat in entries}
         replies += [f"{LEAD}{{ {write(shape)[1:]}" for shape in (by_column, by_name) for write in (repr, json.dumps)]
     assert outcomes(spark, replies) == [entries for entries in listings for _ in range(4)]
