@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feltwork.learning.logistic import LogisticModel, fit_logistic
 from feltwork.operators.joins import skew_join
-from feltwork.operators.plays import PLAYER_HAND, decisions, with_won
+from feltwork.operators.plays import PLAYER_HAND, logged_moves, with_won
 
 FEATURES = ("alone", "log_contenders", "raised", "last_raiser", "pot_raised", "called", "in_blinds", "on_button")
 
@@ -16,7 +16,7 @@ def contenders(actions: DataFrame) -> DataFrame:
     """The players who have not folded by the end of preflop betting, with features from that betting alone."""
     verb, seat = F.col("verb"), F.col("seat")
     players = (
-        decisions(actions.where(F.col("stage") == "preflop"))
+        logged_moves(actions.where(F.col("stage") == "preflop"))
         .groupBy(*PLAYER_HAND)
         .agg(
             F.bool_or(verb == "folds").alias("folded"),

@@ -10,12 +10,12 @@ so the result is exactly that of one sequential pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,22 +28,16 @@ from feltwork.operators.tracking import EXTRA_HEIGHT, EXTRA_WIDTH, LEAD, STREAMS
 from feltwork.operators.workers import Record, map_records
 from feltwork.schemas import BINARY, BOOLEAN, INT, LONG, record
 from feltwork.sources.scratch import materialize
+from feltwork.sources.tables import small_table
 
 # A state is x1, y1, x2, y2 and the misses up to the limit; more misses than that change nothing that follows.
 _STATE = ArrayType(INT)
-_TRACE = record(
-    schemas.FRAME_KEY,
-    record(**{SLICE: INT}),
-    is_seed=BOOLEAN,
-    before=_STATE,
-    after=_STATE,
-    hit=BOOLEAN,
-    weight=LONG,
-    height=INT,
-    width=INT,
-    pixels=BINARY,
-)
-_PART = ["stream_id", SLICE]
+
+# A seed is a row without a picture that only says where its stream stands.
+_SEED = record(schemas.FRAME_KEY, record(**{SLICE: INT}), is_seed=BOOLEAN, after=_STATE)
+
+# Only the stream that leads a slice can have begun in another, so only its pictures are kept for a rerun.
+_TRACE = record(_SEED, leads=BOOLEAN, before=_STATE, hit=BOOLEAN, weight=LONG, height=INT, width=INT, pixels=BINARY)
 
 
 def _advance(state: list[int], frame: Record, detect: Detect, rules: Rules) -> Record:
@@ -62,34 +56,57 @@ def _advance(state: list[int], frame: Record, detect: Detect, rules: Rules) -> R
 
 
 def _follow(detector: Detector, rules: Rules, frames: Iterator[Record]) -> Iterator[Record]:
-    """Run the loop over a sorted partition. A seed row has no picture and only states where its stream stands."""
+    """Run the loop over sorted slices. A frame that was traced from the same state before is not searched again."""
     detect = detector()
-    for place, (_, part) in enumerate(groupby(frames, itemgetter(*_PART))):
-        state = None
-        for frame in part:
-            # Only a partition's first stream can have begun elsewhere, so only its pictures may be needed again.
-            keep_pixels = place == 0 and frame.get("before") is None
-            if not frame["is_seed"]:
-                state = state or [0, 0, frame["width"], frame["height"], 0]
-                if frame.get("before") != state:
-                    frame.update(_advance(state, frame, detect, rules))
-            state = frame["after"]
-            yield frame if keep_pixels else {**frame, "pixels": None}
-
-
-def _corrections(trace: DataFrame) -> DataFrame:
-    """A seed row for each slice that did not start where the one before it ended: fewer rows than slices."""
-    borders = trace.groupBy(*_PART).agg(
-        F.min_by("before", "frame_no").alias("assumed"),
-        F.max_by(F.struct("frame_no", "after"), "frame_no").alias("end"),
-    )
-    handed = borders.withColumn("given", F.lag("end").over(Window.partitionBy("stream_id").orderBy(SLICE)))
-    wrong = handed.where(F.col("given.after") != F.col("assumed"))
-    return wrong.select(*_PART, "given.*", F.lit(True).alias("is_seed"))
-
-
-def _without_parts(trace: DataFrame, parts: DataFrame) -> DataFrame:
-    return trace.join(F.broadcast(parts.select(*_PART).distinct()), _PART, "left_anti")
+    for _, in_slice in groupby(frames, itemgetter(SLICE)):
+        for place, (_, stream) in enumerate(groupby(in_slice, itemgetter("stream_id"))):
+            state = None
+            for frame in stream:
+                keep_pixels = place == 0 and "before" not in frame
+                if not frame["is_seed"]:
+                    state = state or [0, 0, frame["width"], frame["height"], 0]
+                    if frame.get("before") != state:
+                        frame.update(_advance(state, frame, detect, rules))
+                state = frame["after"]
+                yield {**frame, "leads": place == 0, "pixels": frame["pixels"] if keep_pixels else None}
+
+
+def _trace(sliced: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
+    ordered = sliced.sortWithinPartitions(SLICE, *FRAME)
+    return map_records(ordered, partial(_follow, detector, rules), _TRACE)
+
+
+def _ends(trace: DataFrame) -> dict[int, tuple[Row, Row]]:
+    """The first and the last step of each slice: two small rows per task."""
+    step = F.struct(*FRAME, "before", "after")
+    ends = trace.groupBy(SLICE).agg(F.min(step), F.max(step))
+    return {number: (first, last) for number, first, last in ends.collect()}
+
+
+def _corrections(ends: dict[int, tuple[Row, Row]]) -> dict[int, Row]:
+    """For each slice that did not start where the one before it ended, that slice's last step."""
+    borders = ((ends[previous][1], number, ends[number][0]) for previous, number in pairwise(sorted(ends)))
+    return {n: last for last, n, first in borders if last.stream_id == first.stream_id and last.after != first.before}
+
+
+def _leading(slices: Iterable[int]) -> Column:
+    return F.col("leads") & F.col(SLICE).isin(*slices)
+
+
+def _repaired(guessed: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
+    """The trace once every slice starts where the one before it ended."""
+    ends, reruns, latest = _ends(guessed), [], {}
+    while corrections := _corrections(ends):
+        seeds = [(last.stream_id, last.frame_no, number, True, last.after) for number, last in corrections.items()]
+        stale = guessed.where(_leading(corrections)).unionByName(small_table(guessed.sparkSession, seeds, _SEED), True)
+        spread = stale.repartition(2 * len(corrections) - 1, SLICE)
+        reruns.append(materialize(_trace(spread, detector, rules).where(~F.col("is_seed"))))
+        for number, (first, last) in _ends(reruns[-1]).items():
+            old_last = ends[number][1]
+            ends[number] = first, (last if last.stream_id == old_last.stream_id else old_last)
+            latest[number] = len(reruns) - 1
+    parts = (rerun.where(_leading(n for n in latest if latest[n] == place)) for place, rerun in enumerate(reruns))
+    return reduce(DataFrame.unionByName, parts, guessed.where(~_leading(latest)))
 
 
 def _seeds(regions: DataFrame, rules: Rules) -> DataFrame:
@@ -105,23 +122,12 @@ def track_table_in_frames(
 
     ``resume_from`` may hold, for any stream, the last row of an earlier result whose frames all precede these.
     """
-    follow = partial(_follow, detector, rules)
-
-    def run(parts: DataFrame) -> DataFrame:
-        return map_records(parts.sortWithinPartitions(*_PART, "frame_no"), follow, _TRACE)
-
     pictures = distinct_frames(frames.where(is_valid_frame()).select(*FRAME, "height", "width", "pixels"))
     pictures = pictures.withColumn("is_seed", F.lit(False))
     if resume_from is not None:
         pictures = pictures.unionByName(_seeds(resume_from, rules), allowMissingColumns=True)
-    trace = guessed = materialize(run(STREAMS.spread(pictures)))
-    repaired, is_sliced = guessed.limit(0), len(guessed.inputFiles()) > 1
-    while is_sliced and not (seeds := materialize(_corrections(trace))).isEmpty():
-        stale = guessed.join(F.broadcast(seeds), _PART, "left_semi").unionByName(seeds, allowMissingColumns=True)
-        rerun = run(stale.repartition(SLICE)).where(~F.col("is_seed"))
-        repaired = materialize(_without_parts(repaired, seeds).unionByName(rerun))
-        trace = _without_parts(guessed, repaired).unionByName(repaired)
-    steps = trace.select(*FRAME, SLICE, "is_seed", "after", "hit", "weight")
-    counted = STREAMS.running_sum(steps if is_sliced else steps.drop(SLICE), {"misses": F.col("weight")}, F.col("hit"))
+    guessed = materialize(_trace(STREAMS.spread(pictures), detector, rules))
+    trace = _repaired(guessed, detector, rules) if len(guessed.inputFiles()) > 1 else guessed.drop(SLICE)
+    counted = STREAMS.running_sum(trace, {"misses": F.col("weight")}, restart=F.col("hit"))
     region = (F.col("after")[place].alias(corner) for place, corner in enumerate(CORNERS))
     return counted.where(~F.col("is_seed")).select(*FRAME, "hit", "misses", *region)

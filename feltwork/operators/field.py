@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feltwork.functions import log_format
 from feltwork.functions.poker import STREETS, VERBS, holding, is_on_street, is_seated, is_win, mentions
-from feltwork.operators.plays import PLAYER_HAND, decisions, with_won
+from feltwork.operators.joins import skew_join
+from feltwork.operators.plays import PLAYER_HAND, decisions, is_move, with_verb
 
 # The customary one-letter names of the moves.
 LETTERS = {"folds": "f", "checks": "x", "calls": "c", "bets": "b", "raises": "r"}
@@ -65,16 +66,22 @@ def shown_card_ranges(actions: DataFrame) -> DataFrame:
 def betting_line_outcomes(actions: DataFrame) -> DataFrame:
     """Per sequence of one player's moves through a hand, such as ``rc/xc/xf``: its plays, players and wins."""
     letter = F.coalesce(*(F.when(F.col("verb") == verb, short) for verb, short in LETTERS.items()))
-    step = F.struct("sequential_number", letter.alias("letter"), "stage")
-    plays = decisions(actions).groupBy(*PLAYER_HAND).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    step = F.when(is_move(), F.struct("sequential_number", letter.alias("letter"), "stage", "seat"))
+    # The set holds distinct decisions, so it is bounded by the length of one hand however often that is stored.
+    plays = (
+        with_verb(actions)
+        .where(is_move() | is_win())
+        .groupBy(*PLAYER_HAND)
+        .agg(F.sort_array(F.collect_set(step)).alias("steps"), F.bool_or(is_win()).alias("won"))
+    )
 
     def on(street: str) -> Column:
         letters = F.filter("steps", lambda made: made["stage"] == street)["letter"]
         return F.nullif(F.array_join(letters, ""), F.lit(""))
 
-    lines = plays.select(*PLAYER_HAND, F.concat_ws("/", *map(on, STREETS)).alias("betting_line"))
     outcomes = (
-        with_won(lines, actions)
+        plays.where(F.size("steps") > 0)
+        .withColumn("betting_line", F.concat_ws("/", *map(on, STREETS)))
         .groupBy("betting_line")
         .agg(
             F.count("*").alias("n_plays"),
@@ -88,10 +95,16 @@ def betting_line_outcomes(actions: DataFrame) -> DataFrame:
 def frequent_betting_sequences(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The sequences of moves that make up at least ``min_share`` of the betting on a street, counted exactly.
 
-    Common sequences collapse inside each task, so an exact count shuffles little more than a sketch would.
+    Common sequences collapse inside each task, so an exact count shuffles little more than a sketch would. A sequence
+    that frequent cannot be longer than the mean length over ``min_share``, so longer ones are counted but never built.
     """
+    moves, betting = decisions(actions), ["hand_id", "stage"]
+    lengths = moves.groupBy(*betting).agg(F.count("*").alias("length"))
+    totals = F.count("*").alias("n_rounds"), F.avg("length").alias("mean")
+    four_streets = F.broadcast(lengths.groupBy("stage").agg(*totals))
+    hopeless = lengths.join(four_streets, "stage").where((F.col("length") - 1) * min_share > F.col("mean"))
     ordered = F.sort_array(F.collect_list(F.struct("sequential_number", "verb")))["verb"]
-    streets = decisions(actions).groupBy("hand_id", "stage").agg(F.array_join(ordered, " ").alias("moves"))
-    sequences = streets.groupBy("stage", "moves").agg(F.count("*").alias("est_count"))
-    four_totals = F.broadcast(sequences.groupBy("stage").agg(F.sum("est_count").alias("n_rounds")))
-    return sequences.join(four_totals, "stage").where(F.col("est_count") / F.col("n_rounds") >= min_share)
+    hopeful = skew_join(moves, hopeless, betting, "left_anti")
+    built = hopeful.groupBy(*betting).agg(F.array_join(ordered, " ").alias("moves"))
+    counted = built.groupBy("stage", "moves").agg(F.count("*").alias("est_count")).join(four_streets, "stage")
+    return counted.where(F.col("est_count") / F.col("n_rounds") >= min_share).drop("mean")

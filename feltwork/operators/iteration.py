@@ -18,7 +18,8 @@ def _change_statistics(swept: DataFrame, trail: list[str]) -> tuple[np.ndarray,
     changes = [f"({after} - {before})" for before, after in zip(trail, trail[1:])]
     upper = np.triu_indices(len(changes))
     products = [f"sum({changes[row]} * {changes[column]})" for row, column in zip(*upper)]
-    *sums, largest = (value or 0.0 for value in swept.selectExpr(*products, f"max(abs({changes[-1]}))").first())
+    last = f"max(coalesce(abs({changes[-1]}), double('inf')))"
+    *sums, largest = (value or 0.0 for value in swept.selectExpr(*products, last).first())
     gram = np.zeros((len(changes), len(changes)))
     gram[upper] = gram.T[upper] = sums
     return gram, largest
@@ -48,7 +49,7 @@ def fixed_point(
         gram, largest = _change_statistics(swept, trail)
         if largest <= tolerance:
             return swept.select("player", F.col(trail[-2]).alias("value"))
-        if before_jump is not None and not gram[-1, -1] < best:
+        if before_jump is not None and not (np.isfinite(largest) and gram[-1, -1] < best):
             values, before_jump = before_jump, None
         else:
             before_jump, best = swept.select("player", "value"), gram[-1, -1]

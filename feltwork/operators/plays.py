@@ -1,4 +1,4 @@
-"""The views of the action log that the statistics start from. Each collapses repeated rows before it shuffles."""
+"""The views of the action log that the statistics start from."""
 
 from __future__ import annotations
 
@@ -14,10 +14,24 @@ PLAYER_HAND = ["player", "hand_id"]
 DECISION = ["hand_id", "stage", "sequential_number", "player", "seat", "verb"]
 
 
+def with_verb(actions: DataFrame) -> DataFrame:
+    """Add ``verb``, the action's first word."""
+    return actions.withColumn("verb", F.substring_index("action", " ", 1))
+
+
+def is_move() -> Column:
+    """Whether a row is a seated player's on one of the four streets, and its ``verb`` is one of the five."""
+    return is_seated() & is_on_street() & F.col("verb").isin(*VERBS)
+
+
+def logged_moves(actions: DataFrame) -> DataFrame:
+    """The rows that are moves, repeats included, for aggregates that repeats cannot change."""
+    return with_verb(actions).where(is_move()).select(*DECISION)
+
+
 def decisions(actions: DataFrame) -> DataFrame:
-    """The distinct moves of seated players on the four streets: rows whose first word is one of the five verbs."""
-    worded = actions.where(is_seated() & is_on_street()).withColumn("verb", F.substring_index("action", " ", 1))
-    return worded.where(F.col("verb").isin(*VERBS)).select(*DECISION).distinct()
+    """The distinct moves."""
+    return logged_moves(actions).distinct()
 
 
 def seated_hands(actions: DataFrame, **measures: Column) -> DataFrame:

@@ -8,6 +8,7 @@ has an edge to themselves, which keeps players without results in the table and
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,18 @@ def _chip_flows(seats: DataFrame) -> DataFrame:
     return skew_join(flows, paid, ["payer"]).select("payer", "payee", (F.col("flow") / F.col("paid")).alias("share"))
 
 
+def _rank_step(edges: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """Every player passes their score on along their edges."""
+    own_edge = F.col("payer") == F.col("payee")
+    score = F.log(1 - damping + damping * F.sum(F.col("share") * F.exp("value"))).alias("value")
+
+    def step(values: DataFrame) -> DataFrame:
+        sent = skew_join(edges, values.withColumnRenamed("player", "payer"), ["payer"])
+        return sent.groupBy(F.col("payee").alias("player")).agg(score, *_passed_through(values, own_edge))
+
+    return step
+
+
 def chip_flow_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each player's weighted PageRank along the flow of lost money, and how many players have paid them.
 
@@ -46,60 +59,59 @@ def chip_flow_rank(actions: DataFrame, damping: float = 0.85, tolerance: float =
     seats = materialize(seated_hands(actions, loss=F.max("chips_inicial") - F.min("chips")))
     loops = seats.select(F.col("player").alias("payer"), F.col("player").alias("payee")).distinct()
     edges = materialize(_chip_flows(seats).unionByName(loops.withColumn("share", F.lit(0.0))))
-    own_edge = F.col("payer") == F.col("payee")
-    score = F.log(1 - damping + damping * F.sum(F.col("share") * F.exp("value"))).alias("value")
-
-    def step(values: DataFrame) -> DataFrame:
-        sent = skew_join(edges, values.withColumnRenamed("player", "payer"), ["payer"])
-        return sent.groupBy(F.col("payee").alias("player")).agg(score, *_passed_through(values, own_edge))
-
-    start = edges.where(own_edge).select(F.col("payer").alias("player"), F.col("share").alias("value"))
-    scores = fixed_point(start, step, tolerance, depth=10)
+    payers = edges.groupBy(F.col("payee").alias("player")).agg((F.count("*") - 1).alias("n_payers"))
+    start = payers.select("player", F.lit(0.0).alias("value"))
+    scores = fixed_point(start, _rank_step(edges, damping), tolerance, depth=10)
     total = scores.agg(F.sum(F.exp("value"))).scalar()
-    payers = edges.groupBy(F.col("payee").alias("player")).agg(F.count_if(~own_edge).alias("n_payers"))
     return scores.join(payers, "player").select("player", (F.exp("value") / total).alias("score"), "n_payers")
 
 
-def _for_both_players(**columns: tuple[Column, Column]) -> Column:
-    """A generator of two rows, one with the first of each named pair of values and one with the second."""
-    sides = (F.struct(*(pair[side].alias(name) for name, pair in columns.items())) for side in (0, 1))
-    return F.inline(F.array(*sides))
+def _strength_step(ends: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Every player moves by half the log ratio of how surprising their wins and their losses were.
+
+    This is the update of Newman, "Efficient Computation of Rankings from Pairwise Comparisons" (2023). At half length
+    it still converges when all players move at once. A player's own edge stands for their imaginary win and loss.
+    """
+    winner, loser = F.col("winner"), F.col("loser")
+    own_edge = winner == loser
+
+    def value_of(end: Column) -> Column:
+        return F.max(F.when(F.col("player") == end, F.col("value")))
+
+    def credit(player: Column, won: Column, lost: Column) -> Column:
+        return F.struct(player.alias("player"), won.alias("won"), lost.alias("lost"))
+
+    lead = (value_of(winner) - F.when(own_edge, 0.0).otherwise(value_of(loser))).alias("lead")
+    surprise, nothing = 1 / (1 + F.exp("lead")), F.lit(0.0)
+    imaginary = F.array(credit(winner, surprise, 1 / (1 + F.exp(-F.col("lead")))))
+    real = F.array(credit(winner, F.col("n") * surprise, nothing), credit(loser, nothing, F.col("n") * surprise))
+    credits = F.inline(F.when(own_edge, imaginary).otherwise(real))
+    current = F.max(F.when(own_edge, F.col("lead")))
+    moved = (current + (F.log(F.sum("won")) - F.log(F.sum("lost"))) / 2).alias("value")
+
+    def step(values: DataFrame) -> DataFrame:
+        earlier = _passed_through(values, own_edge)
+        pairs = skew_join(ends, values, ["player"]).groupBy("winner", "loser", "n").agg(lead, *earlier)
+        return pairs.select("*", credits).groupBy("player").agg(moved, *earlier)
+
+    return step
 
 
 def player_strength_ratings(actions: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """Each player's Bradley-Terry strength, where a hand's winners beat everybody else in it once.
 
     Every player also has one win and one loss against an imaginary opponent of strength 1. The fit ends when each
-    player's expected wins are within ``tolerance`` of their actual wins. The update is that of Newman, "Efficient
-    Computation of Rankings from Pairwise Comparisons" (2023), at half length so that all players can move at once.
+    player's expected wins are within the share ``tolerance`` of their actual wins.
     """
     seats = materialize(seated_hands(actions))
     beaten = face_each_other(seats.where("won"), seats.where(~F.col("won")), crowded_hands(seats))
-    loops = seats.select(*(F.col("player").alias(name) for name in PAIR)).distinct().withColumn("n", F.lit(0))
-    games = materialize(beaten.groupBy(*PAIR).agg(F.count("*").alias("n")).unionByName(loops))
-    winner, loser, n, none = F.col("player_a"), F.col("player_b"), F.col("n"), F.lit(0.0)
-    own_edge = winner == loser
-    ends = games.select("*", F.explode(F.array_distinct(F.array(*PAIR))).alias("player"))
-    winner_value, loser_value = (F.max(F.when(F.col("player") == end, F.col("value"))) for end in (winner, loser))
-    lead = (winner_value - F.when(own_edge, none).otherwise(loser_value)).alias("lead")
-    upset = 1 / (1 + F.exp("lead"))
-    surprises = _for_both_players(
-        player=(winner, loser),
-        gain=(F.when(own_edge, upset).otherwise(n * upset), none),
-        setback=(none, F.when(own_edge, 1 / (1 + F.exp(-F.col("lead")))).otherwise(n * upset)),
-    )
-    current = F.max(F.when(own_edge, F.col("lead")))
-    moved = (current + (F.log(F.sum("gain")) - F.log(F.sum("setback"))) / 2).alias("value")
-
-    def step(values: DataFrame) -> DataFrame:
-        earlier = _passed_through(values, own_edge)
-        pairs = skew_join(ends, values, ["player"]).groupBy(*PAIR, "n").agg(lead, *earlier)
-        return pairs.select("*", surprises).groupBy("player").agg(moved, *earlier)
-
-    start = games.where(own_edge).select(winner.alias("player"), none.alias("value"))
-    fitted = fixed_point(start, step, math.log1p(tolerance) / 2, depth=6)
+    loops = seats.select("player").distinct().select("player", "player", F.lit(0))
+    games = materialize(beaten.groupBy(*PAIR).count().union(loops).toDF("winner", "loser", "n"))
+    ends = games.withColumn("player", F.explode(F.array_distinct(F.array("winner", "loser"))))
     records = ends.groupBy("player").agg(
-        F.sum(F.when(F.col("player") == winner, n)).alias("n_wins"),
-        F.sum(F.when(F.col("player") == loser, n)).alias("n_losses"),
+        F.sum(F.when(F.col("player") == F.col("winner"), F.col("n"))).alias("n_wins"),
+        F.sum(F.when(F.col("player") == F.col("loser"), F.col("n"))).alias("n_losses"),
     )
+    start = records.select("player", F.lit(0.0).alias("value"))
+    fitted = fixed_point(start, _strength_step(ends), math.log1p(tolerance) / 2, depth=6)
     return records.join(fitted, "player").select("player", "n_wins", "n_losses", F.exp("value").alias("strength"))

@@ -49,7 +49,9 @@ def _entry(player: Column, stage: Column, seat: Column) -> Column:
 def _entries_by_name(pairs: Column) -> Column:
     """One entry per key, at its first place with its last value; null unless every value is an object."""
     names = F.array_distinct(pairs["key"])
-    fields = F.transform(names, lambda name: payloads.members(payloads.member(pairs, name)))
+    last_values = F.transform(names, lambda name: payloads.member(pairs, name))
+    values = F.when(F.size(names) == F.size(pairs), pairs["value"]).otherwise(last_values)
+    fields = F.transform(values, payloads.members)
 
     def entry(name: Column, found: Column) -> Column:
         stage, seat = payloads.member(found, STAGE_FIELD), payloads.member(found, SEAT_FIELD)

@@ -10,7 +10,7 @@ from feltwork.functions.poker import STREETS, VERBS, is_on_street, is_seated, st
 from feltwork.functions.text import capture
 from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import exact_median
-from feltwork.operators.plays import PLAYER_HAND, decisions, seated_hands, with_won
+from feltwork.operators.plays import DECISION, PLAYER_HAND, decisions, logged_moves, seated_hands, with_won
 from feltwork.operators.ranking import first_per_key, top_per_key
 from feltwork.sources.scratch import materialize
 
@@ -27,25 +27,21 @@ def _on(stage: str) -> Column:
 
 def player_style_stats(actions: DataFrame) -> DataFrame:
     """Per player with a preflop decision, how often they enter the pot, raise before the flop and attack after it."""
-    preflop = _on("preflop")
-    hands = (
-        decisions(actions)
-        .groupBy(*PLAYER_HAND)
-        .agg(
-            F.bool_or(preflop).alias("dealt"),
-            F.bool_or(preflop & _does("calls", "bets", "raises")).alias("entered"),
-            F.bool_or(preflop & _does("raises")).alias("raised"),
-            F.count_if(~preflop).alias("n_postflop"),
-            F.count_if(~preflop & _does("bets", "raises")).alias("n_attacks"),
-        )
+    # One aggregation makes a row of each hand's whole preflop play, and a row of each distinct later decision.
+    later = (F.when(~_on("preflop"), F.col(name)).alias(name) for name in DECISION if name not in PLAYER_HAND)
+    units = (
+        logged_moves(actions)
+        .groupBy(*PLAYER_HAND, *later)
+        .agg(F.bool_or(_does("calls", "bets", "raises")).alias("entered"), F.bool_or(_does("raises")).alias("raised"))
     )
-    n_hands = F.count_if("dealt")
-    players = hands.groupBy("player").agg(
+    preflop = F.col("stage").isNull()
+    n_hands, n_postflop = F.count_if(preflop), F.count_if(~preflop)
+    players = units.groupBy("player").agg(
         n_hands.alias("n_hands"),
-        F.try_divide(F.count_if("entered"), n_hands).alias("vpip"),
-        F.try_divide(F.count_if("raised"), n_hands).alias("pfr"),
-        F.sum("n_postflop").alias("n_postflop"),
-        F.try_divide(F.sum("n_attacks"), F.sum("n_postflop")).alias("aggression"),
+        F.try_divide(F.count_if(preflop & F.col("entered")), n_hands).alias("vpip"),
+        F.try_divide(F.count_if(preflop & F.col("raised")), n_hands).alias("pfr"),
+        n_postflop.alias("n_postflop"),
+        F.try_divide(F.count_if(_does("bets", "raises")), n_postflop).alias("aggression"),
     )
     return players.where(F.col("n_hands") > 0)
 

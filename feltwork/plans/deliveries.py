@@ -12,6 +12,7 @@ from feltwork.operators.hands import accepted_hands, rejected_hands
 from feltwork.operators.increments import by_stage_changes, compare_by_stage
 from feltwork.operators.profiles import by_stage
 from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, REJECTED_HANDS
+from feltwork.sources.scratch import scratch_scope
 from feltwork.sources.tables import Table
 
 
@@ -36,14 +37,19 @@ def merge_new_hands(logs: DataFrame, table_dir: str, delivery: str) -> Table:
 
 
 def update_by_stage(logs: DataFrame, table_dir: str, delivery: str) -> Table:
-    """Append a delivery to ``action_log`` and upsert the ``by_stage`` rows that it changes, as a rebuild would."""
-    profile = BY_STAGE.at(logs.sparkSession, table_dir)
-    log = append_hand_logs(logs, table_dir, delivery)
+    """Append a delivery to ``action_log`` and upsert the ``by_stage`` rows that it changes, as a rebuild would.
+
+    A missing profile is built first. After a stop, run the same delivery again before rebuilding the profile.
+    """
+    spark = logs.sparkSession
+    profile = BY_STAGE.at(spark, table_dir)
     if delivery not in profile.labels():
-        history = log.read_or_empty(before=delivery)
+        history = ACTION_LOG.at(spark, table_dir).read_or_empty(before=delivery)
         if not profile.exists():
             profile.replace(by_stage(history))
-        profile.upsert(by_stage_changes(profile.read(), history, log.appended(delivery)), delivery)
+        added = append_hand_logs(logs, table_dir, delivery).appended(delivery)
+        with scratch_scope(spark):
+            profile.upsert(by_stage_changes(profile.read(), history, added), delivery)
     return profile
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltwork.operators import quality
+from feltwork.operators import action_log, quality
 from feltwork.plans import deliveries, file_changes, profiles
 from feltwork.sources.catalog import ACTION_LOG, HAND_LOGS, LOG_UPDATES
 from feltwork.sources.scratch import new_folder
@@ -16,6 +16,12 @@ def _working_copy(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def union_action_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log together with the rows of ``hand_logs``, without storing anything."""
+    parsed = action_log.build_action_log(HAND_LOGS.read(spark, data_dir))
+    return action_log.union_action_logs(spark, ACTION_LOG.read(spark, data_dir), parsed)
+
+
 def append_action_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after the rows of ``hand_logs`` are appended to it."""
     return deliveries.append_hand_logs(HAND_LOGS.read(spark, data_dir), _working_copy(spark, data_dir), "logs").read()

@@ -10,6 +10,16 @@ from feltwork.sources.catalog import ACTION_LOG, BY_STAGE
 from feltwork.sources.scratch import new_folder
 
 
+def stages_reached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-street profile, without storing it."""
+    return profiles.stages_reached(player_hand_facts(spark, data_dir))
+
+
+def by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-stage profile, without storing it."""
+    return profiles.by_stage(ACTION_LOG.read(spark, data_dir))
+
+
 def build_stages_reached(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how far each player goes from each position, and how those hands end."""
     return jobs.build_stages_reached(ACTION_LOG.read(spark, data_dir), new_folder(spark, "profiles"))

@@ -67,27 +67,33 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(spark, _entries(spark, folder))
 
 
-def _next_break(stream: pa.NativeFile, offset: int) -> int:
-    """Where the first break between hands at or after ``offset`` begins. Both ends of the file count as breaks."""
-    while 0 < offset < stream.size():
-        if found := _HAND_BREAK.search(stream.read_at(_SEARCH_BYTES + _LONGEST_BREAK, offset)):
-            return offset + found.start()
-        offset += _SEARCH_BYTES
-    return min(offset, stream.size())
+def _next_break(stream: pa.NativeFile, offset: int, limit: int) -> int:
+    """Where the first break between hands at or after ``offset`` begins, or ``limit`` if that comes sooner."""
+    for window in range(offset, limit, _SEARCH_BYTES):
+        if found := _HAND_BREAK.search(stream.read_at(_SEARCH_BYTES + _LONGEST_BREAK, window)):
+            return min(window + found.start(), limit)
+    return limit
+
+
+def _read_piece(stream: pa.NativeFile, start: int, end: int) -> bytes:
+    """The hands that follow a break between ``start`` and ``end``. The beginning of the file counts as one."""
+    end = min(end, stream.size())
+    first = _next_break(stream, start, end) if start else 0
+    return stream.read_at(_next_break(stream, end, stream.size()) - first, first) if first < end else b""
 
 
 def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
-    """Add ``content``: the bytes of ``path`` from the first break after ``start`` to the first after ``end``."""
+    """Add ``content``: the piece of the file ``path`` that belongs to the bytes from ``start`` to ``end``."""
     spark = ranges.sparkSession
     filesystem, root = open_folder(spark, folder)
 
     def read(pieces: Iterator[Record]) -> Iterator[Record]:
         for piece in pieces:
             with filesystem.open_input_file(f"{root}/{piece['path']}") as stream:
-                start, end = _next_break(stream, piece["start"]), _next_break(stream, piece["end"])
-                yield {**piece, "content": stream.read_at(end - start, start)}
+                yield {**piece, "content": _read_piece(stream, piece["start"], piece["end"])}
 
-    spread = ranges.repartition(spark.sparkContext.defaultParallelism, "path", "start")
+    # With a stated number of partitions, Spark does not merge these small rows that each stand for much work.
+    spread = ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "start")
     return map_records(spread, read, schemas.record(ranges.schema, content=schemas.BINARY))
 
 

@@ -177,7 +177,7 @@ class Table:
         if not changes:
             return rows
         rows = rows.unionByName(self._scan(changes).where(F.col("_cleared").isNull()), allowMissingColumns=True)
-        upserts = [write for write in changes if write.kind == "upsert"]
+        upserts = [write for write in live[1:] if write.kind == "upsert"]
         if upserts:
             latest = self._scan(upserts).groupBy(*self.key).agg(F.max("_write").alias("_write"))
             same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in self.key]

@@ -113,9 +113,11 @@ def stream_advise_screenshots(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append advice or an error for each new PNG to ``screenshot_advice``, never asking twice about one picture."""
+    schema = record(screenshots.select("snapshot_id", "path").schema, advice=STRING, error=STRING)
+    stored = Table(screenshots.sparkSession, join(table_dir, "screenshot_advice"), schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        advice = screenshot_advice(batch, assistant, table_dir, template)
-        Table(batch.sparkSession, join(table_dir, "screenshot_advice"), advice.schema).append(advice, label)
+        if label not in stored.labels():
+            stored.append(screenshot_advice(batch, assistant, table_dir, template), label)
 
     return start(screenshots, store, table_dir, "screenshot_advice", every)

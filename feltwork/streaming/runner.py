@@ -8,33 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from feltwork.sources.folders import ANY_NAME_OPTIONS, BINARY_FILE, OPEN_COST_BYTES, as_logs, named_files, with_hero
+from feltwork.sources.folders import ANY_NAME_OPTIONS, BINARY_FILE, as_logs, named_files, with_hero
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import scratch_scope
 
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _for_small_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that does not spend a whole task on looking up each small file of a batch."""
-    session = spark.newSession()
-    tuning = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
-    }
-    for name, value in {**tuning, **spark.conf.getAll}.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
-
-
 def _watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None) -> DataFrame:
-    reader = _reader(_for_small_files(spark), files_per_batch).format("binaryFile").schema(BINARY_FILE)
+    # Unless told otherwise, Spark spends a whole task on looking up each file of a batch.
+    if spark.conf.get(_LOOKUP_TASKS, None) is None:
+        spark.conf.set(_LOOKUP_TASKS, max(spark.sparkContext.defaultParallelism, 16))
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
     return named_files(reader.options(pathGlobFilter=pattern, **ANY_NAME_OPTIONS).load(str(folder)))
 
 

@@ -118,7 +118,7 @@ def test_coaching_sets_failures_aside_and_a_rerun_repeats_no_stored_call(spark,
         )
     moves = advice.select("player", "optimal_move", "error")
     assert_rows(moves, [("elm", "fold", None), ("fir", None, "model_failed")])
-    assert meter.prompts() == ["ash", "elm 2 POT", "fir 1 POT", "fir 1 POT", "oak", "pot"]
+    assert meter.prompts() == ["ash", "elm 2 POT", "fir 1 POT", "fir 1 POT", "oak", "pot "]
     failures = schemas.record(path=schemas.STRING, error=schemas.STRING)
     assert_rows(read_table(spark, f"{out}/undescribed_screenshots", failures), [("1.png", "no_payload")])
 

@@ -78,6 +78,30 @@ def test_empty_box_lists_are_stored_and_invalid_frames_are_set_aside(spark, out)
     assert_rows(invalid_frames(frames).select("frame_no", "n_bytes"), [(2, 12), (3, 12)])
 
 
+def message(*fields: tuple[int, int | bytes]) -> bytes:
+    """A protocol-buffer message of small numbers and of byte strings shorter than 16 kB."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += bytes([number << 3, value])
+        else:
+            encoded += bytes([number << 3 | 2, len(value) & 127 | 128, len(value) >> 7]) + value
+    return encoded
+
+
+def test_a_real_network_runs_in_the_tasks(spark, tmp_path, out):
+    pytest.importorskip("onnxruntime")
+    # A made-up network of one node, which always answers with the same box.
+    answer = message((1, 1), (1, 1), (1, 6), (2, 1), (8, b"box"), (9, np.float32([0, 2, 4, 8, 0.5, 13]).tobytes()))
+    floats = message((1, message((1, 1))))
+    ends = [(number, message((1, name), (2, floats))) for number, name in [(11, b"images"), (12, b"boxes")]]
+    graph = message((1, message((1, b"box"), (2, b"boxes"), (4, b"Identity"))), (2, b"one box"), (5, answer), *ends)
+    (tmp_path / "network.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
+    frames = table(spark, [frame(1, 1, np.zeros((4, 4, 3), np.uint8))], schemas.SCREEN_FRAMES)
+    stored = store_frame_boxes(frames, OnnxDetector(str(tmp_path / "network.onnx"), size=8), out)
+    assert_rows(stored.first().boxes, [(13, 0.5, 0, 1, 2, 4)])
+
+
 def test_a_network_gets_a_padded_square_and_its_boxes_are_scaled_back():
     runtime = mock.Mock()
     session = runtime.InferenceSession.return_value

@@ -30,12 +30,15 @@ STATEMENTS = {
     hands.build_action_log: hands_sql.ACTION_LOG,
     hands.reconcile_pots: hands_sql.RECONCILED_POTS,
     hands.true_net_results: hands_sql.TRUE_NET_RESULTS,
+    maintenance.union_action_logs: maintenance_sql.APPENDED_LOG,
     maintenance.append_action_logs: maintenance_sql.APPENDED_LOG,
     maintenance.merge_new_hands: maintenance_sql.MERGED_LOG,
     maintenance.upsert_changed_files: maintenance_sql.UPDATED_SOURCED_LOG,
     maintenance.update_by_stage: maintenance_sql.UPDATED_BY_STAGE,
     maintenance.compact_action_log: maintenance_sql.COMPACTION_REPORT,
     maintenance.audit_action_log: maintenance_sql.AUDIT_FINDINGS,
+    profiles.stages_reached: profiles_sql.STAGES_REACHED,
+    profiles.by_stage: profiles_sql.BY_STAGE,
     profiles.build_stages_reached: profiles_sql.STAGES_REACHED,
     profiles.build_by_stage: profiles_sql.BY_STAGE,
     profiles.publish_profiles: profiles_sql.TABLE_SHAPES,

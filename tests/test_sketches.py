@@ -4,10 +4,11 @@ import pytest
 
 from feltwork import schemas
 from feltwork.operators import sketches
+from feltwork.operators.field import frequent_betting_sequences
 from feltwork.queries import players
 from feltwork.queries.players_sql import PLAY_STEPS, ROW_TIME
 from tests.builders import action, table
-from tests.compare import connect
+from tests.compare import assert_rows, connect
 
 ACTIVE_PLAYERS = f"""WITH {PLAY_STEPS},
 dated AS (SELECT stakes_bb, player, {ROW_TIME}::DATE AS played_on FROM seated)
@@ -61,3 +62,11 @@ def test_pot_quantiles(spark, folder):
             assert estimate in pots[stake]
             assert sum(pot < estimate for pot in pots[stake]) <= (share + 0.005) * n_pots
             assert sum(pot <= estimate for pot in pots[stake]) >= (share - 0.005) * n_pots
+
+
+def test_an_endless_street_counts_but_is_reported_only_if_it_is_frequent(spark):
+    rows = [action(n, "ash", action="folds") for n in range(199)]
+    rows += [action("endless", f"guest{n}", action="calls") for n in range(1000)]
+    log = table(spark, rows, schemas.ACTION_LOG)
+    assert_rows(frequent_betting_sequences(log), [("preflop", "folds", 199, 200)])
+    assert frequent_betting_sequences(log, min_share=0.005).count() == 2
