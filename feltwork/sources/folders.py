@@ -67,6 +67,11 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(spark, _entries(spark, folder))
 
 
+def _task_count(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    by_size = math.ceil((n_bytes + n_files * OPEN_COST_BYTES) / TASK_BYTES)
+    return max(by_size, min(n_files, spark.sparkContext.defaultParallelism), 1)
+
+
 def _next_break(stream: pa.NativeFile, offset: int, limit: int) -> int:
     """Where the first break between hands at or after ``offset`` begins, or ``limit`` if that comes sooner."""
     for window in range(offset, limit, _SEARCH_BYTES):
@@ -92,8 +97,8 @@ def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
             with filesystem.open_input_file(f"{root}/{piece['path']}") as stream:
                 yield {**piece, "content": _read_piece(stream, piece["start"], piece["end"])}
 
-    # With a stated number of partitions, Spark does not merge these small rows that each stand for much work.
-    spread = ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "start")
+    n_pieces, n_bytes = ranges.agg(F.count("*"), F.sum(F.least("end", "length") - F.col("start"))).first()
+    spread = ranges.repartition(_task_count(spark, n_pieces, n_bytes or 0))
     return map_records(spread, read, schemas.record(ranges.schema, content=schemas.BINARY))
 
 
@@ -109,8 +114,7 @@ def named_files(scanned: DataFrame) -> DataFrame:
 
 def _read_files(spark: SparkSession, folder: str, entries: list[fs.FileInfo], suffix: str = "") -> DataFrame:
     """Scan the files that end in ``suffix``, and add those of the listed ``entries`` that the scan passes over."""
-    load = sum(entry.size + OPEN_COST_BYTES for entry in entries)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / TASK_BYTES))
+    tasks = _task_count(spark, len(entries), sum(entry.size for entry in entries))
     reader = spark.read.format("binaryFile").schema(BINARY_FILE).options(**ANY_NAME_OPTIONS)
     files = named_files(reader.option("pathGlobFilter", f"[!_.]*{suffix}").load(str(folder))).coalesce(tasks)
     if empty := [entry for entry in entries if entry.size == 0]:
@@ -144,11 +148,9 @@ def read_hand_logs(spark: SparkSession, folder: str, piece_bytes: int = TASK_BYT
     """``(path, modified, text, first_hand_no)`` of every file in a log folder, whatever its name, extension or size."""
     entries = _entries(spark, folder)
     files = _read_files(spark, folder, [entry for entry in entries if entry.size <= piece_bytes])
-    files = files.withColumn("first_hand_no", F.lit(0))
-    if large := [entry for entry in entries if entry.size > piece_bytes]:
-        pieces = fetch_logs(_listing(spark, large), folder, piece_bytes)
-        return as_logs(files.where(F.col("length") <= piece_bytes)).unionByName(pieces)
-    return as_logs(files)
+    logs = as_logs(files.where(F.col("length") <= piece_bytes)).withColumn("first_hand_no", F.lit(0))
+    large = [entry for entry in entries if entry.size > piece_bytes]
+    return logs.unionByName(fetch_logs(_listing(spark, large), folder, piece_bytes)) if large else logs
 
 
 def read_screenshots(spark: SparkSession, folder: str) -> DataFrame:

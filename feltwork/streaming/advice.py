@@ -19,7 +19,7 @@ from feltwork.sources.catalog import BY_STAGE, TableSpec
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import Table
-from feltwork.streaming.runner import start
+from feltwork.streaming.runner import start, keyed_state
 
 _PAIRING = record(request_id=LONG, reply_id=LONG, snapshot_id=LONG, wait_seconds=DOUBLE)
 
@@ -49,7 +49,7 @@ def _first_arrivals(stream: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def stream_opponent_lookup(
-    requests: DataFrame, profile_dir: str, table_dir: str, every: str | None = None
+    requests: DataFrame, profile_dir: str, table_dir: str, state_partitions: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Append each new request to ``request_stats`` with its opponent's figures from the profile as it then stands."""
     spark = requests.sparkSession
@@ -60,7 +60,8 @@ def stream_opponent_lookup(
         REQUEST_STATS.at(spark, table_dir).append(enriched, label)
 
     distinct = _first_arrivals(requests, "request_id", *BY_STAGE.key)
-    return start(distinct, store, table_dir, REQUEST_STATS.name, every)
+    with keyed_state(spark, state_partitions):
+        return start(distinct, store, table_dir, REQUEST_STATS.name, every)
 
 
 def _pairs(requests: DataFrame, replies: DataFrame, window_seconds: int, salts: int) -> DataFrame:
@@ -82,12 +83,14 @@ def stream_request_reply_join(
     replies: DataFrame,
     table_dir: str,
     window_seconds: int = 60,
-    salts: int = 4,
+    salts: int = 8,
+    state_partitions: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``request_pairs`` each request and reply of one snapshot within ``window_seconds`` of each other.
 
-    A request is in ``unanswered_requests`` from its arrival until its first pair, however late that comes.
+    A request is in ``unanswered_requests`` from its arrival until its first pair, however late that comes. The
+    requests of one snapshot and minute are spread over ``salts`` keys, and each reply is kept under all of them.
     """
     spark = requests.sparkSession
     asked = _first_arrivals(requests, "request_id", "snapshot_id", "asked_at")
@@ -102,7 +105,9 @@ def stream_request_reply_join(
         waiting = events.join(answered, "request_id", "left_anti")
         UNANSWERED_REQUESTS.at(spark, table_dir).upsert(waiting, label, cleared=answered)
 
-    return start(pairs.unionByName(asked.drop("asked_at"), True), store, table_dir, REQUEST_PAIRS.name, every)
+    arrivals_and_pairs = pairs.unionByName(asked.drop("asked_at"), allowMissingColumns=True)
+    with keyed_state(spark, state_partitions):
+        return start(arrivals_and_pairs, store, table_dir, REQUEST_PAIRS.name, every)
 
 
 def stream_advise_screenshots(

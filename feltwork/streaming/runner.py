@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from feltwork.session import setting
 from feltwork.sources.folders import ANY_NAME_OPTIONS, BINARY_FILE, as_logs, named_files, with_hero
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import scratch_scope
@@ -65,3 +67,12 @@ def start(
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", join(table_dir, "_checkpoints", name))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def keyed_state(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
+    """A query first started in this block keeps its keyed state in ``count`` partitions, by default one per core.
+
+    The number is fixed for the life of the checkpoint, and every batch commits each of them, so the many partitions
+    that suit the session's batch jobs would be far too many.
+    """
+    return setting(spark, "spark.sql.shuffle.partitions", count or spark.sparkContext.defaultParallelism)

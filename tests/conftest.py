@@ -1,12 +1,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from feltwork.session import build_session
+from feltwork.session import build_session, setting
 from tests import scrambled
 
 
@@ -44,16 +43,6 @@ def scrambled_dir(tmp_path_factory) -> str:
     return scrambled.write_tables(tmp_path_factory.mktemp("scrambled"))
 
 
-@contextmanager
-def setting(spark, name: str, value: str):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture
 def many_slices(spark):
     """Keep even tiny shuffles in eight partitions, so that keys really do cross the borders of slices."""

@@ -8,11 +8,11 @@ from feltwork import schemas
 from feltwork.errors import MissingInputError, RejectedRecordError, SchemaError
 from feltwork.operators.hands import split_hands
 from feltwork.plans import deliveries, file_changes, ingest, profiles
+from feltwork.session import setting
 from feltwork.sources import folders
 from feltwork.sources.catalog import ACTION_LOG, HAND_LOGS, LOG_MANIFEST, REJECTED_HANDS
 from tests.builders import PLAIN_HAND, QUIRKY_HAND, action, at, hand, logs, table
 from tests.compare import assert_rows
-from tests.conftest import setting
 from tests.stops import stopping_before
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import SLICE, Sequences
 from feltwork.queries import coaching, hands, players, profiles
+from feltwork.session import setting
 from tests.compare import assert_rows
-from tests.conftest import setting
 
 
 def plan(rows) -> str:
