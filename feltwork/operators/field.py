@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feltwork.functions import log_format
 from feltwork.functions.poker import STREETS, VERBS, holding, is_on_street, is_seated, is_win, mentions
 from feltwork.operators.joins import skew_join
-from feltwork.operators.plays import PLAYER_HAND, decisions, is_move, with_verb
+from feltwork.operators.plays import PLAYER_HAND, decisions, is_move, logged_moves, with_verb
+from feltwork.sources.scratch import materialize
 
 # The customary one-letter names of the moves.
 LETTERS = {"folds": "f", "checks": "x", "calls": "c", "bets": "b", "raises": "r"}
@@ -99,12 +100,15 @@ def frequent_betting_sequences(actions: DataFrame, min_share: float = 0.01) -> D
     that frequent cannot be longer than the mean length over ``min_share``, so longer ones are counted but never built.
     """
     moves, betting = decisions(actions), ["hand_id", "stage"]
-    lengths = moves.groupBy(*betting).agg(F.count("*").alias("length"))
-    totals = F.count("*").alias("n_rounds"), F.avg("length").alias("mean")
-    four_streets = F.broadcast(lengths.groupBy("stage").agg(*totals))
-    hopeless = lengths.join(four_streets, "stage").where((F.col("length") - 1) * min_share > F.col("mean"))
+    # Repeated rows only raise these lengths, so the ceiling stays safe without removing them first.
+    lengths = logged_moves(actions).groupBy(*betting).count()
+    ceiling = F.avg("count") / min_share + 1
+    totals = F.count("*").alias("n_rounds"), ceiling.alias("ceiling"), (F.max("count") > ceiling).alias("exceeded")
+    four_streets = materialize(lengths.groupBy("stage").agg(*totals))
+    if any(street.exceeded for street in four_streets.collect()):
+        hopeless = moves.groupBy(*betting).count().join(four_streets, "stage").where(F.col("count") > F.col("ceiling"))
+        moves = skew_join(moves, hopeless, betting, "left_anti")
     ordered = F.sort_array(F.collect_list(F.struct("sequential_number", "verb")))["verb"]
-    hopeful = skew_join(moves, hopeless, betting, "left_anti")
-    built = hopeful.groupBy(*betting).agg(F.array_join(ordered, " ").alias("moves"))
+    built = moves.groupBy(*betting).agg(F.array_join(ordered, " ").alias("moves"))
     counted = built.groupBy("stage", "moves").agg(F.count("*").alias("est_count")).join(four_streets, "stage")
-    return counted.where(F.col("est_count") / F.col("n_rounds") >= min_share).drop("mean")
+    return counted.where(F.col("est_count") / F.col("n_rounds") >= min_share).drop("ceiling", "exceeded")

@@ -39,10 +39,15 @@ class Sequences:
     def cut(self, rows: DataFrame) -> DataFrame:
         """Slice ``rows`` and store them, so that every later step sees the same borders.
 
-        Rows that all fit into one slice come back without a slice number, as there is nothing to pass on.
+        A key that lies within one slice has nothing to pass on, which a negative slice number marks. If all rows fit
+        into one slice, they come back without a number.
         """
-        stored = materialize(self.spread(rows))
-        return stored if len(stored.inputFiles()) > 1 else stored.drop(SLICE)
+        stored, number = materialize(self.spread(rows)), F.col(SLICE)
+        if len(stored.inputFiles()) <= 1:
+            return stored.drop(SLICE)
+        crossing = stored.groupBy(*self.keys).agg((F.min(number) < F.max(number)).alias("_crosses")).where("_crosses")
+        marked = stored.join(F.broadcast(crossing), list(self.keys), "left")
+        return marked.withColumn(SLICE, F.when(F.col("_crosses"), number).otherwise(-1 - number)).drop("_crosses")
 
     def running_sum(self, sliced: DataFrame, values: Mapping[str, Column], restart: Column | None = None) -> DataFrame:
         """Add each value's sum up to the current row, starting again at, and with, every row where ``restart``."""
@@ -78,7 +83,7 @@ class Sequences:
     def _carried(self, rows: DataFrame, names: list[str], total: Callable[[str], Column]) -> DataFrame:
         """For each slice that continues a key, the totals at the end of the key's previous slice."""
         part = [*self.keys, SLICE]
-        runs = rows.groupBy(*part, _RUN).agg(*(total(name).alias(name) for name in names))
+        runs = rows.where(F.col(SLICE) >= 0).groupBy(*part, _RUN).agg(*(total(name).alias(name) for name in names))
         ends = runs.groupBy(*part).agg(F.max(_RUN).alias(_RUN), *(F.max_by(name, _RUN).alias(name) for name in names))
         chains = ends.withColumns(
             {

@@ -35,3 +35,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def children_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The sorted names of the folders directly inside ``folder`` that hold a file called ``name``."""
+    filesystem, pattern = locate(spark, join(folder, "*", name))
+    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern))

@@ -68,6 +68,10 @@ class Table:
     key: Sequence[str] = ()
     fold_after: int = 32
 
+    def __post_init__(self) -> None:
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read the table path {self.path} as a pattern")
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._writes())
@@ -144,10 +148,9 @@ class Table:
             writes.append(_Write("full", None, self.path))
         elif paths.exists(self.spark, f"{self.path}.parquet"):
             writes.append(_Write("full", None, f"{self.path}.parquet"))
-        for match in filter(None, map(_FOLDER_NAME.fullmatch, names)):
-            folder = paths.join(self.path, match[0])
-            if paths.exists(self.spark, paths.join(folder, "_SUCCESS")):
-                writes.append(_Write(match[2], unquote(match[3]), folder))
+        complete = paths.children_holding(self.spark, self.path, "_SUCCESS") if names else []
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, complete)):
+            writes.append(_Write(match[2], unquote(match[3]), paths.join(self.path, match[0])))
         return writes
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:

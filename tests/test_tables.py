@@ -34,6 +34,11 @@ def test_a_missing_table(stored):
         stored.read()
 
 
+def test_a_path_that_spark_would_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        write_table(scores(spark), tmp_path / "scores[1]")
+
+
 def test_a_failed_write_leaves_the_old_rows_and_can_be_retried(spark, stored):
     stored.replace(scores(spark, ("ash", 1)))
     failing = spark.range(1).select(F.raise_error("lost").cast("string").alias("name"), F.col("id").alias("score"))
