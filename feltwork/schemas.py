@@ -9,7 +9,6 @@ from feltwork.errors import SchemaError
 
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
-DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 LONG = T.LongType()

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logs compress very well but are costly to parse, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A row may hold a whole picture, so Parquet must not buffer a hundred rows before it first checks their size.
+    "spark.hadoop.parquet.page.size.row.check.min": "1",
     # Iterative and streaming jobs build and compile the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
