@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(other, keys, how)`` in a shape that lets adaptive execution split a hot key of ``rows``.
@@ -19,3 +21,16 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     layout = F.hash(F.col(keys[0]).cast("string"))
     left, right = rows.withColumn("_layout", layout), other.withColumn("_layout", layout)
     return left.join(right, [*keys, "_layout"], how).drop("_layout")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Join heavy ``rows`` to a ``table`` that is cheap to read twice, without moving them if that can be avoided.
+
+    ``table`` is measured first, as JSON. Up to ``max_bytes`` it is broadcast; beyond that this is a ``skew_join``.
+    """
+    measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if measured <= max_bytes:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return skew_join(rows, table, keys, how)

@@ -19,6 +19,11 @@ _BATCH_ROWS = 4096
 _BATCH_BYTES = 32 << 20
 
 
+def ship_helpers() -> None:
+    """Have the helpers that a task uses travel with it, so that executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(feltwork)
+
+
 def map_records(
     rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType
 ) -> DataFrame:
@@ -36,6 +41,5 @@ def map_records(
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    # The few helpers that tasks use travel with them, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(feltwork)
+    ship_helpers()
     return rows.mapInArrow(run, schema)

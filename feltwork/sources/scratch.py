@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feltwork.errors import MissingInputError
+from feltwork.session import setting
 from feltwork.sources import paths
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -38,12 +39,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write ``rows`` to the shared folder and read them back, in ``spark`` if given.
 
     This cuts lineage, evaluates costly or unrepeatable work once and gives the optimizer true sizes. The files go
-    when the enclosing ``scratch_scope`` ends or, outside one, when the application does.
+    when the enclosing ``scratch_scope`` ends or, outside one, when the application does. Nothing reads the shuffles
+    behind a stored table again, so Spark may release them at once.
     """
     spark = spark or rows.sparkSession
     scope = _scope.get()
     path = paths.join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     if not scope:
         filesystem, location = paths.locate(spark, path)
         filesystem.deleteOnExit(location)
@@ -61,3 +64,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         filesystem, location = paths.locate(spark, folder)
         filesystem.delete(location, True)
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute`` and remove the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
