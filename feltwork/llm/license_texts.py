@@ -99,7 +99,7 @@ _CREATIVE_COMMONS = {
 # The parts of a one-line notice.
 _SUBJECTS = ("", "This file is", "This project is", "This software is", "This work is")
 _VERBS = ("distributed", "licensed", "released")
-_LINKS = ("under", "under a", "under the", "under the terms of the")
+_LINKS = ("under", "under the", "under the terms of the")
 
 
 def _licenses() -> Iterator[tuple[str, str, list[str], str | None]]:
@@ -111,7 +111,8 @@ def _licenses() -> Iterator[tuple[str, str, list[str], str | None]]:
     for code, category in _CREATIVE_COMMONS.items():
         spelt = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
         for version, reach in (("3.0", "Unported"), ("4.0", "International")):
-            yield f"CC-{code}-{version}", category, [f"Creative Commons {spelt} {version} {reach} License"], None
+            title = f"Creative Commons {spelt} {version} {reach} License"
+            yield f"CC-{code}-{version}", category, [title, f"a {title}", f"a CC {code} {version} License"], None
 
 
 def license_texts() -> Iterator[tuple[str, str, str]]:

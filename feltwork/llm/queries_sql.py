@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the result of a corpus query by plain comparison of all windows."""
+"""DuckDB SQL that states the results of corpus queries in the plainest way, for the tests to compare with."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
@@ -29,3 +29,25 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
     sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * totals.n_hit >= len(words), false) AS contaminated
 FROM split LEFT JOIN totals ON id = totals.doc_id WHERE side = 'document'
 """
+
+FIXED_PATTERN_SECRETS = r"""
+WITH kinds(place, kind, pattern, shortest) AS (VALUES
+    (1, 'assign', '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 8),
+    (2, 'access', 'AKIA[A-Z0-9]+', 16),
+    (3, 'hex', '[0-9a-f]{32,}', 32)
+), matches AS (
+    SELECT doc_id, place, kind, shortest, unnest(found) AS found, unnest(gaps) AS gap,
+        generate_subscripts(found, 1) AS number
+    FROM (SELECT *, regexp_extract_all(text, pattern) AS found, regexp_split_to_array(text, pattern) AS gaps
+          FROM documents JOIN kinds ON regexp_matches(text, pattern))
+), spans AS (
+    SELECT *, sum(length(gap) + length(found)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop,
+        stop - length(found) AS start
+    FROM matches WHERE found IS NOT NULL
+    QUALIFY length(regexp_replace(found, '^[^:=]*[:=] *["'']?', '')) >= shortest
+)
+SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
+    count(*) FILTER (kind = 'hex') AS n_hex,
+    sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, place), '')) AS base_sha256
+FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
+"""
