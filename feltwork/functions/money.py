@@ -3,21 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 EXACT = "decimal(34,10)"
 CENTS = "decimal(18,2)"
 
 
 def exact(figure: Column) -> Column:
-    """A figure given as text or as a number, kept to ten decimals; null if it is none."""
+    """A figure given as text or as a number, kept to ten decimals; null if it is none or has over 24 digits."""
     return figure.try_cast(EXACT)
 
 
+def beyond_exact(figure: Column) -> Column:
+    """A written figure that is too large for ``exact``, as a double, so that a sum can still take it in; else null."""
+    return F.when((F.length(figure) > 24) & exact(figure).isNull(), figure.cast("double"))
+
+
+def difference(one: Column, other: Column) -> Column:
+    """``one - other`` as a double, free of binary noise wherever ``exact`` holds both."""
+    return F.coalesce((exact(one) - exact(other)).cast("double"), one.cast("double") - other.cast("double"))
+
+
+def _fitted(figure: Column, decimal: str) -> Column:
+    complaint = F.concat(F.lit("the figure $"), figure.cast("string"), F.lit(" is too large to account for in cents"))
+    return F.coalesce(figure.try_cast(decimal), F.when(figure.isNotNull(), F.raise_error(complaint)))
+
+
 def cents(figure: Column) -> Column:
-    """A figure to the nearest cent, halves away from zero; null if it is none."""
-    return figure.try_cast(CENTS)
+    """A figure to the nearest cent, halves away from zero; null if it is none. One of over 16 digits stops the job."""
+    return _fitted(figure, CENTS)
 
 
 def cents_of_sum(total: Column) -> Column:
     """``cents`` for a sum of doubles, whose binary noise is dropped first so that half a cent still goes up."""
-    return cents(total.try_cast("decimal(24,7)"))
+    return cents(_fitted(total, "decimal(24,7)"))

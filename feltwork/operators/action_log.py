@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from feltwork import schemas
-from feltwork.functions.money import exact
+from feltwork.functions.money import beyond_exact, difference, exact
 from feltwork.operators import lines
 from feltwork.operators.hands import accepted_hands
 from feltwork.operators.lines import HAND_KEY, so_far
@@ -24,6 +24,11 @@ def _is(kind: int) -> Column:
     return F.col("kind") == kind
 
 
+def _paid(window: WindowSpec) -> tuple[Column, Column]:
+    """The sums of the exact amounts and of those too large for that."""
+    return tuple(F.coalesce(F.sum(name).over(window), F.lit(0)) for name in ("amount", "huge_amount"))
+
+
 def log_entries(hands: DataFrame) -> DataFrame:
     """One entry per roster line, action and showdown collection of accepted hands; a line can be the last two at once.
 
@@ -54,6 +59,7 @@ def log_entries(hands: DataFrame) -> DataFrame:
         "entry.*",
         F.col("seat_number").try_cast("bigint").alias("seat_number"),
         exact(lines.written_amount(F.col("entry.text"))).alias("amount"),
+        beyond_exact(lines.written_amount(F.col("entry.text"))).alias("huge_amount"),
     )
 
 
@@ -70,8 +76,8 @@ def number_actions(entries: DataFrame) -> DataFrame:
 
 def running_pot(entries: DataFrame) -> DataFrame:
     """Add ``pot``, the sum of all amounts so far, seated or not. It restarts at the flop and nowhere else."""
-    paid = F.sum("amount").over(so_far("n_flops", order=("n_stages", *_ENTRY_ORDER)))
-    return entries.withColumn("pot", F.coalesce(paid.cast("double"), F.lit(0.0)))
+    paid, huge = _paid(so_far("n_flops", order=("n_stages", *_ENTRY_ORDER)))
+    return entries.withColumn("pot", paid.cast("double") + huge)
 
 
 def attach_roster(entries: DataFrame) -> DataFrame:
@@ -89,9 +95,8 @@ def attach_roster(entries: DataFrame) -> DataFrame:
 
 def running_stack(rows: DataFrame) -> DataFrame:
     """Add ``chips``, the starting stack less the name's amounts since. It is never floored or credited."""
-    spent = F.sum("amount").over(so_far("roster_line_no", order=_ENTRY_ORDER))
-    left = exact(F.col("stack")) - F.coalesce(exact(spent), F.lit(0))
-    return rows.withColumns({"chips_inicial": F.col("stack").cast("double"), "chips": left.cast("double")})
+    stack, (spent, huge) = F.col("stack"), _paid(so_far("roster_line_no", order=_ENTRY_ORDER))
+    return rows.withColumns({"chips_inicial": stack.cast("double"), "chips": difference(stack, spent) - huge})
 
 
 def sourced_log(hands: DataFrame) -> DataFrame:

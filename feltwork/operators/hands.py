@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feltwork.functions import log_format
 from feltwork.functions.text import capture, strip, unify_line_ends
+from feltwork.operators.ranking import first_per_key
 
 _REJECTION_REASONS = {
     "hand_id": "no_hand_id",
@@ -26,7 +27,7 @@ def hand_texts(text: Column | str) -> Column:
 def split_hands(logs: DataFrame) -> DataFrame:
     """Replace each file's ``text`` by one row per hand: ``hand_no``, ``hand_text`` and ``n_lines``.
 
-    Hands are numbered from 0, or from ``first_hand_no`` where a large file comes in several rows.
+    Hands are numbered from 0, or from ``first_hand_no`` where files come in pieces.
     """
     hands = logs.select("*", F.posexplode(hand_texts("text")).alias("hand_no", "hand_text"))
     if "first_hand_no" in logs.columns:
@@ -51,17 +52,32 @@ def parse_header(hands: DataFrame) -> DataFrame:
     return hands.select("*", F.inline(F.array(header))).withColumn("error", error)
 
 
-def accepted_hands(logs: DataFrame) -> DataFrame:
-    """The hands of ``logs`` whose header is complete, with that header."""
-    return parse_header(split_hands(logs)).where(F.col("error").isNull()).drop("error")
+def checked_hands(logs: DataFrame) -> DataFrame:
+    """Every hand of ``logs`` with its header and ``error``."""
+    return parse_header(split_hands(logs))
+
 
+def only_accepted(checked: DataFrame) -> DataFrame:
+    """The checked hands whose header is complete."""
+    return checked.where(F.col("error").isNull()).drop("error")
 
-def rejected_hands(logs: DataFrame) -> DataFrame:
+
+def only_rejected(checked: DataFrame) -> DataFrame:
     """The other hands, each with its file, its place, the reason and its text, gathered into few partitions."""
-    rejected = parse_header(split_hands(logs)).where(F.col("error").isNotNull())
+    rejected = checked.where(F.col("error").isNotNull())
     return rejected.select("path", "hand_no", F.col("error").alias("reason"), "hand_text").hint("rebalance")
 
 
+def accepted_hands(logs: DataFrame) -> DataFrame:
+    """The hands of ``logs`` whose header is complete, with that header."""
+    return only_accepted(checked_hands(logs))
+
+
+def first_copies(hands: DataFrame) -> DataFrame:
+    """Of the accepted hands with one id, the first by file and place."""
+    return first_per_key(hands, ["hand_id"], ["path", "hand_no"])
+
+
 def duplicate_hands(hands: DataFrame) -> DataFrame:
     """One row per hand id exported more than once: its copies, files, differing texts and earliest file.
 

@@ -10,7 +10,12 @@ from feltwork.operators.ranking import first_per_key
 
 
 def describe_files(logs: DataFrame) -> DataFrame:
-    """The listing that a folder holding the ``(path, modified, text)`` files would give."""
+    """The listing that a folder holding the ``(path, modified, text)`` files would give.
+
+    Pieces of files bring their file's ``length`` along, and give one row per file too.
+    """
+    if "length" in logs.columns:
+        return logs.select(*schemas.LOG_MANIFEST.names).distinct()
     return logs.select("path", F.octet_length("text").cast("bigint").alias("length"), "modified")
 
 

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feltwork.functions.poker import POSITIONS, VERBS, is_win, mentions, street_name, street_number
+from feltwork.functions.money import difference
+from feltwork.functions.poker import VERBS, is_win, mentions, street_name, street_number
 from feltwork.operators.joins import skew_join
 from feltwork.operators.plays import PLAYER_HAND
 
@@ -64,10 +65,6 @@ def _activity() -> list[Column]:
     return [F.max("chips_inicial").alias("chips_inicial"), F.max("stage_aux").alias("max_stage_aux"), *_verb_counts()]
 
 
-def _investment() -> Column:
-    return F.max("chips_inicial") - F.min("chips")
-
-
 def showdown_winners(actions: DataFrame) -> DataFrame:
     """The showdown rows that name a winner."""
     return actions.where(_is_showdown_win())
@@ -80,7 +77,7 @@ def player_hand_activity(actions: DataFrame) -> DataFrame:
 
 def hand_investment(actions: DataFrame) -> DataFrame:
     """Per player and hand: ``hand_invest``, the starting stack less the lowest stack, uncalled bets included."""
-    return actions.groupBy(*PLAYER_HAND).agg(_investment().alias("hand_invest"))
+    return actions.groupBy(*PLAYER_HAND).agg(difference(F.max("chips_inicial"), F.min("chips")).alias("hand_invest"))
 
 
 def hand_winnings(actions: DataFrame) -> DataFrame:
@@ -105,36 +102,28 @@ def hand_outcome(facts: DataFrame) -> DataFrame:
 def player_hand_facts(actions: DataFrame) -> DataFrame:
     """Activity, investment, winnings and outcome per player and hand, once for each seat that they show in it.
 
-    One aggregation gives what joining the four separate reductions would. A null player would match nothing in such
+    One scan gives what joining the four separate reductions would. A null player would match nothing in such
     a join, and so has no seat, investment or winnings here either.
     """
-    named, seat = F.col("player").isNotNull(), F.col("seat")
-    # The usual seats are gathered as bits, which keeps the aggregation in generated code. Any others are joined on.
-    usual = [*POSITIONS, None]
-    bit = F.coalesce(*(F.when(F.when(named, seat).eqNullSafe(label), 1 << n) for n, label in enumerate(usual)))
-    unusual = actions.where(named & ~seat.isin(*POSITIONS)).groupBy(*PLAYER_HAND).agg(F.collect_set(seat).alias("more"))
-    reduced = (
+    named = F.col("player").isNotNull()
+    per_seat = (
         action_flags(stage_rank(actions))
-        .groupBy(*PLAYER_HAND)
+        .groupBy(*PLAYER_HAND, F.when(named, F.col("seat")).alias("seat"))
         .agg(
             *_activity(),
-            F.when(named, _investment()).alias("hand_invest"),
+            F.min(F.when(named, F.col("chips"))).alias("chips"),
             F.max(F.when(named & _is_showdown_win(), F.col("chips_won"))).alias("chips_won"),
-            F.bit_or(bit).alias("seat_bits"),
         )
     )
-    seats = F.filter(F.lit(usual), lambda _, n: F.getbit("seat_bits", n) == 1)
-    facts = stage_label(reduced.join(unusual, PLAYER_HAND, "left")).select(
-        *PLAYER_HAND,
-        "chips_inicial",
-        "max_stage_aux",
-        *(f"n_{verb}" for verb in VERBS),
-        "max_stage",
-        "hand_invest",
-        F.explode(F.concat(seats, F.coalesce("more", F.array()))).alias("seat"),
-        "chips_won",
+    # The window spans one row per seat of one player's hand.
+    in_hand, counts = Window.partitionBy(*PLAYER_HAND), [f"n_{verb}" for verb in VERBS]
+    totals = {"chips": F.min, "chips_inicial": F.max, "max_stage_aux": F.max, "chips_won": F.max}
+    totals |= dict.fromkeys(counts, F.sum)
+    whole = stage_label(per_seat.withColumns({name: total(name).over(in_hand) for name, total in totals.items()}))
+    invested = difference(F.col("chips_inicial"), F.col("chips")).alias("hand_invest")
+    return hand_outcome(
+        whole.select(*PLAYER_HAND, "chips_inicial", "max_stage_aux", *counts, "max_stage", invested, "seat", "chips_won")
     )
-    return hand_outcome(facts)
 
 
 def stages_reached(facts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -83,3 +84,26 @@ def compaction_report(actions: DataFrame, compacted: DataFrame) -> DataFrame:
     )
     both = before.join(after, F.col("day_in").eqNullSafe(F.col("day")))
     return both.select("day", "rows_in", "rows_out", "n_hands", "first_at", "last_at")
+
+
+def _describe(name: str, rows: DataFrame) -> DataFrame:
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    figures = (
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(column).isNull()).alias("n_null"),
+            (F.lit(None) if column in texts else F.coalesce(F.sum(column), F.lit(0))).cast("double").alias("total"),
+        )
+        for number, column in enumerate(rows.columns, 1)
+    )
+    values = rows.unpivot([], texts, "column_name", "value").dropna().distinct().groupBy("column_name").count()
+    described = rows.agg(F.array(*figures).alias("all")).select(F.inline("all")).join(values, "column_name", "left")
+    n_distinct = F.when(F.col("column_name").isin(texts), F.coalesce("count", F.lit(0))).alias("n_distinct")
+    return described.select(F.lit(name).alias("name"), "column_name", "column_no", "n_rows", "n_null", n_distinct, "total")
+
+
+def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table and column: its rows and nulls, and its exact distinct strings or the total of its numbers."""
+    return _stacked(*(_describe(name, rows) for name, rows in tables.items()))

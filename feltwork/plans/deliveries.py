@@ -1,58 +1,69 @@
 """Adding deliveries of log files to stored tables, at a cost that follows the delivery rather than the history.
 
-A delivery is a DataFrame of ``(path, modified, text)`` with a name. A name that has been applied is not applied again.
+A delivery is a DataFrame of ``(path, modified, text)`` with a name. A name that the log holds is not applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from feltwork.operators.action_log import build_action_log, fullest_copies, sourced_log
-from feltwork.operators.hands import accepted_hands, rejected_hands
+from pyspark.sql import DataFrame, SparkSession
+
+from feltwork.operators.action_log import fullest_copies, sourced_log
 from feltwork.operators.increments import by_stage_changes, compare_by_stage
 from feltwork.operators.profiles import by_stage
+from feltwork.plans.ingest import sort_hands
+from feltwork.plans.profiles import covered_version, covering_label
 from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, REJECTED_HANDS
 from feltwork.sources.scratch import scratch_scope
 from feltwork.sources.tables import Table
 
 
-def _quarantine(logs: DataFrame, table_dir: str, delivery: str) -> None:
-    REJECTED_HANDS.at(logs.sparkSession, table_dir).append(rejected_hands(logs), delivery)
+def _deliver(logs: DataFrame, table_dir: str, delivery: str, write: Callable[[Table, DataFrame], object]) -> Table:
+    spark = logs.sparkSession
+    log = ACTION_LOG.at(spark, table_dir)
+    log.check()
+    if delivery not in log.labels():
+        with scratch_scope(spark):
+            accepted, rejected = sort_hands(logs)
+            REJECTED_HANDS.at(spark, table_dir).append(rejected, delivery)
+            write(log, accepted)
+    return log
 
 
 def append_hand_logs(logs: DataFrame, table_dir: str, delivery: str) -> Table:
     """Append every parsed row to ``action_log``, whether or not its hand is already there."""
-    log = ACTION_LOG.at(logs.sparkSession, table_dir)
-    log.check()
-    _quarantine(logs, table_dir, delivery)
-    return log.append(build_action_log(logs), delivery)
+    return _deliver(logs, table_dir, delivery, lambda log, hands: log.append(sourced_log(hands), delivery))
 
 
 def merge_new_hands(logs: DataFrame, table_dir: str, delivery: str) -> Table:
     """Upsert the fullest copy of each delivered hand into ``action_log``, replacing all stored rows with its id."""
-    log = ACTION_LOG.at(logs.sparkSession, table_dir)
-    log.check()
-    _quarantine(logs, table_dir, delivery)
-    return log.upsert(sourced_log(fullest_copies(accepted_hands(logs))), delivery)
+    return _deliver(logs, table_dir, delivery, lambda log, new: log.upsert(sourced_log(fullest_copies(new)), delivery))
 
 
-def update_by_stage(logs: DataFrame, table_dir: str, delivery: str) -> Table:
-    """Append a delivery to ``action_log`` and upsert the ``by_stage`` rows that it changes, as a rebuild would.
+def catch_up_by_stage(spark: SparkSession, table_dir: str) -> Table:
+    """Make ``by_stage`` equal to a rebuild from ``action_log``, whatever has happened to either before.
 
-    A missing profile is built first. After a stop, run the same delivery again before rebuilding the profile.
+    Each write of the profile names the version of the log that it covers. If the log has only been appended to since,
+    just the rows that this changes are upserted; otherwise the profile is rebuilt.
     """
-    spark = logs.sparkSession
-    profile = BY_STAGE.at(spark, table_dir)
-    if delivery not in profile.labels():
-        history = ACTION_LOG.at(spark, table_dir).read_or_empty(before=delivery)
-        if not profile.exists():
-            profile.replace(by_stage(history))
-        added = append_hand_logs(logs, table_dir, delivery).appended(delivery)
-        with scratch_scope(spark):
-            profile.upsert(by_stage_changes(profile.read(), history, added), delivery)
-    return profile
+    log, profile = ACTION_LOG.at(spark, table_dir), BY_STAGE.at(spark, table_dir)
+    covered, current = covered_version(profile), log.version()
+    if covered == current:
+        return profile
+    if not (parts := log.split_at(covered)):
+        return profile.replace(by_stage(log.read_or_empty()), covering_label(current))
+    with scratch_scope(spark):
+        return profile.upsert(by_stage_changes(profile.read(), *parts), covering_label(current))
+
 
+def update_by_stage(logs: DataFrame, table_dir: str, delivery: str) -> DataFrame:
+    """Append a delivery to ``action_log`` and bring ``by_stage`` up to date. A missing profile is built first.
 
-def delivery_effect(profile: Table, delivery: str) -> DataFrame:
-    """The ``by_stage`` table with each row's ``status`` against how it stood before ``delivery``."""
-    return compare_by_stage(profile.read(), profile.read_or_empty(before=delivery))
+    Returns the profile with each row's ``status`` against how this call found it.
+    """
+    spark = logs.sparkSession
+    profile = BY_STAGE.at(spark, table_dir)
+    before = (profile if profile.exists() else catch_up_by_stage(spark, table_dir)).read()
+    append_hand_logs(logs, table_dir, delivery)
+    return compare_by_stage(catch_up_by_stage(spark, table_dir).read(), before)

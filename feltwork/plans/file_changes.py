@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork.operators.action_log import sourced_log
-from feltwork.operators.hands import accepted_hands, rejected_hands
 from feltwork.operators.manifest import compare_files, describe_files, last_updates, later_updates
+from feltwork.plans.ingest import sort_hands
 from feltwork.schemas import LONG, STRING, TIMESTAMP, record
 from feltwork.sources.catalog import LOG_MANIFEST, REJECTED_HANDS, SOURCED_LOG, TableSpec
-from feltwork.sources.folders import fetch_logs, list_log_files
+from feltwork.sources.folders import fetch_log_pieces, list_log_files
 from feltwork.sources.scratch import materialize, scratch_scope
 from feltwork.sources.tables import empty_table
 
@@ -24,16 +24,19 @@ def store_sourced_log(logs: DataFrame, table_dir: str) -> None:
     applied = APPLIED_UPDATES.at(spark, table_dir)
     if applied.exists():
         applied.replace(empty_table(spark, applied.schema))
-    REJECTED_HANDS.at(spark, table_dir).replace(rejected_hands(logs))
-    SOURCED_LOG.at(spark, table_dir).replace(sourced_log(accepted_hands(logs)))
+    with scratch_scope(spark):
+        accepted, rejected = sort_hands(logs)
+        REJECTED_HANDS.at(spark, table_dir).replace(rejected)
+        SOURCED_LOG.at(spark, table_dir).replace(sourced_log(accepted))
     SOURCED_MANIFEST.at(spark, table_dir).replace(describe_files(logs))
 
 
 def _replace_files(touched: DataFrame, logs: DataFrame, listing: DataFrame, table_dir: str) -> None:
     """Swap whatever the ``touched`` paths had for ``logs``, and only then record their ``listing``."""
     spark = touched.sparkSession
-    REJECTED_HANDS.at(spark, table_dir).upsert(rejected_hands(logs), cleared=touched)
-    SOURCED_LOG.at(spark, table_dir).upsert(sourced_log(accepted_hands(logs)), cleared=touched)
+    accepted, rejected = sort_hands(logs)
+    REJECTED_HANDS.at(spark, table_dir).upsert(rejected, cleared=touched)
+    SOURCED_LOG.at(spark, table_dir).upsert(sourced_log(accepted), cleared=touched)
     SOURCED_MANIFEST.at(spark, table_dir).upsert(listing, cleared=touched)
 
 
@@ -56,10 +59,10 @@ def upsert_changed_files(updates: DataFrame, table_dir: str) -> DataFrame:
 def sync_log_folder(spark: SparkSession, log_dir: str, table_dir: str) -> DataFrame:
     """Make ``sourced_log`` match ``log_dir``, reading only the files that are new or changed, and return it."""
     manifest = SOURCED_MANIFEST.at(spark, table_dir)
-    files = compare_files(list_log_files(spark, log_dir), manifest.read_or_empty())
     with scratch_scope(spark):
+        files = compare_files(list_log_files(spark, log_dir), manifest.read_or_empty())
         touched = materialize(files.where(F.col("status") != "unchanged"))
         if not touched.isEmpty():
             present = touched.where(F.col("status") != "removed")
-            _replace_files(touched, materialize(fetch_logs(present, log_dir)), present, table_dir)
+            _replace_files(touched, fetch_log_pieces(present, log_dir), present, table_dir)
     return SOURCED_LOG.at(spark, table_dir).read_or_empty()

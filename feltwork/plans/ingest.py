@@ -6,42 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork.errors import RejectedRecordError
-from feltwork.operators.action_log import build_action_log
-from feltwork.operators.hands import rejected_hands
+from feltwork.operators.action_log import sourced_log
+from feltwork.operators.hands import checked_hands, only_accepted, only_rejected
 from feltwork.operators.manifest import compare_files, reconcile_manifest
-from feltwork.sources.catalog import ACTION_LOG, LOG_MANIFEST, REJECTED_HANDS
-from feltwork.sources.folders import list_log_files, read_hand_logs
+from feltwork.sources.catalog import ACTION_LOG, LOG_MANIFEST, REJECTED_HANDS, TableSpec
+from feltwork.sources.folders import fetch_log_pieces, list_log_files
+from feltwork.sources.scratch import materialize, scratch_scope
 from feltwork.sources.tables import new_label
 
+INGESTED_FILES = TableSpec("ingested_files", LOG_MANIFEST.schema)
 
-def ingest_hand_logs(
-    spark: SparkSession, log_dir: str, table_dir: str, strict: bool = False, label: str | None = None
-) -> DataFrame:
+
+def sort_hands(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected hands of ``logs``, which are read, split and checked once for both."""
+    hands = materialize(checked_hands(logs).drop("n_lines"))
+    return only_accepted(hands), only_rejected(hands)
+
+
+def _ingest(listing: DataFrame, log_dir: str, table_dir: str, strict: bool, label: str | None) -> DataFrame:
+    spark = listing.sparkSession
+    accepted, rejected = sort_hands(fetch_log_pieces(listing, log_dir))
+    quarantine = REJECTED_HANDS.at(spark, table_dir).replace(rejected, label)
+    if strict and (hand := quarantine.read().select("path", "hand_no", "reason").first()):
+        raise RejectedRecordError(f"hand {hand.hand_no} of {hand.path}: {hand.reason}; see {quarantine.path}")
+    return ACTION_LOG.at(spark, table_dir).replace(sourced_log(accepted), label).read()
+
+
+def ingest_hand_logs(spark: SparkSession, log_dir: str, table_dir: str, strict: bool = False) -> DataFrame:
     """Replace ``action_log`` by the rows of every file in ``log_dir``, and return it.
 
     Hands with a broken header go to ``rejected_hands``. If ``strict``, the first one stops the job before the stored
     log is touched.
     """
-    logs = read_hand_logs(spark, log_dir)
-    quarantine = REJECTED_HANDS.at(spark, table_dir).replace(rejected_hands(logs), label)
-    if strict and (hand := quarantine.read().select("path", "hand_no", "reason").first()):
-        raise RejectedRecordError(f"hand {hand.hand_no} of {hand.path}: {hand.reason}; see {quarantine.path}")
-    return ACTION_LOG.at(spark, table_dir).replace(build_action_log(logs), label).read()
+    with scratch_scope(spark):
+        return _ingest(list_log_files(spark, log_dir), log_dir, table_dir, strict, None)
 
 
 def refresh_history(spark: SparkSession, log_dir: str, table_dir: str, strict: bool = False) -> bool:
     """Rebuild ``action_log`` if it is missing or any file came, went or changed. Returns whether it did.
 
-    The manifest is saved last and under the same label as the log, so a run that stopped in between is recognised.
+    The files that were read are saved as ``ingested_files``, last and under the same label as the log, so a run that
+    stopped in between is recognised.
     """
-    log, manifest = ACTION_LOG.at(spark, table_dir), LOG_MANIFEST.at(spark, table_dir)
-    listing = list_log_files(spark, log_dir)
-    finished = log.exists() and manifest.exists() and log.origin() == manifest.origin()
-    if finished and compare_files(listing, manifest.read()).where(F.col("status") != "unchanged").isEmpty():
-        return False
-    label = new_label()
-    ingest_hand_logs(spark, log_dir, table_dir, strict, label)
-    manifest.replace(listing, label)
+    log, manifest = ACTION_LOG.at(spark, table_dir), INGESTED_FILES.at(spark, table_dir)
+    with scratch_scope(spark):
+        listing = list_log_files(spark, log_dir)
+        finished = log.exists() and log.labels()[:1] == manifest.labels()
+        if finished and compare_files(listing, manifest.read()).where(F.col("status") != "unchanged").isEmpty():
+            return False
+        label = new_label()
+        _ingest(listing, log_dir, table_dir, strict, label)
+        manifest.replace(listing, label)
     return True
 
 

@@ -8,7 +8,21 @@ from feltwork.operators import profiles, quality, sketches
 from feltwork.plans.ingest import refresh_history
 from feltwork.sources import paths
 from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, STAGES_REACHED
-from feltwork.sources.tables import write_table
+from feltwork.sources.exports import export_parquet
+from feltwork.sources.tables import Table, new_label, write_table
+
+# The tables that other tools read, by the names that they know them under.
+EXPORTS = {"historia": ACTION_LOG, "stages_reached": STAGES_REACHED, "by_stage": BY_STAGE}
+
+
+def covering_label(version: str) -> str:
+    """A new label for a profile's write, which says what version of the action log it covers."""
+    return f"{version}~{new_label()}"
+
+
+def covered_version(profile: Table) -> str:
+    """The version of the action log that a profile covers; empty if that is not known."""
+    return ([None, *profile.labels()][-1] or "").rpartition("~")[0]
 
 
 def build_stages_reached(actions: DataFrame, table_dir: str) -> DataFrame:
@@ -17,19 +31,20 @@ def build_stages_reached(actions: DataFrame, table_dir: str) -> DataFrame:
     return STAGES_REACHED.at(actions.sparkSession, table_dir).replace(reached).read()
 
 
-def build_by_stage(actions: DataFrame, table_dir: str) -> DataFrame:
+def build_by_stage(actions: DataFrame, table_dir: str, label: str | None = None) -> DataFrame:
     """Replace ``by_stage`` and return it."""
-    return BY_STAGE.at(actions.sparkSession, table_dir).replace(profiles.by_stage(actions)).read()
+    return BY_STAGE.at(actions.sparkSession, table_dir).replace(profiles.by_stage(actions), label).read()
 
 
 def publish_profiles(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both profiles of ``table_dir``'s action log, beside it or in ``output_dir``, and report all three sizes."""
-    actions = ACTION_LOG.read(spark, table_dir)
+    log = ACTION_LOG.at(spark, table_dir)
+    actions, label = log.read(), None if output_dir else covering_label(log.version())
     return profiles.table_shapes(
         {
             ACTION_LOG.name: actions,
             STAGES_REACHED.name: build_stages_reached(actions, output_dir or table_dir),
-            BY_STAGE.name: build_by_stage(actions, output_dir or table_dir),
+            BY_STAGE.name: build_by_stage(actions, output_dir or table_dir, label),
         }
     )
 
@@ -40,6 +55,13 @@ def logs_to_profiles(spark: SparkSession, log_dir: str, table_dir: str, strict:
     return publish_profiles(spark, table_dir)
 
 
+def export_plain_tables(spark: SparkSession, table_dir: str, export_dir: str) -> DataFrame:
+    """Publish the stored log and both profiles as plain ``NAME.parquet``, and describe each column of those files."""
+    stored = {name: spec.read(spark, table_dir) for name, spec in EXPORTS.items()}
+    exported = {name: export_parquet(rows, paths.join(export_dir, f"{name}.parquet")) for name, rows in stored.items()}
+    return quality.describe_columns(exported)
+
+
 def preview_profiles(spark: SparkSession, table_dir: str, n: int = 5) -> dict[str, DataFrame]:
     """The first rows of each stored profile, by its name."""
     specs = (STAGES_REACHED, BY_STAGE)

@@ -34,8 +34,15 @@ def merge_new_hands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-stage profile after ``hand_logs`` is merged into it, with what happened to each row."""
-    profile = deliveries.update_by_stage(HAND_LOGS.read(spark, data_dir), _working_copy(spark, data_dir), "logs")
-    return deliveries.delivery_effect(profile, "logs")
+    return deliveries.update_by_stage(HAND_LOGS.read(spark, data_dir), _working_copy(spark, data_dir), "logs")
+
+
+def export_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert ``hand_logs``, build both profiles, export all three as plain Parquet and describe their columns."""
+    folder = _working_copy(spark, data_dir)
+    deliveries.merge_new_hands(HAND_LOGS.read(spark, data_dir), folder, "logs")
+    profiles.publish_profiles(spark, folder)
+    return profiles.export_plain_tables(spark, folder, new_folder(spark, "export"))
 
 
 def upsert_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The maintenance queries in DuckDB SQL. Each incremental job is stated as the full rebuild that it must equal."""
 
+from feltwork import schemas
 from feltwork.queries.hands_sql import LOG_STEPS, WITH_LOGS
 from feltwork.queries.players_sql import ROW_TIME
 from feltwork.queries.profiles_sql import BY_STAGE, PROFILE_STEPS
@@ -31,6 +32,16 @@ FROM by_stage n LEFT JOIN earlier o
 
 UPDATED_SOURCED_LOG = f"{WITH_UPDATED_LOGS} {LOG_STEPS} SELECT * FROM sourced"
 
+_COLUMN_FIGURES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS name, '{field.name}' AS column_name, {number} AS column_no, count(*) AS n_rows,
+    count(*) - count({field.name}) AS n_null,
+    {f"count(DISTINCT {field.name})" if field.dataType == schemas.STRING else "NULL"}::BIGINT AS n_distinct,
+    {"NULL" if field.dataType == schemas.STRING else f"coalesce(sum({field.name}), 0)"}::DOUBLE AS total FROM {name}"""
+    for name, schema in [("historia", schemas.ACTION_LOG), ("stages_reached", schemas.STAGES_REACHED), ("by_stage", schemas.BY_STAGE)]
+    for number, field in enumerate(schema, 1)
+)
+EXPORTED_COLUMNS = f"WITH historia AS ({MERGED_LOG}), actions AS (FROM historia), {PROFILE_STEPS} {_COLUMN_FIGURES}"
+
 COMPACTION_REPORT = f"""
 SELECT played_at::DATE AS day, sum(copies)::BIGINT AS rows_in, count(*) AS rows_out, count(DISTINCT hand_id) AS n_hands,
     min(played_at) AS first_at, max(played_at) AS last_at

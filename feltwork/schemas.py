@@ -112,5 +112,6 @@ BOXES = T.ArrayType(record(record(cls=INT, conf=DOUBLE), CORNERS))
 CAPTURE_STREAMS = record(stream_id=LONG, screen_width=INT, screen_height=INT)
 FRAME_DETECTIONS = record(FRAME_KEY, captured_at=TIMESTAMP, received_at=TIMESTAMP, boxes=BOXES)
 SCREEN_FRAMES = record(FRAME_KEY, height=INT, width=INT, channels=INT, pixels=BINARY, crop=CORNERS, has_table=INT)
+TABLE_BOXES = record(record(label_id=LONG), FRAME_KEY, box=CORNERS)
 REGIONS = record(FRAME_KEY, record(hit=BOOLEAN, misses=LONG), CORNERS)
 PIXEL_REGIONS = record(FRAME_KEY, record(hit=BOOLEAN, misses=LONG), PIXEL_CORNERS)

@@ -49,6 +49,7 @@ PROMPT_TEMPLATES = TableSpec("prompt_templates", schemas.PROMPT_TEMPLATES)
 CAPTURE_STREAMS = TableSpec("capture_streams", schemas.CAPTURE_STREAMS)
 FRAME_DETECTIONS = TableSpec("frame_detections", schemas.FRAME_DETECTIONS)
 SCREEN_FRAMES = TableSpec("screen_frames", schemas.SCREEN_FRAMES)
+TABLE_BOXES = TableSpec("table_boxes", schemas.TABLE_BOXES)
 
 
 def read_template(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,15 +1,16 @@
 """Flat folders of log files or pictures. A file's ``path`` is its name inside the folder.
 
-Spark's file source does the bulk of the reading. It passes over empty files and names that start with ``_`` or ``.``,
-and cannot divide a file, so listings come from Arrow's file systems, and tasks read those files through Arrow too.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, take a subfolder like ``year=2024``
+for a partition and a name like ``logs[1]`` for a pattern. So a folder is listed into a table, and tasks open exactly
+the files in that table through Arrow's file systems. Nothing about a folder's files is held by the driver.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,11 +24,6 @@ from feltwork.operators.workers import Record, map_records
 from feltwork.sources import paths
 from feltwork.sources.scratch import materialize
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Hadoop's checksumming local file system cannot open a name with a colon; the raw one can.
-ANY_NAME_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 # About this many bytes make one task, counting each file as somewhat larger for the cost of opening it.
 TASK_BYTES = 64 << 20
 OPEN_COST_BYTES = 64 << 10
@@ -36,40 +32,36 @@ _HAND_BREAK = re.compile(rb"(?:\r\n|\r(?=[^\n])|\n){3}")
 _SEARCH_BYTES, _LONGEST_BREAK = 1 << 16, 6
 
 
-def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that holds ``folder``, and the folder's path on it."""
-    uri = re.sub(r"^s3[an]:", "s3:", paths.qualified(spark, folder))
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+def _walk(filesystem: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]:
+    """The name, bytes and modification time in nanoseconds of each file. A mounted folder is read as it goes."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(root) as entries:
+            yield from ((one.name, one.stat().st_size, one.stat().st_mtime_ns) for one in entries if one.is_file())
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(root))
+        yield from ((one.base_name, one.size, one.mtime_ns) for one in entries if one.is_file)
+
 
+def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, modified)`` of every file that is directly in ``folder`` now, as a stored table.
 
-def _entries(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
-    filesystem, root = open_folder(spark, folder)
+    A store hands out a folder's names as one sequence, so one task pages through them.
+    """
+    filesystem, root = paths.for_tasks(spark, folder)
     if filesystem.get_file_info(root).type != fs.FileType.Directory:
         raise MissingInputError(f"there is no folder at {folder}")
-    return [entry for entry in filesystem.get_file_info(fs.FileSelector(root)) if entry.is_file]
-
 
-def _listing(spark: SparkSession, entries: list[fs.FileInfo]) -> DataFrame:
-    columns = {
-        "path": pa.array([entry.base_name for entry in entries], pa.string()),
-        "length": pa.array([entry.size for entry in entries], pa.int64()),
-        "modified": pa.array([entry.mtime_ns // 1000 for entry in entries], pa.timestamp("us", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(columns), schemas.LOG_MANIFEST)
+    def walk(_: Iterator[Record]) -> Iterator[Record]:
+        for name, length, nanoseconds in _walk(filesystem, root):
+            yield {"path": name, "length": length, "modified": nanoseconds // 1000}
 
+    return materialize(map_records(spark.range(0, 1, numPartitions=1), walk, schemas.LOG_MANIFEST))
 
-def _is_hidden(entry: fs.FileInfo) -> bool:
-    return entry.base_name.startswith(("_", ".")) or entry.base_name.endswith("._COPYING_")
 
-
-def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, length, modified)`` of every file directly in ``folder``, without reading any."""
-    return _listing(spark, _entries(spark, folder))
-
-
-def _task_count(spark: SparkSession, n_files: int, n_bytes: int) -> int:
-    by_size = math.ceil((n_bytes + n_files * OPEN_COST_BYTES) / TASK_BYTES)
-    return max(by_size, min(n_files, spark.sparkContext.defaultParallelism), 1)
+def _task_count(listing: DataFrame) -> int:
+    n_files, n_bytes = listing.agg(F.count("*"), F.sum("length")).first()
+    by_size = math.ceil(((n_bytes or 0) + n_files * OPEN_COST_BYTES) / TASK_BYTES)
+    return max(by_size, min(n_files, listing.sparkSession.sparkContext.defaultParallelism), 1)
 
 
 def _next_break(stream: pa.NativeFile, offset: int, limit: int) -> int:
@@ -87,76 +79,78 @@ def _read_piece(stream: pa.NativeFile, start: int, end: int) -> bytes:
     return stream.read_at(_next_break(stream, end, stream.size()) - first, first) if first < end else b""
 
 
-def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
-    """Add ``content``: the piece of the file ``path`` that belongs to the bytes from ``start`` to ``end``."""
+def _fetch(ranges: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Add ``content``: the piece of the file ``path`` that belongs to the bytes from ``start`` to ``end``.
+
+    A file that is gone or has another length than listed fails the read, unless ``spark.sql.files.ignoreMissingFiles``.
+    """
     spark = ranges.sparkSession
-    filesystem, root = open_folder(spark, folder)
+    filesystem, root = paths.for_tasks(spark, folder)
+    lenient = spark.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
 
     def read(pieces: Iterator[Record]) -> Iterator[Record]:
         for piece in pieces:
-            with filesystem.open_input_file(f"{root}/{piece['path']}") as stream:
-                yield {**piece, "content": _read_piece(stream, piece["start"], piece["end"])}
+            try:
+                with filesystem.open_input_file(f"{root}/{piece['path']}") as stream:
+                    if stream.size() != piece["length"]:
+                        raise FileNotFoundError(f"{piece['path']} is no longer the file that was listed")
+                    yield {**piece, "content": _read_piece(stream, piece["start"], piece["end"])}
+            except FileNotFoundError:
+                if not lenient:
+                    raise
 
-    n_pieces, n_bytes = ranges.agg(F.count("*"), F.sum(F.least("end", "length") - F.col("start"))).first()
-    spread = ranges.repartition(_task_count(spark, n_pieces, n_bytes or 0))
-    return map_records(spread, read, schemas.record(ranges.schema, content=schemas.BINARY))
+    return map_records(ranges.repartition(tasks), read, schemas.record(ranges.schema, content=schemas.BINARY))
 
 
-def _fetch_whole(listing: DataFrame, folder: str) -> DataFrame:
-    return _fetch(listing.withColumns({"start": F.lit(0), "end": F.col("length")}), folder).drop("start", "end")
-
-
-def named_files(scanned: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source, batch or streaming, into ``(path, length, modified, content)``."""
-    name = F.substring_index("path", "/", -1).alias("path")
-    return scanned.select(name, "length", F.col("modificationTime").alias("modified"), "content")
-
-
-def _read_files(spark: SparkSession, folder: str, entries: list[fs.FileInfo], suffix: str = "") -> DataFrame:
-    """Scan the files that end in ``suffix``, and add those of the listed ``entries`` that the scan passes over."""
-    tasks = _task_count(spark, len(entries), sum(entry.size for entry in entries))
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE).options(**ANY_NAME_OPTIONS)
-    files = named_files(reader.option("pathGlobFilter", f"[!_.]*{suffix}").load(str(folder))).coalesce(tasks)
-    if empty := [entry for entry in entries if entry.size == 0]:
-        files = files.unionByName(_listing(spark, empty).withColumn("content", F.lit(b"")))
-    if hidden := [entry for entry in entries if entry.size > 0 and _is_hidden(entry)]:
-        files = files.unionByName(_fetch_whole(_listing(spark, hidden), folder))
-    return files
+def _as_text(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``text``, read as UTF-8 with the replacement character for damaged bytes."""
+    return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
 
 
-def as_logs(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``text``, read as UTF-8 with the replacement character for damaged bytes."""
-    return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("length", "content")
+def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
+    """``(path, length, modified, content)`` of the listed files, each whole in one row."""
+    ranges = listing.select(*schemas.LOG_MANIFEST.names, F.lit(0).alias("start"), F.col("length").alias("end"))
+    return _fetch(ranges, folder, _task_count(listing)).drop("start", "end")
 
 
-def fetch_logs(listing: DataFrame, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
-    """``(path, modified, text, first_hand_no)`` of the listed log files alone, read in parallel.
+def fetch_log_pieces(listing: DataFrame, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
+    """The listed log files, of any size, as runs of whole hands of about ``piece_bytes`` at most.
 
-    A file over ``piece_bytes`` comes as several rows that are cut between hands and numbered on from each other.
+    A row has its file's ``path``, ``length`` and ``modified``, its own ``text``, and ``first_hand_no``, which numbers
+    its hands on from the pieces before it.
     """
+    tasks = _task_count(listing)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(piece_bytes))
     ranges = listing.select(*schemas.LOG_MANIFEST.names, F.explode(starts).alias("start"))
     ranges = ranges.withColumn("end", F.col("start") + piece_bytes)
-    continued = as_logs(_fetch(ranges.where(F.col("end") < F.col("length")), folder))
+    continued = _as_text(_fetch(ranges.where(F.col("end") < F.col("length")), folder, tasks))
     counts = continued.select("path", F.col("end").alias("start"), F.size(hand_texts("text")).alias("n_hands"))
     before = F.sum("n_hands").over(Window.partitionBy("path").orderBy("start")).cast("int").alias("first_hand_no")
-    numbered = ranges.join(materialize(counts.select("path", "start", before)), ["path", "start"], "left")
-    return as_logs(_fetch(numbered.fillna({"first_hand_no": 0}), folder)).drop("start", "end")
+    numbered = ranges.join(counts.select("path", "start", before), ["path", "start"], "left")
+    return _as_text(_fetch(numbered.fillna({"first_hand_no": 0}), folder, tasks)).drop("start", "end")
+
+
+def read_hand_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, modified, text)`` with one row for every file in a log folder, whatever its name or extension.
+
+    Spark cannot hold a value of over 2 GB, so the jobs use ``read_log_pieces``.
+    """
+    return _as_text(fetch_files(list_log_files(spark, folder), folder)).drop("length")
+
+
+def read_log_pieces(spark: SparkSession, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
+    """``fetch_log_pieces`` for every file in a log folder."""
+    return fetch_log_pieces(list_log_files(spark, folder), folder, piece_bytes)
 
 
-def read_hand_logs(spark: SparkSession, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
-    """``(path, modified, text, first_hand_no)`` of every file in a log folder, whatever its name, extension or size."""
-    entries = _entries(spark, folder)
-    files = _read_files(spark, folder, [entry for entry in entries if entry.size <= piece_bytes])
-    logs = as_logs(files.where(F.col("length") <= piece_bytes)).withColumn("first_hand_no", F.lit(0))
-    large = [entry for entry in entries if entry.size > piece_bytes]
-    return logs.unionByName(fetch_logs(_listing(spark, large), folder, piece_bytes)) if large else logs
+def fetch_screenshots(listing: DataFrame, folder: str) -> DataFrame:
+    """``(path, content)`` of the listed files that end in lower-case ``.png``."""
+    return fetch_files(listing.where(F.col("path").endswith(".png")), folder).select("path", "content")
 
 
 def read_screenshots(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, content)`` of the files in a picture folder that end in lower-case ``.png``."""
-    pictures = [entry for entry in _entries(spark, folder) if entry.base_name.endswith(".png")]
-    return _read_files(spark, folder, pictures, suffix=".png").select("path", "content")
+    """``fetch_screenshots`` for every file in a picture folder."""
+    return fetch_screenshots(list_log_files(spark, folder), folder)
 
 
 def with_hero(pictures: DataFrame, hero: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +21,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` made absolute, with the scheme that Spark would assume for it."""
+def for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system through which Python tasks reach ``path``, and the path on it."""
     filesystem, location = locate(spark, path)
-    return filesystem.makeQualified(location).toString()
+    uri = re.sub(r"^s3[an]:", "s3:", filesystem.makeQualified(location).toString())
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,15 +34,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def _names(spark: SparkSession, statuses: JavaObject, levels_up: int) -> list[str]:
+    """A part of each path, all fetched from the JVM in one call."""
+    listed = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(listed).mkString("\0")
+    return sorted(path.split("/")[-1 - levels_up] for path in joined.split("\0") if path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is missing."""
     filesystem, location = locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    return _names(spark, filesystem.listStatus(location), 0) if filesystem.exists(location) else []
 
 
 def children_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The sorted names of the folders directly inside ``folder`` that hold a file called ``name``."""
     filesystem, pattern = locate(spark, join(folder, "*", name))
-    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern))
+    return _names(spark, filesystem.globStatus(pattern), 1)

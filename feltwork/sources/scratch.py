@@ -35,9 +35,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return paths.join(shared_folder(spark), f"feltwork-{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None, file_rows: int = 0
+) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, in ``spark`` if given.
 
+    ``partition_by`` names a column to make folders of, and ``file_rows`` the most rows that one file may hold.
+
     This cuts lineage, evaluates costly or unrepeatable work once and gives the optimizer true sizes. The files go
     when the enclosing ``scratch_scope`` ends or, outside one, when the application does. Nothing reads the shuffles
     behind a stored table again, so Spark may release them at once.
@@ -46,7 +50,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scope = _scope.get()
     path = paths.join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "scratch")
     with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path)
+        options = {"maxRecordsPerFile": file_rows, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
     if not scope:
         filesystem, location = paths.locate(spark, path)
         filesystem.deleteOnExit(location)

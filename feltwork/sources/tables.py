@@ -8,9 +8,12 @@ every write goes to its own numbered folder and counts only once Spark has left
     action_log/00000003-upsert-corrections/
 
 The table is its last full write plus the later ones. An upsert stores only the keys that it changes, so its cost
-follows the delivery and not the table. A write whose label is already there is skipped, which makes retries safe.
+follows the delivery and not the table. A write whose label is already among them is skipped, which makes retries safe.
 Plain Parquet made by another tool, at the table's path with or without ``.parquet``, counts as the first write.
-A table takes one writer at a time. Nothing is ever deleted here; ``Table.superseded`` lists what may be.
+
+Small writes are gathered with each other as they pile up, and the whole table is folded only once the changes are half
+its size. Such a folder stands for all writes from the number in its name on. A table takes one writer at a time.
+Nothing is ever deleted here; ``Table.superseded`` lists what may be.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -32,14 +36,23 @@ from feltwork.errors import MissingInputError
 from feltwork.schemas import BOOLEAN, INT, conform, record
 from feltwork.sources import paths
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)-(.+)")
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert|fold|appends|upserts)-(.+)")
+_DELIVERED, _WHOLE, _REPLACING = ("full", "append", "upsert"), ("full", "fold"), ("upsert", "upserts")
 
 
 class _Write(NamedTuple):
+    """Write ``number``, which stands for the writes from number ``first`` on. Only a delivered one has a label."""
+
+    number: int
+    first: int
     kind: str
     label: str | None
     folder: str
 
+    @property
+    def version(self) -> str:
+        return f"{self.number}.{uuid.uuid5(uuid.NAMESPACE_OID, self.label or '').hex[:8]}"
+
 
 def new_label() -> str:
     """A label that no earlier write has."""
@@ -60,13 +73,13 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 @dataclass(frozen=True)
 class Table:
-    """The table at ``path``. Upserts replace rows by ``key`` and are folded in after every ``fold_after`` of them."""
+    """The table at ``path``. Upserts replace rows by ``key``, and every ``gather_after`` like writes become one."""
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    fold_after: int = 32
+    gather_after: int = 16
 
     def __post_init__(self) -> None:
         if set(self.path) & set("*?[]{}\\"):
@@ -77,12 +90,12 @@ class Table:
         return bool(self._writes())
 
     def labels(self) -> list[str | None]:
-        """The labels of the completed writes, oldest first."""
-        return [write.label for write in self._writes()]
+        """The labels of the writes that the current rows are made of, oldest first. Replacing the table ends them."""
+        return [write.label for write in _deliveries(self._writes())]
 
-    def origin(self) -> str | None:
-        """The label of the write that the current rows start from."""
-        return next((write.label for write in _live(self._writes())), None)
+    def version(self, before: str | None = None) -> str:
+        """A name for the current rows, or for those from just before the write labelled ``before``."""
+        return next((write.version for write in reversed(_deliveries(self._writes(before)))), "none")
 
     def check(self) -> None:
         """Raise a ``SchemaError`` if the table began as plain Parquet that lacks the declared schema."""
@@ -97,100 +110,156 @@ class Table:
 
     def read_or_empty(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the write labelled ``before``. A missing table has none."""
-        writes = self._writes()
-        labels = [write.label for write in writes]
-        if before is not None and before in labels:
-            writes = writes[: labels.index(before)]
-        return self._rows(writes)
+        return self._rows(self._writes(before))
 
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        return self._rows([write for write in self._writes() if write.kind == "append" and write.label == label])
+        return self._rows([w for w in _deliveries(self._writes()) if (w.kind, w.label) == ("append", label)])
+
+    def split_at(self, version: str) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of an earlier ``version`` and those appended since; None if anything else has happened since."""
+        writes = self._writes()
+        reached = {"none": -1, **{write.version: write.number for write in _deliveries(writes)}}.get(version)
+        if reached is None or any(w.kind in ("full", *_REPLACING) for w in writes if w.number > reached):
+            return None
+        return self._rows([w for w in writes if w.number <= reached]), self._rows([w for w in writes if w.first > reached])
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows`` the whole table."""
-        label = label or new_label()
-        if label not in self.labels():
-            self._write(conform(rows, self.schema, self.path), "full", label, partition_by)
+        if label is None or label not in self.labels():
+            self._write(conform(rows, self.schema, self.path), "full", label or new_label(), partition_by)
         return self
 
     def append(self, rows: DataFrame, label: str) -> Table:
-        """Add ``rows``, unless a write with this label has been completed before."""
-        if label not in self.labels():
-            self._write(conform(rows, self.schema, self.path), "append", label)
-        return self
+        """Add ``rows``, unless the table already holds a write with this label."""
+        return self._change(conform(rows, self.schema, self.path), "append", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Table:
         """In one step, drop the stored rows whose key occurs in ``rows`` or ``cleared`` and add ``rows``."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        writes, label = self._writes(), label or new_label()
-        if any(write.label == label for write in writes):
-            return self
-        if sum(write.kind == "upsert" for write in _live(writes)) >= self.fold_after:
-            self.replace(self._rows(writes))
         changes = conform(rows, self.schema, self.path)
         if cleared is not None:
             markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._write(changes, "upsert", label)
-        return self
+        return self._change(changes, "upsert", label or new_label())
 
     def superseded(self) -> list[str]:
-        """Folders whose rows a later full write has replaced."""
-        writes = self._writes()
-        return [write.folder for write in writes[: len(writes) - len(_live(writes))] if write.label is not None]
+        """Folders whose rows a later write has replaced or taken over, oldest first."""
+        live = set(_live(writes := self._writes()))
+        return [write.folder for write in writes if write.number and write not in live]
 
-    def _writes(self) -> list[_Write]:
+    def _writes(self, before: str | None = None) -> list[_Write]:
         names = paths.children(self.spark, self.path)
         writes = []
-        if any(name.endswith(".parquet") or "=" in name for name in names if not _FOLDER_NAME.fullmatch(name)):
-            writes.append(_Write("full", None, self.path))
+        if _plain_parts(names):
+            writes.append(_Write(0, 0, "full", None, self.path))
         elif paths.exists(self.spark, f"{self.path}.parquet"):
-            writes.append(_Write("full", None, f"{self.path}.parquet"))
+            writes.append(_Write(0, 0, "full", None, f"{self.path}.parquet"))
         complete = paths.children_holding(self.spark, self.path, "_SUCCESS") if names else []
         for match in filter(None, map(_FOLDER_NAME.fullmatch, complete)):
-            writes.append(_Write(match[2], unquote(match[3]), paths.join(self.path, match[0])))
-        return writes
+            number, kind, label = int(match[1]), match[2], unquote(match[3])
+            first = 0 if kind == "full" else number if kind in _DELIVERED else int(label)
+            writes.append(_Write(number, first, kind, label if kind in _DELIVERED else None, paths.join(self.path, match[0])))
+        stop = next((write for write in _deliveries(writes) if before is not None and write.label == before), None)
+        return writes[: writes.index(stop)] if stop else writes
+
+    def _change(self, rows: DataFrame, kind: str, label: str) -> Table:
+        writes = self._writes()
+        if all(write.label != label for write in _deliveries(writes)):
+            self._tidy(_live(writes))
+            self._write(rows, kind, label)
+        return self
+
+    def _tidy(self, live: list[_Write]) -> None:
+        """Gather the latest writes once enough of them stand for similarly many, so a row is rewritten rarely."""
+        changes = [write for write in live if write.kind not in _WHOLE]
+        spans = [write.number - write.first + 1 for write in reversed(changes)]
+        alike = len(list(takewhile(lambda span: span < spans[0] * self.gather_after, spans)))
+        if alike < self.gather_after:
+            return
+        changed, stored = (sum(paths.size(self.spark, write.folder) for write in part) for part in (changes, live))
+        if any(write.kind in _REPLACING for write in changes) and 2 * changed >= stored - changed:
+            self._write(self._rows(live), "fold", "0")
+            return
+        run = changes[-alike:]
+        rows, kind = self._surviving(self._scan(run), run).withColumn("_cleared", F.lit(False)), "appends"
+        if any(write.kind in _REPLACING for write in run):
+            markers = self._latest_upserts(run).withColumn("_cleared", F.lit(True))
+            rows, kind = rows.unionByName(markers, allowMissingColumns=True), "upserts"
+        self._write(rows.hint("rebalance"), kind, str(run[0].first))
+        self._tidy(_live(self._writes()))
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
         started = filter(None, map(_FOLDER_NAME.fullmatch, paths.children(self.spark, self.path)))
         number = 1 + max((int(match[1]) for match in started), default=0)
-        if kind != "full" and self.key:
+        if kind in ("append", "upsert") and self.key:
             rows = rows.withColumn("_write", F.lit(number))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = paths.join(self.path, f"{number:08d}-{kind}-{quote(label, safe='')}")
         writer.parquet(folder, partitionBy=list(partition_by))
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
+        """Stored changes. ``_cleared`` is true for a bare key, and false for a gathered row, which replaces nothing."""
         stored = record(self.schema, _write=INT, _cleared=BOOLEAN)
         return self.spark.read.schema(stored).parquet(*(write.folder for write in writes))
 
-    def _base(self, writes: list[_Write]) -> DataFrame:
-        if not writes or writes[0].kind != "full":
+    def _base(self, live: list[_Write]) -> DataFrame:
+        if not live or live[0].kind not in _WHOLE:
             return empty_table(self.spark, self.schema)
-        if writes[0].label is None:
-            return conform(self.spark.read.parquet(writes[0].folder), self.schema, writes[0].folder)
-        return self.spark.read.schema(self.schema).parquet(writes[0].folder)
+        if live[0].number:
+            return self.spark.read.schema(self.schema).parquet(live[0].folder)
+        if live[0].folder != self.path:
+            return conform(self.spark.read.parquet(live[0].folder), self.schema, live[0].folder)
+        parts = [paths.join(self.path, name) for name in _plain_parts(paths.children(self.spark, self.path))]
+        reader = self.spark.read.option("basePath", self.path)
+        # A partition folder's name has no type of its own, so only the columns inside the files are checked for theirs.
+        in_files = self.spark.read.parquet(*parts, recursiveFileLookup=True)
+        in_folders = set(reader.parquet(*parts).columns) - set(in_files.columns)
+        conform(in_files, StructType([field for field in self.schema if field.name not in in_folders]), self.path)
+        return reader.schema(self.schema).parquet(*parts).select(*self.schema.names)
+
+    def _latest_upserts(self, writes: list[_Write]) -> DataFrame:
+        replacing = self._scan([write for write in writes if write.kind in _REPLACING])
+        return replacing.where("_cleared IS NOT false").groupBy(*self.key).agg(F.max("_write").alias("_write"))
+
+    def _surviving(self, rows: DataFrame, writes: list[_Write]) -> DataFrame:
+        """The real ``rows`` that no later upsert among ``writes`` replaces."""
+        rows = rows.where("_cleared IS NOT true")
+        if not any(write.kind in _REPLACING for write in writes[1:]):
+            return rows
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in self.key]
+        older = F.coalesce("stored._write", F.lit(0)) < F.col("latest._write")
+        return rows.alias("stored").join(self._latest_upserts(writes[1:]).alias("latest"), [*same_key, older], "left_anti")
 
     def _rows(self, writes: list[_Write]) -> DataFrame:
         live = _live(writes)
-        rows = self._base(live)
-        changes = [write for write in live if write.kind != "full"]
+        rows, changes = self._base(live), [write for write in live if write.kind not in _WHOLE]
         if not changes:
             return rows
-        rows = rows.unionByName(self._scan(changes).where(F.col("_cleared").isNull()), allowMissingColumns=True)
-        upserts = [write for write in live[1:] if write.kind == "upsert"]
-        if upserts:
-            latest = self._scan(upserts).groupBy(*self.key).agg(F.max("_write").alias("_write"))
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in self.key]
-            older = F.coalesce("stored._write", F.lit(0)) < F.col("latest._write")
-            rows = rows.alias("stored").join(latest.alias("latest"), [*same_key, older], "left_anti")
-        return rows.drop("_write", "_cleared")
+        rows = rows.unionByName(self._scan(changes), allowMissingColumns=True)
+        return self._surviving(rows, live).drop("_write", "_cleared")
+
+
+def _plain_parts(names: list[str]) -> list[str]:
+    """The files and partition folders that another tool has written."""
+    visible = (name for name in names if not _FOLDER_NAME.fullmatch(name) and not name.startswith("."))
+    return [name for name in visible if name.endswith(".parquet") or "=" in name]
+
+
+def _deliveries(writes: list[_Write]) -> list[_Write]:
+    """The last full write and the appends and upserts after it, gathered or not."""
+    start = max((place for place, write in enumerate(writes) if write.kind == "full"), default=0)
+    return [write for write in writes[start:] if write.kind in _DELIVERED]
 
 
 def _live(writes: list[_Write]) -> list[_Write]:
-    return writes[max((place for place, write in enumerate(writes) if write.kind == "full"), default=0) :]
+    """The writes that no later one stands for."""
+    live = []
+    for write in reversed(writes):
+        if not live or write.number < live[-1].first:
+            live.append(write)
+    return live[::-1]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

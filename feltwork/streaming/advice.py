@@ -19,7 +19,7 @@ from feltwork.sources.catalog import BY_STAGE, TableSpec
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import Table
-from feltwork.streaming.runner import start, keyed_state
+from feltwork.streaming.runner import Source, keyed_state, start
 
 _PAIRING = record(request_id=LONG, reply_id=LONG, snapshot_id=LONG, wait_seconds=DOUBLE)
 
@@ -65,15 +65,17 @@ def stream_opponent_lookup(
 
 
 def _pairs(requests: DataFrame, replies: DataFrame, window_seconds: int, salts: int) -> DataFrame:
-    """Join both streams by snapshot, period of time and salt, so that a busy snapshot is not one key of the state."""
+    """Join both streams by snapshot, period of time and two salts, so that a busy snapshot is no one key of the state."""
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_id"), F.lit(salts)))
+        return rows.withColumn(f"{other}_salt", F.explode(F.lit(list(range(salts)))))
+
     period = max(2 * window_seconds, 1)
     first, last = (period_number(add_seconds("received_at", by), period) for by in (-window_seconds, window_seconds))
-    asked = requests.withColumns(
-        {"period": period_number("asked_at", period), "salt": F.pmod(F.hash("request_id"), F.lit(salts))}
-    )
-    offered = replies.withColumn("period", F.explode(F.sequence(first, last)))
-    offered = offered.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    near = asked.join(offered, ["snapshot_id", "period", "salt"])
+    asked = salted(requests.withColumn("period", period_number("asked_at", period)), "request", "reply")
+    offered = salted(replies.withColumn("period", F.explode(F.sequence(first, last))), "reply", "request")
+    near = asked.join(offered, ["snapshot_id", "period", "request_salt", "reply_salt"])
     timed = near.withColumn("wait_seconds", seconds_between("asked_at", "received_at"))
     return timed.where(F.abs("wait_seconds") <= window_seconds).select(*_PAIRING.names)
 
@@ -83,14 +85,15 @@ def stream_request_reply_join(
     replies: DataFrame,
     table_dir: str,
     window_seconds: int = 60,
-    salts: int = 8,
+    salts: int = 4,
     state_partitions: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``request_pairs`` each request and reply of one snapshot within ``window_seconds`` of each other.
 
     A request is in ``unanswered_requests`` from its arrival until its first pair, however late that comes. The
-    requests of one snapshot and minute are spread over ``salts`` keys, and each reply is kept under all of them.
+    requests and replies of one snapshot and period meet in a grid of ``salts`` by ``salts`` keys, so that each key
+    holds only a share of either.
     """
     spark = requests.sparkSession
     asked = _first_arrivals(requests, "request_id", "snapshot_id", "asked_at")
@@ -111,17 +114,17 @@ def stream_request_reply_join(
 
 
 def stream_advise_screenshots(
-    screenshots: DataFrame,
+    screenshots: Source,
     assistant: Assistant,
     table_dir: str,
     template: str = templates.QUICK_ADVICE,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append advice or an error for each new PNG to ``screenshot_advice``, never asking twice about one picture."""
-    schema = record(screenshots.select("snapshot_id", "path").schema, advice=STRING, error=STRING)
-    stored = Table(screenshots.sparkSession, join(table_dir, "screenshot_advice"), schema)
 
     def store(batch: DataFrame, label: str) -> None:
+        schema = record(batch.select("snapshot_id", "path").schema, advice=STRING, error=STRING)
+        stored = Table(batch.sparkSession, join(table_dir, "screenshot_advice"), schema)
         if label not in stored.labels():
             stored.append(screenshot_advice(batch, assistant, table_dir, template), label)
 

@@ -20,7 +20,7 @@ from feltwork.plans.deliveries import append_hand_logs, update_by_stage
 from feltwork.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from feltwork.sources.catalog import TableSpec
 from feltwork.sources.scratch import materialize
-from feltwork.streaming.runner import start
+from feltwork.streaming.runner import Source, start
 
 _HOUR = record(table_name=STRING, hour_start=TIMESTAMP)
 
@@ -46,17 +46,17 @@ PLAYER_SESSIONS = TableSpec(
 )
 
 
-def ingest_stream(logs: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
+def ingest_stream(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving file's rows to ``action_log``, and its broken hands to ``rejected_hands``."""
     return start(logs, lambda batch, label: append_hand_logs(batch, table_dir, label), table_dir, "action_log", every)
 
 
-def stream_by_stage(logs: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
+def stream_by_stage(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Do what ``ingest_stream`` does, and also keep ``by_stage`` equal to a rebuild. Run one or the other."""
     return start(logs, lambda batch, label: update_by_stage(batch, table_dir, label), table_dir, "action_log", every)
 
 
-def stream_unique_hands(logs: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
+def stream_unique_hands(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each accepted hand to ``unique_hands`` the first time that its exact text is seen."""
 
     def store(batch: DataFrame, label: str) -> None:
@@ -70,7 +70,7 @@ def stream_unique_hands(logs: DataFrame, table_dir: str, every: str | None = Non
     return start(logs, store, table_dir, UNIQUE_HANDS.name, every)
 
 
-def stream_table_activity(logs: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
+def stream_table_activity(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep ``table_activity``, the exact hands, flops, players and largest win of each table in each hour."""
 
     def store(batch: DataFrame, label: str) -> None:
@@ -83,7 +83,7 @@ def stream_table_activity(logs: DataFrame, table_dir: str, every: str | None = N
 
 
 def stream_player_sessions(
-    logs: DataFrame, table_dir: str, gap_seconds: int = SESSION_GAP_SECONDS, every: str | None = None
+    logs: Source, table_dir: str, gap_seconds: int = SESSION_GAP_SECONDS, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``player_sessions``, replacing the sittings that a later file extends or joins."""
 

@@ -4,71 +4,124 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feltwork import schemas
+from feltwork.operators.manifest import new_files
 from feltwork.session import setting
-from feltwork.sources.folders import ANY_NAME_OPTIONS, BINARY_FILE, as_logs, named_files, with_hero
-from feltwork.sources.paths import join
-from feltwork.sources.scratch import scratch_scope
+from feltwork.sources import folders, paths
+from feltwork.sources.scratch import materialize, scratch_scope
+from feltwork.sources.tables import empty_table
+
+Store = Callable[[DataFrame, str], object]
 
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+@dataclass(frozen=True)
+class WatchedFolder:
+    """The files that arrive whole in a flat folder, whatever their names and sizes, as the source of a stream.
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    Spark's file source would skip some names and keep all the others in the driver. Instead, the names that a listing
+    adds go into a ledger beside the checkpoint, the stream reads that ledger, and ``read`` fetches each batch's files.
+    With ``skip_uploads``, a name that starts with ``.`` or ``_`` is taken for an upload in progress and left alone.
+    """
 
+    spark: SparkSession
+    folder: str
+    read: Callable[[DataFrame], DataFrame]
+    files_per_batch: int | None = None
+    skip_uploads: bool = False
 
-def _watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None) -> DataFrame:
-    # Unless told otherwise, Spark spends a whole task on looking up each file of a batch.
-    if spark.conf.get(_LOOKUP_TASKS, None) is None:
-        spark.conf.set(_LOOKUP_TASKS, max(spark.sparkContext.defaultParallelism, 16))
-    reader = _reader(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
-    return named_files(reader.options(pathGlobFilter=pattern, **ANY_NAME_OPTIONS).load(str(folder)))
+    def announce(self, ledger: str) -> None:
+        """Add the new files to the ledger. After a stop halfway, the next call adds the rest."""
+        if not paths.exists(self.spark, ledger):
+            empty_table(self.spark, schemas.LOG_MANIFEST).write.parquet(ledger)
+        with scratch_scope(self.spark):
+            listing = folders.list_log_files(self.spark, self.folder)
+            complete = listing.where(~F.col("path").rlike(r"^[._]|\._COPYING_$")) if self.skip_uploads else listing
+            arrived = materialize(new_files(complete, self.spark.read.schema(listing.schema).parquet(ledger)))
+            if not arrived.isEmpty():
+                arrived.write.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(ledger, mode="append")
 
 
-def watch_logs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``(path, modified, text)`` with each file that arrives whole in ``folder``.
+Source = DataFrame | WatchedFolder
 
-    A name that starts with ``.`` or ``_`` marks an upload in progress, which is picked up once it is renamed.
-    """
-    return as_logs(_watch_files(spark, folder, "[!_.]*", files_per_batch))
+
+def watch_logs(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    skip_uploads: bool = False,
+    piece_bytes: int = folders.TASK_BYTES,
+) -> WatchedFolder:
+    """The log files that arrive in ``folder``, read as ``read_log_pieces`` reads them."""
+
+    def read(listing: DataFrame) -> DataFrame:
+        return folders.fetch_log_pieces(listing, folder, piece_bytes)
+
+    return WatchedFolder(spark, folder, read, files_per_batch, skip_uploads)
 
 
-def watch_screenshots(spark: SparkSession, folder: str, hero: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of one player's screenshots, with each PNG that arrives whole in ``folder``."""
-    return with_hero(_watch_files(spark, folder, "[!_.]*.png", files_per_batch), hero)
+def watch_screenshots(
+    spark: SparkSession, folder: str, hero: str, files_per_batch: int | None = None, skip_uploads: bool = False
+) -> WatchedFolder:
+    """The PNG files that arrive in ``folder``, as one player's screenshots."""
+
+    def read(listing: DataFrame) -> DataFrame:
+        return folders.with_hero(folders.fetch_screenshots(listing, folder), hero)
+
+    return WatchedFolder(spark, folder, read, files_per_batch, skip_uploads)
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of each Parquet file that arrives in ``folder``."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(str(folder))
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE).schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def start(
-    stream: DataFrame, store: Callable[[DataFrame, str], object], table_dir: str, name: str, every: str | None
-) -> StreamingQuery:
+def start(source: Source, store: Store, table_dir: str, name: str, every: str | None) -> StreamingQuery:
     """Call ``store(batch, label)`` for each batch, keeping the checkpoint under ``table_dir``.
 
     A batch that is replayed after a stop has the same label, so labelled writes happen once. With ``every``, such as
     ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
     """
+    checkpoint = paths.join(table_dir, "_checkpoints", name)
+    if isinstance(source, WatchedFolder):
+        source, store = _through_ledger(source, store, f"{checkpoint}_files", keep_looking=bool(every))
 
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(batch.sparkSession):
             store(batch, f"{query_id[:8]}-batch-{number}")
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", join(table_dir, "_checkpoints", name))
+    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def _through_ledger(watched: WatchedFolder, store: Store, ledger: str, keep_looking: bool) -> tuple[DataFrame, Store]:
+    """The stream of a folder's ledger and what to do with its batches. A clock makes every trigger look again."""
+    spark = watched.spark
+    watched.announce(ledger)
+    arrivals = watch_table(spark, ledger, schemas.LOG_MANIFEST, 1 if watched.files_per_batch else None)
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+
+    def fetch_and_store(batch: DataFrame, label: str) -> None:
+        listing = batch.where(F.col("path").isNotNull())
+        if not listing.isEmpty():
+            store(watched.read(listing), label)
+        if keep_looking:
+            watched.announce(ledger)
+
+    return arrivals.unionByName(clock.select("value"), allowMissingColumns=True), fetch_and_store
+
+
 def keyed_state(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
     """A query first started in this block keeps its keyed state in ``count`` partitions, by default one per core.
 

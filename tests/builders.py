@@ -14,42 +14,39 @@ from feltwork import schemas
 START = datetime(2025, 1, 31, 23, 0, tzinfo=timezone.utc)
 
 PLAIN_HAND = """\
-PokerStars Hand #00000000001: Hold'em No Limit ($0.01/$0.02) - 2024/01/01 12:00:00
-Table 'Plain' 6-max Seat #2 is the button
-Seat 1: ash ($1.84 in chips)
-Seat 2: birch ($2.04 in chips)
-Seat 3: cedar ($0.37 in chips)
-Seat 4: doum ($2 in chips)
-Seat 5: elm ($2.25 in chips)
-Seat 6: fir ($0.96 in chips)
-cedar: posts small blind $0.01
-doum: posts big blind $0.02
+PokerStars Hand #00000000001: Hold'em No Limit ($0.05/$0.10) - 2024/01/01 12:00:00
+Table 'Plain' 6-max Seat #6 is the button
+Seat 1: ash ($12.40 in chips)
+Seat 2: birch ($7.15 in chips)
+Seat 3: cedar ($10 in chips)
+Seat 5: doum ($3.30 in chips)
+Seat 6: elm ($15.75 in chips)
+ash: posts small blind $0.05
+birch: posts big blind $0.10
 *** HOLE CARDS ***
-elm: calls $0.02
-ash: folds
-birch: folds
-cedar: calls $0.01
-doum: checks
-*** FLOP *** [Kd 4s 8s]
-cedar: checks
-doum: checks
-elm: bets $0.05
-cedar: calls $0.05
-doum: folds
-*** TURN *** [Kd 4s 8s] [Ts]
-cedar: checks
-elm: checks
-*** RIVER *** [Kd 4s 8s Ts] [3s]
-cedar: checks
-elm: bets $0.12
+Dealt to birch [Jh Th]
 cedar: folds
-Uncalled bet ($0.12) returned to elm
+elm: raises $0.20 to $0.30
+ash: folds
+birch: calls $0.20
+*** FLOP *** [9h 8c 2d]
+birch: checks
+elm: bets $0.40
+birch: raises $0.70 to $1.10
+elm: calls $0.70
+*** TURN *** [9h 8c 2d] [Qc]
+birch: bets $1.60
+elm: calls $1.60
+*** RIVER *** [9h 8c 2d Qc] [5d]
+birch: bets $2.50
+elm: calls $2.50
 *** SHOWDOWN ***
-elm collected $0.16 from pot
+birch: shows [Jh Th]
+elm: shows [Ac Ad]
+birch collected $10.50 from pot
 *** SUMMARY ***
-Total pot $0.16 | Rake $0
-Seat 3: cedar (small blind) folded on the River
-Seat 5: elm collected ($0.16)"""
+Total pot $11.05 | Rake $0.55
+Board [9h 8c 2d Qc 5d]"""
 
 QUIRKY_HAND = """\
 PokerStars Hand #00000000002: Hold'em No Limit ($0.25/$0.50) - 2024/01/01 12:05:00 ET

@@ -3,12 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from feltwork import schemas
 from feltwork.errors import SchemaError
 from feltwork.operators.accounting import true_net_results
 from feltwork.operators.action_log import build_action_log, sourced_log, union_action_logs
-from feltwork.operators.hands import accepted_hands, rejected_hands
+from feltwork.operators.hands import accepted_hands, checked_hands, only_rejected
 from tests.builders import PLAIN_HAND, QUIRKY_HAND, hand, logs
 from tests.compare import assert_rows
 
@@ -22,26 +23,25 @@ def parsed(spark, text: str, *columns: str) -> list[tuple]:
 
 def test_an_ordinary_hand(spark):
     rows = parsed(spark, PLAIN_HAND, *schemas.HEADER.names, "hand", *RUNNING)
-    assert {row[:7] for row in rows} == {("00000000001", "0.01", "0.02", "2024/01/01 12:00:00", "Plain", "2", None)}
+    assert {row[:7] for row in rows} == {("00000000001", "0.05", "0.10", "2024/01/01 12:00:00", "Plain", "6", None)}
     assert [row[7:] for row in rows] == [
-        ("cedar", "SB", 0.37, 0.36, "preflop", 0.01, 1, None, None),
-        ("doum", "BB", 2.00, 1.98, "preflop", 0.03, 2, None, None),
-        ("elm", "UTG", 2.25, 2.23, "preflop", 0.05, 3, None, None),
-        ("ash", "HJ", 1.84, 1.84, "preflop", 0.05, 4, None, None),
-        ("birch", "BTN", 2.04, 2.04, "preflop", 0.05, 5, None, None),
-        ("cedar", "SB", 0.37, 0.35, "preflop", 0.06, 6, None, None),
-        ("doum", "BB", 2.00, 1.98, "preflop", 0.06, 7, None, None),
-        ("cedar", "SB", 0.37, 0.35, "flop", 0.00, 1, None, None),
-        ("doum", "BB", 2.00, 1.98, "flop", 0.00, 2, None, None),
-        ("elm", "UTG", 2.25, 2.18, "flop", 0.05, 3, None, None),
-        ("cedar", "SB", 0.37, 0.30, "flop", 0.10, 4, None, None),
-        ("doum", "BB", 2.00, 1.98, "flop", 0.10, 5, None, None),
-        ("cedar", "SB", 0.37, 0.30, "turn", 0.10, 1, None, None),
-        ("elm", "UTG", 2.25, 2.18, "turn", 0.10, 2, None, None),
-        ("cedar", "SB", 0.37, 0.30, "river", 0.10, 1, None, None),
-        ("elm", "UTG", 2.25, 2.06, "river", 0.22, 2, None, None),
-        ("cedar", "SB", 0.37, 0.30, "river", 0.22, 3, None, None),
-        ("elm", "UTG", 2.25, 2.06, "showdown", 0.22, 1, "elm", 0.16),
+        ("ash", "SB", 12.40, 12.35, "preflop", 0.05, 1, None, None),
+        ("birch", "BB", 7.15, 7.05, "preflop", 0.15, 2, None, None),
+        ("cedar", "UTG", 10.00, 10.00, "preflop", 0.15, 3, None, None),
+        ("elm", "BTN", 15.75, 15.55, "preflop", 0.35, 4, None, None),
+        ("ash", "SB", 12.40, 12.35, "preflop", 0.35, 5, None, None),
+        ("birch", "BB", 7.15, 6.85, "preflop", 0.55, 6, None, None),
+        ("birch", "BB", 7.15, 6.85, "flop", 0.00, 1, None, None),
+        ("elm", "BTN", 15.75, 15.15, "flop", 0.40, 2, None, None),
+        ("birch", "BB", 7.15, 6.15, "flop", 1.10, 3, None, None),
+        ("elm", "BTN", 15.75, 14.45, "flop", 1.80, 4, None, None),
+        ("birch", "BB", 7.15, 4.55, "turn", 3.40, 1, None, None),
+        ("elm", "BTN", 15.75, 12.85, "turn", 5.00, 2, None, None),
+        ("birch", "BB", 7.15, 2.05, "river", 7.50, 1, None, None),
+        ("elm", "BTN", 15.75, 10.35, "river", 10.00, 2, None, None),
+        ("birch", "BB", 7.15, 2.05, "showdown", 10.00, 1, None, None),
+        ("elm", "BTN", 15.75, 10.35, "showdown", 10.00, 2, None, None),
+        ("birch", "BB", 7.15, 2.05, "showdown", 10.00, 3, "birch", 10.50),
     ]
 
 
@@ -71,7 +71,7 @@ def test_separators_line_ends_and_markers(spark):
     files["misspelt"] = PLAIN_HAND.replace("SHOWDOWN", "SHOW DOWN")
     rows = sourced_log(accepted_hands(logs(spark, blank=" \n\n\n\xa0", **files)))
     sizes = dict(rows.groupBy("path").count().collect())
-    assert sizes == {**dict.fromkeys(files, 32), "gap2": 33, "misspelt": 17}
+    assert sizes == {**dict.fromkeys(files, 31), "gap2": 32, "misspelt": 16}
 
 
 def test_a_second_roster_line_and_a_line_that_is_both_action_and_collection(spark):
@@ -101,24 +101,31 @@ def test_very_long_lines_and_hands_are_parsed_whole(spark):
 def test_rejection_names_the_first_missing_field(spark):
     broken = {
         "no_hand_id": "just a note",
-        "no_stakes": PLAIN_HAND.replace("($0.01/$0.02)", "($1/$2)"),
+        "no_stakes": PLAIN_HAND.replace("($0.05/$0.10)", "($1/$2)"),
         "no_time": PLAIN_HAND.replace(" - ", " "),
         "no_table": PLAIN_HAND.split("\n")[0],
-        "no_button": PLAIN_HAND.replace("Seat #2", "Seat two"),
+        "no_button": PLAIN_HAND.replace("Seat #6", "Seat six"),
     }
-    found = rejected_hands(logs(spark, sound=PLAIN_HAND, **broken)).select("path", "reason")
+    found = only_rejected(checked_hands(logs(spark, sound=PLAIN_HAND, **broken))).select("path", "reason")
     assert_rows(found, [(reason, reason) for reason in broken])
 
 
-def test_true_results_of_an_ordinary_hand_add_up_to_nothing(spark):
+def test_true_results_of_an_ordinary_hand_lose_just_the_rake(spark):
     results = true_net_results(accepted_hands(logs(spark, a=PLAIN_HAND, copy=PLAIN_HAND))).select("player", "net")
-    nets = {"ash": "0", "birch": "0", "cedar": "-0.07", "doum": "-0.02", "elm": "0.09", "fir": "0"}
+    nets = {"ash": "-0.05", "birch": "5.00", "cedar": "0", "doum": "0", "elm": "-5.50"}
     assert_rows(results, [(player, Decimal(net)) for player, net in nets.items()])
 
 
+def test_an_oversized_figure_counts_in_the_log_and_stops_the_accounts(spark):
+    text = hand("5", f"ash: bets ${10**30}.00", "birch: calls $0.50")
+    assert parsed(spark, text, "pot", "chips") == [(1e30, -1e30), (1e30, 1.5)]
+    with pytest.raises(PySparkException, match=f"{10**16} is too large"):
+        true_net_results(accepted_hands(logs(spark, a=hand("5", f"ash: bets ${10**16}")))).collect()
+
+
 def test_union_keeps_repeats_and_checks_schemas(spark):
     log = build_action_log(logs(spark, a=PLAIN_HAND))
-    assert union_action_logs(spark, log, log.select(*reversed(log.columns))).count() == 36
+    assert union_action_logs(spark, log, log.select(*reversed(log.columns))).count() == 34
     assert union_action_logs(spark).dtypes == log.dtypes
     with pytest.raises(SchemaError, match="action log 2.*pot should be double but is missing"):
         union_action_logs(spark, log, log.drop("pot"))

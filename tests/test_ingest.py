@@ -3,14 +3,15 @@
 import os
 
 import pytest
+from pyspark.errors import PythonException
 
 from feltwork import schemas
 from feltwork.errors import MissingInputError, RejectedRecordError, SchemaError
 from feltwork.operators.hands import split_hands
+from feltwork.operators.profiles import by_stage
 from feltwork.plans import deliveries, file_changes, ingest, profiles
-from feltwork.session import setting
 from feltwork.sources import folders
-from feltwork.sources.catalog import ACTION_LOG, HAND_LOGS, LOG_MANIFEST, REJECTED_HANDS
+from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, HAND_LOGS, REJECTED_HANDS
 from tests.builders import PLAIN_HAND, QUIRKY_HAND, action, at, hand, logs, table
 from tests.compare import assert_rows
 from tests.stops import stopping_before
@@ -37,9 +38,22 @@ def test_large_files_give_the_same_hands_when_read_in_pieces(spark, scrambled_di
     files = HAND_LOGS.read(spark, scrambled_dir).unionByName(logs(spark, far="x" * 70_000 + "\r\r\ry\r\n\r\nz"))
     for file in files.collect():
         (raw / file.path).write_bytes(file.text.encode())
-    with setting(spark, "spark.sql.sources.binaryFile.maxLength", str(piece_bytes)):
-        pieces = folders.read_hand_logs(spark, raw, piece_bytes)
-        assert_rows(split_hands(pieces).drop("modified"), split_hands(files).drop("modified"))
+    pieces = folders.read_log_pieces(spark, raw, piece_bytes)
+    assert_rows(split_hands(pieces).drop("modified", "length"), split_hands(files).drop("modified"))
+
+
+def test_a_file_in_pieces_is_one_row_of_the_manifest(spark, raw, out):
+    size = (raw / "a").write_text("\n\n\n".join([PLAIN_HAND] * 4))
+    file_changes.store_sourced_log(folders.read_log_pieces(spark, raw, piece_bytes=500), out)
+    assert_rows(file_changes.SOURCED_MANIFEST.read(spark, out).select("path", "length"), [("a", size)])
+
+
+def test_a_file_that_changes_after_the_listing_fails_the_read(spark, raw):
+    (raw / "a").write_text("one")
+    files = folders.read_hand_logs(spark, raw)
+    (raw / "a").write_text("another")
+    with pytest.raises(PythonException, match="no longer the file that was listed"):
+        files.collect()
 
 
 def test_only_lower_case_png_files_are_screenshots(spark, raw):
@@ -67,7 +81,9 @@ def test_strict_ingest_quarantines_and_stops(spark, raw, out):
 def test_refresh_notices_an_edit_that_keeps_the_length(spark, raw, out):
     (raw / "a").write_text(hand("1", "ash: folds"))
     assert [ingest.refresh_history(spark, raw, out) for _ in range(2)] == [True, False]
-    assert len(ACTION_LOG.at(spark, out).labels()) == 1
+    ingest.update_manifest(spark, raw, out)
+    assert not ingest.refresh_history(spark, raw, out)
+    assert not ACTION_LOG.at(spark, out).superseded()
     (raw / "a").write_text(hand("2", "ash: folds"))
     assert ingest.refresh_history(spark, raw, out)
     assert hand_ids(ACTION_LOG.read(spark, out)) == ["2"]
@@ -76,7 +92,7 @@ def test_refresh_notices_an_edit_that_keeps_the_length(spark, raw, out):
 def test_a_stopped_refresh_is_redone_even_if_the_folder_changes_back(spark, raw, out):
     ingest.refresh_history(spark, raw, out)
     (raw / "a").write_text(hand("1", "ash: folds"))
-    with stopping_before(LOG_MANIFEST.name):
+    with stopping_before(ingest.INGESTED_FILES.name):
         ingest.refresh_history(spark, raw, out)
     (raw / "a").unlink()
     assert ingest.refresh_history(spark, raw, out)
@@ -121,11 +137,39 @@ def test_a_late_collection_turns_stored_moves_into_winning_ones_once(spark, out)
     delivery = logs(spark, a=hand("1", "ash: raises", "*** SHOWDOWN ***", "ash collected $1 from pot"))
     with stopping_before("by_stage"):
         deliveries.update_by_stage(delivery, out, "march")
-    for _ in range(2):
-        profile = deliveries.update_by_stage(delivery, out, "march")
-    effect = deliveries.delivery_effect(profile, "march").select("stage", "n_hands", "n_raises_won", "status")
-    assert_rows(effect, [("preflop", 1, 2, "updated"), ("showdown", 1, 0, "inserted")])
-    assert ACTION_LOG.read(spark, out).count() == 3
+    for old, new in [("updated", "inserted"), ("unchanged", "unchanged")]:
+        effect = deliveries.update_by_stage(delivery, out, "march").select("stage", "n_hands", "n_raises_won", "status")
+        assert_rows(effect, [("preflop", 1, 2, old), ("showdown", 1, 0, new)])
+    assert ACTION_LOG.read(spark, out).count() == 3 and len(BY_STAGE.at(spark, out).labels()) == 2
+
+
+def test_the_profile_follows_the_log_in_whatever_order_jobs_run(spark, out):
+    def delivery(hand_id: str, move: str = "folds"):
+        return logs(spark, a=hand(hand_id, f"ash: {move}"))
+
+    def update(hand_id: str, name: str, n_hands: int) -> None:
+        profile = deliveries.update_by_stage(delivery(hand_id), out, name).drop("status").collect()
+        assert profile == by_stage(ACTION_LOG.read(spark, out)).collect() and profile[0].n_hands == n_hands
+
+    deliveries.append_hand_logs(delivery("1"), out, "march")
+    profiles.publish_profiles(spark, out)
+    update("1", "march", n_hands=1)
+    deliveries.append_hand_logs(delivery("2"), out, "april")
+    update("3", "may", n_hands=3)
+    assert not BY_STAGE.at(spark, out).superseded()
+    deliveries.merge_new_hands(delivery("1", "raises"), out, "corrections")
+    update("4", "june", n_hands=4)
+
+
+def test_a_merge_takes_the_fullest_then_the_latest_then_the_first_copy(spark, out):
+    def copies(*hands: tuple) -> str:
+        return "\n\n\n".join(hand(hand_id, *(f"ash: {move}" for move in moves)) for hand_id, *moves in hands)
+
+    stored = [action(hand_id, "ash", action="stored") for hand_id in ("1", "1", "01", "01", "4")]
+    ACTION_LOG.at(spark, out).replace(table(spark, stored, schemas.ACTION_LOG))
+    older, newer = copies(("1", "full", "full"), ("2", "old"), ("4",)), copies(("1", "cut"), ("2", "new"), ("2", "later"))
+    merged = deliveries.merge_new_hands(logs(spark, a=older, b=newer), out, "march").read().select("hand_id", "action")
+    assert_rows(merged, [("1", "full"), ("01", "stored")] * 2 + [("2", "new"), ("4", "stored")])
 
 
 def test_jobs_refuse_a_log_that_is_missing_or_has_another_schema(spark, out):
@@ -143,4 +187,4 @@ def test_a_rerun_after_a_stop_completes_all_three_tables(spark, raw, out):
     with stopping_before("by_stage"):
         profiles.logs_to_profiles(spark, raw, out)
     sizes = profiles.logs_to_profiles(spark, raw, out)
-    assert_rows(sizes, [("action_log", 32, 17), ("stages_reached", 10, 12), ("by_stage", 21, 15)])
+    assert_rows(sizes, [("action_log", 31, 17), ("stages_reached", 9, 12), ("by_stage", 20, 15)])

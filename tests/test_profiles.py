@@ -20,11 +20,10 @@ def test_facts(actions):
     assert_rows(
         player_hand_facts(actions).select("player", "seat", "max_stage", *counts, *outcome),
         [
-            ("ash", "HJ", "preflop", 1, 0, 0, 0, 0, 0.0, 0.0, 0, 0, 1),
-            ("birch", "BTN", "preflop", 1, 0, 0, 0, 0, 0.0, 0.0, 0, 0, 1),
-            ("cedar", "SB", "river", 1, 3, 2, 0, 0, 0.07, 0.0, 0, 1, 0),
-            ("doum", "BB", "flop", 1, 2, 0, 0, 0, 0.02, 0.0, 0, 1, 0),
-            ("elm", "UTG", "river", 0, 1, 1, 2, 0, 0.19, 0.16, 1, 0, 0),
+            ("ash", "SB", "preflop", 1, 0, 0, 0, 0, 0.05, 0.0, 0, 1, 0),
+            ("birch", "BB", "river", 0, 1, 1, 2, 1, 5.10, 10.5, 1, 0, 0),
+            ("cedar", "UTG", "preflop", 1, 0, 0, 0, 0, 0.0, 0.0, 0, 0, 1),
+            ("elm", "BTN", "river", 0, 0, 3, 1, 1, 5.40, 0.0, 0, 1, 0),
             ("oak", "BB", "flop", 0, 0, 0, 1, 1, 5.25, 6.0, 1, 0, 0),
             ("red pine", "BTN", "flop", 0, 0, 2, 0, 1, 4.25, 0.0, 0, 1, 0),
             ("yew", "BB", "preflop", 1, 0, 1, 0, 0, 0.25, 0.0, 0, 1, 0),
@@ -52,6 +51,10 @@ def test_by_stage(actions):
 
 
 def test_a_repeated_hand_doubles_moves_but_not_hands(actions):
-    twice = actions.union(actions).where("player = 'elm'")
-    assert_rows(stages_reached(player_hand_facts(twice)), [("elm", "river", "UTG", 1, 1, 0, 0, 0, 2, 2, 4, 0)])
+    twice = actions.union(actions).where("player = 'birch'")
+    assert_rows(stages_reached(player_hand_facts(twice)), [("birch", "river", "BB", 1, 1, 0, 0, 0, 2, 2, 4, 2)])
     assert_rows(by_stage(twice).where("stage = 'river'").select("n_hands", "n_bets", "n_bets_won"), [(1, 2, 2)])
+
+
+def test_an_investment_is_free_of_binary_noise(actions):
+    assert player_hand_facts(actions).where("player = 'ash'").first().hand_invest == 0.05 != 12.40 - 12.35

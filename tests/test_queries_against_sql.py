@@ -37,6 +37,7 @@ STATEMENTS = {
     maintenance.update_by_stage: maintenance_sql.UPDATED_BY_STAGE,
     maintenance.compact_action_log: maintenance_sql.COMPACTION_REPORT,
     maintenance.audit_action_log: maintenance_sql.AUDIT_FINDINGS,
+    maintenance.export_plain_tables: maintenance_sql.EXPORTED_COLUMNS,
     profiles.stages_reached: profiles_sql.STAGES_REACHED,
     profiles.by_stage: profiles_sql.BY_STAGE,
     profiles.build_stages_reached: profiles_sql.STAGES_REACHED,

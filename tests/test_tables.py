@@ -1,16 +1,19 @@
 """Stored tables and scratch space."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from feltwork.errors import MissingInputError, SchemaError
+from feltwork.errors import FeltworkError, MissingInputError, SchemaError
 from feltwork.schemas import LONG, STRING, record
 from feltwork.sources import paths
+from feltwork.sources.exports import export_parquet
 from feltwork.sources.scratch import materialize, scratch_scope, shared_folder
 from feltwork.sources.tables import Table, read_table, write_table
 from tests.builders import table
@@ -25,7 +28,7 @@ def scores(spark, *rows):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return Table(spark, str(tmp_path / "my scores"), SCORES, key=["name"], fold_after=2)
+    return Table(spark, str(tmp_path / "my scores"), SCORES, key=["name"], gather_after=3)
 
 
 def test_a_missing_table(stored):
@@ -71,6 +74,46 @@ def test_upserts_replace_and_clear_keys_across_a_fold(spark, stored):
     assert all(Path(folder).is_dir() for folder in stored.superseded())
 
 
+def test_small_writes_are_gathered_without_rewriting_a_large_base(spark, stored):
+    base = spark.range(30_000).selectExpr("md5(string(id)) AS name", "id AS score")
+    stored.replace(base.unionByName(scores(spark, ("a", -1))))
+    chance, expected = random.Random(0), [("a", -1)]
+    for number in range(11):
+        name, gone = chance.sample(["a", "b", "c", "d", None], 2)
+        if number % 3 == 1:
+            stored.upsert(scores(spark, (name, number)), str(number), cleared=scores(spark, (gone, 0)))
+            expected = [row for row in expected if row[0] not in (name, gone)]
+        else:
+            stored.append(scores(spark, (name, number)), str(number))
+        expected.append((name, number))
+    rows = stored.append(scores(spark, ("again", 0)), "0").read()
+    assert_rows(rows.exceptAll(base), expected)
+    folders = {Path(file).parent.name for file in rows.inputFiles()}
+    assert rows.count() == 30_000 + len(expected) and len(folders) <= 4 and min(folders).startswith("00000001-full")
+
+
+def test_replacing_a_table_lets_a_label_be_applied_again(spark, stored):
+    for _ in range(2):
+        stored.replace(scores(spark, ("ash", 1))).append(scores(spark, ("elm", 2)), "march")
+        assert_rows(stored.read(), [("ash", 1), ("elm", 2)])
+
+
+@pytest.mark.parametrize("column", SCORES.names)
+def test_partitioned_plain_parquet_can_be_extended(spark, stored, column):
+    scores(spark, ("007", 1), (None, 2)).write.parquet(stored.path, partitionBy=column)
+    assert_rows(stored.append(scores(spark, ("elm", 3)), "march").read(), [("007", 1), (None, 2), ("elm", 3)])
+
+
+def test_an_export_is_plain_and_keeps_nothing_of_the_one_before(spark, tmp_path):
+    folder = tmp_path / "scores.parquet"
+    for rows, parts in [([("ash", n) for n in range(9)], 3), ([("elm", None)] * 2, 1), ([], 1)]:
+        assert_rows(export_parquet(scores(spark, *rows).repartition(parts), str(folder)), rows)
+        assert_rows([tuple(row.values()) for row in pq.read_table(folder).to_pylist()], rows)
+    (folder / "notes.txt").write_text("not from an export")
+    with pytest.raises(FeltworkError, match="other than an earlier export"):
+        export_parquet(scores(spark), str(folder))
+
+
 def test_plain_parquet_is_checked_and_can_be_extended(spark, stored):
     scores(spark, ("ash", 1), ("elm", 2)).write.parquet(stored.path)
     with pytest.raises(SchemaError, match="score should be string but is bigint"):
