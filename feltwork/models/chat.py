@@ -7,6 +7,7 @@ call and returns the answer's text, or None if it has none. A call is a dict wit
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import json
 import os
@@ -15,8 +16,11 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from types import CodeType
 from typing import Any
 
+from feltwork.functions.png import from_png
+
 Call = Mapping[str, Any]
 ChatClient = Callable[[Call], str | None]
 ChatModel = Callable[[], ChatClient]
@@ -24,6 +28,21 @@ ChatModel = Callable[[], ChatClient]
 _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
+def _code_digest(code: CodeType) -> str:
+    def spelt(constant: object) -> object:
+        if isinstance(constant, CodeType):
+            return _code_digest(constant)
+        return sorted(map(repr, constant)) if isinstance(constant, frozenset) else constant
+
+    return hashlib.sha256(repr((code.co_code, code.co_names, *map(spelt, code.co_consts))).encode()).hexdigest()
+
+
+def model_identity(model: ChatModel) -> str:
+    """What tells a model from others: its class or, for a function, its code, and its ``identity`` if it has one."""
+    kind = _code_digest(model.__code__) if hasattr(model, "__code__") else type(model).__qualname__
+    return f"{kind} {getattr(model, '__qualname__', '')} {getattr(model, 'identity', '')}"
+
+
 @dataclass(frozen=True)
 class HostedModel:
     """A chat-completions endpoint. Executors read the key from their environment, so it is never part of a plan."""
@@ -34,6 +53,11 @@ class HostedModel:
     retries: int = 3
     first_pause_seconds: float = 1.0
 
+    @property
+    def identity(self) -> str:
+        """Another key or more patience gives the same model; another address does not."""
+        return self.url
+
     def __call__(self) -> ChatClient:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
@@ -73,6 +97,19 @@ class DigestModel:
         return digest
 
 
+@dataclass(frozen=True)
+class PixelDigestModel:
+    """For dry runs on shots that the library took: answers with the MD5 of the prompt, a line feed and the pixels."""
+
+    def __call__(self) -> ChatClient:
+        return self._answer
+
+    def _answer(self, call: Call) -> str:
+        prompt, image = json.loads(call["request"])["messages"][0]["content"]
+        picture = from_png(base64.b64decode(image["image_url"]["url"].partition(",")[2]))
+        return hashlib.md5(f"{prompt['text']}\n".encode() + picture.tobytes(), usedforsecurity=False).hexdigest()
+
+
 @dataclass(frozen=True)
 class ReplayModel:
     """For backtests: answers with the reply that was recorded earlier and travels with the call in ``column``."""

@@ -3,8 +3,8 @@
 The loop is sequential, yet one stream may be far too long for one task. So a stream is cut into slices that all
 start at once, each guessing that it begins on the whole screen. A tracker soon forgets how it started, because it
 either locks on to the same box or gives up. A slice whose guess differs from the true end of the slice before it is
-run again, and calls the detector only until it rejoins its earlier path. This repeats until every border agrees,
-so the result is exactly that of one sequential pass.
+run again, and calls the detector only until it rejoins its earlier path. Where it never does, later repairs run on
+through ever more slices. This ends when every border agrees, so the result is exactly that of one sequential pass.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from feltwork import schemas
 from feltwork.functions.pixels import as_rgb, cut
 from feltwork.models.detectors import Detect, Detector
-from feltwork.operators.frames import CORNERS, FRAME, distinct_frames, is_valid_frame
+from feltwork.operators.frames import CORNERS, FRAME, is_valid_frame
 from feltwork.operators.ordered import SLICE
 from feltwork.operators.tracking import EXTRA_HEIGHT, EXTRA_WIDTH, LEAD, STREAMS, Rules
 from feltwork.operators.workers import Record, map_records
@@ -36,6 +36,10 @@ _STATE = ArrayType(INT)
 # A seed is a row without a picture that only says where its stream stands.
 _SEED = record(schemas.FRAME_KEY, record(**{SLICE: INT}), is_seed=BOOLEAN, after=_STATE)
 
+# A run is one or more consecutive slices that a task follows without a new guess. It has the first one's number.
+_RUNS = record(**{SLICE: INT}, run=INT)
+_RUN_GROWTH = 16
+
 # Only the stream that leads a slice can have begun in another, so only its pictures are kept for a rerun.
 _TRACE = record(_SEED, leads=BOOLEAN, before=_STATE, hit=BOOLEAN, weight=LONG, height=INT, width=INT, pixels=BINARY)
 
@@ -56,12 +60,12 @@ def _advance(state: list[int], frame: Record, detect: Detect, rules: Rules) -> R
 
 
 def _follow(detector: Detector, rules: Rules, frames: Iterator[Record]) -> Iterator[Record]:
-    """Run the loop over sorted slices. A frame that was traced from the same state before is not searched again."""
+    """Run the loop over sorted runs. A frame that was traced from the same state before is not searched again."""
     detect = detector()
-    for _, in_slice in groupby(frames, itemgetter(SLICE)):
-        for place, (_, stream) in enumerate(groupby(in_slice, itemgetter("stream_id"))):
+    for _, in_run in groupby(frames, itemgetter("run")):
+        for place, (_, stream) in enumerate(groupby(in_run, itemgetter("stream_id"))):
             state = None
-            for frame in stream:
+            for frame in (next(copies) for _, copies in groupby(stream, itemgetter("frame_no"))):
                 keep_pixels = place == 0 and "before" not in frame
                 if not frame["is_seed"]:
                     state = state or [0, 0, frame["width"], frame["height"], 0]
@@ -71,8 +75,8 @@ def _follow(detector: Detector, rules: Rules, frames: Iterator[Record]) -> Itera
                 yield {**frame, "leads": place == 0, "pixels": frame["pixels"] if keep_pixels else None}
 
 
-def _trace(sliced: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
-    ordered = sliced.sortWithinPartitions(SLICE, *FRAME)
+def _trace(runs: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
+    ordered = runs.sortWithinPartitions("run", *FRAME)
     return map_records(ordered, partial(_follow, detector, rules), _TRACE)
 
 
@@ -93,13 +97,26 @@ def _leading(slices: Iterable[int]) -> Column:
     return F.col("leads") & F.col(SLICE).isin(*slices)
 
 
+def _runs(ends: dict[int, tuple[Row, Row]], corrections: dict[int, Row], length: int) -> list[tuple[int, int]]:
+    """``(slice, run)`` for up to ``length`` slices from each correction, as far as they continue its stream."""
+    members, run, left = [], None, 0
+    for number in sorted(ends):
+        if number in corrections:
+            run, left = number, length
+        if left and ends[number][0].stream_id == corrections[run].stream_id:
+            members.append((number, run))
+            left -= 1
+    return members
+
+
 def _repaired(guessed: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
     """The trace once every slice starts where the one before it ended."""
-    ends, reruns, latest = _ends(guessed), [], {}
+    spark, ends, reruns, latest = guessed.sparkSession, _ends(guessed), [], {}
     while corrections := _corrections(ends):
         seeds = [(last.stream_id, last.frame_no, number, True, last.after) for number, last in corrections.items()]
-        stale = guessed.where(_leading(corrections)).unionByName(small_table(guessed.sparkSession, seeds, _SEED), True)
-        spread = stale.repartition(2 * len(corrections) - 1, SLICE)
+        runs = _runs(ends, corrections, _RUN_GROWTH ** len(reruns))
+        stale = guessed.where(_leading(dict(runs))).unionByName(small_table(spark, seeds, _SEED), True)
+        spread = stale.join(F.broadcast(small_table(spark, runs, _RUNS)), SLICE).repartition(2 * len(seeds) - 1, "run")
         reruns.append(materialize(_trace(spread, detector, rules).where(~F.col("is_seed"))))
         for number, (first, last) in _ends(reruns[-1]).items():
             old_last = ends[number][1]
@@ -122,12 +139,11 @@ def track_table_in_frames(
 
     ``resume_from`` may hold, for any stream, the last row of an earlier result whose frames all precede these.
     """
-    pictures = distinct_frames(frames.where(is_valid_frame()).select(*FRAME, "height", "width", "pixels"))
-    pictures = pictures.withColumn("is_seed", F.lit(False))
+    pictures = frames.where(is_valid_frame()).select(*FRAME, "height", "width", "pixels", F.lit(False).alias("is_seed"))
     if resume_from is not None:
         pictures = pictures.unionByName(_seeds(resume_from, rules), allowMissingColumns=True)
-    guessed = materialize(_trace(STREAMS.spread(pictures), detector, rules))
-    trace = _repaired(guessed, detector, rules) if len(guessed.inputFiles()) > 1 else guessed.drop(SLICE)
+    guessed = materialize(_trace(STREAMS.spread(pictures).withColumn("run", F.col(SLICE)), detector, rules))
+    trace = STREAMS.mark_spanning(_repaired(guessed, detector, rules))
     counted = STREAMS.running_sum(trace, {"misses": F.col("weight")}, restart=F.col("hit"))
     region = (F.col("after")[place].alias(corner) for place, corner in enumerate(CORNERS))
     return counted.where(~F.col("is_seed")).select(*FRAME, "hit", "misses", *region)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feltwork import schemas
 from feltwork.functions.pixels import as_array, as_rgb, cut
 from feltwork.models.detectors import Box, Detector
+from feltwork.operators.joins import flag_possible_members
 from feltwork.operators.workers import Record, map_records
 from feltwork.schemas import BINARY, INT, LONG, STRING, record
 
@@ -41,8 +42,11 @@ def is_valid_frame() -> Column:
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row for each frame, however often it was sent."""
-    return frames.dropDuplicates(FRAME)
+    """One row for each frame, however often it was sent. Only the pixels of likely resent frames are shuffled."""
+    resent = frames.groupBy(*FRAME).count().where(F.col("count") > 1)
+    flagged = flag_possible_members(frames, resent, F.xxhash64(*FRAME), "maybe_resent")
+    once, maybe_more = flagged.where(~F.col("maybe_resent")), flagged.where("maybe_resent")
+    return once.unionByName(maybe_more.dropDuplicates(FRAME)).drop("maybe_resent")
 
 
 def invalid_frames(frames: DataFrame) -> DataFrame:
@@ -62,8 +66,8 @@ def _prepare(frames: Iterator[Record]) -> Iterator[Record]:
         yield prepared
 
 
-def prepare_frames(frames: DataFrame) -> DataFrame:
-    """Each distinct frame cut to its ``crop``, or whole without a usable one, as red, green and blue bytes.
+def crop_frames(frames: DataFrame) -> DataFrame:
+    """Each row's frame cut to its ``crop``, or whole without a usable one, as red, green and blue bytes.
 
     Corners go to the nearest pixel, halves to even, and what lies outside the frame is black. ``error`` is bad_frame
     or bad_crop for a frame that gives no picture.
@@ -73,18 +77,26 @@ def prepare_frames(frames: DataFrame) -> DataFrame:
     whole = F.array(F.lit(0), F.lit(0), "width", "height").cast("array<double>")
     fits = (area[2] - area[0]).between(1, MAX_CROP_SIDE) & (area[3] - area[1]).between(1, MAX_CROP_SIDE)
     error = F.when(~is_valid_frame(), "bad_frame").when(~fits, "bad_crop")
-    framed = distinct_frames(frames).withColumn("area", F.when(has_corners(crop), chosen).otherwise(whole))
+    framed = frames.withColumn("area", F.when(has_corners(crop), chosen).otherwise(whole))
     checked = framed.select(*FRAME, "height", "width", "pixels", "area", error.alias("error"))
     return map_records(checked, _prepare, PREPARED_FRAMES)
 
 
+def prepare_frames(frames: DataFrame) -> DataFrame:
+    """``crop_frames`` for each distinct frame."""
+    return crop_frames(distinct_frames(frames))
+
+
 def summarize_frames(prepared: DataFrame) -> DataFrame:
     """Prepared frames with the digest of their pixels in place of the pixels."""
     return prepared.withColumn("pixels", F.md5("pixels")).withColumnRenamed("pixels", "pixels_md5")
 
 
 def detect_objects(prepared: DataFrame, detector: Detector) -> DataFrame:
-    """The ``boxes`` of each prepared picture, in the detector's order. Frames with an error are skipped."""
+    """The ``boxes`` of each distinct cropped picture, in the detector's order. Frames with an error are skipped.
+
+    Copies of a frame are dropped afterwards, when only their boxes have to be shuffled.
+    """
 
     def run(frames: Iterator[Record]) -> Iterator[Record]:
         detect = detector()
@@ -93,7 +105,7 @@ def detect_objects(prepared: DataFrame, detector: Detector) -> DataFrame:
             yield {"stream_id": frame["stream_id"], "frame_no": frame["frame_no"], "boxes": boxes}
 
     pictures = prepared.where(F.col("error").isNull()).select(*FRAME, "height", "width", "pixels")
-    return map_records(pictures, run, FRAME_BOXES)
+    return map_records(pictures, run, FRAME_BOXES).dropDuplicates(FRAME)
 
 
 def explode_boxes(detections: DataFrame) -> DataFrame:

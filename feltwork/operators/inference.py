@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from feltwork.models.chat import ChatClient, ChatModel
+from feltwork.models.chat import ChatClient, ChatModel, model_identity
 from feltwork.operators.prompts import DEFAULT_MEDIA_TYPE, DEFAULT_MODEL_NAME
 from feltwork.operators.workers import Record, map_records
 from feltwork.schemas import STRING, record
@@ -23,7 +23,8 @@ class Assistant:
 
     ``tasks`` times ``threads`` is the most calls in flight; ``tasks`` defaults to the cluster's cores. Jobs store
     their answers after about every ``calls_per_write`` calls, which is the most that a stop can cost. ``context``
-    names further columns that the client needs to see.
+    names further columns that the client needs to see. Stored answers belong to one ``model_id``; set it for models
+    that ``model_identity`` cannot tell apart.
     """
 
     model: ChatModel
@@ -33,6 +34,16 @@ class Assistant:
     threads: int = 1
     calls_per_write: int = 1_000_000
     context: tuple[str, ...] = ()
+    model_id: str | None = None
+
+    @property
+    def identity(self) -> str:
+        """Whose answers these are."""
+        return self.model_id or model_identity(self.model)
+
+    def task_count(self, spark: SparkSession) -> int:
+        """How many tasks call the model at once."""
+        return self.tasks or spark.sparkContext.defaultParallelism
 
 
 def _outcome(client: ChatClient, call: Record) -> Record:
@@ -56,12 +67,16 @@ def _outcomes(client: ChatClient, calls: Iterator[Record], threads: int) -> Iter
         yield from (future.result() for future in started)
 
 
+def call_model(requests: DataFrame, assistant: Assistant) -> DataFrame:
+    """``complete_requests`` for rows that are already in one partition per calling task."""
+    model, threads = assistant.model, assistant.threads
+    schema = record(requests.drop("request", *assistant.context).schema, OUTCOME)
+    return map_records(requests, lambda calls: _outcomes(model(), calls, threads), schema)
+
+
 def complete_requests(requests: DataFrame, assistant: Assistant) -> DataFrame:
     """Replace each row's ``request`` by the model's ``reply``, or by an ``error`` with its ``error_detail``.
 
     Spark may evaluate a DataFrame more than once, so store the result before using it twice.
     """
-    model, threads = assistant.model, assistant.threads
-    tasks = assistant.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    schema = record(requests.drop("request", *assistant.context).schema, OUTCOME)
-    return map_records(requests.repartition(tasks), lambda calls: _outcomes(model(), calls, threads), schema)
+    return call_model(requests.repartition(assistant.task_count(requests.sparkSession)), assistant)

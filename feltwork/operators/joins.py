@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+BITMAP_WORDS = 1 << 20
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,3 +35,16 @@ def lookup_join(
     if measured <= max_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return skew_join(rows, table, keys, how)
+
+
+def flag_possible_members(rows: DataFrame, members: DataFrame, code: Column, flag: str) -> DataFrame:
+    """Add ``flag``, which is true wherever a row's 64-bit ``code`` occurs in ``members``, and seldom elsewhere.
+
+    ``rows`` stay where they are. What is broadcast is a bitmap of at most ``BITMAP_WORDS`` rows of two numbers,
+    however many members there are; more of them only make the flag true more often.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    word = F.shiftright(code, 6).bitwiseAND(BITMAP_WORDS - 1)
+    bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    looked_up = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return looked_up.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")

@@ -3,7 +3,8 @@
 A window partitioned by player or stream sends all of that key's rows to one task. Here the rows are instead cut by
 range into slices of similar size. Each slice runs its own window, and a key that spans several slices passes one
 summary row from each to the next. At most one key crosses each border, so there are fewer such rows than slices,
-which is what makes it safe to broadcast them.
+which is what makes it safe to broadcast them. They are computed once, up front, so that any number of running figures
+leaves a plan with one scan and one shuffle of the rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from feltwork.operators.joins import skew_join
 from feltwork.sources.scratch import materialize
 
 SLICE = "_slice"
+SPANS = "_spans"
 _RUN = "_run"
 
 
@@ -25,6 +27,11 @@ def _so_far(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _computed_once(borders: DataFrame) -> DataFrame:
+    """A table with at most one row per slice, evaluated now and marked for broadcast."""
+    return F.broadcast(borders.sparkSession.createDataFrame(borders.toArrow(), borders.schema))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each non-null ``keys`` value, in ascending ``order``, which must leave no ties that matter."""
@@ -37,17 +44,15 @@ class Sequences:
         return rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Slice ``rows`` and store them, so that every later step sees the same borders.
-
-        A key that lies within one slice has nothing to pass on, which a negative slice number marks. If all rows fit
-        into one slice, they come back without a number.
-        """
-        stored, number = materialize(self.spread(rows)), F.col(SLICE)
-        if len(stored.inputFiles()) <= 1:
-            return stored.drop(SLICE)
-        crossing = stored.groupBy(*self.keys).agg((F.min(number) < F.max(number)).alias("_crosses")).where("_crosses")
-        marked = stored.join(F.broadcast(crossing), list(self.keys), "left")
-        return marked.withColumn(SLICE, F.when(F.col("_crosses"), number).otherwise(-1 - number)).drop("_crosses")
+        """Slice ``rows`` and store them, so that every later step sees the same borders."""
+        return self.mark_spanning(materialize(self.spread(rows)))
+
+    def mark_spanning(self, stored: DataFrame) -> DataFrame:
+        """Mark the keys that span several stored slices. Only they have anything to pass on."""
+        key = F.struct(*self.keys)
+        ends = stored.groupBy(SLICE).agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("keys"))
+        slices = ends.select(F.inline("keys")).coalesce(1).groupBy(*self.keys).agg((F.count("*") > 1).alias(SPANS))
+        return stored.join(_computed_once(slices.where(SPANS)), list(self.keys), "left")
 
     def running_sum(self, sliced: DataFrame, values: Mapping[str, Column], restart: Column | None = None) -> DataFrame:
         """Add each value's sum up to the current row, starting again at, and with, every row where ``restart``."""
@@ -65,25 +70,19 @@ class Sequences:
         combine: Callable[[Column, Column], Column],
         restart: Column | None,
     ) -> DataFrame:
-        part = [name for name in (*self.keys, SLICE) if name in sliced.columns]
-        rows = sliced.withColumns(dict(values))
-        columns = rows.columns
-        if restart is None:
-            rows, within = rows.withColumn(_RUN, F.lit(0)), _so_far(part, self.order)
-        else:
-            rows = rows.withColumn(_RUN, F.count_if(restart).over(_so_far(part, self.order)))
-            within = _so_far([*part, _RUN], self.order)
-        local = rows.withColumns({name: total(name).over(within) for name in values})
-        if SLICE not in part:
-            return local.select(*columns)
-        carried = self._carried(rows, list(values), total)
+        part = [*self.keys, SLICE]
+        rows, run, within = sliced.withColumns(dict(values)), F.lit(0), _so_far(part, self.order)
+        if restart is not None:
+            run, within = F.count_if(restart).over(within), _so_far([*part, _RUN], self.order)
+        local = rows.withColumn(_RUN, run).withColumns({name: total(name).over(within) for name in values})
+        carried = _computed_once(self._carried(rows.where(SPANS).withColumn(_RUN, run), list(values), total))
         whole = {name: combine(F.when(F.col(_RUN) == 0, F.col(f"_carried_{name}")), F.col(name)) for name in values}
-        return local.join(F.broadcast(carried), part, "left").withColumns(whole).select(*columns)
+        return local.join(carried, part, "left").withColumns(whole).select(*rows.columns)
 
     def _carried(self, rows: DataFrame, names: list[str], total: Callable[[str], Column]) -> DataFrame:
         """For each slice that continues a key, the totals at the end of the key's previous slice."""
         part = [*self.keys, SLICE]
-        runs = rows.where(F.col(SLICE) >= 0).groupBy(*part, _RUN).agg(*(total(name).alias(name) for name in names))
+        runs = rows.groupBy(*part, _RUN).agg(*(total(name).alias(name) for name in names))
         ends = runs.groupBy(*part).agg(F.max(_RUN).alias(_RUN), *(F.max_by(name, _RUN).alias(name) for name in names))
         chains = ends.withColumns(
             {

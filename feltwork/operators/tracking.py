@@ -16,7 +16,7 @@ from feltwork.functions.times import seconds_between
 from feltwork.models.detectors import TABLE_CLASS
 from feltwork.operators.frames import FRAME, has_corners, is_finite
 from feltwork.operators.joins import skew_join
-from feltwork.operators.ordered import SLICE, Sequences
+from feltwork.operators.ordered import Sequences
 
 # After a hit, the region starts this many pixels before the box, and is this much wider and taller than the box.
 LEAD, EXTRA_WIDTH, EXTRA_HEIGHT = 2, 3, 5
@@ -80,7 +80,7 @@ def drop_overtaken(steps: DataFrame) -> DataFrame:
     """The distinct frames that no higher frame of their stream arrived ahead of, going by ``received_at``."""
     arrivals = Sequences(["stream_id"], ["received_at", "frame_no"])
     marked = arrivals.running_max(arrivals.cut(steps), {"highest": F.col("frame_no")})
-    return marked.where(F.col("frame_no") == F.col("highest")).drop("highest", SLICE)
+    return marked.where(F.col("frame_no") == F.col("highest")).select(*steps.columns)
 
 
 def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS) -> DataFrame:

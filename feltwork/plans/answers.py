@@ -4,50 +4,52 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feltwork.operators.inference import OUTCOME, Assistant, complete_requests
+from feltwork.operators.inference import OUTCOME, Assistant, call_model
 from feltwork.operators.joins import skew_join
 from feltwork.operators.prompts import build_chat_request, render_prompt
 from feltwork.schemas import record
 from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import Table
 
-_ROW = "_row"
+
+def _requests(rows: DataFrame, template: str, assistant: Assistant) -> DataFrame:
+    requests = build_chat_request(render_prompt(rows, template), assistant.model_name)
+    return requests.withColumn("request_sha256", F.sha2(F.concat(F.lit(f"{assistant.identity}\n"), "request"), 256))
 
 
-def _instalments(rows: DataFrame, size: int) -> list[Column]:
-    """Conditions that divide the numbered ``rows`` into consecutive runs of about ``size``."""
-    count = math.ceil(rows.count() / size)
-    if count <= 1:
-        return [F.lit(True)]
-    inner = rows.approxQuantile(_ROW, [place / count for place in range(1, count)], 0.1 / count)
-    borders = [-1, *sorted(set(map(int, inner))), 2**63 - 1]
-    return [F.col(_ROW).between(after + 1, last) for after, last in zip(borders, borders[1:])]
+def _call_in_instalments(requests: DataFrame, due: DataFrame, assistant: Assistant, answers: Table) -> None:
+    """Make the ``due`` calls. Their requests are shuffled once and stored in enough files for all calling tasks."""
+    if not (n_calls := due.count()):
+        return
+    instalments, tasks = math.ceil(n_calls / assistant.calls_per_write), assistant.task_count(due.sparkSession)
+    distinct = requests.select(*answers.key, *assistant.context, "request").dropDuplicates(answers.key)
+    calls = distinct.join(due, answers.key, "left_semi")
+    calls = calls.withColumn("instalment", F.pmod(F.hash(*answers.key), F.lit(instalments)))
+    calls = materialize(calls, partition_by="instalment", file_rows=math.ceil(n_calls / instalments / tasks))
+    for number in range(instalments):
+        answers.upsert(call_model(calls.where(F.col("instalment") == number).coalesce(tasks), assistant))
 
 
 def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tuple[str, ...] = ()) -> DataFrame:
     """Fill ``template`` from each row, send it along with the row's ``data_url`` if any, and add the outcome.
 
     The outcome is ``reply`` or an ``error``: null_slot, model_failed or no_reply. Outcomes are kept at ``path`` by
-    the non-null ``key`` columns and the request's digest. Rows that agree in these share one call, and a later run
-    calls only where no reply is stored, so changing the prompt, picture or model name asks again.
+    the non-null ``key`` columns and a digest of the model and the request. Rows that agree in these share one call,
+    and a later run calls only where no reply is stored, so another prompt, picture or model asks again.
+
+    What is due is decided on digests alone. Pictures are read a second time only if there is something to ask.
     """
-    requests = build_chat_request(render_prompt(rows, template), assistant.model_name)
-    kept = rows.drop("data_url").columns
-    numbered = {"request_sha256": F.sha2("request", 256), _ROW: F.monotonically_increasing_id()}
-    requests = materialize(requests.select(*kept, "request").withColumns(numbered))
-
-    identity = [*key, "request_sha256"]
-    answers = Table(rows.sparkSession, path, record(requests.select(*identity).schema, OUTCOME), identity)
-    calls = requests.where(F.col("request_sha256").isNotNull())
-    for instalment in _instalments(calls, assistant.calls_per_write):
-        distinct = calls.where(instalment).select(*identity, *assistant.context, "request").dropDuplicates(identity)
-        due = distinct.join(answers.read_or_empty().where(F.col("reply").isNotNull()), identity, "left_anti")
-        if not (answers.exists() and due.isEmpty()):
-            answers.upsert(complete_requests(due, assistant))
-
-    answered = skew_join(calls, answers.read(), identity).select(*kept, "reply", "error")
-    unasked = requests.where(F.col("request_sha256").isNull()).select(*kept, F.lit("null_slot").alias("error"))
+    kept, identity = rows.drop("data_url").columns, [*key, "request_sha256"]
+    index = materialize(_requests(rows, template, assistant).select(*kept, "request_sha256"))
+    answers = Table(rows.sparkSession, path, record(index.select(*identity).schema, OUTCOME), identity)
+    asked, replied = index.where(F.col("request_sha256").isNotNull()), F.col("reply").isNotNull()
+    due = materialize(asked.select(*identity).distinct().join(answers.read_or_empty().where(replied), identity, "left_anti"))
+    complete = rows if "data_url" in rows.columns else asked
+    _call_in_instalments(_requests(complete, template, assistant), due, assistant, answers)
+
+    answered = skew_join(asked, answers.read_or_empty(), identity).select(*kept, "reply", "error")
+    unasked = index.where(F.col("request_sha256").isNull()).select(*kept, F.lit("null_slot").alias("error"))
     return answered.unionByName(unasked, allowMissingColumns=True).drop(*assistant.context)

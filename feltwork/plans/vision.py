@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feltwork.models.detectors import Detector
 from feltwork.operators.closed_loop import track_table_in_frames
-from feltwork.operators.frames import detect_objects, invalid_frames, prepare_frames
+from feltwork.operators.frames import crop_frames, detect_objects, invalid_frames, prepare_frames
 from feltwork.operators.tracking import Rules, track_region
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import scratch_scope
@@ -20,7 +20,7 @@ def store_prepared_frames(frames: DataFrame, table_dir: str) -> DataFrame:
 
 def store_frame_boxes(frames: DataFrame, detector: Detector, table_dir: str) -> DataFrame:
     """Replace ``frame_boxes``, the ordered and maybe empty list of boxes in each prepared frame, and return it."""
-    return write_table(detect_objects(prepare_frames(frames), detector), join(table_dir, "frame_boxes"))
+    return write_table(detect_objects(crop_frames(frames), detector), join(table_dir, "frame_boxes"))
 
 
 def store_regions(detections: DataFrame, screens: DataFrame, table_dir: str, rules: Rules = Rules()) -> DataFrame:

@@ -2,14 +2,20 @@
 
 import re
 from contextlib import ExitStack
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from feltwork.operators.joins import skew_join
+from feltwork.models.detectors import ColourDetector
+from feltwork.operators import closed_loop, frames
+from feltwork.operators.joins import lookup_join, skew_join
 from feltwork.operators.ordered import SLICE, Sequences
-from feltwork.queries import coaching, hands, players, profiles
+from feltwork.queries import coaching, hands, players, profiles, screens
 from feltwork.session import setting
+from feltwork.sources.catalog import SCREEN_FRAMES
+from feltwork.sources.folders import list_log_files
+from feltwork.sources.scratch import materialize
 from tests.compare import assert_rows
 
 
@@ -51,6 +57,34 @@ def test_the_best_rows_of_a_key_are_picked_before_the_shuffle(spark, small_dir,
     assert re.search("WindowGroupLimit.*Partial", plan(query(spark, small_dir)))
 
 
+def test_a_listing_is_a_stored_table(spark, raw):
+    (raw / "a").touch()
+    assert "FileScan parquet" in plan(list_log_files(spark, raw))
+
+
+def test_tracking_in_many_slices_scans_and_shuffles_the_stored_frames_once(spark, small_dir, many_slices):
+    text = plan(screens.track_region(spark, small_dir))
+    assert (len(re.findall("FileScan.*frame_no", text)), text.count("Exchange hash"), text.count("_carried_x1") > 0) == (1, 1, True)
+
+
+def test_only_the_closed_loop_shuffles_all_pixels_and_does_so_once(spark, small_dir):
+    recorded = SCREEN_FRAMES.read(spark, small_dir)
+    boxes = plan(frames.detect_objects(frames.crop_frames(recorded), ColourDetector()))
+    assert "Exchange" not in boxes[boxes.index("MapInArrow") :]
+    prepared = plan(frames.prepare_frames(recorded))
+    assert "Exchange" not in prepared[: prepared.index("FileScan")]
+    with mock.patch.object(closed_loop, "materialize", wraps=materialize) as stored:
+        closed_loop.track_table_in_frames(recorded, ColourDetector())
+    assert plan(stored.mock_calls[0].args[0]).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("max_bytes, join", [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_if_it_measures_small(spark, lopsided, max_bytes, join):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = lookup_join(lopsided, spark.range(1, 500).toDF("key"), ["key"], "left_anti", max_bytes)
+        assert join in plan(joined) and joined.count() == lopsided.where("key = 0").count()
+
+
 def test_a_hot_join_key_is_split_between_two_groupings_by_it(spark, lopsided):
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
