@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feltwork.llm.columns import document_key, put_back, set_aside, words
-from feltwork.operators.joins import lookup_join, skew_join
+from feltwork.operators.joins import flag_possible_members, lookup_join, skew_join
 from feltwork.sources.scratch import materialize, materialize_outcome
 
-_BITMAP_WORDS = 1 << 20
-
 
 @dataclass(frozen=True)
 class ContaminationRule:
@@ -96,22 +94,13 @@ def _shingled(windows: DataFrame, rule: ContaminationRule) -> DataFrame:
     return sets.select("*", F.posexplode("set").alias("offset", "shingle"))
 
 
-def _bitmap_place(code: Column) -> dict[str, Column]:
-    return {
-        "cell": F.shiftright(code, 6).bitwiseAND(_BITMAP_WORDS - 1),
-        "bit": F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int")),
-    }
-
-
 def _scan(rows: DataFrame, members: DataFrame, rule: ContaminationRule) -> DataFrame:
     """The shingles of the corpus that pass the benchmark's bitmap, and a row that ``opens_document`` for each text.
 
-    The bitmap has at most ``_BITMAP_WORDS`` rows of two numbers, however large the benchmark is. Shingles shorter
-    than the rule's are formed only in the sizes that short items call for.
+    Shingles shorter than the rule's are formed only in the sizes that short items call for.
     """
     width, split = rule.shingle_words, F.split("shingle", " ")
-    known = members.withColumns(_bitmap_place(F.xxhash64(*(F.get(split, place) for place in range(width)))))
-    bitmap = known.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+    known = members.select(F.xxhash64(*(F.get(split, place) for place in range(width))).alias("code"))
     sizes = sorted({width, *members.agg(F.collect_set(F.size(split))).first()[0]})
 
     shifted = (F.slice("words", place + 1, F.size("words")).alias(f"word_{place}") for place in range(width))
@@ -119,13 +108,12 @@ def _scan(rows: DataFrame, members: DataFrame, rule: ContaminationRule) -> DataF
     places = counted.select("doc", "n_words", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "ahead"))
     ahead = [F.col(f"ahead.word_{place}") for place in range(width)]
     codes = (F.struct(F.lit(size).alias("size"), F.xxhash64(*ahead[:size]).alias("code")) for size in sizes)
-    coded = places.select("*", F.inline(F.array(*codes))).withColumns(_bitmap_place(F.col("code")))
+    coded = flag_possible_members(places.select("*", F.inline(F.array(*codes))), known, F.col("code"), "possible")
 
-    whole = F.col("position") + F.col("size") <= F.col("n_words")
-    passes = whole & (F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    passes = F.col("possible") & (F.col("position") + F.col("size") <= F.col("n_words"))
     opens = (F.coalesce("position", F.lit(0)) == 0) & (F.col("size") == width)
     shingle = F.when(passes, F.array_join(F.slice(F.array(*ahead), 1, F.col("size")), " "))
-    screened = coded.join(F.broadcast(bitmap), "cell", "left").where(passes | opens)
+    screened = coded.where(passes | opens)
     return screened.select("doc", "n_words", "position", shingle.alias("shingle"), opens.alias("opens_document"))
 
 

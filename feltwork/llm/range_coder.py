@@ -1,38 +1,39 @@
 """An adaptive context-mixing range coder for token ids, in blocks that each start afresh and check themselves.
 
-An id's probability is a weighted sum of four predictions: the id that last followed the previous two ids (order 2),
-the one that last followed the previous id (order 1), the block's frequencies so far (order 0), and an even share of the
-vocabulary for ids that are new to the block. The weights depend on which predictions exist and whether they agree, and
-are learned from which one came true. Contexts and new ids take effect at once; frequencies and weights are brought up
-to date at growing intervals. All of it is integer arithmetic, so every machine decodes alike.
+An id's probability is a weighted sum of three predictions: the block's frequencies so far (order 0), the id that has
+mostly followed the previous id (order 1), and the one that has mostly followed the previous two (order 2). The weights
+depend on how sure the two contexts are and whether they agree, and are learned from which prediction came true.
+Contexts learn at every step, frequencies and weights at doubling intervals. All of it is integer arithmetic, so every
+machine decodes alike.
 
-Because blocks are independent, up to ``LANES`` of them are coded in step, with one array operation for all.
+A block is cut into *strands*, each with a coder of its own. They advance in step under the one model, so that a single
+array operation serves thousands of them and the model's tables stay in the processor's cache.
 
-A block is little-endian 32-bit words: the number of ids, their CRC-32, the code, and the CRC-32 of all the above.
+A block holds, little-endian: the number of ids, the size of the vocabulary and the CRC-32 of the ids (32 bits each);
+each strand's number of words (16 bits); the strands' words (32 bits); and the CRC-32 of all the above.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
 from feltwork.errors import FeltworkError
 
-BLOCK_IDS = 4096
-LANES = 2048
+BLOCK_IDS = 1 << 21
+STRAND_IDS = 512
 MAX_VOCABULARY = 1 << 20
 
-_ORDER_0, _ORDER_1, _ORDER_2, _NEW = range(4)
-# Starting tallies by predictor for the situations: no prediction, order 1 only, both differ, both agree. Agreeing
-# predictions are one, which is weighted as order 1.
-_PRIOR_TALLIES = np.array([[2, 2, 2, 2], [0, 1, 1, 2], [0, 0, 1, 0], [4, 2, 2, 1]])
-_WEIGHT_BITS = 24
-_FIRST_REFRESH, _LONGEST_INTERVAL = 16, 1024
-_CONTEXT_SLOTS = 4096
-# The coder's interval is kept between these many bits, so a 32-bit word leaves or enters it at a time.
+_HEADER, _HEADER_BYTES, _SEAL_BYTES = "<III", 12, 4
+# Frequencies are scaled to add up to about this, and a context's guess may weigh at most so many times as much.
+_FREQUENCY_SCALE, _MAX_ODDS = 1 << 20, 48
+# A context's entry is its guess, then bits of the context that catch collisions, then a confidence that is 0 if empty.
+_SLOT_BITS, _GUESS_SHIFT, _TAG_MASK, _SURE = 18, 11, 0x7F8, 7
+_SITUATIONS = 2 * (_SURE + 1) ** 2
+_LAST_REFRESH = STRAND_IDS // 2
+# A coder's interval is kept between these many bits, so that one 32-bit word leaves or enters it at a time.
 _NARROW_BITS, _WIDE_BITS = 30, 62
 
 
@@ -41,155 +42,124 @@ class CorruptBlockError(FeltworkError):
 
 
 class _Model:
-    """The predictions for one block in each lane.
+    """The mixture for the next id of every strand. Arrays of two rows are about the contexts of orders 1 and 2.
 
-    A *symbol* is ``LANES`` times an id's number in order of first appearance, from 1, so that symbol plus lane indexes
-    the tables. The *urn* lists each symbol as often as it counts, in order, and ``below`` says where each one starts.
+    Intervals lie in the order of the ids. Each is as wide as its id's frequency, plus the ``spikes`` of the ``guesses``
+    that name it. ``below`` sums the frequencies of all smaller ids.
     """
 
-    def __init__(self, lanes: int, length: int, vocabulary: int) -> None:
-        self.vocabulary, self.lane = vocabulary, np.arange(lanes, dtype=np.int32)
-        self.after_one, self.below, self.urn = (np.zeros((length + 3) * LANES, np.int32) for _ in range(3))
-        self.after_two = np.zeros(_CONTEXT_SLOTS * LANES, np.int32)
-        self.last = self.before_last = np.zeros(lanes, np.int32)
-        self.new_symbol, self.urn_size = np.full(lanes, LANES, np.int32), np.zeros(lanes, np.int32)
-        self.urn[:lanes] = LANES
-        self.counts = np.zeros((1, lanes), np.int64)
-        self.tallies = np.repeat(_PRIOR_TALLIES[:, :, None], lanes, axis=2)
-        self.places, self.outcomes = [], []
-        self.coded, self.refresh_at = 0, _FIRST_REFRESH
-        self._weigh()
+    def __init__(self, strands: int, vocabulary: int) -> None:
+        self.vocabulary, self.steps = vocabulary, 0
+        self.contexts = np.zeros(vocabulary + (1 << _SLOT_BITS), np.int32)
+        self.slots, self.tags = np.zeros((2, strands), np.intp), np.zeros((2, strands), np.int32)
+        self.slots[1], self.last = vocabulary, np.zeros(strands, np.uint32)
+        self.counts, self.tallies = np.zeros(vocabulary, np.int64), np.tile([4, 1, 1, 0], (_SITUATIONS, 1))
+        self._refresh()
 
     def predict(self) -> np.ndarray:
-        """Mix the predictions for the next id, and return the total width of all intervals."""
-        self.slot_one = (self.last + self.lane).astype(np.intp)
-        self.slot_two = (((self.last * 1237 + self.before_last) & (_CONTEXT_SLOTS * LANES - 1)) + self.lane).astype(np.intp)
-        self.tag = (self.last // LANES) & (LANES - 1)
-        self.guess_one, self.guess_two = self.after_one.take(self.slot_one), self.after_two.take(self.slot_two) ^ self.tag
-        has_one, has_two = (self.guess_one > 0).view(np.int8), ((self.guess_two & (LANES - 1)) == 0).view(np.int8)
-        self.situation = has_one + has_two + (self.guess_one == self.guess_two).view(np.int8)
-        chosen = self.weights.take(self.situation * np.intp(len(self.lane)) + self.lane, axis=1)
-        self.per_count, self.weight_one, self.weight_two, self.per_new_id = chosen
-        self.known = self.per_count * self.urn_size + self.weight_one + self.weight_two
-        return self.known + self.per_new_id * self.vocabulary
-
-    def start_of(self, symbol: np.ndarray) -> np.ndarray:
-        """The mixed width of all smaller symbols."""
-        counted = self.per_count * self.below.take(symbol + self.lane)
-        return counted + self.weight_one * (self.guess_one < symbol) + self.weight_two * (self.guess_two < symbol)
-
-    def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds ``point``: without the two guesses, what is left is a place in the urn."""
-        one = np.minimum(np.maximum(point - self.start_of(self.guess_one), 0), self.weight_one)
-        two = np.minimum(np.maximum(point - self.start_of(self.guess_two), 0), self.weight_two)
-        drawn = np.minimum(((point - one - two) / self.per_count).astype(np.int32), self.urn_size)
-        return self.urn.take(drawn * LANES + self.lane)
-
-    def interval(self, symbol: np.ndarray, new: np.ndarray, new_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of each lane's symbol, or of its id in the lanes where that is ``new``."""
-        start = self.start_of(symbol)
-        width = self.start_of(symbol + LANES) - start
-        width[new] = share = self.per_new_id[new]
-        start[new] += share * new_ids
-        return start, width
-
-    def learn(self, symbol: np.ndarray, new: np.ndarray) -> None:
-        """Take in the symbols that came."""
-        self.after_one[self.slot_one], self.after_two[self.slot_two] = symbol, symbol + self.tag
-        by_one = symbol == self.guess_one
-        outcome = by_one.view(np.int8) + ((symbol == self.guess_two) > by_one).view(np.int8) * np.int8(_ORDER_2)
-        outcome[new] = _NEW
-        self.outcomes.append(outcome * np.int8(4) + self.situation)
-        self.places.append(symbol + self.lane)
-        self.new_symbol[new] = following = symbol[new] + LANES
-        self.urn_size[new] = self.below[following + new] = size = self.urn_size[new] + 1
-        self.urn[size * LANES + new] = following
-        self.before_last, self.last, self.coded = self.last, symbol, self.coded + 1
-
-    def refresh_if_due(self) -> None:
-        """Bring frequencies and weights up to date, if the time has come."""
-        if self.coded < self.refresh_at:
-            return
-        lanes, symbols = len(self.lane), int(self.new_symbol.max()) // LANES
-        counts = np.bincount(np.concatenate(self.places), minlength=symbols * LANES).reshape(-1, LANES)[:, :lanes]
-        counts[: len(self.counts)] += self.counts
-        self.below.reshape(-1, LANES)[1 : symbols + 1, :lanes] = np.cumsum(counts, axis=0)
-        listed = np.repeat(np.tile(np.arange(symbols, dtype=np.int32) * LANES, lanes), counts.T.reshape(-1))
-        self.urn.reshape(-1, LANES)[: self.coded, :lanes] = listed.reshape(lanes, -1).T
-        self.urn.reshape(-1, LANES)[self.coded, :lanes] = self.new_symbol
-        self.counts, self.urn_size[:] = counts, self.coded
-        cells = np.stack(self.outcomes) * np.intp(lanes) + self.lane
-        self.tallies += np.bincount(cells.reshape(-1), minlength=self.tallies.size).reshape(self.tallies.shape)
-        self.places, self.outcomes = [], []
-        self.refresh_at += min(self.coded, _LONGEST_INTERVAL)
-        self._weigh()
-
-    def _weigh(self) -> None:
-        tallies = self.tallies * (_PRIOR_TALLIES > 0)[:, :, None]
-        weights = (tallies << _WEIGHT_BITS) // tallies.sum(axis=0)
-        weights[_ORDER_0] = np.maximum(weights[_ORDER_0] // max(self.coded, _FIRST_REFRESH), 1)
-        weights[_NEW] = np.maximum(weights[_NEW] // self.vocabulary, 1)
-        self.weights = weights.reshape(4, -1).astype(np.int32)
-
-
-def _encode(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """The code of each column of ``ids``."""
-    length, lanes = ids.shape
-    model, symbols = _Model(lanes, length, vocabulary), np.zeros(vocabulary * lanes, np.uint16)
-    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WIDE_BITS)
-    words, cursor = np.zeros((length + 1) * lanes, np.int64), np.arange(lanes)
-    for row in ids:
-        model.refresh_if_due()
+        """Mix the predictions, and return the total width of all intervals."""
+        self.entries = self.contexts.take(self.slots)
+        self.guesses = self.entries >> _GUESS_SHIFT
+        self.confidence = (self.entries & _SURE) * ((self.entries & _TAG_MASK) == self.tags)
+        agree = self.guesses[0] == self.guesses[1]
+        self.situation = ((self.confidence[0] * (_SURE + 1) + self.confidence[1]) * 2 + agree).astype(np.intp)
+        self.spikes = self.weights.take(self.situation, axis=1)
+        return self.spikes[0] + self.spikes[1] + self.below[-1]
+
+    def id_at(self, point: np.ndarray) -> np.ndarray:
+        """The id whose interval holds ``point``. Without the spikes, what is left is a place among the frequencies."""
+        if self.by_place is None:
+            ids = np.arange(self.vocabulary, dtype=np.min_scalar_type(self.vocabulary))
+            self.by_place = np.repeat(ids, np.diff(self.below))
+        starts = self.below.take(self.guesses)
+        second_first = self.guesses[1] < self.guesses[0]
+        starts[0] += self.spikes[1] * second_first
+        starts[1] += self.spikes[0] * ~second_first
+        passed = np.minimum(point - np.minimum(starts, point), self.spikes)
+        return self.by_place.take(point - passed[0] - passed[1]).astype(np.int32)
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the ids that came, and return the start and width that their intervals had."""
+        places, hits = ids.astype(np.intp), self.guesses == ids
+        earlier, own, first = self.spikes * (self.guesses < ids), self.spikes * hits, self.below.take(places)
+        interval = first + earlier[0] + earlier[1], self.below[1:].take(places) - first + own[0] + own[1]
+
+        # A guess gains confidence when it is right, loses some when it is wrong, and gives way when none is left.
+        # Of several strands in one context, the last has its say.
+        confidence = np.minimum(self.confidence + (hits.view(np.int8) * 2 - 1), _SURE)
+        updated = self.entries - self.confidence + confidence
+        stays = np.minimum(confidence, self.confidence) > 0
+        fresh = ids << _GUESS_SHIFT | 1 | self.tags
+        self.contexts[self.slots.reshape(-1)] = (fresh + (updated - fresh) * stays).reshape(-1)
+
+        pair = (self.last * np.uint32(0x2545F491) + ids.view(np.uint32)) * np.uint32(0x9E3779B1)
+        self.slots[0], self.slots[1] = places, (pair >> (32 - _SLOT_BITS)) + self.vocabulary
+        self.tags[1], self.last, self.steps = (pair >> 3) & _TAG_MASK, ids.view(np.uint32), self.steps + 1
+        if self.steps <= _LAST_REFRESH:
+            np.add.at(self.counts, places, 1)
+            np.add.at(self.tallies.reshape(-1), 4 * self.situation + (hits[0] + 2 * hits[1].view(np.int8)), 1)
+            if self.steps.bit_count() == 1:
+                self._refresh()
+        return interval
+
+    def _refresh(self) -> None:
+        frequencies = 1 + self.counts * _FREQUENCY_SCALE // (self.counts.sum() + 64)
+        self.below, self.by_place = np.concatenate([[0], np.cumsum(frequencies)]).astype(np.int32), None
+        neither, first, second, both = self.tallies.T
+        doubled_hits = np.minimum([2 * first + both, 2 * second + both], 2 * _MAX_ODDS * neither)
+        self.weights = (doubled_hits * frequencies.sum() // (2 * neither)).astype(np.int32)
+
+
+def _shape(count: int) -> tuple[int, int]:
+    """The strands that ``count`` ids make, and the length of each."""
+    strands = -(-count // STRAND_IDS)
+    return strands, -(-count // strands)
+
+
+def _encode(steps: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """For ids with one column per strand: each strand's number of words, and all the words."""
+    length, strands = steps.shape
+    model, low, span = _Model(strands, vocabulary), np.zeros(strands, np.int64), np.full(strands, 1 << _WIDE_BITS)
+    words, cursor = np.zeros((length + 1) * strands, np.int64), np.arange(strands)
+    for ids in steps:
         unit = span // model.predict()
-        slot = row * np.intp(lanes) + model.lane
-        symbol = symbols.take(slot) * np.int32(LANES)
-        (new,) = (symbol == 0).nonzero()
-        symbol[new] = fresh = model.new_symbol[new]
-        symbols[slot[new]] = fresh // LANES
-        start, width = model.interval(symbol, new, row[new])
+        start, width = model.advance(ids)
         low += unit * start
         span = unit * width
         (narrow,) = (span <= 1 << _NARROW_BITS).nonzero()
         leaving, at = low[narrow], cursor[narrow]
-        words[at], cursor[narrow] = leaving >> _NARROW_BITS, at + lanes
+        words[at], cursor[narrow] = leaving >> _NARROW_BITS, at + strands
         low[narrow] = (leaving & ((1 << _NARROW_BITS) - 1)) << 32
         span[narrow] <<= 32
-        model.learn(symbol, new)
     words[cursor] = -(-low >> _NARROW_BITS)
-    used = cursor // lanes + 1
-    words = words.reshape(-1, lanes)[: used.max()]
+    used = cursor // strands + 1
+    words = words.reshape(-1, strands)[: used.max()]
+    # A word left with its carry still on it.
     for place in range(len(words) - 1, 0, -1):
         words[place - 1] += words[place] >> 32
-    return [code[:count].tobytes() for code, count in zip(words.T.astype("<u4", order="C"), used)]
-
-
-def _decode(codes: Sequence[bytes], length: int, vocabulary: int) -> np.ndarray:
-    """The ids of each code, as columns."""
-    lanes = len(codes)
-    words = np.zeros((max(map(len, codes)) // 4 + 2, lanes), np.uint32)
-    for lane, code in enumerate(codes):
-        words[: len(code) // 4, lane] = np.frombuffer(code, "<u4")
-    value = (words[0].astype(np.int64) << _NARROW_BITS) | (words[1] >> (32 - _NARROW_BITS))
-    coming = ((words[1:-1] << _NARROW_BITS) | (words[2:] >> (32 - _NARROW_BITS))).reshape(-1)
-    model, ids_of = _Model(lanes, length, vocabulary), np.zeros((length + 1) * LANES, np.int32)
-    span, cursor, ids = np.full(lanes, 1 << _WIDE_BITS), np.arange(lanes), np.empty((length, lanes), np.int32)
-    for row in ids:
-        model.refresh_if_due()
+    return used.astype("<u2"), words.astype("<u4").T[np.arange(len(words)) < used[:, None]]
+
+
+def _decode(used: np.ndarray, stored: np.ndarray, length: int, vocabulary: int) -> np.ndarray:
+    """The inverse of ``_encode``."""
+    strands = len(used)
+    words = np.zeros((strands, used.max() + 2), np.uint32)
+    words[np.arange(words.shape[1]) < used[:, None]] = stored
+    value = (words[:, 0].astype(np.int64) << _NARROW_BITS) | (words[:, 1] >> (32 - _NARROW_BITS))
+    coming = (words[:, 1:-1] << _NARROW_BITS) | (words[:, 2:] >> (32 - _NARROW_BITS))
+    model, span = _Model(strands, vocabulary), np.full(strands, 1 << _WIDE_BITS)
+    steps, cursor = np.empty((length, strands), np.int32), np.arange(strands) * coming.shape[1]
+    for ids in steps:
         unit = span // model.predict()
-        point = (value // unit).astype(np.int32)
-        symbol = model.symbol_at(point)
-        (new,) = (point >= model.known).nonzero()
-        ids_of[symbol[new] + new] = new_ids = (point[new] - model.known[new]) // model.per_new_id[new]
-        row[:] = ids_of.take(symbol + model.lane)
-        start, width = model.interval(symbol, new, new_ids)
+        ids[:] = model.id_at((value // unit).astype(np.int32))
+        start, width = model.advance(ids)
         value -= unit * start
         span = unit * width
         (narrow,) = (span <= 1 << _NARROW_BITS).nonzero()
         at = cursor[narrow]
-        value[narrow], cursor[narrow] = (value[narrow] << 32) | coming[at], at + lanes
+        value[narrow], cursor[narrow] = (value[narrow] << 32) | coming.take(at), at + 1
         span[narrow] <<= 32
-        model.learn(symbol, new)
-    return ids
+    return steps
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -197,34 +167,31 @@ def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<i4"))
 
 
-def encode_blocks(runs: Sequence[np.ndarray], vocabulary: int, block_ids: int = BLOCK_IDS) -> list[bytes]:
-    """A block for each run of 1 to ``block_ids`` ids. A short run is coded as if its last id went on, at little cost."""
-    if not (0 < vocabulary <= MAX_VOCABULARY and 0 < block_ids < 1 << 16):
-        raise ValueError(f"the vocabulary may have {MAX_VOCABULARY} ids at most, and a block 65535")
-    blocks = []
-    for first in range(0, len(runs), LANES):
-        group = runs[first : first + LANES]
-        ids = np.empty((len(group), block_ids), np.min_scalar_type(-vocabulary))
-        for lane, run in zip(ids, group):
-            if run.min() < 0 or run.max() >= vocabulary:
-                raise ValueError(f"an id lies outside the vocabulary of {vocabulary}")
-            lane[: len(run)], lane[len(run) :] = run, run[-1]
-        for run, code in zip(group, _encode(ids.T, vocabulary)):
-            body = struct.pack("<II", len(run), checksum(run)) + code
-            blocks.append(body + struct.pack("<I", zlib.crc32(body)))
-    return blocks
-
-
-def decode_blocks(blocks: Sequence[bytes], vocabulary: int, block_ids: int = BLOCK_IDS) -> list[np.ndarray]:
-    """The ids of each block. Both the stored bytes and the decoded ids must match their checksums."""
-    runs = []
-    for first in range(0, len(blocks), LANES):
-        group = blocks[first : first + LANES]
-        if any(len(block) < 16 or struct.pack("<I", zlib.crc32(block[:-4])) != block[-4:] for block in group):
-            raise CorruptBlockError("a block of token ids is damaged")
-        for block, ids in zip(group, _decode([block[8:-4] for block in group], block_ids, vocabulary).T):
-            count, expected = struct.unpack_from("<II", block)
-            runs.append(ids[:count].copy())
-            if checksum(runs[-1]) != expected:
-                raise CorruptBlockError("a block does not decode to the ids that went in")
-    return runs
+def _seal(body: bytes) -> bytes:
+    return zlib.crc32(body).to_bytes(_SEAL_BYTES, "little")
+
+
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """One or more ids as a block. The last strand is filled up with the last id."""
+    if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
+        raise ValueError(f"an id lies outside the vocabulary of {vocabulary}, or that exceeds {MAX_VOCABULARY}")
+    strands, length = _shape(len(ids))
+    filled = np.pad(ids, (0, strands * length - len(ids)), "edge").reshape(strands, length)
+    used, words = _encode(np.ascontiguousarray(filled.T, np.int32), vocabulary)
+    body = struct.pack(_HEADER, len(ids), vocabulary, checksum(ids)) + used.tobytes() + words.tobytes()
+    return body + _seal(body)
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Both the stored bytes and the decoded ids must match their checksums."""
+    body = block[:-_SEAL_BYTES]
+    if len(body) < _HEADER_BYTES or _seal(body) != block[-_SEAL_BYTES:]:
+        raise CorruptBlockError("a block of token ids is damaged")
+    count, vocabulary, expected = struct.unpack_from(_HEADER, body)
+    strands, length = _shape(count)
+    used = np.frombuffer(body, "<u2", strands, _HEADER_BYTES)
+    words = np.frombuffer(body[_HEADER_BYTES + used.nbytes :], "<u4")
+    ids = _decode(used, words, length, vocabulary).T.reshape(-1)[:count]
+    if checksum(ids) != expected:
+        raise CorruptBlockError("a block does not decode to the ids that went in")
+    return ids

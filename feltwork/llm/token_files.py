@@ -8,9 +8,8 @@ files reach any store that Spark does, and a task that is lost or run twice leav
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,64 +19,42 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feltwork.llm.arrays import as_lists, lengths_of, offsets_of, once_per_worker, pieces
 from feltwork.llm.columns import set_aside
-from feltwork.llm.range_coder import BLOCK_IDS, LANES, CorruptBlockError, checksum, decode_blocks, encode_blocks
+from feltwork.llm.range_coder import BLOCK_IDS, CorruptBlockError, checksum, decode_block, encode_block
 from feltwork.llm.tokenization import TextEncoder
 from feltwork.operators.workers import ship_helpers
 
-_SEGMENT_BLOCKS = 64
-_PIECE_BYTES = 1 << 22
+_SEGMENT_TEXT_BYTES = 1 << 22
 _SEGMENTS = pa.schema(
     {
         "offset": pa.int64(),
         "n_tokens": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "lengths": pa.list_(pa.int64()),
-        "vocabulary": pa.int32(),
-        "block_ids": pa.int32(),
         "blocks": pa.list_(pa.binary()),
     }
 )
 
 
-class _Segment(NamedTuple):
-    """The fields of a stored row, and its tokens in as many ``parts`` as it has blocks, coded or not."""
-
-    fields: dict
-    parts: list
-
-
-def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS
-) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Encode every whole text with the tokenizer in the local ``tokenizer_file``, append ``end_id`` and store the ids.
 
     ``folder`` must be new. A null or empty text is just the end id, and a text of any length stays whole. Every row
     is stored, repeated ones too: null ids come first, and rows that share an id are ordered by the hash of their
     text. Other columns are ignored, and no rows give a folder without segments.
     """
-    encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-    shared = once_per_worker(docs.sparkSession, encoder)
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[_Segment]:
-        offset = 0
-        for rows in (batch[piece] for batch in batches for piece in _byte_pieces(batch)):
-            ids, lengths = shared().encode(rows["text"])
-            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-            ids, starts = ids.astype(np.min_scalar_type(vocabulary - 1)), offsets_of(lengths)
-            for piece in pieces(lengths, _SEGMENT_BLOCKS * block_ids, len(rows)):
-                run = ids[starts[piece.start] : starts[piece.stop]]
-                fields = {"offset": offset, "n_tokens": len(run), "vocabulary": vocabulary, "block_ids": block_ids}
-                fields |= {"doc_ids": rows["doc_id"][piece].to_pylist(), "lengths": lengths[piece].tolist()}
-                yield _Segment(fields, np.split(run, range(block_ids, len(run), block_ids)))
-                offset += len(run)
+    loaded = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder, vocabulary = once_per_worker(docs.sparkSession, loaded), max(len(loaded.token_bytes), end_id + 1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for group in _filling_the_lanes(tokenize(batches)):
-            blocks = iter(encode_blocks([run for segment in group for run in segment.parts], vocabulary, block_ids))
-            rows = [fields | {"blocks": [next(blocks) for _ in runs]} for fields, runs in group]
-            yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+        os.environ["TOKENIZERS_PARALLELISM"], offset = "false", 0
+        for batch in batches:
+            for piece in pieces(lengths_of(batch["text"]), _SEGMENT_TEXT_BYTES, len(batch)):
+                ids, lengths = encoder().encode(batch["text"][piece])
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                blocks = [encode_block(ids[at : at + block_ids], vocabulary) for at in range(0, len(ids), block_ids)]
+                segment = offset, len(ids), batch["doc_id"][piece].to_pylist(), (lengths + 1).tolist(), blocks
+                yield pa.RecordBatch.from_pylist([dict(zip(_SEGMENTS.names, segment))], _SEGMENTS)
+                offset += len(ids)
 
     texts = set_aside(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
     order = F.col("doc_id"), F.xxhash64("text")
@@ -95,12 +72,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch[place : place + 1].to_pylist()[0] for batch in batches for place in range(len(batch)))
-        for group in _filling_the_lanes(_Segment(row, row.pop("blocks")) for row in rows):
-            blocks, first = [block for segment in group for block in segment.parts], group[0].fields
-            runs = iter(decode_blocks(blocks, first["vocabulary"], first["block_ids"]))
-            for fields, parts in group:
-                yield _documents(fields, np.concatenate([next(runs) for _ in parts]), with_ids)
+        for batch in batches:
+            yield from (_documents(batch[row : row + 1].to_pylist()[0], with_ids) for row in range(len(batch)))
 
     ship_helpers()
     segments = spark.read.schema(from_arrow_schema(_SEGMENTS).add("part", "integer")).parquet(folder)
@@ -112,31 +85,14 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return placed.withColumn("offset", F.col("before") + F.col("offset")).mapInArrow(decode, schema)
 
 
-def _byte_pieces(batch: pa.RecordBatch) -> Iterator[slice]:
-    return pieces(lengths_of(batch["text"]), _PIECE_BYTES, len(batch))
-
-
-def _filling_the_lanes(segments: Iterable[_Segment]) -> Iterator[list[_Segment]]:
-    """Runs of segments with as many blocks as the coder takes at once."""
-    group, blocks = [], 0
-    for segment in segments:
-        if group and blocks + len(segment.parts) > LANES:
-            yield group
-            group, blocks = [], 0
-        group.append(segment)
-        blocks += len(segment.parts)
-    if group:
-        yield group
-
-
-def _documents(fields: dict, ids: np.ndarray, with_ids: bool) -> pa.RecordBatch:
-    starts = offsets_of(fields["lengths"])
+def _documents(segment: dict, with_ids: bool) -> pa.RecordBatch:
+    ids, starts = np.concatenate([decode_block(block) for block in segment["blocks"]]), offsets_of(segment["lengths"])
     if starts[-1] != len(ids):
         raise CorruptBlockError("a segment's blocks do not add up to its documents")
     columns = {
-        "doc_id": pa.array(fields["doc_ids"], pa.int64()),
-        "start": fields["offset"] + starts[:-1],
+        "doc_id": pa.array(segment["doc_ids"], pa.int64()),
+        "start": segment["offset"] + starts[:-1],
         "n_tokens": np.diff(starts),
         "ids_crc32": pa.array([checksum(ids[start:end]) for start, end in zip(starts, starts[1:])], pa.int64()),
     }
-    return pa.record_batch(columns | ({"ids": as_lists(ids, fields["lengths"])} if with_ids else {}))
+    return pa.record_batch(columns | ({"ids": as_lists(ids, segment["lengths"])} if with_ids else {}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
@@ -13,15 +14,17 @@ from tokenizers import Tokenizer
 from feltwork.llm.arrays import as_lists, lengths_of, offsets_of, pieces
 
 # The bytes that come second to last in the UTF-8 of Unicode's white space outside ASCII.
-_WHITE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_CALL_BYTES = 1 << 18
+_MAY_BE_WHITE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
+_SPACED_WORD = r"^[ \n]\pL+$"
+_CALL_BYTES, _WORDS_PER_TEXT = 1 << 18, 64
 
 
 class TextEncoder:
     """Gives each text exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
-    A plain byte-level tokenizer never joins a character to the white space after it. Texts are cut at such places,
-    and the ids of up to ``cache_words`` of the resulting words are remembered. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never joins a character to the white space after it, nor a letter to a full stop or
+    comma. Texts are cut at such places, and the ids of about ``cache_words`` of the resulting words are remembered.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, cache_words: int = 1 << 20) -> None:
@@ -30,6 +33,8 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.by_word = _is_plain_byte_level(json.loads(definition))
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and how many belong to each. Null is empty."""
@@ -43,15 +48,15 @@ class TextEncoder:
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_words])
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self.words) > self.cache_words:
-            self.words, self.ids = self.words[: self.cache_words], self.ids[: self.cache_words]
-        found = pc.index_in(self.words, words).fill_null(len(words)).to_numpy()
+        self.words, self.ids = self.words[: self.cache_words], self.ids[: self.cache_words]
         places = np.full(len(words) + 1, -1)
-        places[found] = np.arange(len(found))
+        places[pc.index_in(self.words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self.words))
         unknown = np.flatnonzero(places[:-1] < 0)
-        places[unknown] = len(self.words) + np.arange(len(unknown))
-        self.words = pa.concat_arrays([self.words, words.take(unknown)])
-        self.ids = pa.concat_arrays([self.ids, self._ask(words.take(unknown))])
+        spaced = pc.match_substring_regex(words.take(unknown), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        usual, others = unknown[spaced], unknown[~spaced]
+        places[np.concatenate([usual, others])] = len(self.words) + np.arange(len(unknown))
+        self.words = pa.concat_arrays([self.words, words.take(usual), words.take(others)])
+        self.ids = pa.concat_arrays([self.ids, self._ask_together(words.take(usual)), self._ask(words.take(others))])
         return self.ids.take(places[:-1])
 
     def _ask(self, texts: pa.Array) -> pa.Array:
@@ -62,32 +67,39 @@ class TextEncoder:
             parts.append(as_lists(np.fromiter(chain.from_iterable(lists), np.int32), list(map(len, lists))))
         return pa.concat_arrays(parts)
 
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        """``_ask`` for spaced words, which stay apart when strung together. The tokens' bytes tell where each ends."""
+        groups = np.diff(np.arange(0, len(words), _WORDS_PER_TEXT), append=len(words))
+        ids = self._ask(pc.binary_join(as_lists(words, groups), "")).flatten().to_numpy()
+        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(lengths_of(words)))))
+
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    touch_space = (
-        added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
-        for added in definition.get("added_tokens", [])
-    )
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(touch_space)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(
+            re.fullmatch(r"<[^\s.,]+>", added["content"]) and not any(map(added.get, ("lstrip", "rstrip", "single_word")))
+            for added in definition.get("added_tokens", [])
+        )
     )
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space or line feed that surely follows no white space, and each text's first word."""
+    """The texts cut wherever two bytes prove that a token ends, and the number of each text's first word."""
     borders = offsets_of(lengths_of(texts))
-    content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+    content = pc.binary_join(as_lists(texts, [len(texts)]), "")[0].as_buffer()
     data = np.frombuffer(content, np.uint8)
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    before = data[gaps - 1]
+    earlier, before, here = data[:-2], data[1:-1], data[2:]
+    solid = before > ord(" ")
+    wide = np.flatnonzero(before >= 0x80)
+    solid[wide] = ~_MAY_BE_WHITE_SPACE[earlier[wide]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps] = (before > ord(" ")) & ((before < 0x80) | ~np.isin(data[gaps - 2], _WHITE_SPACE_BYTES, kind="sort"))
+    is_cut[2:-1] = solid & ((here == ord(" ")) | (here == ord("\n")))
+    is_cut[2:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((here == ord(".")) | (here == ord(",")))
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, borders)

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from feltwork.llm.range_coder import LANES, MAX_VOCABULARY, CorruptBlockError, decode_blocks, encode_blocks
+from feltwork.llm.range_coder import MAX_VOCABULARY, STRAND_IDS, CorruptBlockError, decode_block, encode_block
 from feltwork.llm.token_files import read_token_files, write_token_files
 from feltwork.llm.tokenization import TextEncoder
 from tests.compare import assert_rows
@@ -27,43 +27,40 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def assert_round_trip(runs: list, vocabulary: int, block_ids: int) -> list[bytes]:
-    blocks = encode_blocks([np.array(run) for run in runs], vocabulary, block_ids)
-    assert [run.tolist() for run in decode_blocks(blocks, vocabulary, block_ids)] == [list(run) for run in runs]
-    return blocks
+def bits_per_id(ids, vocabulary: int) -> float:
+    block = encode_block(np.array(ids), vocabulary)
+    assert np.array_equal(decode_block(block), ids)
+    return 8 * len(block) / len(ids)
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 3, 999]), min_size=1, max_size=70), min_size=1, max_size=5))
-def test_any_ids_survive_the_round_trip(runs):
-    assert_round_trip(runs, 1000, 70)
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 3, 999]), min_size=1, max_size=70), st.sampled_from([1, 9, 40]))
+def test_any_ids_survive_the_round_trip(ids, repeats):
+    bits_per_id(ids * repeats, 1000)
 
 
-@pytest.mark.parametrize("vocabulary", [1, 2, 128, 300])
-def test_more_blocks_than_lanes_each_stand_alone(vocabulary):
-    runs = np.random.default_rng(0).integers(0, vocabulary, (LANES + 5, 150)).tolist()
-    blocks = assert_round_trip(runs, vocabulary, 150)
-    assert assert_round_trip(runs[77:78], vocabulary, 150) == blocks[77:78]
+@pytest.mark.parametrize("vocabulary", [1, 2, 256, 65_536, MAX_VOCABULARY])
+@pytest.mark.parametrize("count", [1, STRAND_IDS, STRAND_IDS + 1, 300_001])
+def test_all_sizes_survive_the_round_trip(vocabulary, count):
+    bits_per_id(vocabulary - 1 - np.random.default_rng(0).zipf(1.2, count) % vocabulary, vocabulary)
 
 
 def test_each_order_of_context_saves_bits():
-    chance, length = np.random.default_rng(1), 4096
-    by_two = [n if n % 2 else 0 for n in range(40)]
-    noise, few = chance.integers(0, MAX_VOCABULARY, length), chance.integers(0, 16, length)
-    runs = [noise, few, np.resize(np.arange(40), length), np.resize(by_two, length)]
-    bits = [8 * len(block) / length for block in assert_round_trip(runs, MAX_VOCABULARY, length)]
-    assert 20 <= bits[0] < 20.3 and 4 <= bits[1] < 4.4 and max(bits[2:]) < 0.6
+    chance, count = np.random.default_rng(1), 200_000
+    by_one, by_two = np.arange(1001), [n if n % 2 else 0 for n in range(1002)]
+    assert 4 <= bits_per_id(chance.integers(0, 16, count), 50_000) < 4.4
+    assert all(bits_per_id(np.resize(cycle, count), 50_000) < 0.4 for cycle in (by_one, by_two))
 
 
-def test_damage_and_wrong_settings_are_noticed():
-    (block,) = encode_blocks([np.arange(50) % 7], 1000, 50)
+def test_damage_and_unknown_ids_are_noticed():
+    block = encode_block(np.arange(50) % 7, 1000)
     # Blocks that are damaged on purpose: a flipped bit, a cut, and a wrong checksum of the ids under a fitting seal.
-    resealed = block[:4] + bytes(4) + block[8:-4]
-    for damaged in (block[:9] + bytes([block[9] ^ 1]) + block[10:], block[:-5], resealed + struct.pack("<I", zlib.crc32(resealed))):
+    flipped, body = block[:15] + bytes([block[15] ^ 1]) + block[16:], block[:8] + bytes(4) + block[12:-4]
+    for damaged in (flipped, block[:-5], body + struct.pack("<I", zlib.crc32(body))):
         with pytest.raises(CorruptBlockError):
-            decode_blocks([damaged], 1000, 50)
+            decode_block(damaged)
     with pytest.raises(ValueError, match="outside the vocabulary"):
-        encode_blocks([np.array([1000])], 1000)
+        encode_block(np.array([1000]), 1000)
 
 
 @pytest.mark.parametrize("name, by_word", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
@@ -83,7 +80,7 @@ def test_files_hold_every_text_in_order_of_id(spark, tmp_path, many_slices):
     rows = [(None, "no id"), (-4, None), (0, ""), (1, "twice"), (1, "twice"), (2, prose(chance, 60_000, "bb"))]
     rows += [(n, prose(chance, chance.randint(1, 80))) for n in range(3, 300, 3)]
     docs = with_extras(documents(spark, chance.sample(rows, len(rows))), "part", "offset", "start")
-    write_token_files(docs, str(folder), tokenizer_file(), end_id=2, block_ids=100)
+    write_token_files(docs, str(folder), tokenizer_file(), end_id=2, block_ids=50_000)
     expected, start = [], 0
     for doc_id, text in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
