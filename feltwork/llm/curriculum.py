@@ -77,11 +77,12 @@ def schedule_documents(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix())
     passes = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(mix.max_epochs)))
     taken = F.filter(passes, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(taken, lambda demand: _position(demand / F.col("target")))
-    return put_back(queued.withColumn("positions", positions), docs.columns, "size", "source_size", "target", "positions")
+    scheduled = queued.withColumn("positions", positions)
+    return put_back(scheduled, docs.columns, "size", "source_size", "target", "positions")
 
 
 def training_order(scheduled: DataFrame) -> DataFrame:
-    """A row, with ``epoch`` and ``position``, for each time that a scheduled document is taken, range-sorted by position.
+    """A row with ``epoch`` and ``position`` for each time that a document is taken, range-sorted by position.
 
     Ties go by ``doc_id`` and epoch. Written out, the files follow each other in training order.
     """

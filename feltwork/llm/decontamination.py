@@ -66,7 +66,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     return materialize_outcome(docs.sparkSession, compute)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows of ``docs``, with all their columns and repeats, that ``contamination`` does not mark."""
     marked = contamination(docs, benchmark, rule).where("contaminated")
     keys = marked.select(F.struct("doc_id", "fingerprint").alias("doc"))

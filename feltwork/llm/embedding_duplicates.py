@@ -25,6 +25,7 @@ from feltwork.operators.joins import skew_join
 from feltwork.sources.scratch import materialize, materialize_outcome
 
 _TILE_KEY = ("cell", *TILE)
+_FINDINGS = "node long, low long, n_links long"
 _PIECE_NUMBERS = 1 << 13
 _SLAB_ROWS = 96
 
@@ -42,33 +43,50 @@ def embedding_components(
     Exact link counts cost the square of a dense group's size, spread over tiles of about twice ``block_rows`` vectors.
     """
     search = _Search(threshold, index)
-    rows = set_aside(embeddings, "vec_id", "embedding").where(F.col("vec_id").isNotNull())
-    vectors = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
-    usable = F.forall("embedding", lambda x: F.abs(x) < float("inf")) & F.exists("embedding", lambda x: x != 0)
-    digest = F.when(usable, F.struct(F.xxhash64("embedding"), F.xxhash64(F.size("embedding"), "embedding")))
 
     def compute() -> DataFrame:
-        digested = materialize(vectors.withColumn("digest", digest))
-        distinct = digested.where(F.col("digest").isNotNull()).groupBy("digest")
-        distinct = distinct.agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
-        )
-        cells = batch_function(search.cell_lists, "array<long>", _PIECE_NUMBERS)(F.col("embedding"))
-        nodes = materialize(distinct.withColumn("cells", cells))
+        vectors = materialize(_digested(embeddings))
+        nodes = materialize(_distinct_with_cells(vectors, search))
         tiles = _tiles(nodes, index, block_rows).repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
-        found = materialize(tiles.mapInArrow(search.compare, "node long, low long, n_links long"))
-        links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        stars = connected_components(found.where(F.col("low") < F.col("node")).select(F.col("node").alias("high"), "low"))
-        linked = nodes.select("digest", "node", "copies").join(links, "node", "left")
-        linked = linked.join(stars.withColumnRenamed("high", "node"), "node", "left")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-        every = skew_join(digested.select("digest", "vec_id"), linked, ["digest"], "left")
-        every = every.select("vec_id", n_links.alias("n_links"), F.coalesce("low", "node", "vec_id").alias("component_id"))
-        return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        return _report(vectors, nodes, materialize(tiles.mapInArrow(search.compare, _FINDINGS)))
 
     return materialize_outcome(embeddings.sparkSession, compute)
 
 
+def _digested(embeddings: DataFrame) -> DataFrame:
+    """One vector per id, with a 128-bit ``digest`` unless it can link with nothing."""
+    rows = set_aside(embeddings, "vec_id", "embedding").where(F.col("vec_id").isNotNull())
+    vectors = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    usable = F.forall("embedding", lambda x: F.abs(x) < float("inf")) & F.exists("embedding", lambda x: x != 0)
+    digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.size("embedding"), "embedding"))
+    return vectors.withColumn("digest", F.when(usable, digest))
+
+
+def _distinct_with_cells(vectors: DataFrame, search: _Search) -> DataFrame:
+    """Each distinct usable vector under its smallest id as ``node``, with its number of ``copies`` and its cells."""
+    equal = vectors.where(F.col("digest").isNotNull()).groupBy("digest")
+    nodes = equal.agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
+    cells = batch_function(search.cell_lists, "array<long>", _PIECE_NUMBERS)
+    return nodes.withColumn("cells", cells(F.col("embedding")))
+
+
+def _report(vectors: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
+    links = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    forest = findings.where(F.col("low") < F.col("node")).select(F.col("node").alias("high"), "low")
+    stars = connected_components(forest).withColumnRenamed("high", "node")
+    linked = nodes.select("digest", "node", "copies").join(links, "node", "left").join(stars, "node", "left")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    component = F.coalesce("low", "node", "vec_id")
+    return skew_join(vectors.select("digest", "vec_id"), linked, ["digest"], "left").select(
+        "vec_id",
+        n_links.alias("n_links"),
+        component.alias("component_id"),
+        (F.col("vec_id") == component).alias("kept"),
+    )
+
+
 def _tiles(nodes: DataFrame, index: LatticeHash, block_rows: int) -> DataFrame:
     """Each vector in the tiles of those of its cells that hold a second vector, one of the two being at ``home``."""
     entries = nodes.select("node", F.posexplode("cells").alias("place", "cell"))
@@ -116,7 +134,8 @@ class _Search:
     def cells(self, vectors: pa.Array) -> np.ndarray:
         distance, lengths = max(np.sqrt(2 - 2 * self.threshold), 1e-2), lengths_of(vectors)
         parts = pieces(lengths, _PIECE_NUMBERS, _SLAB_ROWS)
-        return np.concatenate([self.index.cells(_unit_vectors(vectors[part]), lengths[part], distance) for part in parts])
+        cells = [self.index.cells(_unit_vectors(vectors[part]), lengths[part], distance) for part in parts]
+        return np.concatenate(cells)
 
     def cell_lists(self, vectors: pa.Array) -> pa.Array:
         cells = self.cells(vectors)
@@ -140,7 +159,8 @@ class _Search:
         node, cell, block, low_block, high_block = (slab[name].to_numpy() for name in ("node", "cell", "block", *TILE))
         home, tile = slab["home"].to_numpy(zero_copy_only=False), _tile_numbers(slab)
         units = _unit_vectors(slab["embedding"])
-        ones, others = np.nonzero((units @ units.T >= self.threshold) & (tile[:, None] == tile) & (node[:, None] < node))
+        paired = (tile[:, None] == tile) & (node[:, None] < node)
+        ones, others = np.nonzero(paired & (units @ units.T >= self.threshold))
         due = (home[ones] | home[others]) & ((block[ones] != block[others]) | (low_block == high_block)[ones])
         ones, others = ones[due], others[due]
         if not len(ones):

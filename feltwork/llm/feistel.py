@@ -38,7 +38,8 @@ class Feistel:
         def run(fixed: Column) -> Column:
             def one_round(state: Column, number: Column) -> Column:
                 resting = F.filter(state, lambda _, place: (place + number) % 2 == 1).cast("string")
-                return let(F.concat_ws("|", secret, fixed.tweak, number, resting), lambda seed: shift(state, number, seed))
+                message = F.concat_ws("|", secret, fixed.tweak, number, resting)
+                return let(message, lambda seed: shift(state, number, seed))
 
             def shift(state: Column, number: Column, seed: Column) -> Column:
                 def shifted(symbol: Column, place: Column) -> Column:

@@ -64,7 +64,7 @@ def total_bits(segments: Sequence[Segment]) -> float:
 
 
 def patterns(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every part of ``password`` that is cheaper to explain than to search for. ``ranks`` numbers known words from 1."""
+    """Every part of ``password`` that follows a pattern. ``ranks`` numbers the known words from 1."""
     yield from _words(password, ranks)
     yield from _dates(password)
     yield from _repeats(password, ranks)
@@ -101,7 +101,8 @@ def _words(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
             plain = lowered[start:end]
             for reading, disguise_bits in ((plain, 0), (plain[::-1], 1), (unleeted[start:end], 2)):
                 if reading in ranks:
-                    yield Segment("word", start, end, log2(ranks[reading]) + disguise_bits + _case_bits(password[start:end]))
+                    bits = log2(ranks[reading]) + disguise_bits + _case_bits(password[start:end])
+                    yield Segment("word", start, end, bits)
 
 
 def _case_bits(word: str) -> int:
@@ -118,7 +119,7 @@ def _dates(password: str) -> Iterator[Segment]:
 
 
 def _stretches(joined: Sequence[bool], reach: int) -> Iterator[tuple[int, int]]:
-    """Spans of three or more characters, each of which is ``joined`` to the one ``reach`` places on, if that is inside."""
+    """Spans of three or more characters, within which each is ``joined`` to the one ``reach`` places on."""
     first, shortest = 0, max(3, 2 * reach)
     for is_joined, group in groupby(joined):
         count = len(list(group))

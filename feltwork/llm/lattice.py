@@ -39,7 +39,7 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """``tables`` independent hashes, each the points of ``lattices`` copies of E8 that a random projection is nearest to.
+    """``tables`` independent hashes, each a random projection decoded in ``lattices`` copies of E8.
 
     In each copy, ``probes`` neighbouring cells are visited too, the closest first. ``width`` is the lattice's unit as
     a multiple of the largest distance to be found. With the defaults, a pair at that distance meets in three tables

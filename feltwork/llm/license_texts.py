@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 # The published wording of each licence or notice, without its copyright line.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -121,7 +122,7 @@ def license_texts() -> Iterator[tuple[str, str, str]]:
     for license_id, category, titles, wording in _licenses():
         names = [license_id, f"{license_id} License", *titles]
         texts = [f"SPDX-License-Identifier: {license_id}{suffix}" for suffix in ("", "-only", "-or-later")]
-        texts += [f"{who} {verb} {link} {name}" for who in _SUBJECTS for verb in _VERBS for link in _LINKS for name in names]
+        texts += [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, _LINKS, names)]
         if wording:
             texts += [f"{title}\n\n{wording}" for title in ("", *titles)]
         if wording and not license_id.startswith("BSD"):

@@ -35,7 +35,8 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 _MARGIN = r"[^a-z0-9\n]{0,16}?"
-_COPYRIGHT_LINE = rf"(?:copyright:? *(?:\(c\)|©|\d{{4}}|[<\[])|©|\(c\) *\d{{4}})[^\n]*(?:\n{_MARGIN}all rights reserved)?"
+_CLAIM = r"copyright:? *(?:\(c\)|©|\d{4}|[<\[])|©|\(c\) *\d{4}"
+_COPYRIGHT_LINE = rf"(?:{_CLAIM})[^\n]*(?:\n{_MARGIN}all rights reserved)?"
 _LIST_NUMBER = r"\d[.)] "
 
 
@@ -46,7 +47,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits of ``text`` that matter, in their canonical spelling and still in their lines."""
-    plain = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
+    lowered = F.concat(F.lit("\n"), F.lower(text))
+    plain = F.regexp_replace(lowered, rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(F.replace(plain, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]+", "")
@@ -69,7 +71,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     canonical = rows.select(document_key().alias("doc"), canonical_lines(F.col("text")).alias("lines"))
     parts = (F.coalesce(F.split("lines", separator), F.array()) for separator in ("\n\n", "\n"))
     units = canonical.select("doc", F.posexplode(F.concat(F.array("lines"), *parts)).alias("place", "unit"))
-    matches = lookup_join(units.select("doc", "place", _digest(F.col("unit")).alias("digest")), digests, ["digest"], "left")
+    digested = units.select("doc", "place", _digest(F.col("unit")).alias("digest"))
+    matches = lookup_join(digested, digests, ["digest"], "left")
 
     entire, matched = F.col("place") == 0, F.col("license_id").isNotNull()
     leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))

@@ -102,7 +102,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     def compute() -> DataFrame:
         signed = rows.select("doc_id", "digest", _buckets(likeness).alias("buckets")).groupBy("doc_id")
-        signed = materialize(signed.agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets")))
+        signed = signed.agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"))
+        signed = materialize(signed)
         texts = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
         texts = materialize(texts)
         following = materialize(_following(texts))

@@ -31,7 +31,7 @@ class Features(NamedTuple):
 
 
 def ngram_counts(texts: pa.Array, longest: int, hash_bits: int) -> Features:
-    """How often each hashed run of 1 to ``longest`` characters occurs in each of at most ``2 ** (32 - hash_bits)`` texts.
+    """The counts of the hashed runs of 1 to ``longest`` characters in at most ``2 ** (32 - hash_bits)`` texts.
 
     Case is ignored, and ASCII digits and punctuation count as spaces, as do both ends of a text.
     """
@@ -77,7 +77,8 @@ class Ftrl:
     def weights(self, state: np.ndarray) -> np.ndarray:
         """The leader, which is exactly zero wherever the gradients so far do not outweigh ``l1``."""
         pull, squares = state
-        return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        stiffness = (self.beta + np.sqrt(squares)) / self.alpha + self.l2
+        return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / stiffness
 
     def step(self, state: np.ndarray, batch: Features, labels: np.ndarray) -> None:
         """Update ``state`` by the gradient of the multinomial log loss, touching only the batch's own features."""

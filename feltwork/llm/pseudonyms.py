@@ -7,7 +7,6 @@ never share one, and whoever holds the key can turn them back.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -36,7 +35,7 @@ def _numbers(value: Column, pattern: str) -> Column:
 
 
 def _refill(value: Column, kind: str, symbols: Column) -> Column:
-    """``value`` with its characters of the class ``kind`` replaced in turn by ``symbols``, each in the old one's case."""
+    """``value`` with its characters of the class ``kind`` replaced in turn by ``symbols``, keeping their case."""
 
     def fill(fresh: Column) -> Column:
         def character(old: Column, place: Column) -> Column:
@@ -74,7 +73,7 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """A North American number is the same with and without its 1. Others keep the three digits that hold the country."""
+    """A North American number is the same with and without its 1. Others keep three digits, for the country."""
 
     def replace(digits: Column) -> Column:
         count = F.size(digits)
@@ -141,8 +140,9 @@ def _email(value: Column, cipher: Feistel) -> Column:
 
     def replace(characters: Column) -> Column:
         floors = F.transform(characters, lambda code: F.when(code < ord("a"), ord("0")).otherwise(ord("a")))
-        radices = F.transform(characters, lambda code: F.when(code < ord("a"), 10).otherwise(len(string.ascii_lowercase)))
-        moved = cipher.permute(F.zip_with(characters, floors, lambda code, floor: code - floor), radices, F.lower(domain))
+        radices = F.transform(characters, lambda code: F.when(code < ord("a"), 10).otherwise(26))
+        places = F.zip_with(characters, floors, lambda code, floor: code - floor)
+        moved = cipher.permute(places, radices, F.lower(domain))
         symbols = F.zip_with(moved, floors, lambda symbol, floor: F.char(symbol + floor))
         return F.concat(_refill(name, "[A-Za-z0-9]", symbols), F.lit("@"), domain)
 
@@ -156,20 +156,22 @@ class _Kind(NamedTuple):
     replace: Callable[[Column, Feistel], Column]
 
 
+_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
 KINDS = {
     "email": _Kind(r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
     "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _ssn),
-    "phone": _Kind(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}|\+\d(?:[ .-]?\d){7,14}", _phone),
+    "phone": _Kind(rf"{_NORTH_AMERICAN_PHONE}|\+\d(?:[ .-]?\d){{7,14}}", _phone),
     "ipv4": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "date": _Kind("|".join(_DATE_LAYOUTS.values()), _date),
 }
 # A value is no part of a longer word or dotted number. The time of day may follow a date directly.
-_VALUE = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in KINDS.values())})(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
+_BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
+_VALUE = f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in KINDS.values())}){_AFTER}"
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with pseudonyms in ``text``, a count ``n_<kind>`` for each of the ``KINDS``, and their sum ``n_replaced``.
+    """``docs`` with pseudonyms in ``text``, a count ``n_<kind>`` for each of the ``KINDS``, and ``n_replaced``.
 
     Values that fail validation, such as a card number with a wrong check digit or 30 February, stay as they are, as
     does all other text. Every row gives one row, so repeated rows and null ids need no care and no rows give no rows.
@@ -187,7 +189,10 @@ def restore(docs: DataFrame, key: str) -> DataFrame:
 def _substitute(docs: DataFrame, cipher: Feistel) -> DataFrame:
     def judge(value: Column) -> Column:
         verdicts = (
-            F.when(value.rlike(f"^(?:{pattern})$"), F.struct(F.lit(name).alias("kind"), replace(value, cipher).alias("new")))
+            F.when(
+                value.rlike(f"^(?:{pattern})$"),
+                F.struct(F.lit(name).alias("kind"), replace(value, cipher).alias("new")),
+            )
             for name, (pattern, replace) in KINDS.items()
         )
         return F.struct(value.alias("old"), F.coalesce(*verdicts).alias("verdict"))

@@ -1,8 +1,8 @@
 """A corpus as range-coded token ids, in order of ``doc_id``.
 
 A folder holds one file for each range of ids, in order of the file names. A file is a series of *segments*, each a run
-of whole documents: their ids and lengths, and their tokens as blocks of ``range_coder``. Parquet is the envelope, so the
-files reach any store that Spark does, and a task that is lost or run twice leaves nothing behind.
+of whole documents: their ids and lengths, and their tokens as blocks of ``range_coder``. Parquet is the envelope, so
+the files reach any store that Spark does, and a task that is lost or run twice leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ _SEGMENTS = pa.schema(
 )
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS
+) -> None:
     """Encode every whole text with the tokenizer in the local ``tokenizer_file``, append ``end_id`` and store the ids.
 
     ``folder`` must be new. A null or empty text is just the end id, and a text of any length stays whole. Every row

@@ -82,7 +82,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            re.fullmatch(r"<[^\s.,]+>", added["content"]) and not any(map(added.get, ("lstrip", "rstrip", "single_word")))
+            re.fullmatch(r"<[^\s.,]+>", added["content"])
+            and not any(map(added.get, ("lstrip", "rstrip", "single_word")))
             for added in definition.get("added_tokens", [])
         )
     )

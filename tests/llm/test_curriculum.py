@@ -24,7 +24,8 @@ def test_weights_go_round_in_code_point_order_with_null_last(spark, many_slices)
 def test_the_excess_of_full_sources_is_shared_again(spark):
     docs = corpus(spark, {"a": 100, "b": 30, "c": 2, None: 68})
     scheduled = schedule_documents(docs, cycle_schedules(docs, queries.SCHEDULES))
-    taken = scheduled.selectExpr("source", "target", "size * size(positions) AS taken").groupBy("source", "target").sum("taken")
+    words = scheduled.selectExpr("source", "target", "size * size(positions) AS taken")
+    taken = words.groupBy("source", "target").sum("taken")
     # Of 2,000 words c would get 857 and stops at 60. Then b would get 970 and stops at 900.
     assert_rows(taken, [("a", 520.0, 520), ("b", 900.0, 900), ("c", 60.0, 60), (None, 520.0, 520)])
 
@@ -50,7 +51,10 @@ def test_odd_rows(spark):
     scheduled = schedule_documents(docs, schedules, Mix(budget=10))
     assert_rows(
         scheduled.selectExpr("doc_id", "size", "size(positions)", "origin"),
-        [(*row, "origin") for row in [(1, 0, 0), (2, 0, 0), (None, 2, 3), (None, 2, 3), (3, 300_000, 3), (4, 0, 0), (5, 1, 0)]],
+        [
+            (*row, "origin")
+            for row in [(1, 0, 0), (2, 0, 0), (None, 2, 3), (None, 2, 3), (3, 300_000, 3), (4, 0, 0), (5, 1, 0)]
+        ],
     )
     mixed = mix_documents(docs, schedules, Mix(budget=10))
     assert mixed.dtypes == docs.dtypes

@@ -24,7 +24,9 @@ def brute_force(text: str | None, items: list[tuple], rule: ContaminationRule) -
         offsets = range(length - width + 1)
         for first in range(len(item) - length + 1):
             for start in range(len(words) - length + 1):
-                equal = sum(words[start + n : start + n + width] == item[first + n : first + n + width] for n in offsets)
+                equal = sum(
+                    words[start + n : start + n + width] == item[first + n : first + n + width] for n in offsets
+                )
                 if equal >= ceil(rule.containment * len(offsets)):
                     hit.update(range(start, start + length))
                     found.add(str(item_id))
@@ -47,7 +49,9 @@ def test_hits_among_few_distinct_words(spark, rule):
 
 
 def test_the_query_matches_its_sql(spark, small_dir):
-    assert_matches_sql(queries.benchmark_contamination(spark, small_dir), queries_sql.BENCHMARK_CONTAMINATION, small_dir)
+    assert_matches_sql(
+        queries.benchmark_contamination(spark, small_dir), queries_sql.BENCHMARK_CONTAMINATION, small_dir
+    )
 
 
 def test_odd_rows_and_exactly_a_twentieth(spark):
@@ -72,7 +76,9 @@ def test_odd_rows_and_exactly_a_twentieth(spark):
     )
 
 
-@pytest.mark.parametrize("items, kept", [([(1, "pin")], ["clean", "clean", None]), ([], ["clean", "clean", None, "pin"])])
+@pytest.mark.parametrize(
+    "items, kept", [([(1, "pin")], ["clean", "clean", None]), ([], ["clean", "clean", None, "pin"])]
+)
 def test_only_contaminated_rows_go(spark, items, kept):
     docs = with_extras(documents(spark, [(None, "pin"), (None, "clean"), (None, "clean"), (1, None)]), "doc")
     found = drop_contaminated(docs, benchmark(spark, items))

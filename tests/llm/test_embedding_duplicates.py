@@ -56,7 +56,9 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark, dimens
     chance = np.random.default_rng(2)
     first = units(chance.normal(size=(600, dimensions)))
     vectors = np.concatenate([first, at_cosine(chance, first[:500], 0.9501), at_cosine(chance, first[500:], 0.9499)])
-    links = dict(embedding_components(embeddings(spark, enumerate(vectors.tolist()))).select("vec_id", "n_links").collect())
+    links = dict(
+        embedding_components(embeddings(spark, enumerate(vectors.tolist()))).select("vec_id", "n_links").collect()
+    )
     assert np.mean([links[n] for n in range(500)]) >= 0.95 and max(links.values()) == 1
     assert not any(links[n] for n in range(500, 600))
 
@@ -67,4 +69,7 @@ def test_odd_rows(spark):
     rows += [(23, [1.0, 2.0, 0.0]), (24, [-1.0, -2.0]), (None, [1.0, 2.0]), (25, [0.5] * 20_000), (26, [2.0] * 20_000)]
     found = embedding_components(with_extras(embeddings(spark, rows), "digest", "n_links", "cell"))
     alone = [(n, 0, n, True) for n in (*range(len(unusable)), 23, 24)]
-    assert_rows(found, [*alone, (20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), (25, 1, 25, True), (26, 1, 25, False)])
+    assert_rows(
+        found,
+        [*alone, (20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), (25, 1, 25, True), (26, 1, 25, False)],
+    )

@@ -69,7 +69,8 @@ def test_odd_rows(spark, model):
     long_text = f"{prose(chance, 300, 'aa')} {prose(chance, 150_000, 'cc')}"
     rows = [(1, None), (2, ""), (3, "12 + 3!"), (4, long_text), (None, "дану жище", "aa"), (None, "дану жище", "aa")]
     docs = with_extras(documents(spark, [*rows, (5, "漢字")]), "score", "lang_pred")
-    found = identify_languages(docs, model).where("doc_id IS DISTINCT FROM 5").selectExpr("doc_id", "lang_pred", "round(score)")
+    found = identify_languages(docs, model).where("doc_id IS DISTINCT FROM 5")
+    found = found.selectExpr("doc_id", "lang_pred", "round(score)")
     assert_rows(found, [(1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "cc", 1), (None, "dd", 1), (None, "dd", 1)])
     kept = drop_unidentified(docs, model)
     assert kept.dtypes == docs.dtypes and plan(kept).count("ArrowEvalPython") == 1

@@ -23,7 +23,9 @@ def test_case_layout_copyright_lines_and_spelling_make_no_difference(spark):
     variants = [
         MIT.upper().replace("\n", "\r\n"),
         f"The MIT License (MIT)\n\nCopyright (c) 2020 Jo Ash\n© Elm & Co.\nAll rights reserved.\n\n{MIT}\n",
-        "/*\n * Copyright 1999-2004 Fir\n" + textwrap.fill(MIT, 37, initial_indent=" * ", subsequent_indent=" * ") + "\n */",
+        "/*\n * Copyright 1999-2004 Fir\n" + textwrap.fill(
+            MIT, 37, initial_indent=" * ", subsequent_indent=" * "
+        ) + "\n */",
         MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace(" and ", " & ").replace('"', "”"),
     ]
     assert scanned(spark, variants) == [(["MIT"], "permissive", True)] * len(variants)
@@ -47,14 +49,26 @@ def test_every_built_in_wording_names_its_own_licence(spark):
 
 
 def test_odd_rows_against_a_callers_own_licences(spark):
-    own = [("Own", "odd", "Do as you please."), ("Twin", None, "do as you please"), ("Blank", None, "?"), ("No", None, None)]
+    own = [
+        ("Own", "odd", "Do as you please."),
+        ("Twin", None, "do as you please"),
+        ("Blank", None, "?"),
+        ("No", None, None),
+    ]
     known = small_table(spark, own, record(license_id=STRING, category=STRING, text=STRING))
     rows = [(1, None), (2, ""), (3, "a line\n" * 200_000 + "Do as you please!"), (None, "A, b"), (None, "A, b")]
     found = scan_licenses(with_extras(documents(spark, rows), "digest", "category", "lines"), known)
-    long_digest, short_digest = (hashlib.sha256(text).hexdigest() for text in (b"aline" * 200_000 + b"doasyouplease", b"ab"))
+    long_digest, short_digest = (
+        hashlib.sha256(text).hexdigest() for text in (b"aline" * 200_000 + b"doasyouplease", b"ab")
+    )
     assert_rows(
         found.drop("is_license"),
-        [(1, [], None, None), (2, [], None, None), (3, ["Own", "Twin"], "odd", long_digest), (None, [], None, short_digest)],
+        [
+            (1, [], None, None),
+            (2, [], None, None),
+            (3, ["Own", "Twin"], "odd", long_digest),
+            (None, [], None, short_digest),
+        ],
     )
 
 

@@ -39,13 +39,17 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     chance = random.Random(10)
-    clean = [(n, prose(chance, 100, lang), lang, "rare" if n < 4 else None) for n, lang in enumerate(list(SYLLABLES) * 20)]
+    clean = [
+        (n, prose(chance, 100, lang), lang, "rare" if n < 4 else None) for n, lang in enumerate(list(SYLLABLES) * 20)
+    ]
     question = prose(chance, 20)
     unreadable = [(100, None), (101, ""), (102, "1234 ?!")]
     copies = [clean[5], (110, clean[6][1]), (111, clean[7][1] + " more")]
     leaks = [(120, f"{prose(chance, 100)} {question}")]
     benchmark(spark, [(1, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))
-    docs = with_extras(documents(spark, clean + unreadable + copies + leaks), "score", "digest", "size", "position", "hash")
+    docs = with_extras(
+        documents(spark, clean + unreadable + copies + leaks), "score", "digest", "size", "position", "hash"
+    )
 
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
@@ -55,4 +59,5 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
 
     assert kept[:3] == [sorted(row[0] for row in rows) for rows in (clean + copies + leaks, clean + leaks, clean)]
     assert kept[3][:12] == sorted([0, 1, 2, 3] * 3) and len(kept[3]) == 80 and len(set(kept[3])) == 72
-    assert kept[4] == kept[3] and docs.dtypes == [*columns, ("shard", "string"), ("depth", "int"), ("n_bytes", "bigint")]
+    assert kept[4] == kept[3]
+    assert docs.dtypes == [*columns, ("shard", "string"), ("depth", "int"), ("n_bytes", "bigint")]

@@ -62,7 +62,9 @@ def test_odd_rows_and_look_alikes_stay_as_they_are(spark):
     long_text = "a.1-" * 300_000 + "7" * 100_000
     rows = [(1, None), (2, ""), (None, NOT_PERSONAL), (None, NOT_PERSONAL), (3, long_text)]
     found = pseudonymize(with_extras(documents(spark, rows), "values", "n_card"), KEY)
-    assert_rows(found.select("doc_id", "text", "n_replaced", "n_card", "values"), [(*row, 0, 0, "values") for row in rows])
+    assert_rows(
+        found.select("doc_id", "text", "n_replaced", "n_card", "values"), [(*row, 0, 0, "values") for row in rows]
+    )
 
 
 def test_neighbouring_values_at_the_end_of_a_long_text_are_replaced_in_one_projection(spark, tmp_path):
@@ -71,4 +73,5 @@ def test_neighbouring_values_at_the_end_of_a_long_text_are_replaced_in_one_proje
     found = pseudonymize(spark.read.parquet(str(tmp_path / "docs")), KEY)
     assert not re.search("Exchange|Python|Arrow", plan(found))
     row = found.first()
-    assert row.n_replaced == 4 and row.text.startswith("word " * 400_000) and not any(value in row.text for value in values)
+    assert row.n_replaced == 4 and row.text.startswith("word " * 400_000)
+    assert not any(value in row.text for value in values)

@@ -20,7 +20,7 @@ from feltwork.llm.tokenization import TextEncoder
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, with_extras
 
-BITS_OF_TEXT = ["a", "b", "'s", "é", "猫", "🂡", "7", ".", " ", " ", "\n", "\t", "\r", "\xa0", "\x85", " ", "<|endoftext|>"]
+BITS_OF_TEXT = [*"abé猫🂡7.,  \n\t\r\xa0\x85\N{LINE SEPARATOR}", "'s", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
