@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feltwork import schemas
 from feltwork.errors import FeltworkError
 from feltwork.models.chat import DigestModel, HostedModel
 from feltwork.models.detectors import ColourDetector, Detector, OnnxDetector
@@ -20,10 +21,11 @@ from feltwork.queries import coaching as coaching_queries
 from feltwork.queries import hands, maintenance, players, predictions, screens
 from feltwork.queries import profiles as profile_queries
 from feltwork.session import build_session
-from feltwork.sources import catalog, folders
-from feltwork.sources.tables import write_table
+from feltwork.sources import catalog, folders, paths
+from feltwork.sources.tables import small_table, write_table
 from feltwork.streaming import logs as log_streams
-from feltwork.streaming.runner import watch_logs
+from feltwork.streaming import tracking as live
+from feltwork.streaming.runner import watch_logs, watch_table
 
 QUERIES = {
     name: function
@@ -36,6 +38,13 @@ DELIVERY_JOBS = {
     "merge": deliveries.merge_new_hands,
     "by-stage": deliveries.update_by_stage,
 }
+_PLAY_OPTIONS = {
+    "player": "the opponent",
+    "stage": "the street",
+    "seat": "the opponent's position",
+    "play": "what the opponent did",
+    "situation": "the table, in your own words",
+}
 STREAM_JOBS = {
     "action-log": log_streams.ingest_stream,
     "by-stage": log_streams.stream_by_stage,
@@ -69,8 +78,8 @@ def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add a folder of new files to the stored tables, once per delivery name."""
-    table = DELIVERY_JOBS[options.job](folders.read_hand_logs(spark, options.log_dir), options.table_dir, options.name)
-    return table_shapes({table.path: table.read()})
+    DELIVERY_JOBS[options.job](folders.read_log_pieces(spark, options.log_dir), options.table_dir, options.name)
+    return table_shapes({"action_log": catalog.ACTION_LOG.read(spark, options.table_dir)})
 
 
 def _profiles(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -96,12 +105,31 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return profiles.compact_action_log(actions, options.table_dir).orderBy("day")
 
 
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the action log and both profiles as plain Parquet that any tool opens by a fixed path."""
+    return profiles.export_plain_tables(spark, options.table_dir, options.export_dir).orderBy("name", "column_no")
+
+
+def _assistant(options: Namespace) -> Assistant:
+    model = DigestModel() if options.dry_run else HostedModel(options.url, options.key_variable)
+    return Assistant(model, options.model_name, tasks=options.tasks, threads=options.threads)
+
+
 def _coaching_input(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Assistant]:
-    screenshots = folders.with_hero(folders.read_screenshots(spark, options.picture_dir), options.hero)
-    if options.dry_run:
-        return screenshots, Assistant(DigestModel(), "dry-run")
-    model = HostedModel(options.url, options.key_variable)
-    return screenshots, Assistant(model, options.model_name, tasks=options.tasks, threads=options.threads)
+    return folders.with_hero(folders.read_screenshots(spark, options.picture_dir), options.hero), _assistant(options)
+
+
+def _advise_play(spark: SparkSession, options: Namespace) -> None:
+    """Get advice on one stated play, using the opponent's stored profile."""
+    stated = {name: getattr(options, name) for name in ("hero", *_PLAY_OPTIONS)}
+    schema = schemas.record(request_id=schemas.LONG, snapshot_id=schemas.LONG, **dict.fromkeys(stated, schemas.STRING))
+    play = small_table(spark, [(0, 0, *stated.values())], schema)
+    folder = paths.join(options.table_dir, "stated_plays")
+    advice = coaching.advise_plays(play, _assistant(options), options.table_dir, folder).first()
+    if advice.error:
+        raise FeltworkError(f"there is no advice: {advice.error}")
+    print(f"{advice.player}: {advice.n_plays} hands, {advice.n_raises} raises, {advice.n_wins} wins")
+    print(advice.optimal_move)
 
 
 def _advise(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -127,9 +155,10 @@ def _detect(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _tune(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Learn from the labelled frames which of a detector's boxes is the card table."""
+    """Learn from labels and drawn boxes which of a detector's boxes is the card table, and where its corners are."""
     frames = catalog.SCREEN_FRAMES.read(spark, options.table_dir)
-    return training.finetune_table_detector(frames, _detector(spark, options), options.table_dir)
+    drawings = catalog.TABLE_BOXES.at(spark, options.table_dir).read_or_empty()
+    return training.finetune_table_detector(frames, drawings, _detector(spark, options), options.table_dir)
 
 
 def _track(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -146,9 +175,28 @@ def _track_frames(spark: SparkSession, options: Namespace) -> DataFrame:
     return vision.store_frame_regions(frames, _detector(spark, options), options.table_dir, rules)
 
 
+def _live_frames(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Detector]:
+    return watch_table(spark, options.frame_dir, schemas.SCREEN_FRAMES), _detector(spark, options)
+
+
+def _track_live(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run the crop, detect and follow loop on frames as they arrive."""
+    rules = Rules(options.target_class, options.max_misses)
+    live.track_frames_stream(*_live_frames(spark, options), options.table_dir, rules, options.every).awaitTermination()
+    return live.FRAME_REGIONS.at(spark, options.table_dir).read_or_empty()
+
+
+def _coach_live(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Follow the table in frames as they arrive, and ask for a move whenever its picture changes."""
+    coach = (*_live_frames(spark, options), _assistant(options), options.hero, options.table_dir)
+    rules = Rules(options.target_class, options.max_misses)
+    live.coach_live_screens(*coach, rules=rules, every=options.every).awaitTermination()
+    return live.LIVE_ADVICE.at(spark, options.table_dir).read_or_empty()
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as log files arrive."""
-    files = watch_logs(spark, options.log_dir, options.files_per_batch)
+    files = watch_logs(spark, options.log_dir, options.files_per_batch, options.skip_uploads)
     STREAM_JOBS[options.job](files, options.table_dir, every=options.every).awaitTermination()
 
 
@@ -175,14 +223,36 @@ def _delivery_options(parser: ArgumentParser) -> None:
     parser.add_argument("--job", choices=DELIVERY_JOBS, default="append")
 
 
+def _export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("export_dir", help="the folder that other tools read")
+
+
+def _every_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up once")
+
+
 def _watch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--job", choices=STREAM_JOBS, default="action-log")
-    parser.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up once")
     parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--skip-uploads", action="store_true", help="leave names that start with . or _ alone")
 
 
-def _model_options(parser: ArgumentParser) -> None:
+def _live_options(parser: ArgumentParser) -> None:
+    parser.add_argument("frame_dir", help="a folder in which Parquet files of screen frames arrive")
+    for add_options in (_every_options, _rules_options, _detector_options, _tuned_options):
+        add_options(parser)
+
+
+def _pictures_options(parser: ArgumentParser) -> None:
     parser.add_argument("picture_dir", help="a flat folder of PNG screenshots")
+
+
+def _play_options(parser: ArgumentParser) -> None:
+    for name, meaning in _PLAY_OPTIONS.items():
+        parser.add_argument(f"--{name}", required=True, help=meaning)
+
+
+def _model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--hero", required=True, help="the player being coached")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="a chat-completions endpoint")
@@ -217,17 +287,21 @@ _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "manifest": (_manifest, _logs_options, _tables_options),
     "sync": (_sync, _logs_options, _tables_options),
     "deliver": (_deliver, _logs_options, _tables_options, _delivery_options),
-    "watch": (_watch, _logs_options, _tables_options, _watch_options),
+    "watch": (_watch, _logs_options, _tables_options, _watch_options, _every_options),
     "profiles": (_profiles, _tables_options),
     "logs-to-profiles": (_logs_to_profiles, _logs_options, _tables_options, _strict_options),
     "preview": (_preview, _tables_options),
     "compact": (_compact, _tables_options),
-    "advise": (_advise, _model_options, _tables_options),
-    "coach": (_coach, _model_options, _tables_options),
+    "export": (_export, _tables_options, _export_options),
+    "advise": (_advise, _pictures_options, _tables_options, _model_options),
+    "advise-play": (_advise_play, _tables_options, _play_options, _model_options),
+    "coach": (_coach, _pictures_options, _tables_options, _model_options),
+    "coach-live": (_coach_live, _live_options, _tables_options, _model_options),
     "detect": (_detect, _tables_options, _detector_options, _tuned_options),
     "tune": (_tune, _tables_options, _detector_options),
     "track": (_track, _tables_options, _rules_options),
     "track-frames": (_track_frames, _tables_options, _rules_options, _detector_options, _tuned_options),
+    "track-live": (_track_live, _live_options, _tables_options),
     "query": (_query, _query_options, _tables_options),
 }
 

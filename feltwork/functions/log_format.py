@@ -36,4 +36,7 @@ BET = r"^bets \$(\d+(?:\.\d+)?)"
 RAISE_TO = r"^raises \$\d+(?:\.\d+)? to \$(\d+(?:\.\d+)?)"
 RETURNED_BET = r"^Uncalled bet \(\$(\d+(?:\.\d+)?)\) returned to (.+)"
 POT_SUMMARY = r"^Total pot \$(\d+(?:\.\d+)?) \| Rake \$(\d+(?:\.\d+)?)"
+DEALT = "Dealt to "
+BRACKETS = r"\[([^\]]*)\]"
+BOARD = r"^Board \[([2-9TJQKA][cdhs](?: [2-9TJQKA][cdhs]){4})\]"
 SHOWN_CARDS = r"^shows \[([2-9TJQKA][cdhs] [2-9TJQKA][cdhs])\]"

@@ -1,8 +1,11 @@
-"""Teaching a general detector to find card tables, from frames that are only labelled as showing one or not.
+"""Teaching a general detector to find card tables, from labelled frames and the boxes that people drew in some.
 
 The detector stays as it is and proposes boxes. A learned head looks at each box and decides which of them is the
 table, whatever class the detector gave it. Every box of a frame without a table is a counter-example. In a frame
 with one, the table is first taken to be the largest box, and then the box that the head so far likes best.
+
+A box can be stretched by something else of its colour, so each also gets a *core*, the block that its main colour
+fills densely. The drawn boxes teach how far each corner should move from the box towards that core.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,13 +22,15 @@ from pyspark.sql import functions as F
 from feltwork import schemas
 from feltwork.functions.pixels import as_rgb, cut
 from feltwork.learning.logistic import LogisticModel, fit_logistic
-from feltwork.learning.table_frames import picture_features
+from feltwork.learning.table_frames import main_surface, picture_features
 from feltwork.models.detectors import TABLE_CLASS, Box, Detect, Detector
-from feltwork.operators.frames import CORNERS, FRAME, is_valid_frame
+from feltwork.operators.frames import CORNERS, FRAME, has_corners, is_valid_frame
 from feltwork.operators.ranking import first_per_key
 from feltwork.operators.workers import Record, map_records
 
 FEATURES = ("box_width", "box_height", "fill", "felt", "cards")
+CORE = [f"core_{corner}" for corner in CORNERS]
+CORNER_PULLS = schemas.record(**dict.fromkeys(CORNERS, schemas.DOUBLE))
 
 
 def box_features(picture: np.ndarray, box: Box) -> dict[str, float]:
@@ -38,19 +44,50 @@ def box_features(picture: np.ndarray, box: Box) -> dict[str, float]:
     return dict(zip(FEATURES, (width, height, fill, fill * (width * height) ** 0.5, looks["cards"])))
 
 
+def _densest_stretch(counts: np.ndarray) -> slice:
+    """Of the stretches in which ``counts`` stay at a third of their peak or more, the one that holds the most."""
+    dense = groupby(range(len(counts)), lambda place: 3 * counts[place] >= counts.max())
+    best = max((list(places) for is_dense, places in dense if is_dense), key=lambda places: counts[places].sum())
+    return slice(best[0], best[-1] + 1)
+
+
+def box_core(picture: np.ndarray, box: Box) -> tuple[float, ...]:
+    """The corners of the block inside ``box`` that its main colour fills densely."""
+    left, top, right, bottom = map(round, box[2:])
+    if left >= right or top >= bottom:
+        return box[2:]
+    surface = main_surface(cut(picture, left, top, right, bottom))[1]
+    rows = _densest_stretch(surface.sum(axis=1))
+    columns = _densest_stretch(surface[rows].sum(axis=0))
+    return tuple(map(float, (left + columns.start, top + rows.start, left + columns.stop, top + rows.stop)))
+
+
+def drawn_boxes(drawings: DataFrame) -> DataFrame:
+    """Each frame's latest drawing, unless that was withdrawn or is no proper ``box``."""
+    box, latest = F.col("box"), first_per_key(drawings, FRAME, [F.desc("label_id")])
+    return latest.where(has_corners(box) & (box["x1"] < box["x2"]) & (box["y1"] < box["y2"])).select(*FRAME, "box")
+
+
 def propose_boxes(frames: DataFrame, detector: Detector) -> DataFrame:
-    """Every box that ``detector`` finds in each distinct valid frame, with its features and the frame's label."""
+    """Every box that ``detector`` finds in each distinct valid frame, with its core, features and the frame's label.
+
+    A frame without boxes has one row without a ``box_no``.
+    """
 
     def run(records: Iterator[Record]) -> Iterator[Record]:
         detect = detector()
         for frame in records:
             picture = np.ascontiguousarray(as_rgb(frame))
-            for box_no, box in enumerate(Box(*box) for box in detect(picture)):
-                yield {**frame, "pixels": None, "box_no": box_no, **box._asdict(), **box_features(picture, box)}
+            described = [
+                {"box_no": n, **box._asdict(), **dict(zip(CORE, box_core(picture, box))), **box_features(picture, box)}
+                for n, box in enumerate(Box(*box) for box in detect(picture))
+            ]
+            yield from ({**frame, "pixels": None, **box} for box in described or [{}])
 
-    described = schemas.record(has_table=schemas.INT, box_no=schemas.INT, **dict.fromkeys(FEATURES, schemas.DOUBLE))
+    numbers = dict.fromkeys([*CORNERS, *CORE, *FEATURES], schemas.DOUBLE)
     valid = frames.where(is_valid_frame()).select(*FRAME, "has_table", "height", "width", "pixels")
-    boxes = map_records(valid, run, schemas.record(schemas.FRAME_KEY, schemas.CORNERS, described))
+    schema = schemas.record(schemas.FRAME_KEY, has_table=schemas.INT, box_no=schemas.INT, **numbers)
+    boxes = map_records(valid, run, schema)
     return boxes.dropDuplicates([*FRAME, "box_no"])
 
 
@@ -60,7 +97,7 @@ def _best_boxes(proposals: DataFrame, merit: Column) -> DataFrame:
 
 def fit(proposals: DataFrame, passes: int = 2) -> LogisticModel:
     """Learn the head from the proposals of labelled frames."""
-    with_table, without = (proposals.where(F.col("has_table") == label) for label in (1, 0))
+    with_table, without = (proposals.dropna(subset="box_no").where(F.col("has_table") == label) for label in (1, 0))
     merit = F.col("box_width") * F.col("box_height")
     for _ in range(passes):
         head = fit_logistic(_best_boxes(with_table, merit).unionByName(without), FEATURES, "has_table", penalty=0.01)
@@ -68,10 +105,31 @@ def fit(proposals: DataFrame, passes: int = 2) -> LogisticModel:
     return head
 
 
-def locate_tables(proposals: DataFrame, head: LogisticModel, min_probability: float = 0.5) -> DataFrame:
-    """For each frame in which the head finds a table, its likeliest box and ``p_table``."""
-    likely = proposals.withColumn("p_table", head.probability()).where(F.col("p_table") > min_probability)
-    return _best_boxes(likely, F.col("p_table")).select(*FRAME, "p_table", *CORNERS)
+def _likeliest(proposals: DataFrame, head: LogisticModel) -> DataFrame:
+    chance = F.when(F.col("box_no").isNotNull(), head.probability()).otherwise(0.0)
+    return _best_boxes(proposals.withColumn("p_table", chance), F.col("p_table"))
+
+
+def fit_corners(proposals: DataFrame, head: LogisticModel, drawn: DataFrame) -> DataFrame:
+    """One row with each corner's pull: the share of the way to the core at which people drew it, or 0 without evidence.
+
+    The share is a median, so the few boxes that were drawn in the wrong place do not move it.
+    """
+
+    def pull(corner: str) -> Column:
+        share = F.try_divide(F.col("box")[corner] - F.col(corner), F.col(f"core_{corner}") - F.col(corner))
+        return F.coalesce(F.percentile_approx(share, 0.5), F.lit(0.0)).alias(corner)
+
+    return _likeliest(proposals, head).join(drawn, FRAME).agg(*map(pull, CORNERS))
+
+
+def locate_tables(proposals: DataFrame, head: LogisticModel, pulls: Sequence[float]) -> DataFrame:
+    """For every frame, ``p_table`` and the pulled corners of its likeliest box; 0 and nulls without a box."""
+    moved = (
+        (F.col(corner) + pull * (F.col(core) - F.col(corner))).alias(corner)
+        for corner, core, pull in zip(CORNERS, CORE, pulls)
+    )
+    return _likeliest(proposals, head).select(*FRAME, "p_table", *moved)
 
 
 @dataclass(frozen=True)
@@ -81,6 +139,7 @@ class TunedDetector:
     base: Detector
     intercept: float
     weights: Mapping[str, float]
+    pulls: Sequence[float]
 
     def __call__(self) -> Detect:
         detect = self.base()
@@ -94,5 +153,8 @@ class TunedDetector:
         odds, best = max(((self._odds(picture, box), box) for box in boxes), default=(0.0, None))
         if odds <= 0:
             return [box for box in boxes if box.cls != TABLE_CLASS]
-        table = best._replace(cls=TABLE_CLASS, conf=1 / (1 + math.exp(-odds)))
+        corners = (
+            corner + pull * (core - corner) for corner, core, pull in zip(best[2:], box_core(picture, best), self.pulls)
+        )
+        table = Box(TABLE_CLASS, 1 / (1 + math.exp(-odds)), *corners)
         return [table, *(box for box in boxes if box is not best and box.cls != TABLE_CLASS)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feltwork import schemas
 from feltwork.functions.pixels import as_rgb
 from feltwork.learning.logistic import LogisticModel, fit_logistic
-from feltwork.operators.frames import FRAME, distinct_frames, is_valid_frame
+from feltwork.operators.frames import FRAME, is_valid_frame
 from feltwork.operators.workers import Record, map_records
 
 FEATURES = ("red", "green", "blue", "surface_width", "surface_height", "cards", "brightness", "contrast")
@@ -24,13 +24,18 @@ _VIVID_SPREAD = 40
 _BRIGHT_LEVEL = 215
 
 
-def picture_features(picture: np.ndarray) -> dict[str, float]:
-    """The ``FEATURES`` of a non-empty picture, each between 0 and 1."""
+def main_surface(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shares of a non-empty picture that are vividly red, green and blue, and where the commonest of these is."""
     planes = np.ascontiguousarray(picture.transpose(2, 0, 1))
     strongest, weakest = planes.max(axis=0), planes.min(axis=0)
     coloured = (planes == strongest) & (strongest - weakest > _VIVID_SPREAD)
     shares = coloured.sum(axis=(1, 2)) / strongest.size
-    surface = coloured[shares.argmax()]
+    return shares, coloured[shares.argmax()]
+
+
+def picture_features(picture: np.ndarray) -> dict[str, float]:
+    """The ``FEATURES`` of a non-empty picture, each between 0 and 1."""
+    (shares, surface), strongest, weakest = main_surface(picture), picture.max(axis=2), picture.min(axis=2)
     across, down = surface.sum(axis=1), surface.sum(axis=0)
     cards = np.count_nonzero((weakest > _BRIGHT_LEVEL)[across > 0][:, down > 0]) / strongest.size
     extent = across.max() / len(down), down.max() / len(across)
@@ -47,7 +52,7 @@ def frame_features(frames: DataFrame) -> DataFrame:
     """The label and features of each distinct valid frame. Copies are dropped afterwards, so no pixels are shuffled."""
     schema = schemas.record(schemas.FRAME_KEY, has_table=schemas.INT, **dict.fromkeys(FEATURES, schemas.DOUBLE))
     valid = frames.where(is_valid_frame()).select(*FRAME, "has_table", "height", "width", "pixels")
-    return distinct_frames(map_records(valid, _describe, schema))
+    return map_records(valid, _describe, schema).dropDuplicates(FRAME)
 
 
 def fit(features: DataFrame) -> LogisticModel:

@@ -9,8 +9,8 @@ from feltwork.functions import log_format
 from feltwork.functions.money import cents
 from feltwork.functions.poker import is_on_street
 from feltwork.functions.text import capture
+from feltwork.operators.hands import first_copies
 from feltwork.operators.lines import HAND_KEY, in_showdown, read_play, read_roster, staged_lines
-from feltwork.operators.ranking import first_per_key
 
 
 def _total(figure: Column) -> Column:
@@ -45,8 +45,8 @@ def reconcile_pots(lines: DataFrame) -> DataFrame:
     return hands.withColumns({"collected": collected, "gap": gap, "status": status}).drop(*HAND_KEY, "paid_out")
 
 
-def _ledger(lines: DataFrame) -> DataFrame:
-    """One ``(kind, player, figure)`` row for each seat taken and each movement of money in the staged lines."""
+def money_entries() -> Column:
+    """A line's ``(kind, player, figure)`` as a seat and as each movement of money. Only real ones have a figure."""
 
     def entry(kind: str, player: Column, figure: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), player.alias("player"), cents(figure).alias("figure"))
@@ -54,14 +54,17 @@ def _ledger(lines: DataFrame) -> DataFrame:
     line, action, actor = F.col("line"), F.col("action"), F.col("actor")
     stake = F.when(is_on_street() & action.contains("$"), action)
     refund = F.when(line.startswith("Uncalled"), line)
-    entries = F.array(
+    return F.array(
         entry("seat", F.col("occupant"), F.when(F.col("occupant").isNotNull(), 0)),
         entry("wager", actor, capture(stake, log_format.WAGER)),
         entry("raise", actor, capture(stake, log_format.RAISE_TO)),
         entry("returned", capture(refund, log_format.RETURNED_BET, 2), capture(refund, log_format.RETURNED_BET)),
         entry("collected", F.col("collector"), F.when(F.col("stage") != "summary", F.col("figure"))),
     )
-    ledger = read_play(read_roster(lines)).select(*HAND_KEY, "line_no", "stage", F.inline(entries))
+
+
+def _ledger(lines: DataFrame) -> DataFrame:
+    ledger = read_play(read_roster(lines)).select(*HAND_KEY, "line_no", "stage", F.inline(money_entries()))
     return ledger.where(F.col("figure").isNotNull())
 
 
@@ -71,7 +74,7 @@ def true_net_results(hands: DataFrame) -> DataFrame:
     Unlike the profiles, this counts whole-dollar wagers, the full size of a raise, returned bets and every side pot.
     """
     kind, figure = F.col("kind"), F.col("figure")
-    ledger = _ledger(staged_lines(first_per_key(hands, ["hand_id"], ["path", "hand_no"])))
+    ledger = _ledger(staged_lines(first_copies(hands)))
     # A raise states the street's whole stake, so only the last one and the wagers after it count.
     street = Window.partitionBy(*HAND_KEY, "player", "stage")
     last_raise = F.coalesce(F.max(F.when(kind == "raise", F.col("line_no"))).over(street), F.lit(0))

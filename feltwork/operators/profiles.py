@@ -121,9 +121,8 @@ def player_hand_facts(actions: DataFrame) -> DataFrame:
     totals |= dict.fromkeys(counts, F.sum)
     whole = stage_label(per_seat.withColumns({name: total(name).over(in_hand) for name, total in totals.items()}))
     invested = difference(F.col("chips_inicial"), F.col("chips")).alias("hand_invest")
-    return hand_outcome(
-        whole.select(*PLAYER_HAND, "chips_inicial", "max_stage_aux", *counts, "max_stage", invested, "seat", "chips_won")
-    )
+    activity = "chips_inicial", "max_stage_aux", *counts, "max_stage"
+    return hand_outcome(whole.select(*PLAYER_HAND, *activity, invested, "seat", "chips_won"))
 
 
 def stages_reached(facts: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
     values = rows.unpivot([], texts, "column_name", "value").dropna().distinct().groupBy("column_name").count()
     described = rows.agg(F.array(*figures).alias("all")).select(F.inline("all")).join(values, "column_name", "left")
     n_distinct = F.when(F.col("column_name").isin(texts), F.coalesce("count", F.lit(0))).alias("n_distinct")
-    return described.select(F.lit(name).alias("name"), "column_name", "column_no", "n_rows", "n_null", n_distinct, "total")
+    return described.select(
+        F.lit(name).alias("name"), "column_name", "column_no", "n_rows", "n_null", n_distinct, "total"
+    )
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

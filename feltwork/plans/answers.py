@@ -46,9 +46,9 @@ def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tu
     index = materialize(_requests(rows, template, assistant).select(*kept, "request_sha256"))
     answers = Table(rows.sparkSession, path, record(index.select(*identity).schema, OUTCOME), identity)
     asked, replied = index.where(F.col("request_sha256").isNotNull()), F.col("reply").isNotNull()
-    due = materialize(asked.select(*identity).distinct().join(answers.read_or_empty().where(replied), identity, "left_anti"))
+    unanswered = asked.select(*identity).distinct().join(answers.read_or_empty().where(replied), identity, "left_anti")
     complete = rows if "data_url" in rows.columns else asked
-    _call_in_instalments(_requests(complete, template, assistant), due, assistant, answers)
+    _call_in_instalments(_requests(complete, template, assistant), materialize(unanswered), assistant, answers)
 
     answered = skew_join(asked, answers.read_or_empty(), identity).select(*kept, "reply", "error")
     unasked = index.where(F.col("request_sha256").isNull()).select(*kept, F.lit("null_slot").alias("error"))

@@ -120,11 +120,18 @@ def advise_with_stats(
     template: str = templates.STATS_ADVICE,
 ) -> DataFrame:
     """Answer each distinct request from its snapshot's current description and the opponent's stored record."""
-    spark = requests.sparkSession
-    records = seat_records(STAGES_REACHED.read(spark, profile_dir))
     readable = decode_replies(current_replies(replies)).where(F.col("fault").isNull())
-    with_records = skew_join(requests.distinct(), records, PLAYER_SEAT, "left").fillna(0, list(RECORD))
-    informed = skew_join(with_records, readable.select("snapshot_id", "situation"), ["snapshot_id"], "left")
+    plays = skew_join(requests.distinct(), readable.select("snapshot_id", "situation"), ["snapshot_id"], "left")
+    return advise_plays(plays, assistant, profile_dir, table_dir, template)
+
+
+def advise_plays(
+    plays: DataFrame, assistant: Assistant, profile_dir: str, table_dir: str, template: str = templates.STATS_ADVICE
+) -> DataFrame:
+    """Answer advice requests that state their table's ``situation`` themselves, with the opponent's stored record."""
+    spark = plays.sparkSession
+    records = seat_records(STAGES_REACHED.read(spark, profile_dir))
+    informed = skew_join(plays, records, PLAYER_SEAT, "left").fillna(0, list(RECORD))
     incomplete = F.greatest(*(F.col(name).isNull() for name in _QUESTION))
     obstacle = F.when(F.col("situation").isNull(), "no_description").when(incomplete, "null_slot")
     spots = informed.withColumns({"obstacle": obstacle, "situation": F.when(obstacle.isNull(), F.col("situation"))})

@@ -12,7 +12,7 @@ from feltwork.models.detectors import Detector
 from feltwork.operators.tendencies import style_points
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import materialize
-from feltwork.sources.tables import write_table
+from feltwork.sources.tables import read_table, write_table
 
 
 def cluster_player_styles(actions: DataFrame, model_dir: str, k: int = 4) -> DataFrame:
@@ -47,16 +47,24 @@ def classify_table_frames(frames: DataFrame, model_dir: str) -> DataFrame:
     return table_frames.predict(features, LogisticModel.load(spark, path))
 
 
-def finetune_table_detector(frames: DataFrame, base: Detector, model_dir: str) -> DataFrame:
-    """Store ``table_box_weights``, and return the table's box in each frame where the tuned detector finds one."""
-    spark, path = frames.sparkSession, join(model_dir, "table_box_weights")
-    proposals = materialize(table_detector.propose_boxes(frames, base))
-    table_detector.fit(proposals.where(~is_held_out_stream())).save(spark, path)
-    located = table_detector.locate_tables(proposals, LogisticModel.load(spark, path))
+def _tuning(spark: SparkSession, model_dir: str) -> tuple[LogisticModel, tuple[float, ...]]:
+    pulls = read_table(spark, join(model_dir, "table_corner_pulls"), table_detector.CORNER_PULLS).first()
+    return LogisticModel.load(spark, join(model_dir, "table_box_weights")), tuple(pulls)
+
+
+def finetune_table_detector(frames: DataFrame, drawings: DataFrame, base: Detector, model_dir: str) -> DataFrame:
+    """Store ``table_box_weights`` and ``table_corner_pulls``, and return every valid frame's likeliest table."""
+    spark, proposals = frames.sparkSession, materialize(table_detector.propose_boxes(frames, base))
+    examples = proposals.where(~is_held_out_stream())
+    head = table_detector.fit(examples)
+    head.save(spark, join(model_dir, "table_box_weights"))
+    pulls = table_detector.fit_corners(examples, head, table_detector.drawn_boxes(drawings))
+    write_table(pulls, join(model_dir, "table_corner_pulls"))
+    located = table_detector.locate_tables(proposals, *_tuning(spark, model_dir))
     return located.withColumn("held_out", is_held_out_stream())
 
 
 def load_tuned_detector(spark: SparkSession, base: Detector, model_dir: str) -> Detector:
-    """``base`` under the head that ``finetune_table_detector`` stored, ready for the trackers."""
-    head = LogisticModel.load(spark, join(model_dir, "table_box_weights"))
-    return table_detector.TunedDetector(base, head.intercept, head.weights)
+    """``base`` under what ``finetune_table_detector`` stored, ready for the trackers."""
+    head, pulls = _tuning(spark, model_dir)
+    return table_detector.TunedDetector(base, head.intercept, head.weights, pulls)

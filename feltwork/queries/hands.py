@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltwork.operators import accounting, action_log, hands, lines, manifest
+from feltwork.operators import accounting, action_log, equity, hands, lines, manifest, replay
 from feltwork.sources.catalog import HAND_LOGS, LOG_MANIFEST
 
 
@@ -62,6 +62,16 @@ def true_net_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.true_net_results(_accepted(spark, data_dir))
 
 
+def replay_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pot, stack, price to call and cards just before every move."""
+    return replay.replay_decisions(_accepted(spark, data_dir))
+
+
+def showdown_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shown hand's chance of winning on every street."""
+    return equity.showdown_equity(_accepted(spark, data_dir))
+
+
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the saved manifest does not know yet."""
     listing = manifest.describe_files(HAND_LOGS.read(spark, data_dir))

@@ -37,7 +37,9 @@ _COLUMN_FIGURES = " UNION ALL ".join(
     count(*) - count({field.name}) AS n_null,
     {f"count(DISTINCT {field.name})" if field.dataType == schemas.STRING else "NULL"}::BIGINT AS n_distinct,
     {"NULL" if field.dataType == schemas.STRING else f"coalesce(sum({field.name}), 0)"}::DOUBLE AS total FROM {name}"""
-    for name, schema in [("historia", schemas.ACTION_LOG), ("stages_reached", schemas.STAGES_REACHED), ("by_stage", schemas.BY_STAGE)]
+    for name, schema in [
+        ("historia", schemas.ACTION_LOG), ("stages_reached", schemas.STAGES_REACHED), ("by_stage", schemas.BY_STAGE)
+    ]
     for number, field in enumerate(schema, 1)
 )
 EXPORTED_COLUMNS = f"WITH historia AS ({MERGED_LOG}), actions AS (FROM historia), {PROFILE_STEPS} {_COLUMN_FIGURES}"

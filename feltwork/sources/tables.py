@@ -122,7 +122,8 @@ class Table:
         reached = {"none": -1, **{write.version: write.number for write in _deliveries(writes)}}.get(version)
         if reached is None or any(w.kind in ("full", *_REPLACING) for w in writes if w.number > reached):
             return None
-        return self._rows([w for w in writes if w.number <= reached]), self._rows([w for w in writes if w.first > reached])
+        earlier = self._rows([write for write in writes if write.number <= reached])
+        return earlier, self._rows([write for write in writes if write.first > reached])
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows`` the whole table."""
@@ -160,7 +161,8 @@ class Table:
         for match in filter(None, map(_FOLDER_NAME.fullmatch, complete)):
             number, kind, label = int(match[1]), match[2], unquote(match[3])
             first = 0 if kind == "full" else number if kind in _DELIVERED else int(label)
-            writes.append(_Write(number, first, kind, label if kind in _DELIVERED else None, paths.join(self.path, match[0])))
+            folder = paths.join(self.path, match[0])
+            writes.append(_Write(number, first, kind, label if kind in _DELIVERED else None, folder))
         stop = next((write for write in _deliveries(writes) if before is not None and write.label == before), None)
         return writes[: writes.index(stop)] if stop else writes
 
@@ -230,7 +232,8 @@ class Table:
             return rows
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in self.key]
         older = F.coalesce("stored._write", F.lit(0)) < F.col("latest._write")
-        return rows.alias("stored").join(self._latest_upserts(writes[1:]).alias("latest"), [*same_key, older], "left_anti")
+        latest = self._latest_upserts(writes[1:]).alias("latest")
+        return rows.alias("stored").join(latest, [*same_key, older], "left_anti")
 
     def _rows(self, writes: list[_Write]) -> DataFrame:
         live = _live(writes)

@@ -65,7 +65,7 @@ def stream_opponent_lookup(
 
 
 def _pairs(requests: DataFrame, replies: DataFrame, window_seconds: int, salts: int) -> DataFrame:
-    """Join both streams by snapshot, period of time and two salts, so that a busy snapshot is no one key of the state."""
+    """Join both streams by snapshot, period and two salts, so that a busy snapshot is not one key of the state."""
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = rows.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_id"), F.lit(salts)))

@@ -8,6 +8,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,15 @@ from feltwork import schemas
 from feltwork.models.detectors import Detector
 from feltwork.operators.closed_loop import track_table_in_frames
 from feltwork.operators.frames import invalid_frames
+from feltwork.operators.inference import Assistant
 from feltwork.operators.joins import skew_join
+from feltwork.operators.prompts import image_data_url
 from feltwork.operators.ranking import first_per_key
+from feltwork.operators.shots import SHOT_DIGESTS, SHOTS, new_shots, take_shots
 from feltwork.operators.tracking import Rules, drop_overtaken, follow_steps, frame_steps, resume_steps
+from feltwork.plans import templates
+from feltwork.plans.answers import ask
+from feltwork.schemas import STRING, record
 from feltwork.sources.catalog import TableSpec
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import materialize
@@ -28,6 +35,9 @@ from feltwork.streaming.runner import start
 
 REGIONS = TableSpec("regions", schemas.REGIONS)
 FRAME_REGIONS = TableSpec("frame_regions", schemas.PIXEL_REGIONS)
+TABLE_SHOTS = TableSpec("table_shots", SHOTS)
+LAST_SHOTS = TableSpec("last_shots", SHOT_DIGESTS, key=("stream_id",))
+LIVE_ADVICE = TableSpec("live_advice", record(schemas.FRAME_KEY, schemas.PIXEL_CORNERS, advice=STRING, error=STRING))
 
 
 def _advance(frames: DataFrame, label: str, regions: Table, track: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -59,17 +69,50 @@ def track_region_stream(
     return start(detections, store, table_dir, REGIONS.name, every)
 
 
+def _track_frames(batch: DataFrame, label: str, detector: Detector, table_dir: str, rules: Rules) -> None:
+    def track(new: DataFrame, states: DataFrame) -> DataFrame:
+        return track_table_in_frames(new, detector, rules, resume_from=states)
+
+    spark, invalid = batch.sparkSession, invalid_frames(batch)
+    Table(spark, join(table_dir, "invalid_frames"), invalid.schema).append(invalid, label)
+    _advance(batch, label, FRAME_REGIONS.at(spark, table_dir), track)
+
+
 def track_frames_stream(
     frames: DataFrame, detector: Detector, table_dir: str, rules: Rules = Rules(), every: str | None = None
 ) -> StreamingQuery:
     """Run the crop, detect and follow loop on raw frames, appending to ``frame_regions`` and ``invalid_frames``."""
+    store = partial(_track_frames, detector=detector, table_dir=table_dir, rules=rules)
+    return start(frames, store, table_dir, FRAME_REGIONS.name, every)
 
-    def track(new: DataFrame, states: DataFrame) -> DataFrame:
-        return track_table_in_frames(new, detector, rules, resume_from=states)
+
+def coach_live_screens(
+    frames: DataFrame,
+    detector: Detector,
+    assistant: Assistant,
+    hero: str,
+    table_dir: str,
+    template: str = templates.QUICK_ADVICE,
+    rules: Rules = Rules(),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Do what ``track_frames_stream`` does, and ask for a move whenever the table's picture changes.
+
+    The pictures go to ``table_shots`` as PNGs, and the advice, or the error of a failed call, to ``live_advice``.
+    """
 
     def store(batch: DataFrame, label: str) -> None:
-        spark, invalid = batch.sparkSession, invalid_frames(batch)
-        Table(spark, join(table_dir, "invalid_frames"), invalid.schema).append(invalid, label)
-        _advance(batch, label, FRAME_REGIONS.at(spark, table_dir), track)
+        regions, shots, last, advice = (
+            spec.at(batch.sparkSession, table_dir) for spec in (FRAME_REGIONS, TABLE_SHOTS, LAST_SHOTS, LIVE_ADVICE)
+        )
+        _track_frames(batch, label, detector, table_dir, rules)
+        if label not in shots.labels():
+            taken = materialize(take_shots(batch, regions.appended(label)))
+            shots.append(new_shots(taken, last.read_or_empty()), label)
+        last.upsert(first_per_key(shots.appended(label), ["stream_id"], [F.desc("frame_no")]), label)
+        if label not in advice.labels():
+            pictures = image_data_url(shots.appended(label)).drop("content").withColumn("hero", F.lit(hero))
+            answered = ask(pictures, template, assistant, join(table_dir, "live_answers"))
+            advice.append(answered.withColumnRenamed("reply", "advice"), label)
 
     return start(frames, store, table_dir, FRAME_REGIONS.name, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from itertools import groupby
 
@@ -65,3 +66,13 @@ def closed_loop(frames: list[dict], limit: int = 5) -> list[tuple]:
             area = whole if misses >= limit else area
             path.append((stream_id, frame["frame_no"], 13 in boxes, misses, *area))
     return path
+
+
+def live_advice(frames: list[dict], prompt: str) -> list[tuple]:
+    by_key, last, advice = {(frame["stream_id"], frame["frame_no"]): frame for frame in frames}, {}, []
+    for stream_id, frame_no, hit, _, x1, y1, x2, y2 in closed_loop(frames):
+        box = (x1 + 2, y1 + 2, x2 - 1, y2 - 3)
+        if hit and (shot := picture(by_key[stream_id, frame_no], box)) != last.get(stream_id):
+            last[stream_id], content = shot, bytes(value for row in shot for pixel in row for value in pixel)
+            advice.append((stream_id, frame_no, *box, hashlib.md5(f"{prompt}\n".encode() + content).hexdigest()))
+    return advice

@@ -1,20 +1,38 @@
 """The command line, end to end."""
 
+import numpy as np
+import pyarrow.parquet as pq
+
+from feltwork import schemas
 from feltwork.cli import main
-from tests.builders import PLAIN_HAND
+from tests.builders import PLAIN_HAND, arrow_table, frame
 
 
 def test_from_log_files_to_statistics(spark, raw, out, capsys):
     (raw / "a.txt").write_text(PLAIN_HAND)
+    play = "--hero birch --player elm --stage flop --seat BTN --play bet --situation heads-up --dry-run"
     steps = {
-        ("logs-to-profiles", str(raw), out): "|action_log|18|17|",
+        ("logs-to-profiles", str(raw), out): "|action_log|17|17|",
         ("refresh", str(raw), out): "uptodate",
-        ("preview", out): "|ash|HJ|preflop|1|1|",
-        ("query", "showdown_stats", out): "|elm|1|0|0|1|",
+        ("preview", out): "|ash|SB|preflop|1|1|",
+        ("query", "showdown_stats", out): "|birch|1|1|1|0|",
+        ("advise-play", out, *play.split()): "elm:1hands,1raises,0wins",
+        ("export", out, f"{out}/plain"): "|by_stage|player|1|12|0|4|NULL|",
     }
     for arguments, expected in steps.items():
         assert main(arguments) == 0
         assert expected in capsys.readouterr().out.replace(" ", "")
+    assert spark.read.parquet(f"{out}/plain/historia.parquet").schema == schemas.ACTION_LOG
+
+
+def test_live_tracking_and_coaching(spark, raw, out, capsys):
+    picture = np.zeros((12, 20, 3), np.uint8)
+    picture[3:7, 4:9, 1] = 200
+    steps = {("track-live",): "|1|0|true|0|2|1|10|10|", ("coach-live", "--hero", "ash", "--dry-run"): "|1|1|4|3|9|7|"}
+    for number, (command, expected) in enumerate(steps.items()):
+        pq.write_table(arrow_table([frame(1, number, picture)], schemas.SCREEN_FRAMES), raw / f"{number}.parquet")
+        assert main([*command, str(raw), out]) == 0
+        assert expected in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_dry_run_of_advice(spark, raw, out, capsys):

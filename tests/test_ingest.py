@@ -167,7 +167,8 @@ def test_a_merge_takes_the_fullest_then_the_latest_then_the_first_copy(spark, ou
 
     stored = [action(hand_id, "ash", action="stored") for hand_id in ("1", "1", "01", "01", "4")]
     ACTION_LOG.at(spark, out).replace(table(spark, stored, schemas.ACTION_LOG))
-    older, newer = copies(("1", "full", "full"), ("2", "old"), ("4",)), copies(("1", "cut"), ("2", "new"), ("2", "later"))
+    older = copies(("1", "full", "full"), ("2", "old"), ("4",))
+    newer = copies(("1", "cut"), ("2", "new"), ("2", "later"))
     merged = deliveries.merge_new_hands(logs(spark, a=older, b=newer), out, "march").read().select("hand_id", "action")
     assert_rows(merged, [("1", "full"), ("01", "stored")] * 2 + [("2", "new"), ("4", "stored")])
 

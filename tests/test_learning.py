@@ -103,12 +103,16 @@ def test_a_tuned_detector_finds_blue_tables_and_ignores_green_bars(spark, out):
         if has_table:
             picture[y : y + 9, x : x + 18] = [(30, 130, 50), (30, 60, 150)][stream_id % 4 // 2]
             tables.append((stream_id, x, y, x + 18, y + 9))
-        if stream_id % 4 != 1:
+        if stream_id % 8 != 1:
             picture[16:, :10] = (70, 160, 50)
         frames.append(frame(stream_id, 1, picture, has_table=has_table))
         pictures.append(picture)
-    located = training.finetune_table_detector(table(spark, frames, schemas.SCREEN_FRAMES), ColourDetector(), out)
-    assert_rows(located.select("stream_id", "x1", "y1", "x2", "y2"), tables)
+    drawn = [{"label_id": n, "stream_id": n, "frame_no": 1, "box": tuple(corners)} for n, *corners in tables]
+    frames.append(frame(120, 1, np.zeros((2, 2, 3), np.uint8)))
+    recorded, drawings = table(spark, frames, schemas.SCREEN_FRAMES), table(spark, drawn, schemas.TABLE_BOXES)
+    located = training.finetune_table_detector(recorded, drawings, ColourDetector(), out)
+    assert located.count() == len(frames)
+    assert_rows(located.where("p_table > 0.5").select("stream_id", "x1", "y1", "x2", "y2"), tables)
     detect = training.load_tuned_detector(spark, ColourDetector(), out)()
     found = [(n, *box[2:]) for n, picture in enumerate(pictures) for box in detect(picture) if box.cls == TABLE_CLASS]
     assert_rows(found, tables)
@@ -117,5 +121,5 @@ def test_a_tuned_detector_finds_blue_tables_and_ignores_green_bars(spark, out):
 def test_a_tuned_detector_agrees_with_held_out_labels(spark, large_dir):
     frames = SCREEN_FRAMES.read(spark, large_dir).where(is_held_out_stream() & F.col("has_table").isNotNull())
     located = predictions.finetune_table_detector(spark, large_dir)
-    agrees = F.col("p_table").isNotNull() == (F.col("has_table") == 1)
+    agrees = (F.coalesce("p_table", F.lit(0)) > 0.5) == (F.col("has_table") == 1)
     assert frames.join(located, ["stream_id", "frame_no"], "left").agg(F.avg(agrees.cast("int"))).first()[0] >= 0.9

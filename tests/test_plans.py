@@ -64,7 +64,8 @@ def test_a_listing_is_a_stored_table(spark, raw):
 
 def test_tracking_in_many_slices_scans_and_shuffles_the_stored_frames_once(spark, small_dir, many_slices):
     text = plan(screens.track_region(spark, small_dir))
-    assert (len(re.findall("FileScan.*frame_no", text)), text.count("Exchange hash"), text.count("_carried_x1") > 0) == (1, 1, True)
+    assert "_carried_x1" in text
+    assert (len(re.findall("FileScan.*frame_no", text)), text.count("Exchange hash")) == (1, 1)
 
 
 def test_only_the_closed_loop_shuffles_all_pixels_and_does_so_once(spark, small_dir):
