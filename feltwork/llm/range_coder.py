@@ -60,8 +60,9 @@ class _Model:
         """Mix the predictions, and return the total width of all intervals."""
         self.entries = self.contexts.take(self.slots)
         self.guesses = self.entries >> _GUESS_SHIFT
-        self.confidence = (self.entries & _SURE) * ((self.entries & _TAG_MASK) == self.tags)
-        agree = self.guesses[0] == self.guesses[1]
+        own = ((self.entries & _TAG_MASK) == self.tags).view(np.int8)
+        self.confidence = (self.entries.astype(np.int8) & _SURE) * own
+        agree = (self.guesses[0] == self.guesses[1]).view(np.int8)
         self.situation = ((self.confidence[0] * (_SURE + 1) + self.confidence[1]) * 2 + agree).astype(np.intp)
         self.spikes = self.weights.take(self.situation, axis=1)
         return self.spikes[0] + self.spikes[1] + self.below[-1]
@@ -86,9 +87,9 @@ class _Model:
 
         # A guess gains confidence when it is right, loses some when it is wrong, and gives way when none is left.
         # Of several strands in one context, the last has its say.
-        confidence = np.minimum(self.confidence + (hits.view(np.int8) * 2 - 1), _SURE)
-        updated = self.entries - self.confidence + confidence
-        stays = np.minimum(confidence, self.confidence) > 0
+        missed = (~hits).view(np.int8)
+        updated = self.entries + ((hits & (self.confidence < _SURE)).view(np.int8) - missed)
+        stays = self.confidence > missed
         fresh = ids << _GUESS_SHIFT | 1 | self.tags
         self.contexts[self.slots.reshape(-1)] = (fresh + (updated - fresh) * stays).reshape(-1)
 

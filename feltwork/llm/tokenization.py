@@ -4,35 +4,77 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from feltwork.llm.arrays import as_lists, lengths_of, offsets_of, pieces
+from feltwork.llm.arrays import as_lists, lengths_of, offsets_of, pieces, scramble
 
 # The bytes that come second to last in the UTF-8 of Unicode's white space outside ASCII.
 _MAY_BE_WHITE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
-_SPACED_WORD = r"^[ \n]\pL+$"
-_CALL_BYTES, _WORDS_PER_TEXT = 1 << 18, 64
+# The last bytes of the letters in ASCII and, after 0xC3, in Latin-1.
+_ENDS_LETTER = np.array([chr(byte if byte < 0x80 else byte + 0x40).isalpha() for byte in range(256)])
+_SPACED_LETTERS = "^[ \n][A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+_CALL_BYTES, _WORDS_PER_TEXT = 1 << 15, 64
+_MODEL_EXTRAS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+
+
+def _content(texts: pa.Array) -> pa.Buffer:
+    return pc.binary_join(as_lists(texts, [len(texts)]), "")[0].as_buffer()
+
+
+def _sorted_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word's length and its first and last eight bytes in ascending order, and whose they are."""
+    lengths, padded = lengths_of(words), _content(words).to_pybytes() + bytes(8)
+    eights, starts = np.ndarray(len(padded) - 7, "<u8", padded, strides=1), offsets_of(lengths)[:-1]
+    spare_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    head, tail = eights[starts] << spare_bits, eights[starts + np.maximum(lengths - 8, 0)] << spare_bits
+    keys = scramble(head + lengths.astype(np.uint64)) + tail
+    order = np.argsort(keys)
+    return keys[order], order
+
+
+class _Memory:
+    """``words`` and their ``ids``. A lookup walks sorted hashes, which misses the cache far less than a dict does."""
+
+    def __init__(self) -> None:
+        self.words, self.ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self.keys, self.places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's place, or -1. The words themselves are compared, so a hash collision only costs time."""
+        (keys, order), places = _sorted_keys(words), np.empty(len(words), np.int32)
+        places[order] = self.places[np.searchsorted(self.keys, keys)]
+        return np.where(pc.equal(self.words.take(places), words), places, -1)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> np.ndarray:
+        """Remember more words, and return their places."""
+        (keys, order), places = _sorted_keys(words), len(self.words) + np.arange(len(words))
+        before = np.searchsorted(self.keys, keys)
+        self.keys, self.places = np.insert(self.keys, before, keys), np.insert(self.places, before, places[order])
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids])
+        return places
 
 
 class TextEncoder:
     """Gives each text exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
-    A plain byte-level tokenizer never joins a character to the white space after it, nor a letter to a full stop or
-    comma. Texts are cut at such places, and the ids of about ``cache_words`` of the resulting words are remembered.
+    A plain byte-level tokenizer never joins a character to the white space after it, nor a letter to a punctuation
+    mark. Texts are cut at such places, and the resulting words are remembered, up to about ``cache_ids`` ids in all.
     Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, cache_words: int = 1 << 20) -> None:
-        self.tokenizer, self.cache_words = Tokenizer.from_str(definition), cache_words
+    def __init__(self, definition: str, cache_ids: int = 1 << 23) -> None:
+        self.tokenizer, self.cache_ids = Tokenizer.from_str(definition), cache_ids
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _is_plain_byte_level(json.loads(definition))
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.memory = _Memory()
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
@@ -40,7 +82,7 @@ class TextEncoder:
         """The ids of all ``texts`` in a row, and how many belong to each. Null is empty."""
         texts = texts.fill_null("").cast(pa.string())
         if not self.by_word:
-            ids = self._ask(texts)
+            ids = _ask(self.tokenizer, texts)
             return ids.flatten().to_numpy(), lengths_of(ids)
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
@@ -48,30 +90,46 @@ class TextEncoder:
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_words])
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        self.words, self.ids = self.words[: self.cache_words], self.ids[: self.cache_words]
-        places = np.full(len(words) + 1, -1)
-        places[pc.index_in(self.words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self.words))
-        unknown = np.flatnonzero(places[:-1] < 0)
-        spaced = pc.match_substring_regex(words.take(unknown), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        """The ids of distinct words, from memory or else from the tokenizer. A full memory starts afresh."""
+        if len(self.memory.ids.values) > self.cache_ids:
+            self.memory = _Memory()
+        places = self.memory.find(words)
+        unknown = np.flatnonzero(places < 0)
+        spaced = pc.match_substring_regex(words.take(unknown), _SPACED_LETTERS).to_numpy(zero_copy_only=False)
         usual, others = unknown[spaced], unknown[~spaced]
-        places[np.concatenate([usual, others])] = len(self.words) + np.arange(len(unknown))
-        self.words = pa.concat_arrays([self.words, words.take(usual), words.take(others)])
-        self.ids = pa.concat_arrays([self.ids, self._ask_together(words.take(usual)), self._ask(words.take(others))])
-        return self.ids.take(places[:-1])
-
-    def _ask(self, texts: pa.Array) -> pa.Array:
-        parts = [self.ids[:0]]
-        for piece in pieces(lengths_of(texts), _CALL_BYTES):
-            answers = self.tokenizer.encode_batch_fast(texts[piece].to_pylist(), add_special_tokens=False)
-            lists = [answer.ids for answer in answers]
-            parts.append(as_lists(np.fromiter(chain.from_iterable(lists), np.int32), list(map(len, lists))))
-        return pa.concat_arrays(parts)
+        answers = [self._ask_together(words.take(usual)), _ask(self.tokenizer, words.take(others))]
+        learned = np.concatenate([usual, others])
+        places[learned] = self.memory.add(words.take(learned), pa.concat_arrays(answers))
+        return self.memory.ids.take(places)
+
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        merger = Tokenizer(self.tokenizer.model)
+        merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
 
     def _ask_together(self, words: pa.Array) -> pa.Array:
-        """``_ask`` for spaced words, which stay apart when strung together. The tokens' bytes tell where each ends."""
+        """The ids of words that need no splitting pattern, which would take half the time, from long strings of them.
+
+        The tokens' bytes tell where each word ends. Should a token have grown across a place where the pattern splits,
+        the words are asked about one by one instead.
+        """
         groups = np.diff(np.arange(0, len(words), _WORDS_PER_TEXT), append=len(words))
-        ids = self._ask(pc.binary_join(as_lists(words, groups), "")).flatten().to_numpy()
-        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(lengths_of(words)))))
+        ids = _ask(self._merger, pc.binary_join(as_lists(words, groups), "")).flatten().to_numpy()
+        token_ends, word_ends = offsets_of(self.token_bytes[ids]), offsets_of(lengths_of(words))
+        splits = np.concatenate([word_ends, word_ends[np.flatnonzero(pc.starts_with(words, "\n"))] + 1])
+        if not np.isin(splits, token_ends, kind="table").all():
+            return _ask(self.tokenizer, words)
+        return as_lists(ids, np.diff(np.searchsorted(token_ends, word_ends)))
+
+
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for piece in pieces(lengths_of(texts), _CALL_BYTES):
+        answers = tokenizer.encode_batch_fast(texts[piece].to_pylist(), add_special_tokens=False)
+        lists = [answer.ids for answer in answers]
+        parts.append(as_lists(np.fromiter(chain.from_iterable(lists), np.int32), list(map(len, lists))))
+    return pa.concat_arrays(parts)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -80,9 +138,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
-        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model.get("type", "BPE") == "BPE"
+        and not any(map(model.get, _MODEL_EXTRAS))
         and all(
-            re.fullmatch(r"<[^\s.,]+>", added["content"])
+            re.fullmatch(r"<[^\s!-.]+>", added["content"])
             and not any(map(added.get, ("lstrip", "rstrip", "single_word")))
             for added in definition.get("added_tokens", [])
         )
@@ -91,8 +150,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut wherever two bytes prove that a token ends, and the number of each text's first word."""
-    borders = offsets_of(lengths_of(texts))
-    content = pc.binary_join(as_lists(texts, [len(texts)]), "")[0].as_buffer()
+    borders, content = offsets_of(lengths_of(texts)), _content(texts)
     data = np.frombuffer(content, np.uint8)
     earlier, before, here = data[:-2], data[1:-1], data[2:]
     solid = before > ord(" ")
@@ -100,7 +158,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     solid[wide] = ~_MAY_BE_WHITE_SPACE[earlier[wide]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = solid & ((here == ord(" ")) | (here == ord("\n")))
-    is_cut[2:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((here == ord(".")) | (here == ord(",")))
+    marks = np.flatnonzero((here >= ord("!")) & (here <= ord(".")))
+    is_cut[marks + 2] = _ENDS_LETTER[before[marks]] & ((before[marks] < 0x80) | (earlier[marks] == 0xC3))
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, borders)

@@ -66,9 +66,9 @@ def test_damage_and_unknown_ids_are_noticed():
 @pytest.mark.parametrize("name, by_word", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_remembered_words_give_the_tokenizers_own_ids(name, by_word):
     chance, plain = random.Random(8), Tokenizer.from_file(tokenizer_file(name))
-    encoder = TextEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), cache_words=50)
+    encoder = TextEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), cache_ids=20_000)
     assert encoder.by_word == by_word
-    for count in (1, 2000, 2000):
+    for count in (1, 2000, 2000, 2000):
         texts = ["", *("".join(chance.choices(BITS_OF_TEXT, k=chance.randint(0, 12))) for _ in range(count - 1))]
         ids, lengths = encoder.encode(pa.array(["cut off", *texts])[1:])
         found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
