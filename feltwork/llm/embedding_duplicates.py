@@ -1,8 +1,9 @@
 """Components of embeddings that point in nearly the same direction.
 
 Equal vectors are collapsed, and each distinct one is entered in its own and its neighbouring lattice cells of every
-table. Vectors travel only to the cells where they have company. A cell of any size is cut into tiles, whose cosines
-are one matrix product. A pair that meets in several cells counts only in the first, which both vectors can work out for
+table. Crowds of near copies are settled as ``cliques``, at a cost in proportion to their size. For all other pairs,
+vectors travel to the cells where they have company, and a cell of any size is cut into tiles, whose cosines are one
+matrix product. A pair that meets in several cells counts only in the first, which both vectors can work out for
 themselves, so a tile returns link counts and a spanning forest and no list of pairs is ever made.
 """
 
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.llm.arrays import as_lists, batch_function, lengths_of, pieces, spanning_links
+from feltwork.llm.cliques import find_cliques
 from feltwork.llm.columns import set_aside
 from feltwork.llm.lattice import LatticeHash
-from feltwork.llm.tiles import TILE, into_tiles
+from feltwork.llm.tiles import TILE, into_blocks, into_tiles
 from feltwork.operators.iteration import connected_components
 from feltwork.operators.joins import skew_join
 from feltwork.sources.scratch import materialize, materialize_outcome
@@ -40,15 +42,17 @@ def embedding_components(
     nothing, and neither do vectors of different lengths. Rows that share an id are one vector, for which the greatest
     stands. Rows without an id are left out, other columns are ignored, and no rows give no rows.
 
-    Exact link counts cost the square of a dense group's size, spread over tiles of about twice ``block_rows`` vectors.
+    A tile holds about twice ``block_rows`` vectors. The members of a clique are all linked, whether they meet or not.
     """
     search = _Search(threshold, index)
 
     def compute() -> DataFrame:
         vectors = materialize(_digested(embeddings))
         nodes = materialize(_distinct_with_cells(vectors, search))
-        tiles = _tiles(nodes, index, block_rows).repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
-        return _report(vectors, nodes, materialize(tiles.mapInArrow(search.compare, _FINDINGS)))
+        meetings = materialize(_meetings(nodes, index))
+        cliques = materialize(find_cliques(meetings.where(F.col("size") > block_rows), nodes, threshold))
+        findings = _tiles(meetings, cliques, nodes, block_rows).mapInArrow(search.compare, _FINDINGS)
+        return _report(vectors, nodes, cliques, materialize(findings))
 
     return materialize_outcome(embeddings.sparkSession, compute)
 
@@ -72,12 +76,28 @@ def _distinct_with_cells(vectors: DataFrame, search: _Search) -> DataFrame:
     return nodes.withColumn("cells", cells(F.col("embedding")))
 
 
-def _report(vectors: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
-    links = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    forest = findings.where(F.col("low") < F.col("node")).select(F.col("node").alias("high"), "low")
-    stars = connected_components(forest).withColumnRenamed("high", "node")
-    linked = nodes.select("digest", "node", "copies").join(links, "node", "left").join(stars, "node", "left")
-    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+def _meetings(nodes: DataFrame, index: LatticeHash) -> DataFrame:
+    """``(cell, size, node, home)`` for the cells that hold several vectors, one of which is at home there."""
+    entries = nodes.select("node", F.posexplode("cells").alias("place", "cell"))
+    entries = entries.select("cell", "node", (F.col("place") % index.cells_per_table == 0).alias("home"))
+    cells = entries.groupBy("cell").agg(F.count("*").alias("size"), F.bool_or("home").alias("inhabited"))
+    return skew_join(entries, cells.where(F.col("inhabited") & (F.col("size") > 1)).drop("inhabited"), ["cell"])
+
+
+def _tiles(meetings: DataFrame, cliques: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
+    """The vectors of every tile, next to each other. A node outside all cliques is a class of its own."""
+    classed = meetings.join(cliques, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    blocked = into_blocks(classed.select("cell", "node", "home", "class_id"), "cell", F.lit(1), block_rows)
+    tiles = into_tiles(blocked.join(nodes.select("node", "copies", "embedding"), "node"))
+    return tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
+
+
+def _report(vectors: DataFrame, nodes: DataFrame, cliques: DataFrame, findings: DataFrame) -> DataFrame:
+    forest = findings.select("node", "low").union(cliques.select("node", "class_id")).toDF("high", "low")
+    stars = connected_components(forest.where(F.col("low") < F.col("high"))).withColumnRenamed("high", "node")
+    linked = nodes.select("digest", "node", "copies").join(cliques, "node", "left").join(stars, "node", "left")
+    linked = linked.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("clique_size", "copies", F.lit(1)) - 1
     component = F.coalesce("low", "node", "vec_id")
     return skew_join(vectors.select("digest", "vec_id"), linked, ["digest"], "left").select(
         "vec_id",
@@ -87,17 +107,6 @@ def _report(vectors: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFr
     )
 
 
-def _tiles(nodes: DataFrame, index: LatticeHash, block_rows: int) -> DataFrame:
-    """Each vector in the tiles of those of its cells that hold a second vector, one of the two being at ``home``."""
-    entries = nodes.select("node", F.posexplode("cells").alias("place", "cell"))
-    entries = entries.select("cell", "node", (F.col("place") % index.cells_per_table == 0).alias("home"))
-    cells = entries.groupBy("cell").agg(F.count("*").alias("size"), F.bool_or("home").alias("inhabited"))
-    busy = cells.where(F.col("inhabited") & (F.col("size") > 1))
-    meetings = skew_join(entries, busy.select("cell", F.ceil(F.col("size") / block_rows).alias("blocks")), ["cell"])
-    placed = meetings.join(nodes.select("node", "copies", "embedding"), "node")
-    return into_tiles(placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), F.col("blocks")).drop("blocks")
-
-
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     lengths = lengths_of(vectors)
     matrix = np.zeros((len(vectors), lengths.max()))
@@ -158,8 +167,8 @@ class _Search:
         """The pairs of rows that are similar enough and whose link is this slab's to count."""
         node, cell, block, low_block, high_block = (slab[name].to_numpy() for name in ("node", "cell", "block", *TILE))
         home, tile = slab["home"].to_numpy(zero_copy_only=False), _tile_numbers(slab)
-        units = _unit_vectors(slab["embedding"])
-        paired = (tile[:, None] == tile) & (node[:, None] < node)
+        units, class_id = _unit_vectors(slab["embedding"]), slab["class_id"].to_numpy()
+        paired = (tile[:, None] == tile) & (node[:, None] < node) & (class_id[:, None] != class_id)
         ones, others = np.nonzero(paired & (units @ units.T >= self.threshold))
         due = (home[ones] | home[others]) & ((block[ones] != block[others]) | (low_block == high_block)[ones])
         ones, others = ones[due], others[due]

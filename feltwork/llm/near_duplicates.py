@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feltwork.llm.arrays import as_lists, batch_function, lengths_of, spanning_links
 from feltwork.llm.bag_minhash import bag_minhash, band_keys, occurrences, shingle_bags
 from feltwork.llm.columns import WORD, put_back, set_aside
-from feltwork.llm.tiles import TILE, into_tiles
+from feltwork.llm.tiles import TILE, into_blocks, into_tiles
 from feltwork.operators.iteration import connected_components
 from feltwork.operators.joins import lookup_join, skew_join
 from feltwork.sources.scratch import materialize, materialize_outcome
@@ -174,18 +174,9 @@ def _able_to_link(followers: DataFrame, bags: DataFrame, likeness: Likeness) ->
 
 
 def _compare_in_tiles(followers: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the classes of each leader's followers. Its largest class, the core, never meets itself."""
+    """Links between the classes of each leader's followers."""
     load = F.greatest(F.col("size"), F.lit(likeness.block_tokens // likeness.block_texts))
-    classes = followers.groupBy("leader", "class_id").agg(F.sum(load).alias("load"))
-    layouts = classes.groupBy("leader").agg(
-        F.max(F.struct("load", "class_id"))["class_id"].alias("core"),
-        F.ceil(F.max("load") / likeness.block_tokens).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / likeness.block_tokens).alias("stray_blocks"),
-    )
-    in_core, core, strays = F.col("class_id") == F.col("core"), F.col("core_blocks"), F.col("stray_blocks")
-    block = F.when(in_core, strays + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), strays))
-    placed = skew_join(followers, layouts.where(strays > 0), ["leader"]).withColumn("block", block).join(bags, "node")
-    tiles = into_tiles(placed, F.when(in_core, strays).otherwise(strays + core))
+    tiles = into_tiles(into_blocks(followers, "leader", load, likeness.block_tokens).join(bags, "node"))
 
     def compare(tile: pa.Table) -> pa.Table:
         tokens, class_ids = tile["tokens"].combine_chunks(), tile["class_id"].to_numpy()

@@ -1,15 +1,36 @@
-"""Spreading the comparisons inside one large group over many tasks of bounded size."""
+"""Spreading the comparisons inside groups of any size over tasks of bounded size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feltwork.operators.joins import skew_join
+
 TILE = ("low_block", "high_block")
 
 
-def into_tiles(rows: DataFrame, partners: Column) -> DataFrame:
-    """Copy each row into the tiles in which its ``block`` meets the blocks numbered below ``partners``."""
-    met = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+def into_blocks(members: DataFrame, group: str, load: Column, block_load: int) -> DataFrame:
+    """Deal the ``(node, class_id)`` members of each ``group`` into blocks whose ``load`` is about ``block_load``.
+
+    Members of one class need not be compared. So a group's largest class, its core, gets blocks of its own, which
+    meet only those of the other members, the strays. A group without strays is left out.
+    """
+    classes = members.groupBy(group, "class_id").agg(F.sum(load).alias("load"))
+    layouts = classes.groupBy(group).agg(
+        F.max(F.struct("load", "class_id"))["class_id"].alias("core"),
+        F.ceil(F.max("load") / block_load).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("stray_blocks"),
+    )
+    in_core, core, strays = F.col("class_id") == F.col("core"), F.col("core_blocks"), F.col("stray_blocks")
+    block = F.when(in_core, strays + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), strays))
+    partners = F.when(in_core, strays).otherwise(strays + core)
+    placed = skew_join(members, layouts.where(strays > 0), [group])
+    return placed.select(*members.columns, block.alias("block"), partners.alias("partners"))
+
+
+def into_tiles(blocked: DataFrame) -> DataFrame:
+    """Copy each row into one ``TILE`` for every block that its own has to meet."""
+    met = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return met.withColumns(ends).drop("partner")
+    return met.withColumns(ends).drop("partner", "partners")

@@ -1,11 +1,15 @@
 """Lattice decoding against its definition, and links against the cosines of all pairs."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
+from feltwork.llm import embedding_duplicates
 from feltwork.llm.embedding_duplicates import embedding_components
 from feltwork.llm.lattice import ROOTS, LatticeHash, nearest_e8_point
+from feltwork.llm.tiles import into_tiles
 from feltwork.schemas import DOUBLE, LONG, record
 from feltwork.session import setting
 from tests.builders import table
@@ -38,7 +42,8 @@ def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
 def test_links_and_components_equal_those_from_all_pairs(spark):
     chance = np.random.default_rng(1)
     centres = units(chance.normal(size=(40, 32)))
-    crowd = at_cosine(chance, np.repeat(centres[:1], 70, axis=0), 0.975)
+    rings = [at_cosine(chance, np.repeat(centres[:1], 40, axis=0), cosine) for cosine in (0.997, 0.987, 0.96)]
+    crowd = np.concatenate(rings)
     chain = [centres[1:2]]
     for _ in range(10):
         chain.append(at_cosine(chance, chain[-1], 0.96))
@@ -63,6 +68,19 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark, dimens
     assert not any(links[n] for n in range(500, 600))
 
 
+def test_a_crowd_of_near_copies_needs_no_tile(spark):
+    def counting(blocked):
+        tiled.append(blocked.count())
+        return into_tiles(blocked)
+
+    chance, tiled = np.random.default_rng(3), []
+    crowd = at_cosine(chance, np.repeat(units(chance.normal(size=(1, 32))), 3000, axis=0), 0.993)
+    with mock.patch.object(embedding_duplicates, "into_tiles", counting):
+        found = embedding_components(embeddings(spark, enumerate(crowd.tolist())))
+    assert_rows(found, [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert tiled == [0]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300])]
