@@ -14,7 +14,7 @@ from feltwork.llm.decontamination import drop_contaminated
 from feltwork.llm.language import drop_unidentified, train_language_model, training_rows
 from feltwork.llm.near_duplicates import drop_near_duplicates
 from feltwork.llm.queries import SCHEDULES, read_input
-from feltwork.llm.sharding import assign_shards, gather_shards
+from feltwork.llm.sharding import gather_shards
 from feltwork.sources.scratch import materialize
 
 
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard``, ``depth`` and ``n_bytes``, and bring the rows of each shard together."""
-    return gather_shards(assign_shards(docs))
+    return gather_shards(docs)
 
 
 STAGES = [

@@ -20,6 +20,10 @@ from feltwork.sources.scratch import materialize
 SHARD_BYTES = 64 << 20
 HASH_BITS = 62
 
+_ADDED = ("shard", "depth", "n_bytes")
+# A page is this much deeper than its bytes call for, so that chance alone seldom needs another.
+_SPARE_BITS = 2
+
 
 class _Page(NamedTuple):
     """The ``entries`` for prefixes of ``depth`` bits, and whether any of them is a bucket that no bit can split."""
@@ -42,6 +46,29 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     named ``<shard>-<input partition>-<number>``. Null ids hash like any value, null and empty texts weigh nothing,
     and no rows give no rows. Other columns pass through unless they are named like the new ones.
     """
+    return put_back(_assign(docs, max_bytes)[0], docs.columns, *_ADDED)
+
+
+def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``assign_shards`` with each shard's rows together, in as many partitions as the corpus needs.
+
+    A partition is a hash prefix of about one shard's bytes, whatever the session's number of shuffle partitions is.
+    """
+    rows, bits = _assign(docs, max_bytes)
+    prefix = F.conv(F.rpad(F.translate("shard", "h", "0"), bits + 1, "0"), 2, 10).cast("int")
+    place = F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(prefix)
+    return put_back(rows.repartitionById(1 << bits, place).sortWithinPartitions("shard"), docs.columns, *_ADDED)
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Store ``docs`` in the new ``folder`` as one Parquet file per shard, and return the stored rows."""
+    gathered = gather_shards(docs, max_bytes)
+    gathered.write.parquet(folder, partitionBy="shard", compression="zstd")
+    return docs.sparkSession.read.schema(gathered.schema).parquet(folder)
+
+
+def _assign(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, set aside, with their shards, and the depth at which evenly spread bytes would fit."""
     if max_bytes <= 0:
         raise ValueError("a shard must be allowed at least one byte")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -55,19 +82,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     rows = rows.withColumns({"shard": F.concat(F.lit("h"), prefix), "depth": F.length(prefix)})
     if any(page.overflows for page in pages):
         rows = rows.where(~entry.overflows).unionByName(_overflow(rows.where(entry.overflows), max_bytes))
-    return put_back(rows, docs.columns, "shard", "depth", "n_bytes")
-
-
-def gather_shards(sharded: DataFrame) -> DataFrame:
-    """The result of ``assign_shards`` with the rows of each shard next to each other in one partition."""
-    return sharded.repartition("shard").sortWithinPartitions("shard")
-
-
-def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Store ``docs`` in the new ``folder`` as one Parquet file per shard, and return the stored rows."""
-    sharded = assign_shards(docs, max_bytes)
-    gather_shards(sharded).write.parquet(folder, partitionBy="shard", compression="zstd")
-    return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return rows, pages[0].depth - _SPARE_BITS
 
 
 def _slot(depth: int) -> Column:
@@ -78,7 +93,7 @@ def _slot(depth: int) -> Column:
 def _directory(pending: DataFrame, max_bytes: int) -> list[_Page]:
     pages, depth, load = [], 0, pending.agg(F.sum("n_bytes")).first()[0] or 0
     while True:
-        bits = min(HASH_BITS - depth, (load // max_bytes).bit_length() + 2)
+        bits = min(HASH_BITS - depth, (load // max_bytes).bit_length() + _SPARE_BITS)
         depth += bits
         slotted = pending.withColumn("slot", _slot(depth))
         entries = materialize(_entries(slotted, bits, max_bytes))
