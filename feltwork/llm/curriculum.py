@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feltwork.llm.columns import let, put_back, set_aside
@@ -98,7 +98,7 @@ def mix_documents(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix()) -> Da
     return put_back(training_order(schedule_documents(rows, schedules, mix)), docs.columns)
 
 
-def _so_far(*keys: str):
+def _so_far(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

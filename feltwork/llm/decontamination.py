@@ -48,7 +48,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     is shorter than a window is one window. Null and empty texts have no words on either side, and texts of any
     length are read whole. An item without an id hits words but is not listed. Repeated rows count once, while rows
     with a null or shared ``doc_id`` and different texts are judged apart. Other columns are ignored. No documents
-    give no rows, and an empty benchmark gives no hits.
+    give no rows, and an empty benchmark gives no hits. A last column, ``fingerprint``, is the hash of the text.
     """
     rows = set_aside(docs, "doc_id", "text").select(document_key().alias("doc"), words(F.col("text")).alias("words"))
 

@@ -114,12 +114,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         best = pa.array(shared().languages).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(chances.max(axis=1))], ["lang_pred", "score"])
 
-    verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
         predicted = batch_function(predict, "lang_pred string, score double", _PIECE_BYTES)(F.col("text"))
-        verdict = F.when(_has_letter(), predicted).otherwise(verdict)
-    # Behind a generator, a later filter on the verdict cannot be pushed down and run the model a second time.
-    judged = set_aside(docs, "text").select("*", F.inline(F.array(verdict)))
+        guess = F.when(_has_letter(), predicted).otherwise(guess)
+    # Behind a generator, a later filter on the guess cannot be pushed down and run the model a second time.
+    judged = set_aside(docs, "text").select("*", F.inline(F.array(guess)))
     return put_back(judged, docs.columns, "lang_pred", "score")
 
 

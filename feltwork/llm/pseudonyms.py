@@ -66,7 +66,7 @@ def _card(value: Column, cipher: Feistel) -> Column:
     def replace(digits: Column) -> Column:
         body = F.slice(digits, 1, F.size(digits) - 1)
         moved = _permute_digits(body, F.lit(1), cipher, F.concat_ws(" ", F.lit("card"), digits[0]))
-        valid = (digits[0] > 0) & (_with_check_digit(body) == digits)
+        valid = (F.array_max(digits) > 0) & (_with_check_digit(body) == digits)
         return F.when(valid, _refill(value, r"\d", let(moved, _with_check_digit)))
 
     return let(_numbers(value, r"\d"), replace)
@@ -188,21 +188,21 @@ def restore(docs: DataFrame, key: str) -> DataFrame:
 
 def _substitute(docs: DataFrame, cipher: Feistel) -> DataFrame:
     def judge(value: Column) -> Column:
-        verdicts = (
+        readings = (
             F.when(
                 value.rlike(f"^(?:{pattern})$"),
                 F.struct(F.lit(name).alias("kind"), replace(value, cipher).alias("new")),
             )
             for name, (pattern, replace) in KINDS.items()
         )
-        return F.struct(value.alias("old"), F.coalesce(*verdicts).alias("verdict"))
+        return F.struct(value.alias("old"), F.coalesce(*readings).alias("reading"))
 
     def count(*kinds: str) -> Column:
-        replaced = F.filter("values", lambda value: value.verdict.kind.isin(*kinds) & value.verdict.new.isNotNull())
+        replaced = F.filter("values", lambda value: value.reading.kind.isin(*kinds) & value.reading.new.isNotNull())
         return F.size(replaced).cast("long")
 
     def rejoin(between: Column, value: Column) -> Column:
-        return F.concat(between, F.coalesce(value.verdict.new, value.old, F.lit("")))
+        return F.concat(between, F.coalesce(value.reading.new, value.old, F.lit("")))
 
     text = F.col("text")
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_VALUE), 0)).otherwise(F.array())

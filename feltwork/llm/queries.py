@@ -76,8 +76,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as shards, and list from the files each document's shard and that shard's bytes of text."""
     stored = write_shards(read_input(spark, data_dir, "documents"), new_folder(spark, "shards"))
-    sizes = stored.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
-    return skew_join(stored, sizes, ["shard"]).select("doc_id", "shard", "depth", "n_bytes", "shard_bytes")
+    listed = stored.select("doc_id", "shard", "depth", "n_bytes")
+    sizes = listed.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return skew_join(listed, sizes, ["shard"]).select(*listed.columns, "shard_bytes")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +118,17 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+QUERIES = (
+    near_duplicates,
+    benchmark_contamination,
+    curriculum_mix,
+    language_id,
+    hash_shards,
+    pseudonymized_documents,
+    embedding_duplicates,
+    license_scan,
+    token_files,
+    secret_scan,
+)

@@ -6,23 +6,10 @@ import pytest
 
 import corpus_pipeline
 from feltwork.llm import queries
+from feltwork.llm.__main__ import main
 from feltwork.sources.scratch import materialize
 from tests.llm.corpora import SYLLABLES, benchmark, documents, prose, with_extras
 
-QUERIES = [
-    queries.near_duplicates,
-    queries.benchmark_contamination,
-    queries.curriculum_mix,
-    queries.language_id,
-    queries.hash_shards,
-    queries.pseudonymized_documents,
-    queries.embedding_duplicates,
-    queries.license_scan,
-    queries.token_files,
-    queries.secret_scan,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, small_dir, tmp_path_factory) -> str:
@@ -32,11 +19,17 @@ def empty_dir(spark, small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    with_extras(documents(spark, [(1, "text")]), "shard_bytes").write.parquet(str(tmp_path / "documents.parquet"))
+    main(["hash_shards", str(tmp_path), str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [(1, "h", 0, 4, 4)]
+
+
 def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     chance = random.Random(10)
     clean = [

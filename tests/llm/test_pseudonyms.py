@@ -13,7 +13,7 @@ from tests.llm.corpora import documents, plan, with_extras
 
 KEY = "made-up key"
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "0111111111111119"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "+44 20 7946 0958"],
     "date": ["2024-02-29", "2024/02/29", "02/29/2024", "29.02.2024"],
     "ssn": ["665-01-0001", "667-99-9999", "899-12-3456"],
