@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feltwork.functions import log_format
 from feltwork.functions.poker import STREETS, VERBS, holding, is_on_street, is_seated, is_win, mentions
-from feltwork.operators.joins import skew_join
-from feltwork.operators.plays import PLAYER_HAND, decisions, is_move, logged_moves, with_verb
+from feltwork.operators.joins import lookup_join
+from feltwork.operators.ordered import Sequences
+from feltwork.operators.plays import PLAYER_HAND, decisions, is_move, with_verb
 from feltwork.sources.scratch import materialize
 
 # The customary one-letter names of the moves.
@@ -96,19 +97,18 @@ def betting_line_outcomes(actions: DataFrame) -> DataFrame:
 def frequent_betting_sequences(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The sequences of moves that make up at least ``min_share`` of the betting on a street, counted exactly.
 
-    Common sequences collapse inside each task, so an exact count shuffles little more than a sketch would. A sequence
-    that frequent cannot be longer than the mean length over ``min_share``, so longer ones are counted but never built.
+    Sequences are counted by a 128-bit digest of their numbered moves, which needs no task to hold one whole. Only one
+    example of each frequent digest is spelt out.
     """
-    moves, betting = decisions(actions), ["hand_id", "stage"]
-    # Repeated rows only raise these lengths, so the ceiling stays safe without removing them first.
-    lengths = logged_moves(actions).groupBy(*betting).count()
-    ceiling = F.avg("count") / min_share + 1
-    totals = F.count("*").alias("n_rounds"), ceiling.alias("ceiling"), (F.max("count") > ceiling).alias("exceeded")
-    four_streets = materialize(lengths.groupBy("stage").agg(*totals))
-    if any(street.exceeded for street in four_streets.collect()):
-        hopeless = moves.groupBy(*betting).count().join(four_streets, "stage").where(F.col("count") > F.col("ceiling"))
-        moves = skew_join(moves, hopeless, betting, "left_anti")
-    ordered = F.sort_array(F.collect_list(F.struct("sequential_number", "verb")))["verb"]
-    built = moves.groupBy(*betting).agg(F.array_join(ordered, " ").alias("moves"))
-    counted = built.groupBy("stage", "moves").agg(F.count("*").alias("est_count")).join(four_streets, "stage")
-    return counted.where(F.col("est_count") / F.col("n_rounds") >= min_share).drop("ceiling", "exceeded")
+    betting, order = ["hand_id", "stage"], Sequences(["hand_id", "stage"], ["sequential_number", "verb"])
+    sliced = order.cut(decisions(actions).select(*betting, *order.order))
+    moves = order.running_sum(sliced, {"place": F.lit(1)})
+    halves = F.xxhash64("place", "verb"), F.xxhash64("verb", "place")
+    digests = moves.groupBy(*betting).agg(F.struct(*map(F.bit_xor, halves)).alias("digest"))
+    counts = digests.groupBy("stage", "digest").agg(F.count("*").alias("est_count"), F.min("hand_id").alias("hand_id"))
+    counts = materialize(counts)
+    streets = counts.groupBy("stage").agg(F.sum("est_count").alias("n_rounds"))
+    frequent = counts.join(F.broadcast(streets), "stage").where(F.col("est_count") / F.col("n_rounds") >= min_share)
+    spelt = F.array_join(F.sort_array(F.collect_list(F.struct(*order.order)))["verb"], " ").alias("moves")
+    examples = lookup_join(sliced, frequent, betting).groupBy(*betting, "est_count", "n_rounds").agg(spelt)
+    return examples.select("stage", "moves", "est_count", "n_rounds")

@@ -2,7 +2,7 @@
 
 Spark's file sources pass over empty files and names that start with ``_`` or ``.``, take a subfolder like ``year=2024``
 for a partition and a name like ``logs[1]`` for a pattern. So a folder is listed into a table, and tasks open exactly
-the files in that table through Arrow's file systems. Nothing about a folder's files is held by the driver.
+the files in that table through Arrow's file systems. The coordinating process holds no list of files.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ _ANY_AGE = "36500d"
 class WatchedFolder:
     """The files that arrive whole in a flat folder, whatever their names and sizes, as the source of a stream.
 
-    Spark's file source would skip some names and keep all the others in the driver. Instead, the names that a listing
+    Spark's file source would skip some names and keep all the others in memory. Instead, the names that a listing
     adds go into a ledger beside the checkpoint, the stream reads that ledger, and ``read`` fetches each batch's files.
     With ``skip_uploads``, a name that starts with ``.`` or ``_`` is taken for an upload in progress and left alone.
     """
