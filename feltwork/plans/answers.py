@@ -15,19 +15,20 @@ from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import Table
 
 
-def _requests(rows: DataFrame, template: str, assistant: Assistant) -> DataFrame:
-    requests = build_chat_request(render_prompt(rows, template), assistant.model_name)
-    return requests.withColumn("request_sha256", F.sha2(F.concat(F.lit(f"{assistant.identity}\n"), "request"), 256))
+def _call_in_instalments(requests: DataFrame, wanted: DataFrame, assistant: Assistant, answers: Table) -> None:
+    """Make the ``wanted`` calls that have no stored reply.
 
-
-def _call_in_instalments(requests: DataFrame, due: DataFrame, assistant: Assistant, answers: Table) -> None:
-    """Make the ``due`` calls. Their requests are shuffled once and stored in enough files for all calling tasks."""
+    Their requests are shuffled once, and stored by instalment in enough files for all the calling tasks.
+    """
+    calls = requests.select(*answers.key, *assistant.context, "request").dropna(subset="request")
+    calls, due = calls.dropDuplicates(answers.key), wanted.select(*answers.key).distinct()
+    if answers.exists():
+        due = materialize(due.join(answers.read().dropna(subset="reply"), answers.key, "left_anti"))
+        calls = calls.join(due, answers.key, "left_semi")
     if not (n_calls := due.count()):
         return
     instalments, tasks = math.ceil(n_calls / assistant.calls_per_write), assistant.task_count(due.sparkSession)
-    distinct = requests.select(*answers.key, *assistant.context, "request").dropDuplicates(answers.key)
-    calls = distinct.join(due, answers.key, "left_semi")
-    calls = calls.withColumn("instalment", F.pmod(F.hash(*answers.key), F.lit(instalments)))
+    calls = calls.withColumn("instalment", F.pmod(F.xxhash64(*answers.key), F.lit(instalments)))
     calls = materialize(calls, partition_by="instalment", file_rows=math.ceil(n_calls / instalments / tasks))
     for number in range(instalments):
         answers.upsert(call_model(calls.where(F.col("instalment") == number).coalesce(tasks), assistant))
@@ -43,12 +44,15 @@ def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tu
     What is due is decided on digests alone. Pictures are read a second time only if there is something to ask.
     """
     kept, identity = rows.drop("data_url").columns, [*key, "request_sha256"]
-    index = materialize(_requests(rows, template, assistant).select(*kept, "request_sha256"))
+    digest = F.sha2(F.concat(F.lit(f"{assistant.identity}\n"), "request"), 256).alias("request_sha256")
+    requests = build_chat_request(render_prompt(rows, template), assistant.model_name).select(*kept, "request", digest)
+    if "data_url" in rows.columns:
+        index = materialize(requests.drop("request"))
+    else:
+        index = requests = materialize(requests)
     answers = Table(rows.sparkSession, path, record(index.select(*identity).schema, OUTCOME), identity)
-    asked, replied = index.where(F.col("request_sha256").isNotNull()), F.col("reply").isNotNull()
-    unanswered = asked.select(*identity).distinct().join(answers.read_or_empty().where(replied), identity, "left_anti")
-    complete = rows if "data_url" in rows.columns else asked
-    _call_in_instalments(_requests(complete, template, assistant), materialize(unanswered), assistant, answers)
+    asked = index.dropna(subset="request_sha256")
+    _call_in_instalments(requests, asked, assistant, answers)
 
     answered = skew_join(asked, answers.read_or_empty(), identity).select(*kept, "reply", "error")
     unasked = index.where(F.col("request_sha256").isNull()).select(*kept, F.lit("null_slot").alias("error"))

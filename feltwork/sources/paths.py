@@ -34,6 +34,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """A value that changes whenever a file does. A folder has none, since not every store dates those."""
+    filesystem, location = locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return f"{status.getModificationTime()} {status.getLen()}" if status.isFile() else None
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     filesystem, location = locate(spark, path)

@@ -22,6 +22,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -212,7 +213,8 @@ class Table:
         if live[0].number:
             return self.spark.read.schema(self.schema).parquet(live[0].folder)
         if live[0].folder != self.path:
-            return conform(self.spark.read.parquet(live[0].folder), self.schema, live[0].folder)
+            found = _stored_schema(self.spark, live[0].folder, paths.stamp(self.spark, live[0].folder) or new_label())
+            return conform(self.spark.read.schema(found).parquet(live[0].folder), self.schema, live[0].folder)
         parts = [paths.join(self.path, name) for name in _plain_parts(paths.children(self.spark, self.path))]
         reader = self.spark.read.option("basePath", self.path)
         # A partition folder's name has no type of its own, so only the columns inside the files are checked for theirs.
@@ -244,6 +246,12 @@ class Table:
         return self._surviving(rows, live).drop("_write", "_cleared")
 
 
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, stamp: str) -> StructType:
+    """The schema of plain Parquet. Finding it takes a Spark job, so it is kept for as long as ``stamp`` stays."""
+    return spark.read.parquet(path).schema
+
+
 def _plain_parts(names: list[str]) -> list[str]:
     """The files and partition folders that another tool has written."""
     visible = (name for name in names if not _FOLDER_NAME.fullmatch(name) and not name.startswith("."))
