@@ -42,9 +42,9 @@ WITH kinds(place, kind, pattern, shortest) AS (VALUES
           FROM documents JOIN kinds ON regexp_matches(text, pattern))
 ), spans AS (
     SELECT *, sum(length(gap) + length(found)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop,
-        stop - length(found) AS start
+        stop - length(regexp_replace(found, '^[^:=]*[:=] *["'']?', '')) AS start
     FROM matches WHERE found IS NOT NULL
-    QUALIFY length(regexp_replace(found, '^[^:=]*[:=] *["'']?', '')) >= shortest
+    QUALIFY stop - start >= shortest
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
     count(*) FILTER (kind = 'hex') AS n_hex,
