@@ -96,16 +96,24 @@ def _tokens(likeness: Likeness) -> Column:
     return batch_function(tokens, "array<long>", _PIECE_WORDS)(_word_hashes())
 
 
+def _signed(rows: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each document's ``digest`` and ``buckets``."""
+    versions = rows.select("doc_id", "digest", _buckets(likeness).alias("buckets")).groupBy("doc_id")
+    return versions.agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"))
+
+
+def _distinct_texts(signed: DataFrame) -> DataFrame:
+    """Each text once, under the smallest of its ids as ``node``."""
+    return signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
+
+
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rows = set_aside(docs, "doc_id", "text").where(F.col("doc_id").isNotNull())
     rows = rows.select(F.col("doc_id").cast("long"), "text", _digest().alias("digest"))
 
     def compute() -> DataFrame:
-        signed = rows.select("doc_id", "digest", _buckets(likeness).alias("buckets")).groupBy("doc_id")
-        signed = signed.agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"))
-        signed = materialize(signed)
-        texts = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
-        texts = materialize(texts)
+        signed = materialize(_signed(rows, likeness))
+        texts = materialize(_distinct_texts(signed))
         following = materialize(_following(texts))
         involved = materialize(texts.select("node", "digest").join(following.select("node").distinct(), "node"))
         wanted = lookup_join(rows.withColumnRenamed("doc_id", "node"), involved, ["node", "digest"], "left_semi")

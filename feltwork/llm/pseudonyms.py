@@ -135,7 +135,7 @@ def _group_references(layout: str) -> str:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """In the mailbox name, letters become letters and digits become digits. The domain stays."""
+    """In the mailbox name, letters become letters and digits become digits. Accented letters and the domain stay."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
 
     def replace(characters: Column) -> Column:
@@ -158,7 +158,7 @@ class _Kind(NamedTuple):
 
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
 KINDS = {
-    "email": _Kind(r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
+    "email": _Kind(r"[A-Za-z0-9À-ÿ][A-Za-z0-9À-ÿ._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
     "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": _Kind(rf"{_NORTH_AMERICAN_PHONE}|\+\d(?:[ .-]?\d){{7,14}}", _phone),

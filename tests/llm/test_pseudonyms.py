@@ -18,7 +18,7 @@ VALUES = {
     "date": ["2024-02-29", "2024/02/29", "02/29/2024", "29.02.2024"],
     "ssn": ["665-01-0001", "667-99-9999", "899-12-3456"],
     "ipv4": ["192.0.2.1", "203.0.113.255"],
-    "email": ["jo.ash+7@mail.example.com", "Jo.Ash+7@mail.example.com", "x@example.org"],
+    "email": ["jo.ash+7@mail.example.com", "Jo.Ash+7@mail.example.com", "x@example.org", "renée@example.org"],
 }
 NOT_PERSONAL = "4111111111111112 2023-02-29 1899-12-31 666-12-3456 256.1.1.1 1.2.3.4.5 ab4111111111111111 3.14 a@b 2025"
 
