@@ -16,6 +16,7 @@ from feltwork.operators.frames import invalid_frames
 from feltwork.operators.tracking import Rules
 from feltwork.plans.vision import store_frame_boxes
 from feltwork.queries import screens
+from feltwork.sources.scratch import materialize
 from tests import brute_force
 from tests.builders import frame, table
 from tests.compare import assert_rows
@@ -65,8 +66,11 @@ def test_slices_agree_even_where_the_tracker_never_forgets_its_start(spark, many
     one_table[4:9, 3:9, 1] = 200
     two_tables = one_table + one_table[:, ::-1]
     frames = [frame(1, n, two_tables if n else one_table) for n in range(24)]
-    tracked = track_table_in_frames(table(spark, frames, schemas.SCREEN_FRAMES), ColourDetector(), Rules(max_misses=2))
+    recorded = table(spark, frames * 2, schemas.SCREEN_FRAMES)
+    with mock.patch("feltwork.operators.closed_loop.materialize", wraps=materialize) as passes:
+        tracked = track_table_in_frames(recorded, ColourDetector(), Rules(max_misses=2))
     assert_rows(tracked, [(1, n, True, 0, 1, 2, 10, 12) for n in range(24)])
+    assert passes.call_count <= 3
 
 
 def test_empty_box_lists_are_stored_and_invalid_frames_are_set_aside(spark, out):
