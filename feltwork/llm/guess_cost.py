@@ -9,15 +9,15 @@ from __future__ import annotations
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby
 from math import inf, log2
 from typing import NamedTuple
 
 # The price of each part's kind and place.
 JOINT_BITS = 2.0
-# A walk or repeat counts in full at any length; a part of one counts up to this length, which keeps the work linear.
-LONGEST_PART = 24
+# A walk or repeat of any length may give up this much at either end to its neighbours, which keeps the work linear.
+LONGEST_OVERLAP = 24
 LONGEST_UNIT = 12
 
 # Look-alike characters and the letters that they stand for.
@@ -53,6 +53,23 @@ class Segment(NamedTuple):
     bits: float
 
 
+class Lexicon:
+    """Lower-case words in the order in which an attacker tries them."""
+
+    def __init__(self, words: Iterable[str]) -> None:
+        self.ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
+        self.prefixes = {word[:length] for word in self.ranks for length in range(1, len(word) + 1)}
+
+    def occurrences(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The start, end and rank of every word in ``text``."""
+        for start in range(len(text)):
+            end = start + 1
+            while end <= len(text) and (part := text[start:end]) in self.prefixes:
+                if part in self.ranks:
+                    yield start, end, self.ranks[part]
+                end += 1
+
+
 def character_bits(character: str) -> float:
     """The cost of trying every character of the same class."""
     return log2(10 if character in string.digits else 26 if character in string.ascii_lowercase else 52)
@@ -63,18 +80,18 @@ def total_bits(segments: Sequence[Segment]) -> float:
     return sum(segment.bits + JOINT_BITS for segment in segments)
 
 
-def patterns(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every part of ``password`` that follows a pattern. ``ranks`` numbers the known words from 1."""
-    yield from _words(password, ranks)
+def patterns(password: str, lexicon: Lexicon) -> Iterator[Segment]:
+    """Every part of ``password`` that follows a pattern."""
+    yield from _words(password, lexicon)
     yield from _dates(password)
-    yield from _repeats(password, ranks)
+    yield from _repeats(password, lexicon)
     yield from _walks(password)
 
 
-def cheapest_segments(password: str, ranks: Mapping[str, int]) -> list[Segment]:
+def cheapest_segments(password: str, lexicon: Lexicon) -> list[Segment]:
     """The cut of ``password`` into patterns and brute-force spans with the smallest ``total_bits``."""
     ending_at = defaultdict(list)
-    for segment in patterns(password, ranks):
+    for segment in patterns(password, lexicon):
         ending_at[segment.end].append(segment)
     searched = list(accumulate(map(character_bits, password), initial=0.0))
     best, last = [0.0] + [inf] * len(password), {}
@@ -93,16 +110,13 @@ def cheapest_segments(password: str, ranks: Mapping[str, int]) -> list[Segment]:
     return segments[::-1]
 
 
-def _words(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    lowered = password.translate(_LOWER)
-    unleeted = lowered.translate(_UNLEET)
-    for start in range(len(password)):
-        for end in range(start + 2, min(start + LONGEST_PART, len(password)) + 1):
-            plain = lowered[start:end]
-            for reading, disguise_bits in ((plain, 0), (plain[::-1], 1), (unleeted[start:end], 2)):
-                if reading in ranks:
-                    bits = log2(ranks[reading]) + disguise_bits + _case_bits(password[start:end])
-                    yield Segment("word", start, end, bits)
+def _words(password: str, lexicon: Lexicon) -> Iterator[Segment]:
+    lowered, size = password.translate(_LOWER), len(password)
+    readings = (lowered, 0, False), (lowered[::-1], 1, True), (lowered.translate(_UNLEET), 2, False)
+    for reading, disguise_bits, backwards in readings:
+        for first, stop, rank in lexicon.occurrences(reading):
+            start, end = (size - stop, size - first) if backwards else (first, stop)
+            yield Segment("word", start, end, log2(rank) + disguise_bits + _case_bits(password[start:end]))
 
 
 def _case_bits(word: str) -> int:
@@ -125,14 +139,12 @@ def _stretches(joined: Sequence[bool], reach: int) -> Iterator[tuple[int, int]]:
         count = len(list(group))
         stop = first + count + reach
         if is_joined:
-            for start in range(first, stop):
-                yield from ((start, end) for end in range(start + shortest, min(start + LONGEST_PART, stop) + 1))
-            if stop - first > LONGEST_PART:
-                yield first, stop
+            for start in range(first, min(first + LONGEST_OVERLAP, stop - shortest) + 1):
+                yield from ((start, end) for end in range(max(start + shortest, stop - LONGEST_OVERLAP), stop + 1))
         first += count
 
 
-def _repeats(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def _repeats(password: str, lexicon: Lexicon) -> Iterator[Segment]:
     unit_bits = {}
     for period in range(1, min(LONGEST_UNIT, len(password) // 2) + 1):
         for start, end in _stretches([one == other for one, other in zip(password, password[period:])], period):
@@ -140,7 +152,7 @@ def _repeats(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
             if unit in (unit + unit)[1:-1]:
                 continue
             if unit not in unit_bits:
-                unit_bits[unit] = total_bits(cheapest_segments(unit, ranks)) - JOINT_BITS
+                unit_bits[unit] = total_bits(cheapest_segments(unit, lexicon)) - JOINT_BITS
             yield Segment("repeat", start, end, unit_bits[unit] + log2((end - start) / period))
 
 
