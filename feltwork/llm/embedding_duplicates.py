@@ -87,7 +87,8 @@ def _meetings(nodes: DataFrame, index: LatticeHash) -> DataFrame:
 def _tiles(meetings: DataFrame, cliques: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
     """The vectors of every tile, next to each other. A node outside all cliques is a class of its own."""
     classed = meetings.join(cliques, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-    blocked = into_blocks(classed.select("cell", "node", "home", "class_id"), "cell", F.lit(1), block_rows)
+    members = classed.select("cell", "node", "home", "class_id")
+    blocked = into_blocks(members, "cell", F.lit(1), block_rows, passive=F.lit(False))
     tiles = into_tiles(blocked.join(nodes.select("node", "copies", "embedding"), "node"))
     return tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
 

@@ -170,21 +170,25 @@ def _among_other_classes(followers: DataFrame) -> DataFrame:
 
 
 def _able_to_link(followers: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """Drop the texts of which less than the threshold occurs in any other class, and add the others' ``size``.
+    """Drop the texts of which less than the threshold occurs in any other class, and add ``size`` and ``passive``.
 
-    The bound is exact, and it clears the large buckets that a passage shared by unrelated texts makes.
+    A passive text shares too little to be the shorter one of a linked pair, so two of them never link. Both bounds
+    are exact, and they clear the large buckets that a passage or template shared by unrelated texts makes.
     """
     nodes = followers.select("node", "class_id").distinct().join(bags, "node").withColumn("size", F.size("tokens"))
     tokens = nodes.select("node", "class_id", "size", F.explode("tokens").alias("token"))
     spread = tokens.groupBy("token").agg((F.min("class_id") < F.max("class_id")).alias("spread")).where("spread")
     shared = skew_join(tokens, spread, ["token"], "left_semi").groupBy("node", "size").count()
-    return followers.join(shared.where(F.col("count") / F.col("size") >= likeness.threshold).drop("count"), "node")
+    passive = (F.col("count") < _needed_overlap(2 * F.col("size"), likeness)).alias("passive")
+    able = shared.where(F.col("count") / F.col("size") >= likeness.threshold)
+    return followers.join(able.select("node", "size", passive), "node")
 
 
 def _compare_in_tiles(followers: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the classes of each leader's followers."""
     load = F.greatest(F.col("size"), F.lit(likeness.block_tokens // likeness.block_texts))
-    tiles = into_tiles(into_blocks(followers, "leader", load, likeness.block_tokens).join(bags, "node"))
+    blocked = into_blocks(followers, "leader", load, likeness.block_tokens, F.col("passive"))
+    tiles = into_tiles(blocked.join(bags, "node"))
 
     def compare(tile: pa.Table) -> pa.Table:
         tokens, class_ids = tile["tokens"].combine_chunks(), tile["class_id"].to_numpy()

@@ -10,19 +10,22 @@ from feltwork.operators.joins import skew_join
 TILE = ("low_block", "high_block")
 
 
-def into_blocks(members: DataFrame, group: str, load: Column, block_load: int) -> DataFrame:
+def into_blocks(members: DataFrame, group: str, load: Column, block_load: int, passive: Column) -> DataFrame:
     """Deal the ``(node, class_id)`` members of each ``group`` into blocks whose ``load`` is about ``block_load``.
 
-    Members of one class need not be compared. So a group's largest class, its core, gets blocks of its own, which
-    meet only those of the other members, the strays. A group without strays is left out.
+    Members of one class need not be compared, nor need two ``passive`` ones. The largest such set is the group's core.
+    It gets blocks of its own, which meet only those of the other members, the strays. A group without any is left out.
     """
-    classes = members.groupBy(group, "class_id").agg(F.sum(load).alias("load"))
+    loads = F.sum(load).alias("load"), F.sum(load * passive.cast("int")).alias("passive_load")
+    classes = members.groupBy(group, "class_id").agg(*loads)
+    core_load = F.greatest(F.max("load"), F.sum("passive_load"))
     layouts = classes.groupBy(group).agg(
-        F.max(F.struct("load", "class_id"))["class_id"].alias("core"),
-        F.ceil(F.max("load") / block_load).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("stray_blocks"),
+        F.when(F.max("load") == core_load, F.max(F.struct("load", "class_id"))["class_id"]).alias("core_class"),
+        F.ceil(core_load / block_load).alias("core_blocks"),
+        F.ceil((F.sum("load") - core_load) / block_load).alias("stray_blocks"),
     )
-    in_core, core, strays = F.col("class_id") == F.col("core"), F.col("core_blocks"), F.col("stray_blocks")
+    in_core = F.coalesce(F.col("class_id") == F.col("core_class"), passive)
+    core, strays = F.col("core_blocks"), F.col("stray_blocks")
     block = F.when(in_core, strays + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), strays))
     partners = F.when(in_core, strays).otherwise(strays + core)
     placed = skew_join(members, layouts.where(strays > 0), [group])

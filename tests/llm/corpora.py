@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from unittest import mock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feltwork.llm.tiles import into_tiles
 from feltwork.schemas import LONG, STRING, record
 from tests.builders import table
 
@@ -49,5 +52,18 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return {node: min(group) for node, group in groups.items()}
 
 
+@contextmanager
+def counting_tiled_rows(module: str) -> Iterator[list[int]]:
+    """Note how many rows the operator in ``module`` hands to tiles."""
+
+    def counting(blocked: DataFrame) -> DataFrame:
+        counts.append(blocked.count())
+        return into_tiles(blocked)
+
+    counts = []
+    with mock.patch(f"feltwork.llm.{module}.into_tiles", counting):
+        yield counts
+
+
 def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

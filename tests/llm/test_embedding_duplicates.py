@@ -1,20 +1,16 @@
 """Lattice decoding against its definition, and links against the cosines of all pairs."""
 
-from unittest import mock
-
 import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from feltwork.llm import embedding_duplicates
 from feltwork.llm.embedding_duplicates import embedding_components
 from feltwork.llm.lattice import ROOTS, LatticeHash, nearest_e8_point
-from feltwork.llm.tiles import into_tiles
 from feltwork.schemas import DOUBLE, LONG, record
 from feltwork.session import setting
 from tests.builders import table
 from tests.compare import assert_rows
-from tests.llm.corpora import smallest_reachable, with_extras
+from tests.llm.corpora import counting_tiled_rows, smallest_reachable, with_extras
 
 
 def embeddings(spark, rows):
@@ -69,13 +65,9 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark, dimens
 
 
 def test_a_crowd_of_near_copies_needs_no_tile(spark):
-    def counting(blocked):
-        tiled.append(blocked.count())
-        return into_tiles(blocked)
-
-    chance, tiled = np.random.default_rng(3), []
+    chance = np.random.default_rng(3)
     crowd = at_cosine(chance, np.repeat(units(chance.normal(size=(1, 32))), 3000, axis=0), 0.993)
-    with mock.patch.object(embedding_duplicates, "into_tiles", counting):
+    with counting_tiled_rows("embedding_duplicates") as tiled:
         found = embedding_components(embeddings(spark, enumerate(crowd.tolist())))
     assert_rows(found, [(n, 2999, 0, n == 0) for n in range(3000)])
     assert tiled == [0]

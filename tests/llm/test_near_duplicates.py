@@ -12,7 +12,7 @@ from feltwork.llm.arrays import scramble, spanning_links
 from feltwork.llm.bag_minhash import Bags, bag_minhash
 from feltwork.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, invented_words, prose, smallest_reachable, with_extras
+from tests.llm.corpora import counting_tiled_rows, documents, invented_words, prose, smallest_reachable, with_extras
 
 
 def signatures(*bags: dict[int, int], size: int) -> np.ndarray:
@@ -79,6 +79,17 @@ def test_classes_equal_those_from_all_pairs(spark):
     assert_rows(found, [(n, smallest, n == smallest) for n, smallest in brute_force_classes(texts).items()])
 
 
+def test_crowds_of_near_copies_and_of_one_template_need_no_tile(spark):
+    chance = random.Random(3)
+    original, template = prose(chance, 100), prose(chance, 89)
+    copies = [f"{original} copy{n}" for n in range(1500)]
+    filled_in = [" ".join([template, *(f"own{n}x{place}" for place in range(15))]) for n in range(1500)]
+    with counting_tiled_rows("near_duplicates") as tiled:
+        found = near_duplicate_classes(documents(spark, enumerate(copies + filled_in)))
+    assert_rows(found.drop("kept"), [(n, 0 if n < 1500 else n) for n in range(3000)])
+    assert tiled == [0]
+
+
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     long_text = prose(random.Random(2), 150_000)
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?!"), (6, "Two words"), (7, "two, WORDS."), (7, "two, WORDS.")]
