@@ -62,12 +62,16 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with one row, that of the smallest id, from each of the ``near_duplicate_classes``.
 
-    A repeated row stays once. Rows without an id belong to no class and all stay. All columns pass through.
+    Of rows with the same id and text one stays, that whose other columns come first as JSON, so reruns and retried
+    tasks agree. Rows without an id belong to no class and all stay. All columns pass through.
     """
     rows = set_aside(docs, "doc_id", "text").withColumn("digest", _digest())
+    carried = rows.columns[: len(docs.columns)]
+    others = F.to_json(F.struct(*(alias for alias, name in zip(carried, docs.columns) if name.lower() != "text")))
     keepers = _classes(docs, likeness).where("kept").select("doc_id", "digest")
-    kept = rows.join(keepers, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
-    return put_back(kept.unionByName(rows.where(F.col("doc_id").isNull())), docs.columns)
+    versions = rows.join(keepers, ["doc_id", "digest"], "left_semi").groupBy("doc_id", "digest")
+    kept = versions.agg(F.min_by(F.struct(*carried), others).alias("row")).select("row.*")
+    return put_back(kept.unionByName(rows.where(F.col("doc_id").isNull()).select(*carried)), docs.columns)
 
 
 def _digest() -> Column:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -106,3 +106,11 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "digest"), [(n, "digest") for n in (1, 3, None, None)])
+
+
+def test_rows_that_differ_only_in_other_columns_leave_the_same_one_in_any_order(spark):
+    sources = ["web", "books", "news"]
+    rows = [(n, f"text {n}", source, {source: n}) for n, order in enumerate(permutations(sources)) for source in order]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, tags map<string,int>").coalesce(1)
+    kept = sorted(map(tuple, drop_near_duplicates(docs).collect()))
+    assert kept == [(n, f"text {n}", "books", {"books": n}) for n in range(6)]
