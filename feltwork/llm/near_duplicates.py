@@ -160,7 +160,15 @@ def _link(followers: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFram
     unsettled = materialize(_among_other_classes(_with_class(followers, stars)))
     contenders = materialize(_able_to_link(unsettled, bags, likeness))
     further = materialize(_compare_in_tiles(contenders, bags, likeness))
-    return stars if further.isEmpty() else connected_components(stars.unionByName(further))
+    return stars if further.isEmpty() else _merge_classes(stars, further)
+
+
+def _merge_classes(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """``stars`` after ``links`` between their centres. Only those links are iterated over; members move once."""
+    centres = connected_components(links)
+    targets = centres.select(F.col("high").alias("low"), F.col("low").alias("lowest"))
+    moved = skew_join(stars, targets, ["low"], "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low")).unionByName(centres)
 
 
 def _needed_overlap(both_sizes: Column | np.ndarray, likeness: Likeness) -> Column | np.ndarray:
