@@ -21,12 +21,35 @@ _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = [17, 4297]
 # The areas 001 to 899 without 666, the groups 01 to 99 and the serials 0001 to 9999 of social security numbers.
 _SSN_RADICES = [898, 99, 9999]
-# Date layouts with their patterns.
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = "|".join(_MONTHS)
+# Date layouts: a pattern, the order of its groups, and a format for the year, month, day and month name.
+_DATE_LAYOUTS = (
+    (r"(\d{4})-(\d\d)-(\d\d)", "ymd", "%1$d-%2$02d-%3$02d"),
+    (r"(\d{4})/(\d\d)/(\d\d)", "ymd", "%1$d/%2$02d/%3$02d"),
+    (r"(\d\d)/(\d\d)/(\d{4})", "mdy", "%2$02d/%3$02d/%1$d"),
+    (r"(\d\d)\.(\d\d)\.(\d{4})", "dmy", "%3$02d.%2$02d.%1$d"),
+    (rf"({_MONTH}) (\d\d?), (\d{{4}})", "mdy", "%4$s %3$d, %1$d"),
+    (rf"(\d\d?) ({_MONTH}) (\d{{4}})", "dmy", "%3$d %4$s %1$d"),
+)
+# The lengths of international bank account numbers, each with the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|GE|IE|ME|RS",
+    23: "AE|GI|IL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "AL|CY|HU|PL",
+    29: "BR|EG|QA|UA",
+    30: "JO|KW",
+    31: "MT",
 }
 
 
@@ -112,41 +135,56 @@ def _date(value: Column, cipher: Feistel) -> Column:
     """A day from 1900 to 2099 becomes another such day, the same one in every layout."""
     first, (rows, columns) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
 
-    def by_layout(choose: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(value.rlike(shape), choose(layout)) for layout, shape in _DATE_LAYOUTS.items()))
-
-    def parse(layout: str) -> Column:
-        parts = (value.substr(layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *parts).try_cast("date")
+    def parse(pattern: str, order: str) -> Column:
+        year, month, day = (F.regexp_extract(value, pattern, order.index(part) + 1) for part in "ymd")
+        month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(_MONTHS), month))
+        return F.when(value.rlike(pattern), F.concat_ws("-", year, month, day).try_cast("date"))
 
     def render(moved: Column) -> Column:
-        day = F.date_add(first, (moved[0] * columns + moved[1]).cast("int")).cast("string")
-        return by_layout(lambda layout: F.regexp_replace(day, "(....)-(..)-(..)", _group_references(layout)))
+        day = F.date_add(first, (moved[0] * columns + moved[1]).cast("int"))
+        parts = F.year(day), F.month(day), F.day(day), F.element_at(F.lit(_MONTHS), F.month(day))
+        written = (F.when(value.rlike(pattern), F.format_string(form, *parts)) for pattern, _, form in _DATE_LAYOUTS)
+        return F.coalesce(*written)
 
     def replace(day: Column) -> Column:
         moved = cipher.permute(F.array(F.floor(day / columns), day % columns), F.lit(_DAY_RADICES), F.lit("date"))
         return F.when(day.between(0, rows * columns - 1), let(moved, render))
 
-    return let(F.datediff(by_layout(parse), first), replace)
+    parsed = F.coalesce(*(parse(pattern, order) for pattern, order, _ in _DATE_LAYOUTS))
+    return let(F.datediff(parsed, first), replace)
+
 
+def _permute_characters(value: Column, cipher: Feistel, tweak: Column) -> Column:
+    """``value`` with its ASCII letters turned into letters of the same case, and its digits into digits."""
+
+    def replace(characters: Column) -> Column:
+        floors = F.transform(characters, lambda code: F.when(code < ord("a"), ord("0")).otherwise(ord("a")))
+        radices = F.transform(characters, lambda code: F.when(code < ord("a"), 10).otherwise(26))
+        places = F.zip_with(characters, floors, lambda code, floor: code - floor)
+        moved = cipher.permute(places, radices, tweak)
+        return _refill(value, "[A-Za-z0-9]", F.zip_with(moved, floors, lambda symbol, floor: F.char(symbol + floor)))
 
-def _group_references(layout: str) -> str:
-    return layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
+    return let(F.transform(F.regexp_extract_all(F.lower(value), F.lit("[a-z0-9]"), 0), lambda c: F.ascii(c)), replace)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
     """In the mailbox name, letters become letters and digits become digits. Accented letters and the domain stay."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    return F.concat(_permute_characters(name, cipher, F.lower(domain)), F.lit("@"), domain)
 
-    def replace(characters: Column) -> Column:
-        floors = F.transform(characters, lambda code: F.when(code < ord("a"), ord("0")).otherwise(ord("a")))
-        radices = F.transform(characters, lambda code: F.when(code < ord("a"), 10).otherwise(26))
-        places = F.zip_with(characters, floors, lambda code, floor: code - floor)
-        moved = cipher.permute(places, radices, F.lower(domain))
-        symbols = F.zip_with(moved, floors, lambda symbol, floor: F.char(symbol + floor))
-        return F.concat(_refill(name, "[A-Za-z0-9]", symbols), F.lit("@"), domain)
 
-    return let(F.transform(F.regexp_extract_all(F.lower(name), F.lit("[a-z0-9]"), 0), lambda c: F.ascii(c)), replace)
+def _iban(value: Column, cipher: Feistel) -> Column:
+    """An account number whose check digits hold modulo 97 keeps its country, and gets check digits that hold."""
+    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+
+    def completed(body: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(body, country, F.lit("00")), F.lit(r"\w"), 0)
+        digits = _numbers(F.array_join(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10)), ""), r"\d")
+        rest = F.aggregate(digits, F.lit(0).cast("long"), lambda so_far, digit: (so_far * 10 + digit) % 97)
+        return F.format_string("%s%02d%s", country, 98 - rest, body)
+
+    moved = _permute_characters(account, cipher, F.concat(F.lit("iban "), country))
+    return F.when(completed(account) == value, let(moved, completed))
 
 
 class _Kind(NamedTuple):
@@ -157,13 +195,15 @@ class _Kind(NamedTuple):
 
 
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 KINDS = {
     "email": _Kind(r"[A-Za-z0-9À-ÿ][A-Za-z0-9À-ÿ._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
     "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": _Kind(rf"{_NORTH_AMERICAN_PHONE}|\+\d(?:[ .-]?\d){{7,14}}", _phone),
     "ipv4": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    "date": _Kind("|".join(_DATE_LAYOUTS.values()), _date),
+    "date": _Kind("|".join(pattern for pattern, _, _ in _DATE_LAYOUTS), _date),
+    "iban": _Kind(rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})", _iban),
 }
 # A value is no part of a longer word or dotted number. The time of day may follow a date directly.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
@@ -182,7 +222,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize``. A mailbox name comes back in the case that its pseudonym is written in."""
+    """Undo ``pseudonymize``.
+
+    A mailbox name comes back in the case that its pseudonym is written in, and the day beside a month's name without
+    a leading zero.
+    """
     return _substitute(docs, Feistel(key, inverse=True))
 
 
