@@ -1,4 +1,4 @@
-"""The pipeline on planted cases, and every corpus query on empty tables."""
+"""The pipeline on planted cases and with lost shuffle files, and every corpus query on empty tables."""
 
 import random
 
@@ -8,7 +8,9 @@ import corpus_pipeline
 from feltwork.llm import queries
 from feltwork.llm.__main__ import main
 from feltwork.sources.scratch import materialize
+from tests.compare import assert_rows
 from tests.llm.corpora import SYLLABLES, benchmark, documents, prose, with_extras
+from tests.llm.losses import losing_shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,11 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert kept[3][:12] == sorted([0, 1, 2, 3] * 3) and len(kept[3]) == 80 and len(set(kept[3])) == 72
     assert kept[4] == kept[3]
     assert docs.dtypes == [*columns, ("shard", "string"), ("depth", "int"), ("n_bytes", "bigint")]
+
+
+def test_losing_shuffle_files_on_the_way_changes_no_row(spark, small_dir):
+    undisturbed = corpus_pipeline.run(spark, small_dir).collect()
+    with losing_shuffle_files(spark):
+        disturbed = corpus_pipeline.run(spark, small_dir).collect()
+    assert undisturbed
+    assert_rows(disturbed, undisturbed)
