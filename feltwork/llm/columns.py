@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feltwork.operators.joins import flag_possible_members, skew_join
+
 # Digits, a to z and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -26,6 +28,13 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("fingerprint"))
 
 
+def join_to_few(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Left-join heavy ``rows`` to stored ``findings`` about a few of them. Only the likely matches are shuffled."""
+    flagged = flag_possible_members(rows, findings, F.xxhash64(key), "_likely")
+    joined = skew_join(flagged.where("_likely"), findings, [key], "left")
+    return joined.unionByName(flagged.where(~F.col("_likely")), allowMissingColumns=True).drop("_likely")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, which Spark does not see to inside higher-order functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
