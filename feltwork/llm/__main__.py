@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="feltwork.llm", description="Prepare a text corpus for training.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("query", choices=queries)
-    parser.add_argument("data_dir", help="the folder with documents.parquet, benchmark.parquet and embeddings.parquet")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and the other tables that the query reads")
     parser.add_argument("output", help="a new folder for the result, as Parquet")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)

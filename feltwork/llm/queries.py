@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork.llm.columns import set_aside
+from feltwork.llm.conversations import repair_conversations, repaired_turns
 from feltwork.llm.curriculum import cycle_schedules, schedule_documents, training_order
 from feltwork.llm.decontamination import contamination
 from feltwork.llm.embedding_duplicates import embedding_components
 from feltwork.llm.language import identify_languages, is_held_out, train_language_model, training_rows
 from feltwork.llm.licenses import scan_licenses
+from feltwork.llm.main_text import extract_main_text
 from feltwork.llm.near_duplicates import near_duplicate_classes
+from feltwork.llm.periodic_runs import collapse_runs
 from feltwork.llm.pseudonyms import pseudonymize
 from feltwork.llm.secret_scan import BASE_KINDS, scan_secrets
 from feltwork.llm.sharding import write_shards
@@ -120,6 +123,22 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs, and its words without their repeats."""
+    return collapse_runs(_documents(spark, data_dir)).drop("text")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return repaired_turns(repair_conversations(read_input(spark, data_dir, "conversations")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the menus, adverts, comments and markup around it."""
+    pages = set_aside(read_input(spark, data_dir, "pages"), "page_id", "url", "html").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
 QUERIES = (
     near_duplicates,
     benchmark_contamination,
@@ -131,4 +150,7 @@ QUERIES = (
     license_scan,
     token_files,
     secret_scan,
+    collapsed_documents,
+    repaired_conversations,
+    page_texts,
 )

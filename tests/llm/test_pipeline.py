@@ -16,7 +16,7 @@ from tests.llm.losses import losing_shuffle_files
 @pytest.fixture(scope="module")
 def empty_dir(spark, small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty corpus")
-    for name in ("documents", "benchmark", "embeddings"):
+    for name in ("documents", "benchmark", "embeddings", "conversations", "pages"):
         queries.read_input(spark, small_dir, name).limit(0).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
