@@ -4,6 +4,9 @@ Patterns that open with ``.+`` are anchored. That changes no match, and keeps a
 """
 
 HAND_SEPARATOR = "\n\n\n"
+# The same before line ends are unified, and the words with which every proper hand opens.
+RAW_HAND_SEPARATOR = r"(?:\r\n?+|\n){3}"
+HAND_OPENING = "PokerStars Hand #"
 
 # Header fields: the first three stand on a hand's first line, the other two on its second.
 HAND_ID = r"PokerStars Hand #(\d+):"

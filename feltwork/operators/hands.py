@@ -24,6 +24,11 @@ def hand_texts(text: Column | str) -> Column:
     return F.filter(pieces, lambda piece: piece != "")
 
 
+def finished_part(text: Column | str) -> Column:
+    """A log's text through its last break between hands. Whatever is written after that cannot change these hands."""
+    return F.regexp_extract(text, f"(?s)^.*{log_format.RAW_HAND_SEPARATOR}", 0)
+
+
 def split_hands(logs: DataFrame) -> DataFrame:
     """Replace each file's ``text`` by one row per hand: ``hand_no``, ``hand_text`` and ``n_lines``.
 

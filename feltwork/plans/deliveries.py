@@ -23,7 +23,7 @@ def _deliver(logs: DataFrame, table_dir: str, delivery: str, write: Callable[[Ta
     spark = logs.sparkSession
     log = ACTION_LOG.at(spark, table_dir)
     log.check()
-    if delivery not in log.labels():
+    if not log.holds(delivery):
         with scratch_scope(spark):
             accepted, rejected = sort_hands(logs)
             REJECTED_HANDS.at(spark, table_dir).append(rejected, delivery)

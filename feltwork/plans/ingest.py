@@ -10,7 +10,7 @@ from feltwork.operators.action_log import sourced_log
 from feltwork.operators.hands import checked_hands, only_accepted, only_rejected
 from feltwork.operators.manifest import compare_files, reconcile_manifest
 from feltwork.sources.catalog import ACTION_LOG, LOG_MANIFEST, REJECTED_HANDS, TableSpec
-from feltwork.sources.folders import fetch_log_pieces, list_log_files
+from feltwork.sources.folders import fetch_log_pieces, list_log_files, read_log_pieces
 from feltwork.sources.scratch import materialize, scratch_scope
 from feltwork.sources.tables import new_label
 
@@ -23,9 +23,9 @@ def sort_hands(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return only_accepted(hands), only_rejected(hands)
 
 
-def _ingest(listing: DataFrame, log_dir: str, table_dir: str, strict: bool, label: str | None) -> DataFrame:
-    spark = listing.sparkSession
-    accepted, rejected = sort_hands(fetch_log_pieces(listing, log_dir))
+def _ingest(logs: DataFrame, table_dir: str, strict: bool, label: str | None) -> DataFrame:
+    spark = logs.sparkSession
+    accepted, rejected = sort_hands(logs)
     quarantine = REJECTED_HANDS.at(spark, table_dir).replace(rejected, label)
     if strict and (hand := quarantine.read().select("path", "hand_no", "reason").first()):
         raise RejectedRecordError(f"hand {hand.hand_no} of {hand.path}: {hand.reason}; see {quarantine.path}")
@@ -39,7 +39,7 @@ def ingest_hand_logs(spark: SparkSession, log_dir: str, table_dir: str, strict:
     log is touched.
     """
     with scratch_scope(spark):
-        return _ingest(list_log_files(spark, log_dir), log_dir, table_dir, strict, None)
+        return _ingest(read_log_pieces(spark, log_dir), table_dir, strict, None)
 
 
 def refresh_history(spark: SparkSession, log_dir: str, table_dir: str, strict: bool = False) -> bool:
@@ -55,7 +55,7 @@ def refresh_history(spark: SparkSession, log_dir: str, table_dir: str, strict: b
         if finished and compare_files(listing, manifest.read()).where(F.col("status") != "unchanged").isEmpty():
             return False
         label = new_label()
-        _ingest(listing, log_dir, table_dir, strict, label)
+        _ingest(fetch_log_pieces(listing, log_dir), table_dir, strict, label)
         manifest.replace(listing, label)
     return True
 

@@ -8,7 +8,7 @@ from feltwork.operators import profiles, quality, sketches
 from feltwork.plans.ingest import refresh_history
 from feltwork.sources import paths
 from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, STAGES_REACHED
-from feltwork.sources.exports import export_parquet
+from feltwork.sources.exports import export_together
 from feltwork.sources.tables import Table, new_label, write_table
 
 # The tables that other tools read, by the names that they know them under.
@@ -57,9 +57,8 @@ def logs_to_profiles(spark: SparkSession, log_dir: str, table_dir: str, strict:
 
 def export_plain_tables(spark: SparkSession, table_dir: str, export_dir: str) -> DataFrame:
     """Publish the stored log and both profiles as plain ``NAME.parquet``, and describe each column of those files."""
-    stored = {name: spec.read(spark, table_dir) for name, spec in EXPORTS.items()}
-    exported = {name: export_parquet(rows, paths.join(export_dir, f"{name}.parquet")) for name, rows in stored.items()}
-    return quality.describe_columns(exported)
+    stored = {paths.join(export_dir, f"{name}.parquet"): spec.read(spark, table_dir) for name, spec in EXPORTS.items()}
+    return quality.describe_columns(dict(zip(EXPORTS, export_together(spark, stored))))
 
 
 def preview_profiles(spark: SparkSession, table_dir: str, n: int = 5) -> dict[str, DataFrame]:

@@ -1,48 +1,73 @@
-"""Plain Parquet at a fixed path, for tools that know nothing of this library."""
+"""Plain Parquet at a fixed path, for tools that know nothing of this library.
+
+Spark's overwrite mode would first delete whatever is at the path. Here Spark writes a hidden draft beside it, where its
+committer keeps failed and doubled tasks apart, and only a complete draft takes the path, by a rename. The export that it
+replaces is kept whole in ``_superseded`` next to it, for readers to fall back on and for a retention job to remove.
+
+Between the two renames the path is absent, and a stop just then is mended by a rerun. An object store renames by
+copying, so readers of one should wait for the job.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Mapping
+from datetime import datetime, timezone
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
 
 from feltwork.errors import FeltworkError
-from feltwork.operators.workers import ship_helpers
 from feltwork.sources import paths
 
-_PART_NAME = re.compile(r"export-(\d+)\.parquet")
+SUPERSEDED = "_superseded"
+
+_PART_NAME = re.compile(r"export-\d+.*\.parquet")
+# Some readers take every file of a folder for Parquet, so an export has neither checksum files nor a success marker.
+_WRITE_OPTIONS = {
+    **paths.WITHOUT_CHECKSUM_FILES,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "mapreduce.output.basename": "export",
+}
 
 
 def export_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Make ``folder`` a flat set of Parquet files that hold exactly ``rows``, and return what they hold.
+    """Make ``folder`` a flat set of Parquet files that hold exactly ``rows``, and return what they hold."""
+    return export_together(rows.sparkSession, {folder: rows})[0]
+
 
-    Spark's overwrite mode would first delete whatever is at the path. Here each task writes the file with its own
-    number, so a rerun replaces the earlier export file by file, and numbers that are left over get no rows. A folder
-    that holds anything else is refused. Readers should wait for the job, and speculative execution should be off.
+def export_together(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """``export_parquet`` for several folders, of which none is replaced before all are written.
+
+    A folder that holds anything but an earlier export is refused.
     """
-    spark, schema = rows.sparkSession, to_arrow_schema(rows.schema)
-    earlier = [_PART_NAME.fullmatch(name) for name in paths.children(spark, folder)]
-    if not all(earlier):
-        raise FeltworkError(f"{folder} holds something other than an earlier export")
-    filesystem, root = paths.for_tasks(spark, folder)
-    filesystem.create_dir(root)
-
-    def write(number: int, batches: Iterable[pa.RecordBatch]) -> None:
-        with pq.ParquetWriter(f"{root}/export-{number:05d}.parquet", schema, filesystem=filesystem) as writer:
-            for batch in batches:
-                writer.write_batch(batch.cast(schema))
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write(number := TaskContext.get().partitionId(), batches)
-        yield pa.record_batch({"number": [number]})
-
-    ship_helpers()
-    written = {row.number for row in rows.mapInArrow(write_partition, "number long").collect()}
-    for number in {0, *(int(match[1]) for match in earlier)} - written:
-        write(number, [])
-    return spark.read.parquet(folder)
+    for folder in tables:
+        if not all(map(_PART_NAME.fullmatch, paths.children(spark, folder))):
+            raise FeltworkError(f"{folder} holds something other than an earlier export")
+    run, drafts = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", {}
+    try:
+        for folder, rows in tables.items():
+            parent, _, name = paths.qualified(spark, folder).rpartition("/")
+            drafts[folder] = paths.join(parent, f"_draft-{run}", name)
+            rows.write.options(**_WRITE_OPTIONS).parquet(drafts[folder])
+        for folder, draft in drafts.items():
+            _publish(spark, draft, folder, run)
+    finally:
+        for draft in drafts.values():
+            filesystem, location = paths.locate(spark, draft)
+            filesystem.delete(location.getParent(), True)
+    return [spark.read.parquet(folder) for folder in tables]
+
+
+def _publish(spark: SparkSession, draft: str, folder: str, run: str) -> None:
+    if not paths.exists(spark, folder):
+        paths.move(spark, draft, folder)
+        return
+    parent, _, name = paths.qualified(spark, folder).rpartition("/")
+    earlier = paths.join(parent, SUPERSEDED, run, name)
+    paths.move(spark, folder, earlier)
+    try:
+        paths.move(spark, draft, folder)
+    except Exception:
+        paths.move(spark, earlier, folder)
+        raise

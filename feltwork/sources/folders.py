@@ -1,156 +1,78 @@
-"""Flat folders of log files or pictures. A file's ``path`` is its name inside the folder.
+"""Flat folders of log files or pictures, on any store that Spark can read. A file's ``path`` is its name in the folder.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, take a subfolder like ``year=2024``
-for a partition and a name like ``logs[1]`` for a pattern. So a folder is listed into a table, and tasks open exactly
-the files in that table through Arrow's file systems. The coordinating process holds no list of files.
+Every file counts, whatever its name or size. The ``read_`` functions take a whole folder, and the ``fetch_`` functions
+the files of a ``(path, length, modified)`` table. Both plan one page of files at a time, and no Python worker runs.
 """
 
 from __future__ import annotations
 
-import math
-import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import chain
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork import schemas
-from feltwork.errors import MissingInputError
-from feltwork.operators.hands import hand_texts
-from feltwork.operators.workers import Record, map_records
-from feltwork.sources import paths
-from feltwork.sources.scratch import materialize
+from feltwork.sources.listing import ListedFile, listed_files, pages, walk
+from feltwork.sources.log_pieces import PIECE_BYTES, as_text, log_pieces
+from feltwork.sources.scans import FolderReader, OnChange
+from feltwork.sources.scratch import materialize, union_in_turn
+from feltwork.sources.tables import small_table
 
-# About this many bytes make one task, counting each file as somewhat larger for the cost of opening it.
-TASK_BYTES = 64 << 20
-OPEN_COST_BYTES = 64 << 10
+SCREENSHOT_SUFFIX = ".png"
 
-_HAND_BREAK = re.compile(rb"(?:\r\n|\r(?=[^\n])|\n){3}")
-_SEARCH_BYTES, _LONGEST_BREAK = 1 << 16, 6
 
-
-def _walk(filesystem: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]:
-    """The name, bytes and modification time in nanoseconds of each file. A mounted folder is read as it goes."""
-    if isinstance(filesystem, fs.LocalFileSystem):
-        with os.scandir(root) as entries:
-            yield from ((one.name, one.stat().st_size, one.stat().st_mtime_ns) for one in entries if one.is_file())
-    else:
-        entries = filesystem.get_file_info(fs.FileSelector(root))
-        yield from ((one.base_name, one.size, one.mtime_ns) for one in entries if one.is_file)
+def _page_by_page(files: Iterable[ListedFile], read: Callable[[list[ListedFile]], DataFrame]) -> DataFrame:
+    all_pages = pages(files)
+    return union_in_turn(map(read, chain([next(all_pages, [])], all_pages)))
 
 
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, length, modified)`` of every file that is directly in ``folder`` now, as a stored table.
-
-    A store hands out a folder's names as one sequence, so one task pages through them.
-    """
-    filesystem, root = paths.for_tasks(spark, folder)
-    if filesystem.get_file_info(root).type != fs.FileType.Directory:
-        raise MissingInputError(f"there is no folder at {folder}")
-
-    def walk(_: Iterator[Record]) -> Iterator[Record]:
-        for name, length, nanoseconds in _walk(filesystem, root):
-            yield {"path": name, "length": length, "modified": nanoseconds // 1000}
-
-    return materialize(map_records(spark.range(0, 1, numPartitions=1), walk, schemas.LOG_MANIFEST))
-
-
-def _task_count(listing: DataFrame) -> int:
-    n_files, n_bytes = listing.agg(F.count("*"), F.sum("length")).first()
-    by_size = math.ceil(((n_bytes or 0) + n_files * OPEN_COST_BYTES) / TASK_BYTES)
-    return max(by_size, min(n_files, listing.sparkSession.sparkContext.defaultParallelism), 1)
-
+    """``(path, length, modified)`` of every file that is directly in ``folder`` now, as a stored table."""
+    return materialize(_page_by_page(walk(spark, folder), lambda page: small_table(spark, page, schemas.LOG_MANIFEST)))
 
-def _next_break(stream: pa.NativeFile, offset: int, limit: int) -> int:
-    """Where the first break between hands at or after ``offset`` begins, or ``limit`` if that comes sooner."""
-    for window in range(offset, limit, _SEARCH_BYTES):
-        if found := _HAND_BREAK.search(stream.read_at(_SEARCH_BYTES + _LONGEST_BREAK, window)):
-            return min(window + found.start(), limit)
-    return limit
 
-
-def _read_piece(stream: pa.NativeFile, start: int, end: int) -> bytes:
-    """The hands that follow a break between ``start`` and ``end``. The beginning of the file counts as one."""
-    end = min(end, stream.size())
-    first = _next_break(stream, start, end) if start else 0
-    return stream.read_at(_next_break(stream, end, stream.size()) - first, first) if first < end else b""
+def fetch_files(listing: DataFrame, folder: str, on_change: OnChange = OnChange.FAIL) -> DataFrame:
+    """``(path, length, modified, content)`` of the listed files, each whole in one row."""
+    return _page_by_page(listed_files(listing), FolderReader(listing.sparkSession, folder, on_change).whole_files)
 
 
-def _fetch(ranges: DataFrame, folder: str, tasks: int) -> DataFrame:
-    """Add ``content``: the piece of the file ``path`` that belongs to the bytes from ``start`` to ``end``.
+def read_hand_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, modified, text)`` with one row for every file in a log folder, whatever its name or extension.
 
-    A file that is gone or has another length than listed fails the read, unless ``spark.sql.files.ignoreMissingFiles``.
+    Spark cannot hold a value of over 2 GB, so the jobs use ``read_log_pieces``.
     """
-    spark = ranges.sparkSession
-    filesystem, root = paths.for_tasks(spark, folder)
-    lenient = spark.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
-
-    def read(pieces: Iterator[Record]) -> Iterator[Record]:
-        for piece in pieces:
-            try:
-                with filesystem.open_input_file(f"{root}/{piece['path']}") as stream:
-                    if stream.size() != piece["length"]:
-                        raise FileNotFoundError(f"{piece['path']} is no longer the file that was listed")
-                    yield {**piece, "content": _read_piece(stream, piece["start"], piece["end"])}
-            except FileNotFoundError:
-                if not lenient:
-                    raise
-
-    return map_records(ranges.repartition(tasks), read, schemas.record(ranges.schema, content=schemas.BINARY))
+    return as_text(_page_by_page(walk(spark, folder), FolderReader(spark, folder).whole_files)).drop("length")
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``text``, read as UTF-8 with the replacement character for damaged bytes."""
-    return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
-
-
-def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
-    """``(path, length, modified, content)`` of the listed files, each whole in one row."""
-    ranges = listing.select(*schemas.LOG_MANIFEST.names, F.lit(0).alias("start"), F.col("length").alias("end"))
-    return _fetch(ranges, folder, _task_count(listing)).drop("start", "end")
-
-
-def fetch_log_pieces(listing: DataFrame, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
-    """The listed log files, of any size, as runs of whole hands of about ``piece_bytes`` at most.
+def read_log_pieces(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files of a log folder, of any size, as runs of whole hands of about ``piece_bytes`` at most.
 
     A row has its file's ``path``, ``length`` and ``modified``, its own ``text``, and ``first_hand_no``, which numbers
     its hands on from the pieces before it.
     """
-    tasks = _task_count(listing)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(piece_bytes))
-    ranges = listing.select(*schemas.LOG_MANIFEST.names, F.explode(starts).alias("start"))
-    ranges = ranges.withColumn("end", F.col("start") + piece_bytes)
-    continued = _as_text(_fetch(ranges.where(F.col("end") < F.col("length")), folder, tasks))
-    counts = continued.select("path", F.col("end").alias("start"), F.size(hand_texts("text")).alias("n_hands"))
-    before = F.sum("n_hands").over(Window.partitionBy("path").orderBy("start")).cast("int").alias("first_hand_no")
-    numbered = ranges.join(counts.select("path", "start", before), ["path", "start"], "left")
-    return _as_text(_fetch(numbered.fillna({"first_hand_no": 0}), folder, tasks)).drop("start", "end")
-
-
-def read_hand_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modified, text)`` with one row for every file in a log folder, whatever its name or extension.
-
-    Spark cannot hold a value of over 2 GB, so the jobs use ``read_log_pieces``.
-    """
-    return _as_text(fetch_files(list_log_files(spark, folder), folder)).drop("length")
+    return _page_by_page(walk(spark, folder), partial(log_pieces, FolderReader(spark, folder), piece_bytes))
 
 
-def read_log_pieces(spark: SparkSession, folder: str, piece_bytes: int = TASK_BYTES) -> DataFrame:
-    """``fetch_log_pieces`` for every file in a log folder."""
-    return fetch_log_pieces(list_log_files(spark, folder), folder, piece_bytes)
+def fetch_log_pieces(
+    listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES, on_change: OnChange = OnChange.FAIL
+) -> DataFrame:
+    """``read_log_pieces`` for the listed files."""
+    reader = FolderReader(listing.sparkSession, folder, on_change)
+    return _page_by_page(listed_files(listing), partial(log_pieces, reader, piece_bytes))
 
 
-def fetch_screenshots(listing: DataFrame, folder: str) -> DataFrame:
-    """``(path, content)`` of the listed files that end in lower-case ``.png``."""
-    return fetch_files(listing.where(F.col("path").endswith(".png")), folder).select("path", "content")
+def read_screenshots(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` of the files in a picture folder that end in lower-case ``.png``."""
+    pictures = (file for file in walk(spark, folder) if file.path.endswith(SCREENSHOT_SUFFIX))
+    return _page_by_page(pictures, FolderReader(spark, folder).whole_files).select("path", "content")
 
 
-def read_screenshots(spark: SparkSession, folder: str) -> DataFrame:
-    """``fetch_screenshots`` for every file in a picture folder."""
-    return fetch_screenshots(list_log_files(spark, folder), folder)
+def fetch_screenshots(listing: DataFrame, folder: str, on_change: OnChange = OnChange.FAIL) -> DataFrame:
+    """``read_screenshots`` for the listed files."""
+    pictures = listing.where(F.col("path").endswith(SCREENSHOT_SUFFIX))
+    return fetch_files(pictures, folder, on_change).select("path", "content")
 
 
 def with_hero(pictures: DataFrame, hero: str) -> DataFrame:

@@ -2,30 +2,50 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
+from collections.abc import Mapping
 
-from py4j.java_gateway import JavaObject
-from pyarrow import fs
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# On a local or mounted disk Hadoop keeps a checksum file beside each file, and cannot spell its name if that has a colon.
+# These options do without such files, also behind a mount table. Other stores are not affected.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+}
+
 
 def join(folder: str, *names: str) -> str:
     """Append ``names`` to a path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds ``path``, and the path as Hadoop's object."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM."""
+    return getattr(spark._jvm, name)
+
+
+def as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The items of a Java array as text, all fetched in one call."""
+    joined = java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
-def for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system through which Python tasks reach ``path``, and the path on it."""
+def locate(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, with any further ``options``, and the path as Hadoop's object."""
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in (options or {}).items():
+        settings.set(name, value)
+    return location.getFileSystem(settings), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and all its parent folders."""
     filesystem, location = locate(spark, path)
-    uri = re.sub(r"^s3[an]:", "s3:", filesystem.makeQualified(location).toString())
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    return filesystem.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,10 +68,9 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def _names(spark: SparkSession, statuses: JavaObject, levels_up: int) -> list[str]:
-    """A part of each path, all fetched from the JVM in one call."""
-    listed = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(listed).mkString("\0")
-    return sorted(path.split("/")[-1 - levels_up] for path in joined.split("\0") if path)
+    """A part of each path."""
+    listed = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(path.split("/")[-1 - levels_up] for path in as_strings(spark, listed))
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -64,3 +83,34 @@ def children_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The sorted names of the folders directly inside ``folder`` that hold a file called ``name``."""
     filesystem, pattern = locate(spark, join(folder, "*", name))
     return _names(spark, filesystem.globStatus(pattern), 1)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder the unused path ``target``."""
+    (filesystem, location), (_, destination) = locate(spark, path), locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(location, destination):
+        raise OSError(f"{path} cannot be moved to {target}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    filesystem, draft = locate(spark, f"{path}.draft")
+    stream = filesystem.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if it is missing."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

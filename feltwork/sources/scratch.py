@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feltwork.errors import MissingInputError
 from feltwork.session import setting
@@ -47,15 +48,40 @@ def materialize(
     behind a stored table again, so Spark may release them at once.
     """
     spark = spark or rows.sparkSession
+    path = _scratch_path(spark)
+    _write(rows, path, partition_by, file_rows)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, counted: Column | str = "*") -> tuple[DataFrame, int]:
+    """``materialize``, and how many rows have a ``counted`` value, as seen during the write and not by another job."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count(counted).alias("n"))), seen.get["n"]
+
+
+def union_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more ``parts``. Each is stored once another follows, so no plan ever holds more than one."""
+    parts, path = iter(parts), None
+    last = next(parts)
+    for following in parts:
+        path = path or _scratch_path(last.sparkSession)
+        _write(last, path)
+        last = following
+    return last.unionByName(last.sparkSession.read.schema(last.schema).parquet(path)) if path else last
+
+
+def _scratch_path(spark: SparkSession) -> str:
     scope = _scope.get()
-    path = paths.join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "scratch")
+    return paths.join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "scratch")
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None = None, file_rows: int = 0) -> None:
     with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         options = {"maxRecordsPerFile": file_rows, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-        rows.write.options(**options).parquet(path, partitionBy=partition_by)
-    if not scope:
-        filesystem, location = paths.locate(spark, path)
+        rows.write.options(**options).parquet(path, "append", partition_by)
+    if not _scope.get():
+        filesystem, location = paths.locate(rows.sparkSession, path)
         filesystem.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -12,12 +12,15 @@ follows the delivery and not the table. A write whose label is already among the
 Plain Parquet made by another tool, at the table's path with or without ``.parquet``, counts as the first write.
 
 Small writes are gathered with each other as they pile up, and the whole table is folded only once the changes are half
-its size. Such a folder stands for all writes from the number in its name on. A table takes one writer at a time.
-Nothing is ever deleted here; ``Table.superseded`` lists what may be.
+its size. Such a folder stands for all writes from the number in its name on.
+It also gets a memo of what has been applied so far, with one high-water mark for all batches of a stream. So the older
+folders are never looked into again, and a replay is recognised even after they are gone. Nothing is ever deleted here;
+``Table.superseded`` lists what may be. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -38,6 +41,9 @@ from feltwork.schemas import BOOLEAN, INT, conform, record
 from feltwork.sources import paths
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert|fold|appends|upserts)-(.+)")
+_BATCH_LABEL = re.compile(r"stream-([0-9a-f]{8})-batch-(\d+)")
+_ONE_OFF_LABEL = re.compile(r"(?:.*~)?once-[0-9a-f]{12}")
+_MEMO_FILE = "_applied.json"
 _DELIVERED, _WHOLE, _REPLACING = ("full", "append", "upsert"), ("full", "fold"), ("upsert", "upserts")
 
 
@@ -55,9 +61,33 @@ class _Write(NamedTuple):
         return f"{self.number}.{uuid.uuid5(uuid.NAMESPACE_OID, self.label or '').hex[:8]}"
 
 
+class _Memo(NamedTuple):
+    """Of the writes before ``number``: those never completed, each stream's last batch, and the other labels."""
+
+    number: int
+    abandoned: list[int]
+    last_batches: dict[str, int]
+    labels: list[str]
+
+    def holds(self, label: str) -> bool:
+        batch = _BATCH_LABEL.fullmatch(label)
+        return int(batch[2]) <= self.last_batches.get(batch[1], -1) if batch else label in self.labels
+
+    def including(self, writes: list[_Write]) -> _Memo:
+        labels = [write.label for write in _deliveries(writes) if write.label and write.number > self.number]
+        batches = {batch[1]: int(batch[2]) for batch in map(_BATCH_LABEL.fullmatch, labels) if batch}
+        named = [label for label in labels if not (_BATCH_LABEL.fullmatch(label) or _ONE_OFF_LABEL.fullmatch(label))]
+        return _Memo(writes[-1].number, self.abandoned, self.last_batches | batches, self.labels + named)
+
+
 def new_label() -> str:
-    """A label that no earlier write has."""
-    return uuid.uuid4().hex[:12]
+    """A label that no earlier write has, and that need not be remembered once its write is gathered."""
+    return f"once-{uuid.uuid4().hex[:12]}"
+
+
+def batch_label(query_id: str, number: int) -> str:
+    """The label of a stream's batch. A stream must write its batches to a table in ascending order."""
+    return f"stream-{query_id[:8]}-batch-{number}"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -94,6 +124,11 @@ class Table:
         """The labels of the writes that the current rows are made of, oldest first. Replacing the table ends them."""
         return [write.label for write in _deliveries(self._writes())]
 
+    def holds(self, label: str) -> bool:
+        """Whether the write with this label is part of the current rows, even if its own folder has been removed."""
+        writes, memo = self._history()
+        return memo.holds(label) or any(write.label == label for write in _deliveries(writes))
+
     def version(self, before: str | None = None) -> str:
         """A name for the current rows, or for those from just before the write labelled ``before``."""
         return next((write.version for write in reversed(_deliveries(self._writes(before)))), "none")
@@ -128,7 +163,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows`` the whole table."""
-        if label is None or label not in self.labels():
+        if label is None or not self.holds(label):
             self._write(conform(rows, self.schema, self.path), "full", label or new_label(), partition_by)
         return self
 
@@ -148,29 +183,38 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders whose rows a later write has replaced or taken over, oldest first."""
-        live = set(_live(writes := self._writes()))
-        return [write.folder for write in writes if write.number and write not in live]
-
-    def _writes(self, before: str | None = None) -> list[_Write]:
-        names = paths.children(self.spark, self.path)
-        writes = []
+        writes, memo = self._history()
+        live, known = set(_live(writes)), max([memo.number, *(w.number for w in writes if w.kind == "full")])
+        return [write.folder for write in writes if 0 < write.number < known and write not in live]
+
+    def _history(self, replaced_too: bool = False) -> tuple[list[_Write], _Memo]:
+        """The writes, oldest first, and the latest memo. Only folders newer than that or a full write are opened."""
+        names, writes, abandoned = paths.children(self.spark, self.path), [], []
+        memo, settled = _Memo(0, [], {}, []), False
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, reversed(names))):
+            number, kind, label, folder = int(match[1]), match[2], unquote(match[3]), paths.join(self.path, match[0])
+            if number in memo.abandoned or not (settled or paths.exists(self.spark, paths.join(folder, "_SUCCESS"))):
+                abandoned.append(number)
+                continue
+            first = 0 if kind == "full" else number if kind in _DELIVERED else int(label)
+            writes.append(_Write(number, first, kind, label if kind in _DELIVERED else None, folder))
+            if not settled and kind not in _DELIVERED and (note := paths.read_note(self.spark, f"{folder}/{_MEMO_FILE}")):
+                memo = _Memo(**json.loads(note))
+            settled = settled or bool(memo.number) or (kind == "full" and not replaced_too)
         if _plain_parts(names):
             writes.append(_Write(0, 0, "full", None, self.path))
         elif paths.exists(self.spark, f"{self.path}.parquet"):
             writes.append(_Write(0, 0, "full", None, f"{self.path}.parquet"))
-        complete = paths.children_holding(self.spark, self.path, "_SUCCESS") if names else []
-        for match in filter(None, map(_FOLDER_NAME.fullmatch, complete)):
-            number, kind, label = int(match[1]), match[2], unquote(match[3])
-            first = 0 if kind == "full" else number if kind in _DELIVERED else int(label)
-            folder = paths.join(self.path, match[0])
-            writes.append(_Write(number, first, kind, label if kind in _DELIVERED else None, folder))
+        return writes[::-1], memo._replace(abandoned=abandoned)
+
+    def _writes(self, before: str | None = None) -> list[_Write]:
+        writes = self._history(replaced_too=before is not None)[0]
         stop = next((write for write in _deliveries(writes) if before is not None and write.label == before), None)
         return writes[: writes.index(stop)] if stop else writes
 
     def _change(self, rows: DataFrame, kind: str, label: str) -> Table:
-        writes = self._writes()
-        if all(write.label != label for write in _deliveries(writes)):
-            self._tidy(_live(writes))
+        if not self.holds(label):
+            self._tidy(_live(self._writes()))
             self._write(rows, kind, label)
         return self
 
@@ -201,6 +245,9 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = paths.join(self.path, f"{number:08d}-{kind}-{quote(label, safe='')}")
         writer.parquet(folder, partitionBy=list(partition_by))
+        if kind not in _DELIVERED:
+            writes, memo = self._history()
+            paths.write_note(self.spark, f"{folder}/{_MEMO_FILE}", json.dumps(memo.including(writes)._asdict()))
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         """Stored changes. ``_cleared`` is true for a bare key, and false for a gathered row, which replaces nothing."""

@@ -125,7 +125,7 @@ def stream_advise_screenshots(
     def store(batch: DataFrame, label: str) -> None:
         schema = record(batch.select("snapshot_id", "path").schema, advice=STRING, error=STRING)
         stored = Table(batch.sparkSession, join(table_dir, "screenshot_advice"), schema)
-        if label not in stored.labels():
+        if not stored.holds(label):
             stored.append(screenshot_advice(batch, assistant, table_dir, template), label)
 
     return start(screenshots, store, table_dir, "screenshot_advice", every)

@@ -7,23 +7,26 @@ history that it bears on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feltwork.operators import increments
-from feltwork.operators.action_log import build_action_log
+from feltwork.operators.action_log import build_action_log, sourced_log
 from feltwork.operators.hands import accepted_hands
 from feltwork.operators.ranking import first_per_key
 from feltwork.operators.sessions import SESSION_GAP_SECONDS, presences
 from feltwork.plans.deliveries import append_hand_logs, update_by_stage
-from feltwork.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from feltwork.sources.catalog import TableSpec
+from feltwork.plans.ingest import sort_hands
+from feltwork.schemas import ACTION_LOG, BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from feltwork.sources.catalog import REJECTED_HANDS, TableSpec
 from feltwork.sources.scratch import materialize
+from feltwork.streaming.growing import GrowingLogs
 from feltwork.streaming.runner import Source, start
 
 _HOUR = record(table_name=STRING, hour_start=TIMESTAMP)
 
+FOLLOWED_LOG = TableSpec("followed_log", record(record(path=STRING, hand_no=INT, row_no=INT, round_no=INT), ACTION_LOG))
 UNIQUE_HANDS = TableSpec(
     "unique_hands",
     record(
@@ -51,6 +54,25 @@ def ingest_stream(logs: Source, table_dir: str, every: str | None = None) -> Str
     return start(logs, lambda batch, label: append_hand_logs(batch, table_dir, label), table_dir, "action_log", every)
 
 
+def follow_growing_logs(
+    spark: SparkSession, log_dir: str, table_dir: str, closed: Column | bool = False, every: str | None = None
+) -> StreamingQuery:
+    """Append each hand to ``followed_log`` as soon as it is finished, while the poker client is still writing its file.
+
+    Rows carry their file, their place in it and the ``round_no`` of reading that stored them. A broken hand goes to
+    ``rejected_hands`` once it is finished. ``GrowingLogs`` explains ``closed``, and is a source for the other jobs too.
+    """
+
+    def store(batch: DataFrame, label: str) -> None:
+        if first := batch.select("round_no").first():
+            accepted, rejected = sort_hands(batch)
+            rows = sourced_log(accepted).withColumn("round_no", F.lit(first.round_no))
+            REJECTED_HANDS.at(batch.sparkSession, table_dir).append(rejected, label)
+            FOLLOWED_LOG.at(batch.sparkSession, table_dir).append(rows, label)
+
+    return start(GrowingLogs(spark, log_dir, closed), store, table_dir, FOLLOWED_LOG.name, every)
+
+
 def stream_by_stage(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Do what ``ingest_stream`` does, and also keep ``by_stage`` equal to a rebuild. Run one or the other."""
     return start(logs, lambda batch, label: update_by_stage(batch, table_dir, label), table_dir, "action_log", every)

@@ -2,69 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feltwork import schemas
-from feltwork.operators.manifest import new_files
 from feltwork.session import setting
 from feltwork.sources import folders, paths
-from feltwork.sources.scratch import materialize, scratch_scope
-from feltwork.sources.tables import empty_table
+from feltwork.sources.scans import OnChange
+from feltwork.sources.scratch import scratch_scope
+from feltwork.sources.tables import batch_label
+from feltwork.streaming.arrivals import WatchedFolder
+from feltwork.streaming.ledger import ENTRIES, FolderSource, Ledger, Store
 
-Store = Callable[[DataFrame, str], object]
+Source = DataFrame | FolderSource
 
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
-@dataclass(frozen=True)
-class WatchedFolder:
-    """The files that arrive whole in a flat folder, whatever their names and sizes, as the source of a stream.
-
-    Spark's file source would skip some names and keep all the others in memory. Instead, the names that a listing
-    adds go into a ledger beside the checkpoint, the stream reads that ledger, and ``read`` fetches each batch's files.
-    With ``skip_uploads``, a name that starts with ``.`` or ``_`` is taken for an upload in progress and left alone.
-    """
-
-    spark: SparkSession
-    folder: str
-    read: Callable[[DataFrame], DataFrame]
-    files_per_batch: int | None = None
-    skip_uploads: bool = False
-
-    def announce(self, ledger: str) -> None:
-        """Add the new files to the ledger. After a stop halfway, the next call adds the rest."""
-        if not paths.exists(self.spark, ledger):
-            empty_table(self.spark, schemas.LOG_MANIFEST).write.parquet(ledger)
-        with scratch_scope(self.spark):
-            listing = folders.list_log_files(self.spark, self.folder)
-            complete = listing.where(~F.col("path").rlike(r"^[._]|\._COPYING_$")) if self.skip_uploads else listing
-            arrived = materialize(new_files(complete, self.spark.read.schema(listing.schema).parquet(ledger)))
-            if not arrived.isEmpty():
-                arrived.write.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(ledger, mode="append")
-
-
-Source = DataFrame | WatchedFolder
-
-
 def watch_logs(
     spark: SparkSession,
     folder: str,
     files_per_batch: int | None = None,
     skip_uploads: bool = False,
-    piece_bytes: int = folders.TASK_BYTES,
+    piece_bytes: int = folders.PIECE_BYTES,
 ) -> WatchedFolder:
     """The log files that arrive in ``folder``, read as ``read_log_pieces`` reads them."""
 
     def read(listing: DataFrame) -> DataFrame:
-        return folders.fetch_log_pieces(listing, folder, piece_bytes)
+        return folders.fetch_log_pieces(listing, folder, piece_bytes, OnChange.SKIP)
 
     return WatchedFolder(spark, folder, read, files_per_batch, skip_uploads)
 
@@ -75,9 +44,9 @@ def watch_screenshots(
     """The PNG files that arrive in ``folder``, as one player's screenshots."""
 
     def read(listing: DataFrame) -> DataFrame:
-        return folders.with_hero(folders.fetch_screenshots(listing, folder), hero)
+        return folders.with_hero(folders.fetch_screenshots(listing, folder, OnChange.SKIP), hero)
 
-    return WatchedFolder(spark, folder, read, files_per_batch, skip_uploads)
+    return WatchedFolder(spark, folder, read, files_per_batch, skip_uploads, folders.SCREENSHOT_SUFFIX)
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -93,33 +62,34 @@ def start(source: Source, store: Store, table_dir: str, name: str, every: str |
     ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
     """
     checkpoint = paths.join(table_dir, "_checkpoints", name)
-    if isinstance(source, WatchedFolder):
-        source, store = _through_ledger(source, store, f"{checkpoint}_files", keep_looking=bool(every))
+    if isinstance(source, FolderSource):
+        source, store = _through_ledger(Ledger(source, table_dir, name), store, keep_looking=bool(every))
 
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(batch.sparkSession):
-            store(batch, f"{query_id[:8]}-batch-{number}")
+            store(batch, batch_label(query_id, number))
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def _through_ledger(watched: WatchedFolder, store: Store, ledger: str, keep_looking: bool) -> tuple[DataFrame, Store]:
+def _through_ledger(ledger: Ledger, store: Store, keep_looking: bool) -> tuple[DataFrame, Store]:
     """The stream of a folder's ledger and what to do with its batches. A clock makes every trigger look again."""
-    spark = watched.spark
-    watched.announce(ledger)
-    arrivals = watch_table(spark, ledger, schemas.LOG_MANIFEST, 1 if watched.files_per_batch else None)
+    spark, in_portions = ledger.source.spark, bool(ledger.source.files_per_batch)
+    ledger.announce()
+    announced = watch_table(spark, ledger.entry_dir, ENTRIES, 1 if in_portions else None)
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
 
     def fetch_and_store(batch: DataFrame, label: str) -> None:
-        listing = batch.where(F.col("path").isNotNull())
-        if not listing.isEmpty():
-            store(watched.read(listing), label)
-        if keep_looking:
-            watched.announce(ledger)
-
-    return arrivals.unionByName(clock.select("value"), allowMissingColumns=True), fetch_and_store
+        entries = batch.where(F.col("path").isNotNull()).select(*ENTRIES.names)
+        idle = entries.isEmpty()
+        if not idle:
+            ledger.consume(entries, label, store)
+        if keep_looking and (idle or not in_portions):
+            ledger.announce()
+
+    return announced.unionByName(clock.select("value"), allowMissingColumns=True), fetch_and_store
 
 
 def keyed_state(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:

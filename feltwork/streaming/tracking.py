@@ -43,7 +43,7 @@ LIVE_ADVICE = TableSpec("live_advice", record(schemas.FRAME_KEY, schemas.PIXEL_C
 def _advance(frames: DataFrame, label: str, regions: Table, track: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Append ``track(new frames, last rows of their streams)`` to ``regions``, then note the new last rows."""
     latest = Table(regions.spark, f"{regions.path}_latest", regions.schema, key=("stream_id",))
-    if label not in regions.labels():
+    if not regions.holds(label):
         states = latest.read_or_empty().join(frames.select("stream_id").distinct(), "stream_id", "left_semi")
         states = materialize(states) if latest.exists() else states
         reached = states.select("stream_id", F.col("frame_no").alias("reached"))
@@ -106,11 +106,11 @@ def coach_live_screens(
             spec.at(batch.sparkSession, table_dir) for spec in (FRAME_REGIONS, TABLE_SHOTS, LAST_SHOTS, LIVE_ADVICE)
         )
         _track_frames(batch, label, detector, table_dir, rules)
-        if label not in shots.labels():
+        if not shots.holds(label):
             taken = materialize(take_shots(batch, regions.appended(label)))
             shots.append(new_shots(taken, last.read_or_empty()), label)
         last.upsert(first_per_key(shots.appended(label), ["stream_id"], [F.desc("frame_no")]), label)
-        if label not in advice.labels():
+        if not advice.holds(label):
             pictures = image_data_url(shots.appended(label)).drop("content").withColumn("hero", F.lit(hero))
             answered = ask(pictures, template, assistant, join(table_dir, "live_answers"))
             advice.append(answered.withColumnRenamed("reply", "advice"), label)

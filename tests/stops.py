@@ -1,6 +1,7 @@
 """Stopping a job at a chosen moment, as a lost machine would."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -22,3 +23,11 @@ def stopping_before(table_name: str, skip: int = 0):
 
     with mock.patch.object(Table, "_write", guarded), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+def forget_last_commit(table_dir: str, stream_name: str) -> None:
+    """Leave a stream as if it had stopped after its last batch's writes, but before Spark noted that batch as done."""
+    commits = Path(table_dir, "_checkpoints", stream_name, "commits")
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 
 from feltwork import schemas
 from feltwork.errors import MissingInputError, RejectedRecordError, SchemaError
@@ -52,7 +52,7 @@ def test_a_file_that_changes_after_the_listing_fails_the_read(spark, raw):
     (raw / "a").write_text("one")
     files = folders.read_hand_logs(spark, raw)
     (raw / "a").write_text("another")
-    with pytest.raises(PythonException, match="no longer the file that was listed"):
+    with pytest.raises(PySparkException, match="no longer the file that was listed"):
         files.collect()
 
 

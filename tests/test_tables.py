@@ -1,8 +1,10 @@
 """Stored tables and scratch space."""
 
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +17,7 @@ from feltwork.schemas import LONG, STRING, record
 from feltwork.sources import paths
 from feltwork.sources.exports import export_parquet
 from feltwork.sources.scratch import materialize, scratch_scope, shared_folder
-from feltwork.sources.tables import Table, read_table, write_table
+from feltwork.sources.tables import Table, batch_label, read_table, write_table
 from tests.builders import table
 from tests.compare import assert_rows
 
@@ -92,6 +94,28 @@ def test_small_writes_are_gathered_without_rewriting_a_large_base(spark, stored)
     assert rows.count() == 30_000 + len(expected) and len(folders) <= 4 and min(folders).startswith("00000001-full")
 
 
+def test_labels_are_remembered_after_their_folders_are_removed(spark, stored):
+    labels = ["march", *(batch_label("0123abcd", number) for number in range(7))]
+    for number, label in enumerate(labels):
+        stored.append(scores(spark, ("ash", number)), label)
+    for folder in stored.superseded():
+        shutil.rmtree(folder)
+    assert len(list(Path(stored.path).iterdir())) == 4
+    for label in [*labels, "april", batch_label("0123abcd", 7), batch_label("4567abcd", 0)]:
+        stored.append(scores(spark, ("elm", 0)), label)
+    assert_rows(stored.read(), [*(("ash", number) for number in range(8)), *[("elm", 0)] * 3])
+
+
+def test_only_recent_folders_are_opened_and_an_abandoned_one_never_counts(spark, stored):
+    Path(stored.path, "00000001-full-stopped").mkdir(parents=True)
+    for number in range(11):
+        stored.append(scores(spark, ("ash", number)), batch_label("0123abcd", number))
+    with mock.patch.object(paths, "exists", wraps=paths.exists) as looks:
+        assert not stored.holds("stopped")
+    assert looks.call_count <= stored.gather_after + 2
+    assert stored.read().count() == 11
+
+
 def test_replacing_a_table_lets_a_label_be_applied_again(spark, stored):
     for _ in range(2):
         stored.replace(scores(spark, ("ash", 1))).append(scores(spark, ("elm", 2)), "march")
