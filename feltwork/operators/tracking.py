@@ -1,15 +1,19 @@
 """Following the card table through logged detections.
 
 A box is relative to the region of its moment, so the region's origin is the sum of all shifts since the table was
-last lost, and the miss count is the sum of all misses since the last hit. Both are running sums with restarts, which
-``Sequences`` spreads over many tasks even for one very long stream.
+last lost, and the miss count is the sum of all misses since the last hit.
+
+So that one very long stream spreads over many tasks, its frames are cut by number into slices, and each slice is
+followed as if the stream began there. A slice's last row then sums up all that it does to any tracker, misses and
+origin together, and is worth just two steps. Following those steps along the stream gives the state at every border,
+which corrects the slices in the same lazy plan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feltwork.functions.times import seconds_between
@@ -25,6 +29,12 @@ DEFAULT_SCREEN = (1920, 1080)
 
 STREAMS = Sequences(["stream_id"], ["frame_no"])
 
+# The frame numbers that one slice spans. Raise it if frames are numbered sparsely, such as by a fine clock.
+SLICE_FRAMES = 1 << 20
+
+_SLICE = ["stream_id", "slice"]
+_PLACE = ("shift_x", "shift_y", "box_width", "box_height")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -83,34 +93,92 @@ def drop_overtaken(steps: DataFrame) -> DataFrame:
     return marked.where(F.col("frame_no") == F.col("highest")).select(*steps.columns)
 
 
-def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS) -> DataFrame:
+def _followed(steps: DataFrame, keys: list[str], order: list[str], max_misses: int) -> DataFrame:
+    """Each group's steps turned into the states of a tracker that starts with it.
+
+    The shifts become sums since the table was last lost, and the size that of the last box. ``lead`` is the weight
+    before the group's first hit, or null until then, and ``losses`` counts the steps so far without the table.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = Window.partitionBy(*keys, "losses").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_hit = F.when(F.coalesce("hit", F.lit(True)), F.col("total") - F.col("weight"))
+    return (
+        steps.withColumns({"total": F.sum("weight").over(so_far), "last": F.lead("weight").over(ordered).isNull()})
+        .withColumns(
+            {
+                "misses": F.col("total") - F.coalesce(F.max(before_hit).over(so_far), F.lit(0)),
+                "lead": F.min(before_hit).over(so_far),
+            }
+        )
+        .withColumn("losses", F.count_if(F.col("misses") >= max_misses).over(so_far))
+        .withColumns(
+            {name: F.sum(name).over(held) for name in _PLACE[:2]}
+            | {name: F.last(name, ignorenulls=True).over(held) for name in _PLACE[2:]}
+        )
+    )
+
+
+def _borders(local: DataFrame, max_misses: int) -> DataFrame:
+    """For each slice that continues a stream, the state in which the tracker ``enters`` it."""
+    lead, misses = F.col("lead"), F.col("misses")
+
+    def step(hit: bool | None, weight: Column, placed: bool) -> Column:
+        place = (F.when(F.lit(placed), F.col(name)).alias(name) for name in _PLACE)
+        return F.struct(F.lit(hit).cast("boolean").alias("hit"), weight.alias("weight"), *place)
+
+    # First the misses before any hit, or enough to lose the table if the slice ever does; then the state that it left.
+    waiting = step(False, F.when(lead.isNull(), misses).when(F.col("losses") > 0, max_misses).otherwise(lead), False)
+    summary = F.when(lead.isNull(), F.array(waiting)).otherwise(F.array(waiting, step(None, misses, True)))
+    steps = local.where("last").select(*_SLICE, F.posexplode(summary).alias("part", "step"))
+    states = _followed(steps.select(*_SLICE, "part", "step.*"), ["stream_id"], ["slice", "part"], max_misses)
+    following = F.lead("slice").over(Window.partitionBy("stream_id").orderBy("slice", "part"))
+    borders = states.withColumn("following", following).where(F.col("following") > F.col("slice"))
+    return borders.select("stream_id", F.col("following").alias("slice"), F.struct("misses", *_PLACE).alias("enters"))
+
+
+def _states(steps: DataFrame, max_misses: int, slice_frames: int) -> DataFrame:
+    """After each real step: ``misses``, and the origin and box size, which are null while the table is lost."""
+    number = F.call_function("div", F.col("frame_no"), F.lit(slice_frames))
+    sliced = steps.withColumn("slice", number).where(F.col("stream_id").isNotNull() & F.col("slice").isNotNull())
+    local = _followed(sliced, _SLICE, ["frame_no"], max_misses)
+    rows = local.join(_borders(local, max_misses), _SLICE, "left").where(F.col("hit").isNotNull())
+    enters, earlier = F.col("enters"), F.coalesce("enters.misses", F.lit(0))
+    inherited = F.when((F.col("losses") == 0) & (earlier + F.coalesce("lead", "misses") < max_misses), enters)
+    return rows.select(
+        *FRAME,
+        "hit",
+        (F.col("misses") + F.when(F.col("lead").isNull(), earlier).otherwise(0)).alias("misses"),
+        *(F.coalesce(inherited[name] + F.col(name), inherited[name], name).alias(name) for name in _PLACE[:2]),
+        *(F.coalesce(name, inherited[name]).alias(name) for name in _PLACE[2:]),
+    )
+
+
+def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS, slice_frames: int = SLICE_FRAMES) -> DataFrame:
     """Per distinct frame, whether it is a ``hit`` and the ``misses`` since the last one."""
-    steps = STREAMS.cut(frame_steps(detections, target_class).select(*FRAME, "hit", "weight"))
-    return STREAMS.running_sum(steps, {"misses": F.col("weight")}, F.col("hit")).select(*FRAME, "hit", "misses")
+    return _states(frame_steps(detections, target_class), Rules.max_misses, slice_frames).drop(*_PLACE)
 
 
-def follow_steps(steps: DataFrame, screens: DataFrame, max_misses: int) -> DataFrame:
+def follow_steps(steps: DataFrame, screens: DataFrame, max_misses: int, slice_frames: int = SLICE_FRAMES) -> DataFrame:
     """The tracker's state after each step. ``screens`` gives the streams' sizes; an unlisted one has the default."""
-    since_hit = {"misses": F.col("weight"), "box_width": F.col("box_width"), "box_height": F.col("box_height")}
-    streaks = STREAMS.running_sum(STREAMS.cut(steps), since_hit, restart=F.coalesce("hit", F.lit(True)))
-    since_lost = {"x1": F.col("shift_x"), "y1": F.col("shift_y")}
-    placed = STREAMS.running_sum(streaks, since_lost, restart=F.col("misses") >= max_misses)
     # Without a hit since the table was lost there is no origin, and the region is the whole screen.
-    width, height = map(F.lit, DEFAULT_SCREEN)
-    return skew_join(placed.where(F.col("hit").isNotNull()), screens, ["stream_id"], "left").select(
+    (left, top, box_width, box_height), (width, height) = map(F.col, _PLACE), map(F.lit, DEFAULT_SCREEN)
+    return skew_join(_states(steps, max_misses, slice_frames), screens, ["stream_id"], "left").select(
         *FRAME,
         "hit",
         "misses",
-        F.coalesce("x1", F.lit(0.0)).alias("x1"),
-        F.coalesce("y1", F.lit(0.0)).alias("y1"),
-        F.coalesce(F.col("x1") + F.col("box_width") + EXTRA_WIDTH, "screen_width", width).alias("x2"),
-        F.coalesce(F.col("y1") + F.col("box_height") + EXTRA_HEIGHT, "screen_height", height).alias("y2"),
+        F.coalesce(left, F.lit(0.0)).alias("x1"),
+        F.coalesce(top, F.lit(0.0)).alias("y1"),
+        F.coalesce(left + box_width + EXTRA_WIDTH, "screen_width", width).alias("x2"),
+        F.coalesce(top + box_height + EXTRA_HEIGHT, "screen_height", height).alias("y2"),
     )
 
 
-def track_region(detections: DataFrame, screens: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def track_region(
+    detections: DataFrame, screens: DataFrame, rules: Rules = Rules(), slice_frames: int = SLICE_FRAMES
+) -> DataFrame:
     """Per distinct frame: ``hit``, ``misses`` and the region after it, which is never clamped to the screen."""
-    return follow_steps(frame_steps(detections, rules.target_class), screens, rules.max_misses)
+    return follow_steps(frame_steps(detections, rules.target_class), screens, rules.max_misses, slice_frames)
 
 
 def tracking_episodes(detections: DataFrame, rules: Rules = Rules()) -> DataFrame:

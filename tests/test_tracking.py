@@ -3,9 +3,11 @@
 import pytest
 
 from feltwork import schemas
-from feltwork.operators.tracking import Rules, track_region, tracking_episodes
+from feltwork.operators.tracking import Rules, first_target_box, miss_streak, track_region, tracking_episodes
+from feltwork.queries import screens_sql
+from feltwork.sources.catalog import CAPTURE_STREAMS, FRAME_DETECTIONS
 from tests.builders import box, detection, table
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 OTHER = box(0)
 BOXES = [
@@ -24,9 +26,10 @@ def detections(spark):
     return table(spark, [detection(1, n, boxes) for n, boxes in enumerate(BOXES, 1)] * 2, schemas.FRAME_DETECTIONS)
 
 
-def test_the_region_follows_resets_and_goes_negative(spark, detections, many_slices):
+@pytest.mark.parametrize("slice_frames", [1, 3, 1000])
+def test_the_region_follows_resets_and_goes_negative(spark, detections, many_slices, slice_frames):
     assert_rows(
-        track_region(detections, table(spark, [], schemas.CAPTURE_STREAMS)).drop("stream_id"),
+        track_region(detections, table(spark, [], schemas.CAPTURE_STREAMS), Rules(), slice_frames).drop("stream_id"),
         [
             (1, False, 1, 0, 0, 1920, 1080),
             (2, True, 0, 98, 48, 901, 653),
@@ -50,3 +53,18 @@ def test_the_class_and_the_miss_limit_are_arguments(spark, detections):
 def test_episodes(detections, many_slices):
     expected = [(1, 1, 2, 5, 4, 2, True, 3.0, 0.75), (1, 2, 7, 7, 1, 1, False, 0.0, 0.5)]
     assert_rows(tracking_episodes(detections), expected)
+
+
+def test_targets_and_streaks(detections):
+    targets = first_target_box(detections).dropna(subset="target").select("frame_no", "target.x1").distinct()
+    assert_rows(targets, [(2, 100.0), (3, 1.0), (7, 1.0)])
+    streaks = [(1, n, misses == 0, misses) for n, misses in enumerate([1, 0, 0, 3, 5, 6, 0], 1)]
+    assert_rows(miss_streak(detections, slice_frames=2), streaks)
+
+
+@pytest.mark.parametrize("slice_frames", [1, 2, 7, 40])
+@pytest.mark.parametrize("tables", ["small_dir", "scrambled_dir"])
+def test_slices_of_any_length_give_the_rows_of_one_pass(spark, request, tables, slice_frames):
+    folder = request.getfixturevalue(tables)
+    logged, sizes = FRAME_DETECTIONS.read(spark, folder), CAPTURE_STREAMS.read(spark, folder)
+    assert_matches_sql(track_region(logged, sizes, Rules(), slice_frames), screens_sql.REGIONS, folder)
