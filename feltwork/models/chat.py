@@ -2,7 +2,11 @@
 
 A model is a picklable function that takes nothing and returns a client; each task opens one. The client takes a
 call and returns the answer's text, or None if it has none. A call is a dict with the chat request's JSON under
-``request``, next to the columns that identify it. An exception fails that call alone.
+``request``, next to the columns that identify it. Its ``request_sha256`` is the same whenever the same model is asked
+the same thing, so a service can take it as an idempotency key and need not charge for a rerun task twice.
+
+A ``Batched`` client takes a list of calls instead, and may return an exception in the place of an answer. Either way, a
+failure spoils only the call that caused it.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from types import CodeType
 from typing import Any
 
 from feltwork.functions.png import from_png
+from feltwork.functions.poker import VERBS
+from feltwork.models.batches import Batched
 
 Call = Mapping[str, Any]
 ChatClient = Callable[[Call], str | None]
@@ -62,7 +68,12 @@ class HostedModel:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
-        return lambda call: self._post(urllib.request.Request(self.url, call["request"].encode(), headers))
+
+        def send(call: Call) -> str | None:
+            once = {"Idempotency-Key": call["request_sha256"]} if "request_sha256" in call else {}
+            return self._post(urllib.request.Request(self.url, call["request"].encode(), headers | once))
+
+        return send
 
     def _post(self, request: urllib.request.Request, attempt: int = 0) -> str | None:
         try:
@@ -97,6 +108,15 @@ class DigestModel:
         return digest
 
 
+@dataclass(frozen=True)
+class MoveDigestModel(DigestModel):
+    """For dry runs of reviews: follows the digest with a move, which the digest's first hex digit picks."""
+
+    def _answer(self, call: Call) -> str:
+        digest = DigestModel._answer(self, call)
+        return f"{digest} {VERBS[int(digest[0], 16) % len(VERBS)]}"
+
+
 @dataclass(frozen=True)
 class PixelDigestModel:
     """For dry runs on shots that the library took: answers with the MD5 of the prompt, a line feed and the pixels."""
@@ -117,4 +137,4 @@ class ReplayModel:
     column: str = "recorded_reply"
 
     def __call__(self) -> ChatClient:
-        return lambda call: call[self.column]
+        return Batched(lambda calls: [call[self.column] for call in calls])

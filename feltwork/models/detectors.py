@@ -1,17 +1,22 @@
 """Object detectors.
 
 A detector is a picklable function that takes nothing and loads a model; each task does so once. The loaded model
-takes a height by width by 3 array of red, green and blue bytes, and returns its boxes in order of preference.
+takes a height by width by 3 array of red, green and blue bytes, and returns its boxes in order of preference. If it is
+``Batched``, it gets a list of such pictures, which may differ in size, wherever frames do not depend on each other.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from feltwork.models.batches import Batched
+
 # The class that stands for a card table.
 TABLE_CLASS = 13
 
@@ -35,33 +40,50 @@ Detector = Callable[[], Detect]
 class ColourDetector:
     """Needs no weights: one box around the red pixels, one around the green and one around the blue.
 
-    A pixel has a colour if that channel exceeds both others by more than ``margin``. Green felt is the table.
+    A pixel has a colour if that channel exceeds both others by more than ``margin``. Green felt is the table. A box's
+    confidence is the share of its pixels that have its colour.
     """
 
     classes: tuple[int, int, int] = (0, TABLE_CLASS, 62)
     margin: int = 40
 
     def __call__(self) -> Detect:
-        return self._boxes
-
-    def _boxes(self, picture: np.ndarray) -> list[Box]:
-        planes = picture.transpose(2, 0, 1).astype(np.int16, order="C")
-        coloured = planes - np.maximum(planes[[1, 2, 0]], planes[[2, 0, 1]]) > self.margin
-        boxes = []
-        for cls, in_rows, in_columns in zip(self.classes, coloured.any(axis=2), coloured.any(axis=1)):
-            (rows,) = in_rows.nonzero()
-            if len(rows):
-                (columns,) = in_columns.nonzero()
-                boxes.append(Box(cls, 1.0, float(columns[0]), float(rows[0]), columns[-1] + 1.0, rows[-1] + 1.0))
-        return boxes
+        return Batched(self._detect)
+
+    def _detect(self, pictures: Sequence[np.ndarray]) -> list[list[Box]]:
+        alike, found = defaultdict(list), [[] for _ in pictures]
+        for place, picture in enumerate(pictures):
+            if picture.size:
+                alike[picture.shape].append(place)
+        for places in alike.values():
+            planes = np.array([pictures[place].transpose(2, 0, 1) for place in places], np.int16)
+            for place, boxes in zip(places, self._boxes(planes)):
+                found[place] = boxes
+        return found
+
+    def _boxes(self, planes: np.ndarray) -> list[list[Box]]:
+        """The boxes in a tensor of pictures by channels by rows by columns."""
+        coloured = planes - np.maximum(planes.take((1, 2, 0), axis=1), planes.take((2, 0, 1), axis=1)) > self.margin
+        in_rows, columns, (height, width) = coloured.sum(axis=3), coloured.any(axis=2), planes.shape[2:]
+        rows = in_rows > 0
+        margins = (side.argmax(axis=2) for side in (columns, rows, columns[:, :, ::-1], rows[:, :, ::-1]))
+
+        def box(cls: int, count: float, left: float, top: float, right: float, bottom: float) -> Box:
+            area = (width - left - right) * (height - top - bottom)
+            return Box(cls, count / area, left, top, width - right, height - bottom)
+
+        measured = np.array([in_rows.sum(axis=2), *margins], float).transpose(1, 2, 0).tolist()
+        return [[box(cls, *colour) for cls, colour in zip(self.classes, colours) if colour[0]] for colours in measured]
 
 
 @dataclass(frozen=True)
 class OnnxDetector:
     """An end-to-end detection network in ONNX format, at a ``path`` that every executor can open.
 
-    The network takes a 1 by 3 by ``size`` by ``size`` picture scaled to [0, 1] and returns rows of x1, y1, x2, y2,
-    confidence and class. Pictures are fitted into the top-left corner of a grey square, keeping their proportions.
+    The network takes a tensor of pictures by 3 by ``size`` by ``size``, scaled to [0, 1], and returns for each picture
+    rows of x1, y1, x2, y2, confidence and class. Pictures are fitted into the top-left corner of a grey square, keeping
+    their proportions. A batch is one tensor if the network declares its first axis as variable; otherwise it is cut,
+    and filled up, to the declared length, which is taken as 1 where there is none.
     """
 
     path: str
@@ -76,19 +98,31 @@ class OnnxDetector:
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(self.path, options)
-        name = session.get_inputs()[0].name
-        return lambda picture: self._boxes(picture, lambda square: session.run(None, {name: square})[0][0])
-
-    def _boxes(self, picture: np.ndarray, network: Callable[[np.ndarray], np.ndarray]) -> list[Box]:
-        if not picture.size:
-            return []
+        first = session.get_inputs()[0]
+        declared = (first.shape or [1])[0]
+        fixed = declared if isinstance(declared, int) else None
+        return Batched(partial(self._detect, lambda squares: session.run(None, {first.name: squares})[0], fixed))
+
+    def _detect(
+        self, network: Callable[[np.ndarray], np.ndarray], fixed: int | None, pictures: Sequence[np.ndarray]
+    ) -> list[list[Box]]:
+        found, places = [[] for _ in pictures], [place for place, picture in enumerate(pictures) if picture.size]
+        length = fixed or max(len(places), 1)
+        for taken in (places[start : start + length] for start in range(0, len(places), length)):
+            squares = np.full((length, 3, self.size, self.size), 114 / 255, np.float32)
+            for square, place in zip(squares, taken):
+                self._fit(pictures[place], square)
+            for place, rows in zip(taken, network(squares)[: len(taken)], strict=True):
+                found[place] = self._boxes(pictures[place], rows)
+        return found
+
+    def _fit(self, picture: np.ndarray, square: np.ndarray) -> None:
+        scale = self.size / max(picture.shape[:2])
+        rows, columns = ((np.arange(max(int(side * scale), 1)) / scale).astype(int) for side in picture.shape[:2])
+        square[:, : len(rows), : len(columns)] = picture[rows][:, columns].transpose(2, 0, 1) / 255
+
+    def _boxes(self, picture: np.ndarray, rows: np.ndarray) -> list[Box]:
         height, width = picture.shape[:2]
-        scale = self.size / max(height, width)
-        rows, columns = ((np.arange(max(int(side * scale), 1)) / scale).astype(int) for side in (height, width))
-        square = np.full((1, 3, self.size, self.size), 114 / 255, np.float32)
-        square[0, :, : len(rows), : len(columns)] = picture[rows][:, columns].transpose(2, 0, 1) / 255
-        return [
-            Box(int(cls), float(conf), *np.clip(np.array(corners) / scale, 0, [width, height] * 2).tolist())
-            for *corners, conf, cls in network(square)
-            if conf >= self.min_confidence
-        ]
+        kept = rows[rows[:, 4] >= self.min_confidence]
+        corners = np.clip(kept[:, :4] / (self.size / max(height, width)), 0, [width, height] * 2).tolist()
+        return [Box(int(cls), conf, *box) for (conf, cls), box in zip(kept[:, 4:].tolist(), corners)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from feltwork import schemas
 from feltwork.functions.pixels import as_array, as_rgb, cut
+from feltwork.models.batches import apply_to_all
 from feltwork.models.detectors import Box, Detector
 from feltwork.operators.joins import flag_possible_members
-from feltwork.operators.workers import Record, map_records
+from feltwork.operators.workers import Record, batches_of, map_records
 from feltwork.schemas import BINARY, INT, LONG, STRING, record
 
 FRAME = schemas.FRAME_KEY.names
 CORNERS = schemas.CORNERS.names
 CHANNEL_SUMS = record(sum_red=LONG, sum_green=LONG, sum_blue=LONG)
 PREPARED_FRAMES = record(schemas.FRAME_KEY, record(height=INT, width=INT, pixels=BINARY), CHANNEL_SUMS, error=STRING)
-FRAME_BOXES = record(schemas.FRAME_KEY, boxes=schemas.BOXES)
 
 MAX_CROP_SIDE = 8192
+BATCH_FRAMES = 32
 
 
 def is_finite(number: Column) -> Column:
@@ -92,20 +93,41 @@ def summarize_frames(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("pixels", F.md5("pixels")).withColumnRenamed("pixels", "pixels_md5")
 
 
-def detect_objects(prepared: DataFrame, detector: Detector) -> DataFrame:
+def search_frames(
+    frames: Iterator[Record], detector: Detector, decode: Callable[[Record], np.ndarray], batch_frames: int = BATCH_FRAMES
+) -> Iterator[tuple[Record, np.ndarray, list[Box]]]:
+    """Inside a task: each frame with its picture and boxes, from a detector that is loaded once and fed in batches."""
+    detect = detector()
+    for batch in batches_of(frames, batch_frames):
+        pictures = [np.ascontiguousarray(decode(frame)) for frame in batch]
+        found = ([Box(*box) for box in boxes] for boxes in apply_to_all(detect, pictures))
+        yield from zip(batch, pictures, found)
+
+
+def _detected(
+    pictures: DataFrame, detector: Detector, decode: Callable[[Record], np.ndarray], batch_frames: int, *kept: str
+) -> DataFrame:
+    """Copies of a frame are dropped afterwards, when only their boxes have to be shuffled."""
+
+    def run(frames: Iterator[Record]) -> Iterator[Record]:
+        for frame, _, boxes in search_frames(frames, detector, decode, batch_frames):
+            yield {**frame, "pixels": None, "boxes": [box._asdict() for box in boxes]}
+
+    schema = record(pictures.select(*FRAME, *kept).schema, boxes=schemas.BOXES)
+    return map_records(pictures.select(*FRAME, *kept, "height", "width", "pixels"), run, schema).dropDuplicates(FRAME)
+
+
+def detect_objects(prepared: DataFrame, detector: Detector, batch_frames: int = BATCH_FRAMES) -> DataFrame:
     """The ``boxes`` of each distinct cropped picture, in the detector's order. Frames with an error are skipped.
 
-    Copies of a frame are dropped afterwards, when only their boxes have to be shuffled.
+    A detector that takes batches gets up to ``batch_frames`` pictures in a call.
     """
+    return _detected(prepared.where(F.col("error").isNull()), detector, as_array, batch_frames)
 
-    def run(frames: Iterator[Record]) -> Iterator[Record]:
-        detect = detector()
-        for frame in frames:
-            boxes = [Box(*box)._asdict() for box in detect(as_array(frame))]
-            yield {"stream_id": frame["stream_id"], "frame_no": frame["frame_no"], "boxes": boxes}
 
-    pictures = prepared.where(F.col("error").isNull()).select(*FRAME, "height", "width", "pixels")
-    return map_records(pictures, run, FRAME_BOXES).dropDuplicates(FRAME)
+def detect_in_whole_frames(frames: DataFrame, detector: Detector, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the ``boxes`` of each distinct valid recorded frame, whatever its crop."""
+    return _detected(frames.where(is_valid_frame()), detector, as_rgb, BATCH_FRAMES, *kept)
 
 
 def explode_boxes(detections: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feltwork.models.batches import apply_to_all, takes_batches
 from feltwork.models.chat import ChatClient, ChatModel, model_identity
 from feltwork.operators.prompts import DEFAULT_MEDIA_TYPE, DEFAULT_MODEL_NAME
-from feltwork.operators.workers import Record, map_records
+from feltwork.operators.workers import Record, batches_of, map_records
 from feltwork.schemas import STRING, record
 
 OUTCOME = record(reply=STRING, error=STRING, error_detail=STRING)
@@ -21,10 +24,10 @@ OUTCOME = record(reply=STRING, error=STRING, error_detail=STRING)
 class Assistant:
     """A model and how to use it.
 
-    ``tasks`` times ``threads`` is the most calls in flight; ``tasks`` defaults to the cluster's cores. Jobs store
-    their answers after about every ``calls_per_write`` calls, which is the most that a stop can cost. ``context``
-    names further columns that the client needs to see. Stored answers belong to one ``model_id``; set it for models
-    that ``model_identity`` cannot tell apart.
+    A client that takes batches gets up to ``batch_calls`` calls at once. ``tasks`` times ``threads`` is the most calls
+    or batches in flight; ``tasks`` defaults to the cluster's cores. Jobs store their answers after about every
+    ``calls_per_write`` calls, which is the most that a stop can cost. ``context`` names further columns that the client
+    needs to see. Stored answers belong to one ``model_id``; set it for models that ``model_identity`` cannot tell apart.
     """
 
     model: ChatModel
@@ -35,43 +38,61 @@ class Assistant:
     calls_per_write: int = 1_000_000
     context: tuple[str, ...] = ()
     model_id: str | None = None
+    batch_calls: int = 64
 
     @property
     def identity(self) -> str:
         """Whose answers these are."""
         return self.model_id or model_identity(self.model)
 
+    def request_digest(self) -> Column:
+        """What identifies the row's ``request`` to this model, among stored answers and as an idempotency key."""
+        return F.sha2(F.concat(F.lit(f"{self.identity}\n"), "request"), 256)
+
     def task_count(self, spark: SparkSession) -> int:
         """How many tasks call the model at once."""
         return self.tasks or spark.sparkContext.defaultParallelism
 
 
-def _outcome(client: ChatClient, call: Record) -> Record:
+def _replies(client: ChatClient, calls: list[Record]) -> list[str | Exception | None]:
+    """A reply or a failure for each call. A batch that fails as a whole is halved until the cause stands alone."""
     try:
-        reply = client(call)
+        return apply_to_all(client, calls)
     except Exception as failure:
-        return {**call, "error": "model_failed", "error_detail": f"{type(failure).__name__}: {failure}"}
-    return {**call, "reply": reply, "error": "no_reply" if reply is None else None}
+        if len(calls) == 1:
+            return [failure]
+    middle = len(calls) // 2
+    return _replies(client, calls[:middle]) + _replies(client, calls[middle:])
+
+
+def _outcome(call: Record, reply: object) -> Record:
+    if reply is None or isinstance(reply, str):
+        return {**call, "request": None, "reply": reply, "error": "no_reply" if reply is None else None}
+    return {**call, "request": None, "error": "model_failed", "error_detail": f"{type(reply).__name__}: {reply}"}
+
 
+def _outcomes(client: ChatClient, calls: Iterator[Record], threads: int, batch_calls: int) -> Iterator[Record]:
+    def answer(batch: list[Record]) -> list[Record]:
+        return list(map(_outcome, batch, _replies(client, batch)))
 
-def _outcomes(client: ChatClient, calls: Iterator[Record], threads: int) -> Iterator[Record]:
+    batches = batches_of(calls, batch_calls) if takes_batches(client) else ([call] for call in calls)
     if threads == 1:
-        yield from (_outcome(client, call) for call in calls)
+        yield from chain.from_iterable(map(answer, batches))
         return
     with ThreadPoolExecutor(threads) as pool:
         started = deque()
-        for call in calls:
-            started.append(pool.submit(_outcome, client, call))
+        for batch in batches:
+            started.append(pool.submit(answer, batch))
             if len(started) > 2 * threads:
-                yield started.popleft().result()
-        yield from (future.result() for future in started)
+                yield from started.popleft().result()
+        yield from chain.from_iterable(future.result() for future in started)
 
 
 def call_model(requests: DataFrame, assistant: Assistant) -> DataFrame:
-    """``complete_requests`` for rows that are already in one partition per calling task."""
-    model, threads = assistant.model, assistant.threads
+    """``complete_requests`` for rows that have their ``request_sha256`` and lie in one partition per calling task."""
+    model, threads, batch_calls = assistant.model, assistant.threads, assistant.batch_calls
     schema = record(requests.drop("request", *assistant.context).schema, OUTCOME)
-    return map_records(requests, lambda calls: _outcomes(model(), calls, threads), schema)
+    return map_records(requests, lambda calls: _outcomes(model(), calls, threads, batch_calls), schema)
 
 
 def complete_requests(requests: DataFrame, assistant: Assistant) -> DataFrame:
@@ -79,4 +100,5 @@ def complete_requests(requests: DataFrame, assistant: Assistant) -> DataFrame:
 
     Spark may evaluate a DataFrame more than once, so store the result before using it twice.
     """
-    return call_model(requests.repartition(assistant.task_count(requests.sparkSession)), assistant)
+    spread = requests.repartition(assistant.task_count(requests.sparkSession))
+    return call_model(spread.withColumn("request_sha256", assistant.request_digest()), assistant).drop("request_sha256")

@@ -1,4 +1,4 @@
-"""The bridge to Python workers, for work that no Spark expression can do: pixels, files and model calls."""
+"""The bridge to Python workers, for work that no Spark expression can do: pixels and model calls."""
 
 from __future__ import annotations
 
@@ -24,6 +24,19 @@ def ship_helpers() -> None:
     cloudpickle.register_pickle_by_value(feltwork)
 
 
+def batches_of(records: Iterable[Record], rows: int) -> Iterator[list[Record]]:
+    """``records`` in lists of ``rows``, or of fewer where their texts and pictures are large."""
+    pending, size = [], 0
+    for record in records:
+        pending.append(record)
+        size += sum(len(value) for value in record.values() if isinstance(value, (bytes, str)))
+        if len(pending) >= rows or size >= _BATCH_BYTES:
+            yield pending
+            pending, size = [], 0
+    if pending:
+        yield pending
+
+
 def map_records(
     rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType
 ) -> DataFrame:
@@ -31,15 +44,8 @@ def map_records(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for record in function(record for batch in batches for record in batch.to_pylist()):
-            pending.append(record)
-            size += sum(len(value) for value in record.values() if isinstance(value, (bytes, str)))
-            if len(pending) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+        results = function(record for batch in batches for record in batch.to_pylist())
+        return (pa.RecordBatch.from_pylist(batch, arrow_schema) for batch in batches_of(results, _BATCH_ROWS))
 
     ship_helpers()
     return rows.mapInArrow(run, schema)

@@ -11,27 +11,28 @@ from feltwork.operators.inference import OUTCOME, Assistant, call_model
 from feltwork.operators.joins import skew_join
 from feltwork.operators.prompts import build_chat_request, render_prompt
 from feltwork.schemas import record
-from feltwork.sources.scratch import materialize
+from feltwork.session import setting
+from feltwork.sources.scratch import materialize, materialize_counted
 from feltwork.sources.tables import Table
 
 
-def _call_in_instalments(requests: DataFrame, wanted: DataFrame, assistant: Assistant, answers: Table) -> None:
-    """Make the ``wanted`` calls that have no stored reply.
+def _call_in_instalments(calls: DataFrame, n_calls: int, assistant: Assistant, answers: Table) -> None:
+    """Make ``calls``, of which there are at most ``n_calls``, and store their answers.
 
-    Their requests are shuffled once, and stored by instalment in enough files for all the calling tasks.
+    A single instalment goes straight from the shuffle that dropped repeated requests to the model. Several instalments
+    are first stored apart, each in enough files for all the calling tasks.
     """
-    calls = requests.select(*answers.key, *assistant.context, "request").dropna(subset="request")
-    calls, due = calls.dropDuplicates(answers.key), wanted.select(*answers.key).distinct()
-    if answers.exists():
-        due = materialize(due.join(answers.read().dropna(subset="reply"), answers.key, "left_anti"))
-        calls = calls.join(due, answers.key, "left_semi")
-    if not (n_calls := due.count()):
+    spark = calls.sparkSession
+    instalments, tasks = math.ceil(n_calls / assistant.calls_per_write), assistant.task_count(spark)
+    if instalments == 1:
+        # A call costs far more than its bytes suggest, so even a small shuffle must keep its partitions.
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            answers.upsert(call_model(calls.coalesce(tasks), assistant))
         return
-    instalments, tasks = math.ceil(n_calls / assistant.calls_per_write), assistant.task_count(due.sparkSession)
-    calls = calls.withColumn("instalment", F.pmod(F.xxhash64(*answers.key), F.lit(instalments)))
-    calls = materialize(calls, partition_by="instalment", file_rows=math.ceil(n_calls / instalments / tasks))
+    dealt = calls.withColumn("instalment", F.pmod(F.xxhash64(*answers.key), F.lit(instalments)))
+    dealt = materialize(dealt, partition_by="instalment", file_rows=math.ceil(n_calls / instalments / tasks))
     for number in range(instalments):
-        answers.upsert(call_model(calls.where(F.col("instalment") == number).coalesce(tasks), assistant))
+        answers.upsert(call_model(dealt.where(F.col("instalment") == number).coalesce(tasks), assistant))
 
 
 def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tuple[str, ...] = ()) -> DataFrame:
@@ -44,15 +45,20 @@ def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tu
     What is due is decided on digests alone. Pictures are read a second time only if there is something to ask.
     """
     kept, identity = rows.drop("data_url").columns, [*key, "request_sha256"]
-    digest = F.sha2(F.concat(F.lit(f"{assistant.identity}\n"), "request"), 256).alias("request_sha256")
+    digest = assistant.request_digest().alias("request_sha256")
     requests = build_chat_request(render_prompt(rows, template), assistant.model_name).select(*kept, "request", digest)
-    if "data_url" in rows.columns:
-        index = materialize(requests.drop("request"))
-    else:
-        index = requests = materialize(requests)
+    has_pictures = "data_url" in rows.columns
+    index, n_due = materialize_counted(requests.drop("request") if has_pictures else requests, "request_sha256")
     answers = Table(rows.sparkSession, path, record(index.select(*identity).schema, OUTCOME), identity)
     asked = index.dropna(subset="request_sha256")
-    _call_in_instalments(requests, asked, assistant, answers)
+    calls = (requests if has_pictures else index).select(*identity, *assistant.context, "request")
+    calls = calls.dropna(subset="request").dropDuplicates(identity)
+    if answers.exists():
+        replied = answers.read().dropna(subset="reply")
+        due, n_due = materialize_counted(asked.select(*identity).distinct().join(replied, identity, "left_anti"))
+        calls = calls.join(due, identity, "left_semi")
+    if n_due:
+        _call_in_instalments(calls, n_due, assistant, answers)
 
     answered = skew_join(asked, answers.read_or_empty(), identity).select(*kept, "reply", "error")
     unasked = index.where(F.col("request_sha256").isNull()).select(*kept, F.lit("null_slot").alias("error"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from fractions import Fraction
 from itertools import groupby
 
 BLACK = (0, 0, 0)
@@ -52,6 +53,28 @@ def colour_boxes(rows: list[list[tuple]]) -> dict[int, tuple]:
     return {cls: (min(xs), min(ys), max(xs) + 1, max(ys) + 1) for cls, (xs, ys) in axes.items()}
 
 
+def confident_boxes(rows: list[list[tuple]]) -> list[tuple]:
+    """Class, share of the box that has the class's colour, and corners."""
+    boxes = []
+    for cls, (x1, y1, x2, y2) in colour_boxes(rows).items():
+        inside = [cls in colour_boxes([[pixel]]) for row in rows[y1:y2] for pixel in row[x1:x2]]
+        boxes.append((cls, sum(inside) / len(inside), x1, y1, x2, y2))
+    return boxes
+
+
+def drawn_boxes(drawings: list[dict]) -> dict[tuple, tuple]:
+    ordered = sorted(drawings, key=lambda drawing: drawing["label_id"])
+    latest = {(one["stream_id"], one["frame_no"]): tuple((one["box"] or {0: None}).values()) for one in ordered}
+    complete = {key: box for key, box in latest.items() if None not in box and all(map(math.isfinite, box))}
+    return {key: box for key, box in complete.items() if box[0] < box[2] and box[1] < box[3]}
+
+
+def overlap(one: tuple, other: tuple) -> Fraction:
+    one, other = ([Fraction(corner) for corner in box] for box in (one, other))
+    common = math.prod(max(min(one[n + 2], other[n + 2]) - max(one[n], other[n]), 0) for n in (0, 1))
+    return common / (sum((box[2] - box[0]) * (box[3] - box[1]) for box in (one, other)) - common)
+
+
 def closed_loop(frames: list[dict], limit: int = 5) -> list[tuple]:
     path = []
     for stream_id, stream in groupby(filter(is_valid, in_order(frames)), lambda frame: frame["stream_id"]):

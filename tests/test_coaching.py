@@ -16,8 +16,8 @@ from feltwork.models.chat import DigestModel, HostedModel
 from feltwork.operators.inference import Assistant
 from feltwork.operators.prompts import build_chat_request, image_data_url, render_prompt
 from feltwork.plans import coaching, profiles
+from feltwork.sources import scratch
 from feltwork.sources.catalog import ACTION_LOG
-from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import read_table
 from tests.builders import action, table
 from tests.compare import assert_rows
@@ -100,13 +100,15 @@ def test_identical_pictures_each_get_a_row_from_one_call(spark, meter, out):
     assert meter.prompts() == ["ash"]
 
 
-def test_another_model_is_asked_again_and_a_full_rerun_stores_no_picture(spark, meter, out):
-    coaching.advise_screenshots(screenshots(spark, "ash"), Assistant(DigestModel()), out, "{hero}")
-    for stores_pictures in (True, False):
-        with mock.patch("feltwork.plans.answers.materialize", wraps=materialize) as stored:
-            advice = coaching.advise_screenshots(screenshots(spark, "ash"), Assistant(meter.model()), out, "{hero}")
+@pytest.mark.parametrize("instalments", [1, 2])
+def test_another_model_is_asked_again_and_a_full_rerun_stores_no_picture(spark, meter, out, instalments):
+    pictures, other = screenshots(spark, "ash", "elm"), Assistant(meter.model(), calls_per_write=2 // instalments)
+    coaching.advise_screenshots(pictures, Assistant(DigestModel()), out, "{hero}")
+    for stores_pictures in (instalments > 1, False):
+        with mock.patch.object(scratch, "_write", wraps=scratch._write) as stored:
+            advice = coaching.advise_screenshots(pictures, other, out, "{hero}")
         assert any({"request", "data_url"} & set(call.args[0].columns) for call in stored.mock_calls) == stores_pictures
-        assert (advice.first().advice, meter.prompts()) == ("ASH", ["ash"])
+        assert (sorted(row.advice for row in advice.collect()), meter.prompts()) == (["ASH", "ELM"], ["ash", "elm"])
     models = HostedModel("https://a.invalid"), HostedModel("https://b.invalid"), lambda: str.upper, lambda: str.lower
     assert len({Assistant(model).identity for model in models}) == 4
 

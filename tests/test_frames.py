@@ -109,7 +109,7 @@ def test_a_real_network_runs_in_the_tasks(spark, tmp_path, out):
 def test_a_network_gets_a_padded_square_and_its_boxes_are_scaled_back():
     runtime = mock.Mock()
     session = runtime.InferenceSession.return_value
-    session.get_inputs.return_value = [SimpleNamespace(name="images")]
+    session.get_inputs.return_value = [SimpleNamespace(name="images", shape=[1, 3, 8, 8])]
     session.run.return_value = [np.array([[[2, 2, 10, 4, 0.5, 13], [0, 0, 1, 1, 0.125, 0]]], np.float32)]
     with mock.patch.dict(sys.modules, onnxruntime=runtime):
         detect = OnnxDetector("network.onnx", size=8)()

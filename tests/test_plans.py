@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from feltwork.models.detectors import ColourDetector
-from feltwork.operators import closed_loop, frames
+from feltwork.operators import closed_loop, frames, tracking
 from feltwork.operators.joins import lookup_join, skew_join
 from feltwork.operators.ordered import SLICE, Sequences
-from feltwork.queries import coaching, hands, players, profiles, screens
+from feltwork.queries import coaching, hands, players, profiles
 from feltwork.session import setting
-from feltwork.sources.catalog import SCREEN_FRAMES
+from feltwork.sources.catalog import CAPTURE_STREAMS, FRAME_DETECTIONS, SCREEN_FRAMES
 from feltwork.sources.folders import list_log_files
 from feltwork.sources.scratch import materialize
 from tests.compare import assert_rows
+from tests.jobs import counting_jobs
 
 
 def plan(rows) -> str:
@@ -62,10 +63,20 @@ def test_a_listing_is_a_stored_table(spark, raw):
     assert "FileScan parquet" in plan(list_log_files(spark, raw))
 
 
-def test_tracking_in_many_slices_scans_and_shuffles_the_stored_frames_once(spark, small_dir, many_slices):
-    text = plan(screens.track_region(spark, small_dir))
-    assert "_carried_x1" in text
-    assert (len(re.findall("FileScan.*frame_no", text)), text.count("Exchange hash")) == (1, 1)
+def test_tracking_is_one_lazy_plan_that_scans_the_frames_once(spark, small_dir):
+    detections, sizes = FRAME_DETECTIONS.read(spark, small_dir), CAPTURE_STREAMS.read(spark, small_dir)
+    with counting_jobs(spark) as jobs:
+        regions = tracking.track_region(detections, sizes, slice_frames=16)
+    regions.collect()
+    final = plan(regions).partition("== Initial Plan ==")[0]
+    assert not jobs and len(re.findall("FileScan.*frame_no", final)) == final.count("ReusedExchange") == 1
+
+
+def test_describing_tables_counts_its_calls_while_it_writes(spark, small_dir):
+    coaching.describe_tables(spark, small_dir)
+    with counting_jobs(spark) as jobs:
+        coaching.describe_tables(spark, small_dir)
+    assert 0 < len(jobs) <= 10
 
 
 def test_only_the_closed_loop_shuffles_all_pixels_and_does_so_once(spark, small_dir):
