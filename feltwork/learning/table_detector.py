@@ -1,8 +1,8 @@
 """Teaching a general detector to find card tables, from labelled frames and the boxes that people drew in some.
 
 The detector stays as it is and proposes boxes. A learned head looks at each box and decides which of them is the
-table, whatever class the detector gave it. Every box of a frame without a table is a counter-example. In a frame
-with one, the table is first taken to be the largest box, and then the box that the head so far likes best.
+table, whatever class the detector gave it. In a frame with a drawn box, the table is the proposal that overlaps it best.
+Every box of another frame that is labelled as showing no table is a counter-example.
 
 A box can be stretched by something else of its colour, so each also gets a *core*, the block that its main colour
 fills densely. The drawn boxes teach how far each corner should move from the box towards that core.
@@ -11,7 +11,7 @@ fills densely. The drawn boxes teach how far each corner should move from the bo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -23,10 +23,13 @@ from feltwork import schemas
 from feltwork.functions.pixels import as_rgb, cut
 from feltwork.learning.logistic import LogisticModel, fit_logistic
 from feltwork.learning.table_frames import main_surface, picture_features
+from feltwork.models.batches import Batched, apply_to_all
 from feltwork.models.detectors import TABLE_CLASS, Box, Detect, Detector
-from feltwork.operators.frames import CORNERS, FRAME, has_corners, is_valid_frame
+from feltwork.operators.detection_scores import overlap
+from feltwork.operators.frames import CORNERS, FRAME, is_valid_frame, search_frames
 from feltwork.operators.ranking import first_per_key
 from feltwork.operators.workers import Record, map_records
+from feltwork.sources.scratch import materialize
 
 FEATURES = ("box_width", "box_height", "fill", "felt", "cards")
 CORE = [f"core_{corner}" for corner in CORNERS]
@@ -62,10 +65,8 @@ def box_core(picture: np.ndarray, box: Box) -> tuple[float, ...]:
     return tuple(map(float, (left + columns.start, top + rows.start, left + columns.stop, top + rows.stop)))
 
 
-def drawn_boxes(drawings: DataFrame) -> DataFrame:
-    """Each frame's latest drawing, unless that was withdrawn or is no proper ``box``."""
-    box, latest = F.col("box"), first_per_key(drawings, FRAME, [F.desc("label_id")])
-    return latest.where(has_corners(box) & (box["x1"] < box["x2"]) & (box["y1"] < box["y2"])).select(*FRAME, "box")
+def _usable(boxes: Iterable[Box]) -> list[Box]:
+    return [box for box in boxes if all(map(math.isfinite, box[2:]))]
 
 
 def propose_boxes(frames: DataFrame, detector: Detector) -> DataFrame:
@@ -75,18 +76,16 @@ def propose_boxes(frames: DataFrame, detector: Detector) -> DataFrame:
     """
 
     def run(records: Iterator[Record]) -> Iterator[Record]:
-        detect = detector()
-        for frame in records:
-            picture = np.ascontiguousarray(as_rgb(frame))
+        for frame, picture, boxes in search_frames(records, detector, as_rgb):
             described = [
                 {"box_no": n, **box._asdict(), **dict(zip(CORE, box_core(picture, box))), **box_features(picture, box)}
-                for n, box in enumerate(Box(*box) for box in detect(picture))
+                for n, box in enumerate(_usable(boxes))
             ]
             yield from ({**frame, "pixels": None, **box} for box in described or [{}])
 
     numbers = dict.fromkeys([*CORNERS, *CORE, *FEATURES], schemas.DOUBLE)
     valid = frames.where(is_valid_frame()).select(*FRAME, "has_table", "height", "width", "pixels")
-    schema = schemas.record(schemas.FRAME_KEY, has_table=schemas.INT, box_no=schemas.INT, **numbers)
+    schema = schemas.record(valid.drop("pixels").schema, box_no=schemas.INT, **numbers)
     boxes = map_records(valid, run, schema)
     return boxes.dropDuplicates([*FRAME, "box_no"])
 
@@ -95,14 +94,21 @@ def _best_boxes(proposals: DataFrame, merit: Column) -> DataFrame:
     return first_per_key(proposals, FRAME, [merit.desc(), "box_no"])
 
 
-def fit(proposals: DataFrame, passes: int = 2) -> LogisticModel:
-    """Learn the head from the proposals of labelled frames."""
-    with_table, without = (proposals.dropna(subset="box_no").where(F.col("has_table") == label) for label in (1, 0))
-    merit = F.col("box_width") * F.col("box_height")
-    for _ in range(passes):
-        head = fit_logistic(_best_boxes(with_table, merit).unionByName(without), FEATURES, "has_table", penalty=0.01)
-        merit = head.probability()
-    return head
+def _as_box(corners: Sequence[str]) -> Column:
+    return F.struct(*(F.col(name).alias(corner) for name, corner in zip(corners, CORNERS)))
+
+
+def _tables(proposals: DataFrame, drawn: DataFrame) -> DataFrame:
+    """For each frame with a ``drawn`` box, the proposal that covers most of it, itself or by its core, if one does."""
+    fit = F.greatest(*(overlap(_as_box(corners), F.col("drawn")) for corners in (CORNERS, CORE)))
+    return _best_boxes(proposals.join(drawn, FRAME).withColumn("fit", fit), F.col("fit")).where(F.col("fit") >= 0.5)
+
+
+def fit(proposals: DataFrame, drawn: DataFrame) -> LogisticModel:
+    """Learn the head from the proposals of frames that have a ``drawn`` box or show no table."""
+    without = proposals.dropna(subset="box_no").where(F.col("has_table") == 0).join(drawn, FRAME, "left_anti")
+    examples = _tables(proposals, drawn).withColumn("has_table", F.lit(1)).select(*proposals.columns)
+    return fit_logistic(materialize(examples.unionByName(without)), FEATURES, "has_table", penalty=0.01)
 
 
 def _likeliest(proposals: DataFrame, head: LogisticModel) -> DataFrame:
@@ -110,26 +116,49 @@ def _likeliest(proposals: DataFrame, head: LogisticModel) -> DataFrame:
     return _best_boxes(proposals.withColumn("p_table", chance), F.col("p_table"))
 
 
-def fit_corners(proposals: DataFrame, head: LogisticModel, drawn: DataFrame) -> DataFrame:
+def fit_corners(proposals: DataFrame, drawn: DataFrame) -> DataFrame:
     """One row with each corner's pull: the share of the way to the core at which people drew it, or 0 without evidence.
 
     The share is a median, so the few boxes that were drawn in the wrong place do not move it.
     """
 
     def pull(corner: str) -> Column:
-        share = F.try_divide(F.col("box")[corner] - F.col(corner), F.col(f"core_{corner}") - F.col(corner))
+        share = F.try_divide(F.col("drawn")[corner] - F.col(corner), F.col(f"core_{corner}") - F.col(corner))
         return F.coalesce(F.percentile_approx(share, 0.5), F.lit(0.0)).alias(corner)
 
-    return _likeliest(proposals, head).join(drawn, FRAME).agg(*map(pull, CORNERS))
+    return _tables(proposals, drawn).agg(*map(pull, CORNERS))
 
 
 def locate_tables(proposals: DataFrame, head: LogisticModel, pulls: Sequence[float]) -> DataFrame:
-    """For every frame, ``p_table`` and the pulled corners of its likeliest box; 0 and nulls without a box."""
-    moved = (
-        (F.col(corner) + pull * (F.col(core) - F.col(corner))).alias(corner)
-        for corner, core, pull in zip(CORNERS, CORE, pulls)
+    """For every frame, ``p_table`` and the pulled corners of its likeliest box, within the frame.
+
+    A frame without such a box gets the whole frame.
+    """
+    sides = [F.col(name).cast("double") for name in ("width", "height")]
+    moved = {
+        corner: F.least(F.greatest(F.col(corner) + pull * (F.col(core) - F.col(corner)), F.lit(0.0)), side)
+        for corner, core, pull, side in zip(CORNERS, CORE, pulls, sides * 2)
+    }
+    proper = (F.col("x1") < F.col("x2")) & (F.col("y1") < F.col("y2"))
+    whole = zip(CORNERS, [F.lit(0.0), F.lit(0.0), *sides])
+    corners = (F.when(proper, F.col(corner)).otherwise(edge).alias(corner) for corner, edge in whole)
+    return _likeliest(proposals, head).withColumns(moved).select(*FRAME, "has_table", "p_table", *corners)
+
+
+def measure(located: DataFrame, drawn: DataFrame) -> DataFrame:
+    """One row: the ``found_share`` and ``mean_overlap`` of the drawn tables, and the ``false_alarm_share`` elsewhere.
+
+    A table is found if both its overlap and ``p_table`` reach a half. A share without any frames to go by is null.
+    """
+    positive, likely = F.col("drawn").isNotNull(), F.col("p_table") >= 0.5
+    negative, shared = ~positive & (F.col("has_table") == 0), overlap(_as_box(CORNERS), F.col("drawn"))
+    return located.join(drawn, FRAME, "left").agg(
+        F.count_if(positive).alias("n_positives"),
+        F.count_if(negative).alias("n_negatives"),
+        F.avg(F.when(positive, likely & (shared >= 0.5)).cast("int")).alias("found_share"),
+        F.avg(F.when(positive, shared)).alias("mean_overlap"),
+        F.avg(F.when(negative, likely).cast("int")).alias("false_alarm_share"),
     )
-    return _likeliest(proposals, head).select(*FRAME, "p_table", *moved)
 
 
 @dataclass(frozen=True)
@@ -143,7 +172,12 @@ class TunedDetector:
 
     def __call__(self) -> Detect:
         detect = self.base()
-        return lambda picture: self._rank(picture, [Box(*box) for box in detect(picture)])
+
+        def tuned(pictures: Sequence[np.ndarray]) -> list[list[Box]]:
+            found = (_usable(Box(*box) for box in boxes) for boxes in apply_to_all(detect, pictures))
+            return list(map(self._rank, pictures, found))
+
+        return Batched(tuned)
 
     def _odds(self, picture: np.ndarray, box: Box) -> float:
         features = box_features(picture, box)

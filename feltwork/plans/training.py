@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from feltwork.learning import hand_win, next_action, styles, table_detector, table_frames
 from feltwork.learning.logistic import LogisticModel
 from feltwork.learning.splits import is_held_out_hand, is_held_out_stream
-from feltwork.models.detectors import Detector
+from feltwork.models.detectors import ColourDetector, Detector
+from feltwork.operators.detection_scores import drawn_boxes, judge_drawings
+from feltwork.operators.frames import invalid_frames
 from feltwork.operators.tendencies import style_points
+from feltwork.schemas import DOUBLE, LONG, record
+from feltwork.sources.catalog import TableSpec
 from feltwork.sources.paths import join
 from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import read_table, write_table
 
+DETECTOR_REPORT = TableSpec(
+    "table_detector_report",
+    record(n_positives=LONG, n_negatives=LONG, found_share=DOUBLE, mean_overlap=DOUBLE, false_alarm_share=DOUBLE),
+)
+
 
 def cluster_player_styles(actions: DataFrame, model_dir: str, k: int = 4) -> DataFrame:
     """Store ``style_centres``, and return every regular player's style figures and ``cluster``."""
@@ -52,16 +61,24 @@ def _tuning(spark: SparkSession, model_dir: str) -> tuple[LogisticModel, tuple[f
     return LogisticModel.load(spark, join(model_dir, "table_box_weights")), tuple(pulls)
 
 
-def finetune_table_detector(frames: DataFrame, drawings: DataFrame, base: Detector, model_dir: str) -> DataFrame:
-    """Store ``table_box_weights`` and ``table_corner_pulls``, and return every valid frame's likeliest table."""
-    spark, proposals = frames.sparkSession, materialize(table_detector.propose_boxes(frames, base))
+def finetune_table_detector(
+    frames: DataFrame, drawings: DataFrame, model_dir: str, base: Detector = ColourDetector()
+) -> DataFrame:
+    """Store ``table_box_weights`` and ``table_corner_pulls``, and return every valid frame's likeliest table.
+
+    What cannot be used goes to ``invalid_frames`` and ``unusable_drawings``. How well the tuned detector does on the
+    ``held_out`` streams, which it never learns from, goes to ``table_detector_report``.
+    """
+    spark = frames.sparkSession
+    write_table(invalid_frames(frames), join(model_dir, "invalid_frames"))
+    write_table(judge_drawings(drawings).dropna(subset="fault"), join(model_dir, "unusable_drawings"))
+    proposals, drawn = materialize(table_detector.propose_boxes(frames, base)), materialize(drawn_boxes(drawings))
     examples = proposals.where(~is_held_out_stream())
-    head = table_detector.fit(examples)
-    head.save(spark, join(model_dir, "table_box_weights"))
-    pulls = table_detector.fit_corners(examples, head, table_detector.drawn_boxes(drawings))
-    write_table(pulls, join(model_dir, "table_corner_pulls"))
+    table_detector.fit(examples, drawn).save(spark, join(model_dir, "table_box_weights"))
+    write_table(table_detector.fit_corners(examples, drawn), join(model_dir, "table_corner_pulls"))
     located = table_detector.locate_tables(proposals, *_tuning(spark, model_dir))
-    return located.withColumn("held_out", is_held_out_stream())
+    DETECTOR_REPORT.at(spark, model_dir).replace(table_detector.measure(located.where(is_held_out_stream()), drawn))
+    return located.drop("has_table").withColumn("held_out", is_held_out_stream())
 
 
 def load_tuned_detector(spark: SparkSession, base: Detector, model_dir: str) -> Detector:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from feltwork.models.detectors import Detector
 from feltwork.operators.closed_loop import track_table_in_frames
+from feltwork.operators.detection_scores import score_detector
 from feltwork.operators.frames import crop_frames, detect_objects, invalid_frames, prepare_frames
 from feltwork.operators.tracking import Rules, track_region
 from feltwork.sources.paths import join
@@ -34,3 +37,11 @@ def store_frame_regions(frames: DataFrame, detector: Detector, table_dir: str, r
     write_table(invalid_frames(frames), join(table_dir, "invalid_frames"))
     with scratch_scope(frames.sparkSession):
         return write_table(track_table_in_frames(frames, detector, rules), join(table_dir, "frame_regions"))
+
+
+def store_detector_scores(
+    frames: DataFrame, drawings: DataFrame, detector: Detector, table_dir: str, classes: Sequence[int] = ()
+) -> DataFrame:
+    """Replace ``detector_scores``, how well each of the detector's classes finds the drawn tables, and return it."""
+    with scratch_scope(frames.sparkSession):
+        return write_table(score_detector(frames, drawings, detector, classes), join(table_dir, "detector_scores"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltwork.models.detectors import ColourDetector
 from feltwork.plans import training
 from feltwork.sources.catalog import ACTION_LOG, SCREEN_FRAMES, TABLE_BOXES
 from feltwork.sources.scratch import new_folder
@@ -33,4 +32,4 @@ def classify_table_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def finetune_table_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the card table lies in each frame, by the colour detector tuned on the labels and drawn boxes."""
     frames, drawings = SCREEN_FRAMES.read(spark, data_dir), TABLE_BOXES.at(spark, data_dir).read_or_empty()
-    return training.finetune_table_detector(frames, drawings, ColourDetector(), new_folder(spark, "models"))
+    return training.finetune_table_detector(frames, drawings, new_folder(spark, "models"))

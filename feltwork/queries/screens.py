@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltwork.models.detectors import ColourDetector
 from feltwork.operators import frames, tracking
 from feltwork.plans import vision
-from feltwork.sources.catalog import CAPTURE_STREAMS, FRAME_DETECTIONS, SCREEN_FRAMES
+from feltwork.sources.catalog import CAPTURE_STREAMS, FRAME_DETECTIONS, SCREEN_FRAMES, TABLE_BOXES
 from feltwork.sources.scratch import new_folder
 
 
@@ -48,3 +48,10 @@ def track_table_in_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the closed loop's region after each valid recorded frame."""
     recorded = SCREEN_FRAMES.read(spark, data_dir)
     return vision.store_frame_regions(recorded, ColourDetector(), new_folder(spark, "frames"))
+
+
+def score_table_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each colour finds the tables that people drew, at ten demands on the overlap."""
+    recorded, drawings = SCREEN_FRAMES.read(spark, data_dir), TABLE_BOXES.read(spark, data_dir)
+    detector, folder = ColourDetector(), new_folder(spark, "frames")
+    return vision.store_detector_scores(recorded, drawings, detector, folder, detector.classes)

@@ -13,7 +13,9 @@ from feltwork.models.detectors import TABLE_CLASS, ColourDetector
 from feltwork.plans import training
 from feltwork.queries import predictions
 from feltwork.queries.players_sql import PLAY_STEPS
-from feltwork.sources.catalog import ACTION_LOG, SCREEN_FRAMES
+from feltwork.sources.catalog import ACTION_LOG, SCREEN_FRAMES, TABLE_BOXES
+from feltwork.sources.tables import read_table
+from tests import brute_force
 from tests.builders import action, frame, table
 from tests.compare import assert_rows, connect
 
@@ -110,7 +112,7 @@ def test_a_tuned_detector_finds_blue_tables_and_ignores_green_bars(spark, out):
     drawn = [{"label_id": n, "stream_id": n, "frame_no": 1, "box": tuple(corners)} for n, *corners in tables]
     frames.append(frame(120, 1, np.zeros((2, 2, 3), np.uint8)))
     recorded, drawings = table(spark, frames, schemas.SCREEN_FRAMES), table(spark, drawn, schemas.TABLE_BOXES)
-    located = training.finetune_table_detector(recorded, drawings, ColourDetector(), out)
+    located = training.finetune_table_detector(recorded, drawings, out)
     assert located.count() == len(frames)
     assert_rows(located.where("p_table > 0.5").select("stream_id", "x1", "y1", "x2", "y2"), tables)
     detect = training.load_tuned_detector(spark, ColourDetector(), out)()
@@ -123,3 +125,19 @@ def test_a_tuned_detector_agrees_with_held_out_labels(spark, large_dir):
     located = predictions.finetune_table_detector(spark, large_dir)
     agrees = (F.coalesce("p_table", F.lit(0)) > 0.5) == (F.col("has_table") == 1)
     assert frames.join(located, ["stream_id", "frame_no"], "left").agg(F.avg(agrees.cast("int"))).first()[0] >= 0.9
+
+
+def test_a_tuned_detector_locates_held_out_tables_and_reports_how_well(spark, large_dir, out):
+    frames, drawings = SCREEN_FRAMES.read(spark, large_dir), TABLE_BOXES.read(spark, large_dir)
+    drawn = brute_force.drawn_boxes(drawings.toArrow().to_pylist())
+    facts = frames.select("stream_id", "frame_no", "has_table", "width", "height").distinct()
+    rows = training.finetune_table_detector(frames, drawings, out).join(facts, ["stream_id", "frame_no"]).collect()
+    assert all(0 <= row.x1 < row.x2 <= row.width and 0 <= row.y1 < row.y2 <= row.height for row in rows)
+    positives = [row for row in rows if row.held_out and row[:2] in drawn]
+    overlaps = [float(brute_force.overlap(row[3:7], drawn[row[:2]])) for row in positives]
+    found = np.mean([min(share, row.p_table) >= 0.5 for share, row in zip(overlaps, positives)])
+    alarms = [row.p_table >= 0.5 for row in rows if row.held_out and row[:2] not in drawn and row.has_table == 0]
+    assert found >= 0.9 and np.mean(overlaps) >= 0.75 and np.mean(alarms) <= 0.15
+    report = len(positives), len(alarms), found, np.mean(overlaps), np.mean(alarms)
+    assert_rows(training.DETECTOR_REPORT.read(spark, out), [report])
+    assert not read_table(spark, f"{out}/unusable_drawings", schemas.record(fault=schemas.STRING)).isEmpty()
