@@ -16,7 +16,7 @@ from feltwork.models.detectors import ColourDetector, Detector, OnnxDetector
 from feltwork.operators.inference import Assistant
 from feltwork.operators.profiles import table_shapes
 from feltwork.operators.tracking import Rules
-from feltwork.plans import coaching, deliveries, file_changes, ingest, profiles, training, vision
+from feltwork.plans import coaching, deliveries, file_changes, ingest, profiles, reviews, training, vision
 from feltwork.queries import coaching as coaching_queries
 from feltwork.queries import hands, maintenance, players, predictions, screens
 from feltwork.queries import profiles as profile_queries
@@ -25,6 +25,7 @@ from feltwork.sources import catalog, folders, paths
 from feltwork.sources.tables import small_table, write_table
 from feltwork.streaming import logs as log_streams
 from feltwork.streaming import tracking as live
+from feltwork.streaming.growing import idle_for
 from feltwork.streaming.runner import watch_logs, watch_table
 
 QUERIES = {
@@ -143,6 +144,12 @@ def _coach(spark: SparkSession, options: Namespace) -> DataFrame:
     return coaching.coach_from_screenshots(screenshots, assistant, assistant, options.table_dir, options.table_dir)
 
 
+def _review(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Have a model review every logged answer to an opponent's move, and show where it would have played otherwise."""
+    folder = options.table_dir
+    return reviews.review_log_folder(spark, options.log_dir, _assistant(options), folder, folder).where("NOT agrees")
+
+
 def _detector(spark: SparkSession, options: Namespace) -> Detector:
     base = OnnxDetector(options.onnx) if options.onnx else ColourDetector()
     return training.load_tuned_detector(spark, base, options.table_dir) if getattr(options, "tuned", False) else base
@@ -158,7 +165,15 @@ def _tune(spark: SparkSession, options: Namespace) -> DataFrame:
     """Learn from labels and drawn boxes which of a detector's boxes is the card table, and where its corners are."""
     frames = catalog.SCREEN_FRAMES.read(spark, options.table_dir)
     drawings = catalog.TABLE_BOXES.at(spark, options.table_dir).read_or_empty()
-    return training.finetune_table_detector(frames, drawings, _detector(spark, options), options.table_dir)
+    training.finetune_table_detector(frames, drawings, options.table_dir, _detector(spark, options))
+    return training.DETECTOR_REPORT.read(spark, options.table_dir)
+
+
+def _score(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Measure how well each class of a detector finds the tables that people drew, the best first."""
+    frames, drawings = (spec.read(spark, options.table_dir) for spec in (catalog.SCREEN_FRAMES, catalog.TABLE_BOXES))
+    scores = vision.store_detector_scores(frames, drawings, _detector(spark, options), options.table_dir)
+    return scores.orderBy("iou_pct", scores.average_precision.desc())
 
 
 def _track(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -200,6 +215,12 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     STREAM_JOBS[options.job](files, options.table_dir, every=options.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Store each hand as soon as it is finished, while the poker client is still writing its file."""
+    closed = options.closed if options.closed_after is None else idle_for(options.closed_after)
+    log_streams.follow_growing_logs(spark, options.log_dir, options.table_dir, closed, options.every).awaitTermination()
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a table folder."""
     result = QUERIES[options.name](spark, options.table_dir)
@@ -237,6 +258,12 @@ def _watch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--skip-uploads", action="store_true", help="leave names that start with . or _ alone")
 
 
+def _follow_options(parser: ArgumentParser) -> None:
+    closing = parser.add_mutually_exclusive_group()
+    closing.add_argument("--closed", action="store_true", help="the client is done, so every last hand is finished")
+    closing.add_argument("--closed-after", type=int, metavar="SECONDS", help="the same for a file this long unchanged")
+
+
 def _live_options(parser: ArgumentParser) -> None:
     parser.add_argument("frame_dir", help="a folder in which Parquet files of screen frames arrive")
     for add_options in (_every_options, _rules_options, _detector_options, _tuned_options):
@@ -252,8 +279,12 @@ def _play_options(parser: ArgumentParser) -> None:
         parser.add_argument(f"--{name}", required=True, help=meaning)
 
 
-def _model_options(parser: ArgumentParser) -> None:
+def _coach_options(parser: ArgumentParser) -> None:
     parser.add_argument("--hero", required=True, help="the player being coached")
+    _model_options(parser)
+
+
+def _model_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="a chat-completions endpoint")
     source.add_argument("--dry-run", action="store_true", help="answer with digests instead of calling a model")
@@ -288,16 +319,19 @@ _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "sync": (_sync, _logs_options, _tables_options),
     "deliver": (_deliver, _logs_options, _tables_options, _delivery_options),
     "watch": (_watch, _logs_options, _tables_options, _watch_options, _every_options),
+    "follow": (_follow, _logs_options, _tables_options, _follow_options, _every_options),
     "profiles": (_profiles, _tables_options),
     "logs-to-profiles": (_logs_to_profiles, _logs_options, _tables_options, _strict_options),
     "preview": (_preview, _tables_options),
     "compact": (_compact, _tables_options),
     "export": (_export, _tables_options, _export_options),
-    "advise": (_advise, _pictures_options, _tables_options, _model_options),
-    "advise-play": (_advise_play, _tables_options, _play_options, _model_options),
-    "coach": (_coach, _pictures_options, _tables_options, _model_options),
-    "coach-live": (_coach_live, _live_options, _tables_options, _model_options),
+    "advise": (_advise, _pictures_options, _tables_options, _coach_options),
+    "advise-play": (_advise_play, _tables_options, _play_options, _coach_options),
+    "coach": (_coach, _pictures_options, _tables_options, _coach_options),
+    "coach-live": (_coach_live, _live_options, _tables_options, _coach_options),
+    "review": (_review, _logs_options, _tables_options, _model_options),
     "detect": (_detect, _tables_options, _detector_options, _tuned_options),
+    "score": (_score, _tables_options, _detector_options, _tuned_options),
     "tune": (_tune, _tables_options, _detector_options),
     "track": (_track, _tables_options, _rules_options),
     "track-frames": (_track_frames, _tables_options, _rules_options, _detector_options, _tuned_options),

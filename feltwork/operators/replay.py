@@ -10,7 +10,7 @@ from feltwork.functions.money import cents
 from feltwork.functions.poker import STREETS, VERBS, is_on_street
 from feltwork.operators.accounting import money_entries
 from feltwork.operators.hands import first_copies
-from feltwork.operators.lines import HAND_KEY, read_play, read_roster, staged_lines
+from feltwork.operators.lines import HAND_KEY, read_play, read_roster, seat_position, staged_lines
 
 _MOVE = ("hand_id", "line_no", "stage", "player", "verb")
 
@@ -47,10 +47,10 @@ def _events(lines: DataFrame) -> DataFrame:
     )
     # A name may itself hold a bracket, so every place where the cards could begin is tried.
     parts = F.when(line.startswith(log_format.DEALT), F.split(F.substr(line, F.lit(len(log_format.DEALT) + 1)), r" \["))
-    read = read_play(read_roster(lines)).withColumn("parts", F.coalesce(parts, F.array()))
+    read = read_play(seat_position(read_roster(lines))).withColumn("parts", F.coalesce(parts, F.array()))
     money = F.transform(money_entries(), with_stack)
     entries = F.concat(money, shown, F.transform("parts", deal))
-    events = read.select(*HAND_KEY, "hand_id", "line_no", "stage", F.inline(entries))
+    events = read.select(*HAND_KEY, "hand_id", "line_no", "stage", "seat", F.inline(entries))
     return events.where(F.col("figure").isNotNull() | F.col("text").isNotNull())
 
 
@@ -75,7 +75,26 @@ def _with_street_totals(events: DataFrame) -> DataFrame:
 
 def replay_decisions(hands: DataFrame) -> DataFrame:
     """One row per move of a listed player in the first copy of each hand, in the accounting of ``true_net_results``."""
+    return _moves(hands).drop(*HAND_KEY, "seat")
 
+
+def answered_moves(hands: DataFrame) -> DataFrame:
+    """The replayed moves of a ``hero`` whose cards are known, made after another player has done anything but fold.
+
+    The latest such move in the hand gives the ``opponent``, their ``play``, and their ``seat`` as first listed.
+    """
+    move = F.struct(F.col("player").alias("opponent"), "seat", F.col("verb").alias("play"))
+    stays, latest = F.col("verb") != "folds", F.col("latest")
+    by_another = latest["opponent"] != F.col("player")
+    moves = _moves(hands).withColumn("latest", F.last(F.when(stays, move), ignorenulls=True).over(_lines()))
+    # Where the latest move is the player's own, they still face the one that their run of moves began after.
+    before_run = F.last(F.when(stays & by_another, latest), ignorenulls=True).over(_lines())
+    facing = moves.withColumn("faced", F.when(by_another, latest).otherwise(before_run))
+    answers = facing.dropna(subset=["hole_cards", "faced"]).drop(*HAND_KEY, "seat", "latest")
+    return answers.select("*", "faced.*").drop("faced").withColumnRenamed("player", "hero")
+
+
+def _moves(hands: DataFrame) -> DataFrame:
     def latest(kind: str, *within: str) -> Column:
         return F.last(F.when(_is(kind), F.col("text")), ignorenulls=True).over(_lines(*within))
 
@@ -83,8 +102,9 @@ def replay_decisions(hands: DataFrame) -> DataFrame:
         return F.coalesce(figure, F.lit(0))
 
     whole_hand = _lines("player", end=Window.unboundedFollowing)
-    listed = F.first(F.when(_is("seat"), F.col("text")), ignorenulls=True).over(whole_hand)
-    events = _events(staged_lines(first_copies(hands))).withColumn("first_stack", listed)
+    listed = F.first(F.when(_is("seat"), F.struct("text", "seat")), ignorenulls=True).over(whole_hand)
+    events = _events(staged_lines(first_copies(hands))).withColumn("listed", listed)
+    events = events.withColumns({"first_stack": F.col("listed.text"), "seat": F.col("listed.seat")})
     events = _with_street_totals(events.where(F.col("first_stack").isNotNull() | _is("board")))
     fleeting = F.collect_list(F.when(~F.col("lasting"), F.struct("total", "until"))).over(_lines("stage"))
     table = events.withColumns(
@@ -103,4 +123,5 @@ def replay_decisions(hands: DataFrame) -> DataFrame:
     pot, to_call = F.col("pot"), F.col("to_call")
     odds = F.when((to_call > 0) & (pot > 0), to_call.cast("double") / (pot + to_call).cast("double"))
     moves = table.where(_is("move")).withColumns({"verb": F.col("text"), "to_call": cents(price)})
-    return moves.select(*_MOVE, "pot", "stack", "to_call", odds.alias("pot_odds"), "board", "hole_cards")
+    faced = "pot", "stack", "to_call", odds.alias("pot_odds"), "board", "hole_cards"
+    return moves.select(*HAND_KEY, "seat", *_MOVE, *faced)

@@ -22,3 +22,4 @@ _RECORD = (
 )
 STATS_ADVICE = "You advise {hero}. On the {stage}, {player} in {seat} chose to {play}.\n" + _RECORD
 OPPONENT_ADVICE = "You advise {hero}, who is up against {player} in {seat} on the {stage}.\n" + _RECORD
+REVIEW = STATS_ADVICE + " End with exactly one of the words folds, checks, calls, bets and raises."

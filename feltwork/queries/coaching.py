@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feltwork.models.chat import DigestModel, ReplayModel
+from feltwork.models.chat import DigestModel, MoveDigestModel, ReplayModel
 from feltwork.operators import lookups, names, prompts, replies
 from feltwork.operators.inference import Assistant
-from feltwork.plans import coaching, profiles
-from feltwork.sources.catalog import ACTION_LOG, ADVICE_REQUESTS, MODEL_REPLIES, SCREENSHOTS, read_template
+from feltwork.plans import coaching, profiles, reviews
+from feltwork.sources.catalog import ACTION_LOG, ADVICE_REQUESTS, HAND_LOGS, MODEL_REPLIES, SCREENSHOTS, read_template
 from feltwork.sources.scratch import new_folder
 
 # The label under which these screenshots are submitted, whatever their bytes are.
@@ -137,3 +137,11 @@ def coach_from_screenshots(spark: SparkSession, data_dir: str) -> DataFrame:
     wording = (read_template(spark, data_dir, name) for name in ("describe_table", "opponent_advice"))
     profiles.publish_profiles(spark, data_dir, folder)
     return coaching.coach_from_screenshots(screenshots, REPLAY, DRY_RUN, folder, folder, *wording).drop("error")
+
+
+def review_logged_hands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answer to an opponent's move in ``hand_logs`` with the model's own, and whether the two agree."""
+    folder, template = new_folder(spark, "advice"), read_template(spark, data_dir, "stats_advice")
+    profiles.build_stages_reached(ACTION_LOG.read(spark, data_dir), folder)
+    logs, reviewer = HAND_LOGS.read(spark, data_dir), Assistant(MoveDigestModel())
+    return reviews.review_hands(logs, reviewer, folder, folder, template).drop("error")

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 from feltwork import schemas
 from feltwork.cli import main
+from feltwork.streaming.logs import FOLLOWED_LOG
 from tests.builders import PLAIN_HAND, arrow_table, frame
 
 
@@ -17,12 +18,15 @@ def test_from_log_files_to_statistics(spark, raw, out, capsys):
         ("preview", out): "|ash|SB|preflop|1|1|",
         ("query", "showdown_stats", out): "|birch|1|1|1|0|",
         ("advise-play", out, *play.split()): "elm:1hands,1raises,0wins",
+        ("review", str(raw), out, "--dry-run"): "|elm|BTN|",
+        ("follow", str(raw), f"{out}/live", "--closed"): "",
         ("export", out, f"{out}/plain"): "|by_stage|player|1|12|0|4|NULL|",
     }
     for arguments, expected in steps.items():
         assert main(arguments) == 0
         assert expected in capsys.readouterr().out.replace(" ", "")
     assert spark.read.parquet(f"{out}/plain/historia.parquet").schema == schemas.ACTION_LOG
+    assert FOLLOWED_LOG.read(spark, f"{out}/live").count() == 17
 
 
 def test_live_tracking_and_coaching(spark, raw, out, capsys):
