@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltwork.functions.times import seconds_between
@@ -32,9 +32,6 @@ STREAMS = Sequences(["stream_id"], ["frame_no"])
 # The frame numbers that one slice spans. Raise it if frames are numbered sparsely, such as by a fine clock.
 SLICE_FRAMES = 1 << 20
 
-_SLICE = ["stream_id", "slice"]
-_PLACE = ("shift_x", "shift_y", "box_width", "box_height")
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -93,84 +90,77 @@ def drop_overtaken(steps: DataFrame) -> DataFrame:
     return marked.where(F.col("frame_no") == F.col("highest")).select(*steps.columns)
 
 
-def _followed(steps: DataFrame, keys: list[str], order: list[str], max_misses: int) -> DataFrame:
-    """Each group's steps turned into the states of a tracker that starts with it.
+def _followed(steps: str, keys: str, order: str, max_misses: int) -> str:
+    """SQL that turns each group of ``steps`` into the states of a tracker that starts with it.
 
     The shifts become sums since the table was last lost, and the size that of the last box. ``lead`` is the weight
     before the group's first hit, or null until then, and ``losses`` counts the steps so far without the table.
     """
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = Window.partitionBy(*keys, "losses").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_hit = F.when(F.coalesce("hit", F.lit(True)), F.col("total") - F.col("weight"))
-    return (
-        steps.withColumns({"total": F.sum("weight").over(so_far), "last": F.lead("weight").over(ordered).isNull()})
-        .withColumns(
-            {
-                "misses": F.col("total") - F.coalesce(F.max(before_hit).over(so_far), F.lit(0)),
-                "lead": F.min(before_hit).over(so_far),
-            }
-        )
-        .withColumn("losses", F.count_if(F.col("misses") >= max_misses).over(so_far))
-        .withColumns(
-            {name: F.sum(name).over(held) for name in _PLACE[:2]}
-            | {name: F.last(name, ignorenulls=True).over(held) for name in _PLACE[2:]}
-        )
-    )
-
-
-def _borders(local: DataFrame, max_misses: int) -> DataFrame:
-    """For each slice that continues a stream, the state in which the tracker ``enters`` it."""
-    lead, misses = F.col("lead"), F.col("misses")
-
-    def step(hit: bool | None, weight: Column, placed: bool) -> Column:
-        place = (F.when(F.lit(placed), F.col(name)).alias(name) for name in _PLACE)
-        return F.struct(F.lit(hit).cast("boolean").alias("hit"), weight.alias("weight"), *place)
-
-    # First the misses before any hit, or enough to lose the table if the slice ever does; then the state that it left.
-    waiting = step(False, F.when(lead.isNull(), misses).when(F.col("losses") > 0, max_misses).otherwise(lead), False)
-    summary = F.when(lead.isNull(), F.array(waiting)).otherwise(F.array(waiting, step(None, misses, True)))
-    steps = local.where("last").select(*_SLICE, F.posexplode(summary).alias("part", "step"))
-    states = _followed(steps.select(*_SLICE, "part", "step.*"), ["stream_id"], ["slice", "part"], max_misses)
-    following = F.lead("slice").over(Window.partitionBy("stream_id").orderBy("slice", "part"))
-    borders = states.withColumn("following", following).where(F.col("following") > F.col("slice"))
-    return borders.select("stream_id", F.col("following").alias("slice"), F.struct("misses", *_PLACE).alias("enters"))
+    so_far = f"ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    group, held = f"(PARTITION BY {keys} {so_far})", f"(PARTITION BY {keys}, losses {so_far})"
+    return f"""
+        FROM {steps}
+        |> EXTEND sum(weight) OVER {group} AS total, lead(weight) OVER (PARTITION BY {keys} ORDER BY {order}) AS next
+        |> EXTEND if(hit IS NOT false, total - weight, NULL) AS before_hit
+        |> EXTEND total - coalesce(max(before_hit) OVER {group}, 0) AS misses, min(before_hit) OVER {group} AS lead
+        |> EXTEND count_if(misses >= {max_misses}) OVER {group} AS losses
+        |> SELECT {keys}, {order}, hit, misses, lead, losses, next IS NULL AS is_last,
+            sum(shift_x) OVER {held} AS shift_x, sum(shift_y) OVER {held} AS shift_y,
+            last(box_width, true) OVER {held} AS box_width, last(box_height, true) OVER {held} AS box_height"""
 
 
 def _states(steps: DataFrame, max_misses: int, slice_frames: int) -> DataFrame:
-    """After each real step: ``misses``, and the origin and box size, which are null while the table is lost."""
-    number = F.call_function("div", F.col("frame_no"), F.lit(slice_frames))
-    sliced = steps.withColumn("slice", number).where(F.col("stream_id").isNotNull() & F.col("slice").isNotNull())
-    local = _followed(sliced, _SLICE, ["frame_no"], max_misses)
-    rows = local.join(_borders(local, max_misses), _SLICE, "left").where(F.col("hit").isNotNull())
-    enters, earlier = F.col("enters"), F.coalesce("enters.misses", F.lit(0))
-    inherited = F.when((F.col("losses") == 0) & (earlier + F.coalesce("lead", "misses") < max_misses), enters)
-    return rows.select(
-        *FRAME,
-        "hit",
-        (F.col("misses") + F.when(F.col("lead").isNull(), earlier).otherwise(0)).alias("misses"),
-        *(F.coalesce(inherited[name] + F.col(name), inherited[name], name).alias(name) for name in _PLACE[:2]),
-        *(F.coalesce(name, inherited[name]).alias(name) for name in _PLACE[2:]),
-    )
+    """After each real step: ``misses``, and the origin and box size, which are null while the table is lost.
+
+    A slice's summary is first its misses before any hit, or enough to lose the table if it ever does, and then, if it
+    has a hit, a step that resumes the state in which it ends. A row still ``holds`` the region with which the tracker
+    entered its slice if neither the slice itself nor the misses across the border have lost the table.
+    """
+    query = f"""
+        WITH sliced AS (
+            SELECT *, frame_no div {slice_frames:d} AS slice FROM {{steps}}
+            WHERE stream_id IS NOT NULL AND frame_no div {slice_frames:d} IS NOT NULL),
+        within AS ({_followed("sliced", "stream_id, slice", "frame_no", max_misses)}),
+        summaries AS (
+            SELECT stream_id, slice, stack(2,
+                0, false, if(lead IS NULL, misses, if(losses > 0, {max_misses}, lead)), NULL, NULL, NULL, NULL,
+                1, NULL, if(lead IS NULL, NULL, misses), shift_x, shift_y, box_width, box_height
+            ) AS (part, hit, weight, shift_x, shift_y, box_width, box_height)
+            FROM within WHERE is_last),
+        borders AS (
+            {_followed("summaries |> WHERE weight IS NOT NULL", "stream_id", "slice, part", max_misses)}
+            |> EXTEND lead(slice) OVER (PARTITION BY stream_id ORDER BY slice, part) AS entered
+            |> WHERE entered > slice)
+        FROM within own LEFT JOIN borders past ON own.stream_id = past.stream_id AND own.slice = past.entered
+        |> WHERE own.hit IS NOT NULL
+        |> EXTEND own.losses = 0 AND past.misses + coalesce(own.lead, own.misses) < {max_misses} AS holds
+        |> SELECT own.stream_id, frame_no, own.hit,
+            own.misses + if(own.lead IS NULL, coalesce(past.misses, 0), 0) AS misses,
+            if(holds, coalesce(past.shift_x + coalesce(own.shift_x, 0), own.shift_x), own.shift_x) AS x1,
+            if(holds, coalesce(past.shift_y + coalesce(own.shift_y, 0), own.shift_y), own.shift_y) AS y1,
+            coalesce(own.box_width, if(holds, past.box_width, NULL)) AS box_width,
+            coalesce(own.box_height, if(holds, past.box_height, NULL)) AS box_height"""
+    return steps.sparkSession.sql(query, steps=steps)
 
 
 def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS, slice_frames: int = SLICE_FRAMES) -> DataFrame:
     """Per distinct frame, whether it is a ``hit`` and the ``misses`` since the last one."""
-    return _states(frame_steps(detections, target_class), Rules.max_misses, slice_frames).drop(*_PLACE)
+    states = _states(frame_steps(detections, target_class), Rules.max_misses, slice_frames)
+    return states.select(*FRAME, "hit", "misses")
 
 
 def follow_steps(steps: DataFrame, screens: DataFrame, max_misses: int, slice_frames: int = SLICE_FRAMES) -> DataFrame:
     """The tracker's state after each step. ``screens`` gives the streams' sizes; an unlisted one has the default."""
     # Without a hit since the table was lost there is no origin, and the region is the whole screen.
-    (left, top, box_width, box_height), (width, height) = map(F.col, _PLACE), map(F.lit, DEFAULT_SCREEN)
-    return skew_join(_states(steps, max_misses, slice_frames), screens, ["stream_id"], "left").select(
+    width, height = DEFAULT_SCREEN
+    return skew_join(_states(steps, max_misses, slice_frames), screens, ["stream_id"], "left").selectExpr(
         *FRAME,
         "hit",
         "misses",
-        F.coalesce(left, F.lit(0.0)).alias("x1"),
-        F.coalesce(top, F.lit(0.0)).alias("y1"),
-        F.coalesce(left + box_width + EXTRA_WIDTH, "screen_width", width).alias("x2"),
-        F.coalesce(top + box_height + EXTRA_HEIGHT, "screen_height", height).alias("y2"),
+        "coalesce(x1, 0) AS x1",
+        "coalesce(y1, 0) AS y1",
+        f"coalesce(x1 + box_width + {EXTRA_WIDTH}, screen_width, {width}) AS x2",
+        f"coalesce(y1 + box_height + {EXTRA_HEIGHT}, screen_height, {height}) AS y2",
     )
 
 

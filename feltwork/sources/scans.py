@@ -7,6 +7,7 @@ options of that one read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -25,6 +26,8 @@ from feltwork.sources.tables import empty_table, small_table
 
 FILE_CONTENTS = schemas.record(schemas.LOG_MANIFEST, content=schemas.BINARY)
 
+# About this many bytes make one task. Spark's own price for opening a file, 4 MB, would make small logs into tiny tasks.
+_TASK_BYTES, _OPEN_COST_BYTES = 64 << 20, 64 << 10
 _OPENED_AS = schemas.record(schemas.LOG_MANIFEST, opened_as=schemas.STRING)
 # A name like ``logs[1]`` is no pattern, and a folder like ``year=2024`` is no partition.
 _LITERALLY = {"__globPaths__": False, "recursiveFileLookup": True}
@@ -66,6 +69,8 @@ class FolderReader:
         if empty := [(*file, b"") for file in page if not file.length]:
             scans.append(small_table(self.spark, empty, FILE_CONTENTS))
         files = reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, FILE_CONTENTS)
+        work = sum(file.length + _OPEN_COST_BYTES for file in page)
+        files = files.coalesce(max(math.ceil(work / _TASK_BYTES), self.spark.sparkContext.defaultParallelism))
         return as_listed(files, F.octet_length("content") == F.col("length"), "content", self.on_change)
 
     def records(self, page: Sequence[ListedFile], delimiter: str) -> DataFrame | None:
