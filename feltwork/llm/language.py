@@ -80,17 +80,19 @@ def training_rows(docs: DataFrame) -> DataFrame:
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to whole texts and their ``lang``. Rows without a language or without a letter teach nothing.
 
-    The sample and its order follow from the texts alone, so a rerun gives the same model under any partitioning.
+    The sample and its order follow from the texts alone, so a rerun gives the same model under any partitioning. It is
+    drawn from distinct texts, so a row counts once in it however often it is repeated, and takes no other's place.
     """
-    rows = set_aside(labelled, "text", "lang").where(F.col("lang").isNotNull()).select("text", "lang")
-    sizes = dict(rows.where(_has_letter()).groupBy("lang").count().limit(training.max_languages + 1).collect())
+    rows = set_aside(labelled, "text", "lang").where(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
+    counts = rows.groupBy("lang").agg(F.count("*"), F.approx_count_distinct(F.xxhash64("text"), 0.03))
+    counts = counts.limit(training.max_languages + 1).collect()
+    sizes = {language: n_distinct for language, _, n_distinct in counts}
     if len(sizes) > training.max_languages:
         raise ValueError(f"the labels name more than {training.max_languages} languages")
     if not sizes:
         return LanguageModel(training, [], np.ones(0), np.zeros((0, 0)))
     ship_helpers()
-    rows = rows.where(_has_letter())
-    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(rows, training)))
+    idf = 1 + np.log((1 + sum(n_rows for _, n_rows, _ in counts)) / (1 + _document_frequencies(rows, training)))
     with scratch_scope(labelled.sparkSession):
         sample = materialize(_sample(rows, sizes, training))
         state = np.zeros((2, 1 << training.hash_bits, len(sizes)), np.float32)
@@ -152,7 +154,10 @@ def _document_frequencies(rows: DataFrame, training: Training) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
-    """Each language's texts with the smallest hashes, dealt into shards. Few more than those are ever shuffled."""
+    """Each language's texts with the smallest hashes, dealt into shards. Few more than those are ever shuffled.
+
+    ``sizes`` estimates each language's distinct texts. The margin is far wider than its error, so it decides nothing.
+    """
     languages, wanted = sorted(sizes), training.rows_per_language
     shares = F.lit([min(1.0, (1.25 * wanted + 32) / sizes[language]) for language in languages])
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")

@@ -1,8 +1,10 @@
 """The language classifier on held-out texts, and its parts against plain versions."""
 
+import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,41 @@ def test_counts_cover_whole_texts_and_ignore_their_neighbours():
     assert np.array_equal(counts.column[counts.row == 3], ngram_counts(pa.array(["LAST"]), 3, 22).column)
 
 
+def test_features_and_training_steps_equal_their_formulas_one_number_at_a_time():
+    counts, idf = ngram_counts(pa.array(["kako ru", "éau çè", "ka ka ka"]), 2, 5), np.linspace(1, 2, 32)
+    rows, labels, rule = [{} for _ in range(3)], np.array([0, 1, 0]), Ftrl(alpha=0.5, beta=1.0, l1=0.05, l2=0.2)
+    for row, column, count in zip(*counts):
+        rows[row][column] = (1 + math.log(count)) * idf[column]
+    rows = [{column: value / math.hypot(*row.values()) for column, value in row.items()} for row in rows]
+    pulls, squares, state = Counter(), Counter(), np.zeros((2, 32, 2))
+
+    def weight(cell: tuple) -> float:
+        shrunk = math.copysign(max(abs(pulls[cell]) - rule.l1, 0), pulls[cell])
+        return -shrunk / ((rule.beta + math.sqrt(squares[cell])) / rule.alpha + rule.l2)
+
+    for _ in range(4):
+        rule.step(state, counts.tf_idf(idf), labels)
+        gradients = Counter()
+        for row, label in zip(rows, labels):
+            odds = [math.exp(sum(weight((column, k)) * value for column, value in row.items())) for k in (0, 1)]
+            for k, column in product((0, 1), row):
+                gradients[column, k] += (odds[k] / sum(odds) - (k == label)) * row[column]
+        for cell, gradient in gradients.items():
+            slowing = (math.sqrt(squares[cell] + gradient**2) - math.sqrt(squares[cell])) / rule.alpha
+            pulls[cell] += gradient - slowing * weight(cell)
+            squares[cell] += gradient**2
+    assert np.allclose(rule.weights(state), [[weight((column, k)) for k in (0, 1)] for column in range(32)])
+
+
+def test_a_much_repeated_text_does_not_starve_its_language(spark):
+    chance = random.Random(8)
+    rare = [(1000 + n, prose(chance, 30, "dd"), "dd") for n in range(20)]
+    docs = documents(spark, [row for row in labelled() if row[2] != "dd"] + rare).select("text", "lang")
+    copies = spark.range(100_000).selectExpr("'жище' AS text", "'dd' AS lang")
+    found = identify_languages(documents(spark, rare), train_language_model(docs.union(copies), SMALL))
+    assert all(row.lang_pred == "dd" and row.score > 0.5 for row in found.collect())
+
+
 def test_a_larger_l1_penalty_leaves_fewer_weights():
     texts, languages = zip(*(row[1:] for row in labelled()[:40]))
     batch = ngram_counts(pa.array(texts), 3, 12).tf_idf(np.ones(4096))
