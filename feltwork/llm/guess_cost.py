@@ -1,7 +1,8 @@
 """How many guesses a password takes, as the cheapest way to cut it into parts that an attacker would try.
 
 The idea is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (2016). Costs are in bits, the logarithm
-of the number of guesses, so that they add up along the password and dynamic programming finds the minimum.
+of the number of guesses, so that they add up along the password and dynamic programming finds the minimum. Neither a
+password nor any of its parts has a greatest length.
 """
 
 from __future__ import annotations
@@ -9,16 +10,19 @@ from __future__ import annotations
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby, starmap
 from math import inf, log2
+from operator import eq
 from typing import NamedTuple
 
+from feltwork.llm.period_tiles import tile_fragments
+
 # The price of each part's kind and place.
 JOINT_BITS = 2.0
-# A walk or repeat of any length may give up this much at either end to its neighbours, which keeps the work linear.
-LONGEST_OVERLAP = 24
-LONGEST_UNIT = 12
+# Shorter periods are found by comparing the password with itself once for each, and longer ones by Z-functions.
+_FIRST_OCTAVE = 16
 
 # Look-alike characters and the letters that they stand for.
 _UNLEET = str.maketrans("013457@$!", "oieastasi")
@@ -80,26 +84,55 @@ def total_bits(segments: Sequence[Segment]) -> float:
     return sum(segment.bits + JOINT_BITS for segment in segments)
 
 
-def patterns(password: str, lexicon: Lexicon) -> Iterator[Segment]:
-    """Every part of ``password`` that follows a pattern."""
-    yield from _words(password, lexicon)
-    yield from _dates(password)
-    yield from _repeats(password, lexicon)
-    yield from _walks(password)
+@dataclass
+class _Stretch:
+    """All spans of a repeat or a walk between ``first`` and ``stop`` that have at least ``shortest`` characters.
+
+    A span costs ``opening(start) + closing(end) + log2(end - start + period)``. As a logarithm flattens, a start that
+    has once beaten a later one does so at every later end, so only a few ``starts`` stay in the running.
+    """
+
+    kind: str
+    first: int
+    stop: int
+    shortest: int
+    period: int
+    opening: Callable[[int], float]
+    closing: Callable[[int], float]
+    starts: list[tuple[float, int]] = field(default_factory=list)
+
+    def cheapest_to(self, end: int, best: Sequence[float]) -> Segment:
+        """The span to ``end`` that is cheapest together with the ``best`` cost before it. Ends must come in turn."""
+        newest = end - self.shortest
+        fixed = best[newest] + self.opening(newest)
+        while self.starts and self.starts[-1][0] >= fixed:
+            self.starts.pop()
+        self.starts.append((fixed, newest))
+        costs = [fixed + log2(end - start + self.period) for fixed, start in self.starts]
+        del self.starts[costs.index(min(costs)) + 1 :]
+        start = self.starts[-1][1]
+        return Segment(self.kind, start, end, self.opening(start) + self.closing(end) + log2(end - start + self.period))
 
 
 def cheapest_segments(password: str, lexicon: Lexicon) -> list[Segment]:
-    """The cut of ``password`` into patterns and brute-force spans with the smallest ``total_bits``."""
-    ending_at = defaultdict(list)
-    for segment in patterns(password, lexicon):
+    """The cut of ``password`` into patterns and brute-force spans with the smallest ``total_bits``.
+
+    A repeat says again, once or more, whatever stands just before it, and costs only the number of times.
+    """
+    ending_at, usable_from = defaultdict(list), defaultdict(list)
+    for segment in (*_words(password, lexicon), *_dates(password)):
         ending_at[segment.end].append(segment)
+    for stretch in (*_repeats(password), *_walks(password)):
+        usable_from[stretch.first + stretch.shortest].append(stretch)
     searched = list(accumulate(map(character_bits, password), initial=0.0))
     best, last = [0.0] + [inf] * len(password), {}
-    brute_start = 0
+    brute_start, stretches = 0, []
     for end in range(1, len(password) + 1):
         # Brute-force costs add up by character, so the best start of such a span is the same for every later end.
         brute_start = min(brute_start, end - 1, key=lambda start: best[start] - searched[start])
-        for segment in (Segment("brute", brute_start, end, searched[end] - searched[brute_start]), *ending_at[end]):
+        brute = Segment("brute", brute_start, end, searched[end] - searched[brute_start])
+        stretches = [stretch for stretch in (*stretches, *usable_from.get(end, ())) if stretch.stop >= end]
+        for segment in (brute, *ending_at.get(end, ()), *(stretch.cheapest_to(end, best) for stretch in stretches)):
             cost = best[segment.start] + segment.bits + JOINT_BITS
             if cost < best[end]:
                 best[end], last[end] = cost, segment
@@ -132,36 +165,53 @@ def _dates(password: str) -> Iterator[Segment]:
                     yield Segment("date", start, end, log2(count))
 
 
-def _stretches(joined: Sequence[bool], reach: int) -> Iterator[tuple[int, int]]:
-    """Spans of three or more characters, within which each is ``joined`` to the one ``reach`` places on."""
-    first, shortest = 0, max(3, 2 * reach)
-    for is_joined, group in groupby(joined):
-        count = len(list(group))
-        stop = first + count + reach
-        if is_joined:
-            for start in range(first, min(first + LONGEST_OVERLAP, stop - shortest) + 1):
-                yield from ((start, end) for end in range(max(start + shortest, stop - LONGEST_OVERLAP), stop + 1))
-        first += count
+def _unbroken(holds: Iterable[bool], shortest: int) -> Iterator[tuple[int, int]]:
+    """The start and end of every stretch of at least ``shortest`` places in which something ``holds`` throughout."""
+    start = 0
+    for is_held, group in groupby(holds):
+        end = start + len(list(group))
+        if is_held and end - start >= shortest:
+            yield start, end
+        start = end
 
 
-def _repeats(password: str, lexicon: Lexicon) -> Iterator[Segment]:
-    unit_bits = {}
-    for period in range(1, min(LONGEST_UNIT, len(password) // 2) + 1):
-        for start, end in _stretches([one == other for one, other in zip(password, password[period:])], period):
+def _echoes(password: str) -> Iterator[tuple[int, int, int]]:
+    """``(period, start, end)`` wherever a period's worth of characters or more come again one smallest period on."""
+    for period in range(1, min(_FIRST_OCTAVE, len(password) // 2 + 1)):
+        for start, end in _unbroken(map(eq, password, password[period:]), period):
             unit = password[start : start + period]
-            if unit in (unit + unit)[1:-1]:
-                continue
-            if unit not in unit_bits:
-                unit_bits[unit] = total_bits(cheapest_segments(unit, lexicon)) - JOINT_BITS
-            yield Segment("repeat", start, end, unit_bits[unit] + log2((end - start) / period))
+            if unit not in (unit + unit)[1:-1]:
+                yield period, start, end
+    symbols, scale = list(map(ord, password)), _FIRST_OCTAVE
+    while 2 * scale <= len(symbols):
+        yield from tile_fragments(symbols, range(0, len(symbols) - scale, scale), scale, scale)
+        scale *= 2
+
 
+def _repeats(password: str) -> Iterator[_Stretch]:
+    def stretch(period: int, start: int, end: int) -> _Stretch:
+        span = start + period, end + period, max(period, 2)
+        return _Stretch("repeat", *span, period, lambda _: 0.0, lambda _: -log2(period))
 
-def _walks(password: str) -> Iterator[Segment]:
+    return starmap(stretch, _echoes(password))
+
+
+def _walks(password: str) -> Iterator[_Stretch]:
     keys = password.translate(_UNSHIFT)
+    unshifted = [key if key == typed else None for key, typed in zip(keys, password)]
     for places in _KEY_PLACES:
-        points = [places.get(key, (inf, inf)) for key in keys]
-        steps = [(to[0] - at[0], to[1] - at[1]) for at, to in zip(points, points[1:])]
-        turns = list(accumulate((one != other for one, other in zip(steps, steps[1:])), initial=0))
-        for start, end in _stretches([0 < max(abs(right), abs(down)) <= 1 for right, down in steps], 1):
-            strokes, shifted = 1 + turns[end - 2] - turns[start], keys[start:end] != password[start:end]
-            yield Segment("walk", start, end, log2(len(places)) + strokes * log2(6) + log2(end - start) + shifted)
+        yield from _walks_over([places.get(key) for key in unshifted], log2(len(places)))
+        if keys != password:
+            yield from _walks_over([places.get(key) for key in keys], log2(len(places)) + 1)
+
+
+def _walks_over(points: Sequence[tuple[float, int] | None], first_key_bits: float) -> Iterator[_Stretch]:
+    """Three or more neighbouring keys in a row. Each stroke in a new direction is one of six."""
+    steps = [(to[0] - at[0], to[1] - at[1]) if at and to else (0, 0) for at, to in zip(points, points[1:])]
+    turned = list(accumulate((log2(6) * (one != other) for one, other in zip(steps, steps[1:])), initial=0.0))
+
+    def closing(end: int) -> float:
+        return first_key_bits + log2(6) + turned[end - 2]
+
+    for first, last in _unbroken((0 < max(abs(right), abs(down)) <= 1 for right, down in steps), 2):
+        yield _Stretch("walk", first, last + 1, 3, 0, lambda start: -turned[start], closing)
