@@ -39,7 +39,9 @@ class Feistel:
             def one_round(state: Column, number: Column) -> Column:
                 resting = F.filter(state, lambda _, place: (place + number) % 2 == 1).cast("string")
                 message = F.concat_ws("|", secret, fixed.tweak, number, resting)
-                return let(message, lambda seed: shift(state, number, seed))
+                # Every symbol hashes the seed, so a long message is digested first to keep the work linear.
+                seed = let(message, lambda text: F.when(F.octet_length(text) > 1024, F.sha2(text, 256)).otherwise(text))
+                return let(seed, lambda bound: shift(state, number, bound))
 
             def shift(state: Column, number: Column, seed: Column) -> Column:
                 def shifted(symbol: Column, place: Column) -> Column:

@@ -1,13 +1,14 @@
 """Replacing personal data by pseudonyms of the same format, in one projection without a shuffle or a lookup table.
 
-A value is found by its pattern, validated, and permuted among the valid values of its kind by a keyed Feistel network.
+Every place where the pattern of a value begins is a candidate, even inside another one. From the left, each candidate
+that is valid and still free is permuted among the valid values of its kind by a keyed Feistel network.
 Equal values thus get equal pseudonyms in every document and every run, however they are punctuated, different values
 never share one, and whoever holds the key can turn them back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +24,28 @@ _DAY_RADICES = [17, 4297]
 _SSN_RADICES = [898, 99, 9999]
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH = "|".join(_MONTHS)
-# Date layouts: a pattern, the order of its groups, and a format for the year, month, day and month name.
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_SHORT_MONTH = "|".join(_SHORT_MONTHS)
+# Date layouts: a pattern, the orders in which its groups are tried, and a format for year, month, day and month name.
 _DATE_LAYOUTS = (
-    (r"(\d{4})-(\d\d)-(\d\d)", "ymd", "%1$d-%2$02d-%3$02d"),
-    (r"(\d{4})/(\d\d)/(\d\d)", "ymd", "%1$d/%2$02d/%3$02d"),
-    (r"(\d\d)/(\d\d)/(\d{4})", "mdy", "%2$02d/%3$02d/%1$d"),
-    (r"(\d\d)\.(\d\d)\.(\d{4})", "dmy", "%3$02d.%2$02d.%1$d"),
-    (rf"({_MONTH}) (\d\d?), (\d{{4}})", "mdy", "%4$s %3$d, %1$d"),
-    (rf"(\d\d?) ({_MONTH}) (\d{{4}})", "dmy", "%3$d %4$s %1$d"),
+    (r"(\d{4})-(\d\d)-(\d\d)", ["ymd"], "%1$d-%2$02d-%3$02d"),
+    (r"(\d{4})/(\d\d)/(\d\d)", ["ymd"], "%1$d/%2$02d/%3$02d"),
+    (r"(\d\d)/(\d\d)/(\d{4})", ["mdy", "dmy"], "%2$02d/%3$02d/%1$d"),
+    (r"(\d\d?)/(\d\d?)/(\d{4})", ["mdy", "dmy"], "%2$d/%3$d/%1$d"),
+    (r"(\d\d)\.(\d\d)\.(\d{4})", ["dmy"], "%3$02d.%2$02d.%1$d"),
+    (r"(\d\d?)\.(\d\d?)\.(\d{4})", ["dmy"], "%3$d.%2$d.%1$d"),
+    (rf"({_MONTH}) (\d\d?), (\d{{4}})", ["mdy"], "%4$s %3$d, %1$d"),
+    (rf"(\d\d?) ({_MONTH}) (\d{{4}})", ["dmy"], "%3$d %4$s %1$d"),
+    (rf"({_SHORT_MONTH}) (\d\d?), (\d{{4}})", ["mdy"], "%4$.3s %3$d, %1$d"),
+    (rf"(\d\d?) ({_SHORT_MONTH}) (\d{{4}})", ["dmy"], "%3$d %4$.3s %1$d"),
 )
+# The alphabets within which the characters of a mailbox name move, by their first and last lower-case letter: digits,
+# Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari and Hangul, and then the scripts that are written without spaces.
+_SPACED_ALPHABETS = ("09", "az", "αρ", "σω", "ая", "\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a", "अह", "가힣")
+_UNSPACED_ALPHABETS = ("กฮ", "ぁゖ", "ァヺ", "一龥")
+_ALPHABETS = sorted(_SPACED_ALPHABETS + _UNSPACED_ALPHABETS)
+# A text is rebuilt in runs of this many candidates, so that a long one is not copied once for each.
+_RUN_CANDIDATES = 256
 # The lengths of international bank account numbers, each with the countries that use it.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -59,15 +73,22 @@ def _numbers(value: Column, pattern: str) -> Column:
 
 def _refill(value: Column, kind: str, symbols: Column) -> Column:
     """``value`` with its characters of the class ``kind`` replaced in turn by ``symbols``, keeping their case."""
+    olds = F.regexp_extract_all(value, F.lit(kind), 0)
+    news = F.zip_with(
+        olds, symbols.cast("array<string>"), lambda old, new: F.when(old == F.lower(old), new).otherwise(F.upper(new))
+    )
+    return F.array_join(F.zip_with(F.split(value, kind), news, lambda gap, new: F.concat_ws("", gap, new)), "")
 
-    def fill(fresh: Column) -> Column:
-        def character(old: Column, place: Column) -> Column:
-            new = F.get(fresh, F.regexp_count(F.left(value, place), F.lit(kind)))
-            return F.when(~old.rlike(kind), old).when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)
 
-        return F.array_join(F.transform(F.split(value, ""), character), "")
+def _letters(alphabets: Sequence[str]) -> str:
+    """The inside of a character class for ``alphabets``, in both cases."""
+    return "".join(dict.fromkeys("-".join(ends) for alphabet in alphabets for ends in (alphabet, alphabet.upper())))
 
-    return let(symbols.cast("array<string>"), fill)
+
+def _permute_within(codes: Column, floors: Column, radices: Column, cipher: Feistel, tweak: Column) -> Column:
+    """``codes`` permuted so that each stays in its own range, which starts at its floor."""
+    moved = cipher.permute(F.zip_with(codes, floors, lambda code, floor: code - floor), radices, tweak)
+    return F.zip_with(moved, floors, lambda symbol, floor: symbol + floor)
 
 
 def _permute_digits(digits: Column, kept: Column, cipher: Feistel, tweak: Column) -> Column:
@@ -96,15 +117,24 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """A North American number is the same with and without its 1. Others keep three digits, for the country."""
+    """A North American number is the same with and without its 1. Others keep three digits, for the country.
+
+    The former is valid, and stays so, if neither area code nor exchange starts with 0 or 1. One that does is replaced
+    only if a plus sign or brackets declare it a phone number, and then by one that is invalid in the same way.
+    """
+
+    def north_american(national: Column) -> Column:
+        floors = F.transform(national, lambda digit, place: F.when(place.isin(0, 3) & (digit > 1), 2).otherwise(0))
+        radices = F.transform(national, lambda digit, at: F.when(~at.isin(0, 3), 10).when(digit > 1, 8).otherwise(2))
+        valid = ((national[0] > 1) & (national[3] > 1)) | value.rlike("^[+(]")
+        return F.when(valid, _permute_within(national, floors, radices, cipher, F.lit("phone 1")))
 
     def replace(digits: Column) -> Column:
-        count = F.size(digits)
-        north_american = ~value.startswith("+") | ((digits[0] == 1) & (count == 11))
-        kept = F.when(north_american, count - 10).otherwise(3)
-        country = F.when(north_american, "1").otherwise(F.slice(digits, 1, 3).cast("string"))
-        moved = _permute_digits(digits, kept, cipher, F.concat(F.lit("phone "), country))
-        return F.when(count.between(8, 15) & ~value.startswith("+0"), _refill(value, r"\d", moved))
+        count, country = F.size(digits), F.concat(F.lit("phone "), F.slice(digits, 1, 3).cast("string"))
+        near = F.concat(F.slice(digits, 1, count - 10), let(F.slice(digits, -10, 10), north_american))
+        far = F.when(digits[0] > 0, _permute_digits(digits, F.lit(3), cipher, country))
+        is_near = ~value.startswith("+") | ((digits[0] == 1) & (count == 11))
+        return _refill(value, r"\d", F.when(is_near, near).otherwise(far))
 
     return let(_numbers(value, r"\d"), replace)
 
@@ -112,7 +142,7 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 def _ssn(value: Column, cipher: Feistel) -> Column:
     def render(moved: Column) -> Column:
         area = moved[0] + F.when(moved[0] < 665, 1).otherwise(2)
-        return F.format_string("%03d-%02d-%04d", area, moved[1] + 1, moved[2] + 1)
+        return F.format_string("%1$03d%4$s%2$02d%4$s%3$04d", area, moved[1] + 1, moved[2] + 1, value.substr(4, 1))
 
     def replace(parts: Column) -> Column:
         area, group, serial = parts[0], parts[1], parts[2]
@@ -132,12 +162,15 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """A day from 1900 to 2099 becomes another such day, the same one in every layout."""
+    """A day from 1900 to 2099 becomes another such day, the same one in every layout.
+
+    With slashes and the year last, the day is read first only where the month cannot be, and is always written second.
+    """
     first, (rows, columns) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
 
     def parse(pattern: str, order: str) -> Column:
         year, month, day = (F.regexp_extract(value, pattern, order.index(part) + 1) for part in "ymd")
-        month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(_MONTHS), month))
+        month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(_SHORT_MONTHS), month.substr(1, 3)))
         return F.when(value.rlike(pattern), F.concat_ws("-", year, month, day).try_cast("date"))
 
     def render(moved: Column) -> Column:
@@ -150,21 +183,24 @@ def _date(value: Column, cipher: Feistel) -> Column:
         moved = cipher.permute(F.array(F.floor(day / columns), day % columns), F.lit(_DAY_RADICES), F.lit("date"))
         return F.when(day.between(0, rows * columns - 1), let(moved, render))
 
-    parsed = F.coalesce(*(parse(pattern, order) for pattern, order, _ in _DATE_LAYOUTS))
+    parsed = F.coalesce(*(parse(pattern, order) for pattern, orders, _ in _DATE_LAYOUTS for order in orders))
     return let(F.datediff(parsed, first), replace)
 
 
 def _permute_characters(value: Column, cipher: Feistel, tweak: Column) -> Column:
-    """``value`` with its ASCII letters turned into letters of the same case, and its digits into digits."""
+    """``value`` with its digits turned into digits, and its letters into others of the same alphabet and case."""
+    kind = f"[{_letters(_ALPHABETS)}]"
+    firsts = F.lit([ord(first) for first, _ in _ALPHABETS])
+    sizes = F.lit([ord(last) - ord(first) + 1 for first, last in _ALPHABETS])
 
-    def replace(characters: Column) -> Column:
-        floors = F.transform(characters, lambda code: F.when(code < ord("a"), ord("0")).otherwise(ord("a")))
-        radices = F.transform(characters, lambda code: F.when(code < ord("a"), 10).otherwise(26))
-        places = F.zip_with(characters, floors, lambda code, floor: code - floor)
-        moved = cipher.permute(places, radices, tweak)
-        return _refill(value, "[A-Za-z0-9]", F.zip_with(moved, floors, lambda symbol, floor: F.char(symbol + floor)))
+    def replace(codes: Column) -> Column:
+        alphabets = F.transform(codes, lambda code: F.size(F.filter(firsts, lambda first: first <= code)) - 1)
+        floors, radices = F.transform(alphabets, lambda at: firsts[at]), F.transform(alphabets, lambda at: sizes[at])
+        moved = _permute_within(codes, floors, radices, cipher, tweak)
+        return F.transform(moved, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"))
 
-    return let(F.transform(F.regexp_extract_all(F.lower(value), F.lit("[a-z0-9]"), 0), lambda c: F.ascii(c)), replace)
+    characters = F.regexp_extract_all(value, F.lit(kind), 0)
+    return _refill(value, kind, let(F.transform(characters, lambda one: F.ascii(F.lower(one))), replace))
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -194,12 +230,16 @@ class _Kind(NamedTuple):
     replace: Callable[[Column, Feistel], Column]
 
 
-_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
+_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
+# A mailbox name may also hold accented letters and vowel signs. It is tried only from its first character.
+_SPACED = _letters(_SPACED_ALPHABETS) + "À-ɏΆ-ԯ\u0900-\u0963"
+_UNSPACED = _letters(_UNSPACED_ALPHABETS) + "\u0e30-\u0e4eー"
+_MAILBOX = "|".join(f"(?<![{letters}])[{letters}]++" for letters in (f"{_SPACED}._%+-", _UNSPACED))
 _IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 KINDS = {
-    "email": _Kind(r"[A-Za-z0-9À-ÿ][A-Za-z0-9À-ÿ._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
+    "email": _Kind(rf"(?:{_MAILBOX})@[{_SPACED}][{_SPACED}.-]*\.[{_SPACED}&&\D]{{2,}}+", _email),
     "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _ssn),
+    "ssn": _Kind(r"\d{3}-\d\d-\d{4}|\d{3} \d\d \d{4}", _ssn),
     "phone": _Kind(rf"{_NORTH_AMERICAN_PHONE}|\+\d(?:[ .-]?\d){{7,14}}", _phone),
     "ipv4": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "date": _Kind("|".join(pattern for pattern, _, _ in _DATE_LAYOUTS), _date),
@@ -207,7 +247,9 @@ KINDS = {
 }
 # A value is no part of a longer word or dotted number. The time of day may follow a date directly.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
-_VALUE = f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in KINDS.values())}){_AFTER}"
+# Most places fail this first test, which is far cheaper than the patterns.
+_LIKELY = r"(?![a-z]*+[ ,\n])"
+_VALUE = f"{_BEFORE}{_LIKELY}(?:{'|'.join(kind.pattern for kind in KINDS.values())}){_AFTER}"
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -215,8 +257,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Values that fail validation, such as a card number with a wrong check digit or 30 February, stay as they are, as
     does all other text. Every row gives one row, so repeated rows and null ids need no care and no rows give no rows.
-    A null or empty text stays so and counts nothing, and a text of any length is read whole. Other columns pass
-    through unless they are named like the new ones.
+    A null or empty text stays so and counts nothing, and texts and values of any length are read whole. Other columns
+    pass through unless they are named like the new ones.
     """
     return _substitute(docs, Feistel(key))
 
@@ -224,8 +266,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 def restore(docs: DataFrame, key: str) -> DataFrame:
     """Undo ``pseudonymize``.
 
-    A mailbox name comes back in the case that its pseudonym is written in, and the day beside a month's name without
-    a leading zero.
+    A day comes back in the layout that its pseudonym shows, which may differ in leading zeros, in the length of the
+    month's name or in putting the month first. In a longer row of digit groups, a pseudonym can by chance complete a
+    valid card number that starts before it, and that row is then not restored.
     """
     return _substitute(docs, Feistel(key, inverse=True))
 
@@ -235,23 +278,44 @@ def _substitute(docs: DataFrame, cipher: Feistel) -> DataFrame:
         readings = (
             F.when(
                 value.rlike(f"^(?:{pattern})$"),
-                F.struct(F.lit(name).alias("kind"), replace(value, cipher).alias("new")),
+                F.struct(F.lit(place).alias("kind"), replace(value, cipher).alias("new")),
             )
-            for name, (pattern, replace) in KINDS.items()
+            for place, (pattern, replace) in enumerate(KINDS.values())
         )
-        return F.struct(value.alias("old"), F.coalesce(*readings).alias("reading"))
-
-    def count(*kinds: str) -> Column:
-        replaced = F.filter("values", lambda value: value.reading.kind.isin(*kinds) & value.reading.new.isNotNull())
-        return F.size(replaced).cast("long")
-
-    def rejoin(between: Column, value: Column) -> Column:
-        return F.concat(between, F.coalesce(value.reading.new, value.old, F.lit("")))
-
-    text = F.col("text")
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_VALUE), 0)).otherwise(F.array())
-    rows = set_aside(docs, "text").withColumn("values", F.transform(found, judge))
-    rewritten = F.array_join(F.zip_with(F.split(text, _VALUE), "values", rejoin), "")
-    added = {"text": F.when(F.size("values") > 0, rewritten).otherwise(text)}
-    added |= {f"n_{name}": count(name) for name in KINDS} | {"n_replaced": count(*KINDS)}
+        return F.coalesce(*readings)
+
+    def progress(text: Column, owed: Column, counts: Column) -> Column:
+        """The new text so far, how many further characters its last value has used up, and the count of each kind."""
+        return F.struct(text.alias("text"), owed.alias("owed"), counts.alias("counts"))
+
+    def take(so_far: Column, candidate: Column) -> Column:
+        def applied(reading: Column) -> Column:
+            valid = reading.new.isNotNull()
+            used = F.when(valid, F.length(candidate.value)).otherwise(so_far.owed)
+            text = F.concat_ws("", so_far.text, reading.new, F.substr(candidate.chunk, used + 1))
+            counts = F.transform(so_far.counts, lambda n, place: n + (valid & (reading.kind == place)).cast("int"))
+            return progress(text, F.greatest(used - F.length(candidate.chunk), F.lit(0)), counts)
+
+        return let(F.when(so_far.owed == 0, judge(candidate.value)), applied)
+
+    def rewritten(candidates: Column) -> Column:
+        def take_run(so_far: Column, first: Column) -> Column:
+            start = progress(F.lit(""), so_far.owed, so_far.counts)
+            run = F.aggregate(F.slice(candidates, first, _RUN_CANDIDATES), start, take)
+            return let(run, lambda end: progress(F.concat(so_far.text, end.text), end.owed, end.counts))
+
+        firsts = F.sequence(F.lit(2), F.greatest(F.size(candidates), F.lit(2)), F.lit(_RUN_CANDIDATES))
+        return F.aggregate(firsts, progress(F.substr(candidates[0].chunk, F.lit(2)), F.lit(0), nothing), take_run)
+
+    # A chunk runs from one candidate to the next. The space in front makes sure that there is one before the first.
+    text, nothing = F.col("text"), F.lit([0] * len(KINDS))
+    chunks = F.split(F.concat(F.lit(" "), text), f"(?={_VALUE})")
+    values = F.array_prepend(F.regexp_extract_all(text, F.lit(f"(?=({_VALUE}))"), 1), "")
+    candidates = F.zip_with(chunks, values, lambda chunk, value: F.struct(chunk.alias("chunk"), value.alias("value")))
+    result = F.when(text.rlike("[0-9@]"), let(candidates, rewritten)).otherwise(progress(text, F.lit(0), nothing))
+    counts = [F.col("result.counts")[place].cast("long") for place in range(len(KINDS))]
+    added = {"text": F.col("result.text")} | {f"n_{name}": count for name, count in zip(KINDS, counts)}
+    added["n_replaced"] = sum(counts)
+    # Behind a generator, the text is rewritten once, however many columns and filters use the result.
+    rows = set_aside(docs, "text").select("*", F.inline(F.array(F.struct(result.alias("result")))))
     return put_back(rows.withColumns(added), docs.columns, *added)
