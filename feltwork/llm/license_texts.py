@@ -1,4 +1,4 @@
-"""The licences that are recognised out of the box: short ones in full, long ones by their standard notices."""
+"""Wordings that are recognised out of the box: short licences in full, and the standard notices of all."""
 
 from __future__ import annotations
 
@@ -69,6 +69,9 @@ the MPL was not distributed with this file, You can obtain one at http://mozilla
 # What a licence allows, from the most to the least.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+_GIVEN_IN_FULL = ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")
+
 # SPDX identifier, category, titles and wording.
 _SOFTWARE = (
     ("0BSD", "permissive", ["BSD Zero Clause License"], _ISC.format(condition="")),
@@ -116,15 +119,16 @@ def _licenses() -> Iterator[tuple[str, str, list[str], str | None]]:
             yield f"CC-{code}-{version}", category, [title, f"a {title}", f"a CC {code} {version} License"], None
 
 
-def license_texts() -> Iterator[tuple[str, str, str]]:
-    """``(license_id, category, text)`` for every wording that stands for a licence."""
-    yield "LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."
+def license_texts() -> Iterator[tuple[str, str, bool, str]]:
+    """``(license_id, category, is_notice, text)`` for every wording that stands for a licence."""
+    yield ALL_RIGHTS_RESERVED, "proprietary", True, "All rights reserved."
     for license_id, category, titles, wording in _licenses():
         names = [license_id, f"{license_id} License", *titles]
-        texts = [f"SPDX-License-Identifier: {license_id}{suffix}" for suffix in ("", "-only", "-or-later")]
-        texts += [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, _LINKS, names)]
-        if wording:
-            texts += [f"{title}\n\n{wording}" for title in ("", *titles)]
-        if wording and not license_id.startswith("BSD"):
-            texts.append(wording.split("\n\n")[0])
-        yield from ((license_id, category, text) for text in texts)
+        notices = [f"SPDX-License-Identifier: {license_id}{suffix}" for suffix in ("", "-only", "-or-later")]
+        notices += [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, _LINKS, names)]
+        titled = [f"{title}\n\n{wording}" for title in ("", *titles)] if wording else []
+        if license_id in _GIVEN_IN_FULL:
+            yield from ((license_id, category, False, text) for text in titled)
+        elif wording:
+            notices += [*titled, wording.split("\n\n")[0]]
+        yield from ((license_id, category, True, text) for text in notices)

@@ -1,9 +1,10 @@
 """Recognising licences by the digest of their canonical text, in DataFrame operations.
 
 The canonical form follows the SPDX matching guidelines: case, punctuation, spacing, list numbers, copyright lines and
-equivalent spellings make no difference, and every other change does. The entire text of a document is looked up, which
-finds licence files, and so is each entire paragraph and line, which finds notices inside other text. A licence that is
-merely mentioned, or whose terms were altered, is not reported.
+equivalent spellings make no difference, nor does the holder's name in a disclaimer, and every other change does. The
+entire text of a document is looked up, which finds licence files, and so is each entire paragraph and line, which finds
+notices. Where a line opens like a known wording, the text from there on is looked up at that wording's length, which
+finds a licence above code or among others. One that is merely mentioned, or whose terms were altered, is not reported.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feltwork.llm.columns import document_key, set_aside
-from feltwork.llm.license_texts import CATEGORIES, license_texts
-from feltwork.operators.joins import lookup_join
-from feltwork.schemas import STRING, record
+from feltwork.llm.columns import document_key, let, set_aside
+from feltwork.llm.license_digests import published_digests
+from feltwork.llm.license_texts import ALL_RIGHTS_RESERVED, CATEGORIES, license_texts
+from feltwork.operators.joins import flag_possible_members, lookup_join
+from feltwork.schemas import BOOLEAN, INT, STRING, record
 from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import small_table
 
@@ -34,21 +36,46 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-_MARGIN = r"[^a-z0-9\n]{0,16}?"
-_CLAIM = r"copyright:? *(?:\(c\)|©|\d{4}|[<\[])|©|\(c\) *\d{4}"
-_COPYRIGHT_LINE = rf"(?:{_CLAIM})[^\n]*(?:\n{_MARGIN}all rights reserved)?"
+# The words between which a disclaimer names the copyright holder.
+NAME_SLOTS = (
+    ("neither the name of", "nor the names"),
+    ("software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+)
+_MARGIN = r"[^a-z0-9\n]*?"
+_CLAIM = r"copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4}"
+_COPYRIGHT_LINE = rf"(?:{_CLAIM})[^\n]*+(?:[^a-z0-9©]*+all rights reserved)?"
 _LIST_NUMBER = r"\d[.)] "
+_OPENING_CHARS, _LINE_CHARS = 10, 128
+_WORDING = record(license_id=STRING, category=STRING, is_notice=BOOLEAN)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``(license_id, category, text)`` table. Add rows to it for further licences or wordings."""
-    return small_table(spark, list(license_texts()), record(license_id=STRING, category=STRING, text=STRING))
+    """The built-in digests. Add the ``digest_wordings`` of your own texts to them for further licences."""
+    written = small_table(spark, list(license_texts()), record(_WORDING, text=STRING))
+    published = record(_WORDING, opening=STRING, n_chars=INT, digest=STRING)
+    return digest_wordings(written).unionByName(small_table(spark, list(published_digests()), published))
+
+
+def digest_wordings(wordings: DataFrame) -> DataFrame:
+    """What is looked up of each ``(license_id, category, text)``: its ``opening``, ``n_chars`` and ``digest``.
+
+    A text is taken for a licence in full, unless a column ``is_notice`` says that it only names one.
+    """
+    if "is_notice" not in wordings.columns:
+        wordings = wordings.withColumn("is_notice", F.lit(False))
+    flat = F.replace(canonical_lines(F.col("text")), F.lit("\n"))
+    found = {"opening": flat.substr(1, _OPENING_CHARS), "n_chars": F.length(flat), "digest": _digest(flat)}
+    return set_aside(wordings, *_WORDING.names, "text").withColumns(found).select(*_WORDING.names, *found)
 
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits of ``text`` that matter, in their canonical spelling and still in their lines."""
-    lowered = F.concat(F.lit("\n"), F.lower(text))
-    plain = F.regexp_replace(lowered, rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
+    lowered = nameless = F.concat(F.lit("\n"), F.lower(text))
+    for before, after in NAME_SLOTS:
+        nameless = F.regexp_replace(nameless, rf"(?s)({before})\W.{{1,100}}?\W({after})".replace(" ", r"\W+"), "$1 $2")
+    plain = F.when(lowered.contains("liable"), nameless).otherwise(lowered)
+    plain = F.regexp_replace(plain, rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(F.replace(plain, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]+", "")
@@ -57,32 +84,84 @@ def canonical_lines(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, its sorted ``license_ids``, ``category``, ``is_license`` and ``text_sha256``.
 
-    ``category`` is the strictest of the licences found, or null; one outside ``CATEGORIES`` counts as strictest of
-    all. ``is_license`` says that the entire text is a known wording, and ``text_sha256`` is that text's canonical
-    digest. Texts of any length are read whole. A null or empty text has no licence and no digest, and a wording that
-    stands for several licences gives them all. Repeated rows count once, while rows with a null or shared id and
-    different texts are judged apart. Other columns are ignored, and no rows give no rows.
+    ``full_text_ids`` are those of its licences whose whole text it holds, and ``notice_ids`` those that a notice
+    declares. A bare "All rights reserved" counts only where nothing else is found. ``category`` is the strictest of
+    them, or null; one outside ``CATEGORIES`` counts as strictest of all. ``is_license`` says that the entire text is a
+    licence, and ``text_sha256`` is that text's canonical digest. ``known`` holds wordings or their digests.
+
+    Texts of any length are read whole. A null or empty text has no licence and no digest, and a wording that stands
+    for several licences gives them all. Repeated rows count once, while rows with a null or shared id and different
+    texts are judged apart. Other columns are ignored, and no rows give no rows.
     """
-    known = set_aside(known or known_licenses(docs.sparkSession), "license_id", "category", "text")
-    digests = known.select("license_id", "category", canonical_lines(F.col("text")).alias("unit"))
-    digests = materialize(digests.select("license_id", "category", _digest(F.col("unit")).alias("digest")).distinct())
+    known = known or known_licenses(docs.sparkSession)
+    digests = (digest_wordings(known) if "text" in known.columns else known).dropna(subset="digest").distinct()
+    digests = materialize(digests.withColumn("wording", F.struct(*_WORDING.names)))
+    rows = set_aside(docs, "doc_id", "text").select(document_key().alias("doc"), "text")
+    surveyed = materialize(_survey(rows, digests))
+    inside = _embedded(rows, surveyed.where(F.size("leads") > 0).select("doc", "leads"), digests)
+    wordings = F.array_union("wordings", F.coalesce("embedded", F.array()))
+    granted = F.filter(wordings, lambda wording: wording.license_id != ALL_RIGHTS_RESERVED)
+    counted = F.when(F.size(granted) > 0, granted).otherwise(wordings)
+    found = surveyed.join(inside, "doc", "left").withColumn("found", counted)
+
+    def ids(*notices: bool) -> Column:
+        return F.array_sort(F.array_distinct(F.filter("found", lambda one: one.is_notice.isin(*notices))["license_id"]))
+
+    def ranked(wording: Column) -> Column:
+        leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), wording.category)
+        return F.when(leniency.isNotNull(), F.struct(leniency, wording.category.alias("category")))
+
+    return found.select(
+        "doc.doc_id",
+        ids(False, True).alias("license_ids"),
+        F.array_min(F.transform("found", ranked))["category"].alias("category"),
+        "is_license",
+        "text_sha256",
+        ids(False).alias("full_text_ids"),
+        ids(True).alias("notice_ids"),
+    )
 
-    rows = set_aside(docs, "doc_id", "text")
-    canonical = rows.select(document_key().alias("doc"), canonical_lines(F.col("text")).alias("lines"))
-    parts = (F.coalesce(F.split("lines", separator), F.array()) for separator in ("\n\n", "\n"))
+
+def _survey(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """Per document: the ``wordings`` that it, a paragraph or a line is, and as ``leads`` the lines that open one."""
+    canonical = rows.select("doc", canonical_lines(F.col("text")).alias("lines"))
+    parts = (F.coalesce(F.split("lines", separator), F.array()) for separator in ("\n+", "\n\n"))
     units = canonical.select("doc", F.posexplode(F.concat(F.array("lines"), *parts)).alias("place", "unit"))
-    digested = units.select("doc", "place", _digest(F.col("unit")).alias("digest"))
-    matches = lookup_join(digested, digests, ["digest"], "left")
-
-    entire, matched = F.col("place") == 0, F.col("license_id").isNotNull()
-    leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
-    found = matches.where(entire | matched).groupBy("doc").agg(
-        F.sort_array(F.collect_set("license_id")).alias("license_ids"),
-        F.min(F.when(leniency.isNotNull(), F.struct(leniency, "category")))["category"].alias("category"),
-        F.bool_or(entire & matched).alias("is_license"),
-        F.max(F.when(entire, F.col("digest"))).alias("text_sha256"),
+    keys = _digest(F.col("unit")).alias("digest"), F.col("unit").substr(1, _OPENING_CHARS).alias("opening")
+    # A one-line notice has to stand alone, or "Released under the MIT License? No." would count.
+    spread_out = digests.where(~F.col("is_notice") | (F.col("n_chars") > _LINE_CHARS))
+    openings = spread_out.groupBy("opening").agg(F.collect_set("n_chars").alias("lengths"))
+    matches = lookup_join(units.select("doc", "place", *keys), digests.select("digest", "wording"), ["digest"], "left")
+    matches = lookup_join(matches, openings, ["opening"], "left")
+
+    entire, opens = F.col("place") == 0, F.col("lengths").isNotNull()
+    return (
+        matches.where(entire | opens | F.col("wording").isNotNull())
+        .groupBy("doc")
+        .agg(
+            F.collect_set("wording").alias("wordings"),
+            F.collect_set(F.when(opens, F.struct("place", "lengths"))).alias("leads"),
+            F.bool_or(entire & F.col("wording.is_notice").eqNullSafe(False)).alias("is_license"),
+            F.max(F.when(entire, F.col("digest"))).alias("text_sha256"),
+        )
     )
-    return found.select("doc.doc_id", "license_ids", "category", "is_license", "text_sha256")
+
+
+def _embedded(rows: DataFrame, leads: DataFrame, digests: DataFrame) -> DataFrame:
+    """The wordings that follow the leads. Only the few documents that have any are made canonical again."""
+    likely = flag_possible_members(rows, leads, F.xxhash64("doc"), "likely").where("likely").dropDuplicates(["doc"])
+
+    def from_leads(lines: Column) -> Column:
+        def from_lead(lead: Column) -> Column:
+            following = F.array_join(F.slice(lines, lead.place, F.array_max(lead.lengths)), "")
+            return let(following, lambda text: F.transform(lead.lengths, lambda n: F.sha2(F.left(text, n), 256)))
+
+        return F.array_distinct(F.flatten(F.transform("leads", from_lead)))
+
+    digest = F.explode(let(F.split(canonical_lines(F.col("text")), "\n+"), from_leads)).alias("digest")
+    stretches = likely.join(leads, "doc").select("doc", digest)
+    matches = lookup_join(stretches, digests.select("digest", "wording"), ["digest"])
+    return matches.groupBy("doc").agg(F.collect_set("wording").alias("embedded"))
 
 
 def _digest(lines: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from feltwork.llm.periodic_runs import collapse_runs
 from feltwork.llm.pseudonyms import pseudonymize
 from feltwork.llm.secret_scan import BASE_KINDS, scan_secrets
 from feltwork.llm.sharding import write_shards
-from feltwork.llm.token_files import read_token_files, write_token_files
 from feltwork.operators.joins import skew_join
 from feltwork.sources import paths
 from feltwork.sources.scratch import materialize, new_folder
@@ -85,8 +85,14 @@ def hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with pseudonyms for its personal data, under the key that ``PSEUDONYM_KEY_SETTING`` names."""
-    return pseudonymize(_documents(spark, data_dir), spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_TRIAL_KEY))
+    """Every text with pseudonyms for its personal data, under the key that ``PSEUDONYM_KEY_SETTING`` names.
+
+    Without one, it warns and marks every row as made with the ``trial_key``.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_TRIAL_KEY)
+    if key == PUBLIC_TRIAL_KEY:
+        warnings.warn(f"anyone can undo these pseudonyms until {PSEUDONYM_KEY_SETTING} is set", stacklevel=2)
+    return pseudonymize(_documents(spark, data_dir), key).withColumn("trial_key", F.lit(key == PUBLIC_TRIAL_KEY))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +102,15 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is or carries, comma-joined, and the strictest category among them."""
-    return scan_licenses(_documents(spark, data_dir)).withColumn("license_ids", F.array_join("license_ids", ","))
+    listed = {name: F.array_join(name, ",") for name in ("license_ids", "full_text_ids", "notice_ids")}
+    return scan_licenses(_documents(spark, data_dir)).withColumns(listed)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token ids with the tokenizer in ``TOKENIZER_DIR``, and describe what the files decode to."""
+    # Only this query needs the tokenizers package, so the others must load without it.
+    from feltwork.llm.token_files import read_token_files, write_token_files
+
     folder, tokenizer = new_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(_documents(spark, data_dir), folder, tokenizer, END_ID)
     return read_token_files(spark, folder, with_ids=False)

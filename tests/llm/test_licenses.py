@@ -3,6 +3,9 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from feltwork.llm import queries
 from feltwork.llm.license_texts import MIT, license_texts
@@ -11,6 +14,9 @@ from feltwork.schemas import STRING, record
 from feltwork.sources.tables import small_table
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, plan, with_extras
+from tests.llm.plain_licenses import canonical
+
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, texts, known=None) -> list[tuple]:
@@ -23,6 +29,7 @@ def test_case_layout_copyright_lines_and_spelling_make_no_difference(spark):
     variants = [
         MIT.upper().replace("\n", "\r\n"),
         f"The MIT License (MIT)\n\nCopyright (c) 2020 Jo Ash\n© Elm & Co.\nAll rights reserved.\n\n{MIT}\n",
+        f"{'Copyright 2020 Jo Ash':^120}\n{MIT}",
         "/*\n * Copyright 1999-2004 Fir\n" + textwrap.fill(
             MIT, 37, initial_indent=" * ", subsequent_indent=" * "
         ) + "\n */",
@@ -44,8 +51,34 @@ def test_notices_count_but_mentions_and_altered_terms_do_not(spark):
 
 def test_every_built_in_wording_names_its_own_licence(spark):
     wordings = list(license_texts())
-    for (license_id, category, _), found in zip(wordings, scanned(spark, [text for _, _, text in wordings])):
-        assert found == ([license_id], category, True)
+    for (license_id, category, is_notice, _), found in zip(wordings, scanned(spark, [row[-1] for row in wordings])):
+        assert found == ([license_id], category, not is_notice)
+
+
+def test_a_licence_is_found_above_code_but_not_once_a_condition_is_altered(spark):
+    bsd = next(text for name, _, is_notice, text in license_texts() if name == "BSD-3-Clause" and not is_notice)
+    named = bsd.replace("the copyright holder", "Elm\nLabs").replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ELM LABS")
+    cases = {
+        f"#!/bin/python\n{textwrap.indent(named, '# ')}\nimport os": (["BSD-3-Clause"], [], "permissive"),
+        f"All rights reserved.\n\n{bsd}\n{MIT}": (["BSD-3-Clause", "MIT"], [], "permissive"),
+        f"Notes\n{MIT}\nSPDX-License-Identifier: GPL-2.0": (["MIT"], ["GPL-2.0"], "copyleft"),
+        re.sub(r"The above[^.]*", "Commercial use is forbidden", MIT): ([], [], None),
+        "Released under the MIT License? No.": ([], [], None),
+    }
+    found = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id")
+    assert found.select("full_text_ids", "notice_ids", "category").collect() == list(cases.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence files")
+def test_the_published_files_are_recognised_and_digested_as_in_plain_python(spark):
+    files = sorted(file for file in SYSTEM_LICENSES.iterdir() if not file.is_symlink())
+    texts = [file.read_text() for file in files]
+    docs = documents(spark, enumerate([*texts, *(f"Third-party notes\n{text}\nThe end" for text in texts)]))
+    found = scan_licenses(docs).orderBy("doc_id").collect()
+    for file, text, alone, inside in zip(files, texts, found, found[len(files) :]):
+        assert alone.is_license and alone.text_sha256 == hashlib.sha256(canonical(text).encode()).hexdigest()
+        assert [name[: len(file.name)] for name in alone.full_text_ids] == [file.name]
+        assert inside.full_text_ids == alone.full_text_ids and alone.category != "proprietary"
 
 
 def test_odd_rows_against_a_callers_own_licences(spark):
@@ -62,7 +95,7 @@ def test_odd_rows_against_a_callers_own_licences(spark):
         hashlib.sha256(text).hexdigest() for text in (b"aline" * 200_000 + b"doasyouplease", b"ab")
     )
     assert_rows(
-        found.drop("is_license"),
+        found.select("doc_id", "license_ids", "category", "text_sha256"),
         [
             (1, [], None, None),
             (2, [], None, None),
