@@ -33,7 +33,11 @@ _SLAB_ROWS = 96
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = 0.95, index: LatticeHash = LatticeHash(), block_rows: int = 256
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    index: LatticeHash | None = None,
+    block_rows: int = 256,
+    sample_rows: int = 512,
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
@@ -43,13 +47,14 @@ def embedding_components(
     stands. Rows without an id are left out, other columns are ignored, and no rows give no rows.
 
     A tile holds about twice ``block_rows`` vectors. The members of a clique are all linked, whether they meet or not.
+    Without an ``index``, one is sized from the number of distinct vectors and a sample of ``sample_rows`` of them.
     """
-    search = _Search(threshold, index)
 
     def compute() -> DataFrame:
         vectors = materialize(_digested(embeddings))
+        search = _Search(threshold, index or _sized_index(vectors, threshold, block_rows, sample_rows))
         nodes = materialize(_distinct_with_cells(vectors, search))
-        meetings = materialize(_meetings(nodes, index))
+        meetings = materialize(_meetings(nodes, search.index))
         cliques = materialize(find_cliques(meetings.where(F.col("size") > block_rows), nodes, threshold))
         findings = _tiles(meetings, cliques, nodes, block_rows).mapInArrow(search.compare, _FINDINGS)
         return _report(vectors, nodes, cliques, materialize(findings))
@@ -66,6 +71,21 @@ def _digested(embeddings: DataFrame) -> DataFrame:
     return vectors.withColumn("digest", F.when(usable, digest))
 
 
+def _linking_distance(threshold: float) -> float:
+    return max(np.sqrt(2 - 2 * threshold), 1e-2)
+
+
+def _sized_index(vectors: DataFrame, threshold: float, block_rows: int, sample_rows: int) -> LatticeHash:
+    """The sample is the vectors whose ids hash lowest, so it does not depend on the partitioning."""
+    usable = vectors.where(F.col("digest").isNotNull())
+    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).dropDuplicates(["digest"])
+    sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
+    if not len(sample):
+        return LatticeHash()
+    n_vectors = usable.agg(F.approx_count_distinct("digest")).first()[0]
+    return LatticeHash().sized_for(_unit_vectors(sample), n_vectors, _linking_distance(threshold), block_rows)
+
+
 def _distinct_with_cells(vectors: DataFrame, search: _Search) -> DataFrame:
     """Each distinct usable vector under its smallest id as ``node``, with its number of ``copies`` and its cells."""
     equal = vectors.where(F.col("digest").isNotNull()).groupBy("digest")
@@ -142,7 +162,7 @@ class _Search:
     index: LatticeHash
 
     def cells(self, vectors: pa.Array) -> np.ndarray:
-        distance, lengths = max(np.sqrt(2 - 2 * self.threshold), 1e-2), lengths_of(vectors)
+        distance, lengths = _linking_distance(self.threshold), lengths_of(vectors)
         parts = pieces(lengths, _PIECE_NUMBERS, _SLAB_ROWS)
         cells = [self.index.cells(_unit_vectors(vectors[part]), lengths[part], distance) for part in parts]
         return np.concatenate(cells)

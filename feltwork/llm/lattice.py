@@ -4,8 +4,9 @@ more sharply."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
+from math import comb, expm1
 
 import numpy as np
 
@@ -15,6 +16,12 @@ ROOTS = np.array(
     + [step for step in product((-0.5, 0.5), repeat=8) if sum(step) % 2 == 0]
 )
 
+# Each further lattice takes this many times the tables to find as much.
+_TABLE_GROWTH = 1.9
+_MOST_FURTHER_LATTICES = 7
+_TRIAL_LATTICES = 64
+_PIECE_POINTS = 8192
+
 
 def _nearest_even_point(points: np.ndarray) -> np.ndarray:
     """The nearest integer points with an even sum: round, then mend an odd sum where rounding was least sure."""
@@ -32,6 +39,15 @@ def nearest_e8_point(points: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
+def _closest_roots(offsets: np.ndarray, count: int) -> np.ndarray:
+    """By rank and point, the ``count`` roots that lead to the cells nearest to a point's offset within its own."""
+    closeness, closest = offsets @ ROOTS.T, np.empty((count, len(offsets)), int)
+    for rank in range(count):
+        closest[rank] = closeness.argmax(axis=1)
+        closeness[np.arange(len(offsets)), closest[rank]] = -np.inf
+    return closest
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     """Round to 20 binary places. Products and sums are then exact, so every task puts a vector into the same cell."""
     return np.rint(values * 2.0**20) / 2.0**20
@@ -43,8 +59,8 @@ class LatticeHash:
 
     In each copy, ``probes`` neighbouring cells are visited too, the closest first. ``width`` is the lattice's unit as
     a multiple of the largest distance to be found. With the defaults, a pair at that distance meets in three tables
-    of ten and so in 98 % of all cases, and two unrelated vectors meet in about two tables of a million. For a larger
-    corpus, one more lattice divides that by a hundred and takes 1.7 times the tables.
+    of ten and so in 98 % of all cases, and two unrelated vectors meet in about two tables of a million. That is too
+    often for a very large corpus, or for one whose vectors share a direction, which is what ``sized_for`` is for.
     """
 
     tables: int = 12
@@ -72,9 +88,31 @@ class LatticeHash:
         projected = (_on_grid(units) @ projection + shift).reshape(-1, 8)
         nearest = nearest_e8_point(projected)
         keys = [(keyed(nearest).sum(axis=2) + dimensions[:, None] * salts)[:, :, None]]
-        closeness = (projected - nearest) @ ROOTS.T
-        for _ in range(self.probes):
-            closest = closeness.argmax(axis=1)
-            closeness[np.arange(len(closest)), closest] = -np.inf
-            keys.append(keys[0] + keyed(ROOTS[closest]))
+        offsets = np.array_split(projected - nearest, 1 + len(nearest) // _PIECE_POINTS)
+        closest = np.concatenate([_closest_roots(piece, self.probes) for piece in offsets], axis=1)
+        keys += [keys[0] + keyed(ROOTS[roots]) for roots in closest]
         return np.concatenate(keys, axis=2)
+
+    def sized_for(self, sample: np.ndarray, n_vectors: int, distance: float, block_rows: int) -> LatticeHash:
+        """This hash, or a finer one with the same recall, whichever makes the least work for such a corpus.
+
+        A finer hash has more entries per vector but fewer strangers in each cell, for whose sake whole vectors travel.
+        How often the far pairs of the unit vectors in ``sample`` meet in single lattices tells how often they would in
+        several at once. The work per vector then grows as a small power of the corpus and not in proportion to it.
+        """
+        trial = replace(self, tables=_TRIAL_LATTICES, lattices=1).cells(sample, np.zeros(len(sample), int), distance)
+        ones, others = np.nonzero(np.triu(2 - 2 * sample @ sample.T > distance**2))
+        shared = (trial[:, None, :, 0] == trial[None, :, :, 0]).sum(axis=2)[ones, others]
+        shares = np.bincount(shared, minlength=1) / max(len(shared), 1)
+        # What it costs to send one vector to a tile and compare it there, in entries of the index.
+        journey = 4 + sample.shape[1] / 10
+
+        def work(index: LatticeHash) -> float:
+            ways = sum(share * comb(count, index.lattices) for count, share in enumerate(shares))
+            # Probes bring about as many strangers into a cell as are at home there.
+            strangers = 2 * n_vectors * ways / comb(_TRIAL_LATTICES, index.lattices)
+            return index.tables * index.cells_per_table * (1 + journey * (strangers / block_rows - expm1(-strangers)))
+
+        steps = range(_MOST_FURTHER_LATTICES + 1)
+        finer = (replace(self, lattices=self.lattices + n, tables=round(self.tables * _TABLE_GROWTH**n)) for n in steps)
+        return min(finer, key=work)

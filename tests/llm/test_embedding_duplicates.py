@@ -64,6 +64,19 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark, dimens
     assert not any(links[n] for n in range(500, 600))
 
 
+def test_the_index_grows_finer_with_a_crowded_corpus_and_keeps_its_recall():
+    chance, distance = np.random.default_rng(4), np.sqrt(2 - 2 * 0.95)
+    scattered = units(chance.normal(size=(400, 64)))
+    leaning = at_cosine(chance, np.repeat(scattered[:1], 400, axis=0), np.sqrt(0.7))
+    assert LatticeHash().sized_for(scattered, 50_000, distance, 256) == LatticeHash()
+    indexes = [LatticeHash().sized_for(leaning, count, distance, 256) for count in (10**5, 10**7, 10**10)]
+    assert indexes[0].lattices < indexes[1].lattices < indexes[2].lattices
+    pairs = leaning, at_cosine(chance, leaning, 0.95)
+    for index in indexes:
+        one, other = (index.cells(side, np.full(400, 64), distance) for side in pairs)
+        assert ((one[:, :, :1] == other) | (one == other[:, :, :1])).any(axis=(1, 2)).mean() >= 0.95
+
+
 def test_a_crowd_of_near_copies_needs_no_tile(spark):
     chance = np.random.default_rng(3)
     crowd = at_cosine(chance, np.repeat(units(chance.normal(size=(1, 32))), 3000, axis=0), 0.993)
