@@ -1,8 +1,8 @@
 """Repairing chat transcripts to the shape that chat templates expect, with the cheapest edits.
 
 A sound conversation is empty, or an optional system turn followed by pairs of a user and an assistant turn. A role is
-known by its first letter. Each row is Kept, given another Role or Deleted, and empty turns may be Inserted; the initials
-of these edits are the *audit*. Rows times the states of that grammar form a lattice, which ``cheapest_path`` searches.
+known by its first letter. Each row is Kept, given another Role or Deleted, and empty turns may be Inserted; the
+initials of these edits are the *audit*. Rows times the states of that grammar form a lattice for ``cheapest_path``.
 
 Conversations are repaired in *pieces* of bounded size, after one shuffle. Nearly all are a single piece. A longer one
 is first range-sorted and cut, each piece is priced from every state to every other, and the same search over those
@@ -52,7 +52,7 @@ def repair_conversations(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> Data
     """Repair ``(conv_id, turn, role, text)`` rows. Gives one row for each piece of at most ``piece_rows`` of them.
 
     A row has ``conv_id``, an ascending ``piece`` number, whether that is the ``whole`` conversation, the ``COUNTS``,
-    the ``audit``, and the ``repaired`` turns as ``(role, text)``. ``repair_report`` and ``repaired_turns`` go on from it.
+    the ``audit``, and the ``repaired`` turns as ``(role, text)``. ``repair_report`` and ``repaired_turns`` take these.
 
     Rows go by turn, nulls first, and ties by role and text. A row's first fault counts: it is blank, a duplicate of an
     earlier role and text, or truncated, that is, not ended by ``.``, ``!`` or ``?``. The first two must be deleted.
@@ -189,7 +189,7 @@ def _cut(rows: DataFrame, piece_rows: int) -> DataFrame:
 
 
 def _with_border_states(rows: DataFrame) -> DataFrame:
-    """Add ``border``: the states in which the cheapest repair enters and leaves the row's piece, and what precedes it."""
+    """Add ``border``: the states in which the best repair enters and leaves the row's piece, and what precedes it."""
     summary = record(routes=ArrayType(ArrayType(LONG)), last_turn=LONG, last_initial=STRING)
     border = record(first_state=INT, last_state=INT, turn_before=LONG, initial_before=STRING)
     priced = _per_group(rows, _PIECE, _ORDER, _price, summary)

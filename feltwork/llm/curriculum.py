@@ -12,14 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feltwork.llm.columns import let, put_back, set_aside
+from feltwork.operators.joins import lookup_join
 from feltwork.operators.ordered import Sequences
 from feltwork.sources.scratch import materialize
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
+# Enough for the names of about a million files.
+_FILE_LIST_BYTES = 256 << 20
 _EXACT = "decimal(38,12)"
 
 
@@ -38,7 +42,10 @@ class Mix:
 
 
 def cycle_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
-    """``(source, schedule)`` that deals ``schedules`` in turn to the sources, in code point order with null last."""
+    """``(source, schedule)`` that deals ``schedules`` in turn to the sources, in code point order with null last.
+
+    Each source has one row however many documents it has, texts and other columns play no part, and no rows give none.
+    """
     sources = set_aside(docs, "source").select("source").distinct()
     ordering = Sequences(["corpus"], ["unnamed", "source"])
     sliced = ordering.cut(sources.withColumns({"corpus": F.lit(0), "unnamed": F.col("source").isNull()}))
@@ -93,11 +100,38 @@ def training_order(scheduled: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows of ``docs`` with just their own columns, as often and in the order that the curriculum takes them."""
+    """The rows of ``docs`` with just their own columns, as often and in the order that the curriculum takes them.
+
+    Odd rows fare as in ``schedule_documents``, and every column passes through whatever its name. Once the result is
+    stored, ``with_stored_positions`` gives the order back.
+    """
     rows = set_aside(docs, "doc_id", "text", "source")
     return put_back(training_order(schedule_documents(rows, schedules, mix)), docs.columns)
 
 
+def with_stored_positions(docs: DataFrame) -> DataFrame:
+    """Rows that were sorted and then stored, with ``position``: their place in that order, counted from 0.
+
+    Spark reads files in any order, so rows that come straight from Parquet go by their file's number and their place
+    in it. Any others go by partition. Every row gives one row whatever it holds, and no rows give no rows. Other
+    columns pass through unless one is named ``position``. No text is shuffled.
+    """
+    rows = set_aside(docs)
+    try:
+        rows = rows.withColumns({"file": F.col("_metadata.file_path"), "place": F.col("_metadata.row_index")})
+        number = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    except AnalysisException:
+        place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        rows, number = materialize(rows.withColumns({"file": F.spark_partition_id(), "place": place})), F.col("file")
+    files = rows.groupBy("file").agg((F.max("place") + 1).alias("n_rows"))
+    ordering = Sequences(["corpus"], ["number", "file"])
+    sliced = ordering.cut(files.withColumns({"corpus": F.lit(0), "number": number}))
+    ends = materialize(ordering.running_sum(sliced, {"end": F.col("n_rows")}).select("file", "n_rows", "end"))
+    placed = lookup_join(rows, ends, ["file"], max_bytes=_FILE_LIST_BYTES)
+    position = F.col("end") - F.col("n_rows") + F.col("place")
+    return put_back(placed.withColumn("position", position), docs.columns, "position")
+
+
 def _so_far(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -1,7 +1,7 @@
 """Cutting HTML into blocks of visible text, each with its root-to-leaf tag path.
 
-Pages in a crawl are seldom well formed. As in a browser, end tags may be missing or stray, and markup inside scripts and
-comments is not markup. The scan is linear in the page, however deep or broken it is.
+Pages in a crawl are seldom well formed. As in a browser, end tags may be missing or stray, and markup inside scripts
+and comments is not markup. The scan is linear in the page, however deep or broken it is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from html import unescape
 from typing import NamedTuple
 
 # Elements that group blocks, those that are blocks, and those whose content is never part of the running text.
-CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main nav section td".split())
+CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main nav section td".split()
+)
 _BLOCKS = CONTAINERS | set(
     """address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li menu ol p pre summary
     table tbody tfoot th thead tr ul""".split()

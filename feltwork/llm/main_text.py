@@ -46,7 +46,7 @@ class Selection:
     """A path is content if its score is at least ``threshold`` times the best of its page.
 
     A region passes the share ``inward`` of its figures to each region inside it, and ``outward`` to the one around it.
-    An ``article``, a ``main`` element and the place of the headline each make a region count ``emphasis`` times as much.
+    An ``article``, a ``main`` element and the headline each make a region count ``emphasis`` times as much.
     """
 
     threshold: float = 0.45

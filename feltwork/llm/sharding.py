@@ -33,9 +33,9 @@ class _Page(NamedTuple):
     overflows: bool
 
 
-def shard_hash() -> Column:
+def shard_hash(*more: str) -> Column:
     """The ``HASH_BITS`` bits that place a row. The id is part of them, so copies of a text spread like other rows."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text", *more), 64 - HASH_BITS)
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -49,30 +49,36 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return put_back(_assign(docs, max_bytes)[0], docs.columns, *_ADDED)
 
 
-def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``assign_shards`` with each shard's rows together, in as many partitions as the corpus needs.
+def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, ordered: bool = False) -> DataFrame:
+    """``assign_shards``, odd rows included, with each shard's rows together, in as many partitions as the corpus needs.
 
     A partition is a hash prefix of about one shard's bytes, whatever the session's number of shuffle partitions is.
+    If ``ordered``, a row's ``position`` is part of its hash and each shard is sorted by it. Every shard is then an even
+    sample of the whole order, and the repeats of a document fall into different ones.
     """
-    rows, bits = _assign(docs, max_bytes)
+    order = ["position"] if ordered else []
+    rows, bits = _assign(docs, max_bytes, *order)
     prefix = F.conv(F.rpad(F.translate("shard", "h", "0"), bits + 1, "0"), 2, 10).cast("int")
     place = F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(prefix)
-    return put_back(rows.repartitionById(1 << bits, place).sortWithinPartitions("shard"), docs.columns, *_ADDED)
+    return put_back(rows.repartitionById(1 << bits, place).sortWithinPartitions("shard", *order), docs.columns, *_ADDED)
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Store ``docs`` in the new ``folder`` as one Parquet file per shard, and return the stored rows."""
+    """Store ``docs`` in the new ``folder`` as one Parquet file per shard, and return the stored rows.
+
+    Odd rows and columns fare as in ``assign_shards``, and no rows leave a folder without shards.
+    """
     gathered = gather_shards(docs, max_bytes)
     gathered.write.parquet(folder, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(gathered.schema).parquet(folder)
 
 
-def _assign(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+def _assign(docs: DataFrame, max_bytes: int, *hashed: str) -> tuple[DataFrame, int]:
     """The rows, set aside, with their shards, and the depth at which evenly spread bytes would fit."""
     if max_bytes <= 0:
         raise ValueError("a shard must be allowed at least one byte")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = set_aside(docs, "doc_id", "text").withColumns({"hash": shard_hash(), "n_bytes": n_bytes})
+    rows = set_aside(docs, "doc_id", "text", *hashed).withColumns({"hash": shard_hash(*hashed), "n_bytes": n_bytes})
     pages = _directory(materialize(rows.select("hash", "n_bytes")), max_bytes)
     for page in pages:
         entries = page.entries.select("slot", F.col("entry").alias(f"entry_{page.depth}"))

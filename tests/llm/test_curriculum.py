@@ -1,11 +1,22 @@
 """Targets worked out by hand, and the order of training against the schedules' integrals."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feltwork.llm import queries
-from feltwork.llm.curriculum import Mix, cycle_schedules, mix_documents, schedule_documents, training_order
+from feltwork.llm.curriculum import (
+    Mix,
+    cycle_schedules,
+    mix_documents,
+    schedule_documents,
+    training_order,
+    with_stored_positions,
+)
+from feltwork.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, with_extras
 
@@ -43,6 +54,37 @@ def test_words_fall_due_as_the_schedules_say_under_any_partitioning(spark):
     assert again.collect() == ordered
 
 
+def test_positions_equal_walking_each_queue_along_a_finely_summed_schedule(spark):
+    chance, schedules = random.Random(3), {"a": [1, 5], "b": [4, 0.5, 2], "c": [1, 1]}
+    rows = [(n, "w " * chance.randint(1, 40), None, chance.choice("abbbbcccccccc")) for n in range(200)]
+    docs = documents(spark, rows).withColumn("ticket", F.xxhash64("doc_id", "text", F.lit(0)))
+    scheduled = schedule_documents(docs, cycle_schedules(docs, list(schedules.values()))).orderBy("ticket").collect()
+    sizes = {name: sum(len(text.split()) for _, text, _, source in rows if source == name) for name in schedules}
+    moments = np.linspace(0, 1, 200_001)
+    curves = {name: np.interp(moments, np.linspace(0, 1, len(knots)), knots) for name, knots in schedules.items()}
+    weights, targets = {name: curve.mean() for name, curve in curves.items()}, Counter()
+    for _ in range(sum(sizes.values())):
+        unfilled = (name for name in schedules if targets[name] < 3 * sizes[name])
+        targets[min(unfilled, key=lambda name: (targets[name] + 0.5) / weights[name])] += 1
+    for name, curve in curves.items():
+        queue = [row for row in scheduled if row.source == name]
+        due, spent, positions = curve.cumsum() / curve.sum() * queue[0].target, 0, defaultdict(list)
+        assert abs(queue[0].target - targets[name]) <= 1
+        for row in queue * 3:
+            if spent + row.size / 2 < row.target:
+                positions[row.doc_id].append(moments[np.searchsorted(due, spent + row.size / 2)])
+            spent += row.size
+        assert all(row.positions == pytest.approx(positions[row.doc_id], abs=1e-4) for row in queue)
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_the_order_of_sorted_rows_comes_back_as_positions(spark, many_slices, stored):
+    rows = [(n, "w" * n or None) for n in range(300)]
+    docs = with_extras(documents(spark, rows), "file", "Position").orderBy("doc_id")
+    numbered = with_stored_positions(materialize(docs, file_rows=25) if stored else docs)
+    assert_rows(numbered.select("doc_id", "file", "position"), [(n, "file", n) for n in range(300)])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "a"), (2, " \t\n", None, "a"), (None, "x\xa0y z", None, "a"), (None, "x\xa0y z", None, "a")]
     rows += [(3, "w " * 300_000, None, "a"), (4, "", None, "empty"), (5, "unlisted", None, "other")]

@@ -1,22 +1,33 @@
-"""The pipeline on planted cases and with lost shuffle files, and every corpus query on empty tables."""
+"""The pipeline on planted cases and with lost shuffle files, and every corpus query on empty and odd tables."""
 
 import random
+from collections import Counter
+from functools import partial
+from itertools import groupby
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from feltwork.llm import queries
 from feltwork.llm.__main__ import main
+from feltwork.llm.sharding import gather_shards
 from feltwork.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpora import SYLLABLES, benchmark, documents, prose, with_extras
 from tests.llm.losses import losing_shuffle_files
 
+TABLES = ("documents", "benchmark", "embeddings", "conversations", "pages")
+
+pytestmark = pytest.mark.filterwarnings("ignore:anyone can undo")
+
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty corpus")
-    for name in ("documents", "benchmark", "embeddings", "conversations", "pages"):
+    for name in TABLES:
         queries.read_input(spark, small_dir, name).limit(0).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
@@ -26,6 +37,26 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.fixture(scope="module")
+def odd_dir(small_dir, tmp_path_factory) -> str:
+    """A few rows of each table, some of them twice, and one more with a null in each column."""
+    folder = tmp_path_factory.mktemp("odd corpus")
+    for name in TABLES:
+        given = pq.read_table(f"{small_dir}/{name}.parquet")[:30]
+        rows = given.to_pylist()
+        rows += rows[:3] + [{**row, column: None} for row, column in zip(rows[3:], given.column_names)]
+        pq.write_table(pa.Table.from_pylist(rows, given.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", queries.QUERIES, ids=lambda query: query.__name__)
+def test_odd_rows_cost_no_other_row_its_result(spark, odd_dir, query):
+    result = query(spark, odd_dir)
+    key, tables = result.columns[0], [pq.read_table(f"{odd_dir}/{name}.parquet") for name in TABLES]
+    given = next(table[key].to_pylist() for table in tables if key in table.column_names)
+    assert {row[0] for row in result.collect()} | {None} == set(given)
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     with_extras(documents(spark, [(1, "text")]), "shard_bytes").write.parquet(str(tmp_path / "documents.parquet"))
     main(["hash_shards", str(tmp_path), str(tmp_path / "result")])
@@ -38,9 +69,10 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
         (n, prose(chance, 100, lang), lang, "rare" if n < 4 else None) for n, lang in enumerate(list(SYLLABLES) * 20)
     ]
     question = prose(chance, 20)
+    very_long = [(121, f"{question} " * 10_000)]
     unreadable = [(100, None), (101, ""), (102, "1234 ?!")]
     copies = [clean[5], (110, clean[6][1]), (111, clean[7][1] + " more")]
-    leaks = [(120, f"{prose(chance, 100)} {question}")]
+    leaks = [(120, f"{prose(chance, 100)} {question}"), *very_long]
     benchmark(spark, [(1, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = with_extras(
         documents(spark, clean + unreadable + copies + leaks), "score", "digest", "size", "position", "hash"
@@ -55,7 +87,22 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert kept[:3] == [sorted(row[0] for row in rows) for rows in (clean + copies + leaks, clean + leaks, clean)]
     assert kept[3][:12] == sorted([0, 1, 2, 3] * 3) and len(kept[3]) == 80 and len(set(kept[3])) == 72
     assert kept[4] == kept[3]
-    assert docs.dtypes == [*columns, ("shard", "string"), ("depth", "int"), ("n_bytes", "bigint")]
+    added = [("position", "bigint"), ("shard", "string"), ("depth", "int"), ("n_bytes", "bigint")]
+    assert docs.dtypes == [*(column for column in columns if column[0] != "position"), *added]
+
+
+def test_every_shard_shows_the_changing_shares_of_the_sources(spark, many_slices):
+    docs = documents(spark, [(n, "word", None, "abc"[n % 3]) for n in range(9000)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    with mock.patch("corpus_pipeline.gather_shards", partial(gather_shards, max_bytes=10_000)):
+        rows = corpus_pipeline.cut_into_shards(spark, materialize(mixed), "").collect()
+    assert [row[:4] for row in sorted(rows, key=lambda row: row.position)] == mixed.collect()
+    shards = [list(shard) for _, shard in groupby(rows, lambda row: row.shard)]
+    assert len(shards) == 4
+    for shard in shards:
+        early, late = (Counter(row.source for row in part) for part in (shard[:300], shard[-300:]))
+        assert shard == sorted(shard, key=lambda row: row.position)
+        assert early["c"] < 2.5 * early["a"] and late["c"] > 3 * late["a"]
 
 
 def test_losing_shuffle_files_on_the_way_changes_no_row(spark, small_dir):
