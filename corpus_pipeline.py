@@ -1,15 +1,15 @@
 """From raw documents to training shards: identify the language, drop copies and benchmark text, mix, and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and all but the last return
-the columns that they were given. A stage handles nulls, empty and very long texts, repeated rows and extra columns as
-the docstring of its operator says, and an empty table passes through them all.
+the columns that they were given, whatever their names. Every stage reads texts of any length whole, and an empty table
+passes through them all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltwork.llm.curriculum import cycle_schedules, mix_documents
+from feltwork.llm.curriculum import cycle_schedules, mix_documents, with_stored_positions
 from feltwork.llm.decontamination import drop_contaminated
 from feltwork.llm.language import drop_unidentified, train_language_model, training_rows
 from feltwork.llm.near_duplicates import drop_near_duplicates
@@ -19,28 +19,43 @@ from feltwork.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or that no learned language is more likely than not to be."""
+    """Drop the texts that are null or have no letter, or that no learned language is more likely than not to be.
+
+    Repeated rows teach the model once, and are kept or dropped together.
+    """
     return drop_unidentified(docs, train_language_model(training_rows(docs)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each class of exact and near copies."""
+    """Keep the document with the smallest id from each class of exact and near copies.
+
+    Of repeated rows one stays. A null text is like no other, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the folder's ``benchmark``."""
+    """Drop the documents of which a twentieth or more comes from the folder's ``benchmark``.
+
+    A null or empty text is clean, and repeated rows are kept or dropped together.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until every source has its target, in the order of the curriculum."""
+    """Leave out and repeat documents until every source has its target, in the order of the curriculum.
+
+    Null is a source like any other, a text without words is not taken, and repeated rows are documents of their own.
+    """
     return mix_documents(docs, cycle_schedules(docs, SCHEDULES))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard``, ``depth`` and ``n_bytes``, and bring the rows of each shard together."""
-    return gather_shards(docs)
+    """Add each row's ``position`` in the curriculum, its ``shard``, ``depth`` and ``n_bytes``, and sort each shard.
+
+    Merging the shards by position gives the order of training. Every row stays, and a null text weighs nothing.
+    """
+    return gather_shards(with_stored_positions(docs), ordered=True)
 
 
 STAGES = [
