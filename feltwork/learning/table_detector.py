@@ -1,8 +1,8 @@
 """Teaching a general detector to find card tables, from labelled frames and the boxes that people drew in some.
 
 The detector stays as it is and proposes boxes. A learned head looks at each box and decides which of them is the
-table, whatever class the detector gave it. In a frame with a drawn box, the table is the proposal that overlaps it best.
-Every box of another frame that is labelled as showing no table is a counter-example.
+table, whatever class the detector gave it. In a frame with a drawn box, the table is the proposal that overlaps it
+best. Every box of another frame that is labelled as showing no table is a counter-example.
 
 A box can be stretched by something else of its colour, so each also gets a *core*, the block that its main colour
 fills densely. The drawn boxes teach how far each corner should move from the box towards that core.

@@ -94,7 +94,10 @@ def summarize_frames(prepared: DataFrame) -> DataFrame:
 
 
 def search_frames(
-    frames: Iterator[Record], detector: Detector, decode: Callable[[Record], np.ndarray], batch_frames: int = BATCH_FRAMES
+    frames: Iterator[Record],
+    detector: Detector,
+    decode: Callable[[Record], np.ndarray],
+    batch_frames: int = BATCH_FRAMES,
 ) -> Iterator[tuple[Record, np.ndarray, list[Box]]]:
     """Inside a task: each frame with its picture and boxes, from a detector that is loaded once and fed in batches."""
     detect = detector()

@@ -27,7 +27,7 @@ class Assistant:
     A client that takes batches gets up to ``batch_calls`` calls at once. ``tasks`` times ``threads`` is the most calls
     or batches in flight; ``tasks`` defaults to the cluster's cores. Jobs store their answers after about every
     ``calls_per_write`` calls, which is the most that a stop can cost. ``context`` names further columns that the client
-    needs to see. Stored answers belong to one ``model_id``; set it for models that ``model_identity`` cannot tell apart.
+    needs to see. Stored answers belong to one ``model_id``; set it where ``model_identity`` cannot tell two apart.
     """
 
     model: ChatModel

@@ -24,7 +24,7 @@ _SITUATION = "cards %s; board %s; pot %s; stack %s; to call %s"
 def review_hands(
     logs: DataFrame, assistant: Assistant, profile_dir: str, table_dir: str, template: str = templates.REVIEW
 ) -> DataFrame:
-    """Replace ``reviewed_moves``: each of the ``answered_moves`` with the model's ``advice``, and whether it ``agrees``.
+    """Replace ``reviewed_moves``: the ``answered_moves`` with the model's ``advice``, and whether it ``agrees``.
 
     The prompt gives the real table and the opponent's stored record in their position. The model agrees if its last
     word is the move that was made, in any case and before any closing punctuation. A failed call has an ``error``

@@ -1,8 +1,8 @@
 """Plain Parquet at a fixed path, for tools that know nothing of this library.
 
 Spark's overwrite mode would first delete whatever is at the path. Here Spark writes a hidden draft beside it, where its
-committer keeps failed and doubled tasks apart, and only a complete draft takes the path, by a rename. The export that it
-replaces is kept whole in ``_superseded`` next to it, for readers to fall back on and for a retention job to remove.
+committer keeps failed and doubled tasks apart, and only a complete draft takes the path, by a rename. The export that
+it replaces is kept whole in ``_superseded`` next to it, for readers to fall back on and for a retention job to remove.
 
 Between the two renames the path is absent, and a stop just then is mended by a rerun. An object store renames by
 copying, so readers of one should wait for the job.

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-# On a local or mounted disk Hadoop keeps a checksum file beside each file, and cannot spell its name if that has a colon.
+# On a local or mounted disk Hadoop keeps a checksum file beside each file, and fails on a name with a colon.
 # These options do without such files, also behind a mount table. Other stores are not affected.
 WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

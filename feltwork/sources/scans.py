@@ -26,7 +26,7 @@ from feltwork.sources.tables import empty_table, small_table
 
 FILE_CONTENTS = schemas.record(schemas.LOG_MANIFEST, content=schemas.BINARY)
 
-# About this many bytes make one task. Spark's own price for opening a file, 4 MB, would make small logs into tiny tasks.
+# About this many bytes make one task. Spark's own price for opening a file, 4 MB, would give small logs tiny tasks.
 _TASK_BYTES, _OPEN_COST_BYTES = 64 << 20, 64 << 10
 _OPENED_AS = schemas.record(schemas.LOG_MANIFEST, opened_as=schemas.STRING)
 # A name like ``logs[1]`` is no pattern, and a folder like ``year=2024`` is no partition.
@@ -74,9 +74,9 @@ class FolderReader:
         return as_listed(files, F.octet_length("content") == F.col("length"), "content", self.on_change)
 
     def records(self, page: Sequence[ListedFile], delimiter: str) -> DataFrame | None:
-        """The raw ``text`` between delimiters, with the ``start`` of its block and its ``order`` there; None for no files.
+        """The raw ``text`` between delimiters, with the ``start`` of its block and its ``order`` there.
 
-        Spark cuts each file into blocks, and a task reads the records that begin in its own.
+        Spark cuts each file into blocks, and a task reads the records that begin in its own. No files give None.
         """
         columns = [
             F.col("_metadata.file_name").alias("opened_as"),

@@ -198,8 +198,9 @@ class Table:
                 continue
             first = 0 if kind == "full" else number if kind in _DELIVERED else int(label)
             writes.append(_Write(number, first, kind, label if kind in _DELIVERED else None, folder))
-            if not settled and kind not in _DELIVERED and (note := paths.read_note(self.spark, f"{folder}/{_MEMO_FILE}")):
-                memo = _Memo(**json.loads(note))
+            if not settled and kind not in _DELIVERED:
+                note = paths.read_note(self.spark, f"{folder}/{_MEMO_FILE}")
+                memo = _Memo(**json.loads(note)) if note else memo
             settled = settled or bool(memo.number) or (kind == "full" and not replaced_too)
         if _plain_parts(names):
             writes.append(_Write(0, 0, "full", None, self.path))

@@ -75,7 +75,8 @@ class GrowingLogs(FolderSource):
         closed = F.col("closed") & (found == F.col("length"))
         # Read as Latin-1, every byte is one character, so lengths are in bytes and half a character does no harm.
         finished = F.length(finished_part(F.decode(F.substr(content, start + 1), "ISO-8859-1")))
-        files = files.withColumns({"closed": closed, "intact": (start == 0) | (digest(start) == F.col("progress.digest"))})
+        intact = (start == 0) | (digest(start) == F.col("progress.digest"))
+        files = files.withColumns({"closed": closed, "intact": intact})
         files = files.withColumn("end", F.when(~F.col("intact"), start).when(closed, found).otherwise(start + finished))
         pieces = files.withColumns(
             {
