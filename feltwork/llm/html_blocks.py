@@ -29,7 +29,8 @@ _RAW_ENDS = {
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody", "caption"}}
-_LEAVES = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LEAVES = _HEADINGS | {"p"}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)([^>=]*(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*)*)>?"""
@@ -115,7 +116,8 @@ class _Reader:
         elif tag == "br":
             self.add_text(" ")
         elif tag == "a":
-            self.in_link = "href" in attributes
+            to_itself = self.stack[-1].tag in _HEADINGS and attributes.get("href", "").startswith("#")
+            self.in_link = "href" in attributes and not to_itself
         if tag not in _VOID and (tag in _BLOCKS or (hidden and not written.endswith("/"))):
             above = self.stack[-1]
             path = self._step(above.path, tag, attributes) if tag in _BLOCKS else above.path
@@ -136,10 +138,12 @@ class _Reader:
             self.close(above)
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        # The id of a heading or paragraph is made from its words, and says nothing about its part in the page.
-        telling = ("class", "role") if tag in _LEAVES else ("class", "id", "role")
-        words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in telling)) if attributes else ()
-        names = frozenset(map(str.lower, words))
+        # The id of a heading, or a long one, is made from the words of a title and says nothing of a part in the page.
+        id_words = _NAME_WORD.findall(attributes.get("id", "")) if tag not in _LEAVES else []
+        words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('role', '')}") if attributes else []
+        is_slug = len(id_words) > (2 if tag == "section" else 3)
+        names = frozenset(map(str.lower, words if is_slug else words + id_words))
+        tag = "main" if attributes.get("role") == "main" else tag
         step = tag, names, attributes.get("class")
         if step not in parent.children:
             parent.children[step] = TagPath(parent, tag, names)

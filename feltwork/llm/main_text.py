@@ -111,7 +111,7 @@ def _regions(
 ) -> tuple[dict[TagPath, TagPath], dict[TagPath, float]]:
     """The region of every path outside the furniture, and the weight of each region, parents first.
 
-    A region is the path of a grouping element. An article is one region, whatever groups its blocks inside.
+    A region is the path of a grouping element. An article is one region, and sections do not divide any.
     """
     root = paths[0]
     below, frames = _text_below(paths, plain)
@@ -120,7 +120,8 @@ def _regions(
         outer = regions[path.parent]
         if path not in frames and _is_furniture(path, outer):
             continue
-        opens = path.tag in CONTAINERS and outer.tag != "article" and (path.tag != "section" or outer is root)
+        is_section = outer is not root and "section" in (path.tag, *path.names)
+        opens = path.tag in CONTAINERS and outer.tag != "article" and not is_section
         regions[path] = path if opens else outer
         if opens:
             weights[path] = weights[outer] * (emphasis if path.tag in ("article", "main") else 1)
@@ -134,7 +135,8 @@ def _regions(
 
 def _is_furniture(path: TagPath, outer: TagPath) -> bool:
     """The header of an article holds its headline, whereas an article inside another is a comment on it."""
-    allowed = _HEADERS if outer.tag in ("article", "main") or path.names & _ARTICLE_NAMES else set()
+    of_article = outer.tag in ("article", "main", "section") or (path.names | outer.names) & _ARTICLE_NAMES
+    allowed = _HEADERS if of_article else set()
     marked = path.tag in FURNITURE_TAGS - allowed or bool(path.names & FURNITURE_NAMES - allowed)
     return marked or path.tag == "form" or path.tag == outer.tag == "article"
 
