@@ -22,7 +22,7 @@ from feltwork.queries import hands, maintenance, players, predictions, screens
 from feltwork.queries import profiles as profile_queries
 from feltwork.session import build_session
 from feltwork.sources import catalog, folders, paths
-from feltwork.sources.tables import small_table, write_table
+from feltwork.sources.tables import small_table, superseded_folders, write_table
 from feltwork.streaming import logs as log_streams
 from feltwork.streaming import tracking as live
 from feltwork.streaming.growing import idle_for
@@ -90,7 +90,7 @@ def _profiles(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _logs_to_profiles(spark: SparkSession, options: Namespace) -> DataFrame:
     """Refresh the action log and build both player profiles."""
-    return profiles.logs_to_profiles(spark, options.log_dir, options.table_dir, options.strict)
+    return profiles.logs_to_profiles(spark, options.log_dir, options.table_dir, options.strict, options.export_dir)
 
 
 def _preview(spark: SparkSession, options: Namespace) -> None:
@@ -111,6 +111,12 @@ def _export(spark: SparkSession, options: Namespace) -> DataFrame:
     return profiles.export_plain_tables(spark, options.table_dir, options.export_dir).orderBy("name", "column_no")
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that no table needs any more, a line each, for a retention job to remove."""
+    for folder in superseded_folders(spark, options.table_dir):
+        print(folder)
+
+
 def _assistant(options: Namespace) -> Assistant:
     model = DigestModel() if options.dry_run else HostedModel(options.url, options.key_variable)
     return Assistant(model, options.model_name, tasks=options.tasks, threads=options.threads)
@@ -248,6 +254,10 @@ def _export_options(parser: ArgumentParser) -> None:
     parser.add_argument("export_dir", help="the folder that other tools read")
 
 
+def _also_export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--export-dir", help="also publish all three tables there as plain Parquet")
+
+
 def _every_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up once")
 
@@ -321,10 +331,11 @@ _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "watch": (_watch, _logs_options, _tables_options, _watch_options, _every_options),
     "follow": (_follow, _logs_options, _tables_options, _follow_options, _every_options),
     "profiles": (_profiles, _tables_options),
-    "logs-to-profiles": (_logs_to_profiles, _logs_options, _tables_options, _strict_options),
+    "logs-to-profiles": (_logs_to_profiles, _logs_options, _tables_options, _strict_options, _also_export_options),
     "preview": (_preview, _tables_options),
     "compact": (_compact, _tables_options),
     "export": (_export, _tables_options, _export_options),
+    "superseded": (_superseded, _tables_options),
     "advise": (_advise, _pictures_options, _tables_options, _coach_options),
     "advise-play": (_advise_play, _tables_options, _play_options, _coach_options),
     "coach": (_coach, _pictures_options, _tables_options, _coach_options),

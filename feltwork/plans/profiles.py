@@ -49,16 +49,28 @@ def publish_profiles(spark: SparkSession, table_dir: str, output_dir: str | None
     )
 
 
-def logs_to_profiles(spark: SparkSession, log_dir: str, table_dir: str, strict: bool = False) -> DataFrame:
-    """Bring the action log in step with ``log_dir``, store both profiles and report all three sizes."""
+def logs_to_profiles(
+    spark: SparkSession, log_dir: str, table_dir: str, strict: bool = False, export_dir: str | None = None
+) -> DataFrame:
+    """Bring the action log in step with ``log_dir``, store both profiles and report all three sizes.
+
+    With an ``export_dir``, the three are also published there as plain Parquet.
+    """
     refresh_history(spark, log_dir, table_dir, strict)
-    return publish_profiles(spark, table_dir)
+    sizes = publish_profiles(spark, table_dir)
+    if export_dir:
+        _export(spark, table_dir, export_dir)
+    return sizes
+
+
+def _export(spark: SparkSession, table_dir: str, export_dir: str) -> dict[str, DataFrame]:
+    stored = {paths.join(export_dir, f"{name}.parquet"): spec.read(spark, table_dir) for name, spec in EXPORTS.items()}
+    return dict(zip(EXPORTS, export_together(spark, stored)))
 
 
 def export_plain_tables(spark: SparkSession, table_dir: str, export_dir: str) -> DataFrame:
     """Publish the stored log and both profiles as plain ``NAME.parquet``, and describe each column of those files."""
-    stored = {paths.join(export_dir, f"{name}.parquet"): spec.read(spark, table_dir) for name, spec in EXPORTS.items()}
-    return quality.describe_columns(dict(zip(EXPORTS, export_together(spark, stored))))
+    return quality.describe_columns(_export(spark, table_dir, export_dir))
 
 
 def preview_profiles(spark: SparkSession, table_dir: str, n: int = 5) -> dict[str, DataFrame]:

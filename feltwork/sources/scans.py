@@ -25,6 +25,8 @@ from feltwork.sources.listing import ListedFile, pages
 from feltwork.sources.tables import empty_table, small_table
 
 FILE_CONTENTS = schemas.record(schemas.LOG_MANIFEST, content=schemas.BINARY)
+# Spark cannot hold a larger value, with some room for the rest of its row.
+LARGEST_WHOLE_FILE = 2_000_000_000
 
 # About this many bytes make one task. Spark's own price for opening a file, 4 MB, would give small logs tiny tasks.
 _TASK_BYTES, _OPEN_COST_BYTES = 64 << 20, 64 << 10
@@ -37,11 +39,11 @@ _FILES_PER_MOUNT_TABLE = 256
 
 
 class OnChange(Enum):
-    """What becomes of a file that is gone, or has another length than listed, by the time it is read."""
+    """What becomes of a file that is gone, unreadable or of another length than listed by the time it is read."""
 
     FAIL = "the read fails"
     SKIP = "it gives no row"
-    READ = "it is read as it now is, if it is still there"
+    READ = "it is read as it now is, if it can be"
 
 
 def as_listed(rows: DataFrame, unchanged: Column, column: str, on_change: OnChange) -> DataFrame:
@@ -62,7 +64,8 @@ class FolderReader:
 
     def whole_files(self, page: Sequence[ListedFile]) -> DataFrame:
         """``FILE_CONTENTS``: each file as it was listed, with all its bytes."""
-        filled = [file for file in page if file.length]
+        strict = self.on_change is OnChange.FAIL
+        filled = [file for file in page if file.length and (strict or file.length <= LARGEST_WHOLE_FILE)]
         plain, hidden = ([file for file in filled if _is_hidden(file.path) == wanted] for wanted in (False, True))
         columns = [F.substring_index("path", "/", -1).alias("opened_as"), F.col("content")]
         scans = [*self._scans(plain, "binaryFile", columns, False), *self._scans(hidden, "binaryFile", columns, True)]
@@ -106,7 +109,8 @@ class FolderReader:
 
     def _load(self, files: Sequence[ListedFile], names: list[str], mounted: bool, reader: DataFrameReader) -> DataFrame:
         root = paths.qualified(self.spark, self.folder)
-        options = {**paths.WITHOUT_CHECKSUM_FILES, **_LITERALLY, "ignoreMissingFiles": self.on_change != OnChange.FAIL}
+        leniency = dict.fromkeys(("ignoreMissingFiles", "ignoreCorruptFiles"), self.on_change is not OnChange.FAIL)
+        options = paths.WITHOUT_CHECKSUM_FILES | _LITERALLY | leniency
         if mounted:
             targets = (quote(paths.join(root, file.path), safe="/:@") for file in files)
             options |= {f"fs.viewfs.mounttable.{_MOUNT_TABLE}.link./{name}": to for name, to in zip(names, targets)}

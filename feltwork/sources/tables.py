@@ -40,6 +40,9 @@ from feltwork.errors import MissingInputError
 from feltwork.schemas import BOOLEAN, INT, conform, record
 from feltwork.sources import paths
 
+# Where the streams that write to the tables of a folder keep their own state.
+CHECKPOINTS = "_checkpoints"
+
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert|fold|appends|upserts)-(.+)")
 _BATCH_LABEL = re.compile(r"stream-([0-9a-f]{8})-batch-(\d+)")
 _ONE_OFF_LABEL = re.compile(r"(?:.*~)?once-[0-9a-f]{12}")
@@ -329,3 +332,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
     return Table(rows.sparkSession, str(path), rows.schema).replace(rows, partition_by=partition_by).read()
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """``Table.superseded`` for every table in ``folder``, including those that its streams keep for themselves."""
+    parents = folder, paths.join(folder, CHECKPOINTS)
+    tables = (paths.join(parent, name) for parent in parents for name in paths.children(spark, parent))
+    return [old for path in tables for old in Table(spark, path, StructType()).superseded()]

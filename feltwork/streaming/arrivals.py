@@ -18,9 +18,9 @@ from feltwork.streaming.ledger import FolderSource, Outcome, change_of_length
 class WatchedFolder(FolderSource):
     """The files that arrive in a flat folder and end in ``suffix``, whatever their names and sizes, each taken once.
 
-    ``read`` fetches a listing's files, leaving out those that are no longer as listed. Such a file is set aside, the
-    batch goes on without it, and the next look announces it again. A file whose length changes after it was taken is
-    set aside too but not read again, since its rows are stored; ``GrowingLogs`` is the source for files like that.
+    ``read`` fetches a listing's files, leaving out those that cannot be read as they were listed. Such a file is set
+    aside, the batch goes on without it, and the next look announces it again. A file whose length changes after it was
+    taken is set aside too but not read again, since its rows are stored; ``GrowingLogs`` is for files like that.
     With ``skip_uploads``, a name that starts with ``.`` or ``_`` is taken for an upload in progress and left alone.
     """
 
@@ -56,7 +56,7 @@ class WatchedFolder(FolderSource):
             found = list_log_files(due.sparkSession, self.folder).select("path", F.col("length").alias("found_length"))
             expected = F.when(stored > 0, F.col("known_length")).otherwise(F.col("length"))
             missed = files.where(taken.isNull()).join(found, "path", "left").withColumn("expected_length", expected)
-            set_aside = missed.withColumn("reason", F.coalesce(change_of_length(), F.lit("rewritten")))
+            set_aside = missed.withColumn("reason", F.coalesce(change_of_length(), F.lit("unreadable")))
         known = files.where(taken | (stored > 0))
         known = known.withColumn("stored_bytes", F.when(taken, F.col("length")).otherwise(stored))
         return Outcome(fetched, set_aside, known)

@@ -12,7 +12,7 @@ from feltwork.operators.hands import finished_part, hand_texts
 from feltwork.schemas import BOOLEAN, INT, LOG_MANIFEST, LONG, STRING, record
 from feltwork.sources.folders import fetch_files, list_log_files
 from feltwork.sources.log_pieces import as_text
-from feltwork.sources.scans import OnChange
+from feltwork.sources.scans import LARGEST_WHOLE_FILE, OnChange
 from feltwork.sources.scratch import materialize_counted
 from feltwork.streaming.ledger import FolderSource, Outcome, change_of_length
 
@@ -36,7 +36,8 @@ class GrowingLogs(FolderSource):
 
     A file that has ``vanished`` or that ``shrank`` is set aside, as is one that was ``rewritten``, so that it no longer
     begins with the bytes that were handed on. It is taken up where it was left whenever it begins with them again.
-    To tell that, a changed file is fetched from its start and must stay under 2 GB; only its new hands are parsed.
+    To tell that, a changed file is fetched from its start, though only its new hands are parsed. One that cannot be
+    opened counts as vanished until it can, and one of over 2 GB is set aside as ``too_large``.
     """
 
     spark: SparkSession
@@ -91,17 +92,20 @@ class GrowingLogs(FolderSource):
         return as_text(pieces).select("path", "modified", "text", "first_hand_no", "round_no", read)
 
     def settle(self, due: DataFrame, fetched: DataFrame) -> Outcome:
+        unread, too_large = F.col("read").isNull(), F.col("length") > LARGEST_WHOLE_FILE
+        found = F.coalesce("read.found_length", F.when(too_large, F.col("length")))
         files = due.join(fetched.select("path", "read"), "path", "left").withColumns(
             {
-                "expected_length": F.coalesce("before.length", F.when(F.col("read").isNull(), F.col("length"))),
-                "found_length": F.col("read.found_length"),
-                "length": F.col("read.found_length"),
-                "modified": F.when(F.col("read").isNotNull(), F.col("modified")),
-                "closed": F.coalesce("read.closed", F.lit(False)),
+                "expected_length": F.coalesce("before.length", F.when(unread, F.col("length"))),
+                "found_length": found,
+                "length": found,
+                "modified": F.when(found.isNotNull(), F.col("modified")),
+                "closed": F.coalesce("read.closed", "closed"),
                 "progress": F.coalesce("read.reached", "progress"),
             }
         )
-        reason = F.coalesce(F.nullif(change_of_length(), F.lit("grew")), F.when(~F.col("read.intact"), "rewritten"))
+        unusable = F.when(unread, "too_large").when(~F.col("read.intact"), "rewritten")
+        reason = F.coalesce(F.nullif(change_of_length(), F.lit("grew")), unusable)
         judged = files.withColumns({"reason": reason, "stored_bytes": F.coalesce("progress.stored_bytes", F.lit(0))})
         files, n_faults = materialize_counted(judged, "reason")
         set_aside = files.dropna(subset="reason") if n_faults else None

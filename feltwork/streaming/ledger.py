@@ -30,7 +30,7 @@ from feltwork.schemas import BOOLEAN, LOG_MANIFEST, LONG, STRING, TIMESTAMP, rec
 from feltwork.sources import paths
 from feltwork.sources.catalog import TableSpec
 from feltwork.sources.scratch import materialize_counted, scratch_scope
-from feltwork.sources.tables import Table, new_label
+from feltwork.sources.tables import CHECKPOINTS, Table, new_label
 
 Store = Callable[[DataFrame, str], object]
 
@@ -128,7 +128,7 @@ class Ledger:
             known.upsert(outcome.known, label)
 
     def _beside_checkpoint(self, part: str) -> str:
-        return paths.join(self.table_dir, "_checkpoints", f"{self.name}_{part}")
+        return paths.join(self.table_dir, CHECKPOINTS, f"{self.name}_{part}")
 
     def _known(self, spark: SparkSession) -> Table:
         return Table(spark, self._beside_checkpoint("files"), self.source.known_schema, key=("path",))

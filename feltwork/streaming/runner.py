@@ -13,7 +13,7 @@ from feltwork.session import setting
 from feltwork.sources import folders, paths
 from feltwork.sources.scans import OnChange
 from feltwork.sources.scratch import scratch_scope
-from feltwork.sources.tables import batch_label
+from feltwork.sources.tables import CHECKPOINTS, batch_label
 from feltwork.streaming.arrivals import WatchedFolder
 from feltwork.streaming.ledger import ENTRIES, FolderSource, Ledger, Store
 
@@ -61,7 +61,7 @@ def start(source: Source, store: Store, table_dir: str, name: str, every: str |
     A batch that is replayed after a stop has the same label, so labelled writes happen once. With ``every``, such as
     ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
     """
-    checkpoint = paths.join(table_dir, "_checkpoints", name)
+    checkpoint = paths.join(table_dir, CHECKPOINTS, name)
     if isinstance(source, FolderSource):
         source, store = _through_ledger(Ledger(source, table_dir, name), store, keep_looking=bool(every))
 

@@ -147,3 +147,13 @@ def test_consumed_entries_can_be_removed(spark, raw, out):
         logs.ingest_stream(watch_logs(spark, raw), out).awaitTermination()
         shutil.rmtree(f"{out}/_checkpoints/{ACTION_LOG.name}_ledger")
     assert hand_ids(spark, out) == "12"
+
+
+def test_a_file_too_large_to_follow_is_set_aside_once(spark, raw, out):
+    append(raw / "log", folds("1"))
+    append(raw / "sparse", "")
+    os.truncate(raw / "sparse", 3 << 30)
+    for _ in range(2):
+        logs.follow_growing_logs(spark, raw, out).awaitTermination()
+    assert hand_ids(spark, out, logs.FOLLOWED_LOG) == "1"
+    assert_rows(set_aside(spark, out, logs.FOLLOWED_LOG), [("sparse", "too_large", 3 << 30, 3 << 30, 0)])

@@ -13,8 +13,10 @@ def test_from_log_files_to_statistics(spark, raw, out, capsys):
     (raw / "a.txt").write_text(PLAIN_HAND)
     play = "--hero birch --player elm --stage flop --seat BTN --play bet --situation heads-up --dry-run"
     steps = {
-        ("logs-to-profiles", str(raw), out): "|action_log|17|17|",
+        ("logs-to-profiles", str(raw), out, "--export-dir", f"{out}/at once"): "|action_log|17|17|",
         ("refresh", str(raw), out): "uptodate",
+        ("profiles", out): "|by_stage|12|15|",
+        ("superseded", out): "/by_stage/00000001-full-",
         ("preview", out): "|ash|SB|preflop|1|1|",
         ("query", "showdown_stats", out): "|birch|1|1|1|0|",
         ("advise-play", out, *play.split()): "elm:1hands,1raises,0wins",
@@ -25,7 +27,8 @@ def test_from_log_files_to_statistics(spark, raw, out, capsys):
     for arguments, expected in steps.items():
         assert main(arguments) == 0
         assert expected in capsys.readouterr().out.replace(" ", "")
-    assert spark.read.parquet(f"{out}/plain/historia.parquet").schema == schemas.ACTION_LOG
+    for folder in ("plain", "at once"):
+        assert spark.read.parquet(f"{out}/{folder}/historia.parquet").schema == schemas.ACTION_LOG
     assert FOLLOWED_LOG.read(spark, f"{out}/live").count() == 17
 
 
