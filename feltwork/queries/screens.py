@@ -52,6 +52,6 @@ def track_table_in_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each colour finds the tables that people drew, at ten demands on the overlap."""
-    recorded, drawings = SCREEN_FRAMES.read(spark, data_dir), TABLE_BOXES.read(spark, data_dir)
+    recorded, drawings = SCREEN_FRAMES.read(spark, data_dir), TABLE_BOXES.at(spark, data_dir).read_or_empty()
     detector, folder = ColourDetector(), new_folder(spark, "frames")
     return vision.store_detector_scores(recorded, drawings, detector, folder, detector.classes)
