@@ -1,5 +1,5 @@
 """Operators that turn a large text corpus into training data for language models.
 
-They read a table of documents with ``doc_id`` and ``text``, and ``lang`` or ``source`` where they say so. Nothing else
-in the library depends on this package.
+Most read a table of documents with ``doc_id`` and ``text``, and ``lang`` or ``source`` where they say so; the others
+read embeddings, web pages or chat turns. Nothing else in the library depends on this package.
 """

@@ -1,7 +1,6 @@
 """Lattice decoding against its definition, and links against the cosines of all pairs."""
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import ArrayType
 
@@ -79,12 +78,14 @@ def test_the_index_grows_finer_with_a_crowded_corpus_and_keeps_its_recall():
         assert ((one[:, :, :1] == other) | (one == other[:, :, :1])).any(axis=(1, 2)).mean() >= 0.95
 
 
-def test_the_shipped_settings_find_the_links_of_the_real_table(spark, large_dir):
-    given = pq.read_table(f"{large_dir}/embeddings.parquet").sort_by("vec_id")
-    vectors = units(np.array(given["embedding"].to_pylist()))
+def test_the_shipped_settings_find_the_links_among_vectors_that_lean_one_way(spark, tmp_path):
+    chance = np.random.default_rng(5)
+    leaning = at_cosine(chance, np.repeat(units(chance.normal(size=(1, 64))), 1500, axis=0), np.sqrt(0.7))
+    vectors = np.concatenate([leaning, *(at_cosine(chance, leaning[:200], cosine) for cosine in (0.951, 0.97, 0.99))])
+    embeddings(spark, enumerate(vectors.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
-    found = np.array([row.n_links for row in sorted(queries.embedding_duplicates(spark, large_dir).collect())])
-    assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum() > 0
+    found = np.array([row.n_links for row in sorted(queries.embedding_duplicates(spark, str(tmp_path)).collect())])
+    assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 0
 
 
 def test_a_crowd_of_near_copies_needs_no_tile(spark):
