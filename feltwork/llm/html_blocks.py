@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class like ``tag-cookies`` or ``has-sidebar`` says what an element is about or has, not what it is.
+_DESCRIBING = re.compile(r"(?<!\S)(?:category|has|no|tag)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python refuses to read a number of thousands of digits, and any of over seven is beyond Unicode anyway.
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.A)
@@ -140,7 +142,7 @@ class _Reader:
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
         # The id of a heading, or a long one, is made from the words of a title and says nothing of a part in the page.
         id_words = _NAME_WORD.findall(attributes.get("id", "")) if tag not in _LEAVES else []
-        words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('role', '')}") if attributes else []
+        words = _NAME_WORD.findall(_DESCRIBING.sub("", attributes.get("class", "")) + " " + attributes.get("role", ""))
         is_slug = len(id_words) > (2 if tag == "section" else 3)
         names = frozenset(map(str.lower, words if is_slug else words + id_words))
         tag = "main" if attributes.get("role") == "main" else tag

@@ -124,8 +124,8 @@ def _regions(
         opens = path.tag in CONTAINERS and outer.tag != "article" and not is_section
         regions[path] = path if opens else outer
         if opens:
-            weights[path] = weights[outer] * (emphasis if path.tag in ("article", "main") else 1)
-    titled = {regions[_titled_by(path, below)] for path in regions if path.tag == "h1"} - {root}
+            weights[path] = min(weights[outer] * (emphasis if path.tag in ("article", "main") else 1), emphasis**2)
+    titled = {regions[_titled_by(path, below)] for path in regions if path.tag == "h1" and plain[path]} - {root}
     for region in weights:
         if region in titled or regions.get(region.parent) in titled:
             titled.add(region)
