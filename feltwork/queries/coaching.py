@@ -143,5 +143,5 @@ def review_logged_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer to an opponent's move in ``hand_logs`` with the model's own, and whether the two agree."""
     folder, template = new_folder(spark, "advice"), read_template(spark, data_dir, "stats_advice")
     profiles.build_stages_reached(ACTION_LOG.read(spark, data_dir), folder)
-    logs, reviewer = HAND_LOGS.read(spark, data_dir), Assistant(MoveDigestModel())
-    return reviews.review_hands(logs, reviewer, folder, folder, template).drop("error")
+    logs, assistant = HAND_LOGS.read(spark, data_dir), Assistant(MoveDigestModel())
+    return reviews.review_hands(logs, assistant, folder, folder, template).drop("error")

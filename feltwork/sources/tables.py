@@ -12,10 +12,11 @@ follows the delivery and not the table. A write whose label is already among the
 Plain Parquet made by another tool, at the table's path with or without ``.parquet``, counts as the first write.
 
 Small writes are gathered with each other as they pile up, and the whole table is folded only once the changes are half
-its size. Such a folder stands for all writes from the number in its name on.
-It also gets a memo of what has been applied so far, with one high-water mark for all batches of a stream. So the older
-folders are never looked into again, and a replay is recognised even after they are gone. Nothing is ever deleted here;
-``Table.superseded`` lists what may be. A table takes one writer at a time.
+its size. Such a folder stands for all writes from the number in its name on. It also gets a memo of what has been
+applied so far, with one high-water mark for all batches of a stream. So the older folders are never looked into again,
+and a replay is recognised even after they are gone.
+
+A table takes one writer at a time. Nothing is ever deleted here; ``Table.superseded`` lists what may be.
 """
 
 from __future__ import annotations
