@@ -28,11 +28,19 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("fingerprint"))
 
 
-def join_to_few(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
-    """Left-join heavy ``rows`` to stored ``findings`` about a few of them. Only the likely matches are shuffled."""
-    flagged = flag_possible_members(rows, findings, F.xxhash64(key), "_likely")
-    joined = skew_join(flagged.where("_likely"), findings, [key], "left")
-    return joined.unionByName(flagged.where(~F.col("_likely")), allowMissingColumns=True).drop("_likely")
+def only_for_few(rows: DataFrame, few: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(rows)`` for a step that shuffles, but changes only the rows whose ``key`` is among the stored ``few``.
+
+    A bitmap picks the likely ones. All other rows stay where they are, with nulls for any column that the step adds.
+    """
+    flagged = flag_possible_members(rows, few, F.xxhash64(key), "_likely")
+    likely, others = (flagged.where(F.col("_likely") == wanted).drop("_likely") for wanted in (True, False))
+    return step(likely).unionByName(others, allowMissingColumns=True)
+
+
+def join_to_few(rows: DataFrame, findings: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or anti join of heavy ``rows`` to stored ``findings`` about a few of them."""
+    return only_for_few(rows, findings, key, lambda likely: skew_join(likely, findings, [key], how))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feltwork.llm.columns import document_key, put_back, set_aside, words
+from feltwork.llm.columns import document_key, join_to_few, put_back, set_aside, words
 from feltwork.operators.joins import flag_possible_members, lookup_join, skew_join
 from feltwork.sources.scratch import materialize, materialize_outcome
 
@@ -73,7 +73,7 @@ def drop_contaminated(
     marked = contamination(docs, benchmark, rule).where("contaminated")
     keys = marked.select(F.struct("doc_id", "fingerprint").alias("doc"))
     rows = set_aside(docs, "doc_id", "text").withColumn("doc", document_key())
-    return put_back(lookup_join(rows, keys, ["doc"], "left_anti"), docs.columns)
+    return put_back(join_to_few(rows, keys, "doc", "left_anti"), docs.columns)
 
 
 def _runs(items: Column, length: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feltwork.llm.arrays import as_lists, batch_function, lengths_of, spanning_links
 from feltwork.llm.bag_minhash import bag_minhash, band_keys, occurrences, shingle_bags
-from feltwork.llm.columns import WORD, put_back, set_aside
+from feltwork.llm.columns import WORD, only_for_few, put_back, set_aside
 from feltwork.llm.tiles import TILE, into_blocks, into_tiles
 from feltwork.operators.iteration import connected_components
 from feltwork.operators.joins import lookup_join, skew_join
@@ -56,7 +56,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     of any length are read whole. Rows that share an id are one document, for which the text with the smallest
     SHA-256 stands. Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    return _classes(docs, likeness).drop("digest")
+    return _classes(docs, likeness).drop("digest", "repeated")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -65,13 +65,20 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Of rows with the same id and text one stays, that whose other columns come first as JSON, so reruns and retried
     tasks agree. Rows without an id belong to no class and all stay. All columns pass through.
     """
-    rows = set_aside(docs, "doc_id", "text").withColumn("digest", _digest())
-    carried = rows.columns[: len(docs.columns)]
+    rows = set_aside(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    carried, classes = rows.columns[: len(docs.columns)], _classes(docs, likeness)
     others = F.to_json(F.struct(*(alias for alias, name in zip(carried, docs.columns) if name.lower() != "text")))
-    keepers = _classes(docs, likeness).where("kept").select("doc_id", "digest")
-    versions = rows.join(keepers, ["doc_id", "digest"], "left_semi").groupBy("doc_id", "digest")
-    kept = versions.agg(F.min_by(F.struct(*carried), others).alias("row")).select("row.*")
-    return put_back(kept.unionByName(rows.where(F.col("doc_id").isNull()).select(*carried)), docs.columns)
+
+    def thinned(contested: DataFrame) -> DataFrame:
+        keepers = classes.where("kept").select("doc_id", "digest")
+        versions = contested.dropna(subset="doc_id").withColumn("digest", _digest())
+        versions = versions.groupBy("doc_id", "digest").agg(F.min_by(F.struct(*carried), others).alias("row"))
+        kept = versions.join(keepers, ["doc_id", "digest"], "left_semi").select("row.*")
+        return kept.unionByName(contested.where(F.col("doc_id").isNull()).select(*carried))
+
+    # A kept document with a single row, as most are, never crosses a shuffle.
+    doubtful = classes.where(~F.col("kept") | F.col("repeated"))
+    return put_back(only_for_few(rows, doubtful, "doc_id", thinned), docs.columns)
 
 
 def _digest() -> Column:
@@ -101,9 +108,10 @@ def _tokens(likeness: Likeness) -> Column:
 
 
 def _signed(rows: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document's ``digest`` and ``buckets``."""
+    """Each document's ``digest`` and ``buckets``, and whether its id is ``repeated``."""
     versions = rows.select("doc_id", "digest", _buckets(likeness).alias("buckets")).groupBy("doc_id")
-    return versions.agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"))
+    repeated = (F.count("*") > 1).alias("repeated")
+    return versions.agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"), repeated)
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
@@ -124,8 +132,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         bags = materialize(wanted.dropDuplicates(["node"]).select("node", _tokens(likeness).alias("tokens")))
         stars = _link(following.where(F.col("node") != F.col("leader")), bags, likeness)
         classes = _with_class(texts.select("digest", "node"), stars)
-        classed = skew_join(signed.select("doc_id", "digest"), classes, ["digest"])
-        return classed.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "digest")
+        classed = skew_join(signed.drop("buckets"), classes, ["digest"])
+        kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
+        return classed.select("doc_id", "class_id", kept, "digest", "repeated")
 
     return materialize_outcome(docs.sparkSession, compute)
 
