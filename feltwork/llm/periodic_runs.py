@@ -29,7 +29,7 @@ TOKEN = r"[^\x20\x09-\x0D]+"
 
 _FRAGMENT = record(period=LONG, start=LONG, end=LONG)
 _SYMBOL_BYTES = 4
-_PIECE_BYTES = 1 << 22
+_PIECE_BYTES = 1 << 20
 # A tile is at least this many spacings long, which keeps its overlap with its neighbours to half of it at most.
 _SPACINGS_PER_TILE = 8
 
