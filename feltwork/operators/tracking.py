@@ -3,10 +3,10 @@
 A box is relative to the region of its moment, so the region's origin is the sum of all shifts since the table was
 last lost, and the miss count is the sum of all misses since the last hit.
 
-So that one very long stream spreads over many tasks, its frames are cut by number into slices, and each slice is
-followed as if the stream began there. A slice's last row then sums up all that it does to any tracker, misses and
-origin together, and is worth just two steps. Following those steps along the stream gives the state at every border,
-which corrects the slices in the same lazy plan.
+So that one very long stream spreads over many tasks, its frames are gathered by number into slices of bounded length,
+which also drops their copies. All that a slice does to any tracker, misses and origin together, folds into a summary
+that is worth just two steps. Following those steps along the stream gives the state at every border, from which each
+slice is then followed. It is one lazy plan, in which the frames are read once and shuffled once.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from feltwork.functions.times import seconds_between
 from feltwork.models.detectors import TABLE_CLASS
 from feltwork.operators.frames import FRAME, has_corners, is_finite
-from feltwork.operators.joins import skew_join
 from feltwork.operators.ordered import Sequences
+from feltwork.schemas import CAPTURE_STREAMS
+from feltwork.sources.tables import small_table
 
 # After a hit, the region starts this many pixels before the box, and is this much wider and taller than the box.
 LEAD, EXTRA_WIDTH, EXTRA_HEIGHT = 2, 3, 5
@@ -30,7 +31,9 @@ DEFAULT_SCREEN = (1920, 1080)
 STREAMS = Sequences(["stream_id"], ["frame_no"])
 
 # The frame numbers that one slice spans. Raise it if frames are numbered sparsely, such as by a fine clock.
-SLICE_FRAMES = 1 << 20
+SLICE_FRAMES = 1 << 16
+
+_MOVE = "shift_x, shift_y, box_width, box_height"
 
 
 @dataclass(frozen=True)
@@ -52,22 +55,20 @@ def first_target_box(detections: DataFrame, target_class: int = TABLE_CLASS) ->
 
 
 def frame_steps(detections: DataFrame, target_class: int, *keep: str) -> DataFrame:
-    """What each distinct frame does to the tracker, without its list of boxes.
+    """What each frame does to the tracker, without its list of boxes. Copies of a frame give equal steps.
 
     A miss has a ``weight``, its number of boxes but at least 1. A hit shifts the region and sets its size.
     """
-    target = F.col("target")
-    steps = first_target_box(detections, target_class).select(
+    return first_target_box(detections, target_class).selectExpr(
         *FRAME,
         *keep,
-        target.isNotNull().alias("hit"),
-        F.when(target.isNull(), F.greatest(F.size("boxes"), F.lit(1))).otherwise(0).cast("bigint").alias("weight"),
-        (target["x1"] - LEAD).alias("shift_x"),
-        (target["y1"] - LEAD).alias("shift_y"),
-        (target["x2"] - target["x1"]).alias("box_width"),
-        (target["y2"] - target["y1"]).alias("box_height"),
+        "target IS NOT NULL AS hit",
+        "bigint(if(target IS NULL, greatest(size(boxes), 1), 0)) AS weight",
+        f"target.x1 - {LEAD} AS shift_x",
+        f"target.y1 - {LEAD} AS shift_y",
+        "target.x2 - target.x1 AS box_width",
+        "target.y2 - target.y1 AS box_height",
     )
-    return steps.distinct()
 
 
 def resume_steps(regions: DataFrame) -> DataFrame:
@@ -86,82 +87,91 @@ def resume_steps(regions: DataFrame) -> DataFrame:
 def drop_overtaken(steps: DataFrame) -> DataFrame:
     """The distinct frames that no higher frame of their stream arrived ahead of, going by ``received_at``."""
     arrivals = Sequences(["stream_id"], ["received_at", "frame_no"])
-    marked = arrivals.running_max(arrivals.cut(steps), {"highest": F.col("frame_no")})
+    marked = arrivals.running_max(arrivals.cut(steps.distinct()), {"highest": F.col("frame_no")})
     return marked.where(F.col("frame_no") == F.col("highest")).select(*steps.columns)
 
 
-def _followed(steps: str, keys: str, order: str, max_misses: int) -> str:
-    """SQL that turns each group of ``steps`` into the states of a tracker that starts with it.
+def _followed(keys: str, order: str, max_misses: int, *kept: str) -> str:
+    """SQL pipe steps that turn each group of steps into the states of a tracker that starts with it.
 
-    The shifts become sums since the table was last lost, and the size that of the last box. ``lead`` is the weight
-    before the group's first hit, or null until then, and ``losses`` counts the steps so far without the table.
+    The shifts become sums since the table was last lost, and the size that of the last box. Both are null while
+    it is lost, when the region is the whole screen.
     """
     so_far = f"ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     group, held = f"(PARTITION BY {keys} {so_far})", f"(PARTITION BY {keys}, losses {so_far})"
     return f"""
-        FROM {steps}
-        |> EXTEND sum(weight) OVER {group} AS total, lead(weight) OVER (PARTITION BY {keys} ORDER BY {order}) AS next
-        |> EXTEND if(hit IS NOT false, total - weight, NULL) AS before_hit
-        |> EXTEND total - coalesce(max(before_hit) OVER {group}, 0) AS misses, min(before_hit) OVER {group} AS lead
+        |> EXTEND sum(weight) OVER {group} AS total
+        |> EXTEND total - coalesce(max(if(hit IS false, NULL, total - weight)) OVER {group}, 0) AS misses
         |> EXTEND count_if(misses >= {max_misses}) OVER {group} AS losses
-        |> SELECT {keys}, {order}, hit, misses, lead, losses, next IS NULL AS is_last,
+        |> SELECT {", ".join([keys, order, *kept])}, hit, misses,
             sum(shift_x) OVER {held} AS shift_x, sum(shift_y) OVER {held} AS shift_y,
             last(box_width, true) OVER {held} AS box_width, last(box_height, true) OVER {held} AS box_height"""
 
 
-def _states(steps: DataFrame, max_misses: int, slice_frames: int) -> DataFrame:
-    """After each real step: ``misses``, and the origin and box size, which are null while the table is lost.
+def _summary(max_misses: int) -> str:
+    """SQL for the state in which a slice's ``steps`` leave a new tracker.
 
-    A slice's summary is first its misses before any hit, or enough to lose the table if it ever does, and then, if it
-    has a hit, a step that resumes the state in which it ends. A row still ``holds`` the region with which the tracker
-    entered its slice if neither the slice itself nor the misses across the border have lost the table.
+    ``lead`` is the weight before the first hit, or null without one, and ``lost`` whether the table ever was.
     """
-    query = f"""
-        WITH sliced AS (
-            SELECT *, frame_no div {slice_frames:d} AS slice FROM {{steps}}
-            WHERE stream_id IS NOT NULL AND frame_no div {slice_frames:d} IS NOT NULL),
-        within AS ({_followed("sliced", "stream_id, slice", "frame_no", max_misses)}),
-        summaries AS (
-            SELECT stream_id, slice, stack(2,
-                0, false, if(lead IS NULL, misses, if(losses > 0, {max_misses}, lead)), NULL, NULL, NULL, NULL,
-                1, NULL, if(lead IS NULL, NULL, misses), shift_x, shift_y, box_width, box_height
-            ) AS (part, hit, weight, shift_x, shift_y, box_width, box_height)
-            FROM within WHERE is_last),
-        borders AS (
-            {_followed("summaries |> WHERE weight IS NOT NULL", "stream_id", "slice, part", max_misses)}
-            |> EXTEND lead(slice) OVER (PARTITION BY stream_id ORDER BY slice, part) AS entered
-            |> WHERE entered > slice)
-        FROM within own LEFT JOIN borders past ON own.stream_id = past.stream_id AND own.slice = past.entered
-        |> WHERE own.hit IS NOT NULL
-        |> EXTEND own.losses = 0 AND past.misses + coalesce(own.lead, own.misses) < {max_misses} AS holds
-        |> SELECT own.stream_id, frame_no, own.hit,
-            own.misses + if(own.lead IS NULL, coalesce(past.misses, 0), 0) AS misses,
-            if(holds, coalesce(past.shift_x + coalesce(own.shift_x, 0), own.shift_x), own.shift_x) AS x1,
-            if(holds, coalesce(past.shift_y + coalesce(own.shift_y, 0), own.shift_y), own.shift_y) AS y1,
-            coalesce(own.box_width, if(holds, past.box_width, NULL)) AS box_width,
-            coalesce(own.box_height, if(holds, past.box_height, NULL)) AS box_height"""
-    return steps.sparkSession.sql(query, steps=steps)
+    misses = "step.weight + if(step.hit IS false, state.misses, 0)"
 
+    def held(name: str) -> str:
+        return f"if({misses} < {max_misses}, state.{name}, NULL)"
 
-def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS, slice_frames: int = SLICE_FRAMES) -> DataFrame:
-    """Per distinct frame, whether it is a ``hit`` and the ``misses`` since the last one."""
-    states = _states(frame_steps(detections, target_class), Rules.max_misses, slice_frames)
-    return states.select(*FRAME, "hit", "misses")
+    unknown = ", ".join(f"double(NULL) AS {name}" for name in _MOVE.split(", "))
+    return f"""aggregate(steps, struct(bigint(NULL) AS lead, false AS lost, 0L AS misses, {unknown}),
+        (state, step) -> struct(
+            coalesce(state.lead, if(step.hit IS false, NULL, state.misses)),
+            state.lost OR {misses} >= {max_misses},
+            {misses},
+            coalesce({held("shift_x")} + coalesce(step.shift_x, 0D), step.shift_x),
+            coalesce({held("shift_y")} + coalesce(step.shift_y, 0D), step.shift_y),
+            coalesce(step.box_width, {held("box_width")}),
+            coalesce(step.box_height, {held("box_height")})))"""
 
 
 def follow_steps(steps: DataFrame, screens: DataFrame, max_misses: int, slice_frames: int = SLICE_FRAMES) -> DataFrame:
-    """The tracker's state after each step. ``screens`` gives the streams' sizes; an unlisted one has the default."""
-    # Without a hit since the table was lost there is no origin, and the region is the whole screen.
+    """The tracker's state after each distinct real step. A stream that ``screens`` does not list has the default size.
+
+    A summary's two steps are the slice's misses before any hit, or enough to lose the table if it ever does, and then,
+    if it has a hit, one that resumes the state in which it ends. The state at a border is such a step too; it has no
+    frame number, so it comes first in the slice that it enters. Screen sizes join the borders and never the frames.
+    """
     width, height = DEFAULT_SCREEN
-    return skew_join(_states(steps, max_misses, slice_frames), screens, ["stream_id"], "left").selectExpr(
-        *FRAME,
-        "hit",
-        "misses",
-        "coalesce(x1, 0) AS x1",
-        "coalesce(y1, 0) AS y1",
-        f"coalesce(x1 + box_width + {EXTRA_WIDTH}, screen_width, {width}) AS x2",
-        f"coalesce(y1 + box_height + {EXTRA_HEIGHT}, screen_height, {height}) AS y2",
-    )
+    query = f"""
+        WITH slices AS (
+            SELECT stream_id, frame_no div {slice_frames:d} AS slice,
+                sort_array(collect_set(struct(frame_no, hit, weight, {_MOVE}))) AS steps
+            FROM {{steps}} WHERE stream_id IS NOT NULL AND frame_no div {slice_frames:d} IS NOT NULL GROUP BY 1, 2),
+        borders AS (
+            FROM slices
+            |> SELECT stream_id, slice, {_summary(max_misses)} AS summary
+            |> SELECT stream_id, slice, summary.*
+            |> SELECT stream_id, slice, stack(2,
+                0, false, if(lead IS NULL, misses, if(lost, {max_misses}, lead)), NULL, NULL, NULL, NULL,
+                1, NULL, if(lead IS NULL, NULL, misses), {_MOVE}) AS (part, hit, weight, {_MOVE})
+            |> WHERE weight IS NOT NULL
+            {_followed("stream_id", "slice, part", max_misses)}
+            |> EXTEND lag(struct(bigint(NULL) AS frame_no, boolean(NULL) AS hit, misses AS weight, {_MOVE}))
+                OVER (PARTITION BY stream_id ORDER BY slice, part) AS resumed
+            |> WHERE part = 0
+            |> LEFT JOIN {{screens}} USING (stream_id)
+            |> SELECT stream_id, slice, resumed, screen_width, screen_height)
+        FROM slices LEFT JOIN borders USING (stream_id, slice)
+        |> SELECT stream_id, slice, screen_width, screen_height,
+            inline(if(resumed IS NULL, steps, concat(array(resumed), steps)))
+        {_followed("stream_id, slice", "frame_no", max_misses, "screen_width", "screen_height")}
+        |> WHERE hit IS NOT NULL
+        |> SELECT stream_id, frame_no, hit, misses, coalesce(shift_x, 0) AS x1, coalesce(shift_y, 0) AS y1,
+            coalesce(shift_x + box_width + {EXTRA_WIDTH}, screen_width, {width}) AS x2,
+            coalesce(shift_y + box_height + {EXTRA_HEIGHT}, screen_height, {height}) AS y2"""
+    return steps.sparkSession.sql(query, steps=steps, screens=screens.select(*CAPTURE_STREAMS.names))
+
+
+def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS, slice_frames: int = SLICE_FRAMES) -> DataFrame:
+    """Per distinct frame, whether it is a ``hit`` and the ``misses`` since the last one."""
+    no_screens = small_table(detections.sparkSession, [], CAPTURE_STREAMS)
+    return track_region(detections, no_screens, Rules(target_class), slice_frames).select(*FRAME, "hit", "misses")
 
 
 def track_region(
@@ -174,7 +184,7 @@ def track_region(
 def tracking_episodes(detections: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row for each time that the tracker holds the table: from a hit until it is ``lost`` or the stream ends."""
     steps = frame_steps(detections, rules.target_class, "captured_at", "target.conf")
-    sliced = STREAMS.cut(steps.select(*FRAME, "captured_at", "conf", "hit", "weight"))
+    sliced = STREAMS.cut(steps.select(*FRAME, "captured_at", "conf", "hit", "weight").distinct())
     since_hit = {"misses": F.col("weight"), "any_hit": F.col("hit").cast("int")}
     streaks = STREAMS.running_sum(sliced, since_hit, restart=F.col("hit"))
     held = streaks.where((F.col("any_hit") == 1) & (F.col("misses") - F.col("weight") < rules.max_misses))

@@ -72,6 +72,13 @@ def test_tracking_is_one_lazy_plan_that_scans_the_frames_once(spark, small_dir):
     assert not jobs and len(re.findall("FileScan.*frame_no", final)) == final.count("ReusedExchange") == 1
 
 
+def test_tracked_frames_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, small_dir):
+    detections, sizes = FRAME_DETECTIONS.read(spark, small_dir), CAPTURE_STREAMS.read(spark, small_dir)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        down_to_the_frames, _, scan = plan(tracking.track_region(detections, sizes)).partition("FileScan")
+    assert down_to_the_frames.count("Exchange") == 1 and "frame_no" in scan.splitlines()[0]
+
+
 def test_describing_tables_counts_its_calls_while_it_writes(spark, small_dir):
     coaching.describe_tables(spark, small_dir)
     with counting_jobs(spark) as jobs:

@@ -3,7 +3,14 @@
 import pytest
 
 from feltwork import schemas
-from feltwork.operators.tracking import Rules, first_target_box, miss_streak, track_region, tracking_episodes
+from feltwork.operators.tracking import (
+    SLICE_FRAMES,
+    Rules,
+    first_target_box,
+    miss_streak,
+    track_region,
+    tracking_episodes,
+)
 from feltwork.queries import screens_sql
 from feltwork.sources.catalog import CAPTURE_STREAMS, FRAME_DETECTIONS
 from tests.builders import box, detection, table
@@ -68,3 +75,14 @@ def test_slices_of_any_length_give_the_rows_of_one_pass(spark, request, tables,
     folder = request.getfixturevalue(tables)
     logged, sizes = FRAME_DETECTIONS.read(spark, folder), CAPTURE_STREAMS.read(spark, folder)
     assert_matches_sql(track_region(logged, sizes, Rules(), slice_frames), screens_sql.REGIONS, folder)
+
+
+def test_a_long_stream_crosses_slices_of_the_default_length(spark):
+    """Each hit moves the region one pixel right. Of every 100,000 frames, the last five miss and lose the table."""
+    hit = "array(named_struct('cls', 13, 'conf', 1D, 'x1', 3D, 'y1', 2D, 'x2', 9D, 'y2', 9D))"
+    long = spark.range(250_000).selectExpr("7L AS stream_id", "id AS frame_no", f"if(id % 100000 < 99995, {hit}, NULL)")
+    resent = spark.range(125_000).selectExpr("7L", f"{SLICE_FRAMES}L", hit)
+    logged = long.union(resent).toDF("stream_id", "frame_no", "boxes")
+    regions = track_region(logged, table(spark, [], schemas.CAPTURE_STREAMS))
+    is_right = "x1 = least((frame_no + 1) % 100000, 99995) AND misses = greatest(frame_no % 100000 - 99994, 0)"
+    assert_rows(regions.selectExpr("count(*)", f"count_if({is_right})"), [(250_000, 250_000)])
