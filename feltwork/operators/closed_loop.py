@@ -5,14 +5,20 @@ start at once, each guessing that it begins on the whole screen. A tracker soon
 either locks on to the same box or gives up. A slice whose guess differs from the true end of the slice before it is
 run again, and calls the detector only until it rejoins its earlier path. Where it never does, later repairs run on
 through ever more slices. This ends when every border agrees, so the result is exactly that of one sequential pass.
+
+A detector that takes batches gets the next frame of many streams at once. Where that leaves room, a stream whose region
+has stood still also sends its following frames, cropped as if it will not move. Boxes from a wrong crop are discarded,
+and a stream looks no further ahead than it has stood still, so at most half of the detector's work is in vain.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,11 +27,12 @@ from pyspark.sql.types import ArrayType
 
 from feltwork import schemas
 from feltwork.functions.pixels import as_rgb, cut
-from feltwork.models.detectors import Detect, Detector
-from feltwork.operators.frames import CORNERS, FRAME, is_valid_frame
+from feltwork.models.batches import apply_to_all, takes_batches
+from feltwork.models.detectors import Box, Detect, Detector
+from feltwork.operators.frames import BATCH_FRAMES, CORNERS, FRAME, is_valid_frame
 from feltwork.operators.ordered import SLICE
 from feltwork.operators.tracking import EXTRA_HEIGHT, EXTRA_WIDTH, LEAD, STREAMS, Rules
-from feltwork.operators.workers import Record, map_records
+from feltwork.operators.workers import Record, batches_of, map_records
 from feltwork.schemas import BINARY, BOOLEAN, INT, LONG, record
 from feltwork.sources.scratch import materialize
 from feltwork.sources.tables import small_table
@@ -43,10 +50,14 @@ _RUN_GROWTH = 16
 # Only the stream that leads a slice can have begun in another, so only its pictures are kept for a rerun.
 _TRACE = record(_SEED, leads=BOOLEAN, before=_STATE, hit=BOOLEAN, weight=LONG, height=INT, width=INT, pixels=BINARY)
 
+# A task holds the frames for this many of the detector's batches at a time, or fewer if they are large.
+_BATCHES_HELD = 32
+
+_Follow = Callable[[Iterator[Record]], Iterator[Record]]
+
 
-def _advance(state: list[int], frame: Record, detect: Detect, rules: Rules) -> Record:
+def _advance(state: list[int], frame: Record, boxes: Sequence[Box], rules: Rules) -> Record:
     *region, misses = state
-    boxes = detect(cut(as_rgb(frame), *region))
     for cls, _, *corners in boxes:
         if cls == rules.target_class and all(map(math.isfinite, corners)):
             left, top, right, bottom = map(round, corners)
@@ -59,25 +70,74 @@ def _advance(state: list[int], frame: Record, detect: Detect, rules: Rules) -> R
     return {"before": state, "after": after, "hit": False, "weight": weight}
 
 
-def _follow(detector: Detector, rules: Rules, frames: Iterator[Record]) -> Iterator[Record]:
-    """Run the loop over sorted runs. A frame that was traced from the same state before is not searched again."""
-    detect = detector()
-    for _, in_run in groupby(frames, itemgetter("run")):
-        for place, (_, stream) in enumerate(groupby(in_run, itemgetter("stream_id"))):
-            state = None
-            for frame in (next(copies) for _, copies in groupby(stream, itemgetter("frame_no"))):
-                keep_pixels = place == 0 and "before" not in frame
-                if not frame["is_seed"]:
-                    state = state or [0, 0, frame["width"], frame["height"], 0]
-                    if frame.get("before") != state:
-                        frame.update(_advance(state, frame, detect, rules))
-                state = frame["after"]
-                yield {**frame, "leads": place == 0, "pixels": frame["pixels"] if keep_pixels else None}
-
-
-def _trace(runs: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
-    ordered = runs.sortWithinPartitions("run", *FRAME)
-    return map_records(ordered, partial(_follow, detector, rules), _TRACE)
+@dataclass
+class _Tracker:
+    """One stream within a run: its frames in ``waiting``, the ``state`` before them, and how long it was ``still``."""
+
+    run: int
+    stream_id: int
+    leads: bool
+    state: list[int] | None = None
+    still: int = 0
+    waiting: deque[Record] = field(default_factory=deque)
+
+    def needs_boxes(self) -> bool:
+        """Pass over seeds, and over frames that were traced from the same state before. Is any frame left?"""
+        while self.waiting:
+            frame = self.waiting[0]
+            if not frame["is_seed"]:
+                self.state = self.state or [0, 0, frame["width"], frame["height"], 0]
+                if frame.get("before") != self.state:
+                    return True
+            self.state = self.waiting.popleft()["after"]
+        return False
+
+    def take(self, frame: Record, region: list[int], boxes: Sequence[Box], rules: Rules) -> None:
+        """Trace ``frame`` from the boxes in ``region``, unless the tracker has moved since that crop was made."""
+        if frame is self.waiting[0] and region == self.state[:4]:
+            frame.update(_advance(self.state, frame, boxes, rules))
+            self.state = self.waiting.popleft()["after"]
+            self.still = self.still + 1 if region == self.state[:4] else 0
+
+
+def _in_lockstep(trackers: deque[_Tracker], detect: Detect, rules: Rules, room: int) -> None:
+    """Trace all waiting frames, with at most ``room`` pictures in a call."""
+    while trackers:
+        due = []
+        while trackers and len(due) < room:
+            due += filter(_Tracker.needs_boxes, [trackers.popleft()])
+        asked = [
+            (tracker, frame, tracker.state[:4])
+            for tracker in due
+            for frame in islice(tracker.waiting, min(1 + tracker.still, room // len(due)))
+        ]
+        pictures = [cut(as_rgb(frame), *region) for _, frame, region in asked]
+        for (tracker, frame, region), boxes in zip(asked, apply_to_all(detect, pictures) if pictures else ()):
+            tracker.take(frame, region, boxes, rules)
+        trackers.extend(due)
+
+
+def follow_runs(detector: Detector, rules: Rules, batch_frames: int, frames: Iterator[Record]) -> Iterator[Record]:
+    """Inside a task: the trace of each distinct frame, from frames sorted by run, stream and number."""
+    detect, tracker = detector(), None
+    room = batch_frames if takes_batches(detect) else 1
+    distinct = (next(copies) for _, copies in groupby(frames, itemgetter("run", *FRAME)))
+    for held in batches_of(distinct, room * _BATCHES_HELD):
+        trackers = deque()
+        for (run, stream_id), own in groupby(held, itemgetter("run", "stream_id")):
+            opens_run = tracker is None or tracker.run != run
+            if opens_run or tracker.stream_id != stream_id:
+                tracker = _Tracker(run, stream_id, leads=opens_run)
+            for frame in own:
+                frame.update(leads=tracker.leads, may_rerun=tracker.leads and "before" not in frame)
+                tracker.waiting.append(frame)
+            trackers.append(tracker)
+        _in_lockstep(trackers, detect, rules, room)
+        yield from (frame if frame["may_rerun"] else {**frame, "pixels": None} for frame in held)
+
+
+def _trace(runs: DataFrame, follow: _Follow) -> DataFrame:
+    return map_records(runs.sortWithinPartitions("run", *FRAME), follow, _TRACE)
 
 
 def _ends(trace: DataFrame) -> dict[int, tuple[Row, Row]]:
@@ -109,7 +169,7 @@ def _runs(ends: dict[int, tuple[Row, Row]], corrections: dict[int, Row], length:
     return members
 
 
-def _repaired(guessed: DataFrame, detector: Detector, rules: Rules) -> DataFrame:
+def _repaired(guessed: DataFrame, follow: _Follow) -> DataFrame:
     """The trace once every slice starts where the one before it ended."""
     spark, ends, reruns, latest = guessed.sparkSession, _ends(guessed), [], {}
     while corrections := _corrections(ends):
@@ -117,7 +177,7 @@ def _repaired(guessed: DataFrame, detector: Detector, rules: Rules) -> DataFrame
         runs = _runs(ends, corrections, _RUN_GROWTH ** len(reruns))
         stale = guessed.where(_leading(dict(runs))).unionByName(small_table(spark, seeds, _SEED), True)
         spread = stale.join(F.broadcast(small_table(spark, runs, _RUNS)), SLICE).repartition(2 * len(seeds) - 1, "run")
-        reruns.append(materialize(_trace(spread, detector, rules).where(~F.col("is_seed"))))
+        reruns.append(materialize(_trace(spread, follow).where(~F.col("is_seed"))))
         for number, (first, last) in _ends(reruns[-1]).items():
             old_last = ends[number][1]
             ends[number] = first, (last if last.stream_id == old_last.stream_id else old_last)
@@ -133,17 +193,25 @@ def _seeds(regions: DataFrame, rules: Rules) -> DataFrame:
 
 
 def track_table_in_frames(
-    frames: DataFrame, detector: Detector, rules: Rules = Rules(), resume_from: DataFrame | None = None
+    frames: DataFrame,
+    detector: Detector,
+    rules: Rules = Rules(),
+    resume_from: DataFrame | None = None,
+    batch_frames: int = BATCH_FRAMES,
 ) -> DataFrame:
     """Per distinct valid frame: ``hit``, ``misses`` and the region after it, in whole pixels.
 
     ``resume_from`` may hold, for any stream, the last row of an earlier result whose frames all precede these.
+    A detector that takes batches gets up to ``batch_frames`` pictures in a call.
     """
+    if batch_frames < 1:
+        raise ValueError("batch_frames must be at least 1")
+    follow = partial(follow_runs, detector, rules, batch_frames)
     pictures = frames.where(is_valid_frame()).select(*FRAME, "height", "width", "pixels", F.lit(False).alias("is_seed"))
     if resume_from is not None:
         pictures = pictures.unionByName(_seeds(resume_from, rules), allowMissingColumns=True)
-    guessed = materialize(_trace(STREAMS.spread(pictures).withColumn("run", F.col(SLICE)), detector, rules))
-    trace = STREAMS.mark_spanning(_repaired(guessed, detector, rules))
+    guessed = materialize(_trace(STREAMS.spread(pictures).withColumn("run", F.col(SLICE)), follow))
+    trace = STREAMS.mark_spanning(_repaired(guessed, follow))
     counted = STREAMS.running_sum(trace, {"misses": F.col("weight")}, restart=F.col("hit"))
     region = (F.col("after")[place].alias(corner) for place, corner in enumerate(CORNERS))
     return counted.where(~F.col("is_seed")).select(*FRAME, "hit", "misses", *region)

@@ -15,8 +15,10 @@ from feltwork import schemas
 from feltwork.models.batches import Batched, apply_to_all
 from feltwork.models.chat import HostedModel
 from feltwork.models.detectors import Box, ColourDetector, OnnxDetector
+from feltwork.operators.closed_loop import follow_runs, track_table_in_frames
 from feltwork.operators.frames import crop_frames, detect_objects
 from feltwork.operators.inference import Assistant, complete_requests
+from feltwork.operators.tracking import Rules
 from feltwork.plans.coaching import answer_requests
 from tests import brute_force
 from tests.builders import frame, table
@@ -34,6 +36,51 @@ def test_a_detector_sees_many_frames_in_a_call_and_its_order_of_boxes_is_kept(sp
     assert_rows(found.selectExpr("frame_no", "boxes.cls", "boxes[0].x2", "boxes[0].conf"), expected)
 
 
+def recordings(n_streams: int, n_frames: int, restless: float) -> list[dict]:
+    """Screens with a green table that, with the chance ``restless`` at each frame, moves or is hidden."""
+    draw, frames = np.random.default_rng(n_streams), []
+    for stream_id in range(n_streams):
+        for frame_no in range(n_frames):
+            if frame_no == 0 or draw.random() < restless:
+                screen, (top, left) = np.zeros((20, 30, 3), np.uint8), draw.integers(0, 12, 2)
+                screen[top : top + 7, left : left + 9, 1] = 200 * (frame_no == 0 or draw.random() < 0.7)
+            frames.append(frame(stream_id, frame_no, screen))
+    return frames
+
+
+@pytest.mark.parametrize(
+    "n_streams, n_frames, restless, most_calls",
+    [(1, 600, 0, 45), (1, 600, 0.1, 350), (1, 600, 1, 600), (60, 10, 0.3, 60), (7, 90, 0.05, 200)],
+)
+def test_the_closed_loop_fills_batches_and_still_equals_one_sequential_pass(n_streams, n_frames, restless, most_calls):
+    frames, colours, sizes = recordings(n_streams, n_frames, restless), ColourDetector()(), []
+
+    def counting(pictures):
+        sizes.append(len(pictures))
+        return apply_to_all(colours, pictures)
+
+    def traced(detect) -> list[tuple]:
+        twice = ({**one, "run": 0, "is_seed": False} for one in frames for _ in range(2))
+        rows = follow_runs(lambda: detect, Rules(), 16, twice)
+        return [(row["stream_id"], row["frame_no"], row["hit"], *row["after"][:4]) for row in rows]
+
+    expected = sorted((*row[:3], *row[4:]) for row in brute_force.closed_loop(frames))
+    assert traced(Batched(counting)) == expected
+    assert len(sizes) <= most_calls and max(sizes) <= 16 and sum(sizes) <= 2 * len(frames)
+    sizes.clear()
+    assert traced(lambda picture: counting([picture])[0]) == expected and len(sizes) == len(frames)
+
+
+@pytest.mark.parametrize("batch_frames", [1, 5])
+def test_batches_and_slices_together_give_the_same_regions(spark, many_slices, batch_frames):
+    frames = recordings(3, 150, 0.2)
+    recorded = table(spark, frames, schemas.SCREEN_FRAMES)
+    tracked = track_table_in_frames(recorded, ColourDetector(), batch_frames=batch_frames)
+    assert_rows(tracked, brute_force.closed_loop(frames))
+    with pytest.raises(ValueError, match="batch_frames"):
+        track_table_in_frames(recorded, ColourDetector(), batch_frames=0)
+
+
 def test_colours_are_found_alike_in_a_batch_of_mixed_sizes():
     draw = np.random.default_rng(0)
     pictures = [draw.integers(60, 150, (*draw.integers(0, 5, 2), 3), np.uint8) for _ in range(300)]
