@@ -224,7 +224,8 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Store each hand as soon as it is finished, while the poker client is still writing its file."""
     closed = options.closed if options.closed_after is None else idle_for(options.closed_after)
-    log_streams.follow_growing_logs(spark, options.log_dir, options.table_dir, closed, options.every).awaitTermination()
+    where = options.log_dir, options.table_dir
+    log_streams.follow_growing_logs(spark, *where, closed, options.every, options.rotating).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -272,6 +273,7 @@ def _follow_options(parser: ArgumentParser) -> None:
     closing = parser.add_mutually_exclusive_group()
     closing.add_argument("--closed", action="store_true", help="the client is done, so every last hand is finished")
     closing.add_argument("--closed-after", type=int, metavar="SECONDS", help="the same for a file this long unchanged")
+    parser.add_argument("--rotating", action="store_true", help="read a file anew when the client starts it anew")
 
 
 def _live_options(parser: ArgumentParser) -> None:

@@ -38,12 +38,19 @@ class GrowingLogs(FolderSource):
     begins with the bytes that were handed on. It is taken up where it was left whenever it begins with them again.
     To tell that, a changed file is fetched from its start, though only its new hands are parsed. One that cannot be
     opened counts as vanished until it can, and one of over 2 GB is set aside as ``too_large``.
+
+    With ``rotating``, the client is known to empty a file and start it anew. A file that no longer begins with the
+    bytes that were handed on is then read from its start, and its hands are numbered on from the earlier ones, so a
+    file and a hand number still name one hand. It is noted as ``rotated``, with the ``stored_bytes`` of what it held
+    before; any rest of that was an unfinished hand. A file that is caught while it is being copied over itself looks
+    rotated too, and gives its hands again.
     """
 
     spark: SparkSession
     folder: str
     closed: Column | bool = False
     files_per_batch: int | None = None
+    rotating: bool = False
 
     known_schema = record(LOG_MANIFEST, closed=BOOLEAN, progress=_PROGRESS)
 
@@ -78,7 +85,9 @@ class GrowingLogs(FolderSource):
         finished = F.length(finished_part(F.decode(F.substr(content, start + 1), "ISO-8859-1")))
         intact = (start == 0) | (digest(start) == F.col("progress.digest"))
         files = files.withColumns({"closed": closed, "intact": intact})
-        files = files.withColumn("end", F.when(~F.col("intact"), start).when(closed, found).otherwise(start + finished))
+        restarts, stuck = (~F.col("intact") & F.lit(wanted) for wanted in (self.rotating, not self.rotating))
+        files = files.withColumn("start", F.when(restarts, 0).otherwise(start))
+        files = files.withColumn("end", F.when(stuck, start).when(closed, found).otherwise(start + finished))
         pieces = files.withColumns(
             {
                 "digest": F.when(end > start, digest(end)).otherwise(F.col("progress.digest")),
@@ -94,8 +103,11 @@ class GrowingLogs(FolderSource):
     def settle(self, due: DataFrame, fetched: DataFrame) -> Outcome:
         unread, too_large = F.col("read").isNull(), F.col("length") > LARGEST_WHOLE_FILE
         found = F.coalesce("read.found_length", F.when(too_large, F.col("length")))
+        rotated = ~F.col("read.intact") & F.lit(self.rotating)
+        stored = F.when(~rotated, F.col("read.reached.stored_bytes"))
         files = due.join(fetched.select("path", "read"), "path", "left").withColumns(
             {
+                "stored_bytes": F.coalesce(stored, "progress.stored_bytes", F.lit(0)),
                 "expected_length": F.coalesce("before.length", F.when(unread, F.col("length"))),
                 "found_length": found,
                 "length": found,
@@ -105,8 +117,7 @@ class GrowingLogs(FolderSource):
             }
         )
         unusable = F.when(unread, "too_large").when(~F.col("read.intact"), "rewritten")
-        reason = F.coalesce(F.nullif(change_of_length(), F.lit("grew")), unusable)
-        judged = files.withColumns({"reason": reason, "stored_bytes": F.coalesce("progress.stored_bytes", F.lit(0))})
-        files, n_faults = materialize_counted(judged, "reason")
+        reason = F.coalesce(F.when(rotated, "rotated"), F.nullif(change_of_length(), F.lit("grew")), unusable)
+        files, n_faults = materialize_counted(files.withColumn("reason", reason), "reason")
         set_aside = files.dropna(subset="reason") if n_faults else None
         return Outcome(fetched.where(F.col("text") != "").drop("read"), set_aside, files)

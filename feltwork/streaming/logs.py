@@ -55,12 +55,18 @@ def ingest_stream(logs: Source, table_dir: str, every: str | None = None) -> Str
 
 
 def follow_growing_logs(
-    spark: SparkSession, log_dir: str, table_dir: str, closed: Column | bool = False, every: str | None = None
+    spark: SparkSession,
+    log_dir: str,
+    table_dir: str,
+    closed: Column | bool = False,
+    every: str | None = None,
+    rotating: bool = False,
 ) -> StreamingQuery:
     """Append each hand to ``followed_log`` as soon as it is finished, while the poker client is still writing its file.
 
     Rows carry their file, their place in it and the ``round_no`` of reading that stored them. A broken hand goes to
-    ``rejected_hands`` once it is finished. ``GrowingLogs`` explains ``closed``, and is a source for the other jobs too.
+    ``rejected_hands`` once it is finished. ``GrowingLogs`` explains ``closed`` and ``rotating``, and is a source for
+    the other jobs too.
     """
 
     def store(batch: DataFrame, label: str) -> None:
@@ -70,7 +76,7 @@ def follow_growing_logs(
             REJECTED_HANDS.at(batch.sparkSession, table_dir).append(rejected, label)
             FOLLOWED_LOG.at(batch.sparkSession, table_dir).append(rows, label)
 
-    return start(GrowingLogs(spark, log_dir, closed), store, table_dir, FOLLOWED_LOG.name, every)
+    return start(GrowingLogs(spark, log_dir, closed, rotating=rotating), store, table_dir, FOLLOWED_LOG.name, every)
 
 
 def stream_by_stage(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:

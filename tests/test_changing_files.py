@@ -128,6 +128,31 @@ def test_growing_files_that_vanish_shrink_or_are_rewritten_stop_no_other(spark,
     assert_rows(set_aside(spark, out), [(name, reason, size, found, size) for name, reason, found in faults])
 
 
+def test_a_rotated_log_is_read_anew_once_and_its_hands_are_numbered_on(spark, raw, out):
+    def catch_up():
+        logs.follow_growing_logs(spark, raw, out, rotating=True).awaitTermination()
+
+    size, unfinished = len(folds("1")), hand("0", "ash: folds")
+    for name, text in {"emptied": folds("1", "2") + unfinished, "outgrown": folds("3"), "grown": folds("4")}.items():
+        append(raw / name, text)
+    catch_up()
+    (raw / "emptied").write_text("")
+    (raw / "outgrown").write_text(folds("5", "6"))
+    append(raw / "grown", folds("7"))
+    with stopping_before(f"{logs.FOLLOWED_LOG.name}_files"):
+        catch_up()
+    catch_up()
+    append(raw / "emptied", folds("8"))
+    append(raw / "outgrown", folds("9"))
+    catch_up()
+
+    held = {"emptied": "128", "outgrown": "3569", "grown": "47"}
+    expected = [(name, hand_no, hand_id) for name, ids in held.items() for hand_no, hand_id in enumerate(ids)]
+    assert_rows(logs.FOLLOWED_LOG.read(spark, out).select("path", "hand_no", "hand_id"), expected)
+    lengths = {"emptied": (2 * size + len(unfinished), 0, 2 * size), "outgrown": (size, 2 * size, size)}
+    assert_rows(set_aside(spark, out, logs.FOLLOWED_LOG), [(name, "rotated", *own) for name, own in lengths.items()])
+
+
 def test_a_running_job_closes_the_files_that_have_been_idle(spark, raw, out):
     append(raw / "idle", hand("1", "ash: folds"))
     append(raw / "fresh", hand("2", "ash: folds"))
