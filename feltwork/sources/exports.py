@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ def export_parquet(rows: DataFrame, folder: str) -> DataFrame:
 def export_together(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """``export_parquet`` for several folders, of which none is replaced before all are written.
 
+    If one cannot be replaced, all get their earlier exports back, so a failure never leaves tables of different ages.
     A folder that holds anything but an earlier export is refused.
     """
     for folder in tables:
@@ -50,8 +52,7 @@ def export_together(spark: SparkSession, tables: Mapping[str, DataFrame]) -> lis
             parent, _, name = paths.qualified(spark, folder).rpartition("/")
             drafts[folder] = paths.join(parent, f"_draft-{run}", name)
             rows.write.options(**_WRITE_OPTIONS).parquet(drafts[folder])
-        for folder, draft in drafts.items():
-            _publish(spark, draft, folder, run)
+        _publish(spark, drafts, run)
     finally:
         for draft in drafts.values():
             filesystem, location = paths.locate(spark, draft)
@@ -59,15 +60,17 @@ def export_together(spark: SparkSession, tables: Mapping[str, DataFrame]) -> lis
     return [spark.read.parquet(folder) for folder in tables]
 
 
-def _publish(spark: SparkSession, draft: str, folder: str, run: str) -> None:
-    if not paths.exists(spark, folder):
-        paths.move(spark, draft, folder)
-        return
-    parent, _, name = paths.qualified(spark, folder).rpartition("/")
-    earlier = paths.join(parent, SUPERSEDED, run, name)
-    paths.move(spark, folder, earlier)
-    try:
-        paths.move(spark, draft, folder)
-    except Exception:
-        paths.move(spark, earlier, folder)
-        raise
+def _publish(spark: SparkSession, drafts: Mapping[str, str], run: str) -> None:
+    """Rename every draft into place. If a rename fails, those before it are undone, the latest first."""
+    with ExitStack() as undo:
+
+        def move(path: str, target: str) -> None:
+            paths.move(spark, path, target)
+            undo.callback(paths.move, spark, target, path)
+
+        for folder, draft in drafts.items():
+            if paths.exists(spark, folder):
+                parent, _, name = paths.qualified(spark, folder).rpartition("/")
+                move(folder, paths.join(parent, SUPERSEDED, run, name))
+            move(draft, folder)
+        undo.pop_all()

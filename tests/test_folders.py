@@ -2,6 +2,9 @@
 
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -138,3 +141,20 @@ def test_an_export_is_swapped_in_whole_and_the_one_before_is_kept(spark, tmp_pat
     export_parquet(spark.range(4), str(folder))
     assert ids(folder) == [0, 1, 2, 3] and [ids(kept) for kept in tmp_path.glob(f"{SUPERSEDED}/*/*")] == [[0, 1]]
     assert sorted(entry.name for entry in tmp_path.iterdir()) == [SUPERSEDED, "ids.parquet"]
+
+
+@pytest.mark.parametrize("refused", range(5))
+def test_whichever_rename_fails_all_folders_get_their_earlier_exports_back(spark, tmp_path, refused):
+    one, new, other = (tmp_path / f"{name}.parquet" for name in ("one", "new", "other"))
+    export_together(spark, {str(one): spark.range(1), str(other): spark.range(2)})
+    outcomes = [*[mock.DEFAULT] * refused, OSError("refused on purpose"), *[mock.DEFAULT] * refused]
+    with mock.patch.object(paths, "move", wraps=paths.move, side_effect=outcomes), pytest.raises(OSError):
+        export_together(spark, {str(folder): spark.range(9) for folder in (one, new, other)})
+    assert (ids(one), new.exists(), ids(other)) == ([0], False, [0, 1]) and not list(tmp_path.glob("_draft*"))
+
+
+def test_tasks_that_die_after_writing_files_and_run_again_double_no_row(tmp_path):
+    folder = tmp_path / "ids.parquet"
+    command = [sys.executable, "-m", "tests.retried_export", str(folder)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert ids(folder) == list(range(1000)) and set(pq.read_table(folder)["attempt"].to_pylist()) == {1}
