@@ -34,6 +34,16 @@ def cents(figure: Column) -> Column:
     return _fitted(figure, CENTS)
 
 
+def try_cents(figure: Column) -> Column:
+    """``cents``, but null for a figure of over 16 digits."""
+    return figure.try_cast(CENTS)
+
+
+def is_oversized(figure: Column) -> Column:
+    """Whether a written figure has too many digits for ``cents``."""
+    return figure.isNotNull() & try_cents(figure).isNull()
+
+
 def cents_of_sum(total: Column) -> Column:
     """``cents`` for a sum of doubles, whose binary noise is dropped first so that half a cent still goes up."""
     return cents(_fitted(total, "decimal(24,7)"))

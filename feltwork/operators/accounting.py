@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feltwork.functions import log_format
-from feltwork.functions.money import cents
+from feltwork.functions.money import cents, is_oversized, try_cents
 from feltwork.functions.poker import is_on_street
 from feltwork.functions.text import capture
 from feltwork.operators.hands import first_copies
-from feltwork.operators.lines import HAND_KEY, in_showdown, read_play, read_roster, staged_lines
+from feltwork.operators.lines import HAND_KEY, LINE_ID, in_showdown, read_play, read_roster, staged_lines
 
 
 def _total(figure: Column) -> Column:
@@ -20,42 +20,50 @@ def _total(figure: Column) -> Column:
 def reconcile_pots(lines: DataFrame) -> DataFrame:
     """Check each copy of a hand: its summary's pot, less the rake, should be what its showdown collects.
 
-    ``gap`` is what is left over, and ``status`` is no_summary, balanced, no_winner or unbalanced.
+    ``gap`` is what is left over, and ``status`` is no_summary, balanced, no_winner or unbalanced. It is too_large where
+    a figure or a sum has over 16 digits; that figure and the gap are then null.
     """
     is_total = (F.col("stage") == "summary") & F.col("line").rlike(log_format.POT_SUMMARY)
     marked = read_play(lines).withColumn("total_line_no", F.when(is_total, F.col("line_no")))
 
     def stated(group: int) -> Column:
-        figure = cents(F.regexp_extract("line", log_format.POT_SUMMARY, group))
+        figure = F.regexp_extract("line", log_format.POT_SUMMARY, group)
         return F.min_by(F.when(F.col("total_line_no").isNotNull(), figure), "total_line_no")
 
     hands = marked.groupBy(*HAND_KEY, "path", "hand_no", "hand_id").agg(
-        stated(1).alias("total_pot"),
-        stated(2).alias("rake"),
-        F.sum(F.when(in_showdown(), cents(F.col("figure")))).alias("paid_out"),
+        try_cents(stated(1)).alias("total_pot"),
+        try_cents(stated(2)).alias("rake"),
+        F.sum(F.when(in_showdown(), try_cents(F.col("figure")))).alias("paid_out"),
+        F.bool_or(in_showdown() & is_oversized(F.col("figure"))).alias("oversized"),
+        F.count("total_line_no").alias("n_totals"),
     )
-    collected = cents(F.coalesce("paid_out", F.lit(0)))
-    gap = cents(F.col("total_pot") - F.col("rake") - collected)
+    collected = F.when(~F.col("oversized"), try_cents(F.coalesce("paid_out", F.lit(0))))
+    gap = try_cents(F.col("total_pot") - F.col("rake") - collected)
     status = (
-        F.when(F.col("total_pot").isNull(), "no_summary")
+        F.when(collected.isNotNull() & (F.col("n_totals") == 0), "no_summary")
+        .when(gap.isNull(), "too_large")
         .when(gap == 0, "balanced")
         .when(F.col("paid_out").isNull(), "no_winner")
         .otherwise("unbalanced")
     )
-    return hands.withColumns({"collected": collected, "gap": gap, "status": status}).drop(*HAND_KEY, "paid_out")
+    judged = hands.withColumns({"collected": collected, "gap": gap, "status": status})
+    return judged.drop(*HAND_KEY, "paid_out", "oversized", "n_totals")
 
 
 def money_entries() -> Column:
-    """A line's ``(kind, player, figure)`` as a seat and as each movement of money. Only real ones have a figure."""
+    """A line's ``(kind, player, figure)`` as a seat and as each movement of money.
+
+    Only real ones have a figure, which is as it was written. A seat's is its stack.
+    """
 
     def entry(kind: str, player: Column, figure: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), player.alias("player"), cents(figure).alias("figure"))
+        return F.struct(F.lit(kind).alias("kind"), player.alias("player"), figure.alias("figure"))
 
     line, action, actor = F.col("line"), F.col("action"), F.col("actor")
     stake = F.when(is_on_street() & action.contains("$"), action)
     refund = F.when(line.startswith("Uncalled"), line)
     return F.array(
-        entry("seat", F.col("occupant"), F.when(F.col("occupant").isNotNull(), 0)),
+        entry("seat", F.col("occupant"), F.when(F.col("occupant").isNotNull(), F.col("stack"))),
         entry("wager", actor, capture(stake, log_format.WAGER)),
         entry("raise", actor, capture(stake, log_format.RAISE_TO)),
         entry("returned", capture(refund, log_format.RETURNED_BET, 2), capture(refund, log_format.RETURNED_BET)),
@@ -64,17 +72,50 @@ def money_entries() -> Column:
 
 
 def _ledger(lines: DataFrame) -> DataFrame:
-    ledger = read_play(read_roster(lines)).select(*HAND_KEY, "line_no", "stage", F.inline(money_entries()))
+    ledger = read_play(read_roster(lines)).select(*HAND_KEY, *LINE_ID, "stage", F.inline(money_entries()))
     return ledger.where(F.col("figure").isNotNull())
 
 
-def true_net_results(hands: DataFrame) -> DataFrame:
+def in_cents(entries: DataFrame, unused: str, strict: bool) -> DataFrame:
+    """Money entries with their figures in cents, except that those of the kind ``unused`` are not read.
+
+    A hand with an oversized figure is left out whole, so that no part of it counts. If ``strict``, it stops the job.
+    """
+    figure = F.when(F.col("kind") != unused, F.col("figure"))
+    if strict:
+        return entries.withColumn("figure", cents(figure))
+    marked = entries.withColumn("spoilt", F.bool_or(is_oversized(figure)).over(Window.partitionBy(*HAND_KEY)))
+    return marked.where(~F.col("spoilt")).withColumn("figure", try_cents(figure)).drop("spoilt")
+
+
+def audit_figures(hands: DataFrame) -> DataFrame:
+    """For the first copy of each hand with any money in it: whether the accounts can take it, and if not, why.
+
+    ``n_figures`` counts its stacks, wagers, raises, returned bets and collections, of which ``n_oversized`` have over
+    16 digits. The first of these is in the line ``oversized_line_no``, and ``largest`` is the largest of the others.
+    ``in_results`` and ``in_replay`` tell whether ``true_net_results`` and ``replay_decisions`` count the hand.
+    """
+    kind, oversized = F.col("kind"), is_oversized(F.col("figure"))
+    figures = _ledger(staged_lines(first_copies(hands))).groupBy(*HAND_KEY, "path", "hand_no", "hand_id")
+    audited = figures.agg(
+        F.count("*").alias("n_figures"),
+        F.max(try_cents(F.col("figure"))).alias("largest"),
+        F.count_if(oversized).alias("n_oversized"),
+        F.min(F.when(oversized, F.col("line_no"))).alias("oversized_line_no"),
+        F.bool_and(~oversized | (kind == "seat")).alias("in_results"),
+        F.bool_and(~oversized | (kind == "collected")).alias("in_replay"),
+    )
+    return audited.drop(*HAND_KEY)
+
+
+def true_net_results(hands: DataFrame, strict: bool = False) -> DataFrame:
     """Each player's real profit over the first copy of every hand that seats them.
 
     Unlike the profiles, this counts whole-dollar wagers, the full size of a raise, returned bets and every side pot.
+    A hand that moves a figure of over 16 digits is left out, as ``audit_figures`` reports, or stops a ``strict`` job.
     """
     kind, figure = F.col("kind"), F.col("figure")
-    ledger = _ledger(staged_lines(first_copies(hands)))
+    ledger = in_cents(_ledger(staged_lines(first_copies(hands))), "seat", strict)
     # A raise states the street's whole stake, so only the last one and the wagers after it count.
     street = Window.partitionBy(*HAND_KEY, "player", "stage")
     last_raise = F.coalesce(F.max(F.when(kind == "raise", F.col("line_no"))).over(street), F.lit(0))

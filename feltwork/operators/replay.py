@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feltwork.functions import log_format
 from feltwork.functions.money import cents
 from feltwork.functions.poker import STREETS, VERBS, is_on_street
-from feltwork.operators.accounting import money_entries
+from feltwork.operators.accounting import in_cents, money_entries
 from feltwork.operators.hands import first_copies
 from feltwork.operators.lines import HAND_KEY, read_play, read_roster, seat_position, staged_lines
 
@@ -73,9 +73,12 @@ def _with_street_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def replay_decisions(hands: DataFrame) -> DataFrame:
-    """One row per move of a listed player in the first copy of each hand, in the accounting of ``true_net_results``."""
-    return _moves(hands).drop(*HAND_KEY, "seat")
+def replay_decisions(hands: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per move of a listed player in the first copy of each hand, in the accounting of ``true_net_results``.
+
+    A hand with a stack or bet of over 16 digits is left out, as ``audit_figures`` reports, or stops a ``strict`` job.
+    """
+    return _moves(hands, strict).drop(*HAND_KEY, "seat")
 
 
 def answered_moves(hands: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def answered_moves(hands: DataFrame) -> DataFrame:
     return answers.select("*", "faced.*").drop("faced").withColumnRenamed("player", "hero")
 
 
-def _moves(hands: DataFrame) -> DataFrame:
+def _moves(hands: DataFrame, strict: bool = False) -> DataFrame:
     def latest(kind: str, *within: str) -> Column:
         return F.last(F.when(_is(kind), F.col("text")), ignorenulls=True).over(_lines(*within))
 
@@ -103,7 +106,7 @@ def _moves(hands: DataFrame) -> DataFrame:
 
     whole_hand = _lines("player", end=Window.unboundedFollowing)
     listed = F.first(F.when(_is("seat"), F.struct("text", "seat")), ignorenulls=True).over(whole_hand)
-    events = _events(staged_lines(first_copies(hands))).withColumn("listed", listed)
+    events = in_cents(_events(staged_lines(first_copies(hands))), "collected", strict).withColumn("listed", listed)
     events = events.withColumns({"first_stack": F.col("listed.text"), "seat": F.col("listed.seat")})
     events = _with_street_totals(events.where(F.col("first_stack").isNotNull() | _is("board")))
     fleeting = F.collect_list(F.when(~F.col("lasting"), F.struct("total", "until"))).over(_lines("stage"))

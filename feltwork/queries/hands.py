@@ -57,6 +57,11 @@ def reconcile_pots(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.reconcile_pots(lines.staged_lines(_accepted(spark, data_dir)))
 
 
+def audit_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hand's largest figure, and whether one is so large that the results or the replay leave the hand out."""
+    return accounting.audit_figures(_accepted(spark, data_dir))
+
+
 def true_net_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's real profit."""
     return accounting.true_net_results(_accepted(spark, data_dir))

@@ -134,6 +134,25 @@ SELECT path, hand_no, hand_id, found.pot::DECIMAL(18, 2) AS total_pot, found.rak
          WHEN paid_out IS NULL THEN 'no_winner' ELSE 'unbalanced' END AS status
 FROM accepted LEFT JOIN stated USING (path, hand_no) LEFT JOIN paid USING (path, hand_no)"""
 
+AUDITED_FIGURES = rf"""{WITH_LOGS} {LINE_STEPS},
+chosen AS (
+    SELECT path, hand_no, hand_id FROM accepted
+    QUALIFY row_number() OVER (PARTITION BY hand_id ORDER BY path, hand_no) = 1),
+written AS (
+    SELECT path, hand_no, line_no, 'seat' AS kind, stack AS figure FROM roster
+    UNION ALL SELECT path, hand_no, line_no, 'stake', regexp_extract(
+        action, '^(?:posts small blind|posts big blind|calls|bets|raises \$\d+(?:\.\d+)? to) \$(\d+(?:\.\d+)?)', 1)
+    FROM lines WHERE stage IN ('preflop', 'flop', 'turn', 'river')
+    UNION ALL SELECT path, hand_no, line_no, 'returned',
+        regexp_extract(line, '^Uncalled bet \(\$(\d+(?:\.\d+)?)\) returned to .', 1) FROM lines
+    UNION ALL SELECT path, hand_no, line_no, 'collected', figure FROM lines WHERE stage <> 'summary'),
+figures AS (SELECT *, try_cast(figure AS DECIMAL(18, 2)) AS fitted FROM written WHERE figure <> '')
+SELECT path, hand_no, hand_id, count(*) AS n_figures, max(fitted) AS largest, count(*) - count(fitted) AS n_oversized,
+    min(line_no) FILTER (fitted IS NULL) AS oversized_line_no,
+    bool_and(fitted IS NOT NULL OR kind = 'seat') AS in_results,
+    bool_and(fitted IS NOT NULL OR kind = 'collected') AS in_replay
+FROM figures JOIN chosen USING (path, hand_no) GROUP BY path, hand_no, hand_id"""
+
 TRUE_NET_RESULTS = rf"""{WITH_LOGS} {LINE_STEPS},
 chosen AS (
     SELECT path, hand_no FROM accepted QUALIFY row_number() OVER (PARTITION BY hand_id ORDER BY path, hand_no) = 1),

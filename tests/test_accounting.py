@@ -8,10 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from feltwork.functions.poker import RANKS, STREETS, VERBS
 from feltwork.functions.showdown import SUITS, card_set, strength
-from feltwork.operators.accounting import reconcile_pots
+from feltwork.operators.accounting import audit_figures, reconcile_pots, true_net_results
 from feltwork.operators.equity import showdown_equity
 from feltwork.operators.hands import accepted_hands, first_copies
 from feltwork.operators.lines import staged_lines
@@ -140,3 +141,33 @@ def test_equities(spark):
     assert_rows([(row.player, *row[-3:]) for row in found], later)
     preflop = {row.player: row.equity_preflop for row in found}
     assert preflop == pytest.approx({"birch": 0.217, "elm": 0.783, "ash": 0.5, "rail": 0.5}, abs=0.012)
+
+
+def test_a_hand_with_an_oversized_figure_is_reported_and_spoils_no_other(spark):
+    # The figures are corrupted on purpose: one cent over the largest that fits.
+    huge, most, show = f"${10**16}", Decimal(10**16) - Decimal("0.01"), "*** SHOWDOWN ***"
+    bodies = {
+        "1": [f'birch: said, "{huge}"'],
+        "2": [f"birch: raises $1 to {huge}", "*** SUMMARY ***", f"Total pot {huge} | Rake $0"],
+        "3": [show, f"birch collected {huge} from pot"],
+        "4": [f"Seat 3: cedar ({huge} in chips)", "cedar: folds"],
+        "5": [f"birch: calls ${most}"],
+    }
+    hands = accepted_hands(logs(spark, **{name: hand(name, "ash: bets $1", *body) for name, body in bodies.items()}))
+    assert_rows(
+        audit_figures(hands).drop("path", "hand_no"),
+        [
+            ("1", 3, 2, 0, None, True, True),
+            ("2", 4, 2, 1, 5, False, False),
+            ("3", 4, 2, 1, 6, False, True),
+            ("4", 4, 2, 1, 5, True, False),
+            ("5", 4, most, 0, None, True, True),
+        ],
+    )
+    results = [("ash", 3, -3), ("birch", 3, -most), ("cedar", 1, 0)]
+    assert_rows(true_net_results(hands).select("player", "n_hands", "net"), results)
+    assert sorted(row.hand_id for row in replay_decisions(hands).collect()) == ["1", "3", "5", "5"]
+    too_large = reconcile_pots(staged_lines(hands)).where("status = 'too_large'")
+    assert_rows(too_large.select("hand_id", "rake", "collected", "gap"), [("2", 0, 0, None), ("3", None, None, None)])
+    with pytest.raises(PySparkException, match="is too large"):
+        replay_decisions(hands, strict=True).collect()

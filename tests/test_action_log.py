@@ -116,11 +116,11 @@ def test_true_results_of_an_ordinary_hand_lose_just_the_rake(spark):
     assert_rows(results, [(player, Decimal(net)) for player, net in nets.items()])
 
 
-def test_an_oversized_figure_counts_in_the_log_and_stops_the_accounts(spark):
+def test_an_oversized_figure_counts_in_the_log_and_stops_strict_accounts(spark):
     text = hand("5", f"ash: bets ${10**30}.00", "birch: calls $0.50")
     assert parsed(spark, text, "pot", "chips") == [(1e30, -1e30), (1e30, 1.5)]
     with pytest.raises(PySparkException, match=f"{10**16} is too large"):
-        true_net_results(accepted_hands(logs(spark, a=hand("5", f"ash: bets ${10**16}")))).collect()
+        true_net_results(accepted_hands(logs(spark, a=hand("5", f"ash: bets ${10**16}"))), strict=True).collect()
 
 
 def test_union_keeps_repeats_and_checks_schemas(spark):

@@ -28,6 +28,7 @@ STATEMENTS = {
     hands.parse_actions: hands_sql.ACTIONS,
     hands.parse_collections: hands_sql.COLLECTIONS,
     hands.build_action_log: hands_sql.ACTION_LOG,
+    hands.audit_figures: hands_sql.AUDITED_FIGURES,
     hands.reconcile_pots: hands_sql.RECONCILED_POTS,
     hands.true_net_results: hands_sql.TRUE_NET_RESULTS,
     maintenance.union_action_logs: maintenance_sql.APPENDED_LOG,
