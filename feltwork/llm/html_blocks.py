@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -29,14 +30,18 @@ _RAW_ENDS = {
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody", "caption"}}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LEAVES = _HEADINGS | {"p"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LEAVES = HEADINGS | {"p"}
+_CONTROLS = frozenset("button input select textarea".split())
+# The words in a class that mark an advert, even one in the middle of a paragraph.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)([^>=]*(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*)*)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)",
     re.S,
 )
+_NEXT_TAG = re.compile(r"\s*<(\w*)|")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class like ``tag-cookies`` or ``has-sidebar`` says what an element is about or has, not what it is.
@@ -48,12 +53,18 @@ _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.A)
 
 @dataclass(eq=False)
 class TagPath:
-    """All ``n_elements`` that the same chain of tags and ``names``, the words of class, id and role, leads to."""
+    """All ``n_elements`` that the same chain of tags and ``names``, the words of class, id and role, leads to.
+
+    They directly hold ``n_controls`` buttons and fields. ``part`` is ``article`` anywhere inside one, and elsewhere the
+    tag of the nearest grouping element around them.
+    """
 
     parent: TagPath | None
     tag: str
     names: frozenset[str] = frozenset()
+    part: str = ""
     n_elements: int = 0
+    n_controls: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict, repr=False)
 
 
@@ -69,31 +80,49 @@ class _Open(NamedTuple):
     tag: str
     path: TagPath
     silent: bool
+    number: int = 0
 
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """The tag paths of a page, parents first, and its blocks in page order."""
-    reader, place = _Reader(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    """The tag paths of a page, parents first, and its blocks in page order.
+
+    The elements around a headline have paths of their own, or a page of bare ``div`` elements would be a single path.
+    """
+    reader = _read(html, _Reader({}))
+    if any(path.n_elements > count for path, count in Counter(reader.titled.values()).items()):
+        reader = _read(html, _Reader(reader.titled))
+    return reader.paths, reader.blocks
+
+
+def _read(html: str, reader: _Reader) -> _Reader:
+    place = int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, place):
         if found.start() > place:
             reader.add_text(html[place : found.start()])
         place, (closing, tag, attributes) = found.end(), found.groups("")
         tag = tag.lower()
+        if tag in _CONTROLS and not closing:
+            reader.stack[-1].path.n_controls += 1
         if closing:
             reader.close(tag)
         elif tag in _RAW_ENDS:
             place = place if attributes.endswith("/") else _RAW_ENDS[tag].search(html, place).end()
         elif tag:
-            reader.open(tag, attributes)
+            # A bare div has no name, so it goes by the tag that it opens with.
+            reader.open(tag, attributes, _NEXT_TAG.match(html, place)[1] if tag == "div" and not attributes else None)
     reader.add_text(html[place:])
     reader.end_block()
-    return reader.paths, reader.blocks
+    return reader
 
 
 class _Reader:
-    """The open elements and the block so far. Inline elements are passed over unless they silence their content."""
+    """The open elements and the block so far. Inline elements are passed over unless they silence their content.
 
-    def __init__(self) -> None:
+    ``titled`` gathers the numbers of the elements around a headline, which a second reading sets ``apart``.
+    """
+
+    def __init__(self, apart: Container[int]) -> None:
+        self.apart, self.titled, self.n_opened = apart, {}, 0
         self.paths, self.blocks = [TagPath(None, "body", n_elements=1)], []
         self.stack, self.n_open = [_Open("", self.paths[0], False)], Counter()
         self.parts, self.n_linked, self.in_link = [], 0, False
@@ -109,21 +138,23 @@ class _Reader:
                 self.blocks.append(Block(self.stack[-1].path, text, min(self.n_linked, len(text))))
             self.parts, self.n_linked = [], 0
 
-    def open(self, tag: str, written: str) -> None:
+    def open(self, tag: str, written: str, opener: str | None) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)} if written else {}
-        hidden = tag in _SILENT or (tag not in ("html", "body") and bool(attributes) and _is_hidden(attributes))
+        hidden = tag in _SILENT or (tag not in ("html", "body") and bool(attributes) and _is_hidden(tag, attributes))
         if tag in _BLOCKS:
             self.end_block()
             self._end_implied(tag)
         elif tag == "br":
             self.add_text(" ")
         elif tag == "a":
-            to_itself = self.stack[-1].tag in _HEADINGS and attributes.get("href", "").startswith("#")
+            to_itself = self.stack[-1].tag in HEADINGS and attributes.get("href", "").startswith("#")
             self.in_link = "href" in attributes and not to_itself
-        if tag not in _VOID and (tag in _BLOCKS or (hidden and not written.endswith("/"))):
-            above = self.stack[-1]
-            path = self._step(above.path, tag, attributes) if tag in _BLOCKS else above.path
-            self.stack.append(_Open(tag, path, hidden or above.silent))
+        if tag not in _VOID and (tag in _BLOCKS or ((hidden or self.n_open[tag]) and not written.endswith("/"))):
+            above, self.n_opened = self.stack[-1], self.n_opened + 1
+            if tag == "h1":
+                self._note_titled()
+            path = self._step(above.path, tag, attributes, opener) if tag in _BLOCKS else above.path
+            self.stack.append(_Open(tag, path, hidden or above.silent, self.n_opened))
             self.n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -135,25 +166,35 @@ class _Reader:
         while self.n_open[tag] > still_open:
             self.n_open[self.stack.pop().tag] -= 1
 
+    def _note_titled(self) -> None:
+        for element in reversed(self.stack):
+            if element.number in self.titled:
+                return
+            self.titled[element.number] = element.path
+
     def _end_implied(self, tag: str) -> None:
         while (above := self.stack[-1].tag) in _LEAVES or above in _ENDS.get(tag, ()):
             self.close(above)
 
-    def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
+    def _step(self, parent: TagPath, tag: str, attributes: dict[str, str], opener: str | None) -> TagPath:
         # The id of a heading, or a long one, is made from the words of a title and says nothing of a part in the page.
         id_words = _NAME_WORD.findall(attributes.get("id", "")) if tag not in _LEAVES else []
         words = _NAME_WORD.findall(_DESCRIBING.sub("", attributes.get("class", "")) + " " + attributes.get("role", ""))
         is_slug = len(id_words) > (2 if tag == "section" else 3)
         names = frozenset(map(str.lower, words if is_slug else words + id_words))
         tag = "main" if attributes.get("role") == "main" else tag
-        step = tag, names, attributes.get("class")
+        step = tag, names, attributes.get("class"), opener in _BLOCKS and opener, self.n_opened in self.apart
         if step not in parent.children:
-            parent.children[step] = TagPath(parent, tag, names)
+            part = parent.tag if parent.tag in CONTAINERS and parent.part != "article" else parent.part
+            parent.children[step] = TagPath(parent, tag, names, part)
             self.paths.append(parent.children[step])
         parent.children[step].n_elements += 1
         return parent.children[step]
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """An inline advert has no path by which to leave it out, so it counts as hidden."""
+    if tag not in _BLOCKS and not ADVERT_NAMES.isdisjoint(re.split(r"[\s_-]", attributes.get("class", "").lower())):
+        return True
     invisible = _INVISIBLE.search(attributes.get("style", ""))
     return bool(invisible) or "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -5,7 +5,8 @@ few tag paths that carry much text and punctuation, while the rest of a page has
 
 1. Text length and punctuation are *aggregated* per path, in all and per element of the region that the path lies in.
    The ratios tell one long article from a thread of many comments.
-2. They are *smoothed* over the tree of regions, so that a heading, list or caption shares in the prose around it.
+2. They are *smoothed* over the tree of regions, so that a heading, list or caption shares in the prose around it,
+   and along the page, so that a lead or a paragraph in a wrapper of its own shares in the body beside it.
 3. The four figures are *fused* into their geometric mean, and weighed by what the path's own tags, names and links say.
 4. The paths above a *threshold*, a share of the page's best score, give the content blocks.
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +28,8 @@ from pyspark.sql import functions as F
 from feltwork.llm.arrays import batch_function
 from feltwork.llm.columns import put_back, set_aside
 from feltwork.llm.html_blocks import CONTAINERS, Block, TagPath, read_blocks
+from feltwork.llm.page_furniture import ARTICLE_NAMES, Contents, find_furniture
 
-# The tags, and the words in a class, id or role, by which a page marks what is not its article.
-FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer discussion footer header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_HEADERS, _ARTICLE_NAMES = {"header"}, {"article", "entry", "post", "story"}
 _BYLINE_CHARS = 80
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
@@ -81,13 +74,14 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
 
 
 def path_scores(paths: Sequence[TagPath], blocks: Sequence[Block], selection: Selection) -> dict[TagPath, float]:
-    """The fused score of each path that has text and is not marked as furniture."""
+    """The fused score of each path that has text and is not furniture."""
     length, plain, punctuation = Counter(), Counter(), Counter()
     for path, text, n_linked in blocks:
         length[path] += len(text)
         plain[path] += len(text) - n_linked
         punctuation[path] += (1 + len(_PUNCTUATION.findall(text))) * (1 - n_linked / len(text))
-    regions, weights = _regions(paths, plain, selection.emphasis)
+    furniture, below = find_furniture(paths, blocks)
+    regions, weights = _regions(paths, furniture, below, selection.emphasis)
     leaves = [path for path in length if path in regions]
 
     own = {region: np.zeros(4) for region in weights}
@@ -98,34 +92,66 @@ def path_scores(paths: Sequence[TagPath], blocks: Sequence[Block], selection: Se
     around = _smoothed(own, regions, selection.inward, selection.outward)
     # A headline often stands a step or two outside the body that it belongs to.
     above = _smoothed(own, regions, selection.inward, selection.inward)
+    fused = {path: (above if path.tag == "h1" else around)[regions[path]].prod() ** 0.25 for path in leaves}
 
     def score(path: TagPath) -> float:
-        fused = (above if path.tag == "h1" else around)[regions[path]].prod() ** 0.25
-        return fused if path.tag == "h1" else fused * min(1.0, 2 * plain[path] / length[path]) ** 2
+        return fused[path] if path.tag == "h1" else fused[path] * min(1.0, 2 * plain[path] / length[path]) ** 2
 
+    if others := [path for path in leaves if path.tag != "h1"]:
+        best = regions[max(others, key=score)]
+        body = max((path for path in others if regions[path] is best), key=plain.get)
+        for path in _beside(body, blocks, regions, below):
+            fused[path] = max(fused[path], selection.inward * fused[body])
     return {path: score(path) for path in leaves}
 
 
+def _beside(
+    body: TagPath, blocks: Sequence[Block], regions: dict[TagPath, TagPath], below: dict[TagPath, Contents]
+) -> set[TagPath]:
+    """The paths that lie wholly among the blocks of ``body``, the longest path of the best region.
+
+    The element around the headline and the body may be called an article, or end before the page does. That stretch
+    then starts at the headline, and goes on through the wrappers in that element that hold nothing but prose.
+    """
+    start, end = below[body].first, below[body].last
+    headlines = [path for path in regions if path.tag == "h1" and below[path].first < start]
+    if headlines:
+        headline, line = max(headlines, key=lambda path: below[path].first), set(_ancestry(body))
+        box = next(path for path in _ancestry(headline) if path in line)
+        if below[box].last < len(blocks) - 1 or box.tag in ("article", "main") or box.names & ARTICLE_NAMES:
+            start, wrappers = below[headline].first, {}
+            for path in (path for path in regions if path not in line and start < below[path].first <= below[box].last):
+                wrapper = below[wrappers.setdefault(path, wrappers.get(path.parent, path))]
+                only_prose = not (wrapper.n_links or wrapper.n_headings or wrapper.n_labels or wrapper.holds_box)
+                if only_prose and not path.children and regions[path].n_elements == 1:
+                    end = max(end, below[path].last)
+    found = {block.path for block in blocks[start : end + 1] if block.path in regions}
+    return {path for path in found if start <= below[path].first and below[path].last <= end}
+
+
+def _ancestry(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
+        yield path
+        path = path.parent
+
+
 def _regions(
-    paths: Sequence[TagPath], plain: Counter, emphasis: float
+    paths: Sequence[TagPath], furniture: set[TagPath], below: dict[TagPath, Contents], emphasis: float
 ) -> tuple[dict[TagPath, TagPath], dict[TagPath, float]]:
     """The region of every path outside the furniture, and the weight of each region, parents first.
 
     A region is the path of a grouping element. An article is one region, and sections do not divide any.
     """
     root = paths[0]
-    below, frames = _text_below(paths, plain)
     regions, weights = {root: root}, {root: 1.0}
-    for path in (path for path in paths[1:] if path.parent in regions):
+    for path in (path for path in paths[1:] if path.parent in regions and path not in furniture):
         outer = regions[path.parent]
-        if path not in frames and _is_furniture(path, outer):
-            continue
         is_section = outer is not root and "section" in (path.tag, *path.names)
         opens = path.tag in CONTAINERS and outer.tag != "article" and not is_section
         regions[path] = path if opens else outer
         if opens:
             weights[path] = min(weights[outer] * (emphasis if path.tag in ("article", "main") else 1), emphasis**2)
-    titled = {regions[_titled_by(path, below)] for path in regions if path.tag == "h1" and plain[path]} - {root}
+    titled = {regions[_titled_by(path, below)] for path in regions if path.tag == "h1" and below[path].plain} - {root}
     for region in weights:
         if region in titled or regions.get(region.parent) in titled:
             titled.add(region)
@@ -133,35 +159,10 @@ def _regions(
     return regions, weights
 
 
-def _is_furniture(path: TagPath, outer: TagPath) -> bool:
-    """The header of an article holds its headline, whereas an article inside another is a comment on it."""
-    of_article = outer.tag in ("article", "main", "section") or (path.names | outer.names) & _ARTICLE_NAMES
-    allowed = _HEADERS if of_article else set()
-    marked = path.tag in FURNITURE_TAGS - allowed or bool(path.names & FURNITURE_NAMES - allowed)
-    return marked or path.tag == "form" or path.tag == outer.tag == "article"
-
-
-def _text_below(paths: Sequence[TagPath], plain: Counter) -> tuple[Counter, set[TagPath]]:
-    """The unlinked text under each path, not counting furniture, and the paths that frame the page.
-
-    A frame lies around the headline and most of that text, like ``with-sidebar`` or a form around a whole page, and is
-    no furniture whatever it is called.
-    """
-    below, headed = Counter(plain), {path for path in paths if path.tag in ("h1", "main")}
-    for path in reversed(paths[1:]):
-        may_frame = path in headed and path.tag not in FURNITURE_TAGS and path.names != _HEADERS
-        if may_frame or not _is_furniture(path, path.parent):
-            below[path.parent] += below[path]
-            headed.update([path.parent] if path in headed else [])
-        else:
-            headed.discard(path)
-    return below, {path for path in headed if 2 * below[path] > below[paths[0]]}
-
-
-def _titled_by(headline: TagPath, below: Counter) -> TagPath:
+def _titled_by(headline: TagPath, below: dict[TagPath, Contents]) -> TagPath:
     """The nearest path around a headline that holds clearly more than the headline and a byline."""
     path = headline
-    while path.parent and below[path] <= below[headline] + _BYLINE_CHARS:
+    while path.parent and below[path].plain <= below[headline].plain + _BYLINE_CHARS:
         path = path.parent
     return path
 
