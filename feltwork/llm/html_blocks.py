@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -87,13 +87,26 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """The tag paths of a page, parents first, and its blocks in page order.
 
     The elements around a headline have paths of their own, or a page of bare ``div`` elements would be a single path.
+    Where a lower heading is the true headline, it stands as ``h1``, and any ``h1`` before it as the site's masthead.
+    Either case takes another reading.
     """
-    reader = _read(html, _Reader({}))
+    reader = _read(html, _Reader())
+    if headline := _lower_headline(reader.title, reader.headings):
+        reader = _read(html, _Reader(headline))
     if any(path.n_elements > count for path, count in Counter(reader.titled.values()).items()):
-        reader = _read(html, _Reader(reader.titled))
+        reader = _read(html, _Reader(reader.headline, reader.titled))
     return reader.paths, reader.blocks
 
 
+def _lower_headline(title: str, headings: Sequence[tuple[str, _Open]]) -> int:
+    """The number of the longest heading that the page's title begins or ends with, if it outdoes every ``h1``, or 0."""
+    central = (one for one in headings if one[1].path.part not in ("aside", "footer", "nav"))
+    quoted = (one for one in central if one[1].tag == "h1" or title.startswith(one[0]) or title.endswith(one[0]))
+    _, longest = max(quoted, key=lambda one: (len(one[0]), one[1].tag == "h1"), default=("", None))
+    in_article = any(element.tag == "h1" and element.path.part in ("article", "main") for _, element in headings)
+    return longest.number if longest and longest.tag != "h1" and not in_article else 0
+
+
 def _read(html: str, reader: _Reader) -> _Reader:
     place = int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, place):
@@ -106,7 +119,11 @@ def _read(html: str, reader: _Reader) -> _Reader:
         if closing:
             reader.close(tag)
         elif tag in _RAW_ENDS:
-            place = place if attributes.endswith("/") else _RAW_ENDS[tag].search(html, place).end()
+            if not attributes.endswith("/"):
+                end = _RAW_ENDS[tag].search(html, place)
+                if tag == "title" and not reader.title:
+                    reader.title = " ".join(_decoded(html[place : end.start()]).split())
+                place = end.end()
         elif tag:
             # A bare div has no name, so it goes by the tag that it opens with.
             reader.open(tag, attributes, _NEXT_TAG.match(html, place)[1] if tag == "div" and not attributes else None)
@@ -115,27 +132,34 @@ def _read(html: str, reader: _Reader) -> _Reader:
     return reader
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Reader:
     """The open elements and the block so far. Inline elements are passed over unless they silence their content.
 
     ``titled`` gathers the numbers of the elements around a headline, which a second reading sets ``apart``.
     """
 
-    def __init__(self, apart: Container[int]) -> None:
-        self.apart, self.titled, self.n_opened = apart, {}, 0
+    def __init__(self, headline: int = 0, apart: Container[int] = ()) -> None:
+        self.headline, self.apart, self.titled, self.n_opened = headline, apart, {}, 0
+        self.title, self.headings = "", []
         self.paths, self.blocks = [TagPath(None, "body", n_elements=1)], []
         self.stack, self.n_open = [_Open("", self.paths[0], False)], Counter()
         self.parts, self.n_linked, self.in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].silent:
-            self.parts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+            self.parts.append(_decoded(text))
             self.n_linked += len(self.parts[-1].strip()) + 1 if self.in_link else 0
 
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
                 self.blocks.append(Block(self.stack[-1].path, text, min(self.n_linked, len(text))))
+                if self.stack[-1].tag in HEADINGS:
+                    self.headings.append((text, self.stack[-1]))
             self.parts, self.n_linked = [], 0
 
     def open(self, tag: str, written: str, opener: str | None) -> None:
@@ -151,9 +175,12 @@ class _Reader:
             self.in_link = "href" in attributes and not to_itself
         if tag not in _VOID and (tag in _BLOCKS or ((hidden or self.n_open[tag]) and not written.endswith("/"))):
             above, self.n_opened = self.stack[-1], self.n_opened + 1
-            if tag == "h1":
+            role = "h1" if self.n_opened == self.headline else tag
+            if tag == "h1" and self.n_opened < self.headline:
+                role, attributes = "div", {"class": "masthead"}
+            if role == "h1":
                 self._note_titled()
-            path = self._step(above.path, tag, attributes, opener) if tag in _BLOCKS else above.path
+            path = self._step(above.path, role, attributes, opener) if tag in _BLOCKS else above.path
             self.stack.append(_Open(tag, path, hidden or above.silent, self.n_opened))
             self.n_open[tag] += 1
 
