@@ -165,7 +165,9 @@ def follow_steps(steps: DataFrame, screens: DataFrame, max_misses: int, slice_fr
         |> SELECT stream_id, frame_no, hit, misses, coalesce(shift_x, 0) AS x1, coalesce(shift_y, 0) AS y1,
             coalesce(shift_x + box_width + {EXTRA_WIDTH}, screen_width, {width}) AS x2,
             coalesce(shift_y + box_height + {EXTRA_HEIGHT}, screen_height, {height}) AS y2"""
-    return steps.sparkSession.sql(query, steps=steps, screens=screens.select(*CAPTURE_STREAMS.names))
+    # A streaming batch has a session of its own, whose SQL cannot name a table of another. A union brings it over.
+    sizes = small_table(steps.sparkSession, [], CAPTURE_STREAMS).union(screens.select(*CAPTURE_STREAMS.names))
+    return steps.sparkSession.sql(query, steps=steps, screens=sizes)
 
 
 def miss_streak(detections: DataFrame, target_class: int = TABLE_CLASS, slice_frames: int = SLICE_FRAMES) -> DataFrame:
