@@ -228,6 +228,11 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     log_streams.follow_growing_logs(spark, *where, closed, options.every, options.rotating).awaitTermination()
 
 
+def _set_aside(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the files that a log stream has set aside, first those that it has not recovered by itself."""
+    return log_streams.review_set_aside(spark, options.table_dir, options.stream).orderBy("recovered", "path")
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a table folder."""
     result = QUERIES[options.name](spark, options.table_dir)
@@ -276,6 +281,10 @@ def _follow_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rotating", action="store_true", help="read a file anew when the client starts it anew")
 
 
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--stream", default="action_log", help="the table that the stream keeps, such as followed_log")
+
+
 def _live_options(parser: ArgumentParser) -> None:
     parser.add_argument("frame_dir", help="a folder in which Parquet files of screen frames arrive")
     for add_options in (_every_options, _rules_options, _detector_options, _tuned_options):
@@ -332,6 +341,7 @@ _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "deliver": (_deliver, _logs_options, _tables_options, _delivery_options),
     "watch": (_watch, _logs_options, _tables_options, _watch_options, _every_options),
     "follow": (_follow, _logs_options, _tables_options, _follow_options, _every_options),
+    "set-aside": (_set_aside, _tables_options, _stream_options),
     "profiles": (_profiles, _tables_options),
     "logs-to-profiles": (_logs_to_profiles, _logs_options, _tables_options, _strict_options, _also_export_options),
     "preview": (_preview, _tables_options),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltwork.schemas import LOG_MANIFEST, LONG, record
@@ -60,3 +60,7 @@ class WatchedFolder(FolderSource):
         known = files.where(taken | (stored > 0))
         known = known.withColumn("stored_bytes", F.when(taken, F.col("length")).otherwise(stored))
         return Outcome(fetched, set_aside, known)
+
+    def standing(self, noted: Column) -> dict[str, Column]:
+        stored = F.col("stored_bytes")
+        return {"stored_bytes": stored, "recovered": (noted.stored_bytes == 0) & (stored == F.col("length"))}

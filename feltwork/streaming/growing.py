@@ -121,3 +121,9 @@ class GrowingLogs(FolderSource):
         files, n_faults = materialize_counted(files.withColumn("reason", reason), "reason")
         set_aside = files.dropna(subset="reason") if n_faults else None
         return Outcome(fetched.where(F.col("text") != "").drop("read"), set_aside, files)
+
+    def standing(self, noted: Column) -> dict[str, Column]:
+        # A file that had changed again and was still of no use would have a later note.
+        stored = F.col("progress.stored_bytes")
+        moved_on = ~F.col("length").eqNullSafe(noted.found_length) | (stored > noted.stored_bytes)
+        return {"stored_bytes": stored, "recovered": (noted.reason == "rotated") | moved_on}

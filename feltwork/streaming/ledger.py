@@ -82,6 +82,10 @@ class FolderSource(ABC):
     def settle(self, due: DataFrame, fetched: DataFrame) -> Outcome:
         """Decide what becomes of each due file."""
 
+    @abstractmethod
+    def standing(self, noted: Column) -> dict[str, Column]:
+        """A known file's ``stored_bytes``, and whether it has ``recovered`` since it was ``noted`` as set aside."""
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -127,6 +131,24 @@ class Ledger:
                 set_aside_files(self.name).at(spark, self.table_dir).append(noticed, label)
             known.upsert(outcome.known, label)
 
+    def review_set_aside(self) -> DataFrame:
+        """One row for each file that was ever set aside, to tell those that still need a person from the rest.
+
+        It has ``n_times``, ``first_noticed`` and ``last_noticed``, the ``reason`` and ``found_length`` of the last
+        time, the ``stored_bytes`` by now, and whether the stream has ``recovered`` the file by itself.
+        """
+        spark, noted = self.source.spark, F.col("noted")
+        notes = set_aside_files(self.name).at(spark, self.table_dir).read_or_empty()
+        files = notes.groupBy("path").agg(
+            F.count("*").alias("n_times"),
+            F.min("noticed_at").alias("first_noticed"),
+            F.max(F.struct("noticed_at", "reason", "found_length", "stored_bytes")).alias("noted"),
+        )
+        judged = files.join(self._known(spark).read_or_empty(), "path", "left").withColumns(self.source.standing(noted))
+        latest = noted.noticed_at.alias("last_noticed"), "noted.reason", "noted.found_length"
+        reviewed = judged.select("path", "n_times", "first_noticed", *latest, "stored_bytes", "recovered")
+        return reviewed.fillna({"stored_bytes": 0, "recovered": False})
+
     def _beside_checkpoint(self, part: str) -> str:
         return paths.join(self.table_dir, CHECKPOINTS, f"{self.name}_{part}")
 

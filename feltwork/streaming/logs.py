@@ -22,7 +22,8 @@ from feltwork.schemas import ACTION_LOG, BOOLEAN, DOUBLE, INT, LONG, STRING, TIM
 from feltwork.sources.catalog import REJECTED_HANDS, TableSpec
 from feltwork.sources.scratch import materialize
 from feltwork.streaming.growing import GrowingLogs
-from feltwork.streaming.runner import Source, start
+from feltwork.streaming.ledger import Ledger
+from feltwork.streaming.runner import Source, start, watch_logs
 
 _HOUR = record(table_name=STRING, hour_start=TIMESTAMP)
 
@@ -79,6 +80,18 @@ def follow_growing_logs(
     return start(GrowingLogs(spark, log_dir, closed, rotating=rotating), store, table_dir, FOLLOWED_LOG.name, every)
 
 
+def review_set_aside(
+    spark: SparkSession, table_dir: str, stream_name: str = "action_log", growing: bool = False
+) -> DataFrame:
+    """Every file that the stream behind the table ``stream_name`` has set aside, and whether it has recovered it.
+
+    The log folder is not needed, and the stream may be running. ``Ledger.review_set_aside`` explains the columns.
+    Say ``growing`` if a stream other than ``followed_log`` was given ``GrowingLogs`` as its source.
+    """
+    follow = GrowingLogs if growing or stream_name == FOLLOWED_LOG.name else watch_logs
+    return Ledger(follow(spark, ""), table_dir, stream_name).review_set_aside()
+
+
 def stream_by_stage(logs: Source, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Do what ``ingest_stream`` does, and also keep ``by_stage`` equal to a rebuild. Run one or the other."""
     return start(logs, lambda batch, label: update_by_stage(batch, table_dir, label), table_dir, "action_log", every)

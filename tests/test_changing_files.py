@@ -11,7 +11,7 @@ from feltwork.operators.action_log import build_action_log
 from feltwork.sources.catalog import ACTION_LOG, REJECTED_HANDS
 from feltwork.streaming import logs
 from feltwork.streaming.growing import GrowingLogs, idle_for
-from feltwork.streaming.ledger import set_aside_files
+from feltwork.streaming.ledger import Ledger, set_aside_files
 from feltwork.streaming.runner import watch_logs
 from tests import builders
 from tests.builders import hand
@@ -126,6 +126,35 @@ def test_growing_files_that_vanish_shrink_or_are_rewritten_stop_no_other(spark,
     assert hand_ids(spark, out) == "1234567"
     faults = [("gone", "vanished", None), ("cut", "shrank", 5), ("swapped", "rewritten", 2 * size)]
     assert_rows(set_aside(spark, out), [(name, reason, size, found, size) for name, reason, found in faults])
+    reviewed = Ledger(GrowingLogs(spark, raw), out, ACTION_LOG.name).review_set_aside()
+    standings = [("gone", 1, 2 * size, True), ("cut", 1, size, False), ("swapped", 1, size, False)]
+    assert_rows(reviewed.select("path", "n_times", "stored_bytes", "recovered"), standings)
+
+
+def test_a_review_tells_the_files_that_were_recovered_from_those_that_need_a_person(spark, raw, out):
+    def changing_first(listing):
+        append(raw / "late", folds("4"))
+        (raw / "gone").unlink()
+        return watched.read(listing)
+
+    size, watched = len(folds("1")), watch_logs(spark, raw)
+    assert logs.review_set_aside(spark, out).isEmpty()
+    for name, hand_id in zip(["late", "gone", "longer"], "123"):
+        append(raw / name, folds(hand_id))
+    logs.ingest_stream(replace(watched, read=changing_first), out).awaitTermination()
+    for hand_id in "56":
+        append(raw / "longer", folds(hand_id))
+        logs.ingest_stream(watched, out).awaitTermination()
+    reviewed = logs.review_set_aside(spark, out)
+    assert_rows(reviewed.where("first_noticed < last_noticed").select("path"), [("longer",)])
+    assert_rows(
+        reviewed.drop("first_noticed", "last_noticed"),
+        [
+            ("late", 1, "grew", 2 * size, 2 * size, True),
+            ("gone", 1, "vanished", None, 0, False),
+            ("longer", 2, "grew", 3 * size, size, False),
+        ],
+    )
 
 
 def test_a_rotated_log_is_read_anew_once_and_its_hands_are_numbered_on(spark, raw, out):

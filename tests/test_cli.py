@@ -32,6 +32,14 @@ def test_from_log_files_to_statistics(spark, raw, out, capsys):
     assert FOLLOWED_LOG.read(spark, f"{out}/live").count() == 17
 
 
+def test_a_rotated_log_is_followed_and_listed(spark, raw, out, capsys):
+    for text in ("A note.", PLAIN_HAND):
+        (raw / "a.txt").write_text(text)
+        assert main(["follow", str(raw), out, "--closed", "--rotating"]) == 0
+    assert main(["set-aside", out, "--stream", FOLLOWED_LOG.name]) == 0
+    assert "|rotated|" in capsys.readouterr().out and FOLLOWED_LOG.read(spark, out).count() == 17
+
+
 def test_live_tracking_and_coaching(spark, raw, out, capsys):
     picture = np.zeros((12, 20, 3), np.uint8)
     picture[3:7, 4:9, 1] = 200
