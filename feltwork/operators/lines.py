@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from feltwork.functions import log_format
 from feltwork.functions.poker import position
 from feltwork.functions.text import capture
+from feltwork.operators.sizing import spread_by_size
 
 # One copy of one hand, as two independent 64-bit hashes of its file and place.
 HAND_KEY = ("hand_hash", "hand_check")
 LINE_ID = ("path", "hand_no", "line_no", "hand_id")
+# The stored logs that one task parses. As Parquet they hold some 200,000 lines, which each sort keeps a copy of.
+TASK_BYTES = 1 << 20
 
 
 def so_far(*within: str, order: tuple[str, ...] = ("line_no",)) -> WindowSpec:
@@ -25,9 +28,9 @@ def so_far(*within: str, order: tuple[str, ...] = ("line_no",)) -> WindowSpec:
 
 
 def spread_hands(hands: DataFrame) -> DataFrame:
-    """Spread hands evenly over the cluster and add ``HAND_KEY``, which is far cheaper to sort by than a file name."""
+    """Spread hands over tasks of a fixed size and add ``HAND_KEY``, which sorts far faster than a file name."""
     hashes = F.xxhash64("path", "hand_no"), F.xxhash64("hand_no", "path")
-    return hands.withColumns(dict(zip(HAND_KEY, hashes))).repartition(*HAND_KEY)
+    return spread_by_size(hands.withColumns(dict(zip(HAND_KEY, hashes))), HAND_KEY, TASK_BYTES)
 
 
 def explode_lines(hands: DataFrame) -> DataFrame:
