@@ -14,6 +14,7 @@ from tests.jobs import counting_jobs
 MEGABYTES = 10
 PARSING_QUERIES = [
     ("coaching", "review_logged_hands"),
+    ("hands", "replay_decisions"),
 ]
 
 
