@@ -15,6 +15,7 @@ MEGABYTES = 10
 PARSING_QUERIES = [
     ("coaching", "review_logged_hands"),
     ("hands", "replay_decisions"),
+    ("maintenance", "upsert_changed_files"),
 ]
 
 
