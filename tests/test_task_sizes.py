@@ -16,6 +16,7 @@ PARSING_QUERIES = [
     ("coaching", "review_logged_hands"),
     ("hands", "replay_decisions"),
     ("maintenance", "upsert_changed_files"),
+    ("maintenance", "append_action_logs"),
 ]
 
 
