@@ -17,6 +17,7 @@ PARSING_QUERIES = [
     ("hands", "replay_decisions"),
     ("maintenance", "upsert_changed_files"),
     ("maintenance", "append_action_logs"),
+    ("hands", "build_action_log"),
 ]
 
 
