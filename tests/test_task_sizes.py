@@ -18,6 +18,7 @@ PARSING_QUERIES = [
     ("maintenance", "upsert_changed_files"),
     ("maintenance", "append_action_logs"),
     ("hands", "build_action_log"),
+    ("maintenance", "union_action_logs"),
 ]
 
 
