@@ -19,6 +19,7 @@ PARSING_QUERIES = [
     ("maintenance", "append_action_logs"),
     ("hands", "build_action_log"),
     ("maintenance", "union_action_logs"),
+    ("maintenance", "update_by_stage"),
 ]
 
 
