@@ -20,6 +20,7 @@ PARSING_QUERIES = [
     ("hands", "build_action_log"),
     ("maintenance", "union_action_logs"),
     ("maintenance", "update_by_stage"),
+    ("maintenance", "merge_new_hands"),
 ]
 
 
