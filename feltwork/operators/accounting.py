@@ -24,7 +24,9 @@ def reconcile_pots(lines: DataFrame) -> DataFrame:
     a figure or a sum has over 16 digits; that figure and the gap are then null.
     """
     is_total = (F.col("stage") == "summary") & F.col("line").rlike(log_format.POT_SUMMARY)
-    marked = read_play(lines).withColumn("total_line_no", F.when(is_total, F.col("line_no")))
+    # The first line keeps a hand that has neither a total nor a showdown.
+    needed = lines.where((F.col("line_no") == 0) | is_total | in_showdown())
+    marked = read_play(needed).withColumn("total_line_no", F.when(is_total, F.col("line_no")))
 
     def stated(group: int) -> Column:
         figure = F.regexp_extract("line", log_format.POT_SUMMARY, group)

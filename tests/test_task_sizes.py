@@ -21,6 +21,7 @@ PARSING_QUERIES = [
     ("maintenance", "union_action_logs"),
     ("maintenance", "update_by_stage"),
     ("maintenance", "merge_new_hands"),
+    ("hands", "reconcile_pots"),
 ]
 
 
