@@ -11,25 +11,22 @@ from feltwork.operators.inference import OUTCOME, Assistant, call_model
 from feltwork.operators.joins import skew_join
 from feltwork.operators.prompts import build_chat_request, render_prompt
 from feltwork.schemas import record
-from feltwork.session import setting
 from feltwork.sources.scratch import materialize, materialize_counted
 from feltwork.sources.tables import Table
 
 
 def _call_in_instalments(calls: DataFrame, n_calls: int, assistant: Assistant, answers: Table) -> None:
-    """Make ``calls``, of which there are at most ``n_calls``, and store their answers.
+    """Make each of the ``calls`` once and store its answer. With their repeats, they are at most ``n_calls``.
 
-    A single instalment goes straight from the shuffle that dropped repeated requests to the model. Several instalments
-    are first stored apart, each in enough files for all the calling tasks.
+    A single instalment is shuffled straight to the calling tasks, each of which drops its repeats with one sort.
+    Several instalments are first stored apart, each in enough files for all the calling tasks.
     """
-    spark = calls.sparkSession
+    spark, key = calls.sparkSession, list(answers.key)
     instalments, tasks = math.ceil(n_calls / assistant.calls_per_write), assistant.task_count(spark)
     if instalments == 1:
-        # A call costs far more than its bytes suggest, so even a small shuffle must keep its partitions.
-        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-            answers.upsert(call_model(calls.coalesce(tasks), assistant))
+        answers.upsert(call_model(calls.repartition(tasks, *key).dropDuplicates(key), assistant))
         return
-    dealt = calls.withColumn("instalment", F.pmod(F.xxhash64(*answers.key), F.lit(instalments)))
+    dealt = calls.dropDuplicates(key).withColumn("instalment", F.pmod(F.xxhash64(*key), F.lit(instalments)))
     dealt = materialize(dealt, partition_by="instalment", file_rows=math.ceil(n_calls / instalments / tasks))
     for number in range(instalments):
         answers.upsert(call_model(dealt.where(F.col("instalment") == number).coalesce(tasks), assistant))
@@ -52,11 +49,11 @@ def ask(rows: DataFrame, template: str, assistant: Assistant, path: str, key: tu
     answers = Table(rows.sparkSession, path, record(index.select(*identity).schema, OUTCOME), identity)
     asked = index.dropna(subset="request_sha256")
     calls = (requests if has_pictures else index).select(*identity, *assistant.context, "request")
-    calls = calls.dropna(subset="request").dropDuplicates(identity)
+    calls = calls.dropna(subset="request")
     if answers.exists():
         replied = answers.read().dropna(subset="reply")
         due, n_due = materialize_counted(asked.select(*identity).distinct().join(replied, identity, "left_anti"))
-        calls = calls.join(due, identity, "left_semi")
+        calls = calls.dropDuplicates(identity).join(due, identity, "left_semi")
     if n_due:
         _call_in_instalments(calls, n_due, assistant, answers)
 
