@@ -36,3 +36,11 @@ def test_coaching_does_not_pile_sorted_partitions_into_one_task(spark, screensho
     profiles.build_by_stage(actions, out)
     coaching.coach_from_screenshots(screenshots, ASSISTANT, ASSISTANT, out, out)
     assert_one_partition_per_task(called.mock_calls[0].args[0])
+
+
+def test_describing_asks_once_per_screenshot_from_one_partition_per_task(screenshots, called, out):
+    described = coaching.describe_tables(screenshots, ASSISTANT, out, list_players=False)
+    calls = called.call_args.args[0]
+    assert_one_partition_per_task(calls)
+    assert sorted(row.snapshot_id for row in calls.collect()) == [1, 2, 3]
+    assert sorted(row.snapshot_id for row in described.collect() if row.situation) == [1, 2, 2, 3]
