@@ -38,11 +38,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feltwork.errors import MissingInputError
+from feltwork.operators.joins import flag_possible_members
+from feltwork.operators.sizing import source_bytes
 from feltwork.schemas import BOOLEAN, INT, conform, record
 from feltwork.sources import paths
 
 # Where the streams that write to the tables of a folder keep their own state.
 CHECKPOINTS = "_checkpoints"
+# A table of more bytes is not joined whole to the keys of its upserts.
+JOINED_WHOLE_BYTES = 16 << 20
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert|fold|appends|upserts)-(.+)")
 _BATCH_LABEL = re.compile(r"stream-([0-9a-f]{8})-batch-(\d+)")
@@ -280,14 +284,26 @@ class Table:
         return replacing.where("_cleared IS NOT false").groupBy(*self.key).agg(F.max("_write").alias("_write"))
 
     def _surviving(self, rows: DataFrame, writes: list[_Write]) -> DataFrame:
-        """The real ``rows`` that no later upsert among ``writes`` replaces."""
+        """The real ``rows`` that no later upsert among ``writes`` replaces.
+
+        In a large table, a bitmap of the upserted keys picks the rows that may be replaced. No other row is shuffled.
+        """
         rows = rows.where("_cleared IS NOT true")
         if not any(write.kind in _REPLACING for write in writes[1:]):
             return rows
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in self.key]
         older = F.coalesce("stored._write", F.lit(0)) < F.col("latest._write")
         latest = self._latest_upserts(writes[1:]).alias("latest")
-        return rows.alias("stored").join(latest, [*same_key, older], "left_anti")
+
+        def unreplaced(stored: DataFrame) -> DataFrame:
+            return stored.alias("stored").join(latest, [*same_key, older], "left_anti")
+
+        if (source_bytes(rows) or 0) <= JOINED_WHOLE_BYTES:
+            return unreplaced(rows)
+        upserts = [write for write in writes[1:] if write.kind in _REPLACING]
+        flagged = flag_possible_members(rows, self._scan(upserts), F.xxhash64(*self.key), "_likely")
+        at_risk = F.col("_likely") & (F.coalesce("_write", F.lit(0)) < upserts[-1].number)
+        return unreplaced(flagged.where(at_risk)).unionByName(flagged.where(~at_risk)).drop("_likely")
 
     def _rows(self, writes: list[_Write]) -> DataFrame:
         live = _live(writes)

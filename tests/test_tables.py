@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 import random
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feltwork.errors import FeltworkError, MissingInputError, SchemaError
 from feltwork.schemas import LONG, STRING, record
+from feltwork.session import setting
 from feltwork.sources import paths
 from feltwork.sources.exports import export_parquet
 from feltwork.sources.scratch import materialize, scratch_scope, shared_folder
@@ -164,3 +166,19 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+
+def test_a_large_table_shuffles_only_the_rows_that_upserts_may_replace(spark, stored, capsys):
+    padded = spark.range(5000).select(F.col("id").cast("string").alias("name"), F.col("id").alias("score"))
+    padded = padded.withColumn("name", F.rpad("name", 4000, "-"))
+    with setting(spark, "spark.sql.parquet.compression.codec", "none"):
+        stored.replace(padded.unionByName(scores(spark, ("a", -1), ("a", -1), (None, -2), ("b", -3), ("c", -4))))
+    stored.upsert(scores(spark, ("a", -5), (None, -6), ("d", -7)))
+    stored.upsert(scores(spark, ("d", -8), ("d", -8)), cleared=scores(spark, ("b", 0)))
+    stored.append(scores(spark, ("a", -9)), "late")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        current = stored.read().select("score")
+        assert sorted(row.score for row in current.collect()) == [-9, -8, -8, -6, -5, -4, *range(5000)]
+    current.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 100
