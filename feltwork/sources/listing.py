@@ -6,7 +6,7 @@ A store hands out a folder's names as one sequence, which cannot be shared among
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -44,6 +44,23 @@ def listed_files(listing: DataFrame) -> Iterator[ListedFile]:
     return map(ListedFile._make, rows.toLocalIterator(prefetchPartitions=True))
 
 
+def still_there(spark: SparkSession, folder: str, files: Sequence[ListedFile]) -> list[ListedFile]:
+    """Those of one or more listed ``files`` that are in ``folder`` now. The JVM is asked about all of them at once."""
+    filesystem, location = paths.locate(spark, folder, paths.WITHOUT_CHECKSUM_FILES)
+    lookup, path = paths.java_class(spark, "java.lang.invoke.MethodHandles").publicLookup(), location.getClass()
+    signature, string, void, boolean = (
+        paths.java_class(spark, f"java.lang.{name}") for name in ("invoke.MethodType", "String", "Void", "Boolean")
+    )
+    store = paths.java_class(spark, "org.apache.hadoop.fs.FileSystem")._java_lang_class
+    as_path = lookup.findConstructor(path, signature.methodType(void.TYPE, string._java_lang_class))
+    exists = lookup.findVirtual(store, "exists", signature.methodType(boolean.TYPE, path)).bindTo(filesystem)
+    names = paths.as_java_strings(spark, [paths.join(folder, file.path) for file in files])
+    values = paths.java_class(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(names)
+    for step in _as_functions(spark, as_path, exists):
+        values = paths.java_class(spark, "org.apache.commons.collections4.CollectionUtils").collect(values, step)
+    return [file for file, found in zip(files, paths.as_strings(spark, values.toArray())) if found == "true"]
+
+
 def pages(files: Iterable[ListedFile], size: int | None = None) -> Iterator[list[ListedFile]]:
     """``files`` in lists of at most ``size``, by default ``PAGE_FILES``."""
     files = iter(files)
@@ -72,9 +89,11 @@ def _described(spark: SparkSession, entries: JavaObject) -> Iterator[ListedFile]
 def _getters(spark: SparkSession, owner: str, *methods: str) -> list[JavaObject]:
     """Methods of one of Hadoop's file system classes, as functions that the JVM can apply to a whole list."""
     lookup = paths.java_class(spark, "java.lang.invoke.MethodHandles").publicLookup()
+    declaring = paths.java_class(spark, f"org.apache.hadoop.fs.{owner}")._java_lang_class
+    return _as_functions(spark, *(lookup.unreflect(declaring.getMethod(method, None)) for method in methods))
+
+
+def _as_functions(spark: SparkSession, *handles: JavaObject) -> list[JavaObject]:
     wrap = paths.java_class(spark, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance
-    function, declaring = (
-        paths.java_class(spark, name)._java_lang_class
-        for name in ("org.apache.commons.collections4.Transformer", f"org.apache.hadoop.fs.{owner}")
-    )
-    return [wrap(function, lookup.unreflect(declaring.getMethod(method, None))) for method in methods]
+    function = paths.java_class(spark, "org.apache.commons.collections4.Transformer")._java_lang_class
+    return [wrap(function, handle) for handle in handles]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +33,11 @@ def as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
     return joined.split("\0") if joined else []
 
 
+def as_java_strings(spark: SparkSession, locations: Sequence[str]) -> JavaObject:
+    """One or more paths as a Java array of strings, all sent in one call."""
+    return java_class(spark, "java.util.regex.Pattern").compile("\0").split("\0".join(locations))
+
+
 def locate(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, with any further ``options``, and the path as Hadoop's object."""
     location = java_class(spark, "org.apache.hadoop.fs.Path")(str(path))

@@ -1,7 +1,8 @@
 """Reading exactly the files of a list with Spark's own file sources, in the JVM and through Hadoop.
 
 Those sources skip names that start with ``_`` or ``.`` even when asked for them, and the text source unpacks a file by
-its extension. Such files are opened under plain numbers instead, in a Hadoop mount table that exists only in the
+its extension. For every name that looks like a pattern, Spark goes through the whole list once more, even when told to
+take names literally. Such files are opened under plain numbers instead, in a Hadoop mount table that exists only in the
 options of that one read.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from feltwork import schemas
 from feltwork.session import setting
 from feltwork.sources import paths
-from feltwork.sources.listing import ListedFile, pages
+from feltwork.sources.listing import ListedFile, pages, still_there
 from feltwork.sources.tables import empty_table, small_table
 
 FILE_CONTENTS = schemas.record(schemas.LOG_MANIFEST, content=schemas.BINARY)
@@ -33,6 +34,7 @@ _TASK_BYTES, _OPEN_COST_BYTES = 64 << 20, 64 << 10
 _OPENED_AS = schemas.record(schemas.LOG_MANIFEST, opened_as=schemas.STRING)
 # A name like ``logs[1]`` is no pattern, and a folder like ``year=2024`` is no partition.
 _LITERALLY = {"__globPaths__": False, "recursiveFileLookup": True}
+_PATTERN_SIGNS = frozenset("*?[]{}\\")
 _MOUNT_TABLE = "feltwork-listed"
 # Opening a file sets up its whole mount table, so one table holds only this many.
 _FILES_PER_MOUNT_TABLE = 256
@@ -66,9 +68,9 @@ class FolderReader:
         """``FILE_CONTENTS``: each file as it was listed, with all its bytes."""
         strict = self.on_change is OnChange.FAIL
         filled = [file for file in page if file.length and (strict or file.length <= LARGEST_WHOLE_FILE)]
-        plain, hidden = ([file for file in filled if _is_hidden(file.path) == wanted] for wanted in (False, True))
+        plain, odd = ([file for file in filled if _needs_alias(file.path) == wanted] for wanted in (False, True))
         columns = [F.substring_index("path", "/", -1).alias("opened_as"), F.col("content")]
-        scans = [*self._scans(plain, "binaryFile", columns, False), *self._scans(hidden, "binaryFile", columns, True)]
+        scans = [*self._scans(plain, "binaryFile", columns, False), *self._scans(odd, "binaryFile", columns, True)]
         if empty := [(*file, b"") for file in page if not file.length]:
             scans.append(small_table(self.spark, empty, FILE_CONTENTS))
         files = reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, FILE_CONTENTS)
@@ -99,7 +101,7 @@ class FolderReader:
             try:
                 rows = self._load(group, names, mounted, self.spark.read.format(source).options(**options))
             except AnalysisException:
-                left = [file for file in group if paths.exists(self.spark, paths.join(self.folder, file.path))]
+                left = still_there(self.spark, self.folder, group)
                 if self.on_change is OnChange.FAIL or left == group:
                     raise
                 yield from self._scans(left, source, columns, mounted, **options)
@@ -116,9 +118,11 @@ class FolderReader:
             options |= {f"fs.viewfs.mounttable.{_MOUNT_TABLE}.link./{name}": to for name, to in zip(names, targets)}
             root = f"viewfs://{_MOUNT_TABLE}"
         cores = self.spark.sparkContext.defaultParallelism
+        # Given a list, ``load`` would make one call to the JVM for every file.
+        locations = paths.as_java_strings(self.spark, [paths.join(root, name) for name in names])
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.options(**options).load([paths.join(root, name) for name in names])
+            return DataFrame(reader.options(**options)._jreader.load(locations), self.spark)
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+def _needs_alias(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_") or not _PATTERN_SIGNS.isdisjoint(name)

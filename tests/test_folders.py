@@ -158,3 +158,25 @@ def test_tasks_that_die_after_writing_files_and_run_again_double_no_row(tmp_path
     command = [sys.executable, "-m", "tests.retried_export", str(folder)]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
     assert ids(folder) == list(range(1000)) and set(pq.read_table(folder)["attempt"].to_pylist()) == {1}
+
+
+def test_names_that_look_like_patterns_do_not_multiply_the_list_of_files(spark, raw):
+    names = ["plain", "a [1]", "b {2}", "c*", "d?", "e\\f"]
+    for name in names:
+        (raw / name).write_text(name)
+    files = folders.read_hand_logs(spark, raw)
+    scanned = re.findall(r"FileIndex\((\d+) paths\)", files._jdf.queryExecution().executedPlan().toString())
+    assert sum(map(int, scanned)) == len(names)
+    assert_rows(files.select("path", "text"), zip(names, names))
+
+
+def test_a_vanished_file_costs_no_call_to_the_jvm_for_each_of_the_others(spark, raw):
+    names = [f"log {number}:é%20" for number in range(3000)]
+    for name in names:
+        (raw / name).write_text("x")
+    page, client = list(listing.walk(spark, raw)), spark.sparkContext._gateway._gateway_client
+    (raw / names.pop()).unlink()
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
+        files = FolderReader(spark, raw, OnChange.SKIP).whole_files(page)
+    assert sum(call.args[0].startswith("c\n") for call in sent.mock_calls) < len(names)
+    assert sorted(row.path for row in files.collect()) == sorted(names)
