@@ -32,7 +32,8 @@ class GrowingLogs(FolderSource):
     A hand is finished when three line ends have arrived after it, or when its file is ``closed``. That may be declared
     for all files, or be a condition on ``path``, ``length`` and ``modified`` such as ``idle_for``. Until then the hand
     is held back, even if it breaks off within a line or a character. Every batch that finds a change is one round of
-    reading, and its pieces carry that ``round_no``.
+    reading, and its pieces carry that ``round_no``. Closing a file that has been handed on to its end changes nothing,
+    so it is not read again.
 
     A file that has ``vanished`` or that ``shrank`` is set aside, as is one that was ``rewritten``, so that it no longer
     begins with the bytes that were handed on. It is taken up where it was left whenever it begins with them again.
@@ -61,7 +62,8 @@ class GrowingLogs(FolderSource):
     def due(self, entries: DataFrame, known: DataFrame) -> DataFrame:
         before = known.select("path", F.struct("length", "modified", "closed").alias("before"), "progress")
         same = [F.col(name).eqNullSafe(F.col("before")[name]) for name in ("length", "modified")]
-        newly_closed = F.col("closed") & ~F.col("before.closed")
+        holds_back = ~F.col("length").eqNullSafe(F.col("progress.stored_bytes"))
+        newly_closed = F.col("closed") & ~F.col("before.closed") & holds_back
         return entries.join(before, "path", "left").where(~(same[0] & same[1]) | newly_closed)
 
     def fetch(self, due: DataFrame, known: DataFrame) -> DataFrame:

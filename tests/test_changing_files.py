@@ -211,3 +211,20 @@ def test_a_file_too_large_to_follow_is_set_aside_once(spark, raw, out):
         logs.follow_growing_logs(spark, raw, out).awaitTermination()
     assert hand_ids(spark, out, logs.FOLLOWED_LOG) == "1"
     assert_rows(set_aside(spark, out, logs.FOLLOWED_LOG), [("sparse", "too_large", 3 << 30, 3 << 30, 0)])
+
+
+def test_closing_reads_only_the_files_that_hold_something_back(spark, raw, out):
+    class Watched(GrowingLogs):
+        def fetch(self, due, known):
+            fetched.append(sorted(row.path for row in due.collect()))
+            return super().fetch(due, known)
+
+    fetched = []
+    append(raw / "done", folds("1"))
+    append(raw / "open", folds("2") + hand("3", "ash: folds"))
+    for closed in (False, True):
+        logs.ingest_stream(Watched(spark, raw, closed), out).awaitTermination()
+    assert fetched == [["done", "open"], ["open"]] and hand_ids(spark, out) == "123"
+    append(raw / "done", hand("4", "ash: folds"))
+    logs.ingest_stream(Watched(spark, raw, closed=True), out).awaitTermination()
+    assert hand_ids(spark, out) == "1234"
