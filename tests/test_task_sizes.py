@@ -57,6 +57,6 @@ def test_every_megabyte_of_logs_is_parsed_by_its_own_task(spark, archive, module
 def test_the_number_of_tasks_has_a_ceiling_and_a_default(spark):
     ceiling = 64 * spark.sparkContext.defaultParallelism
     assert f", {ceiling})" in spread_by_size(spark.range(10**12), ["id"], 1)._jdf.queryExecution().simpleString()
-    unsized = spark.sparkContext.parallelize([(1,)], 1).toDF("id long")
+    unsized = spark.createDataFrame(spark.sparkContext.parallelize([(1,)], 1), "id long")
     with setting(spark, "spark.sql.shuffle.partitions", 3):
         assert spread_by_size(unsized, ["id"], 1).rdd.getNumPartitions() == 3
