@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
+from feltwork.session import setting
+from feltwork.sources import paths
+
+# The compressed bytes that one task groups, joins or sorts. Of a stored action log, that is some 800,000 rows.
+PARTITION_BYTES = 8 << 20
+
+_PARTITION_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SHUFFLED_PER_STORED_BYTE = 4
 _MOST_TASKS_PER_CORE = 64
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -31,3 +40,23 @@ def spread_by_size(rows: DataFrame, keys: Sequence[str], task_bytes: int) -> Dat
         return rows.repartition(configured, *keys)
     tasks = min(math.ceil(size / task_bytes), max(configured, cores * _MOST_TASKS_PER_CORE))
     return rows.repartition(tasks, *keys) if tasks > min(cores, configured) else rows.repartition(*keys)
+
+
+@contextmanager
+def small_partitions(rows: DataFrame) -> Iterator[None]:
+    """Have the jobs inside the block scan and shuffle ``rows`` in partitions of at most about ``PARTITION_BYTES``.
+
+    Unlike ``spread_by_size``, this adds no shuffle, so rows are still combined before they move and a hot join key is
+    still split. The session keeps any setting that is finer, and all of them if ``rows`` fit into one partition.
+    """
+    spark, size = rows.sparkSession, source_bytes(rows)
+    with ExitStack() as settings:
+        if size is None or size > PARTITION_BYTES:
+            as_bytes = paths.java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+            for name in _PARTITION_SETTINGS:
+                settings.enter_context(setting(spark, name, min(as_bytes(spark.conf.get(name)), PARTITION_BYTES)))
+            # Adaptive execution only merges the partitions of a grouping, so there must be enough to start with.
+            needed = math.ceil((size or 0) * _SHUFFLED_PER_STORED_BYTE / PARTITION_BYTES)
+            if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+                settings.enter_context(setting(spark, "spark.sql.shuffle.partitions", needed))
+        yield

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltwork.operators.action_log import fullest_copies, sourced_log
 from feltwork.operators.increments import by_stage_changes, compare_by_stage
 from feltwork.operators.profiles import by_stage
+from feltwork.operators.sizing import small_partitions
 from feltwork.plans.ingest import sort_hands
 from feltwork.plans.profiles import covered_version, covering_label
 from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, REJECTED_HANDS
@@ -51,10 +52,12 @@ def catch_up_by_stage(spark: SparkSession, table_dir: str) -> Table:
     covered, current = covered_version(profile), log.version()
     if covered == current:
         return profile
-    if not (parts := log.split_at(covered)):
-        return profile.replace(by_stage(log.read_or_empty()), covering_label(current))
-    with scratch_scope(spark):
-        return profile.upsert(by_stage_changes(profile.read(), *parts), covering_label(current))
+    actions = log.read_or_empty()
+    with small_partitions(actions):
+        if not (parts := log.split_at(covered)):
+            return profile.replace(by_stage(actions), covering_label(current))
+        with scratch_scope(spark):
+            return profile.upsert(by_stage_changes(profile.read(), *parts), covering_label(current))
 
 
 def update_by_stage(logs: DataFrame, table_dir: str, delivery: str) -> DataFrame:

@@ -39,7 +39,7 @@ from pyspark.sql.types import StructType
 
 from feltwork.errors import MissingInputError
 from feltwork.operators.joins import flag_possible_members
-from feltwork.operators.sizing import source_bytes
+from feltwork.operators.sizing import PARTITION_BYTES, source_bytes
 from feltwork.schemas import BOOLEAN, INT, conform, record
 from feltwork.sources import paths
 
@@ -253,7 +253,8 @@ class Table:
             rows = rows.withColumn("_write", F.lit(number))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = paths.join(self.path, f"{number:08d}-{kind}-{quote(label, safe='')}")
-        writer.parquet(folder, partitionBy=list(partition_by))
+        # Tasks cannot share a row group, so its size is the least that a later scan can give to one.
+        writer.option("parquet.block.size", PARTITION_BYTES).parquet(folder, partitionBy=list(partition_by))
         if kind not in _DELIVERED:
             writes, memo = self._history()
             paths.write_note(self.spark, f"{folder}/{_MEMO_FILE}", json.dumps(memo.including(writes)._asdict()))
