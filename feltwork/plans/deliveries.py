@@ -39,7 +39,12 @@ def append_hand_logs(logs: DataFrame, table_dir: str, delivery: str) -> Table:
 
 def merge_new_hands(logs: DataFrame, table_dir: str, delivery: str) -> Table:
     """Upsert the fullest copy of each delivered hand into ``action_log``, replacing all stored rows with its id."""
-    return _deliver(logs, table_dir, delivery, lambda log, new: log.upsert(sourced_log(fullest_copies(new)), delivery))
+
+    def upsert(log: Table, hands: DataFrame) -> None:
+        with small_partitions(hands):
+            log.upsert(sourced_log(fullest_copies(hands)), delivery)
+
+    return _deliver(logs, table_dir, delivery, upsert)
 
 
 def catch_up_by_stage(spark: SparkSession, table_dir: str) -> Table:

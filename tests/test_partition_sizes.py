@@ -10,7 +10,8 @@ from feltwork.operators import sizing
 from feltwork.plans import deliveries
 from feltwork.session import setting
 from feltwork.sources.catalog import ACTION_LOG
-from tests.builders import action, table
+from feltwork.sources.tables import Table
+from tests.builders import PLAIN_HAND, action, at, table
 from tests.jobs import counting_jobs
 
 ROWS = 4_000
@@ -55,3 +56,20 @@ def test_finer_settings_are_kept_and_the_others_put_back(spark):
         with sizing.small_partitions(spark.range(10**7)):
             assert [int(spark.conf.get(name)) for name in names] == [500, 1024, sizing.PARTITION_BYTES]
         assert [spark.conf.get(name) for name in names] == before
+
+
+def test_every_step_of_a_merge_is_split_by_the_size_of_the_delivery(spark, out, monkeypatch):
+    numbered = F.replace(F.lit(PLAIN_HAND.strip()), F.lit("#00000000001"), F.concat(F.lit("#"), "id"))
+    files = {"path": F.col("id").cast("string"), "modified": F.lit(at(0)), "text": F.concat_ws("\n", numbered, noise())}
+    upsert, upsert_jobs = Table.upsert, []
+
+    def watched(*arguments) -> None:
+        with counting_jobs(spark) as jobs:
+            upsert(*arguments)
+        upsert_jobs.extend(jobs)
+
+    monkeypatch.setattr(Table, "upsert", watched)
+    with setting(spark, PARTITIONS, 2), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        log = deliveries.merge_new_hands(spark.range(ROWS).withColumns(files).drop("id"), out, "march")
+    assert fewest_tasks(spark, upsert_jobs) >= 4
+    assert log.read().select("hand_id").distinct().count() == ROWS
