@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltwork import schemas
@@ -13,6 +13,7 @@ from feltwork.functions.poker import is_seated, is_win
 from feltwork.functions.times import header_time, utc_day
 
 _FAULT_COUNTS = ("n_repeats", "n_broken_stages", "n_unseated", "n_negative", "n_double_seated")
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:
@@ -86,24 +87,35 @@ def compaction_report(actions: DataFrame, compacted: DataFrame) -> DataFrame:
     return both.select("day", "rows_in", "rows_out", "n_hands", "first_at", "last_at")
 
 
+def _cell(column_no: int, column: str, kind: str) -> list[Column]:
+    """A value as ``(column_no, text, whole, real)``. Every number has the empty text, and integers are kept exact."""
+    value, null = F.col(column), F.lit(None)
+    text = value if kind == "string" else F.when(value.isNotNull(), "")
+    whole = value if kind in _INTEGERS else null
+    real = null if kind in ("string", *_INTEGERS) else value
+    return [F.lit(column_no), text, whole.cast("bigint"), real.cast("double")]
+
+
 def _describe(name: str, rows: DataFrame) -> DataFrame:
-    texts = [column for column, kind in rows.dtypes if kind == "string"]
-    figures = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(column).isNull()).alias("n_null"),
-            (F.lit(None) if column in texts else F.coalesce(F.sum(column), F.lit(0))).cast("double").alias("total"),
-        )
-        for number, column in enumerate(rows.columns, 1)
-    )
-    values = rows.unpivot([], texts, "column_name", "value").dropna().distinct().groupBy("column_name").count()
-    described = rows.agg(F.array(*figures).alias("all")).select(F.inline("all")).join(values, "column_name", "left")
-    n_distinct = F.when(F.col("column_name").isin(texts), F.coalesce("count", F.lit(0))).alias("n_distinct")
-    return described.select(
-        F.lit(name).alias("name"), "column_name", "column_no", "n_rows", "n_null", n_distinct, "total"
+    """One scan counts how often each text occurs in each column, and all figures follow from those counts."""
+    width, column_no = len(rows.columns), F.col("column_no")
+    fields = (field for number, typed in enumerate(rows.dtypes, 1) for field in _cell(number, *typed))
+    cells = rows.select(F.stack(F.lit(width), *fields).alias("column_no", "text", "whole", "real"))
+    values = cells.groupBy(column_no, "text").agg(
+        F.count("*").alias("n"), F.sum("whole").alias("whole"), F.sum("real").alias("real")
     )
+    # An empty table has no cells, and its columns are described all the same.
+    every_column = rows.sparkSession.range(1, width + 1, 1, 1).select(F.col("id").cast("int").alias("column_no"))
+    is_text = F.element_at(F.lit([kind == "string" for _, kind in rows.dtypes]), column_no)
+    figures = {
+        "n_rows": F.coalesce(F.sum("n"), F.lit(0)),
+        "n_null": F.coalesce(F.sum(F.when(F.col("text").isNull(), F.col("n"))), F.lit(0)),
+        "n_distinct": F.when(is_text, F.count("text")),
+        "total": F.when(~is_text, F.coalesce(F.sum("whole").cast("double"), F.sum("real"), F.lit(0.0))),
+    }
+    described = _stacked(values, every_column).groupBy(column_no).agg(*(figures[key].alias(key) for key in figures))
+    column_name = F.element_at(F.lit(rows.columns), column_no).alias("column_name")
+    return described.select(F.lit(name).alias("name"), column_name, column_no, *figures)
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

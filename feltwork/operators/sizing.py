@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feltwork.session import setting
 from feltwork.sources import paths
@@ -60,3 +60,10 @@ def small_partitions(rows: DataFrame) -> Iterator[None]:
             if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
                 settings.enter_context(setting(spark, "spark.sql.shuffle.partitions", needed))
         yield
+
+
+@contextmanager
+def unpacked_files(spark: SparkSession) -> Iterator[None]:
+    """Have no scan inside the block pack files together, so a task reads at most what one task has written."""
+    with setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")):
+        yield

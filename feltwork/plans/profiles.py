@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feltwork.operators import profiles, quality, sketches
+from feltwork.operators.sizing import unpacked_files
 from feltwork.plans.ingest import refresh_history
 from feltwork.sources import paths
 from feltwork.sources.catalog import ACTION_LOG, BY_STAGE, STAGES_REACHED
@@ -36,10 +37,16 @@ def build_by_stage(actions: DataFrame, table_dir: str, label: str | None = None)
     return BY_STAGE.at(actions.sparkSession, table_dir).replace(profiles.by_stage(actions), label).read()
 
 
-def publish_profiles(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both profiles of ``table_dir``'s action log, beside it or in ``output_dir``, and report all three sizes."""
+def publish_profiles(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None, log_copy: DataFrame | None = None
+) -> DataFrame:
+    """Store both profiles of ``table_dir``'s action log, beside it or in ``output_dir``, and report all three sizes.
+
+    A ``log_copy``, which must hold exactly the log's current rows, is read in its place.
+    """
     log = ACTION_LOG.at(spark, table_dir)
-    actions, label = log.read(), None if output_dir else covering_label(log.version())
+    actions = log.read() if log_copy is None else log_copy
+    label = None if output_dir else covering_label(log.version())
     return profiles.table_shapes(
         {
             ACTION_LOG.name: actions,
@@ -63,14 +70,31 @@ def logs_to_profiles(
     return sizes
 
 
-def _export(spark: SparkSession, table_dir: str, export_dir: str) -> dict[str, DataFrame]:
-    stored = {paths.join(export_dir, f"{name}.parquet"): spec.read(spark, table_dir) for name, spec in EXPORTS.items()}
-    return dict(zip(EXPORTS, export_together(spark, stored)))
+def _export(
+    spark: SparkSession, table_dir: str, export_dir: str, rebuild_profiles: bool = False
+) -> dict[str, DataFrame]:
+    def stored(*names: str) -> dict[str, DataFrame]:
+        return {paths.join(export_dir, f"{name}.parquet"): EXPORTS[name].read(spark, table_dir) for name in names}
+
+    def profiles_of(log_copy: DataFrame) -> dict[str, DataFrame]:
+        with unpacked_files(spark):
+            publish_profiles(spark, table_dir, log_copy=log_copy)
+        return stored("stages_reached", "by_stage")
 
+    if rebuild_profiles:
+        return dict(zip(EXPORTS, export_together(spark, stored("historia"), profiles_of)))
+    return dict(zip(EXPORTS, export_together(spark, stored(*EXPORTS))))
 
-def export_plain_tables(spark: SparkSession, table_dir: str, export_dir: str) -> DataFrame:
-    """Publish the stored log and both profiles as plain ``NAME.parquet``, and describe each column of those files."""
-    return quality.describe_columns(_export(spark, table_dir, export_dir))
+
+def export_plain_tables(
+    spark: SparkSession, table_dir: str, export_dir: str, rebuild_profiles: bool = False
+) -> DataFrame:
+    """Publish the stored log and both profiles as plain ``NAME.parquet``, and describe each column of those files.
+
+    With ``rebuild_profiles``, the stored profiles are first rebuilt from the log's plain copy. Every read of the stored
+    log applies its upserts anew, so this does once what ``publish_profiles`` followed by an export does three times.
+    """
+    return quality.describe_columns(_export(spark, table_dir, export_dir, rebuild_profiles))
 
 
 def preview_profiles(spark: SparkSession, table_dir: str, n: int = 5) -> dict[str, DataFrame]:

@@ -41,8 +41,7 @@ def export_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert ``hand_logs``, build both profiles, export all three as plain Parquet and describe their columns."""
     folder = _working_copy(spark, data_dir)
     deliveries.merge_new_hands(HAND_LOGS.read(spark, data_dir), folder, "logs")
-    profiles.publish_profiles(spark, folder)
-    return profiles.export_plain_tables(spark, folder, new_folder(spark, "export"))
+    return profiles.export_plain_tables(spark, folder, new_folder(spark, "export"), rebuild_profiles=True)
 
 
 def upsert_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from datetime import datetime, timezone
 
@@ -37,27 +37,38 @@ def export_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return export_together(rows.sparkSession, {folder: rows})[0]
 
 
-def export_together(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def export_together(
+    spark: SparkSession, tables: Mapping[str, DataFrame], derive: Callable[..., Mapping[str, DataFrame]] | None = None
+) -> list[DataFrame]:
     """``export_parquet`` for several folders, of which none is replaced before all are written.
 
     If one cannot be replaced, all get their earlier exports back, so a failure never leaves tables of different ages.
     A folder that holds anything but an earlier export is refused.
+
+    ``derive`` is given the drafts of ``tables``, so it need not compute them again, and returns more tables to export.
     """
-    for folder in tables:
-        if not all(map(_PART_NAME.fullmatch, paths.children(spark, folder))):
-            raise FeltworkError(f"{folder} holds something other than an earlier export")
     run, drafts = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", {}
-    try:
-        for folder, rows in tables.items():
+
+    def write_drafts(due: Mapping[str, DataFrame]) -> None:
+        for folder in due:
+            if not all(map(_PART_NAME.fullmatch, paths.children(spark, folder))):
+                raise FeltworkError(f"{folder} holds something other than an earlier export")
+        for folder, rows in due.items():
             parent, _, name = paths.qualified(spark, folder).rpartition("/")
             drafts[folder] = paths.join(parent, f"_draft-{run}", name)
             rows.write.options(**_WRITE_OPTIONS).parquet(drafts[folder])
+
+    try:
+        write_drafts(tables)
+        if derive:
+            written = (spark.read.schema(rows.schema).parquet(drafts[folder]) for folder, rows in tables.items())
+            write_drafts(derive(*written))
         _publish(spark, drafts, run)
     finally:
         for draft in drafts.values():
             filesystem, location = paths.locate(spark, draft)
             filesystem.delete(location.getParent(), True)
-    return [spark.read.parquet(folder) for folder in tables]
+    return [spark.read.parquet(folder) for folder in drafts]
 
 
 def _publish(spark: SparkSession, drafts: Mapping[str, str], run: str) -> None:
