@@ -27,10 +27,19 @@ def so_far(*within: str, order: tuple[str, ...] = ("line_no",)) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def keyed_by_id(hands: DataFrame) -> DataFrame:
+    """Add a ``HAND_KEY`` made from the id, for hands of which only one copy will be cut into lines."""
+    return hands.withColumns({name: F.xxhash64(F.lit(name), "hand_id") for name in HAND_KEY})
+
+
 def spread_hands(hands: DataFrame) -> DataFrame:
-    """Spread hands over tasks of a fixed size and add ``HAND_KEY``, which sorts far faster than a file name."""
+    """Spread hands over tasks of a fixed size by ``HAND_KEY``, which sorts far faster than a file name.
+
+    Hands that bring no key get that of their file and place.
+    """
     hashes = F.xxhash64("path", "hand_no"), F.xxhash64("hand_no", "path")
-    return spread_by_size(hands.withColumns(dict(zip(HAND_KEY, hashes))), HAND_KEY, TASK_BYTES)
+    keyed = hands if set(HAND_KEY) <= set(hands.columns) else hands.withColumns(dict(zip(HAND_KEY, hashes)))
+    return spread_by_size(keyed, HAND_KEY, TASK_BYTES)
 
 
 def explode_lines(hands: DataFrame) -> DataFrame:
@@ -63,9 +72,9 @@ def staged_lines(hands: DataFrame) -> DataFrame:
     return assign_stage(explode_lines(spread_hands(hands)))
 
 
-def may_matter() -> Column:
+def may_matter(line: Column | None = None) -> Column:
     """A cheap test that every marker, roster line, action and collection passes, and most other lines fail."""
-    line = F.col("line")
+    line = F.col("line") if line is None else line
     could_be_play = line.contains(": ") | line.startswith("*") | line.contains(" collected $")
     return F.when(line.startswith(log_format.ROSTER_PREFIX), line.contains(" in chips)")).otherwise(could_be_play)
 

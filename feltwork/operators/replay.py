@@ -10,7 +10,18 @@ from feltwork.functions.money import cents
 from feltwork.functions.poker import STREETS, VERBS, is_on_street
 from feltwork.operators.accounting import in_cents, money_entries
 from feltwork.operators.hands import first_copies
-from feltwork.operators.lines import HAND_KEY, read_play, read_roster, seat_position, staged_lines
+from feltwork.operators.lines import (
+    HAND_KEY,
+    TASK_BYTES,
+    keyed_by_id,
+    may_matter,
+    read_play,
+    read_roster,
+    seat_position,
+    staged_lines,
+)
+from feltwork.operators.sizing import shuffles_by_size
+from feltwork.sources.scratch import materialize
 
 _MOVE = ("hand_id", "line_no", "stage", "player", "verb")
 
@@ -24,6 +35,16 @@ def _lines(*within: str, end: int = -1) -> WindowSpec:
     return Window.partitionBy(*HAND_KEY, *within).orderBy("line_no").rangeBetween(Window.unboundedPreceding, end)
 
 
+def _abridged(hands: DataFrame) -> DataFrame:
+    """Empty the lines that give no event, such as the header and the summary. The others keep their numbers."""
+
+    def kept(line: Column, line_no: Column) -> Column:
+        in_play = (line_no >= log_format.HEADER_LINES) & may_matter(line)
+        return F.when(in_play | line.startswith("Uncalled") | line.startswith(log_format.DEALT), line).otherwise("")
+
+    return hands.withColumn("hand_text", F.array_join(F.transform(F.split("hand_text", "\n"), kept), "\n"))
+
+
 def _events(lines: DataFrame) -> DataFrame:
     """The money entries of the staged lines, and one for each move, board and pair of hole cards, with its ``text``."""
 
@@ -57,16 +78,18 @@ def _events(lines: DataFrame) -> DataFrame:
 def _with_street_totals(events: DataFrame) -> DataFrame:
     """Add to each wager and raise the player's ``total`` on the street, ``until`` when it stands, and its ``change``.
 
-    A total is ``lasting`` unless a later raise states a lower one. A returned bet's change is negative.
+    A total is ``lasting`` unless a later raise states a lower one. A returned bet's change is negative. Every event
+    also gets ``own``, the player's total before its line.
     """
     stakes, own = _is("wager", "raise"), ("player", "stage")
     counted = events.withColumn("raises", F.count_if(_is("raise")).over(_lines(*own, end=0)))
     since_raise = F.sum(F.when(stakes, F.col("figure"))).over(_lines(*own, "raises", end=0))
     below = Window.partitionBy(*HAND_KEY, *own).orderBy(F.desc("line_no")).rangeBetween(Window.unboundedPreceding, -1)
     total, previous = F.col("total"), F.coalesce(F.last("total", ignorenulls=True).over(_lines(*own)), F.lit(0))
-    return counted.withColumn("total", F.when(stakes, since_raise)).withColumns(
+    totals = counted.withColumn("total", F.when(stakes, since_raise)).withColumn("own", previous)
+    return totals.withColumns(
         {
-            "change": F.when(_is("returned"), -F.col("figure")).otherwise(total - previous),
+            "change": F.when(_is("returned"), -F.col("figure")).otherwise(total - F.col("own")),
             "until": F.min(F.when(stakes, F.col("line_no"))).over(below),
             "lasting": F.coalesce(F.min(total).over(below) >= total, F.lit(True)),
         }
@@ -78,26 +101,29 @@ def replay_decisions(hands: DataFrame, strict: bool = False) -> DataFrame:
 
     A hand with a stack or bet of over 16 digits is left out, as ``audit_figures`` reports, or stops a ``strict`` job.
     """
-    return _moves(hands, strict).drop(*HAND_KEY, "seat")
+    return _moves(first_copies(_abridged(hands)), strict).drop(*HAND_KEY, "seat")
 
 
 def answered_moves(hands: DataFrame) -> DataFrame:
     """The replayed moves of a ``hero`` whose cards are known, made after another player has done anything but fold.
 
     The latest such move in the hand gives the ``opponent``, their ``play``, and their ``seat`` as first listed.
+    One shuffle both picks the first copies and spreads them. It is sized while it runs, so the moves come stored.
     """
     move = F.struct(F.col("player").alias("opponent"), "seat", F.col("verb").alias("play"))
     stays, latest = F.col("verb") != "folds", F.col("latest")
     by_another = latest["opponent"] != F.col("player")
-    moves = _moves(hands).withColumn("latest", F.last(F.when(stays, move), ignorenulls=True).over(_lines()))
+    firsts = first_copies(keyed_by_id(_abridged(hands)), HAND_KEY)
+    moves = _moves(firsts).withColumn("latest", F.last(F.when(stays, move), ignorenulls=True).over(_lines()))
     # Where the latest move is the player's own, they still face the one that their run of moves began after.
     before_run = F.last(F.when(stays & by_another, latest), ignorenulls=True).over(_lines())
     facing = moves.withColumn("faced", F.when(by_another, latest).otherwise(before_run))
     answers = facing.dropna(subset=["hole_cards", "faced"]).drop(*HAND_KEY, "seat", "latest")
-    return answers.select("*", "faced.*").drop("faced").withColumnRenamed("player", "hero")
+    with shuffles_by_size(hands, TASK_BYTES):
+        return materialize(answers.select("*", "faced.*").drop("faced").withColumnRenamed("player", "hero"))
 
 
-def _moves(hands: DataFrame, strict: bool = False) -> DataFrame:
+def _moves(firsts: DataFrame, strict: bool = False) -> DataFrame:
     def latest(kind: str, *within: str) -> Column:
         return F.last(F.when(_is(kind), F.col("text")), ignorenulls=True).over(_lines(*within))
 
@@ -106,7 +132,8 @@ def _moves(hands: DataFrame, strict: bool = False) -> DataFrame:
 
     whole_hand = _lines("player", end=Window.unboundedFollowing)
     listed = F.first(F.when(_is("seat"), F.struct("text", "seat")), ignorenulls=True).over(whole_hand)
-    events = in_cents(_events(staged_lines(first_copies(hands))), "collected", strict).withColumn("listed", listed)
+    lines = staged_lines(firsts).where(F.col("line") != "")
+    events = in_cents(_events(lines), "collected", strict).withColumn("listed", listed)
     events = events.withColumns({"first_stack": F.col("listed.text"), "seat": F.col("listed.seat")})
     events = _with_street_totals(events.where(F.col("first_stack").isNotNull() | _is("board")))
     fleeting = F.collect_list(F.when(~F.col("lasting"), F.struct("total", "until"))).over(_lines("stage"))
@@ -114,7 +141,6 @@ def _moves(hands: DataFrame, strict: bool = False) -> DataFrame:
         {
             "pot": cents(or_zero(F.sum("change").over(_lines()))),
             "stack": cents(cents(F.col("first_stack")) - or_zero(F.sum("change").over(_lines("player")))),
-            "own": or_zero(F.last("total", ignorenulls=True).over(_lines("player", "stage"))),
             "highest": F.max(F.when(F.col("lasting"), F.col("total"))).over(_lines("stage")),
             "fleeting": fleeting,
             "board": F.nullif(latest("board"), F.lit("")),

@@ -27,6 +27,16 @@ def source_bytes(rows: DataFrame) -> int | None:
     return total if total < _UNKNOWN_BYTES else None
 
 
+def _task_count(rows: DataFrame, task_bytes: int) -> int | None:
+    """One task for every ``task_bytes`` of the sources of ``rows``; None if adaptive execution may choose."""
+    spark, size = rows.sparkSession, source_bytes(rows)
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if size is None:
+        return configured
+    tasks = min(math.ceil(size / task_bytes), max(configured, cores * _MOST_TASKS_PER_CORE))
+    return tasks if tasks > min(cores, configured) else None
+
+
 def spread_by_size(rows: DataFrame, keys: Sequence[str], task_bytes: int) -> DataFrame:
     """``rows`` partitioned by ``keys``, with one task for every ``task_bytes`` of their sources.
 
@@ -34,12 +44,21 @@ def spread_by_size(rows: DataFrame, keys: Sequence[str], task_bytes: int) -> Dat
     to it only where the input is small enough. The most tasks are ``spark.sql.shuffle.partitions``, which a source of
     unknown size gets too, or 64 per core if that is more.
     """
-    spark, size = rows.sparkSession, source_bytes(rows)
-    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if size is None:
-        return rows.repartition(configured, *keys)
-    tasks = min(math.ceil(size / task_bytes), max(configured, cores * _MOST_TASKS_PER_CORE))
-    return rows.repartition(tasks, *keys) if tasks > min(cores, configured) else rows.repartition(*keys)
+    tasks = _task_count(rows, task_bytes)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+@contextmanager
+def shuffles_by_size(rows: DataFrame, task_bytes: int) -> Iterator[None]:
+    """Give every shuffle inside the block the tasks that ``spread_by_size`` gives ``rows``.
+
+    Rows that have just been grouped or ranked by the same keys are then spread already, and Spark moves them only once.
+    """
+    with ExitStack() as settings:
+        if tasks := _task_count(rows, task_bytes):
+            settings.enter_context(setting(rows.sparkSession, "spark.sql.shuffle.partitions", tasks))
+            settings.enter_context(setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"))
+        yield
 
 
 @contextmanager

@@ -32,12 +32,12 @@ def review_hands(
     """
     spark = logs.sparkSession
     records = seat_records(STAGES_REACHED.read(spark, profile_dir))
-    moves = answered_moves(accepted_hands(logs)).withColumnRenamed("opponent", "player")
     figures = (F.col(name).cast("string") for name in ("pot", "stack", "to_call"))
     situation = F.format_string(_SITUATION, "hole_cards", F.coalesce("board", F.lit("")), *figures).alias("situation")
-    informed = skew_join(moves, records, PLAYER_SEAT, "left").fillna(0, list(RECORD))
-    spots = informed.select("hand_id", "line_no", "hero", "stage", "verb", "player", "seat", "play", *RECORD, situation)
     with scratch_scope(spark):
+        moves = answered_moves(accepted_hands(logs)).withColumnRenamed("opponent", "player")
+        informed = skew_join(moves, records, PLAYER_SEAT, "left").fillna(0, list(RECORD))
+        spots = informed.select("hand_id", "line_no", "hero", "stage", "verb", *PLAYER_SEAT, "play", *RECORD, situation)
         answered = ask(spots, template, assistant, join(table_dir, "review_answers"))
         last_word = F.lower(F.reverse(F.regexp_extract(F.reverse("reply"), r"[\p{L}\p{N}]+", 0)))
         agrees = (last_word == F.col("verb")).alias("agrees")
